@@ -15,11 +15,13 @@ def two_decimals(value: Column) -> Column:
     reaches the cents. Such values are taken apart into a whole and a fraction, both exact.
     """
     size = F.abs(value)
-    cents = F.floor(size).cast("decimal(21,2)") + F.rint(size % 1 * 100).cast("decimal(3,0)") / 100
-    large = F.concat(F.when(value < 0, "-").otherwise(""), cents.cast("decimal(21,2)").cast("string"))
-    return F.when((size >= 2.0**43) & (size < 2.0**63), large).otherwise(
-        F.replace(F.format_number(value, 2), F.lit(","))
+    cents = F.floor(size) * 100 + F.rint(size % 1 * 100).cast("bigint")
+    large = F.when(size < 2.0**53, F.regexp_replace(cents.cast("string"), "..$", ".$0")).otherwise(
+        F.concat(_all_digits(size), F.lit(".00"))
     )
+    signed = F.concat(F.when(value < 0, "-").otherwise(""), large)
+    is_large = (size >= 2.0**43) & (size < float("inf"))
+    return F.when(is_large, signed).otherwise(F.replace(F.format_number(value, 2), F.lit(",")))
 
 
 def shortest_decimal(value: Column) -> Column:
@@ -30,6 +32,22 @@ def shortest_decimal(value: Column) -> Column:
     )
 
 
+def _all_digits(whole: Column) -> Column:
+    """A huge double is a 53-bit number doubled some number of times. This doubles it in groups of 18 digits."""
+    doublings = F.greatest(F.floor(F.log2(whole)) - 54, F.lit(0)).cast("int")
+    groups = F.array_append(F.expr("array_repeat(0L, 17)"), F.floor(whole / F.pow(2.0, doublings)))
+
+    def doubled(digits: Column, _: Column) -> Column:
+        def with_carry(group: Column, at: Column) -> Column:
+            return group * 2 % 10**18 + F.when(F.get(digits, at + 1) >= 10**18 // 2, 1).otherwise(0)
+
+        return F.transform(digits, with_carry)
+
+    result = F.aggregate(F.array_repeat(F.lit(0), doublings), groups, doubled)
+    padded = F.transform(result, lambda group: F.lpad(group.cast("string"), 18, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))
+
+
 def _fewest_digits(value: Column, text: Column) -> Column:
     """Before version 19, Java prints some very large and very small doubles with surplus digits."""
 
@@ -37,7 +55,7 @@ def _fewest_digits(value: Column, text: Column) -> Column:
         shorter = F.format_string(f"%.{decimals}E", value)
         return F.when(shorter.cast("double") == value, shorter)
 
-    return F.when(F.length(text) > 18, F.coalesce(rounded_to(14), rounded_to(15), text)).otherwise(text)
+    return F.when(F.length(text) > 18, F.coalesce(*map(rounded_to, (14, 15, 16)), text)).otherwise(text)
 
 
 def _move_point(scientific: Column) -> Column:

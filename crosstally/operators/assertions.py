@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import any_of
 from crosstally.operators.filters import Filters, condition
-from crosstally.operators.keyed import union_all
+from crosstally.operators.keyed import join_spread, union_all
 from crosstally.operators.measures import row_count
 from crosstally.sources.files import Tables
 
@@ -42,7 +42,7 @@ def repeated_values(table: DataFrame, column: str, variants_of: Sequence[str] =
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-null value no parent row has."""
     known = parent.select(F.col(parent_column).alias("_parent")).distinct()
-    return child.where(F.isnotnull(column)).join(known, F.col(column) == F.col("_parent"), "anti")
+    return join_spread(child.where(F.isnotnull(column)), known, F.col(column) == F.col("_parent"), "anti")
 
 
 def forbidden_rows(table: DataFrame, forbidden: Filters) -> DataFrame:

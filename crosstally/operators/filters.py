@@ -18,6 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 
 from crosstally.functions.columns import all_of, literal, named
+from crosstally.operators.keyed import join_spread
 from crosstally.sources.files import Tables
 
 Filters = Mapping[str, object]
@@ -60,7 +61,8 @@ def population(tables: Tables, name: str, filters: Filters | None = None) -> Dat
         if not isinstance(lookup, Lookup):
             raise ValueError(f"'in' on {column!r} takes a Lookup, not {type(lookup).__name__}")
         values = population(tables, lookup.table, lookup.filters).select(named(lookup.column).alias("_value"))
-        rows = rows.join(values if lookup.unique else values.distinct(), named(column) == named("_value"), "semi")
+        occurs = named(column) == named("_value")
+        rows = join_spread(rows, values if lookup.unique else values.distinct(), occurs, "semi")
     return rows
 
 

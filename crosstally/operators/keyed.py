@@ -10,12 +10,25 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import all_of
 
+# More partitions than any job has, so that coalescing to this many moves no row.
+_ALL_PARTITIONS = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def join_spread(rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join rows that may have a hot key to an aggregate by that key, such that Spark can split the key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and the next
+    step does not rely on the join's partitioning. An aggregate by the join key, before or after, defeats
+    it. ``coalesce`` makes Spark forget a partitioning, at the price of shuffling the small side again.
+    """
+    return rows.join(per_key.coalesce(_ALL_PARTITIONS), on, how).coalesce(_ALL_PARTITIONS)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a null key equals a null key."""
     renamed = {key: f"_right_{key}" for key in keys}

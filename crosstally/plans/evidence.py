@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.numbers import shortest_decimal, two_decimals
 from crosstally.functions.text import first_filled
+from crosstally.operators.keyed import join_spread
 
 FLAGGED_CHANGE = "trigger_type = 'code_change' AND status = 'flag'"
 
@@ -52,7 +53,7 @@ def run_evidence(history: DataFrame, changes: DataFrame) -> DataFrame:
     flagged = history.where(FLAGGED_CHANGE).select("run_id").distinct()
     in_order = F.sort_array(F.collect_list(F.struct("check_type", "table_pair", "metric", "line")))
     results = (
-        history.join(flagged, "run_id", "semi")
+        join_spread(history, flagged, "run_id", "semi")
         .withColumn("line", _result_line())
         .groupBy("run_id")
         .agg(

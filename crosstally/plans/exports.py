@@ -6,12 +6,13 @@ import re
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.functions import markup
 from crosstally.operators.bags import require_same_bag
 from crosstally.plans import reports
-from crosstally.session import in_parallel
+from crosstally.session import in_parallel, one_row
 from crosstally.sources import schemas
 from crosstally.sources.csv_files import FOR_BI_TOOLS, LOSSLESS
 from crosstally.sources.filesystem import Folder
@@ -20,6 +21,14 @@ from crosstally.sources.stored import VersionedFolder, VersionedTable
 
 _RUN_FIGURES = ["run_rank", "total_checks", "flagged_checks", "overall_status", "final_classification"]
 
+_PAGE = """<!doctype html>
+<meta charset="utf-8">
+<title>Reconciliation</title>
+<style>body {{ font-family: sans-serif }} td, th {{ padding: 2px 10px; text-align: left }}</style>
+<h1>Reconciliation</h1>
+{body}
+"""
+
 
 class Dashboard(NamedTuple):
     status_by_environment: DataFrame
@@ -56,6 +65,28 @@ def write_dashboard(history: DataFrame, path: str, runs_per_trigger: int = 20) -
     return Dashboard(totals, latest, runs, checks)
 
 
+def dashboard_page(dashboard: Dashboard) -> str:
+    """The dashboard as one HTML page, with each shown run's distinct checks folded away under it."""
+
+    def listing(*columns: str) -> Column:
+        headings = {name: name.replace("_", " ") for name in columns}
+        return markup.table(F.sort_array(F.collect_set(F.struct(*columns))), headings)
+
+    totals, latest, checks = dashboard.status_by_environment, dashboard.latest_runs, dashboard.checks
+    caption = ["trigger_type", "run_timestamp", "environment", "overall_status", "final_classification", "run_id"]
+    folded = markup.details(F.concat_ws(" | ", *caption), listing(*reports.CHECK_COLUMNS))
+    runs = checks.groupBy(*caption, "run_rank").agg(folded.alias("html"))
+    in_order = F.sort_array(F.collect_list(F.struct("trigger_type", "run_rank", "html")))["html"]
+    body = markup.sections(
+        {
+            "Checks per environment": totals.agg(listing(*totals.columns)).scalar(),
+            "Latest runs": latest.agg(listing(*caption, "total_checks", "flagged_checks")).scalar(),
+            "Recent runs": runs.agg(F.array_join(in_order, "\n")).scalar(),
+        }
+    )
+    return _PAGE.format(body=one_row(checks.sparkSession, body).first()[0])
+
+
 def export_for_bi(history: DataFrame, path: str) -> dict[str, Export]:
     """Replace the two CSV data sets under ``path``, newest rows first."""
     spark = history.sparkSession

@@ -1,0 +1,203 @@
+"""Which source columns each served field comes from, read off the select lists of the models' SQL.
+
+This recognises the usual shape of a model and is no SQL parser. It follows plain and computed columns,
+aliases, joins, common table expressions and ``*``, and the branches of a union by name. A field that
+comes out of anything else, such as a subquery in ``FROM``, is reported without an origin.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from crosstally.functions.columns import evaluate_once
+from crosstally.operators import graphs
+from crosstally.plans.catalog import SERVED_PREFIX
+from crosstally.sources import artifacts
+
+_NAME = r'(?:"[^"]*+"|\b[\p{L}_][\p{L}\p{N}_$]*+)'
+# A parenthesis and its content, nested up to twelve deep.
+_GROUP = reduce(lambda inner, _: rf"\((?:[^()]++|{inner})*+\)", range(11), r"\([^()]*+\)")
+_ATOM = rf'(?:"[^"]*+"|{_GROUP}|[^"()])'
+
+_REF = r"""\{\{\s*ref\(\s*(?:['"][^'"]*['"]\s*,\s*)?['"]([^'"]*)['"][^}]*\}\}"""
+_SOURCE = r"""\{\{\s*source\(\s*['"]([^'"]*)['"]\s*,\s*['"]([^'"]*)['"][^}]*\}\}"""
+_QUOTED_OR_NOISE = r"""(?s)("[^"]*+")|'[^']*+'|--[^\n]*+|/\*.*?\*/|\{[{%#].*?[}%#]\}"""
+_NAMED_SELECT = rf"(?i)(?:\bwith(?:\s+recursive)?|,)\s*({_NAME})\s+as\s*(?=\(\s*select\b)({_GROUP})"
+_SELECT = rf"(?i)\bselect\s+(?:distinct\s+)?((?:(?!\bfrom\b){_ATOM})*+)((?:(?!\bselect\b){_ATOM})*+)"
+_RELATION = rf"(?i)\b(?:from|join)\s+(?:{_NAME}\.)*({_NAME})(?=(?:\s+(?:as\s+)?({_NAME}))?)"
+_ITEM = rf"(?:(?!,){_ATOM})++"
+_OUTPUT = rf"({_NAME})\s*\z"
+_STAR = rf"\A\s*(?:({_NAME})\.)?\*"
+_INPUT = rf"(?:({_NAME})\.)?({_NAME})(?![(.])"
+_KEYWORD = (
+    r"\b(?:and|asc|between|by|case|desc|distinct|else|end|false|from|in|interval|is|like|not|null|or|order|over"
+    r"|partition|then|true|when|where)\b"
+)
+_NOT_AN_INPUT = rf'(?i)("[^"]*+")|(?:\bas\s+|::\s*){_NAME}(?:\([0-9, ]*\))?|{_KEYWORD}'
+# A column as it is, or only cast and renamed.
+_COLUMN = rf"(?:{_NAME}\.)?{_NAME}"
+_CAST = rf"{_COLUMN}::\w+(?:{_GROUP})?|cast\s*(?=\(\s*{_COLUMN}\s+as\b){_GROUP}"
+_COPY = rf"(?i)\A\s*(?:{_COLUMN}|{_CAST})(?:\s+(?:as\s+)?{_NAME})?\s*\z"
+
+# A node of the graph is a kind, a relation and a column, joined by this character.
+_JOINT = "\x1f"
+_PAIRS = "array<struct<first:string, second:string>>"
+
+
+def trace_served_fields(builds: DataFrame) -> DataFrame:
+    """One row per served field and column at which its trail ends, with the ``outcome``.
+
+    'traced' ends in a source table. 'unresolved' ends in a model that is absent or does not produce the
+    column, and is listed only for fields with no source at all. 'no_origin' reads no column, as with a
+    constant. ``is_copy`` tells that the value arrives unchanged but for casts, so a row check can compare it.
+    """
+    is_served = F.col("relation").startswith(f"model{_JOINT}{SERVED_PREFIX}")
+    # What is gathered here came out of one manifest. The graph is walked twice: whole, and copies only.
+    per_build = (
+        _column_edges(builds)
+        .groupBy("build_id")
+        .agg(
+            F.collect_list(F.struct("tail", "head", "is_copy")).alias("edges"),
+            F.collect_set(F.when(is_served, F.col("tail"))).alias("starts"),
+        )
+        .selectExpr("*", "array_except(array_compact(edges.head), edges.tail) AS ends")
+        .selectExpr("*", "explode(array(false, true)) AS copies_only")
+        .withColumn("edges", F.expr("filter(edges, it -> it.head IS NOT NULL AND (it.is_copy OR NOT copies_only))"))
+        # One more edge marks each end, and one from each field to itself keeps those without any.
+        .selectExpr(
+            "*",
+            "concat(edges.tail, ends, starts) AS tails",
+            "concat(edges.head, transform(ends, it -> 'end ' || it), starts) AS heads",
+        )
+    )
+    outcome = "CASE WHEN size(sourced) > 0 THEN 'traced' WHEN size(ends) > 0 THEN 'unresolved' ELSE 'no_origin' END"
+    return (
+        graphs.reachable(per_build, ["build_id", "copies_only"])
+        .where("node = start OR startswith(node, 'end ')")
+        .groupBy("build_id", "start")
+        .agg(
+            F.expr("collect_set(node) FILTER (WHERE node != start) AS ends"),
+            F.expr("collect_set(node) FILTER (WHERE copies_only) AS copied"),
+        )
+        .selectExpr("*", "filter(ends, it -> startswith(it, 'end source')) AS sourced")
+        .selectExpr("*", "explode_outer(IF(size(sourced) > 0, sourced, ends)) AS origin")
+        .select(
+            "build_id",
+            _part("start", 2).alias("model"),
+            _part("start", 3).alias("field_name"),
+            F.expr(outcome).alias("outcome"),
+            _part("origin", 2).alias("origin_table"),
+            _part("origin", -1).alias("origin_column"),
+            F.expr("array_contains(copied, origin) AS is_copy"),
+        )
+    )
+
+
+def rename_map(traced: DataFrame, build_id: int, model: str, source_table: str) -> dict[str, str]:
+    """For a row check of one served model against one source table: the columns that it renames."""
+    chosen = (F.col("build_id") == build_id) & (F.col("model") == model) & (F.col("origin_table") == source_table)
+    renamed = traced.where(chosen).where("is_copy AND origin_column != field_name")
+    return dict(sorted(renamed.select("origin_column", "field_name").collect()))
+
+
+def _column_edges(builds: DataFrame) -> DataFrame:
+    """Per output column of a select (``tail``), each column that it reads (``head``), if any."""
+    star = F.col("item").rlike(_STAR)
+
+    def column(output: Column, inputs: Column) -> Column:
+        return F.struct(output.alias("output"), inputs.alias("inputs"))
+
+    def passed_on(name: Column) -> Column:
+        return column(name, F.array(F.struct(_folded(F.regexp_extract("item", _STAR, 1)), name)))
+
+    def heads(read: Column) -> Column:
+        def offers_it(relation: Column) -> Column:
+            return read["first"].isin("", relation["first"], relation["second"])
+
+        return F.transform(F.filter("relations", offers_it), lambda it: _node(_resolve(it["first"]), read["second"]))
+
+    computed = F.array(column(_folded(F.regexp_extract("item", _OUTPUT, 1)), _inputs(F.col("item"))))
+    expanded = F.transform("column_names", passed_on).cast(f"array<struct<output:string, inputs:{_PAIRS}>>")
+    return (
+        _selects(builds)
+        .withColumn("item", F.explode(F.regexp_extract_all("items", F.lit(_ITEM), 0)))
+        .select("*", F.inline(F.when(star, expanded).otherwise(computed)))
+        .where("output != ''")
+        .select(
+            "build_id",
+            "relation",
+            _node(F.col("relation"), F.col("output")).alias("tail"),
+            F.explode_outer(F.flatten(F.transform("inputs", heads))).alias("head"),
+            (star | F.col("item").rlike(_COPY)).alias("is_copy"),
+        )
+    )
+
+
+def _selects(builds: DataFrame) -> DataFrame:
+    """Each select of each model: the ``relation`` that it defines, its ``items`` and the ``relations`` it reads.
+
+    ``column_names`` is what a ``*`` stands for. In the final select these are the model's known columns,
+    and in a named one also whatever the model mentions.
+    """
+    rendered = F.regexp_replace(F.regexp_replace("sql_text", _REF, '"$1"'), _SOURCE, '"$1"."$2"')
+    known = artifacts.known_columns(F.col("observed"), F.col("documented"))["column_name"]
+
+    def block(relation: Column, text: Column, column_names: Column) -> Column:
+        return F.struct(relation.alias("relation"), text.alias("text"), column_names.alias("column_names"))
+
+    def named_block(name: Column, text: Column) -> Column:
+        return block(_local(name), text, F.array_union(known, _inputs(F.col("sql"))["second"]))
+
+    final = block(_node(F.lit("model"), F.col("model")), F.regexp_replace("sql", _NAMED_SELECT, " "), known)
+    named = F.zip_with("local_names", F.regexp_extract_all("sql", F.lit(_NAMED_SELECT), 2), named_block)
+    clauses = F.regexp_replace(F.regexp_extract("select", _SELECT, 2), _GROUP, "()")
+    return (
+        artifacts.read_models(builds, artifacts.SQL, artifacts.PARENTS, artifacts.DOCUMENTED, artifacts.OBSERVED)
+        .withColumn("sql", evaluate_once(F.regexp_replace(rendered, _QUOTED_OR_NOISE, "$1")))
+        .withColumn("local_names", F.transform(F.regexp_extract_all("sql", F.lit(_NAMED_SELECT), 1), _folded))
+        .select("build_id", "model", "sources", "local_names", F.inline(F.array_append(named, final)))
+        .withColumn("select", F.explode(F.regexp_extract_all("text", F.lit(_SELECT), 0)))
+        .withColumns({"items": F.regexp_extract("select", _SELECT, 1), "relations": _name_pairs(clauses, _RELATION)})
+        .drop("text", "select")
+    )
+
+
+def _resolve(table: Column) -> Column:
+    """A table name in a model's SQL is one of its other named selects, one of its sources, or else a model."""
+    is_local = F.array_contains("local_names", table) & (_local(table) != F.col("relation"))
+    source = F.get(F.filter("sources", lambda name: F.substring_index(name, ".", -1) == table), 0)
+    return (
+        F.when(is_local, _local(table))
+        .when(source.isNotNull(), _node(F.lit("source"), source))
+        .otherwise(_node(F.lit("model"), table))
+    )
+
+
+def _inputs(sql: Column) -> Column:
+    return _name_pairs(F.regexp_replace(sql, _NOT_AN_INPUT, "$1"), _INPUT)
+
+
+def _name_pairs(sql: Column, pattern: str) -> Column:
+    """The two names of each match, as ``first`` and ``second``. An absent one is the empty text."""
+    groups = (F.transform(F.regexp_extract_all(sql, F.lit(pattern), group), _folded) for group in (1, 2))
+    return F.arrays_zip(*groups).cast(_PAIRS)
+
+
+def _folded(name: Column) -> Column:
+    """A quoted name counts as written, any other in lower case."""
+    return F.when(name.startswith('"'), F.btrim(name, F.lit('"'))).otherwise(F.lower(name))
+
+
+def _local(name: Column) -> Column:
+    return _node(F.lit("local"), F.col("model"), name)
+
+
+def _node(*parts: Column) -> Column:
+    return F.concat_ws(_JOINT, *parts)
+
+
+def _part(node: str, number: int) -> Column:
+    return F.split_part(node, F.lit(_JOINT), F.lit(number))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import any_of, literal, month_of
 from crosstally.operators.bags import require_same_bag, side_by_side
-from crosstally.operators.keyed import mark_latest, union_all
+from crosstally.operators.keyed import join_spread, mark_latest, union_all
 from crosstally.plans.orders import LINE_COLUMNS, LINE_KEY, apply_status_rules
 from crosstally.session import in_parallel, materialize
 from crosstally.sources import schemas
@@ -84,9 +84,9 @@ def quarantine_lines(loaded_headers: DataFrame, loaded_lines: DataFrame, path: s
              WHEN has_header IS NULL THEN 'no_header'
              WHEN NOT is_current THEN 'superseded'
         END AS reason"""
+    ranked = mark_latest(screened, [*LINE_KEY, "has_null"], LINE_RECENCY, "is_current")
     judged = (
-        mark_latest(screened, [*LINE_KEY, "has_null"], LINE_RECENCY, "is_current")
-        .join(known_orders, "order_id", "left")
+        join_spread(ranked, known_orders, "order_id", "left")
         .selectExpr(*_LOADED_LINE_COLUMNS, reason)
         .selectExpr("*", "IF(reason IS NULL, 'clean', 'quarantine') AS outcome")
     )
@@ -139,39 +139,44 @@ class IncrementalRevenue:
     def apply(self, delivery_id: str, headers: DataFrame, lines: DataFrame) -> None:
         """Take in a delivery. After a stop, apply it again under the same id before any other."""
         headers, lines = headers.where("order_id IS NOT NULL"), lines.where(_HAS_KEY)
-        # The rollup goes first, and only once per id: its correction rests on the rows as they were.
-        if not self.revenue.has_merged(delivery_id):
-            corrected = self._corrected_groups(headers, lines)
-            self.revenue.merge(corrected, delete=F.col("item_count") == 0, label=delivery_id)
+        is_first = not self.revenue.exists()
+        # A correction rests on the rows as they were, so it is made before they change, and once per id.
+        if not is_first and not self.revenue.has_merged(delivery_id):
+            self._store(self._corrected_groups(headers, lines), delivery_id)
         in_parallel(
             self.spark,
             lambda: self.headers.merge_latest(headers, HEADER_RECENCY),
             lambda: self.lines.merge_latest(lines, LINE_RECENCY),
         )
+        if is_first:
+            current = (table.read().withColumn("sign", F.lit(1)) for table in (self.headers, self.lines))
+            self._store(self._contributions(*current), delivery_id)
 
     def _corrected_groups(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
         delivered = headers.select("order_id").unionByName(lines.select("order_id"))
-        placed = _before_and_after(self.headers.read(among=delivered), headers, ["order_id"], HEADER_RECENCY)
-        sold = (
-            _before_and_after(self.lines.read(among=delivered), lines, LINE_KEY, LINE_RECENCY)
-            .groupBy("order_id", "sign")
-            .agg(
-                F.expr("sign * sum(net_value) AS total_net_value"),
-                F.expr("bigint(sign) AS order_count"),
-                F.expr("sign * count(*) AS item_count"),
-                F.expr("sign * count(net_value) AS valued_items"),
-            )
+        signed_headers = _before_and_after(self.headers.look_up(delivered), headers, ["order_id"], HEADER_RECENCY)
+        signed_lines = _before_and_after(self.lines.look_up(delivered), lines, LINE_KEY, LINE_RECENCY)
+        corrections = materialize(self._contributions(signed_headers, signed_lines), "corrections")
+        return self._added_up(self.revenue.look_up(corrections.select(self._GROUP)).unionByName(corrections))
+
+    def _contributions(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
+        """The measures per group. Headers and lines pair up by ``sign``, and count with it."""
+        sold = lines.groupBy("order_id", "sign").agg(
+            F.expr("sign * sum(net_value) AS total_net_value"),
+            F.expr("bigint(sign) AS order_count"),
+            F.expr("sign * count(*) AS item_count"),
+            F.expr("sign * count(net_value) AS valued_items"),
         )
-        contributions = apply_status_rules(placed).join(sold, ["order_id", "sign"])
-        groups = self._added_up(contributions.withColumn("revenue_month", month_of("order_date")))
-        if self.revenue.exists():
-            corrections = materialize(groups, "corrections")
-            groups = self._added_up(self.revenue.read(among=corrections.select(self._GROUP)).unionByName(corrections))
-        return groups.withColumn("total_net_value", F.expr("IF(valued_items > 0, total_net_value, NULL)"))
+        placed = apply_status_rules(headers).withColumn("revenue_month", month_of("order_date"))
+        return self._added_up(placed.join(sold, ["order_id", "sign"]))
 
     def _added_up(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self._GROUP).agg(*(F.sum(name).alias(name) for name in self._MEASURES))
 
+    def _store(self, groups: DataFrame, delivery_id: str) -> None:
+        valued = groups.withColumn("total_net_value", F.expr("IF(valued_items > 0, total_net_value, NULL)"))
+        self.revenue.merge(valued, delete=F.col("item_count") == 0, label=delivery_id)
+
 
 def _before_and_after(stored: DataFrame, new: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Per key, the row that was current with ``sign`` -1, and the one that becomes current with +1."""

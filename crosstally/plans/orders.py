@@ -16,6 +16,7 @@ from crosstally.functions.columns import month_of
 from crosstally.operators import assertions
 from crosstally.operators.checks import TablePair
 from crosstally.operators.filters import Lookup
+from crosstally.operators.keyed import join_spread
 from crosstally.operators.measures import COPIES
 from crosstally.operators.row_match import RowMatch
 from crosstally.sources import schemas
@@ -94,7 +95,7 @@ def counted_prep(
     Its size follows the lines, even when a faulty load repeats the header of a large order many times.
     """
     kept = apply_status_rules(headers, excluded).groupBy("order_id", *header_columns)
-    return lines.select(LINE_COLUMNS).join(kept.agg(F.count("*").alias(COPIES)), "order_id")
+    return join_spread(lines.select(LINE_COLUMNS), kept.agg(F.count("*").alias(COPIES)), "order_id")
 
 
 def serve_sales_orders(prep: DataFrame) -> DataFrame:

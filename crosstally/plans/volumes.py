@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import literal
+from crosstally.operators.keyed import join_spread
 
 SERIES = ["environment", "table_pair"]
 
@@ -66,7 +67,7 @@ def mark_unusual(counts: DataFrame, trends: DataFrame) -> DataFrame:
     """The counts of series that have a trend, with the ``forecast``, its band and whether they leave it."""
     band = f"least(greatest({_BAND_ERRORS} * error, {_NARROWEST_BAND}), {_WIDEST_BAND}) AS band"
     return (
-        counts.join(trends, SERIES)
+        join_spread(counts, trends, SERIES)
         .selectExpr("*", band, "rint(greatest(level + slope * unix_date(date(run_timestamp)), 0)) AS forecast")
         .selectExpr("*", "rint(forecast * round(band, 6)) AS margin")
         .selectExpr(*counts.columns, "forecast", "forecast - margin AS low", "forecast + margin AS high")

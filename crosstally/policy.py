@@ -32,6 +32,11 @@ class Policy:
     can_auto_resolve: bool = False
     requires_human_approval: bool = True
 
+    def __post_init__(self) -> None:
+        # A null tolerance is never exceeded, so it would let every check pass.
+        if unset := [name for name, value in asdict(self).items() if value is None]:
+            raise ValueError(f"the policy of {self.environment!r} lacks {', '.join(unset)}")
+
     def as_column(self) -> Column:
         return F.from_json(F.lit(json.dumps(asdict(self))), schemas.POLICY)
 

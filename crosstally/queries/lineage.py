@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosstally.plans import lineage
+from crosstally.plans import field_lineage, lineage
 from crosstally.queries.catalog import CHANGED_MODELS_SQL, MODELS
 from crosstally.sources.files import ParquetTables
 
@@ -104,3 +104,8 @@ LEFT JOIN (SELECT run_id, model AS ancestor, true AS is_flagged FROM flagged) US
 LEFT JOIN changed USING (run_id, ancestor)
 GROUP BY 1, 2
 """
+
+
+def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each served field of every build, traced through the models' SQL to the source columns behind it."""
+    return field_lineage.trace_served_fields(ParquetTables(spark, data_dir)["model_builds"])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import literal, month_of, without_zone
+from crosstally.operators.keyed import join_spread
 from crosstally.sources import schemas
 from crosstally.sources.filesystem import Folder
 from crosstally.sources.stored import AppendOnlyTable
@@ -84,7 +85,7 @@ class History:
         Copies of a result share their run's time, so only these months are searched.
         """
         stored = self.read(months=months_in(rows) if months is None else months)
-        self.append(rows.join(stored.select(RESULT_KEY).distinct(), RESULT_KEY, "anti"))
+        self.append(join_spread(rows, stored.select(RESULT_KEY).distinct(), RESULT_KEY, "anti"))
 
     def record(self, run: Run, results: DataFrame) -> None:
         """Store the results of a run, unless an earlier attempt at it has."""

@@ -113,40 +113,43 @@ class KeyedTable(VersionedTable):
         self.keys = list(keys)
         self.compact_after = compact_after
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``among`` holds some of the key columns and keeps the rows that match it."""
+    def read(self) -> DataFrame:
         live = self._live()
         if not live:
             return no_rows(self.spark, self.schema)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if among is None else join_null_safe(rows, among.distinct(), among.columns, "semi")
-
-        base = wanted(self._load(self._path(live[0]), self.schema))
+        base = self._load(self._path(live[0]), self.schema)
         if len(live) == 1:
             return base
-        changes = wanted(union_all(self._change_set(version) for version in live[1:]))
+        changes = union_all(map(self._written, live[1:]))
         untouched = join_null_safe(base, changes.select(self.keys), self.keys, "anti")
-        if len(live) > 2:
-            changes = latest_per_key(changes, self.keys, ["_version"])
-        return untouched.unionByName(changes.where("NOT _deleted").select(self.columns))
+        return untouched.unionByName(self._resolved(changes, len(live) - 1))
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``wanted``, which holds some or all of the key columns."""
+        live = self._live()
+        if not live:
+            return no_rows(self.spark, self.schema)
+        found = join_null_safe(union_all(map(self._written, live)), wanted.distinct(), wanted.columns, "semi")
+        return self._resolved(found, len(live))
 
-    def merge(self, rows: DataFrame, delete: Column | None = None, label: str | None = None) -> None:
+    def merge(self, rows: DataFrame, delete: Column | None = None, label: str | None = None) -> DataFrame:
         """Upsert ``rows``, one per key; those for which ``delete`` holds remove their key instead.
 
-        A merge whose ``label`` was committed before is skipped, which makes a replay harmless.
+        Returns what was written, with ``_deleted``. If a merge with this ``label`` was committed before,
+        nothing is written and that one's rows are returned, which makes a replay harmless.
         """
-        if label and self.has_merged(label):
-            return
-        typed = schemas.casts(self.schema)
+        if earlier := self._labelled(label):
+            return self._written(earlier)
         marked = rows.withColumn("_deleted", F.lit(False) if delete is None else delete.eqNullSafe(True))
+        typed = marked.selectExpr(*schemas.casts(self.schema), "_deleted")
         live = self._live()
-        if not live:
-            self.commit(marked.where("NOT _deleted").selectExpr(*typed).write.parquet, "full", label)
-            return
-        self.commit(marked.selectExpr(*typed, "_deleted").write.parquet, "changes", label)
-        if len(live) >= self.compact_after:
+        if len(live) > self.compact_after:
             self.compact()
+        if live:
+            self.commit(typed.write.parquet, "changes", label)
+        else:
+            self.commit(typed.where("NOT _deleted").drop("_deleted").write.parquet, "full", label)
+        return self._written(self._versions()[-1])
 
     def merge_latest(self, rows: DataFrame, order_by: Sequence[str]) -> None:
         """Keep, per key, the greatest by ``order_by`` of the stored row and the offered ones.
@@ -154,20 +157,29 @@ class KeyedTable(VersionedTable):
         The outcome does not depend on the order of deliveries, nor on a delivery coming twice.
         """
         order = [*order_by, *(name for name in self.columns if name not in {*self.keys, *order_by})]
-        stored = self.read(among=rows.select(self.keys)).withColumn("_stored", F.lit(True))
+        stored = self.look_up(rows.select(self.keys)).withColumn("_stored", F.lit(True))
         offered = rows.select(self.columns).withColumn("_stored", F.lit(False))
         winners = latest_per_key(stored.unionByName(offered), self.keys, [*order, "_stored"])
         self.merge(winners.where("NOT _stored"))
 
     def has_merged(self, label: str) -> bool:
-        return any(version.label == _digest(label) for version in self._versions())
+        return self._labelled(label) is not None
 
     def compact(self) -> None:
         self.replace(self.read())
 
-    def _change_set(self, version: Version) -> DataFrame:
-        rows = self._load(self._path(version), f"{self.schema}, _deleted boolean")
-        return rows.withColumn("_version", F.lit(int(version.number)))
+    def _labelled(self, label: str | None) -> Version | None:
+        return next((it for it in self._versions() if it.label == _digest(label)), None) if label else None
+
+    def _written(self, version: Version) -> DataFrame:
+        number = f"{int(version.number)} AS _version"
+        if version.kind == "full":
+            return self._load(self._path(version), self.schema).selectExpr("*", "false AS _deleted", number)
+        return self._load(self._path(version), f"{self.schema}, _deleted boolean").selectExpr("*", number)
+
+    def _resolved(self, written: DataFrame, versions: int) -> DataFrame:
+        newest = latest_per_key(written, self.keys, ["_version"]) if versions > 1 else written
+        return newest.where("NOT _deleted").select(self.columns)
 
 
 class AppendOnlyTable:

@@ -55,16 +55,22 @@ class LiveVerdicts:
 
     def _store(self, environments: DataFrame, updated: DataFrame, label: str) -> None:
         """The rows are whole new values, so storing them again after a replay changes nothing."""
-        # Without the cache, each of the two writes would update the state again.
+        # Filling the cache first updates the state just once, and tells Spark how large the batch is.
         updated = updated.repartition("run_id").persist()
-        valid = updated.where("problem IS NULL")
+        try:
+            updated.count()
+            in_parallel(
+                self.spark,
+                lambda: self.current.merge(self._gated(updated.where("problem IS NULL"), environments)),
+                lambda: self.quarantine.merge(updated.where("problem IS NOT NULL")),
+            )
+        finally:
+            updated.unpersist()
+
+    def _gated(self, valid: DataFrame, environments: DataFrame) -> DataFrame:
         threshold = self.policies.of("environment")["confidence_threshold"]
         gated = F.when(verdicts.fails_confidence_gate(threshold), "needs_review").when(
             threshold.isNotNull(), F.col("raw_classification")
         )
-        current = environments.join(valid, "run_id", "right").withColumn("gated_classification", gated)
-        invalid = updated.where("problem IS NOT NULL")
-        try:
-            in_parallel(self.spark, partial(self.current.merge, current), partial(self.quarantine.merge, invalid))
-        finally:
-            updated.unpersist()
+        needed = environments.join(valid, "run_id", "semi")
+        return needed.join(valid, "run_id", "right").withColumn("gated_classification", gated)

@@ -35,7 +35,7 @@ class OpenIncidents:
         return for_each_batch(scheduled_outcomes(results), self.absorb, self.path, every)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        stored = self._tails.read(among=batch.select(SERIES)).withColumn("is_stored", F.lit(True))
+        stored = self._tails.look_up(batch.select(SERIES)).withColumn("is_stored", F.lit(True))
         known = union_all([stored, batch])
         position = F.struct(*ORDER)
         last_passes = known.where("NOT is_flag").groupBy(SERIES).agg(F.max(position).alias("last_pass"))
@@ -46,21 +46,20 @@ class OpenIncidents:
             .withColumn("is_past", (position < F.col("last_pass")).eqNullSafe(True))
             .where("is_stored OR NOT is_past")
         )
-        first_open = "min(IF(is_past, NULL, struct(run_timestamp, run_id)))"
+        written = self._tails.merge(rows, delete=F.col("is_past"), label=label)
+        first_open = "min(IF(_deleted, NULL, struct(run_timestamp, run_id)))"
         incidents = (
-            rows.where("is_flag")
+            written.where("is_flag")
             .groupBy(SERIES)
             .agg(
                 F.expr(f"{first_open}.run_timestamp AS opened_at"),
                 F.expr(f"{first_open}.run_id AS first_run_id"),
                 F.expr("max(run_timestamp) AS last_flagged_at"),
-                F.expr("count_if(NOT is_past) AS flagged_runs"),
-                F.expr("max(diff_pct) FILTER (WHERE NOT is_past) AS peak_diff_pct"),
+                F.expr("count_if(NOT _deleted) AS flagged_runs"),
+                F.expr("max(diff_pct) FILTER (WHERE NOT _deleted) AS peak_diff_pct"),
             )
         )
-        # Both follow from the state before the batch, so the state is written last.
         self.incidents.merge(incidents, delete=F.col("flagged_runs") == 0, label=label)
-        self._tails.merge(rows.where("is_past OR NOT is_stored"), delete=F.col("is_past"), label=label)
 
 
 def scheduled_outcomes(results: DataFrame) -> DataFrame:

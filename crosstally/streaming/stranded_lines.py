@@ -34,7 +34,7 @@ class StrandedLines:
         return for_each_batch(sightings(headers, lines), self.absorb, self.path, every)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        stored = self._seen.read(among=batch.select("order_id")).withColumn("is_stored", F.lit(True))
+        stored = self._seen.look_up(batch.select("order_id")).withColumn("is_stored", F.lit(True))
         known = union_all([stored, batch])
         headers = known.where("line_at IS NULL").groupBy("order_id").agg(F.min("header_at").alias("header_at"))
         lines = (
@@ -45,14 +45,16 @@ class StrandedLines:
             .withColumn("in_time", (F.col("header_at") <= F.col("line_at") + self.patience).eqNullSafe(True))
             .where("is_stored OR NOT in_time")
         )
-        by_order = lines.groupBy("order_id").agg(
-            F.expr("sum(lines) FILTER (WHERE NOT in_time) AS stranded_rows"),
-            F.expr("min(line_at) FILTER (WHERE NOT in_time) AS first_line_at"),
-            F.expr("min(header_at) AS header_at"),
+        written = self._seen.merge(union_all([headers, lines]), delete=F.col("in_time"), label=label)
+        orders = (
+            written.where("line_at IS NOT NULL")
+            .groupBy("order_id", "header_at")
+            .agg(
+                F.expr("sum(lines) FILTER (WHERE NOT _deleted) AS stranded_rows"),
+                F.expr("min(line_at) FILTER (WHERE NOT _deleted) AS first_line_at"),
+            )
         )
-        # Both follow from the state before the batch, so the state is written last.
-        self.stranded.merge(by_order, delete=F.isnull("stranded_rows"), label=label)
-        self._seen.merge(union_all([headers, lines]), delete=F.col("in_time"), label=label)
+        self.stranded.merge(orders, delete=F.isnull("stranded_rows"), label=label)
 
 
 def sightings(headers: DataFrame, lines: DataFrame) -> DataFrame:
