@@ -59,7 +59,9 @@ _OPTIONS = {
     "label": dict(required=True, help="name of the new archive"),
     "run-id": dict(help="show the checks of this run"),
 }
-_CHECK_OPTIONS = "source jdbc-options warehouse exclude history policy environment sample-size fail-on-flag scheduled-at"
+_CHECK_OPTIONS = (
+    "source jdbc-options warehouse exclude history policy environment sample-size fail-on-flag scheduled-at"
+)
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}

@@ -11,6 +11,7 @@ _END = "__end_of_document__"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "rejected",
 }
 

@@ -42,11 +42,15 @@ def escape_markup(text: Column) -> Column:
 
 
 def words_and_pairs(text: Column) -> Column:
-    """A text's distinct words and pairs of neighbouring words, in lower case and with every number as 0."""
+    """A text's distinct words and pairs of neighbouring words, in lower case.
+
+    Numbers and names with an underscore say little by themselves, and become ``0`` and ``_``.
+    """
 
     def with_pairs(words: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
         return F.concat(words, F.zip_with(words, following, lambda word, after: F.concat_ws(" ", word, after)))
 
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[0-9]+", "0")
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    plain = F.regexp_replace(F.regexp_replace(lowered, r"\b[a-z0-9]*+_\w*", "_"), "[0-9]+", "0")
     return F.array_distinct(let(F.regexp_extract_all(plain, F.lit(rf"[{WORD}]+|[%*+<>-]+"), 0), with_pairs))

@@ -52,11 +52,16 @@ def condition(filters: Filters) -> Column:
     return all_of(_compare(column, *_parts(rule)) for column, rule in filters.items())
 
 
-def population(tables: Tables, name: str, filters: Filters | None = None) -> DataFrame:
-    """The rows of a table that pass a filter. Comparisons reach the scan; lookups become semi-joins."""
-    rules = {column: _parts(rule) for column, rule in (filters or {}).items()}
+def population(tables: Tables, name: str, filters: Filters) -> DataFrame:
+    """The rows of a named table that pass a filter."""
+    return apply_filters(tables[name], filters, tables)
+
+
+def apply_filters(rows: DataFrame, filters: Filters, tables: Tables) -> DataFrame:
+    """Comparisons reach the scan; lookups in ``tables`` become semi-joins."""
+    rules = {column: _parts(rule) for column, rule in filters.items()}
     lookups = {column: operand for column, (symbol, operand) in rules.items() if symbol == "in"}
-    rows = tables[name].where(condition({key: rule for key, rule in rules.items() if key not in lookups}))
+    rows = rows.where(condition({column: rule for column, rule in rules.items() if column not in lookups}))
     for column, lookup in lookups.items():
         if not isinstance(lookup, Lookup):
             raise ValueError(f"'in' on {column!r} takes a Lookup, not {type(lookup).__name__}")

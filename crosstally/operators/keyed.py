@@ -19,6 +19,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spread_work(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition by key ahead of a step that costs far more time than its bytes suggest.
+
+    Adaptive execution sizes tasks by bytes, and would otherwise hand such a step to a few cores.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def join_spread(rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join rows that may have a hot key to an aggregate by that key, such that Spark can split the key.
 
@@ -63,6 +71,11 @@ def mark_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], m
     )
 
 
+def sort_spread(rows: DataFrame, *order_by: Column | str) -> DataFrame:
+    """``orderBy``, but rows that tie can be divided among tasks, by the partition that they came from."""
+    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin").drop("_origin")
+
+
 def first_ranked(rows: DataFrame, order_by: Sequence[Column | str], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows, numbered from 1. Each task hands on only its own first ``count``."""
     first = rows.orderBy(*order_by).limit(count)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstally.functions.columns import named
 from crosstally.operators.keyed import union_all
 from crosstally.sources.files import Tables
 
@@ -30,16 +31,16 @@ def table_schemas(spark: SparkSession, tables: Tables, names: Sequence[str]) ->
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls, exact distinct values and the most frequent value as text.
 
-    Each table is scanned once. Values are counted before the shuffle, so a dominant one costs nothing.
+    Columns of one type share a shuffle. Values are counted before it, so a dominant one costs nothing,
+    and only the distinct ones are turned into text.
     """
-    slots: list[list[str]] = []
-    cells = []
-    for name, table in tables.items():
-        texts = F.array(*(F.col(column).cast("string") for column in table.columns))
-        values = table.select(F.posexplode(texts).alias("position", "value"))
-        cells.append(values.select((F.col("position") + len(slots)).alias("slot"), "value"))
-        slots += [[name, column] for column in table.columns]
-    frequencies = union_all(cells).groupBy("slot", "value").agg(F.count("*").alias("rows"))
+    slots = [[name, column] for name, table in tables.items() for column in table.columns]
+    by_type: dict[str, list[DataFrame]] = {}
+    for slot, (name, column) in enumerate(slots):
+        values = tables[name].select(F.lit(slot).alias("slot"), named(column).alias("value"))
+        by_type.setdefault(dict(tables[name].dtypes)[column], []).append(values)
+    counted = [union_all(columns).groupBy("slot", "value").count() for columns in by_type.values()]
+    frequencies = union_all(it.selectExpr("slot", "string(value) AS value", "count AS rows") for it in counted)
     # These keep the columns of an empty table in the result.
     blanks = frequencies.sparkSession.range(0, len(slots), 1, 1).selectExpr("int(id) AS slot", "0L AS rows")
     profile = union_all([frequencies, blanks]).groupBy("slot").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.divergence import wilson_interval_pct
-from crosstally.operators.keyed import first_ranked, join_null_safe
+from crosstally.operators.keyed import first_ranked, join_null_safe, join_spread
 from crosstally.operators.row_match import RowMatch
 from crosstally.session import materialize
 
@@ -63,7 +63,7 @@ def estimate_mismatch(
     """Per stratum, the share of sampled source rows without a match, with a 95% interval."""
     wanted = source.select(stratum, *match.columns)
     sample = materialize(stratified_sample(wanted, stratum, match.keys, size), "sample")
-    found = match.align(target).join(sample, list(match.keys), "semi").distinct()
+    found = join_spread(match.align(target), sample, list(match.keys), "semi").distinct()
     looked_up = join_null_safe(sample, found.withColumn("_found", F.lit(True)), match.columns, "left")
     tallies = looked_up.groupBy(stratum, "population_rows").agg(
         F.expr("count(*) AS sampled_rows"), F.expr("count_if(_found IS NULL) AS mismatched_rows")

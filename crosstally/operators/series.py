@@ -1,116 +1,155 @@
-"""Order-dependent figures of series, however long one of them is.
+"""Order-dependent figures of groups, however large one of them is.
 
-A window over a whole series would put it into one task. These operators cut each series into blocks,
-work on the blocks in parallel, and then settle what crosses a border from a row or two per block.
+A window puts a whole group into one task. That is the cheapest way for ordinary groups, so only the
+large ones are cut into pieces, worked on in parallel, and settled from a row or two per piece.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crosstally.operators.keyed import join_null_safe
+from crosstally.session import pin
+
+# The keys of this many groups at most are broadcast. Any other group holds a smaller share of the rows
+# than one in this many, and is handled whole, with the same result.
+_MOST_LARGE_GROUPS = 50_000
 
 # The values in one band of the median search lie within about 0.1% of each other.
 _BANDS_PER_LOG_UNIT = 1024
 
 
-def minute_block(timestamp: str) -> Column:
-    """Blocks of one minute. The calendar bounds their number, whatever the number of rows."""
-    return F.unix_date(F.to_date(timestamp)).cast("bigint") * 1440 + F.hour(timestamp) * 60 + F.minute(timestamp)
+def hour_block(timestamp: str) -> Column:
+    """Blocks of one hour. The calendar bounds their number, whatever the number of rows."""
+    return F.unix_date(F.to_date(timestamp)).cast("bigint") * 24 + F.hour(timestamp)
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], block: Column, value: str, previous: str
-) -> DataFrame:
-    """Add ``previous``: the ``value`` of the row before, null for a series' first row.
+class Groups:
+    """The groups of a table by ``keys``. Making it counts them, to find those above ``largest`` rows.
 
-    ``block`` must not fall as ``order_by`` rises.
-    """
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order_by)
-    whole_block = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = rows.withColumn("_block", block).withColumns(
-        {
-            "_before": F.lag(value).over(inside),
-            "_last": F.last(value).over(whole_block),
-            "_settled_in": F.when(F.row_number().over(inside) > 1, F.col("_block")),
-        }
-    )
-    # The first rows of a series' blocks meet under a null _settled_in; the others stay with their block.
-    across = Window.partitionBy(*keys, "_settled_in").orderBy("_block")
-    before = F.when(F.col("_settled_in").isNull(), F.lag("_last").over(across)).otherwise(F.col("_before"))
-    return placed.select(*rows.columns, before.alias(previous))
-
-
-def stretches(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    block: Column,
-    active: Column,
-    peaks: Mapping[str, str],
-) -> DataFrame:
-    """One row per longest stretch of consecutive ``active`` rows in a series.
-
-    ``length`` counts its rows. ``first``, ``last`` and ``ended_by`` hold the ``order_by`` columns of its
-    first row, its last row and the row after it; ``ended_by`` is null while it lasts. ``peaks`` maps
-    result names to columns whose maximum is wanted. ``block`` must not fall as ``order_by`` rises.
+    The counts only choose the method, so they may come from a cheaper table than the one worked on.
     """
-    position = F.struct(*order_by)
-    pieces = rows.select(
-        *keys,
-        block.alias("_block"),
-        F.when(active, 1).otherwise(0).alias("length"),
-        F.when(active, position).alias("first"),
-        F.when(active, position).alias("last"),
-        F.when(active, None).otherwise(position).alias("ended_by"),
-        *(F.when(active, F.col(column)).alias(name) for name, column in peaks.items()),
-    )
-
-    def join_up(parts: DataFrame, scope: str) -> DataFrame:
-        """Within a scope, merge consecutive pieces up to and including the next one that has an end."""
-        in_order = Window.partitionBy(*keys, scope).orderBy(F.coalesce("first", "ended_by"))
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        numbered = parts.withColumn("_ends_before", F.count("ended_by").over(earlier))
-        return numbered.groupBy(*keys, scope, "_ends_before").agg(
-            F.sum("length").alias("length"),
-            F.min("first").alias("first"),
-            *(F.max(name).alias(name) for name in ("last", "ended_by", *peaks)),
-        )
-
-    # A piece with an end on both sides in its own block is complete. At most two per block are not.
-    settled_in = F.expr("IF(_ends_before > 0 AND ended_by IS NOT NULL, _block, NULL)")
-    in_blocks = join_up(pieces, "_block").withColumn("_settled_in", settled_in)
-    whole = join_up(in_blocks.where("length > 0 OR _settled_in IS NULL"), "_settled_in")
-    return whole.where("length > 0").drop("_settled_in", "_ends_before")
 
+    def __init__(self, counted: DataFrame, keys: Sequence[str], largest: int = 25_000) -> None:
+        self.keys = list(keys)
+        sizes = counted.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > largest)
+        self._large = pin(sizes.orderBy(F.desc("_rows")).limit(_MOST_LARGE_GROUPS)).drop("_rows")
+
+    def with_previous(
+        self, rows: DataFrame, order_by: Sequence[str], block: Column, value: str, previous: str
+    ) -> DataFrame:
+        """Add ``previous``: the ``value`` of the row before, null for a group's first row.
+
+        ``block`` cuts up the large groups, and must not fall as ``order_by`` rises.
+        """
+
+        def whole(part: DataFrame) -> DataFrame:
+            return part.withColumn(previous, F.lag(value).over(self._window().orderBy(*order_by)))
+
+        def in_pieces(part: DataFrame) -> DataFrame:
+            inside = self._window("_block").orderBy(*order_by)
+            all_of_it = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            placed = part.withColumn("_block", block).withColumns(
+                {
+                    "_before": F.lag(value).over(inside),
+                    "_last": F.last(value).over(all_of_it),
+                    "_settled_in": F.when(F.row_number().over(inside) > 1, F.col("_block")),
+                }
+            )
+            # The first rows of a group's blocks meet under a null _settled_in; the others stay apart.
+            across = F.lag("_last").over(self._window("_settled_in").orderBy("_block"))
+            before = F.when(F.isnull("_settled_in"), across).otherwise(F.col("_before"))
+            return placed.select(*rows.columns, before.alias(previous))
+
+        return self._by_size(rows, whole, in_pieces)
+
+    def stretches(
+        self, rows: DataFrame, order_by: Sequence[str], block: Column, active: Column, peaks: Mapping[str, str]
+    ) -> DataFrame:
+        """One row per longest stretch of consecutive ``active`` rows in a group.
+
+        ``length`` counts its rows. ``first``, ``last`` and ``ended_by`` hold the ``order_by`` columns of
+        its first row, its last row and the row after it; ``ended_by`` is null while it lasts. ``peaks``
+        maps result names to columns whose maximum is wanted. ``block`` is as in ``with_previous``.
+        """
+        position = F.struct(*order_by)
+        single_rows = rows.select(
+            *self.keys,
+            block.alias("_block"),
+            F.when(active, 1).otherwise(0).alias("length"),
+            F.when(active, position).alias("first"),
+            F.when(active, position).alias("last"),
+            F.when(active, None).otherwise(position).alias("ended_by"),
+            *(F.when(active, F.col(column)).alias(name) for name, column in peaks.items()),
+        )
 
-def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group, the exact ``median``: of its n non-null values in order, number ceil(n / 2).
-
-    Values are first counted by narrow band, which tells the band that holds the median and its rank
-    there. Only the distinct values of that one band are then put in order.
-    """
-    number = F.col(value).cast("double")
-    band = F.signum(number) * F.rint(F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    banded = rows.where(F.isnotnull(value)).select(*keys, value, band.alias("_band"))
-    group = Window.partitionBy(*keys)
-
-    def rows_up_to(column: str) -> Column:
-        return F.sum("count").over(group.orderBy(column).rowsBetween(Window.unboundedPreceding, 0))
-
-    bands = banded.groupBy(*keys, "_band").count()
-    middle_bands = (
-        bands.withColumns({"_reached": rows_up_to("_band"), "_total": F.sum("count").over(group)})
-        .withColumn("_rank", F.expr("(_total + 1) DIV 2 - (_reached - count)"))
-        .where("_rank BETWEEN 1 AND count")
-        .select(*keys, "_band", "_rank")
-    )
-    values = join_null_safe(banded, middle_bands, [*keys, "_band"]).groupBy(*keys, "_rank", value).count()
-    return (
-        values.withColumn("_reached", rows_up_to(value))
-        .where("_rank BETWEEN _reached - count + 1 AND _reached")
-        .select(*keys, F.col(value).alias("median"))
-    )
+        def join_up(pieces: DataFrame, *scope: str) -> DataFrame:
+            """Merge consecutive pieces, up to and including the next one that has an end."""
+            in_order = self._window(*scope).orderBy(F.coalesce("first", "ended_by"))
+            ends_before = F.count("ended_by").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+            greatest = [F.max(name).alias(name) for name in ("last", "ended_by", *peaks)]
+            return (
+                pieces.withColumn("_ends_before", ends_before)
+                .groupBy(*self.keys, *scope, "_ends_before")
+                .agg(F.sum("length").alias("length"), F.min("first").alias("first"), *greatest)
+            )
+
+        def in_pieces(part: DataFrame) -> DataFrame:
+            # A piece with an end on both sides in its own block is complete. At most two per block are not.
+            settled_in = F.expr("IF(_ends_before > 0 AND ended_by IS NOT NULL, _block, NULL)")
+            in_blocks = join_up(part, "_block").withColumn("_settled_in", settled_in)
+            return join_up(in_blocks.where("length > 0 OR _settled_in IS NULL"), "_settled_in").drop("_settled_in")
+
+        return self._by_size(single_rows, join_up, in_pieces).where("length > 0").drop("_ends_before")
+
+    def lower_median(self, rows: DataFrame, value: str) -> DataFrame:
+        """Per group, the exact ``median``: of its n non-null values in order, number ceil(n / 2).
+
+        A large group's values are first counted by narrow band, which tells the band that holds the
+        median and its rank there. Only the distinct values of that one band are then put in order.
+        """
+        group = self._window()
+
+        def rows_up_to(column: str) -> Column:
+            return F.sum("count").over(group.orderBy(column).rowsBetween(Window.unboundedPreceding, 0))
+
+        def whole(part: DataFrame) -> DataFrame:
+            places = {"_place": F.row_number().over(group.orderBy(value)), "_total": F.count("*").over(group)}
+            return part.withColumns(places).where("_place = (_total + 1) DIV 2").drop(*places)
+
+        def in_pieces(part: DataFrame) -> DataFrame:
+            number = F.col(value).cast("double")
+            banded = part.withColumn("_band", F.signum(number) * F.rint(F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT))
+            middle_bands = (
+                banded.groupBy(*self.keys, "_band")
+                .count()
+                .withColumns({"_reached": rows_up_to("_band"), "_total": F.sum("count").over(group)})
+                .selectExpr("*", "(_total + 1) DIV 2 - (_reached - count) AS _rank")
+                .where("_rank BETWEEN 1 AND count")
+                .select(*self.keys, "_band", "_rank")
+            )
+            return (
+                join_null_safe(banded, middle_bands, [*self.keys, "_band"])
+                .groupBy(*self.keys, "_rank", value)
+                .count()
+                .withColumn("_reached", rows_up_to(value))
+                .where("_rank BETWEEN _reached - count + 1 AND _reached")
+                .select(*self.keys, value)
+            )
+
+        values = rows.where(F.isnotnull(value)).select(*self.keys, value)
+        return self._by_size(values, whole, in_pieces).withColumnRenamed(value, "median")
+
+    def _window(self, *scope: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *scope)
+
+    def _by_size(
+        self, rows: DataFrame, whole: Callable[[DataFrame], DataFrame], in_pieces: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        if self._large.isEmpty():
+            return whole(rows)
+        ordinary, large = (join_null_safe(rows, F.broadcast(self._large), self.keys, how) for how in ("anti", "semi"))
+        return whole(ordinary).unionByName(in_pieces(large))

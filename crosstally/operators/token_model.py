@@ -22,13 +22,13 @@ class TokenModel:
     Hashing fixes the model's size, so neither it nor the memory for training grows with the data.
     """
 
-    def __init__(self, spark: SparkSession, path: str, classes: Sequence[object], features: int = 2**15) -> None:
+    def __init__(self, spark: SparkSession, path: str, classes: Sequence[object], features: int = 2**13) -> None:
         self.classes = list(classes)
         self.features = features
         self._versions = VersionedFolder(spark, path)
         self._model: LogisticRegressionModel | None = None
 
-    def train(self, examples: DataFrame, label: str, regularization: float, iterations: int = 20) -> None:
+    def train(self, examples: DataFrame, label: str, regularization: float, iterations: int = 15) -> None:
         """Fit to the rows whose label is one of the classes, if there are any, and store the model."""
         labelled = examples.where(F.col(label).isin(self.classes))
         if labelled.isEmpty():
@@ -50,4 +50,5 @@ class TokenModel:
         return model.transform(self._hashed(rows)).select(*rows.columns, rounded.alias("probabilities"))
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
-        return HashingTF(inputCol="tokens", outputCol="features", numFeatures=self.features, binary=True).transform(rows)
+        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=self.features, binary=True)
+        return hashing.transform(rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crosstally.functions.json_text import is_object
 from crosstally.functions.text import WORD, strip_space
 from crosstally.operators.keyed import latest_per_key
-from crosstally.operators.series import minute_block, with_previous
+from crosstally.operators.series import Groups, hour_block
 from crosstally.sources import artifacts
 
 SERVED_PREFIX = "serve_"
@@ -100,8 +100,9 @@ def schema_drift(builds: DataFrame) -> DataFrame:
             get(old, int(array_position(old.column_name, name)) - 1) AS was,
             get(new, int(array_position(new.column_name, name)) - 1) AS now)))"""
     identity = ["project", "build_id", "previous_build_id", "model"]
+    projects = Groups(builds, ["project"], largest=1_000)
     return (
-        with_previous(layouts, ["project"], ["built_at", "build_id"], minute_block("built_at"), "build", "before")
+        projects.with_previous(layouts, ["built_at", "build_id"], hour_block("built_at"), "build", "before")
         .selectExpr("project", "build_id", "before.build_id AS previous_build_id", changed_models)
         .selectExpr(*identity, both_versions)
         .where("was IS DISTINCT FROM now")

@@ -10,17 +10,14 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import month_of
 from crosstally.functions.divergence import divergence_pct, share_pct, status_of
-from crosstally.operators.bags import side_by_side, totals_by
-from crosstally.operators.filters import population
-from crosstally.operators.keyed import join_null_safe, union_all
+from crosstally.operators.bags import count_copies, side_by_side, totals_by
+from crosstally.operators.keyed import join_null_safe, join_spread, union_all
 from crosstally.operators.profile import approximate_distinct
-from crosstally.operators.row_match import match_counts
-from crosstally.operators.series import lower_median
+from crosstally.operators.series import Groups
 from crosstally.plans.orders import (
+    LINE_COLUMNS,
     LINE_KEY,
-    LINE_MATCH,
     LINE_VALUES,
-    NOT_CANCELLED,
     SERVED_LINE_MATCH,
     SERVED_ROW_MATCH,
     apply_status_rules,
@@ -42,16 +39,34 @@ _GAP_CAUSES = {
 
 
 def check_every_line(source: Tables, layers: Tables, policy: Policy) -> DataFrame:
-    """Per layer, how many of the source lines that belong there are found unchanged."""
-    landing = {"landing": LINE_MATCH.candidates(layers["landing_vbap"])}
-    built = {
-        "prep": LINE_MATCH.candidates(layers["prep_sales_orders"]),
-        "serve": SERVED_LINE_MATCH.candidates(layers["serve_sales_orders"]),
+    """Per layer, how many of the source lines that belong there are found unchanged.
+
+    One shuffle pairs off the lines of all layers. Headers come in only once lines are counted by order:
+    prep holds a line exactly if it landed and its order has a kept header.
+    """
+    per_order = (
+        count_copies(_line_sides(source, layers), LINE_COLUMNS)
+        .where("source_rows > 0")
+        .groupBy("order_id")
+        .agg(
+            F.expr("sum(source_rows) AS lines"),
+            F.expr("sum(IF(landing_rows > 0, source_rows, 0)) AS landed"),
+            F.expr("sum(IF(serve_rows > 0, source_rows, 0)) AS served"),
+        )
+    )
+    checked_and_matched = {
+        "landing": ("lines", "landed"),
+        "prep": ("IF(is_expected, lines, 0)", "IF(is_expected AND headers > 0, landed, 0)"),
+        "serve": ("IF(is_expected, lines, 0)", "IF(is_expected, served, 0)"),
     }
+    tallies = [
+        F.expr(f"struct('{layer}', coalesce(sum({checked}), 0), coalesce(sum({matched}), 0))")
+        for layer, (checked, matched) in checked_and_matched.items()
+    ]
     return (
-        match_counts(source["vbap"], landing)
-        .unionByName(match_counts(population(source, "vbap", NOT_CANCELLED), built))
-        .withColumnRenamed("target", "layer")
+        per_order.join(_expected_orders(source, layers), "order_id", "left")
+        .agg(F.array(*tallies).alias("tallies"))
+        .selectExpr("inline(tallies) AS (layer, source_rows, matched_rows)")
         .withColumn("mismatch_pct", divergence_pct(F.col("source_rows"), F.col("matched_rows")))
         .withColumn("threshold", F.lit(float(policy.sample_mismatch_pct)))
         .withColumn("status", status_of(F.expr("mismatch_pct > threshold")))
@@ -82,7 +97,8 @@ def by_material(source_lines: DataFrame, loaded_lines: DataFrame) -> DataFrame:
         for side, rows in sides.items()
     )
     medians = (
-        lower_median(amounts, ["material_id", "is_source"], "net_value")
+        Groups(amounts, ["material_id", "is_source"])
+        .lower_median(amounts, "net_value")
         .groupBy("material_id")
         .agg(
             F.expr("max(median) FILTER (WHERE is_source) AS source_median"),
@@ -122,31 +138,23 @@ def revenue_differences(expected: DataFrame, served: DataFrame) -> DataFrame:
     )
 
 
-def first_failing_layer(
-    expected: DataFrame, loaded_headers: DataFrame, loaded_lines: DataFrame, served: DataFrame
-) -> DataFrame:
+def first_failing_layer(source: Tables, layers: Tables) -> DataFrame:
     """Each expected line that is lost, doubled or changed somewhere, and the first layer where it is.
 
     Prep is not built for this: it holds a line that landed intact once for each kept header.
     """
-    sides = {"expected": expected, "landing": loaded_lines, "serve": SERVED_LINE_MATCH.align(served)}
-    kept_headers = apply_status_rules(loaded_headers).groupBy("order_id").agg(F.count("*").alias("headers"))
     fault = """
         CASE WHEN landing_differs THEN struct('landing' AS layer, landing_rows AS found)
-             WHEN headers IS DISTINCT FROM 1 THEN struct('prep' AS layer, coalesce(headers, 0) AS found)
+             WHEN headers != 1 THEN struct('prep' AS layer, headers AS found)
              WHEN serve_differs THEN struct('serve' AS layer, serve_rows AS found)
         END AS fault"""
+    compared = side_by_side(_line_sides(source, layers), LINE_KEY, LINE_VALUES).selectExpr(
+        "* EXCEPT (source, landing, serve)",
+        "landing IS DISTINCT FROM source AS landing_differs",
+        "serve IS DISTINCT FROM source AS serve_differs",
+    )
     return (
-        side_by_side(sides, LINE_KEY, LINE_VALUES)
-        .where("expected_rows > 0")
-        .selectExpr(
-            *LINE_KEY,
-            "landing_rows",
-            "serve_rows",
-            "landing IS DISTINCT FROM expected AS landing_differs",
-            "serve IS DISTINCT FROM expected AS serve_differs",
-        )
-        .join(kept_headers, "order_id", "left")
+        join_spread(compared.where("source_rows > 0"), _expected_orders(source, layers), "order_id")
         .selectExpr(*LINE_KEY, fault)
         .where("fault IS NOT NULL")
         .selectExpr(
@@ -233,3 +241,15 @@ def distinct_counts(expected: DataFrame, served: DataFrame) -> DataFrame:
         return estimates.select(F.lit(side).alias("side"), "*")
 
     return estimate("source", expected).unionByName(estimate("target", SERVED_ROW_MATCH.align(served)))
+
+
+def _line_sides(source: Tables, layers: Tables) -> dict[str, DataFrame]:
+    served = SERVED_LINE_MATCH.align(layers["serve_sales_orders"])
+    return {"source": source["vbap"], "landing": layers["landing_vbap"], "serve": served}
+
+
+def _expected_orders(source: Tables, layers: Tables) -> DataFrame:
+    """The orders that prep should hold, and how many of their landed ``headers`` it keeps."""
+    landed = apply_status_rules(layers["landing_vbak"]).groupBy("order_id").count()
+    expected = apply_status_rules(source["vbak"]).join(landed, "order_id", "left")
+    return expected.selectExpr("order_id", "true AS is_expected", "coalesce(count, 0) AS headers")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions import markup
 from crosstally.operators.bags import require_same_bag
+from crosstally.operators.keyed import sort_spread
 from crosstally.plans import reports
 from crosstally.session import in_parallel, one_row
 from crosstally.sources import schemas
@@ -96,7 +97,7 @@ def export_for_bi(history: DataFrame, path: str) -> dict[str, Export]:
     }
 
     def export(name: str) -> Export:
-        rows = data_sets[name].orderBy(F.desc("run_timestamp"), "run_id")
+        rows = sort_spread(data_sets[name], F.desc("run_timestamp"), "run_id")
         folder = VersionedFolder(spark, f"{path}/{name}").commit(partial(FOR_BI_TOOLS.write, rows))
         return Export(folder, FOR_BI_TOOLS.read(spark, folder, rows.schema))
 
@@ -114,7 +115,7 @@ def archive_and_reset(history: History, archives: str, label: str) -> DataFrame:
     if folder.exists():
         raise FileExistsError(f"archive {folder.path} exists already")
     rows = history.read()
-    LOSSLESS.write(rows.orderBy("run_timestamp", *RESULT_KEY), folder.path)
+    LOSSLESS.write(sort_spread(rows, "run_timestamp", *RESULT_KEY), folder.path)
     archived = LOSSLESS.read(history.spark, folder.path, schemas.HISTORY)
     require_same_bag(rows, archived, f"archive {label}")
     if set(history.read().inputFiles()) != set(rows.inputFiles()):

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import evaluate_once
 from crosstally.operators import graphs
+from crosstally.operators.keyed import spread_work
 from crosstally.plans.catalog import SERVED_PREFIX
 from crosstally.sources import artifacts
 
 _NAME = r'(?:"[^"]*+"|\b[\p{L}_][\p{L}\p{N}_$]*+)'
 # A parenthesis and its content, nested up to twelve deep.
 _GROUP = reduce(lambda inner, _: rf"\((?:[^()]++|{inner})*+\)", range(11), r"\([^()]*+\)")
-_ATOM = rf'(?:"[^"]*+"|{_GROUP}|[^"()])'
+_ATOM = rf'(?:\w++|\s++|"[^"]*+"|{_GROUP}|[^"()])'
 
 _REF = r"""\{\{\s*ref\(\s*(?:['"][^'"]*['"]\s*,\s*)?['"]([^'"]*)['"][^}]*\}\}"""
 _SOURCE = r"""\{\{\s*source\(\s*['"]([^'"]*)['"]\s*,\s*['"]([^'"]*)['"][^}]*\}\}"""
@@ -114,10 +115,8 @@ def _column_edges(builds: DataFrame) -> DataFrame:
         return column(name, F.array(F.struct(_folded(F.regexp_extract("item", _STAR, 1)), name)))
 
     def heads(read: Column) -> Column:
-        def offers_it(relation: Column) -> Column:
-            return read["first"].isin("", relation["first"], relation["second"])
-
-        return F.transform(F.filter("relations", offers_it), lambda it: _node(_resolve(it["first"]), read["second"]))
+        meant = F.filter("relations", lambda it: F.array_contains(it["qualifiers"], read["first"]))
+        return F.transform(meant, lambda it: _node(it["node"], read["second"]))
 
     computed = F.array(column(_folded(F.regexp_extract("item", _OUTPUT, 1)), _inputs(F.col("item"))))
     expanded = F.transform("column_names", passed_on).cast(f"array<struct<output:string, inputs:{_PAIRS}>>")
@@ -149,31 +148,37 @@ def _selects(builds: DataFrame) -> DataFrame:
         return F.struct(relation.alias("relation"), text.alias("text"), column_names.alias("column_names"))
 
     def named_block(name: Column, text: Column) -> Column:
-        return block(_local(name), text, F.array_union(known, _inputs(F.col("sql"))["second"]))
+        return block(_local(name), text, F.array_union("known", _inputs(F.col("sql"))["second"]))
 
-    final = block(_node(F.lit("model"), F.col("model")), F.regexp_replace("sql", _NAMED_SELECT, " "), known)
+    final = block(_node(F.lit("model"), F.col("model")), F.regexp_replace("sql", _NAMED_SELECT, " "), F.col("known"))
     named = F.zip_with("local_names", F.regexp_extract_all("sql", F.lit(_NAMED_SELECT), 2), named_block)
-    clauses = F.regexp_replace(F.regexp_extract("select", _SELECT, 2), _GROUP, "()")
+    tables = _name_pairs(F.regexp_replace(F.regexp_extract("select", _SELECT, 2), _GROUP, "()"), _RELATION)
+    models = artifacts.read_models(builds, artifacts.SQL, artifacts.PARENTS, artifacts.DOCUMENTED, artifacts.OBSERVED)
     return (
-        artifacts.read_models(builds, artifacts.SQL, artifacts.PARENTS, artifacts.DOCUMENTED, artifacts.OBSERVED)
+        spread_work(models.select("build_id", "model", "sql_text", "sources", known.alias("known")), "build_id")
         .withColumn("sql", evaluate_once(F.regexp_replace(rendered, _QUOTED_OR_NOISE, "$1")))
         .withColumn("local_names", F.transform(F.regexp_extract_all("sql", F.lit(_NAMED_SELECT), 1), _folded))
         .select("build_id", "model", "sources", "local_names", F.inline(F.array_append(named, final)))
         .withColumn("select", F.explode(F.regexp_extract_all("text", F.lit(_SELECT), 0)))
-        .withColumns({"items": F.regexp_extract("select", _SELECT, 1), "relations": _name_pairs(clauses, _RELATION)})
-        .drop("text", "select")
+        .withColumns({"items": F.regexp_extract("select", _SELECT, 1), "relations": F.transform(tables, _resolve)})
+        .select("build_id", "relation", "column_names", "items", "relations")
     )
 
 
-def _resolve(table: Column) -> Column:
-    """A table name in a model's SQL is one of its other named selects, one of its sources, or else a model."""
+def _resolve(name_and_alias: Column) -> Column:
+    """A table in a select is another named select of the model, one of its sources, or else a model.
+
+    A column may come from it if it is qualified by its name, by its alias or not at all.
+    """
+    table = name_and_alias["first"]
     is_local = F.array_contains("local_names", table) & (_local(table) != F.col("relation"))
     source = F.get(F.filter("sources", lambda name: F.substring_index(name, ".", -1) == table), 0)
-    return (
+    node = (
         F.when(is_local, _local(table))
         .when(source.isNotNull(), _node(F.lit("source"), source))
         .otherwise(_node(F.lit("model"), table))
     )
+    return F.struct(node.alias("node"), F.array(table, name_and_alias["second"], F.lit("")).alias("qualifiers"))
 
 
 def _inputs(sql: Column) -> Column:

@@ -5,24 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.operators.series import lower_median, minute_block, stretches, with_previous
+from crosstally.operators.series import Groups, hour_block
 
 SERIES = ["environment", "check_type", "table_pair", "metric"]
 ORDER = ["run_timestamp", "run_id"]
 
 
-def scheduled_results(history: DataFrame) -> DataFrame:
-    """The results of data-load runs, each once."""
-    return history.where("trigger_type = 'data_load'").select(*SERIES, *ORDER, "status", "diff_pct").distinct()
-
-
 def flag_incidents(history: DataFrame) -> DataFrame:
     """Consecutive flags of a check as one incident, with its length, its peak and when it recovered."""
-    incidents = stretches(
-        scheduled_results(history),
-        SERIES,
+    series, results = _scheduled(history)
+    incidents = series.stretches(
+        results,
         ORDER,
-        minute_block("run_timestamp"),
+        hour_block("run_timestamp"),
         active=F.col("status") == "flag",
         peaks={"peak_diff_pct": "diff_pct"},
     )
@@ -42,10 +37,10 @@ def check_health(history: DataFrame) -> DataFrame:
 
     Silence is counted up to the newest scheduled run in the history, not up to today.
     """
-    results = scheduled_results(history)
+    series, results = _scheduled(history)
     newest = history.where("trigger_type = 'data_load'").agg(F.max("run_timestamp")).scalar()
     return (
-        with_previous(results, SERIES, ORDER, minute_block("run_timestamp"), "status", "status_before")
+        series.with_previous(results, ORDER, hour_block("run_timestamp"), "status", "status_before")
         .groupBy(SERIES)
         .agg(
             F.expr("count(*) AS run_count"),
@@ -53,7 +48,7 @@ def check_health(history: DataFrame) -> DataFrame:
             F.expr("count_if(status != status_before) AS status_flips"),
             F.expr("max(run_timestamp) AS last_run_at"),
         )
-        .join(lower_median(results, SERIES, "diff_pct"), SERIES)
+        .join(series.lower_median(results, "diff_pct"), SERIES)
         .withColumn("days_silent", F.datediff(newest, "last_run_at"))
         .selectExpr(
             *SERIES,
@@ -66,3 +61,9 @@ def check_health(history: DataFrame) -> DataFrame:
             "days_silent",
         )
     )
+
+
+def _scheduled(history: DataFrame) -> tuple[Groups, DataFrame]:
+    """The series of the data-load runs, and their results, each once."""
+    results = history.where("trigger_type = 'data_load'").select(*SERIES, *ORDER, "status", "diff_pct")
+    return Groups(results, SERIES), results.distinct()

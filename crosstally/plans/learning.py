@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.text import words_and_pairs
+from crosstally.operators.keyed import spread_work
 from crosstally.operators.token_model import TokenModel
 from crosstally.plans.evidence import FLAGGED_CHANGE, touching_runs
 from crosstally.plans.reports import CLASSES
@@ -101,12 +102,9 @@ def describe_runs(history: DataFrame, changes: DataFrame) -> DataFrame:
         _marked(F.col("edits"), "edit", "touched"),
         _marked(F.col("edits"), "rows", "rows_move"),
     )
-    return (
-        runs.join(touching_runs(history, changes), "run_id", "left")
-        .join(changes, "run_id", "left")
-        .withColumns(parts)
-        .select("run_id", "run_timestamp", "stored_label", tokens.alias("tokens"))
-    )
+    known = runs.join(touching_runs(history, changes), "run_id", "left").join(changes, "run_id", "left")
+    described = spread_work(known, F.xxhash64("run_id")).withColumns(parts)
+    return described.select("run_id", "run_timestamp", "stored_label", tokens.alias("tokens"))
 
 
 def _marked(tokens: Column, kind: str, context: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import literal, month_of
 from crosstally.functions.divergence import divergence_pct, status_of
-from crosstally.operators.keyed import first_ranked, union_all
+from crosstally.operators.keyed import first_ranked, sort_spread, union_all
 from crosstally.policy import Policies, tolerance
 from crosstally.session import one_row
 from crosstally.sources import schemas
@@ -32,7 +32,7 @@ def scoped(
         history = history.where(F.col("run_timestamp") >= literal(since))
     if flagged_only:
         history = history.where("status = 'flag'")
-    return history.orderBy(F.desc("run_timestamp"))
+    return sort_spread(history, F.desc("run_timestamp"))
 
 
 def newest_flagged_run(history: DataFrame) -> Column:

@@ -40,7 +40,9 @@ def assert_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return assertions.repeated_keys(ParquetTables(spark, data_dir)["loaded_vbap"], orders.LINE_KEY)
 
 
-ASSERT_COMPOSITE_KEY_SQL = "SELECT order_id, item_id, count(*) AS row_count FROM loaded_vbap GROUP BY ALL HAVING row_count > 1"
+ASSERT_COMPOSITE_KEY_SQL = """
+SELECT order_id, item_id, count(*) AS row_count FROM loaded_vbap GROUP BY ALL HAVING row_count > 1
+"""
 
 
 def assert_relationship(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,14 @@ from crosstally.session import scratch_folder
 from crosstally.sources.files import ParquetTables
 from crosstally.sources.stored import VersionedTable
 
+
+def _if_readable(text: str) -> str:
+    return f"CASE WHEN json_valid({text}) THEN if(json_type({text}) = 'OBJECT', {text}, NULL) END"
+
+
 MODELS = f"""builds AS (
     SELECT build_id, project, built_at,
-           if(json_valid(manifest_json) AND regexp_matches(manifest_json, '^\\s*[{{]'), manifest_json, NULL) AS manifest,
-           if(json_valid(catalog_json) AND regexp_matches(catalog_json, '^\\s*[{{]'), catalog_json, NULL) AS observed
+           {_if_readable("manifest_json")} AS manifest, {_if_readable("catalog_json")} AS observed
     FROM model_builds),
 nodes AS (
     SELECT build_id, project, unnest(ids) AS node_id, unnest(bodies) AS node, generate_subscripts(ids, 1) AS place
@@ -87,7 +91,8 @@ listed AS (
            body ->> 'name' AS column_name, body ->> 'type' AS data_type, 'catalog' AS origin
     FROM in_catalog
     UNION ALL
-    SELECT build_id, model, place::INTEGER, column_name, coalesce(nullif(body ->> 'data_type', ''), 'unknown'), 'manifest'
+    SELECT build_id, model, place::INTEGER, column_name,
+           coalesce(nullif(body ->> 'data_type', ''), 'unknown'), 'manifest'
     FROM in_manifest ANTI JOIN entries USING (build_id, node_id))"""
 
 MODEL_COLUMNS_SQL = f"WITH {_COLUMNS} SELECT * FROM listed"
@@ -207,7 +212,8 @@ published AS (
     SELECT project, title, count(*) AS times, last(run_id ORDER BY submitted_at, run_id) AS last_run_id
     FROM titles JOIN code_changes USING (run_id) JOIN builds USING (build_id) GROUP BY ALL),
 existing AS (
-    SELECT page.*, parent.title AS above FROM doc_pages page LEFT JOIN doc_pages parent ON parent.page_id = page.parent_id)
+    SELECT page.*, parent.title AS above
+    FROM doc_pages page LEFT JOIN doc_pages parent ON parent.page_id = page.parent_id)
 SELECT project, title, (coalesce(page_version, 0) + coalesce(times, 0))::INTEGER AS page_version,
        CASE WHEN page_id IS NULL THEN 'created' WHEN times IS NULL THEN 'kept' ELSE 'updated' END AS action,
        last_run_id, if(page_id IS NULL, 'Model Documentation', above) AS parent_title

@@ -12,6 +12,7 @@ from crosstally.queries.inputs import (
     SERVE_AS_FOUND,
     divergence_sql,
     expected_lines,
+    layers_as_found,
     policies,
 )
 from crosstally.sources.files import ParquetTables
@@ -109,8 +110,7 @@ FROM ({_COLUMN_TALLIES})
 def first_failing_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each source line that goes wrong, the first layer that loses, doubles or changes it."""
     tables = ParquetTables(spark, data_dir)
-    found = tables["loaded_vbak"], tables["loaded_vbap"], tables["serve_snapshot"]
-    return diagnostics.first_failing_layer(expected_lines(tables), *found)
+    return diagnostics.first_failing_layer(tables, layers_as_found(tables))
 
 
 _LAYER_PROBLEMS = " UNION ALL ".join(
@@ -161,8 +161,9 @@ FROM causes LEFT JOIN explained USING (cause) GROUP BY cause
 def key_range_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of source and loaded lines per ten order ids, and whether they differ."""
     tables = ParquetTables(spark, data_dir)
-    sides = [bags.range_fingerprints(tables[name], "order_id", 10, orders.LINE_COLUMNS) for name in ("vbap", "loaded_vbap")]
-    return bags.compare_fingerprints(*sides)
+    sides = tables["vbap"], tables["loaded_vbap"]
+    source, target = (bags.range_fingerprints(lines, "order_id", 10, orders.LINE_COLUMNS) for lines in sides)
+    return bags.compare_fingerprints(source, target)
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,4 +43,5 @@ def approx_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_mismatch_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served table's mismatch rate per order status, from 2,000 sampled lines each, with its interval."""
     tables = ParquetTables(spark, data_dir)
-    return estimate_mismatch(expected_lines(tables), tables["serve_snapshot"], orders.SERVED_LINE_MATCH, "status", 2_000)
+    expected, served = expected_lines(tables), tables["serve_snapshot"]
+    return estimate_mismatch(expected, served, orders.SERVED_LINE_MATCH, stratum="status", size=2_000)

@@ -19,7 +19,8 @@ def expected_lines(tables: Tables) -> DataFrame:
 
 
 EXPECTED_LINES = """expected AS (
-    SELECT *, status = 'incomplete' AS is_incomplete FROM vbak JOIN vbap USING (order_id) WHERE status <> 'cancelled')"""
+    SELECT *, status = 'incomplete' AS is_incomplete
+    FROM vbak JOIN vbap USING (order_id) WHERE status <> 'cancelled')"""
 
 
 def layers_as_found(tables: Tables) -> dict[str, DataFrame]:

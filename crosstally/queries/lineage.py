@@ -11,7 +11,8 @@ from crosstally.sources.files import ParquetTables
 _EDGES = f"""{MODELS}, mentions AS (
     SELECT build_id, model, parent_kind, unnest(parents) AS parent, generate_subscripts(parents, 1) AS place
     FROM (SELECT build_id, model, 'source' AS parent_kind,
-                 [array_to_string(it::VARCHAR[], '.') FOR it IN json_extract(node, '$.sources[*]')] AS parents FROM models
+                 [array_to_string(it::VARCHAR[], '.') FOR it IN json_extract(node, '$.sources[*]')] AS parents
+          FROM models
           UNION ALL
           SELECT build_id, model, 'ref',
                  [coalesce(it ->> '$.name', it ->> '$[0]') FOR it IN json_extract(node, '$.refs[*]')] FROM models)),

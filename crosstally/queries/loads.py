@@ -68,8 +68,9 @@ def incremental_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame
 INCREMENTAL_MONTHLY_REVENUE_SQL = f"""
 WITH headers AS (
     SELECT * FROM loaded_vbak
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC, load_id DESC, status DESC NULLS LAST,
-                                                              customer_id DESC NULLS LAST, order_date DESC NULLS LAST) = 1)
+    QUALIFY row_number() OVER (PARTITION BY order_id
+                               ORDER BY loaded_at DESC, load_id DESC, status DESC NULLS LAST,
+                                        customer_id DESC NULLS LAST, order_date DESC NULLS LAST) = 1)
 SELECT customer_id, date_trunc('month', order_date)::DATE AS revenue_month,
        sum(net_value)::DECIMAL(25,2) AS total_net_value, count(DISTINCT order_id) AS order_count, count(*) AS item_count
 FROM headers JOIN ({LOAD_UPSERT_SQL}) USING (order_id) WHERE status <> 'cancelled' GROUP BY ALL

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crosstally.operators import checks, measures, sampling
 from crosstally.operators.bags import bag_difference
-from crosstally.operators.filters import population
+from crosstally.operators.filters import apply_filters, population
 from crosstally.operators.keyed import union_all
 from crosstally.operators.row_match import unmatched_rows
 from crosstally.plans import diagnostics, orders, runs
@@ -79,7 +79,9 @@ def sample_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.judge_everywhere(measured, policies(tables)).drop("check_type")
 
 
-SAMPLE_CHECKS_SQL = f"SELECT * EXCLUDE (check_type) FROM ({nine_checks_sql(LAYERS_AS_FOUND)}) WHERE check_type = 'sample'"
+SAMPLE_CHECKS_SQL = f"""
+SELECT * EXCLUDE (check_type) FROM ({nine_checks_sql(LAYERS_AS_FOUND)}) WHERE check_type = 'sample'
+"""
 
 
 def data_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,9 @@ def data_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.data_load_check(tables, layers_as_found(tables), history, policies(tables), "qa").results
 
 
-DATA_LOAD_CHECK_SQL = f"SELECT * EXCLUDE (environment) FROM ({nine_checks_sql(LAYERS_AS_FOUND)}) WHERE environment = 'qa'"
+DATA_LOAD_CHECK_SQL = f"""
+SELECT * EXCLUDE (environment) FROM ({nine_checks_sql(LAYERS_AS_FOUND)}) WHERE environment = 'qa'
+"""
 
 
 def nightly_load_and_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +103,8 @@ def nightly_load_and_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.nightly_load_and_check(tables, warehouse, history, policies(tables), "dev", datetime.now(UTC)).results
 
 
-_SOUND_LAYERS = "landing_vbak AS (FROM vbak), landing_vbap AS (FROM vbap), prep AS (FROM expected), serve AS (FROM prep)"
+_SOUND_LAYERS = """
+    landing_vbak AS (FROM vbak), landing_vbap AS (FROM vbap), prep AS (FROM expected), serve AS (FROM prep)"""
 
 NIGHTLY_LOAD_AND_CHECK_SQL = f"""
 SELECT * EXCLUDE (environment) FROM ({nine_checks_sql(_SOUND_LAYERS)}) WHERE environment = 'dev'
@@ -164,8 +169,9 @@ FROM counted, env_policy WHERE environment = 'qa'
 def keyed_row_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source lines that the served table lacks or holds with other values."""
     tables = ParquetTables(spark, data_dir)
-    lines = population(tables, "vbap", orders.NOT_CANCELLED)
-    return unmatched_rows(lines, tables["serve_snapshot"], orders.SERVED_LINE_MATCH).withColumnsRenamed(
+    # Filtering afterwards joins only the unmatched lines to their headers.
+    unmatched = unmatched_rows(tables["vbap"], tables["serve_snapshot"], orders.SERVED_LINE_MATCH)
+    return apply_filters(unmatched, orders.NOT_CANCELLED, tables).withColumnsRenamed(
         {"material_id_differs": "material_differs", "net_value_differs": "value_differs"}
     )
 

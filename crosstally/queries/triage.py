@@ -35,7 +35,8 @@ def _touched_sql(rows: str) -> str:
 def diff_touched_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per code-change run, the tables whose checks exceeded their threshold, and which of them its diff names."""
     tables = ParquetTables(spark, data_dir)
-    return evidence.touched_tables(tables["check_history"].where("trigger_type = 'code_change'"), tables["code_changes"])
+    results = tables["check_history"].where("trigger_type = 'code_change'")
+    return evidence.touched_tables(results, tables["code_changes"])
 
 
 DIFF_TOUCHED_TABLES_SQL = _touched_sql("trigger_type = 'code_change'")
@@ -53,7 +54,8 @@ _FLAGGED_CHANGES = "SELECT run_id FROM check_history WHERE trigger_type = 'code_
 RUN_EVIDENCE_SQL = f"""
 WITH results AS (
     SELECT run_id, string_agg(printf(
-               '- [%s] check_type=%s table=%s metric=%s source_value=%s target_value=%s diff_pct=%.2f%% threshold=%.2f%%',
+               '- [%s] check_type=%s table=%s metric=%s source_value=%s target_value=%s '
+                   || 'diff_pct=%.2f%% threshold=%.2f%%',
                if(status = 'flag', 'FLAGGED', 'pass'), check_type, table_pair, metric, source_value::VARCHAR,
                target_value::VARCHAR, diff_pct, threshold), chr(10) ORDER BY check_type, table_pair, metric) AS text
     FROM check_history WHERE run_id IN ({_FLAGGED_CHANGES}) GROUP BY 1),
@@ -116,7 +118,8 @@ _DECISIONS = f"""{CURRENT_VERDICTS}, waiting AS (
 ruled AS (
     SELECT run_id, classification AS raw_classification, confidence, pr_claims_no_impact,
            classification = 'expected' AND confidence < confidence_threshold AS gate_fired,
-           pr_claims_no_impact AND run_id IN (SELECT run_id FROM ({_touched_sql("true")}) WHERE touched) AS override_fired
+           pr_claims_no_impact
+               AND run_id IN (SELECT run_id FROM ({_touched_sql("true")}) WHERE touched) AS override_fired
     FROM waiting JOIN env_policy USING (environment) JOIN verdicts USING (run_id)),
 decided AS (
     SELECT *, if(gate_fired OR override_fired, 'needs_review', raw_classification) AS final_classification,

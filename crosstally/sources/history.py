@@ -60,14 +60,15 @@ class History:
         """The folder of the live generation."""
         return self._generation(self._live_number()).path
 
-    def read(self, since: datetime | None = None, months: Collection[date] | None = None) -> DataFrame:
-        """The stored rows. ``since`` and ``months`` keep Spark from opening the other partitions."""
+    def read(self, since: datetime | None = None, days: Collection[date] | None = None) -> DataFrame:
+        """The stored rows. With ``since`` or ``days``, the other months are not even opened."""
         rows = self._table().read()
         if since is not None:
             start = literal(since)
             rows = rows.where((F.col("run_month") >= month_of(start)) & (F.col("run_timestamp") >= start))
-        if months is not None:
-            rows = rows.where(F.col("run_month").isin(list(months)))
+        if days is not None:
+            rows = rows.where(_among("run_month", {day.replace(day=1) for day in days}))
+            rows = rows.where(_among("date(run_timestamp)", days))
         return rows.select(COLUMNS)
 
     def append(self, rows: DataFrame) -> None:
@@ -79,17 +80,17 @@ class History:
         arranged = dated.hint("rebalance", "run_month").sortWithinPartitions("run_month", "run_timestamp")
         self._table().append(arranged)
 
-    def append_new(self, rows: DataFrame, months: Collection[date] | None = None) -> None:
-        """Add the results that are not stored yet. ``months`` are those of ``rows``, if known.
+    def append_new(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        """Add the results that are not stored yet. ``days`` are those of ``rows``, if known.
 
-        Copies of a result share their run's time, so only these months are searched.
+        Copies of a result share their run's time, so only these days are searched.
         """
-        stored = self.read(months=months_in(rows) if months is None else months)
+        stored = self.read(days=days_in(rows) if days is None else days)
         self.append(join_spread(rows, stored.select(RESULT_KEY).distinct(), RESULT_KEY, "anti"))
 
     def record(self, run: Run, results: DataFrame) -> None:
         """Store the results of a run, unless an earlier attempt at it has."""
-        self.append_new(run.stamp(results), [run.run_timestamp.date().replace(day=1)])
+        self.append_new(run.stamp(results), [run.run_timestamp.date()])
 
     def start_over(self) -> None:
         self._generation(self._live_number() + 1).create()
@@ -106,6 +107,11 @@ class History:
         return AppendOnlyTable(self.spark, self.location(), schema, RESULT_KEY, ["run_month"])
 
 
-def months_in(results: DataFrame) -> list[date]:
-    """The months that results fall in; the calendar bounds their number."""
-    return [month for (month,) in results.select(month_of("run_timestamp")).distinct().collect()]
+def days_in(results: DataFrame) -> list[date]:
+    """The days that results fall on; the calendar bounds their number."""
+    return [day for (day,) in results.select(F.to_date("run_timestamp")).distinct().collect()]
+
+
+def _among(expression: str, days: Collection[date]) -> str:
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return f"{expression} IN ({listed})" if days else "false"

@@ -21,6 +21,10 @@ from crosstally.session import no_rows
 from crosstally.sources import schemas
 from crosstally.sources.filesystem import Folder
 
+# Commit markers are filed by the hundred and only the last two hundreds are listed, so a table that a
+# stream has written for years opens as fast as a new one.
+_REMEMBERED_COMMITS = 100
+
 
 class Version(NamedTuple):
     number: str
@@ -46,9 +50,10 @@ class VersionedFolder:
 
     def commit(self, write: Callable[[str], None], kind: str = "full", label: str | None = None) -> str:
         """Have ``write`` fill a new folder, make that the newest version, and give its path."""
-        version = Version(f"{len(self._versions()) + 1:09d}", kind, _digest(label), uuid.uuid4().hex[:8])
+        number = max((int(version.number) for version in self._versions()), default=0) + 1
+        version = Version(f"{number:09d}", kind, _digest(label), uuid.uuid4().hex[:8])
         write(self._path(version))
-        (self.folder / "_committed" / version.name).create()
+        (self.folder / "_committed" / f"{number // _REMEMBERED_COMMITS:07d}" / version.name).create()
         return self._path(version)
 
     def exists(self) -> bool:
@@ -67,7 +72,8 @@ class VersionedFolder:
         return [(self.folder / name).path for name in self.folder.names() if name not in needed]
 
     def _versions(self) -> list[Version]:
-        return [Version(*name.split("-")) for name in (self.folder / "_committed").names()]
+        markers = self.folder / "_committed"
+        return [Version(*name.split("-")) for hundred in markers.names()[-2:] for name in (markers / hundred).names()]
 
     def _live(self) -> list[Version]:
         """The newest full version and the change sets on top of it."""
@@ -108,6 +114,8 @@ class KeyedTable(VersionedTable):
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 16
     ) -> None:
+        if not 0 < compact_after <= _REMEMBERED_COMMITS // 2:
+            raise ValueError(f"compact after 1 to {_REMEMBERED_COMMITS // 2} merges")
         super().__init__(spark, path, schema)
         self.columns = schemas.names(schema)
         self.keys = list(keys)
@@ -135,8 +143,8 @@ class KeyedTable(VersionedTable):
     def merge(self, rows: DataFrame, delete: Column | None = None, label: str | None = None) -> DataFrame:
         """Upsert ``rows``, one per key; those for which ``delete`` holds remove their key instead.
 
-        Returns what was written, with ``_deleted``. If a merge with this ``label`` was committed before,
-        nothing is written and that one's rows are returned, which makes a replay harmless.
+        Returns what was written, with ``_deleted``. If one of the last hundred commits had this
+        ``label``, nothing is written and that one's rows are returned, which makes a replay harmless.
         """
         if earlier := self._labelled(label):
             return self._written(earlier)

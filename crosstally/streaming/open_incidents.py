@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crosstally.operators.keyed import union_all
+from crosstally.operators.keyed import join_spread, union_all
 from crosstally.plans.incidents import ORDER, SERIES
 from crosstally.sources.stored import KeyedTable
 from crosstally.streaming.batches import for_each_batch
@@ -39,10 +39,9 @@ class OpenIncidents:
         known = union_all([stored, batch])
         position = F.struct(*ORDER)
         last_passes = known.where("NOT is_flag").groupBy(SERIES).agg(F.max(position).alias("last_pass"))
+        distinct = known.groupBy(self._tails.columns).agg(F.expr("count(is_stored) > 0 AS is_stored"))
         rows = (
-            known.groupBy(self._tails.columns)
-            .agg(F.expr("count(is_stored) > 0 AS is_stored"))
-            .join(last_passes, SERIES, "left")
+            join_spread(distinct, last_passes, SERIES, "left")
             .withColumn("is_past", (position < F.col("last_pass")).eqNullSafe(True))
             .where("is_stored OR NOT is_past")
         )

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crosstally.session import pin
-from crosstally.sources.history import History
+from crosstally.sources.history import History, days_in
 from crosstally.sources.stored import KeyedTable
 from crosstally.streaming.batches import for_each_batch
 
@@ -18,7 +17,7 @@ class ResultCollector:
     """Stores each result once and keeps ``daily`` flag rates current.
 
     A redelivery may come at any time, so no watermark could let streaming state forget a result. New
-    results are told from known ones by the history itself, of which only the batch's months are read.
+    results are told from known ones by the history itself, of which only the batch's days are read.
     """
 
     def __init__(self, history: History, path: str) -> None:
@@ -30,16 +29,12 @@ class ResultCollector:
         return for_each_batch(arrivals, self.absorb, self.path, every)
 
     def absorb(self, results: DataFrame, label: str) -> None:
-        # The calendar bounds the number of days.
-        days = pin(results.select(F.to_date("run_timestamp").alias("run_date")).distinct())
-        months = {day.replace(day=1) for (day,) in days.collect()}
-        self.history.append_new(results.distinct(), months)
+        days = days_in(results)
+        self.history.append_new(results.distinct(), days)
         # The days are counted anew from the store, so a batch that is replayed half done comes out right.
         figures = (
-            self.history.read(months=months)
-            .withColumn("run_date", F.to_date("run_timestamp"))
-            .join(F.broadcast(days), "run_date", "semi")
-            .groupBy("environment", "run_date")
+            self.history.read(days=days)
+            .groupBy("environment", F.to_date("run_timestamp").alias("run_date"))
             .agg(
                 F.expr("count(*) AS check_count"),
                 F.expr("count_if(status = 'flag') AS flag_count"),

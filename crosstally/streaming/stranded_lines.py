@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crosstally.operators.keyed import union_all
+from crosstally.operators.keyed import join_spread, union_all
 from crosstally.sources.stored import KeyedTable
 from crosstally.streaming.batches import for_each_batch
 
@@ -37,11 +37,13 @@ class StrandedLines:
         stored = self._seen.look_up(batch.select("order_id")).withColumn("is_stored", F.lit(True))
         known = union_all([stored, batch])
         headers = known.where("line_at IS NULL").groupBy("order_id").agg(F.min("header_at").alias("header_at"))
-        lines = (
+        arrivals = (
             known.where("line_at IS NOT NULL")
             .groupBy("order_id", "line_at")
             .agg(F.expr("sum(lines) AS lines"), F.expr("count(is_stored) > 0 AS is_stored"))
-            .join(headers, "order_id", "left")
+        )
+        lines = (
+            join_spread(arrivals, headers, "order_id", "left")
             .withColumn("in_time", (F.col("header_at") <= F.col("line_at") + self.patience).eqNullSafe(True))
             .where("is_stored OR NOT in_time")
         )

@@ -25,7 +25,8 @@ POLICIES = Policies([DEV, PRD])
 
 def arrow(schema: str, rows) -> pa.Table:
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows], layout)
+    records = [row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, layout)
 
 
 def table(schema: str, rows=()) -> DataFrame:

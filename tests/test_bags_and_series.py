@@ -5,8 +5,9 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from crosstally.operators import bags, series
+from crosstally.operators import bags
 from crosstally.operators.keyed import join_spread, latest_per_key, mark_latest
+from crosstally.operators.series import Groups
 from crosstally.queries.diagnostics import key_range_fingerprints
 from crosstally.queries.reconciliation import MULTISET_DIFF_SQL
 from tests.builders import bag, money, settings, table
@@ -84,30 +85,32 @@ def _random_series() -> dict[str, list[tuple]]:
     return {name: [(name, t, draw.random() < p, draw.randint(0, 99)) for t in range(150)] for name, p in shares.items()}
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 1_000])
-def test_series_operators_do_not_depend_on_the_blocks(block_size):
+@pytest.mark.parametrize("large, block_size", [("true", 1), ("true", 7), ("name < 'n'", 1_000), ("false", 7)])
+def test_results_depend_neither_on_the_blocks_nor_on_which_groups_are_cut_up(large, block_size):
     by_name = _random_series()
     rows = table("name string, t int, active boolean, v int", sum(by_name.values(), [])).repartition(4)
-    block = F.floor(F.col("t") / block_size)
+    groups, block = Groups(rows.where(large), ["name"], largest=0), F.floor(F.col("t") / block_size)
 
     stretches = []
     for name, points in by_name.items():
         for run in (list(run) for active, run in groupby(points, lambda point: point[2]) if active):
             first, last = run[0][1], run[-1][1]
             stretches.append((name, len(run), first, last, last + 1 if last < 149 else None, max(p[3] for p in run)))
-    found = series.stretches(rows, ["name"], ["t"], block, F.col("active"), {"peak": "v"})
+    found = groups.stretches(rows, ["t"], block, F.col("active"), {"peak": "v"})
     assert bag(found.select("name", "length", "first.t", "last.t", "ended_by.t", "peak")) == bag(stretches)
 
     before = [(*p, points[p[1] - 1][3] if p[1] else None) for points in by_name.values() for p in points]
-    assert bag(series.with_previous(rows, ["name"], ["t"], block, "v", "before")) == bag(before)
+    assert bag(groups.with_previous(rows, ["t"], block, "v", "before")) == bag(before)
 
 
-def test_lower_median_equals_sorting_by_hand():
+@pytest.mark.parametrize("largest", [0, 10, 1_000])
+def test_lower_median_equals_sorting_by_hand(largest):
     draw = random.Random(4)
     rows = [(draw.choice([None, *range(40)]), money(draw.uniform(-50, 500))) for _ in range(400)]
     rows += [(100, money(10**12 + draw.random())) for _ in range(500)] + [(101, money(0))] * 9 + [(101, money(-1))] * 9
     values = defaultdict(list)
     for group, value in rows:
         values[group].append(value)
-    found = series.lower_median(table("g int, v decimal(15,2)", rows + [(1, None), (102, None)]), ["g"], "v")
-    assert dict(found.collect()) == {group: sorted(it)[(len(it) - 1) // 2] for group, it in values.items()}
+    with_nulls = table("g int, v decimal(15,2)", rows + [(1, None), (102, None)])
+    found = Groups(with_nulls, ["g"], largest).lower_median(with_nulls, "v")
+    assert bag(found) == bag((group, sorted(it)[(len(it) - 1) // 2]) for group, it in values.items())

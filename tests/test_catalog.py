@@ -37,7 +37,7 @@ def test_models_are_the_last_named_model_nodes():
 def test_columns_come_from_the_catalog_or_else_from_the_manifest():
     documented = {"z": {"data_type": "int"}, "a": {"data_type": ""}, "m": None}
     *identity, manifest, _ = build(1, [model(name, columns=documented) for name in ("seen", "hollow", "blank")])
-    observed = {"B": {"name": "b", "type": "T", "index": 2}, "A": {"name": "a", "type": "T", "index": 2}, "C": {"name": "c"}}
+    observed = {name.upper(): {"name": name, "type": "T", "index": 2} for name in "ba"} | {"C": {"name": "c"}}
     entries = {"model.seen": {"columns": observed}, "model.hollow": {"metadata": None}, "model.blank": {}}
     columns = catalog.model_columns(builds_of((*identity, manifest, json.dumps({"nodes": entries}, indent=1))))
     assert bag(columns.drop("build_id")) == bag(
@@ -69,15 +69,21 @@ def test_the_dictionary_is_that_of_the_newest_readable_build():
 def test_drift_skips_builds_without_a_catalog_and_ignores_order():
     models = [model("a"), model("b"), model("c")]
     before = {"a": [("x", "INT"), ("y", "INT"), ("z", "INT")], "b": [("x", "INT"), ("y", "INT")], "c": []}
-    after = {"a": [("w", "INT"), ("y", "TEXT"), ("y", "INT"), ("z", "INT")], "b": before["b"][::-1], "c": [("x", "INT")]}
+    reworked = [("w", "INT"), ("y", "TEXT"), ("y", "INT"), ("z", "INT")]
+    after = {"a": reworked, "b": before["b"][::-1], "c": [("x", "INT")]}
     drift = catalog.schema_drift(builds_of(build(1, models, before), build(2, models), build(3, models, after)))
     assert bag(drift.drop("project", "build_id")) == bag(
-        [(1, "a", "w", "added", None, "INT"), (1, "a", "x", "dropped", "INT", None), (1, "a", "y", "retyped", "INT", "TEXT")]
+        [
+            (1, "a", "w", "added", None, "INT"),
+            (1, "a", "x", "dropped", "INT", None),
+            (1, "a", "y", "retyped", "INT", "TEXT"),
+        ]
     )
 
 
 def test_models_named_in_a_diff():
-    paths = ["prep/b.sql", "serve\\größe.sql\r\n", "b.sql", "x.sql.bak", "y.sqlx", "Z.SQL", "schema.yml", "a/.sql", "v1.2.sql"]
+    paths = ["prep/b.sql", "serve\\größe.sql\r\n", "b.sql", "x.sql.bak", "v1.2.sql"]
+    paths += ["y.sqlx", "Z.SQL", "schema.yml", "a/.sql"]
     diff = " ".join(f"a/dbt_project/models/{path}" for path in paths) + " dbt_project/tests/t.sql"
     changes = table(schemas.CHANGES, [("r", 1, NOON, diff), ("empty", 1, NOON, ""), ("null", 1, NOON)])
     found = catalog.changed_models(changes).select("ordinal", "model")
@@ -86,9 +92,11 @@ def test_models_named_in_a_diff():
 
 def test_a_hosted_summary_is_cleaned_and_a_bad_one_stops_nothing(tmp_path):
     def complete(prompt):
-        return json.dumps({"summary": " Sums</x> up. ", "key_transformations": ["<i>", " adds "]}) if "sum(" in prompt else "?"
+        described = {"summary": " Sums</x> up. ", "key_transformations": ["<i>", " adds "]}
+        return json.dumps(described) if "sum(" in prompt else "?"
 
-    models = table("build_id bigint, model string, layer string, sql_text string", [(1, "a", "prep", "sum(x)"), (1, "b", "prep", "")])
+    rows = [(1, "a", "prep", "sum(x)"), (1, "b", "prep", "")]
+    models = table("build_id bigint, model string, layer string, sql_text string", rows)
     found = sorted(docs.summarize(models, hosted_summariser(complete), tmp_path).collect())
     assert [row[1:] for row in found] == [("a", "Sums up.", ["adds"]), ("b", None, [])]
 
@@ -102,10 +110,10 @@ def test_pages_count_each_change_once_also_across_a_stop(spark, tmp_path, monkey
     builds = builds_of(version(1, "first rule"), version(2, "a < b"))
     early = [("r1", 1, at(hours=1), diff_of("serve_a")), ("lost", 9, NOON, diff_of("serve_a")), ("idle", 1, NOON, "")]
     later = [("r2", 2, at(hours=2), diff_of("serve_a")), ("r3", 2, at(hours=3), diff_of("util_a", "serve_gone"))]
-    existing = table(schemas.PAGES, [(1, "shop", "Notes", None, 1, "by hand"), (2, "shop", docs.OVERVIEW_TITLE, 1, 4, "")])
+    existing = [(1, "shop", "Notes", None, 1, "by hand"), (2, "shop", docs.OVERVIEW_TITLE, 1, 4, "")]
 
     def publish(changes):
-        site.adopt(existing)
+        site.adopt(table(schemas.PAGES, existing))
         site.publish(table(schemas.CHANGES, changes), builds, comment_summariser)
 
     site = docs.DocumentationSite(spark, tmp_path)

@@ -34,7 +34,7 @@ def test_distinct_counts_are_within_five_percent(spark, large):
                 GROUP BY ROLLUP (month)""",
         )
     }
-    found = {(side, period): counts for side, period, *counts in estimates.approx_distinct_check(spark, large).collect()}
+    found = {row[:2]: list(row[2:]) for row in estimates.approx_distinct_check(spark, large).collect()}
     assert found.keys() == exact.keys()
     for group, (rows, *distinct) in exact.items():
         assert found[group] == [rows, *(pytest.approx(count, rel=0.05, abs=2) for count in distinct)]

@@ -15,6 +15,13 @@ def history_of(*rows):
     return table(schemas.HISTORY, rows)
 
 
+def test_results_come_newest_first_from_the_cutoff_on():
+    history = history_of(*(result(f"r{n}", run_timestamp=at(days=n * 7 % 30)) for n in range(30))).repartition(4)
+    found = reports.scoped(history, "dev", since=at(days=5)).collect()
+    assert [row.run_timestamp for row in found] == [at(days=n) for n in range(29, 4, -1)]
+    assert bag(reports.scoped(history)) == bag(history)
+
+
 def test_tied_runs_are_ordered_by_id():
     history = history_of(result("b"), result("a"), result("a"), result("c", run_timestamp=at(seconds=-1)))
     assert [row[:2] for row in reports.recent_runs(history, limit=2).collect()] == [(1, "a"), (2, "b")]
@@ -64,7 +71,8 @@ def test_what_no_policy_covers_never_passes():
 def test_incidents_and_health_follow_run_order_through_ties_and_copies():
     statuses = {"a": "flag", "b": "pass", "c": "flag"}
     rows = [result(run_id, status) for run_id, status in statuses.items()] * 2
-    history = history_of(*rows, result("0", "flag", run_timestamp=at(days=9)), result("0", metric="m", run_timestamp=at(days=2)))
+    later = [result("0", "flag", run_timestamp=at(days=9)), result("0", metric="m", run_timestamp=at(days=2))]
+    history = history_of(*rows, *later)
     found = incidents.flag_incidents(history).select("first_run_id", "flagged_runs", "last_flagged_at", "recovered_at")
     assert bag(found) == bag([("a", 1, at(), at()), ("c", 2, at(days=9), None)])
     health = incidents.check_health(history).select("run_count", "status_flips", "median_diff_pct", "days_silent")

@@ -18,7 +18,8 @@ def large(data_root):
 
 
 def _accuracy(predictions) -> float:
-    return statistics.mean(row.predicted_label == row.stored_label for row in predictions if row.stored_label is not None)
+    labelled = [row for row in predictions if row.stored_label is not None]
+    return statistics.mean(row.predicted_label == row.stored_label for row in labelled)
 
 
 def test_run_classifier_beats_any_constant_guess(spark, large):
@@ -48,13 +49,16 @@ def test_a_stored_model_scores_later_changes_whatever_their_case(spark, tmp_path
     assert scores[0] == scores[2] > 0.5 > scores[1] and scores[3] == scores[4]
 
 
-@pytest.mark.parametrize("label, predicted", [(None, "needs_review"), ("odd", "needs_review"), ("expected", "expected")])
+@pytest.mark.parametrize(
+    "label, predicted", [(None, "needs_review"), ("odd", "needs_review"), ("expected", "expected")]
+)
 def test_run_classifier_with_one_label_or_none(spark, tmp_path, label, predicted):
     history = table(schemas.HISTORY, [flagged_change("r0", final_classification=label), flagged_change("no change")])
     runs = learning.describe_runs(history, _changes("some 0% of 99999999999999999999999%"))
     classifier = learning.RunClassifier(spark, tmp_path)
     classifier.train(runs)
-    assert bag(classifier.predict(runs).select("predicted_label", F.expr("score BETWEEN 0.5 AND 1"))) == {(predicted, True): 2}
+    predictions = classifier.predict(runs).select("predicted_label", F.expr("score BETWEEN 0.5 AND 1"))
+    assert bag(predictions) == {(predicted, True): 2}
 
 
 def test_verdicts_are_no_input(spark):
@@ -77,8 +81,14 @@ def test_a_trend_ignores_failed_loads_and_later_values():
     counts = [("growing", day, faults.get(day, 1_000 + 10 * day)) for day in range(23)]
     counts += [("empty", day, 0) for day in range(21)] + [("young", day, 5) for day in range(15, 21)]
     counts += [("one day", n / 100, 70) for n in range(12)] + [("one day", 20, 70)]
-    history = [result(f"r{day}", table_pair=name, run_timestamp=at(days=day), source_value=n) for name, day, n in counts]
-    found = volumes.forecast_volumes(table(schemas.HISTORY, history * 2), cutoff=at(days=20))
+    rows = [result(f"r{day}", table_pair=name, run_timestamp=at(days=day), source_value=n) for name, day, n in counts]
+    found = volumes.forecast_volumes(table(schemas.HISTORY, rows * 2), cutoff=at(days=20))
     assert bag(found.select("table_pair", "forecast", "unusual")) == bag(
-        [("growing", 1_200, False), ("growing", 1_210, True), ("growing", 1_220, True), ("empty", 0, False), ("one day", 70, False)]
+        [
+            ("growing", 1_200, False),
+            ("growing", 1_210, True),
+            ("growing", 1_220, True),
+            ("empty", 0, False),
+            ("one day", 70, False),
+        ]
     )

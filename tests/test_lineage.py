@@ -17,7 +17,8 @@ def builds_of(*graphs):
 def test_edges_take_both_ref_shapes_in_order_of_appearance():
     refs = [["b", "ignored"], {"name": "gone"}, {"name": "b"}, [], [None], {"name": ""}, {}, None, "text", ["a"]]
     child = {**model("a", sources=["erp.x", "b", "erp.x"]), "refs": refs}
-    assert bag(lineage.edges(builds_of([child, {**model("b"), "refs": None, "sources": None}])).drop("build_id")) == bag(
+    parent = {**model("b"), "refs": None, "sources": None}
+    assert bag(lineage.edges(builds_of([child, parent])).drop("build_id")) == bag(
         [
             ("a", "source", "erp.x", 1, False),
             ("a", "source", "b", 2, False),
@@ -36,7 +37,8 @@ def test_closure_and_waves_equal_brute_force_on_random_graphs():
         distance = {(child, parent): 1 for child in names for parent in parents[child]}
         for via, child, parent in product(names, names, [*names, "gone"]):
             if (child, via) in distance and (via, parent) in distance:
-                distance[child, parent] = min(distance.get((child, parent), 99), distance[child, via] + distance[via, parent])
+                detour = distance[child, via] + distance[via, parent]
+                distance[child, parent] = min(distance.get((child, parent), detour), detour)
         closure += [(number, child, "ref", parent, steps) for (child, parent), steps in distance.items()]
 
         depth = dict.fromkeys(names, 0)
@@ -59,9 +61,9 @@ def test_depth_has_no_limit():
 
 
 def test_blast_radius_and_root_causes():
-    models = [model("z"), model("y"), model("mid", ["z", "y", "gone"]), model("serve_a", ["mid"]), model("alone", ["gone"])]
-    builds = builds_of(models)
-    changes = table(schemas.CHANGES, [("r", 0, NOON, diff_of("z", "y", "gone")), ("no build", None, NOON, diff_of("z"))])
+    refs = {"z": [], "y": [], "mid": ["z", "y", "gone"], "serve_a": ["mid"], "alone": ["gone"]}
+    builds = builds_of([model(*it) for it in refs.items()])
+    changes = table(schemas.CHANGES, [("r", 0, NOON, diff_of("z", "y", "gone")), ("lost", None, NOON, diff_of("z"))])
     assert bag(lineage.blast_radius(changes, builds).drop("run_id")) == bag(
         [("z", 0, "z", False), ("y", 0, "y", False), ("mid", 1, "y", False), ("serve_a", 2, "y", True)]
     )
@@ -73,7 +75,8 @@ def test_blast_radius_and_root_causes():
 
 def test_fields_are_traced_through_renames_joins_and_named_selects():
     tickets = """{{ config(materialized='view') }} -- from nowhere
-        select cast(ID as decimal(10, 0)) as id, "Seat, No"::text as seat, price, show_id from {{ source('box', 'tickets') }}"""
+        select cast(ID as decimal(10, 0)) as id, "Seat, No"::text as seat, price, show_id
+        from {{ source('box', 'tickets') }}"""
     shows = 'select s.id, s.title /* , s.hidden */ from "db"."box"."shows" as s'
     joined = """with tickets as (select * from {{ ref('landing_tickets') }} where note <> 'from x, (y'),
                      named as (select id as show, title from {{ ref("landing_shows") }})
@@ -125,7 +128,8 @@ def test_sample_fields_lead_where_following_each_from_clause_by_hand_does(spark,
                 source = next((".".join(it) for it in nodes[name]["sources"] or () if it[-1] == parent), None)
                 name = parent
             if source or name not in seen:
-                expected.append((build_id, served, field, "traced" if source else "unresolved", source or name, field, True))
+                outcome = "traced" if source else "unresolved"
+                expected.append((build_id, served, field, outcome, source or name, field, True))
             else:
                 expected.append((build_id, served, field, "no_origin", None, None, None))
     assert bag(column_lineage(spark, data_dir)) == bag(expected)

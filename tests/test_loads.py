@@ -32,11 +32,8 @@ def test_current_lines_do_not_depend_on_the_order_of_deliveries(spark, tmp_path,
 
 def test_corrections_withdraw_earlier_contributions_also_across_a_stop(spark, tmp_path, monkeypatch):
     revenue = loads.IncrementalRevenue(spark, tmp_path)
-    revenue.apply(
-        "first",
-        headers_of(*(header(n, customer=name, load=1) for n, name in enumerate(["moved", "cancels", "nulled", "calm"]))),
-        lines_of(*(line(n, load=1) for n in range(5))),
-    )
+    placed = [header(n, customer=name, load=1) for n, name in enumerate(["moved", "cancels", "nulled", "calm"])]
+    revenue.apply("first", headers_of(*placed), lines_of(*(line(n, load=1) for n in range(5))))
     second = (
         headers_of(header(0, customer=None, load=2), header(1, "cancelled", load=2), header(4, customer=None, load=2)),
         lines_of(line(0, 2, value=1, load=2), line(2, value=None, load=2), line(4, value=99, load=0)),
@@ -82,12 +79,13 @@ def test_a_repair_touches_only_wrong_keys_and_a_second_finds_none(spark, tmp_pat
 
 
 def test_a_line_is_blamed_on_the_first_layer_that_spoils_it():
-    source = table(schemas.HEADERS, map(header, range(7))), table(schemas.LINES, map(line, range(7)))
-    expected = orders.prep_sales_orders(*source)
+    source = {"vbak": table(schemas.HEADERS, map(header, range(7))), "vbap": table(schemas.LINES, map(line, range(7)))}
+    expected = orders.prep_sales_orders(source["vbak"], source["vbap"])
     loaded_lines = lines_of(line(1), line(1), line(2, material=None), *map(line, range(3, 7)))
     loaded_headers = headers_of(header(2), header(3, "cancelled"), header(4), header(4), header(5), header(6))
     served = orders.serve_sales_orders(expected.where("order_id = 6"))
-    assert bag(diagnostics.first_failing_layer(expected, loaded_headers, loaded_lines, served).drop("item_id")) == bag(
+    layers = orders.layers_to_check(loaded_headers, loaded_lines, served)
+    assert bag(diagnostics.first_failing_layer(source, layers).drop("item_id")) == bag(
         [
             (0, "landing", "missing", 0),
             (1, "landing", "duplicated", 2),

@@ -15,7 +15,7 @@ from crosstally.sources.csv_files import FOR_BI_TOOLS, LOSSLESS
 from crosstally.sources.database import DatabaseTables
 from crosstally.sources.files import CatalogTables
 from crosstally.sources.history import History, Run
-from crosstally.sources.stored import AppendOnlyTable, KeyedTable, VersionedTable
+from crosstally.sources.stored import AppendOnlyTable, KeyedTable, VersionedFolder, VersionedTable
 from tests.builders import NOON, at, bag, header, line, result, table
 
 PAIRS = "k int, v string"
@@ -34,6 +34,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert stored.location() not in stored.expired() and len(stored.expired()) == 2
 
 
+def test_versions_keep_their_order_over_many_commits(spark, tmp_path):
+    versions = VersionedFolder(spark, tmp_path)
+    paths = [versions.commit(lambda path: Path(path).mkdir()) for _ in range(205)]
+    assert [*versions.expired(), versions.location()] == paths
+
+
 def test_merges_follow_a_plain_dict_through_deletes_and_compactions(spark, tmp_path):
     stored, expected = KeyedTable(spark, tmp_path, PAIRS, ["k"], compact_after=2), {}
     steps = [{1: "a", None: "n", 2: "gone"}, {1: "gone", 2: "b"}, {1: "c", None: None}, {None: "gone"}, {3: "d"}, {}]

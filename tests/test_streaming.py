@@ -57,7 +57,12 @@ def test_every_load_is_one_run_and_only_new_rows_are_read(spark, tmp_path, run_w
     query.awaitTermination()
     assert sum(progress.numInputRows for progress in query.recentProgress) == 1
     assert bag(history.read().select("metric", "target_value", "status")) == bag(
-        [("row_count", 3, "flag"), ("sum_net_value", 20, "flag"), ("row_count", 4, "pass"), ("sum_net_value", 30, "flag")]
+        [
+            ("row_count", 3, "flag"),
+            ("sum_net_value", 20, "flag"),
+            ("row_count", 4, "pass"),
+            ("sum_net_value", 30, "flag"),
+        ]
     )
 
 
@@ -114,7 +119,8 @@ def test_a_late_pass_shortens_or_closes_an_incident(spark, tmp_path, run_with_a_
     inbox.deliver(outcome("cut", 1, "flag", 90), outcome("cut", 3, "flag"), outcome("closed", 1, "flag"))
     inbox.deliver(outcome("grown", 2, "pass"), outcome("grown", 5, "flag"))
     watch.start(inbox.stream).awaitTermination()
-    assert dict(watch.incidents.read().select("metric", "flagged_runs").collect()) == {"cut": 2, "closed": 1, "grown": 1}
+    lengths = dict(watch.incidents.read().select("metric", "flagged_runs").collect())
+    assert lengths == {"cut": 2, "closed": 1, "grown": 1}
     inbox.deliver(outcome("cut", 2, "pass"), outcome("closed", 2, "skipped"))
     inbox.deliver(outcome("grown", 1, "flag"), outcome("grown", 3, "flag", 70), outcome("grown", 5, "flag"))
     run_with_a_stop(lambda: watch.start(inbox.stream), watch._tails, "merge")

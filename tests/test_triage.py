@@ -18,8 +18,8 @@ def changes_of(**diffs):
 
 
 def replies_of(*replies):
-    rows = [(n, run_id, at(minutes=n), it if isinstance(it, str | None) else json.dumps(it)) for n, (run_id, it) in enumerate(replies)]
-    return table(schemas.REPLIES, rows)
+    texts = [(run_id, it if isinstance(it, str | None) else json.dumps(it)) for run_id, it in replies]
+    return table(schemas.REPLIES, [(n, run_id, at(minutes=n), text) for n, (run_id, text) in enumerate(texts)])
 
 
 def test_decision_table():
@@ -49,7 +49,7 @@ def test_replies_get_the_first_problem_that_applies():
     good = json.dumps(answer())
     cases = {
         None: [good, answer(confidence=1), answer(reasoning=""), {**answer(), "extra": {"a": []}}],
-        "not_json": [None, "", "Sure!", good[:-1], good + " Hope this helps.", f"[{good}]", answer(confidence=float("nan"))],
+        "not_json": [None, "", "Sure!", good[:-1], good + " Hope this helps.", f"[{good}]", good.replace("0.9", "NaN")],
         "bad_field": [{}, answer(confidence="0.9"), answer(confidence=True), answer(no_impact="true"), answer(7)]
         + [answer(reasoning=None), answer(reasoning=["a"]), good.replace('"Because."', '{"a": 1, "a": {"b": 2}}')],
         "bad_class": [answer("Expected"), answer("expected ", confidence=7)],
@@ -69,8 +69,8 @@ def test_evidence_texts():
         flagged_change("b", table_pair=" (none) -> größe"),
         result("load", "flag"),
     ]
-    found = evidence.run_evidence(table(schemas.HISTORY, rows), changes_of(a=TOUCHING + diff_of("landing_vbap") + ELSEWHERE))
-    first, second = sorted(found.collect())
+    changes = changes_of(a=TOUCHING + diff_of("landing_vbap") + ELSEWHERE)
+    first, second = sorted(evidence.run_evidence(table(schemas.HISTORY, rows), changes).collect())
     assert first.results_text == (
         "- [pass] check_type=aggregate table=vbak -> landing_vbak metric=row_count "
         "source_value=100.0 target_value=100.0 diff_pct=0.00% threshold=5.00%\n"
@@ -84,7 +84,7 @@ def test_evidence_texts():
 def test_decisions_are_final_and_each_is_sent_once(spark, tmp_path, monkeypatch):
     rows = [flagged_change("early"), flagged_change("late"), flagged_change("retired", environment="uat")]
     history = table(schemas.HISTORY, [*rows, flagged_change("done", final_classification="expected")])
-    first = [("early", answer("expected")), ("early", answer("anomaly", 0.125, reasoning="100% <b>off</b>")), ("early", "?")]
+    first = [("early", it) for it in (answer("expected"), answer("anomaly", 0.125, reasoning="100% <b>off</b>"), "?")]
     later = [*first, ("early", answer("expected")), ("late", answer("expected", 0.5)), ("retired", answer())]
 
     def record(log, replies):
@@ -103,7 +103,11 @@ def test_decisions_are_final_and_each_is_sent_once(spark, tmp_path, monkeypatch)
     assert log.decisions.read().count() == 3
     assert bag(log.outbox.read().select("channel", "message", "ticket_summary")) == bag(
         [
-            ("ticket", "Anomaly in reconciliation for dev (confidence=0.12).\n\nReasoning: 100% off", "Reconciliation anomaly: dev"),
+            (
+                "ticket",
+                "Anomaly in reconciliation for dev (confidence=0.12).\n\nReasoning: 100% off",
+                "Reconciliation anomaly: dev",
+            ),
             (
                 "chat",
                 "Reconciliation discrepancy in dev needs human review (llm classification=expected, "
@@ -127,7 +131,8 @@ def test_a_classifier_is_asked_once_per_run_and_again_only_after_a_failure(tmp_p
         return "no idea \ud800" if run_id == "garbled" else answer()
 
     asked = [flagged_change(run_id) for run_id in ("good", "good", "flaky", "garbled")]
-    spared = [result("load", "flag"), result("calm", trigger_type="code_change"), flagged_change("x", environment="uat")]
+    spared = [result("load", "flag"), result("calm", trigger_type="code_change")]
+    spared.append(flagged_change("retired", environment="uat"))
 
     def outcomes():
         history = table(schemas.HISTORY, asked + spared)
