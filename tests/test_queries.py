@@ -8,6 +8,7 @@ import pytest
 from crosstally import queries
 from crosstally.queries import warehouse
 from tests.comparison import assert_matches_sql
+from tests.dense_tables import write_tables
 
 MODULES = [importlib.import_module(f"{queries.__name__}.{it.name}") for it in pkgutil.iter_modules(queries.__path__)]
 STATED = [
@@ -18,10 +19,19 @@ STATED = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sample", "dense"])
+def tables(request, data_dir, tmp_path_factory):
+    if request.param == "sample":
+        return data_dir
+    folder = tmp_path_factory.mktemp("dense")
+    write_tables(folder, seed=1)
+    return str(folder)
+
+
 @pytest.mark.parametrize("query, sql", STATED)
-def test_query_equals_its_sql(spark, data_dir, query, sql):
-    result = query(spark, data_dir)
-    assert_matches_sql(result, sql, data_dir)
+def test_query_equals_its_sql(spark, tables, query, sql):
+    result = query(spark, tables)
+    assert_matches_sql(result, sql, tables)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
 
