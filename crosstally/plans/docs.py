@@ -10,7 +10,7 @@ from crosstally.functions.columns import evaluate_once
 from crosstally.functions.json_text import parse_object
 from crosstally.functions.text import clean_prose
 from crosstally.operators.answers import Responder, ask_once
-from crosstally.operators.keyed import union_all
+from crosstally.operators.keyed import latest_per_key, union_all
 from crosstally.plans.catalog import DOCUMENTED_LAYERS, changed_models, models_in_diff, served_fields
 from crosstally.session import in_parallel, materialize
 from crosstally.sources import artifacts
@@ -54,6 +54,22 @@ def summarize(models: DataFrame, summariser: Responder, answers_path: str, tasks
     )
 
 
+def documentation_gaps(pages: DataFrame, builds: DataFrame) -> DataFrame:
+    """Against each project's newest readable build: models with 'no_page', and pages of a 'retired_model'.
+
+    Pages are published only when a model's file changes, so neither kind of gap closes by itself.
+    """
+    names = artifacts.read_builds(builds, artifacts.LOCATION).selectExpr(
+        "project", "built_at", "build_id", "transform(models, it -> struct(it.model, it.layer)) AS models"
+    )
+    newest = materialize(latest_per_key(names, ["project"], ["built_at", "build_id"]), "newest-builds")
+    models = newest.select("project", F.inline("models")).select("*", _title())
+    model_pages = pages.where(F.col("title").startswith(MODEL_TITLE_PREFIX)).select(_PAGE_KEY)
+    undocumented = models.where(F.col("layer").isin(*DOCUMENTED_LAYERS)).join(model_pages, _PAGE_KEY, "anti")
+    retired = model_pages.join(models, _PAGE_KEY, "anti").join(newest, "project", "semi")
+    return undocumented.selectExpr(*_PAGE_KEY, "'no_page' AS gap").union(retired.selectExpr("*", "'retired_model'"))
+
+
 class DocumentationSite:
     """Versioned pages by project and title.
 

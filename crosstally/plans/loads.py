@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import any_of, literal, month_of
 from crosstally.operators.bags import require_same_bag, side_by_side
-from crosstally.operators.keyed import join_spread, mark_latest, union_all
+from crosstally.operators.keyed import join_spread, latest_per_key, mark_latest, union_all
+from crosstally.operators.row_match import RowMatch, unmatched_rows
 from crosstally.plans.orders import LINE_COLUMNS, LINE_KEY, apply_status_rules
 from crosstally.session import in_parallel, materialize
 from crosstally.sources import schemas
@@ -66,6 +67,15 @@ def audit_loads(loaded_lines: DataFrame, source_headers: DataFrame, source_lines
     )
 
 
+def stale_headers(source_headers: DataFrame, loaded_headers: DataFrame) -> DataFrame:
+    """The source headers that the last loaded version of their order does not equal, or that have none.
+
+    Counting headers cannot see an outdated status, yet it decides whether an order's lines reach prep.
+    """
+    current = latest_per_key(loaded_headers, ["order_id"], HEADER_RECENCY)
+    return unmatched_rows(source_headers, current, RowMatch(["order_id"], ["customer_id", "order_date", "status"]))
+
+
 class SortedLoad(NamedTuple):
     clean: DataFrame
     quarantine: DataFrame
@@ -139,25 +149,33 @@ class IncrementalRevenue:
     def apply(self, delivery_id: str, headers: DataFrame, lines: DataFrame) -> None:
         """Take in a delivery. After a stop, apply it again under the same id before any other."""
         headers, lines = headers.where("order_id IS NOT NULL"), lines.where(_HAS_KEY)
-        is_first = not self.revenue.exists()
-        # A correction rests on the rows as they were, so it is made before they change, and once per id.
-        if not is_first and not self.revenue.has_merged(delivery_id):
-            self._store(self._corrected_groups(headers, lines), delivery_id)
+        if self.revenue.exists():
+            self._correct(delivery_id, headers, lines)
+            return
         in_parallel(
             self.spark,
             lambda: self.headers.merge_latest(headers, HEADER_RECENCY),
             lambda: self.lines.merge_latest(lines, LINE_RECENCY),
         )
-        if is_first:
-            current = (table.read().withColumn("sign", F.lit(1)) for table in (self.headers, self.lines))
-            self._store(self._contributions(*current), delivery_id)
+        current = (table.read().withColumn("sign", F.lit(1)) for table in (self.headers, self.lines))
+        self._store(self._contributions(*current), delivery_id)
 
-    def _corrected_groups(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
-        delivered = headers.select("order_id").unionByName(lines.select("order_id"))
-        signed_headers = _before_and_after(self.headers.look_up(delivered), headers, ["order_id"], HEADER_RECENCY)
-        signed_lines = _before_and_after(self.lines.look_up(delivered), lines, LINE_KEY, LINE_RECENCY)
-        corrections = materialize(self._contributions(signed_headers, signed_lines), "corrections")
-        return self._added_up(self.revenue.look_up(corrections.select(self._GROUP)).unionByName(corrections))
+    def _correct(self, delivery_id: str, headers: DataFrame, lines: DataFrame) -> None:
+        orders = materialize(headers.select("order_id").union(lines.select("order_id")).distinct(), "orders")
+        header_versions, line_versions = in_parallel(
+            self.spark,
+            lambda: _before_and_after(self.headers, orders, headers, HEADER_RECENCY),
+            lambda: _before_and_after(self.lines, orders, lines, LINE_RECENCY),
+        )
+        # A correction rests on the rows as they were, so it is made before they change, and once per id.
+        corrections = materialize(self._contributions(_signed(header_versions), _signed(line_versions)), "corrections")
+        stored = self.revenue.look_up(corrections.select(self._GROUP))
+        self._store(self._added_up(stored.unionByName(corrections)), delivery_id)
+        in_parallel(
+            self.spark,
+            lambda: self.headers.merge(_changed(header_versions)),
+            lambda: self.lines.merge(_changed(line_versions)),
+        )
 
     def _contributions(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
         """The measures per group. Headers and lines pair up by ``sign``, and count with it."""
@@ -178,13 +196,22 @@ class IncrementalRevenue:
         self.revenue.merge(valued, delete=F.col("item_count") == 0, label=delivery_id)
 
 
-def _before_and_after(stored: DataFrame, new: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """Per key, the row that was current with ``sign`` -1, and the one that becomes current with +1."""
-    versions = union_all([stored.withColumn("is_stored", F.lit(True)), new])
-    before = F.max(F.when(F.col("is_stored"), F.struct(*recency, F.lit(-1).alias("sign"))))
-    after = F.max(F.struct(*recency, F.lit(1).alias("sign")))
-    both = versions.groupBy(*keys).agg(F.array(before, after).alias("versions"))
-    return both.select(*keys, F.inline("versions")).where("sign IS NOT NULL")
+def _before_and_after(table: KeyedTable, orders: DataFrame, delivered: DataFrame, recency: Sequence[str]) -> DataFrame:
+    """Per key of the given orders, the values that are current ``before`` and ``after`` a delivery."""
+    versions = union_all([table.look_up(orders).withColumn("is_stored", F.lit(True)), delivered])
+    values = F.struct(*recency)
+    both = F.max(F.when(F.col("is_stored"), values)).alias("before"), F.max(values).alias("after")
+    return materialize(versions.groupBy(table.keys).agg(*both), "versions")
+
+
+def _signed(versions: DataFrame) -> DataFrame:
+    """The rows that were current with ``sign`` -1, and those that become current with +1."""
+    stacked = versions.selectExpr("order_id", "stack(2, -1, before, 1, after) AS (sign, version)")
+    return stacked.where("version IS NOT NULL").select("order_id", "sign", "version.*")
+
+
+def _changed(versions: DataFrame) -> DataFrame:
+    return versions.where("before IS DISTINCT FROM after").select("*", "after.*")
 
 
 def repair(table: KeyedTable, right: DataFrame, log_path: str) -> DataFrame:

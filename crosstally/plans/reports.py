@@ -159,6 +159,26 @@ def describe_nested(runs: DataFrame) -> DataFrame:
     )
 
 
+def tolerance_replay(history: DataFrame, candidates_pct: Sequence[float]) -> DataFrame:
+    """Per environment, metric and candidate tolerance, how many scheduled runs would have flagged.
+
+    A run flags if its worst check does, so one figure per run and metric answers every candidate.
+    """
+    gap = divergence_pct(F.col("source_value"), F.col("target_value"))
+    candidates = [
+        F.struct(F.lit(float(pct)).alias("candidate_pct"), F.count_if(F.col("worst") > pct).alias("flagged_runs"))
+        for pct in candidates_pct
+    ]
+    return (
+        history.where("trigger_type = 'data_load'")
+        .groupBy("environment", "metric", "run_id")
+        .agg(F.max(gap).alias("worst"))
+        .groupBy("environment", "metric")
+        .agg(F.count("*").alias("run_count"), F.array(*candidates).alias("candidates"))
+        .select("environment", "metric", "run_count", F.inline("candidates"))
+    )
+
+
 def policy_replay(history: DataFrame, policies: Policies) -> DataFrame:
     """The results that other tolerances would judge differently. What no policy covers is 'no_policy'."""
     exceeded = divergence_pct(F.col("source_value"), F.col("target_value")) > F.col("new_threshold")

@@ -103,10 +103,12 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.data_dictionary(_builds(spark, data_dir))
 
 
-DATA_DICTIONARY_SQL = f"""
-WITH {_COLUMNS}, newest AS (
+_NEWEST_BUILDS = """newest AS (
     SELECT project, build_id FROM builds WHERE manifest IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY project ORDER BY built_at DESC, build_id DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY project ORDER BY built_at DESC, build_id DESC) = 1)"""
+
+DATA_DICTIONARY_SQL = f"""
+WITH {_COLUMNS}, {_NEWEST_BUILDS}
 SELECT project, build_id, model, ordinal, column_name AS field_name, data_type,
        nullif({strip_space_sql("body ->> 'description'")}, '') AS description
 FROM newest JOIN listed USING (build_id) LEFT JOIN in_manifest USING (build_id, model, column_name)
@@ -195,6 +197,22 @@ FROM described
 """
 
 
+def documentation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current models that have no page, and the pages whose model is gone."""
+    tables = ParquetTables(spark, data_dir)
+    return docs.documentation_gaps(tables["doc_pages"], tables["model_builds"])
+
+
+DOCUMENTATION_GAPS_SQL = f"""
+WITH {MODELS}, {_NEWEST_BUILDS},
+titled AS (SELECT project, 'dbt model: ' || model AS title, layer FROM models SEMI JOIN newest USING (build_id))
+SELECT project, title, if(page_id IS NULL, 'no_page', 'retired_model') AS gap
+FROM titled FULL JOIN doc_pages USING (project, title)
+WHERE page_id IS NULL AND layer IN ('landing', 'prep', 'serve')
+   OR layer IS NULL AND starts_with(title, 'dbt model: ') AND project IN (SELECT project FROM newest)
+"""
+
+
 def model_docs_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the pages that all code changes call for on top of the existing ones, and list every page."""
     tables = ParquetTables(spark, data_dir)

@@ -212,6 +212,19 @@ SELECT DISTINCT run_id, environment, check_type, table_pair, metric, threshold A
 FROM check_history LEFT JOIN env_policy USING (environment) WHERE new_status <> status
 """
 
+
+def tolerance_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many scheduled runs each of seven tolerances would have flagged, for choosing one."""
+    return reports.tolerance_replay(_history(spark, data_dir), [0, 0.1, 0.5, 1, 2, 5, 10])
+
+
+TOLERANCE_REPLAY_SQL = f"""
+SELECT environment, metric, count(DISTINCT run_id) AS run_count, candidate_pct,
+       count(DISTINCT run_id) FILTER ({divergence_sql("source_value", "target_value")} > candidate_pct) AS flagged_runs
+FROM (SELECT *, unnest([0, 0.1, 0.5, 1, 2, 5, 10])::DOUBLE AS candidate_pct FROM check_history)
+WHERE trigger_type = 'data_load' GROUP BY environment, metric, candidate_pct
+"""
+
 _SCHEDULED = "scheduled AS (SELECT DISTINCT * FROM check_history WHERE trigger_type = 'data_load')"
 _IN_RUN_ORDER = "PARTITION BY environment, check_type, table_pair, metric ORDER BY run_timestamp, run_id"
 

@@ -20,6 +20,12 @@ _NEWEST_LINE_FIRST = """
     ORDER BY loaded_at DESC, load_id DESC, net_value DESC NULLS LAST, quantity DESC NULLS LAST,
              material_id DESC NULLS LAST"""
 
+_CURRENT_HEADERS = """headers AS (
+    SELECT * FROM loaded_vbak
+    QUALIFY row_number() OVER (PARTITION BY order_id
+                               ORDER BY loaded_at DESC, load_id DESC, status DESC NULLS LAST,
+                                        customer_id DESC NULLS LAST, order_date DESC NULLS LAST) = 1)"""
+
 
 def load_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load, its redelivered, unknown, keyless and late lines."""
@@ -41,6 +47,23 @@ FROM lines LEFT JOIN vbap USING (order_id, item_id) LEFT JOIN vbak USING (order_
 """
 
 
+def stale_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source orders whose last loaded header is missing or outdated, and in which columns."""
+    tables = ParquetTables(spark, data_dir)
+    return loads.stale_headers(tables["vbak"], tables["loaded_vbak"]).drop("target_rows")
+
+
+STALE_HEADERS_SQL = f"""
+WITH {_CURRENT_HEADERS}
+SELECT s.*, if(load_id IS NULL, 'missing', 'different') AS outcome,
+       if(load_id IS NULL, NULL, s.customer_id IS DISTINCT FROM h.customer_id) AS customer_id_differs,
+       if(load_id IS NULL, NULL, s.order_date IS DISTINCT FROM h.order_date) AS order_date_differs,
+       if(load_id IS NULL, NULL, s.status IS DISTINCT FROM h.status) AS status_differs
+FROM vbak s LEFT JOIN headers h USING (order_id)
+WHERE load_id IS NULL OR customer_id_differs OR order_date_differs OR status_differs
+"""
+
+
 def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per order line, after merging two deliveries into a stored table."""
     current = loads.CurrentLines(spark, scratch_folder(spark, "current-lines"))
@@ -66,11 +89,7 @@ def incremental_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 INCREMENTAL_MONTHLY_REVENUE_SQL = f"""
-WITH headers AS (
-    SELECT * FROM loaded_vbak
-    QUALIFY row_number() OVER (PARTITION BY order_id
-                               ORDER BY loaded_at DESC, load_id DESC, status DESC NULLS LAST,
-                                        customer_id DESC NULLS LAST, order_date DESC NULLS LAST) = 1)
+WITH {_CURRENT_HEADERS}
 SELECT customer_id, date_trunc('month', order_date)::DATE AS revenue_month,
        sum(net_value)::DECIMAL(25,2) AS total_net_value, count(DISTINCT order_id) AS order_count, count(*) AS item_count
 FROM headers JOIN ({LOAD_UPSERT_SQL}) USING (order_id) WHERE status <> 'cancelled' GROUP BY ALL

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crosstally.operators.keyed import join_null_safe, latest_per_key, union_all
-from crosstally.session import no_rows
+from crosstally.session import materialize, no_rows
 from crosstally.sources import schemas
 from crosstally.sources.filesystem import Folder
 
@@ -133,7 +133,10 @@ class KeyedTable(VersionedTable):
         return untouched.unionByName(self._resolved(changes, len(live) - 1))
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, which holds some or all of the key columns."""
+        """The current rows that match a row of ``wanted``, which holds some or all of the key columns.
+
+        The table is scanned, but not shuffled if Spark can tell from its files that ``wanted`` is small.
+        """
         live = self._live()
         if not live:
             return no_rows(self.spark, self.schema)
@@ -165,14 +168,12 @@ class KeyedTable(VersionedTable):
         The outcome does not depend on the order of deliveries, nor on a delivery coming twice.
         """
         order = [*order_by, *(name for name in self.columns if name not in {*self.keys, *order_by})]
-        stored = self.look_up(rows.select(self.keys)).withColumn("_stored", F.lit(True))
+        keys = materialize(rows.select(self.keys), "keys") if self.exists() else rows.select(self.keys)
+        stored = self.look_up(keys).withColumn("_stored", F.lit(True))
         offered = rows.select(self.columns).withColumn("_stored", F.lit(False))
         winners = latest_per_key(stored.unionByName(offered), self.keys, [*order, "_stored"])
         self.merge(winners.where("NOT _stored"))
 
-    def has_merged(self, label: str) -> bool:
-        return self._labelled(label) is not None
-
     def compact(self) -> None:
         self.replace(self.read())
 

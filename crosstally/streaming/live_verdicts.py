@@ -12,7 +12,7 @@ from crosstally.operators.keyed import latest_per_key
 from crosstally.plans import verdicts
 from crosstally.plans.triage import run_environments
 from crosstally.policy import Policies
-from crosstally.session import in_parallel, materialize
+from crosstally.session import cached, in_parallel, materialize
 from crosstally.sources import schemas
 from crosstally.sources.stored import KeyedTable
 from crosstally.streaming.batches import for_each_batch
@@ -56,16 +56,13 @@ class LiveVerdicts:
     def _store(self, environments: DataFrame, updated: DataFrame, label: str) -> None:
         """The rows are whole new values, so storing them again after a replay changes nothing."""
         # Filling the cache first updates the state just once, and tells Spark how large the batch is.
-        updated = updated.repartition("run_id").persist()
-        try:
-            updated.count()
+        with cached(updated.repartition("run_id")) as rows:
+            rows.count()
             in_parallel(
                 self.spark,
-                lambda: self.current.merge(self._gated(updated.where("problem IS NULL"), environments)),
-                lambda: self.quarantine.merge(updated.where("problem IS NOT NULL")),
+                lambda: self.current.merge(self._gated(rows.where("problem IS NULL"), environments)),
+                lambda: self.quarantine.merge(rows.where("problem IS NOT NULL")),
             )
-        finally:
-            updated.unpersist()
 
     def _gated(self, valid: DataFrame, environments: DataFrame) -> DataFrame:
         threshold = self.policies.of("environment")["confidence_threshold"]

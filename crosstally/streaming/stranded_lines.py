@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosstally.operators.keyed import join_spread, union_all
+from crosstally.session import cached
 from crosstally.sources.stored import KeyedTable
 from crosstally.streaming.batches import for_each_batch
 
@@ -35,19 +36,16 @@ class StrandedLines:
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         stored = self._seen.look_up(batch.select("order_id")).withColumn("is_stored", F.lit(True))
-        known = union_all([stored, batch])
-        headers = known.where("line_at IS NULL").groupBy("order_id").agg(F.min("header_at").alias("header_at"))
-        arrivals = (
-            known.where("line_at IS NOT NULL")
-            .groupBy("order_id", "line_at")
-            .agg(F.expr("sum(lines) AS lines"), F.expr("count(is_stored) > 0 AS is_stored"))
-        )
-        lines = (
-            join_spread(arrivals, headers, "order_id", "left")
-            .withColumn("in_time", (F.col("header_at") <= F.col("line_at") + self.patience).eqNullSafe(True))
-            .where("is_stored OR NOT in_time")
-        )
-        written = self._seen.merge(union_all([headers, lines]), delete=F.col("in_time"), label=label)
+        known = union_all([stored, batch]).groupBy("order_id", "line_at")
+        totals = "sum(lines) AS lines", "min(header_at) AS header_at", "count(is_stored) > 0 AS is_stored"
+        with cached(known.agg(*map(F.expr, totals))) as seen:
+            headers = seen.where("line_at IS NULL").select("order_id", "header_at")
+            lines = (
+                join_spread(seen.where("line_at IS NOT NULL").drop("header_at"), headers, "order_id", "left")
+                .withColumn("in_time", (F.col("header_at") <= F.col("line_at") + self.patience).eqNullSafe(True))
+                .where("is_stored OR NOT in_time")
+            )
+            written = self._seen.merge(union_all([headers, lines]), delete=F.col("in_time"), label=label)
         orders = (
             written.where("line_at IS NOT NULL")
             .groupBy("order_id", "header_at")
