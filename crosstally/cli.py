@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstally.operators.checks import DEFAULT_SAMPLE_SIZE
 from crosstally.plans import exports, orders, reports, runs, triage
 from crosstally.plans.docs import DocumentationSite
+from crosstally.plans.text_extracts import restore_archives
 from crosstally.plans.warehouse import Warehouse, load_report
 from crosstally.policy import Policies, UnknownEnvironment
 from crosstally.responders import comment_summariser, keyword_classifier
 from crosstally.session import build_session, pin
 from crosstally.sources import schemas
 from crosstally.sources.database import DatabaseTables
-from crosstally.sources.files import ParquetTables, Tables
+from crosstally.sources.files import ParquetTables, Tables, read_lines
 from crosstally.sources.history import History
 
 FAILED, REFUSED, BLOCKED = 1, 2, 3
@@ -57,6 +58,9 @@ _OPTIONS = {
     "output": dict(required=True, help="folder for what the job writes"),
     "html": dict(type=Path, help="also write the dashboard as this HTML file"),
     "label": dict(required=True, help="name of the new archive"),
+    "archives": dict(required=True, help="folder of archived CSV files"),
+    "name": dict(required=True, help="module and query, such as diagnostics.reconcile_by_day"),
+    "tables": dict(required=True, help="folder with one <name>.parquet per table"),
     "run-id": dict(help="show the checks of this run"),
 }
 _CHECK_OPTIONS = (
@@ -180,6 +184,26 @@ def _archive(spark: SparkSession, given: argparse.Namespace) -> None:
     exports.archive_and_reset(History(spark, given.history), given.output, given.label)
 
 
+@_command("restore", "archives history output")
+def _restore(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Bring archived CSV files back into a history, and quarantine the lines that do not fit."""
+    _, quarantined = restore_archives(read_lines(spark, given.archives), History(spark, given.history), given.output)
+    _show(quarantined.groupBy("problem").count())
+
+
+@_command("compact", "history")
+def _compact(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Rewrite the history's many small files as few large ones."""
+    History(spark, given.history).compact()
+
+
+@_command("query", "name tables output")
+def _query(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Run a ready-made query, and store its result as a new Parquet folder."""
+    pkgutil.resolve_name(f"crosstally.queries.{given.name}")(spark, given.tables).write.parquet(given.output)
+    _show(spark.read.parquet(given.output))
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = argparse.ArgumentParser(prog="crosstally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

@@ -35,7 +35,8 @@ def shortest_decimal(value: Column) -> Column:
 def _all_digits(whole: Column) -> Column:
     """A huge double is a 53-bit number doubled some number of times. This doubles it in groups of 18 digits."""
     doublings = F.greatest(F.floor(F.log2(whole)) - 54, F.lit(0)).cast("int")
-    groups = F.array_append(F.expr("array_repeat(0L, 17)"), F.floor(whole / F.pow(2.0, doublings)))
+    room = F.array_repeat(F.lit(0).cast("bigint"), F.ceil(F.log10(whole) / 18).cast("int"))
+    groups = F.array_append(room, F.floor(whole / F.pow(2.0, doublings)))
 
     def doubled(digits: Column, _: Column) -> Column:
         def with_carry(group: Column, at: Column) -> Column:
@@ -45,7 +46,7 @@ def _all_digits(whole: Column) -> Column:
 
     result = F.aggregate(F.array_repeat(F.lit(0), doublings), groups, doubled)
     padded = F.transform(result, lambda group: F.lpad(group.cast("string"), 18, "0"))
-    return F.ltrim(F.array_join(padded, ""), F.lit("0"))
+    return F.regexp_replace(F.array_join(padded, ""), "^0+", "")
 
 
 def _fewest_digits(value: Column, text: Column) -> Column:

@@ -1,0 +1,96 @@
+"""The parts of a model's SQL that matter for lineage, picked out by pattern.
+
+This knows the usual shape of a model and is no SQL parser. Names count as written if they are quoted,
+and in lower case otherwise; an absent name is the empty text.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from crosstally.functions.columns import let
+
+_NAME = r'(?:"[^"]*+"|\b[\p{L}_][\p{L}\p{N}_$]*+)'
+_COLUMN = rf"(?:{_NAME}\.)?{_NAME}"
+# A parenthesis and its content, nested up to twelve deep.
+_GROUP = reduce(lambda inner, _: rf"\((?:[^()]++|{inner})*+\)", range(11), r"\([^()]*+\)")
+# One step through a text that never lands inside a word, a quoted name or a parenthesis.
+_STEP = rf'(?:\w++|\s++|"[^"]*+"|{_GROUP}|[^"()])'
+_NAMED_SELECT = rf"(?i)(?:\bwith(?:\s+recursive)?|,)\s*({_NAME})\s+as\s*(?=\(\s*select\b)({_GROUP})"
+_STAR = rf"\A\s*(?:({_NAME})\.)?\*"
+_KEYWORD = (
+    r"\b(?:and|asc|between|by|case|desc|distinct|else|end|false|from|in|interval|is|like|not|null|or|order|over"
+    r"|partition|then|true|when|where)\b"
+)
+
+
+def plain_sql(code: Column) -> Column:
+    """The code with ``ref`` and ``source`` as table names, and without other templating, comments or texts."""
+    argument = r"""\s*['"]([^'"]*)['"]\s*"""
+    code = F.regexp_replace(code, rf"\{{\{{\s*ref\((?:{argument},)?{argument}[^}}]*\}}\}}", '"$2"')
+    code = F.regexp_replace(code, rf"\{{\{{\s*source\({argument},{argument}[^}}]*\}}\}}", '"$1"."$2"')
+    return F.regexp_replace(code, r"""(?s)("[^"]*+")|'[^']*+'|--[^\n]*+|/\*.*?\*/|\{[{%#].*?[}%#]\}""", "$1")
+
+
+def named_selects(sql: Column) -> Column:
+    """The common table expressions, each with its ``name`` and ``text``."""
+    return _matches(sql, _NAMED_SELECT, name=_folded, text=lambda text: text)
+
+
+def final_select(sql: Column) -> Column:
+    return F.regexp_replace(sql, _NAMED_SELECT, " ")
+
+
+def branches(text: Column) -> Column:
+    """Each branch of a union, or the one select: its ``items`` and its ``tables`` with ``name`` and ``alias``."""
+    select = rf"(?i)\bselect\s+(?:distinct\s+)?((?:(?!\bfrom\b){_STEP})*+)((?:(?!\bselect\b){_STEP})*+)"
+    table = rf"(?i)\b(?:from|join)\s+(?:{_NAME}\.)*({_NAME})(?=(?:\s+(?:as\s+)?({_NAME}))?)"
+    return _matches(
+        text,
+        select,
+        items=lambda listed: F.regexp_extract_all(listed, F.lit(rf"(?:(?!,){_STEP})++"), 0),
+        tables=lambda clauses: _matches(F.regexp_replace(clauses, _GROUP, "()"), table, name=_folded, alias=_folded),
+    )
+
+
+def output_name(item: Column) -> Column:
+    """A select item is called by the name that it ends in."""
+    return _folded(F.regexp_extract(item, rf"({_NAME})\s*\z", 1))
+
+
+def star_qualifier(item: Column) -> Column:
+    """What stands before the star of ``t.*`` or ``*``; null for any other item."""
+    return F.when(item.rlike(_STAR), _folded(F.regexp_extract(item, _STAR, 1)))
+
+
+def columns_read(sql: Column) -> Column:
+    """Each ``qualifier`` and ``name`` that is no keyword, function, type or alias."""
+    not_read = rf'(?i)("[^"]*+")|(?:\bas\s+|::\s*){_NAME}(?:\([0-9, ]*\))?|{_KEYWORD}'
+    mention = rf"(?:({_NAME})\.)?({_NAME})(?![(.])"
+    return _matches(F.regexp_replace(sql, not_read, "$1"), mention, qualifier=_folded, name=_folded)
+
+
+def is_copy(item: Column) -> Column:
+    """Whether an item is one column as it is, or only cast and renamed."""
+    cast = rf"{_COLUMN}::\w+(?:{_GROUP})?|cast\s*(?=\(\s*{_COLUMN}\s+as\b){_GROUP}"
+    return item.rlike(rf"(?i)\A\s*(?:{_COLUMN}|{cast})(?:\s+(?:as\s+)?{_NAME})?\s*\z")
+
+
+def _matches(sql: Column, pattern: str, **fields: Callable[[Column], Column]) -> Column:
+    """A struct per match, whose two ``fields`` are made from the pattern's two groups."""
+
+    def as_struct(first: Column, second: Column) -> Column:
+        return F.struct(*(make(group).alias(name) for (name, make), group in zip(fields.items(), (first, second))))
+
+    def found_in(text: Column) -> Column:
+        return F.zip_with(*(F.regexp_extract_all(text, F.lit(pattern), group) for group in (1, 2)), as_struct)
+
+    return let(sql, found_in)
+
+
+def _folded(name: Column) -> Column:
+    return F.when(name.startswith('"'), F.btrim(name, F.lit('"'))).otherwise(F.lower(name))

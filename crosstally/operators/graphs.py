@@ -17,34 +17,21 @@ from crosstally.operators.python_rows import expand_rows
 _GRAPH = ["tails", "heads", "starts"]
 
 
-def reachable(graphs: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """For each of a row's ``starts``, every ``node`` one or more edges away and the least ``distance``.
+def reachable(graphs: DataFrame, keep: Sequence[str], with_starts: bool = False) -> DataFrame:
+    """For each ``start`` among a row's ``starts``, every ``node`` that it reaches and the least ``distance``.
 
-    A start on a cycle reaches itself.
+    With ``with_starts`` a start reaches itself at distance 0; without, only by going around a cycle.
     """
 
     def from_each(tails: list[str], heads: list[str], starts: list[str]) -> Iterator[tuple]:
         neighbours = _neighbours(tails, heads)
         for start in starts:
-            yield from _walk(neighbours, [start], seen=set())
+            distances = _distances(neighbours, start) | ({start: 0} if with_starts else {})
+            yield from ((start, node, distance) for node, distance in distances.items())
 
     return expand_rows(graphs, keep, _GRAPH, from_each, "start string, node string, distance int")
 
 
-def nearest_start(graphs: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Every ``node`` that a row's ``starts`` reach, these included, with the closest ``start``.
-
-    Of starts at the same ``distance``, the lowest name counts.
-    """
-
-    def from_all(tails: list[str], heads: list[str], starts: list[str]) -> Iterator[tuple]:
-        ordered = sorted(set(starts))
-        yield from ((start, start, 0) for start in ordered)
-        yield from _walk(_neighbours(tails, heads), ordered, seen=set(ordered))
-
-    return expand_rows(graphs, keep, _GRAPH, from_all, "start string, node string, distance int")
-
-
 def waves(graphs: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each of a row's nodes, listed in ``starts``, with its ``wave`` and whether it is ``on_cycle``.
 
@@ -64,8 +51,7 @@ def waves(graphs: DataFrame, keep: Sequence[str]) -> DataFrame:
                 if not waiting[head]:
                     ready.append((head, wave + 1))
         for node in +waiting:
-            returns = any(found == node for _, found, _ in _walk(neighbours, [node], seen=set()))
-            yield node, None, returns, loose[node]
+            yield node, None, node in _distances(neighbours, node), loose[node]
 
     return expand_rows(graphs, keep, _GRAPH, peel, "node string, wave int, on_cycle boolean, loose_edges int")
 
@@ -77,12 +63,12 @@ def _neighbours(tails: Iterable[str], heads: Iterable[str]) -> dict[str, list[st
     return neighbours
 
 
-def _walk(neighbours: dict[str, list[str]], starts: list[str], seen: set[str]) -> Iterator[tuple]:
-    """Breadth first, so that a node is met by its closest start, and among those by the earliest."""
-    queue = [(start, start, 0) for start in starts]
-    for start, node, distance in queue:
+def _distances(neighbours: dict[str, list[str]], start: str) -> dict[str, int]:
+    """Breadth first, so each node is met over its shortest path of one or more edges."""
+    distances, queue = {}, [(start, 0)]
+    for node, distance in queue:
         for head in neighbours[node]:
-            if head not in seen:
-                seen.add(head)
-                queue.append((start, head, distance + 1))
-                yield queue[-1]
+            if head not in distances:
+                distances[head] = distance + 1
+                queue.append((head, distance + 1))
+    return distances

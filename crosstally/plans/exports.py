@@ -118,7 +118,6 @@ def archive_and_reset(history: History, archives: str, label: str) -> DataFrame:
     LOSSLESS.write(sort_spread(rows, "run_timestamp", *RESULT_KEY), folder.path)
     archived = LOSSLESS.read(history.spark, folder.path, schemas.HISTORY)
     require_same_bag(rows, archived, f"archive {label}")
-    if set(history.read().inputFiles()) != set(rows.inputFiles()):
-        raise RuntimeError("results were added while the archive was written; the history is unchanged")
+    history.require_unchanged(rows)
     history.start_over()
     return archived

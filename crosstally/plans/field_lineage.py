@@ -1,51 +1,24 @@
 """Which source columns each served field comes from, read off the select lists of the models' SQL.
 
-This recognises the usual shape of a model and is no SQL parser. It follows plain and computed columns,
-aliases, joins, common table expressions and ``*``, and the branches of a union by name. A field that
-comes out of anything else, such as a subquery in ``FROM``, is reported without an origin.
+The trail follows plain and computed columns, aliases, joins, common table expressions and ``*``, and the
+branches of a union by name. A field that comes out of anything else, such as a subquery in ``FROM``, is
+reported without an origin.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.functions import sql_shapes
 from crosstally.functions.columns import evaluate_once
 from crosstally.operators import graphs
 from crosstally.operators.keyed import spread_work
 from crosstally.plans.catalog import SERVED_PREFIX
 from crosstally.sources import artifacts
 
-_NAME = r'(?:"[^"]*+"|\b[\p{L}_][\p{L}\p{N}_$]*+)'
-# A parenthesis and its content, nested up to twelve deep.
-_GROUP = reduce(lambda inner, _: rf"\((?:[^()]++|{inner})*+\)", range(11), r"\([^()]*+\)")
-_ATOM = rf'(?:\w++|\s++|"[^"]*+"|{_GROUP}|[^"()])'
-
-_REF = r"""\{\{\s*ref\(\s*(?:['"][^'"]*['"]\s*,\s*)?['"]([^'"]*)['"][^}]*\}\}"""
-_SOURCE = r"""\{\{\s*source\(\s*['"]([^'"]*)['"]\s*,\s*['"]([^'"]*)['"][^}]*\}\}"""
-_QUOTED_OR_NOISE = r"""(?s)("[^"]*+")|'[^']*+'|--[^\n]*+|/\*.*?\*/|\{[{%#].*?[}%#]\}"""
-_NAMED_SELECT = rf"(?i)(?:\bwith(?:\s+recursive)?|,)\s*({_NAME})\s+as\s*(?=\(\s*select\b)({_GROUP})"
-_SELECT = rf"(?i)\bselect\s+(?:distinct\s+)?((?:(?!\bfrom\b){_ATOM})*+)((?:(?!\bselect\b){_ATOM})*+)"
-_RELATION = rf"(?i)\b(?:from|join)\s+(?:{_NAME}\.)*({_NAME})(?=(?:\s+(?:as\s+)?({_NAME}))?)"
-_ITEM = rf"(?:(?!,){_ATOM})++"
-_OUTPUT = rf"({_NAME})\s*\z"
-_STAR = rf"\A\s*(?:({_NAME})\.)?\*"
-_INPUT = rf"(?:({_NAME})\.)?({_NAME})(?![(.])"
-_KEYWORD = (
-    r"\b(?:and|asc|between|by|case|desc|distinct|else|end|false|from|in|interval|is|like|not|null|or|order|over"
-    r"|partition|then|true|when|where)\b"
-)
-_NOT_AN_INPUT = rf'(?i)("[^"]*+")|(?:\bas\s+|::\s*){_NAME}(?:\([0-9, ]*\))?|{_KEYWORD}'
-# A column as it is, or only cast and renamed.
-_COLUMN = rf"(?:{_NAME}\.)?{_NAME}"
-_CAST = rf"{_COLUMN}::\w+(?:{_GROUP})?|cast\s*(?=\(\s*{_COLUMN}\s+as\b){_GROUP}"
-_COPY = rf"(?i)\A\s*(?:{_COLUMN}|{_CAST})(?:\s+(?:as\s+)?{_NAME})?\s*\z"
-
-# A node of the graph is a kind, a relation and a column, joined by this character.
+# A node of the graph is a kind (source, model or local), a relation and a column, joined by this character.
 _JOINT = "\x1f"
-_PAIRS = "array<struct<first:string, second:string>>"
 
 
 def trace_served_fields(builds: DataFrame) -> DataFrame:
@@ -67,16 +40,12 @@ def trace_served_fields(builds: DataFrame) -> DataFrame:
         .selectExpr("*", "array_except(array_compact(edges.head), edges.tail) AS ends")
         .selectExpr("*", "explode(array(false, true)) AS copies_only")
         .withColumn("edges", F.expr("filter(edges, it -> it.head IS NOT NULL AND (it.is_copy OR NOT copies_only))"))
-        # One more edge marks each end, and one from each field to itself keeps those without any.
-        .selectExpr(
-            "*",
-            "concat(edges.tail, ends, starts) AS tails",
-            "concat(edges.head, transform(ends, it -> 'end ' || it), starts) AS heads",
-        )
+        # One more edge leads from each end to a node that says so.
+        .selectExpr("*", "edges.tail || ends AS tails", "edges.head || transform(ends, it -> 'end ' || it) AS heads")
     )
     outcome = "CASE WHEN size(sourced) > 0 THEN 'traced' WHEN size(ends) > 0 THEN 'unresolved' ELSE 'no_origin' END"
     return (
-        graphs.reachable(per_build, ["build_id", "copies_only"])
+        graphs.reachable(per_build, ["build_id", "copies_only"], with_starts=True)
         .where("node = start OR startswith(node, 'end ')")
         .groupBy("build_id", "start")
         .agg(
@@ -106,94 +75,77 @@ def rename_map(traced: DataFrame, build_id: int, model: str, source_table: str)
 
 def _column_edges(builds: DataFrame) -> DataFrame:
     """Per output column of a select (``tail``), each column that it reads (``head``), if any."""
-    star = F.col("item").rlike(_STAR)
+    item = F.col("item")
+    star = sql_shapes.star_qualifier(item)
 
-    def column(output: Column, inputs: Column) -> Column:
-        return F.struct(output.alias("output"), inputs.alias("inputs"))
+    def column(output: Column, inputs: Column, is_copy: Column) -> Column:
+        return F.struct(output.alias("output"), inputs.alias("inputs"), is_copy.alias("is_copy"))
 
     def passed_on(name: Column) -> Column:
-        return column(name, F.array(F.struct(_folded(F.regexp_extract("item", _STAR, 1)), name)))
+        return column(name, F.array(F.struct(star.alias("qualifier"), name.alias("name"))), F.lit(True))
 
     def heads(read: Column) -> Column:
-        meant = F.filter("relations", lambda it: F.array_contains(it["qualifiers"], read["first"]))
-        return F.transform(meant, lambda it: _node(it["node"], read["second"]))
+        meant = F.filter("tables", lambda it: F.array_contains(it["qualifiers"], read["qualifier"]))
+        return F.transform(meant, lambda it: _node(it["relation"], read["name"]))
 
-    computed = F.array(column(_folded(F.regexp_extract("item", _OUTPUT, 1)), _inputs(F.col("item"))))
-    expanded = F.transform("column_names", passed_on).cast(f"array<struct<output:string, inputs:{_PAIRS}>>")
+    listed = column(sql_shapes.output_name(item), sql_shapes.columns_read(item), sql_shapes.is_copy(item))
+    columns = F.when(star.isNull(), F.array(listed)).otherwise(F.transform("column_names", passed_on))
     return (
         _selects(builds)
-        .withColumn("item", F.explode(F.regexp_extract_all("items", F.lit(_ITEM), 0)))
-        .select("*", F.inline(F.when(star, expanded).otherwise(computed)))
+        .withColumn("item", F.explode("items"))
+        .select("*", F.inline(columns))
         .where("output != ''")
         .select(
             "build_id",
             "relation",
             _node(F.col("relation"), F.col("output")).alias("tail"),
             F.explode_outer(F.flatten(F.transform("inputs", heads))).alias("head"),
-            (star | F.col("item").rlike(_COPY)).alias("is_copy"),
+            "is_copy",
         )
     )
 
 
 def _selects(builds: DataFrame) -> DataFrame:
-    """Each select of each model: the ``relation`` that it defines, its ``items`` and the ``relations`` it reads.
+    """Each select of each model: the ``relation`` that it defines, its ``items`` and the ``tables`` it reads.
 
     ``column_names`` is what a ``*`` stands for. In the final select these are the model's known columns,
     and in a named one also whatever the model mentions.
     """
-    rendered = F.regexp_replace(F.regexp_replace("sql_text", _REF, '"$1"'), _SOURCE, '"$1"."$2"')
-    known = artifacts.known_columns(F.col("observed"), F.col("documented"))["column_name"]
+    sql = F.col("sql")
 
     def block(relation: Column, text: Column, column_names: Column) -> Column:
         return F.struct(relation.alias("relation"), text.alias("text"), column_names.alias("column_names"))
 
-    def named_block(name: Column, text: Column) -> Column:
-        return block(_local(name), text, F.array_union("known", _inputs(F.col("sql"))["second"]))
+    def named_block(named: Column) -> Column:
+        return block(_local(named["name"]), named["text"], F.array_union("known", sql_shapes.columns_read(sql)["name"]))
 
-    final = block(_node(F.lit("model"), F.col("model")), F.regexp_replace("sql", _NAMED_SELECT, " "), F.col("known"))
-    named = F.zip_with("local_names", F.regexp_extract_all("sql", F.lit(_NAMED_SELECT), 2), named_block)
-    tables = _name_pairs(F.regexp_replace(F.regexp_extract("select", _SELECT, 2), _GROUP, "()"), _RELATION)
+    final = block(_node(F.lit("model"), F.col("model")), sql_shapes.final_select(sql), F.col("known"))
+    known = artifacts.known_columns(F.col("observed"), F.col("documented"))["column_name"].alias("known")
     models = artifacts.read_models(builds, artifacts.SQL, artifacts.PARENTS, artifacts.DOCUMENTED, artifacts.OBSERVED)
     return (
-        spread_work(models.select("build_id", "model", "sql_text", "sources", known.alias("known")), "build_id")
-        .withColumn("sql", evaluate_once(F.regexp_replace(rendered, _QUOTED_OR_NOISE, "$1")))
-        .withColumn("local_names", F.transform(F.regexp_extract_all("sql", F.lit(_NAMED_SELECT), 1), _folded))
-        .select("build_id", "model", "sources", "local_names", F.inline(F.array_append(named, final)))
-        .withColumn("select", F.explode(F.regexp_extract_all("text", F.lit(_SELECT), 0)))
-        .withColumns({"items": F.regexp_extract("select", _SELECT, 1), "relations": F.transform(tables, _resolve)})
-        .select("build_id", "relation", "column_names", "items", "relations")
+        spread_work(models.select("build_id", "model", "sql_text", "sources", known), "build_id")
+        .withColumn("sql", evaluate_once(sql_shapes.plain_sql(F.col("sql_text"))))
+        .withColumn("named", sql_shapes.named_selects(sql))
+        .select("*", F.inline(F.array_append(F.transform("named", named_block), final)))
+        .select("*", F.inline(sql_shapes.branches(F.col("text"))))
+        .select("build_id", "relation", "column_names", "items", F.transform("tables", _resolve).alias("tables"))
     )
 
 
-def _resolve(name_and_alias: Column) -> Column:
+def _resolve(table: Column) -> Column:
     """A table in a select is another named select of the model, one of its sources, or else a model.
 
     A column may come from it if it is qualified by its name, by its alias or not at all.
     """
-    table = name_and_alias["first"]
-    is_local = F.array_contains("local_names", table) & (_local(table) != F.col("relation"))
-    source = F.get(F.filter("sources", lambda name: F.substring_index(name, ".", -1) == table), 0)
-    node = (
-        F.when(is_local, _local(table))
+    name = table["name"]
+    is_local = F.array_contains("named.name", name) & (_local(name) != F.col("relation"))
+    source = F.get(F.filter("sources", lambda it: F.substring_index(it, ".", -1) == name), 0)
+    relation = (
+        F.when(is_local, _local(name))
         .when(source.isNotNull(), _node(F.lit("source"), source))
-        .otherwise(_node(F.lit("model"), table))
+        .otherwise(_node(F.lit("model"), name))
     )
-    return F.struct(node.alias("node"), F.array(table, name_and_alias["second"], F.lit("")).alias("qualifiers"))
-
-
-def _inputs(sql: Column) -> Column:
-    return _name_pairs(F.regexp_replace(sql, _NOT_AN_INPUT, "$1"), _INPUT)
-
-
-def _name_pairs(sql: Column, pattern: str) -> Column:
-    """The two names of each match, as ``first`` and ``second``. An absent one is the empty text."""
-    groups = (F.transform(F.regexp_extract_all(sql, F.lit(pattern), group), _folded) for group in (1, 2))
-    return F.arrays_zip(*groups).cast(_PAIRS)
-
-
-def _folded(name: Column) -> Column:
-    """A quoted name counts as written, any other in lower case."""
-    return F.when(name.startswith('"'), F.btrim(name, F.lit('"'))).otherwise(F.lower(name))
+    return F.struct(relation.alias("relation"), F.array(name, table["alias"], F.lit("")).alias("qualifiers"))
 
 
 def _local(name: Column) -> Column:

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import evaluate_once
 from crosstally.operators import graphs
-from crosstally.operators.keyed import union_all
-from crosstally.plans.catalog import SERVED_PREFIX, changed_models, models_in_diff
+from crosstally.operators.keyed import join_spread, union_all
+from crosstally.plans.catalog import SERVED_PREFIX, changed_models
+from crosstally.session import materialize
 from crosstally.sources import artifacts
 
+_MODEL = ["build_id", "model"]
+_UPWARDS = {"children": "tails", "parents": "heads"}
+_DOWNWARDS = {"parents": "tails", "children": "heads"}
+
 
 def edges(builds: DataFrame) -> DataFrame:
     """The direct parents of every model: its source tables and the models that it refers to."""
@@ -21,7 +25,8 @@ def edges(builds: DataFrame) -> DataFrame:
             transform(refs, (name, i) -> struct('ref' AS parent_kind, name AS parent, i + 1 AS ordinal,
                                                 NOT array_contains(dangling, name) AS parent_is_model))))"""
     return (
-        _with_dangling(artifacts.read_builds(builds, artifacts.PARENTS))
+        artifacts.read_builds(builds, artifacts.PARENTS)
+        .selectExpr("*", "array_except(flatten(models.refs), models.model) AS dangling")
         .selectExpr("build_id", "dangling", "inline(models)")
         .selectExpr("build_id", "model", parents)
     )
@@ -48,49 +53,39 @@ def closure(builds: DataFrame) -> DataFrame:
 
 def build_order(builds: DataFrame) -> DataFrame:
     """Each model's ``wave``: those of one wave can be built together once the earlier ones are done."""
-    downwards = _ref_graphs(builds).selectExpr("build_id", "parents AS tails", "children AS heads", "names AS starts")
+    downwards = _ref_graphs(builds).withColumnsRenamed({**_DOWNWARDS, "names": "starts"})
     return graphs.waves(downwards, ["build_id"]).withColumnsRenamed({"node": "model", "loose_edges": "dangling_refs"})
 
 
 def blast_radius(changes: DataFrame, builds: DataFrame) -> DataFrame:
     """Per change, every model that it can affect, and the changed model nearest to each."""
-    downwards = (
-        changes.select("run_id", "build_id", evaluate_once(models_in_diff("sql_diff")).alias("changed"))
-        .where("size(changed) > 0")
-        .join(_ref_graphs(builds), "build_id")
-        .selectExpr("run_id", "parents AS tails", "children AS heads", "array_intersect(changed, names) AS starts")
-    )
-    return graphs.nearest_start(downwards, ["run_id"]).selectExpr(
-        "run_id",
-        "node AS model",
-        "distance",
-        "start AS nearest_changed",
-        f"startswith(node, '{SERVED_PREFIX}') AS is_served",
+    refs = materialize(_ref_graphs(builds), "graphs")
+    changed = _known(changed_models(changes), refs)
+    return (
+        changed.join(_reach(changed, refs, _DOWNWARDS), _MODEL)
+        .groupBy("run_id", "node")
+        .agg(F.expr("min(struct(distance, model AS nearest_changed)) AS nearest"))
+        .selectExpr("run_id", "node AS model", "nearest.*", f"startswith(node, '{SERVED_PREFIX}') AS is_served")
     )
 
 
 def root_causes(history: DataFrame, changes: DataFrame, builds: DataFrame) -> DataFrame:
     """Per flagged model of a run: the farthest flagged model upstream, and whether the change reaches it."""
-    flagged = (
+    refs = materialize(_ref_graphs(builds), "graphs")
+    targets = (
         history.where("diff_pct > threshold")
         .selectExpr("run_id", "substring_index(table_pair, ' -> ', -1) AS model", "true AS flagged")
         .distinct()
+        .join(changes.select("run_id", "build_id"), "run_id")
     )
-    upwards = (
-        flagged.join(changes.select("run_id", "build_id"), "run_id")
-        .join(_ref_graphs(builds, keep_dangling=False), "build_id")
-        .where("array_contains(names, model)")
-        .selectExpr("run_id", "children AS tails", "parents AS heads", "array(model) AS starts")
-    )
-    marks = (
-        union_all([flagged, changed_models(changes).selectExpr("run_id", "model", "true AS changed")])
-        .groupBy("run_id", F.col("model").alias("node"))
-        .agg(F.max("flagged").alias("flagged"), F.max("changed").alias("changed"))
-    )
+    named = union_all([targets, changed_models(changes).withColumn("changed", F.lit(True))])
+    flags = F.max("flagged").alias("flagged"), F.max("changed").alias("changed")
+    marked = materialize(_known(named, refs).groupBy("run_id", *_MODEL).agg(*flags), "marked-models")
+    flagged = marked.where("flagged").select("run_id", *_MODEL)
     return (
-        graphs.nearest_start(upwards, ["run_id"])
-        .join(marks, ["run_id", "node"])
-        .groupBy("run_id", F.col("start").alias("model"))
+        flagged.join(_reach(flagged, refs, _UPWARDS), _MODEL)
+        .join(marked.withColumnRenamed("model", "node"), ["run_id", "node"])
+        .groupBy("run_id", "model")
         .agg(
             F.expr("int(count_if(flagged AND distance > 0)) AS flagged_ancestors"),
             F.expr("min(IF(flagged, struct(-distance AS rank, node), NULL)).node AS origin_model"),
@@ -99,20 +94,25 @@ def root_causes(history: DataFrame, changes: DataFrame, builds: DataFrame) -> Da
     )
 
 
-def _with_dangling(parsed: DataFrame) -> DataFrame:
-    """Add ``dangling``: the refs of a build that name none of its models."""
-    return parsed.withColumn("dangling", evaluate_once(F.expr("array_except(flatten(models.refs), models.model)")))
-
-
-def _ref_graphs(builds: DataFrame, keep_dangling: bool = True) -> DataFrame:
+def _ref_graphs(builds: DataFrame) -> DataFrame:
     """Per build, the ``names`` of its models, and its refs as the parallel lists ``children`` and ``parents``."""
-    parsed = artifacts.read_builds(builds, artifacts.PARENTS)
-    if not keep_dangling:
-        resolved = "transform(models, it -> struct(it.model AS model, array_except(it.refs, dangling) AS refs))"
-        parsed = _with_dangling(parsed).withColumn("models", F.expr(resolved))
-    return parsed.selectExpr(
+    return artifacts.read_builds(builds, artifacts.PARENTS).selectExpr(
         "build_id",
         "models.model AS names",
         "flatten(transform(models, it -> array_repeat(it.model, size(it.refs)))) AS children",
         "flatten(models.refs) AS parents",
     )
+
+
+def _known(rows: DataFrame, refs: DataFrame) -> DataFrame:
+    """The rows whose ``model`` is one of their build's."""
+    return join_spread(rows, refs.select("build_id", F.explode("names").alias("model")), _MODEL, "semi")
+
+
+def _reach(models: DataFrame, refs: DataFrame, direction: dict[str, str]) -> DataFrame:
+    """Each ``node`` that known models reach, themselves included. A model is walked from only once."""
+    starts = models.groupBy("build_id").agg(F.collect_set("model").alias("starts"))
+    directed = refs.withColumnsRenamed(direction).join(starts, "build_id")
+    walked = graphs.reachable(directed, ["build_id"], with_starts=True)
+    # Spark cannot foresee how much a walk gives, and must not take it for small enough to broadcast.
+    return walked.withColumnRenamed("start", "model").hint("merge")

@@ -1,6 +1,6 @@
 """The three checks from end to end: as found, after a nightly load, and for a proposed change.
 
-Each stores its run in the history before it says how the run ended.
+Each stores its run in the history first, and says how the run ended from what is stored.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from crosstally.operators.answers import Responder
 from crosstally.operators.checks import DEFAULT_SAMPLE_SIZE, TablePair, reconcile
 from crosstally.plans import orders
+from crosstally.plans.reports import CHECK_COLUMNS
 from crosstally.plans.triage import DecisionLog, classify_runs
 from crosstally.plans.verdicts import blocks_merge
 from crosstally.plans.warehouse import Warehouse
@@ -58,9 +59,9 @@ def data_load_check(
     """
     run = Run.of(environment, "data_load", scheduled_at, subject)
     results = reconcile(history.spark, pairs, source, targets, policies[environment], sample_size)
-    history.record(run, results)
-    flagged = _count_flags(results)
-    return Outcome(run, results, flagged, int(fail_on_flag and flagged > 0))
+    stored = history.record(run, results).select(CHECK_COLUMNS)
+    flagged = _count_flags(stored)
+    return Outcome(run, stored, flagged, int(fail_on_flag and flagged > 0))
 
 
 def nightly_load_and_check(
@@ -114,9 +115,10 @@ def code_change_check(
     under ``triage_path``; nothing is sent.
     """
     spark, policy = history.spark, policies[environment]
-    run = Run.of(environment, "code_change", scheduled_at, changed.path)
+    diff, description = _text(diff), _text(description)
+    run = Run.of(environment, "code_change", scheduled_at, subject=f"{changed.path}|{diff}|{description}")
     this_run = one_row(spark, F.lit(run.run_id).alias("run_id"))
-    change = this_run.withColumns({"sql_diff": F.lit(_text(diff)), "pr_description": F.lit(_text(description))})
+    change = this_run.withColumns({"sql_diff": F.lit(diff), "pr_description": F.lit(description)})
     if rebuild:
         changed.load(source)
         changed.build()
@@ -128,24 +130,26 @@ def code_change_check(
         decided = pin(classify_runs(run.stamp(results), change, policies, classifier, f"{triage_path}/answers", 1))
         writes.append(lambda: DecisionLog(spark, triage_path).record(decided, policies))
         decision = decided.first()
-    verdict = schemas.types(schemas.VERDICT)
-    results = results.withColumns(
-        {name: F.lit(decision[name] if decision else None).cast(kind) for name, kind in verdict.items()}
-    ).withColumn("blocking", blocks_merge(F.lit(flagged > 0)))
-
+    verdict = {
+        name: F.lit(decision[name] if decision else None).cast(kind)
+        for name, kind in schemas.types(schemas.VERDICT).items()
+    }
     comment = _comment(environment, flagged, decision)
     comments = AppendOnlyTable(spark, f"{triage_path}/comments", "run_id string, comment string", ["run_id"])
-    in_parallel(
+    recorded, *_ = in_parallel(
         spark,
-        lambda: history.record(run, results),
+        lambda: history.record(run, results.withColumns(verdict)),
         lambda: comments.append_new(this_run.withColumn("comment", F.lit(comment))),
         *writes,
     )
-    return Outcome(run, results, flagged, int(fail_on_flag and flagged > 0), results.first().blocking, comment)
+
+    flagged = _count_flags(recorded)
+    stored = recorded.select(*CHECK_COLUMNS, *verdict, blocks_merge(F.lit(flagged > 0)).alias("blocking"))
+    return Outcome(run, stored, flagged, int(fail_on_flag and flagged > 0), stored.first().blocking, comment)
 
 
 def _count_flags(results: DataFrame) -> int:
-    """``results`` are those of one run: a row per declared check, computed already."""
+    """``results`` are those of one run: a row per declared check."""
     return len(results.where("status = 'flag'").collect())
 
 

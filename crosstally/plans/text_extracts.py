@@ -1,6 +1,6 @@
 """Typed tables from CSV files that were taken in line by line.
 
-The input has one row per line: ``file_name``, ``line_no`` (1 is the header) and ``line_text``.
+The input has one row per line, as ``sources.files.read_lines`` gives it. Line 1 of a file is its header.
 """
 
 from __future__ import annotations

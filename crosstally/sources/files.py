@@ -1,4 +1,4 @@
-"""Named tables in files and in the Spark catalog."""
+"""Named tables in files and in the Spark catalog, text files, and files as they arrive."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from crosstally.session import materialize
 from crosstally.sources import schemas
 
 
@@ -52,6 +54,25 @@ class CatalogTables:
         return self.spark.table(self.prefix + name)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text files under ``path`` as ``file_name``, ``line_no`` from 1 and ``line_text``.
+
+    A large file is read in splits. Each numbers its own lines, and only their counts meet to be added up.
+    """
+    text = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS id",
+        "value AS line_text",
+    )
+    lines = materialize(text, "lines")
+    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+    placed = splits.withColumn("last_line", F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")))
+    return lines.join(placed, ["file_name", "split"]).selectExpr(
+        "file_name", "last_line - (last_id - id) AS line_no", "line_text"
+    )
+
+
 def read_arrivals(
     spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -5,16 +5,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import literal, month_of, without_zone
 from crosstally.operators.keyed import join_spread
+from crosstally.session import no_rows
 from crosstally.sources import schemas
 from crosstally.sources.filesystem import Folder
-from crosstally.sources.stored import AppendOnlyTable
+from crosstally.sources.stored import AppendOnlyTable, VersionedFolder
 
 TRIGGERS = ("data_load", "code_change")
 RESULT_KEY = ["run_id", "check_type", "table_pair", "metric"]
@@ -49,36 +50,37 @@ class History:
     """Check results in Parquet, partitioned by month and sorted by time within each file.
 
     Files written before the verdict columns existed stay as they are and read with null verdicts.
-    The store is emptied by opening a new generation, which leaves the files of the old one in place.
+    Emptying or compacting the store opens a new generation, and leaves the files of the old one in place.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.generations = VersionedFolder(spark, path)
 
     def location(self) -> str:
-        """The folder of the live generation."""
-        return self._generation(self._live_number()).path
+        """The folder of the live generation, which is opened if there is none yet."""
+        if not self.generations.exists():
+            self.start_over()
+        return self.generations.location()
 
     def read(self, since: datetime | None = None, days: Collection[date] | None = None) -> DataFrame:
         """The stored rows. With ``since`` or ``days``, the other months are not even opened."""
-        rows = self._table().read()
+        if not self.generations.exists():
+            return no_rows(self.spark, schemas.HISTORY)
+        rows = self._table(self.location()).read()
         if since is not None:
             start = literal(since)
             rows = rows.where((F.col("run_month") >= month_of(start)) & (F.col("run_timestamp") >= start))
         if days is not None:
             rows = rows.where(_among("run_month", {day.replace(day=1) for day in days}))
-            rows = rows.where(_among("date(run_timestamp)", days))
+            # The plain bound lets Parquet skip the row groups of a month's earlier days.
+            first = literal(datetime.combine(min(days, default=date.max), time.min))
+            rows = rows.where(F.col("run_timestamp") >= first).where(_among("date(run_timestamp)", days))
         return rows.select(COLUMNS)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they come. They may leave out the verdict columns."""
-        verdict = schemas.types(schemas.VERDICT)
-        absent = {name: F.lit(None).cast(kind) for name, kind in verdict.items() if name not in rows.columns}
-        dated = rows.withColumns({**absent, "run_month": month_of("run_timestamp")})
-        # Rebalancing gives a quiet month one file and spreads a busy month over many tasks.
-        arranged = dated.hint("rebalance", "run_month").sortWithinPartitions("run_month", "run_timestamp")
-        self._table().append(arranged)
+        self._write(rows, self.location())
 
     def append_new(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Add the results that are not stored yet. ``days`` are those of ``rows``, if known.
@@ -88,23 +90,40 @@ class History:
         stored = self.read(days=days_in(rows) if days is None else days)
         self.append(join_spread(rows, stored.select(RESULT_KEY).distinct(), RESULT_KEY, "anti"))
 
-    def record(self, run: Run, results: DataFrame) -> None:
-        """Store the results of a run, unless an earlier attempt at it has."""
-        self.append_new(run.stamp(results), [run.run_timestamp.date()])
+    def record(self, run: Run, results: DataFrame) -> DataFrame:
+        """Store the results of a run, unless an earlier attempt at it has, and give the run as stored."""
+        day = [run.run_timestamp.date()]
+        self.append_new(run.stamp(results), day)
+        return self.read(days=day).where(F.col("run_id") == run.run_id)
 
     def start_over(self) -> None:
-        self._generation(self._live_number() + 1).create()
+        self.generations.commit(lambda path: Folder(self.spark, path).create())
+
+    def compact(self) -> None:
+        """Rewrite the store in large files. Every run adds a small one, and reading slows as they pile up."""
+        rows = self.read()
+
+        def rewrite(path: str) -> None:
+            self._write(rows, path)
+            self.require_unchanged(rows)
 
-    def _live_number(self) -> int:
-        names = [name for name in self.folder.names() if name.startswith("generation-")]
-        return int(names[-1].removeprefix("generation-")) if names else 1
+        self.generations.commit(rewrite)
 
-    def _generation(self, number: int) -> Folder:
-        return self.folder / f"generation-{number:06d}"
+    def require_unchanged(self, rows: DataFrame) -> None:
+        """Raise if results were stored after ``rows`` was read, since a new generation would lack them."""
+        if set(self.read().inputFiles()) != set(rows.inputFiles()):
+            raise RuntimeError("results were added in the meantime; the history stays as it is")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        verdict = schemas.types(schemas.VERDICT)
+        absent = {name: F.lit(None).cast(kind) for name, kind in verdict.items() if name not in rows.columns}
+        dated = rows.withColumns({**absent, "run_month": month_of("run_timestamp")})
+        # Rebalancing gives a quiet month one file and spreads a busy month over many tasks.
+        arranged = dated.hint("rebalance", "run_month").sortWithinPartitions("run_month", "run_timestamp")
+        self._table(path).append(arranged)
 
-    def _table(self) -> AppendOnlyTable:
-        schema = f"{schemas.HISTORY}, run_month date"
-        return AppendOnlyTable(self.spark, self.location(), schema, RESULT_KEY, ["run_month"])
+    def _table(self, path: str) -> AppendOnlyTable:
+        return AppendOnlyTable(self.spark, path, f"{schemas.HISTORY}, run_month date", RESULT_KEY, ["run_month"])
 
 
 def days_in(results: DataFrame) -> list[date]:

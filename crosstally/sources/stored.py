@@ -7,6 +7,7 @@ table as it was. Each table expects one writer at a time.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -25,8 +26,12 @@ from crosstally.sources.filesystem import Folder
 # stream has written for years opens as fast as a new one.
 _REMEMBERED_COMMITS = 100
 
+_VERSION_NAME = re.compile(r"\d{9}-(full|changes)-\w+-\w+")
+
 
 class Version(NamedTuple):
+    """The parts of a subfolder's name. ``attempt`` keeps a retry clear of what a failed write left."""
+
     number: str
     kind: str
     label: str
@@ -68,8 +73,9 @@ class VersionedFolder:
 
     def expired(self) -> list[str]:
         """Folders that no longer count, for whoever enforces retention. Ask while no job is writing."""
-        needed = {"_committed", *(version.name for version in self._live())}
-        return [(self.folder / name).path for name in self.folder.names() if name not in needed]
+        needed = {version.name for version in self._live()}
+        written = filter(_VERSION_NAME.fullmatch, self.folder.names())
+        return [(self.folder / name).path for name in written if name not in needed]
 
     def _versions(self) -> list[Version]:
         markers = self.folder / "_committed"

@@ -17,8 +17,9 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Start handing each batch, with a label that a replay repeats, to ``handle``.
 
-    Progress is kept under ``path``, so a new start resumes. With ``every``, such as '1 minute', the
-    query keeps running; without, it stops once it has worked off what has arrived.
+    Progress is kept under ``path``, so a new start resumes; to start afresh, take a new path for the job
+    and its tables. With ``every``, such as '1 minute', the query keeps running; without, it stops once
+    it has worked off what has arrived.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{path}/checkpoint")
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

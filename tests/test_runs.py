@@ -6,7 +6,7 @@ from dataclasses import asdict
 import pytest
 
 from crosstally import cli
-from crosstally.plans import runs
+from crosstally.plans import orders, runs
 from crosstally.plans.triage import DecisionLog
 from crosstally.plans.warehouse import Warehouse
 from crosstally.policy import UnknownEnvironment
@@ -47,6 +47,17 @@ def test_a_restarted_night_doubles_neither_rows_nor_the_run(spark, tmp_path, mon
     assert bag(stored) == {("data_load", 0.0, "pass", None): 9}
 
 
+def test_a_repeated_attempt_reports_the_run_as_it_was_stored(spark, tmp_path):
+    source, history = order_source(), History(spark, tmp_path)
+
+    def attempt(landed):
+        given = dict(pairs=[orders.LANDED_HEADERS], fail_on_flag=True, scheduled_at=NOON)
+        return runs.data_load_check(source, {"landing_vbak": landed}, history, POLICIES, "dev", **given).exit_code
+
+    assert [attempt(source["vbak"].limit(1)), attempt(source["vbak"])] == [1, 1]
+    assert history.read().count() == 1
+
+
 def _check_change(spark, folder, excluded, classifier):
     history = History(spark, folder / "history")
     changed = Warehouse(spark, folder / "warehouse", excluded)
@@ -94,11 +105,17 @@ def test_commands_from_load_to_archive(spark, data_root, tmp_path, capsys):
     change = f"--diff-file {tmp_path}/change.diff --description no-op --exclude --no-build"
     assert run(f"code-change {check} {change} --output {tmp_path}/triage") == cli.BLOCKED
     assert "`needs_review`" in capsys.readouterr().out
-    assert History(spark, tmp_path / "history").read().count() == 18
+    stored = bag(History(spark, tmp_path / "history").read())
+    assert stored.total() == 18
     assert run(f"dashboard {history} --output {tmp_path}/dashboard --html {tmp_path}/index.html") == 0
     assert (tmp_path / "index.html").read_text().count("<details>") == 2
     assert run(f"runs {history}") == run(f"export {history} --output {tmp_path}/bi") == 0
     assert [run(f"archive {history} --output {tmp_path}/archives --label q1") for _ in range(2)] == [0, cli.REFUSED]
+    assert History(spark, tmp_path / "history").read().isEmpty()
+    assert run(f"restore {history} --archives {tmp_path}/archives --output {tmp_path}/lines") == 0
+    assert run(f"compact {history}") == 0
+    assert bag(History(spark, tmp_path / "history").read()) == stored
+    assert run(f"query --name history.recent_runs --tables {data_root}/sf0.001 --output {tmp_path}/recent") == 0
 
 
 def test_commands_for_stored_changes(spark, data_root, tmp_path, capsys):

@@ -13,10 +13,10 @@ from crosstally.session import scratch_folder
 from crosstally.sources import schemas
 from crosstally.sources.csv_files import FOR_BI_TOOLS, LOSSLESS
 from crosstally.sources.database import DatabaseTables
-from crosstally.sources.files import CatalogTables
+from crosstally.sources.files import CatalogTables, read_lines
 from crosstally.sources.history import History, Run
 from crosstally.sources.stored import AppendOnlyTable, KeyedTable, VersionedFolder, VersionedTable
-from tests.builders import NOON, at, bag, header, line, result, table
+from tests.builders import NOON, at, bag, header, line, result, settings, table
 
 PAIRS = "k int, v string"
 
@@ -36,6 +36,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_versions_keep_their_order_over_many_commits(spark, tmp_path):
     versions = VersionedFolder(spark, tmp_path)
+    (tmp_path / "notes").mkdir()
     paths = [versions.commit(lambda path: Path(path).mkdir()) for _ in range(205)]
     assert [*versions.expired(), versions.location()] == paths
 
@@ -100,7 +101,7 @@ def test_a_scheduled_run_is_recorded_once(spark, tmp_path):
 def test_old_files_are_read_as_they_are_next_to_new_ones(spark, tmp_path):
     history = History(spark, tmp_path)
     old = table(f"{schemas.RUN}, {schemas.CHECK}", [result("old")]).withColumn("run_month", month_of("run_timestamp"))
-    old.write.partitionBy("run_month").parquet(history.location())
+    old.write.partitionBy("run_month").parquet(history.location(), mode="append")
     written = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
     history.append(table(schemas.HISTORY, [result("new", confidence=0.5)]))
     assert bag(history.read().select("run_id", "confidence")) == bag([("old", None), ("new", 0.5)])
@@ -115,6 +116,26 @@ def test_reading_since_a_time_skips_earlier_months(spark, tmp_path):
     assert bag(history.read(since=at(days=60)).select("run_id")) == bag([("b",)])
 
 
+def test_compaction_keeps_every_row_in_fewer_files(spark, tmp_path):
+    history = History(spark, tmp_path)
+    for run_id in "aab":
+        history.append(table(schemas.HISTORY, [result(run_id)]))
+    before = bag(history.read())
+    history.compact()
+    assert bag(history.read()) == before and len(history.read().inputFiles()) == 1
+    assert len(history.generations.expired()) == 1
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    texts = {"long.csv": [f"line {n}" if n % 50 else "" for n in range(1, 2_000)], "short.csv": ["größe"]}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
+    with settings({"spark.sql.files.maxPartitionBytes": "1k"}):
+        found = read_lines(spark, str(tmp_path)).collect()
+    expected = [(name, *numbered) for name, lines in texts.items() for numbered in enumerate(lines, 1)]
+    assert bag((Path(name).name, *numbered) for name, *numbered in found) == bag(expected)
+
+
 def test_catalog_tables(spark):
     table(PAIRS).createOrReplaceTempView("pairs")
     listed = table_schemas(spark, CatalogTables(spark), ["pairs", "absent"])
