@@ -61,6 +61,7 @@ _OPTIONS = {
     "archives": dict(required=True, help="folder of archived CSV files"),
     "name": dict(required=True, help="module and query, such as diagnostics.reconcile_by_day"),
     "tables": dict(required=True, help="folder with one <name>.parquet per table"),
+    "decisions": dict(help="output folder of 'triage', whose verdicts are shown too"),
     "run-id": dict(help="show the checks of this run"),
 }
 _CHECK_OPTIONS = (
@@ -156,25 +157,25 @@ def _docs(spark: SparkSession, given: argparse.Namespace) -> None:
     _show(site.status().groupBy("action").count())
 
 
-@_command("runs", "history run-id")
+@_command("runs", "history decisions run-id")
 def _runs(spark: SparkSession, given: argparse.Namespace) -> None:
     """Show the newest runs, or the checks of one."""
-    history = History(spark, given.history).read()
+    history = _results(spark, given)
     _show(reports.run_detail(history, given.run_id) if given.run_id else reports.recent_runs(history))
 
 
-@_command("dashboard", "history output html")
+@_command("dashboard", "history decisions output html")
 def _dashboard(spark: SparkSession, given: argparse.Namespace) -> None:
     """Write the dashboard's tables."""
-    dashboard = exports.write_dashboard(History(spark, given.history).read(), given.output)
+    dashboard = exports.write_dashboard(_results(spark, given), given.output)
     if given.html:
         given.html.write_text(exports.dashboard_page(dashboard), encoding="utf-8")
 
 
-@_command("export", "history output")
+@_command("export", "history decisions output")
 def _export(spark: SparkSession, given: argparse.Namespace) -> None:
     """Export the history as CSV for a BI tool, and print where."""
-    for name, export in exports.export_for_bi(History(spark, given.history).read(), given.output).items():
+    for name, export in exports.export_for_bi(_results(spark, given), given.output).items():
         print(name, export.folder)
 
 
@@ -228,6 +229,11 @@ def _source(spark: SparkSession, given: argparse.Namespace) -> Tables:
     return DatabaseTables(spark, given.source, {"vbak": "order_id", "vbap": "order_id"}, options=options)
 
 
+def _results(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    stored = History(spark, given.history).read()
+    return triage.DecisionLog(spark, given.decisions).laid_over(stored) if given.decisions else stored
+
+
 def _policies(spark: SparkSession, given: argparse.Namespace) -> Policies:
     reader = spark.read.schema(schemas.POLICY)
     if given.policy.endswith(".json"):

@@ -8,20 +8,23 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstally.functions.columns import all_of
 from crosstally.functions.divergence import divergence_pct, status_of
-from crosstally.operators.filters import Filters, population
+from crosstally.operators.filters import Filters, apply_filters, population
 from crosstally.operators.keyed import union_all
 from crosstally.operators.measures import measure, row_count
 from crosstally.operators.row_match import RowMatch, match_counts
-from crosstally.operators.sampling import sample_rows
+from crosstally.operators.sampling import pinned_sample
 from crosstally.policy import Policies, Policy, tolerance
 from crosstally.session import in_parallel, pin
 from crosstally.sources.files import Tables
 
 DEFAULT_SAMPLE_SIZE = 50
 
-# Up to this many sampled keys are written into the target's scan as a list of values.
+# Up to this many sampled keys of these types are written into a target's scan as lists of values. That
+# lets Parquet skip row groups and a database use its index.
 _MAX_LISTED_KEYS = 1_000
+_LISTABLE_TYPES = ("int", "bigint", "string", "date")
 
 
 @dataclass(frozen=True)
@@ -145,19 +148,23 @@ def _grouped(pairs: Iterable[TablePair], shared: Callable[[TablePair], object])
 
 
 def _look_up(pairs: Sequence[TablePair], sources: Tables, targets: Tables, size: int | None) -> DataFrame:
-    match = pairs[0].row_match
-    rows = population(sources, pairs[0].source, pairs[0].source_filters).select(match.columns)
+    match, source = pairs[0].row_match, sources[pairs[0].source]
+
+    def belonging(rows: DataFrame) -> DataFrame:
+        return apply_filters(rows, pairs[0].source_filters, sources).select(match.columns)
+
     candidates = {pair.label: pair.row_match.candidates(targets[pair.target]) for pair in pairs}
     if size is None:
-        return match_counts(rows, candidates)
-    sample = pin(sample_rows(rows, match.keys, size).select(match.columns))
-    # Listed values let Parquet skip row groups and a database use its index. Either way the targets
-    # are cut down to the sampled keys before anything is shuffled.
-    lead = sample.select(match.keys[0])
-    if size <= _MAX_LISTED_KEYS and lead.dtypes[0][1] in ("int", "bigint", "string", "date"):
-        listed = F.col(match.keys[0]).isin([value for (value,) in lead.collect()])
-        return match_counts(sample, {label: target.where(listed) for label, target in candidates.items()})
-    keys = F.broadcast(sample.select(*match.keys))
-    return match_counts(
-        sample, {label: target.join(keys, list(match.keys), "semi") for label, target in candidates.items()}
-    )
+        return match_counts(belonging(source), candidates)
+    sample = pinned_sample(source, belonging, match.keys, size)
+    narrow = _to_keys_of(sample.select(*match.keys), size)
+    return match_counts(sample, {label: narrow(target) for label, target in candidates.items()})
+
+
+def _to_keys_of(keys: DataFrame, size: int) -> Callable[[DataFrame], DataFrame]:
+    """A step that cuts a target down to about the ``size`` sampled keys, before anything is shuffled."""
+    if size > _MAX_LISTED_KEYS or any(kind not in _LISTABLE_TYPES for _, kind in keys.dtypes):
+        return lambda target: target.join(F.broadcast(keys), keys.columns, "semi")
+    sampled = keys.collect()
+    listed = all_of(F.col(name).isin(list({row[name] for row in sampled})) for name in keys.columns)
+    return lambda target: target.where(listed)

@@ -19,8 +19,9 @@ COPIES = "_copies"
 
 def row_count(table: DataFrame, where: Column | None = None) -> Column:
     """An aggregate over ``table``: the number of its rows, or of those where a condition holds."""
-    each = F.col(COPIES) if COPIES in table.columns else F.lit(1)
-    return F.coalesce(F.sum(each if where is None else F.when(where, each)), F.lit(0))
+    if COPIES not in table.columns:
+        return F.count("*") if where is None else F.count_if(where)
+    return F.coalesce(F.sum(COPIES if where is None else F.when(where, F.col(COPIES))), F.lit(0))
 
 
 def measure(table: DataFrame, function: str, column: str, where: Column | None = None) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from crosstally.functions.divergence import wilson_interval_pct
 from crosstally.operators.keyed import first_ranked, join_null_safe, join_spread
 from crosstally.operators.row_match import RowMatch
-from crosstally.session import materialize
+from crosstally.session import materialize, pin
 
 # A fixed-size sample is ranked in one task and held in memory. Beyond this size, check every row.
 MAX_SAMPLE_SIZE = 100_000
+_OVERSAMPLING = 20
 
 
 def _require_size(size: int) -> None:
@@ -32,6 +33,25 @@ def sample_rows(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return first_ranked(hashed, order, size, "sample_rank")
 
 
+def pinned_sample(
+    rows: DataFrame, passing: Callable[[DataFrame], DataFrame], keys: Sequence[str], size: int
+) -> DataFrame:
+    """The rows of ``sample_rows(passing(rows), ...)``, computed now, for a filter that is costly to apply.
+
+    The filter is first tried on a larger sample. If enough of that passes, it holds the very rows wanted;
+    otherwise the whole table is filtered.
+    """
+
+    def draw(table: DataFrame, count: int) -> DataFrame:
+        return sample_rows(table, keys, count).select(table.columns)
+
+    if size * _OVERSAMPLING <= MAX_SAMPLE_SIZE:
+        sample = pin(draw(passing(draw(rows, size * _OVERSAMPLING)), size))
+        if len(sample.collect()) == size:
+            return sample
+    return pin(draw(passing(rows), size))
+
+
 def stratified_sample(rows: DataFrame, stratum: str, keys: Sequence[str], size: int) -> DataFrame:
     """Exactly ``size`` rows of each stratum, or all of a smaller one, with its ``population_rows``.
 

@@ -35,6 +35,8 @@ class Groups:
 
     def __init__(self, counted: DataFrame, keys: Sequence[str], largest: int = 25_000) -> None:
         self.keys = list(keys)
+        # Text keys tend to begin alike. Sorting goes much faster when a hash tells the groups apart first.
+        self._hashed_keys = ["_hash", *keys]
         sizes = counted.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > largest)
         self._large = pin(sizes.orderBy(F.desc("_rows")).limit(_MOST_LARGE_GROUPS)).drop("_rows")
 
@@ -93,7 +95,7 @@ class Groups:
             greatest = [F.max(name).alias(name) for name in ("last", "ended_by", *peaks)]
             return (
                 pieces.withColumn("_ends_before", ends_before)
-                .groupBy(*self.keys, *scope, "_ends_before")
+                .groupBy(*self._hashed_keys, *scope, "_ends_before")
                 .agg(F.sum("length").alias("length"), F.min("first").alias("first"), *greatest)
             )
 
@@ -124,7 +126,7 @@ class Groups:
             number = F.col(value).cast("double")
             banded = part.withColumn("_band", F.signum(number) * F.rint(F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT))
             middle_bands = (
-                banded.groupBy(*self.keys, "_band")
+                banded.groupBy(*self._hashed_keys, "_band")
                 .count()
                 .withColumns({"_reached": rows_up_to("_band"), "_total": F.sum("count").over(group)})
                 .selectExpr("*", "(_total + 1) DIV 2 - (_reached - count) AS _rank")
@@ -132,8 +134,8 @@ class Groups:
                 .select(*self.keys, "_band", "_rank")
             )
             return (
-                join_null_safe(banded, middle_bands, [*self.keys, "_band"])
-                .groupBy(*self.keys, "_rank", value)
+                join_null_safe(banded, middle_bands, ["_band", *self.keys])
+                .groupBy(*self._hashed_keys, "_rank", value)
                 .count()
                 .withColumn("_reached", rows_up_to(value))
                 .where("_rank BETWEEN _reached - count + 1 AND _reached")
@@ -144,12 +146,13 @@ class Groups:
         return self._by_size(values, whole, in_pieces).withColumnRenamed(value, "median")
 
     def _window(self, *scope: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *scope)
+        return Window.partitionBy(*self._hashed_keys, *scope)
 
     def _by_size(
         self, rows: DataFrame, whole: Callable[[DataFrame], DataFrame], in_pieces: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
+        hashed = rows.withColumn("_hash", F.xxhash64(*self.keys))
         if self._large.isEmpty():
-            return whole(rows)
-        ordinary, large = (join_null_safe(rows, F.broadcast(self._large), self.keys, how) for how in ("anti", "semi"))
-        return whole(ordinary).unionByName(in_pieces(large))
+            return whole(hashed).drop("_hash")
+        ordinary, large = (join_null_safe(hashed, F.broadcast(self._large), self.keys, how) for how in ("anti", "semi"))
+        return whole(ordinary).drop("_hash").unionByName(in_pieces(large).drop("_hash"))

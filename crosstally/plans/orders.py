@@ -81,7 +81,8 @@ def apply_status_rules(headers: DataFrame, excluded: Sequence[str] = EXCLUDED_ST
 
 def prep_sales_orders(headers: DataFrame, lines: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
     """Each kept header with each of its lines. Repeats are not removed: the checks are meant to see them."""
-    return apply_status_rules(headers.select(HEADER_COLUMNS), excluded).join(lines.select(LINE_COLUMNS), "order_id")
+    kept = apply_status_rules(headers.select(HEADER_COLUMNS), excluded)
+    return join_spread(lines, kept, "order_id").select(*kept.columns, "item_id", *LINE_VALUES)
 
 
 def counted_prep(

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.operators.answers import Responder, ask_once
-from crosstally.operators.keyed import union_all
+from crosstally.operators.keyed import join_spread, union_all
 from crosstally.plans import verdicts
 from crosstally.plans.evidence import FLAGGED_CHANGE, NO_TABLES, run_evidence, touching_runs
+from crosstally.plans.reports import VERDICT_COLUMNS
 from crosstally.policy import Policies
 from crosstally.session import one_row
 from crosstally.sources.stored import AppendOnlyTable, KeyedTable
@@ -42,6 +43,13 @@ class DecisionLog:
         self.decisions.merge(decisions.join(settled, "run_id", "anti"))
         self.outbox.append_new(verdicts.route(self.decisions.read(), policies))
 
+    def laid_over(self, history: DataFrame) -> DataFrame:
+        """The history with these decisions filled in on runs that were stored without a verdict."""
+        decided = self.decisions.read().where("outcome = 'decided'")
+        later = decided.select("run_id", F.struct(*VERDICT_COLUMNS).alias("later"))
+        filled = {name: F.coalesce(name, f"later.{name}") for name in VERDICT_COLUMNS}
+        return join_spread(history, later, "run_id", "left").withColumns(filled).drop("later")
+
 
 def run_environments(history: DataFrame) -> DataFrame:
     return history.groupBy("run_id").agg(F.max("environment").alias("environment"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import evaluate_once
+from crosstally.functions.columns import evaluate_once, let
 from crosstally.functions.json_text import json_boolean, json_number, json_string, parse_object
 from crosstally.functions.numbers import two_decimals
 from crosstally.functions.text import clean_prose
@@ -43,7 +43,11 @@ def parse_answers(rows: DataFrame, text: str) -> DataFrame:
     With a problem these are null, so that one bad answer never stops the others. The reasoning is
     cleaned of stray tags.
     """
-    document = parse_object(F.col(text), *(f"{name} variant" for name in _FIELDS), allow_misfits=True)
+
+    def typed(fields: Column) -> Column:
+        return F.when(fields.isNotNull(), F.struct(*(read(fields[name]).alias(name) for name, read in _FIELDS.items())))
+
+    document = let(parse_object(F.col(text), *(f"{name} variant" for name in _FIELDS), allow_misfits=True), typed)
     lacks_a_field = " OR ".join(f"{name} IS NULL" for name in _FIELDS)
     problem = f"""
         CASE WHEN document IS NULL THEN 'not_json'
@@ -53,7 +57,7 @@ def parse_answers(rows: DataFrame, text: str) -> DataFrame:
         END AS problem"""
     return (
         rows.withColumn("document", evaluate_once(document))
-        .withColumns({name: read(F.col(f"document.{name}")) for name, read in _FIELDS.items()})
+        .select("*", "document.*")
         .selectExpr("*", problem)
         .selectExpr(*rows.columns, "problem", *(f"IF(problem IS NULL, {name}, NULL) AS {name}" for name in _FIELDS))
         .withColumn("reasoning", clean_prose(F.col("reasoning")))

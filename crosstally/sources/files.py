@@ -42,7 +42,10 @@ class ParquetTables:
 
 
 class CatalogTables:
-    """The tables and views of one namespace of the Spark catalog."""
+    """The tables and views of one namespace of the Spark catalog.
+
+    With a database registered as a JDBC catalog, counts and sums of whole tables run inside the database.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str | None = None) -> None:
         self.spark = spark

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from crosstally.operators import checks
 from crosstally.operators.checks import TablePair
 from crosstally.operators.row_match import RowMatch, column_mismatch_rates, unmatched_rows
-from crosstally.operators.sampling import MAX_SAMPLE_SIZE, sample_rows
+from crosstally.operators.sampling import MAX_SAMPLE_SIZE, pinned_sample, sample_rows
 from crosstally.plans import orders
 from crosstally.policy import Policies, Policy, UnknownEnvironment
 from crosstally.sources import schemas
@@ -94,6 +94,13 @@ def test_a_sample_ignores_row_order_and_lies_within_a_larger_one():
         sample_rows(lines, orders.LINE_KEY, MAX_SAMPLE_SIZE + 1)
 
 
+@pytest.mark.parametrize("condition", ["id % 2 = 0", "id % 200 = 0", "id = 7"])
+def test_trying_a_filter_on_few_rows_first_never_changes_the_sample(spark, condition):
+    rows = spark.range(3_000)
+    wanted = sample_rows(rows.where(condition), ["id"], 5).select("id")
+    assert bag(pinned_sample(rows, lambda some: some.where(condition), ["id"], 5)) == bag(wanted)
+
+
 def test_unmatched_rows_name_the_columns_in_which_any_candidate_differs():
     schema, match = "id int, a string, b int", RowMatch(["id"], ["a", "b"])
     source = table(schema, [(n, "x", 1) for n in range(1, 6)])

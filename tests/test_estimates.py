@@ -6,7 +6,8 @@ import pytest
 
 from crosstally.operators.key_summary import KeySummary
 from crosstally.operators.profile import approximate_distinct, approximate_quantiles
-from crosstally.operators.sampling import stratified_sample
+from crosstally.operators.row_match import RowMatch
+from crosstally.operators.sampling import estimate_mismatch, stratified_sample
 from crosstally.queries import estimates
 from crosstally.queries.inputs import EXPECTED_LINES, SERVE_AS_FOUND
 from tests.builders import bag, table
@@ -96,6 +97,14 @@ def test_sampled_mismatch_rates_are_close_and_exact_for_small_strata(spark, data
         assert 0 <= row.low_pct <= row.estimate_pct <= row.high_pct <= 100
 
 
+def test_a_sampled_row_counts_once_and_a_null_key_never_matches():
+    schema = "id int, v string, stratum string"
+    source = table(schema, [(1, "a", "x"), (2, "b", "x"), (3, "c", "x"), (None, "d", "x"), (5, None, None)])
+    target = table(schema, [(1, "a"), (1, "a"), (1, "z"), (2, None), (None, "d"), (5, None)])
+    found = estimate_mismatch(source, target, RowMatch(["id"], ["v"]), "stratum", size=10)
+    assert bag(found.drop("low_pct", "high_pct")) == bag([("x", 4, 4, 3, 75.0), (None, 1, 1, 0, 0.0)])
+
+
 def test_a_stratified_sample_is_the_lowest_hashes_of_each_stratum(spark):
     rows = spark.range(3_000).selectExpr("id", "IF(id < 5, NULL, id % 2) AS stratum", "xxhash64(id) AS draw")
     everything = sorted(rows.collect(), key=lambda row: row.draw)

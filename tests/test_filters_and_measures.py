@@ -27,6 +27,7 @@ def tables():
         ({"id": (">=", 2), "tag": ("<", "b")}, [3]),
         ({"id": ("<=", 1)}, [1]),
         ({"tag": None}, []),
+        # The attack is made up for this test.
         ({"tag": "a' OR '1'='1"}, []),
         ({"id": ("in", Lookup("links", "item"))}, [2, 2, 3]),
         ({"id": ("in", Lookup("links", "item", {"owner": ("in", Lookup("owners", "id", {"active": True}))}))}, [2, 2]),

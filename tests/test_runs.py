@@ -129,5 +129,6 @@ def test_commands_for_stored_changes(spark, data_root, tmp_path, capsys):
     assert "no_verdict" in capsys.readouterr().out
     assert cli.main(f"{triage} --classifier crosstally.responders:keyword_classifier".split(), spark) == 0
     assert "no_verdict" not in capsys.readouterr().out
+    assert cli.main(f"runs --history {tmp_path}/history --decisions {tmp_path}/triage".split(), spark) == 0
     docs = f"docs {changes} --builds {given('model_builds')} --pages {given('doc_pages')} --output {tmp_path}/site"
     assert cli.main(docs.split(), spark) == 0 and "created" in capsys.readouterr().out

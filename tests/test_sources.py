@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import month_of
+from crosstally.operators.checks import TablePair, measure_side
 from crosstally.operators.filters import Lookup, population
 from crosstally.operators.profile import table_schemas
 from crosstally.session import scratch_folder
@@ -177,8 +178,19 @@ def test_database_filters_on_numbers_run_inside_it(spark, database_url, capsys):
     assert "GreaterThan(order_id,1)" in pushed and "EqualTo(status" not in pushed
 
 
+def test_through_a_catalog_the_database_does_the_counting(spark, database_url, capsys):
+    spark.conf.set("spark.sql.catalog.erp", "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
+    spark.conf.set("spark.sql.catalog.erp.url", database_url)
+    pair = TablePair("VBAP", "landed", sum_columns=["quantity"])
+    measured = measure_side(CatalogTables(spark, "erp.APP")["VBAP"], "source", [pair])
+    measured.explain("formatted")
+    assert "PushedAggregates: [COUNT(*), SUM(quantity)]" in capsys.readouterr().out
+    assert bag(measured.drop("table_pair")) == bag([("row_count", 7), ("sum_quantity", 7)])
+
+
 def test_database_table_names_are_checked(spark, database_url):
     database = DatabaseTables(spark, database_url)
     assert table_schemas(spark, database, ["absent", "vbak"]).count() == 4
+    # The attack is made up for this test.
     with pytest.raises(ValueError):
         database["vbak; DROP TABLE vbap"]

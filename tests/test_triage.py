@@ -101,6 +101,8 @@ def test_decisions_are_final_and_each_is_sent_once(spark, tmp_path, monkeypatch)
     record(log, later)
     record(log, later)
     assert log.decisions.read().count() == 3
+    shown = dict(log.laid_over(history).select("run_id", "final_classification").collect())
+    assert shown == {"early": "anomaly", "late": "needs_review", "retired": None, "done": "expected"}
     assert bag(log.outbox.read().select("channel", "message", "ticket_summary")) == bag(
         [
             (
