@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,14 +17,27 @@ from crosstally.sources.stored import AppendOnlyTable
 Responder = Callable[[Mapping[str, Any]], Mapping[str, Any] | str]
 
 
-def ask_once(
-    questions: DataFrame, keys: Sequence[str], responder: Responder, path: str, tasks: int | None = None
-) -> DataFrame:
+@dataclass(frozen=True)
+class Pace:
+    """``tasks`` is how many calls may be under way at a time; by default one per core.
+
+    Answers are stored after each of the ``instalments``, so a stop loses those of one at most.
+    """
+
+    tasks: int | None = None
+    instalments: int = 1
+
+    def __post_init__(self) -> None:
+        if self.instalments < 1:
+            raise ValueError("there must be at least one instalment")
+
+
+def ask_once(questions: DataFrame, keys: Sequence[str], responder: Responder, path: str, pace: Pace) -> DataFrame:
     """Call ``responder`` on the executors for each question that has no stored answer yet.
 
     ``questions`` has one row per key. The responder gets the row as a dict and answers with a dict or
     with JSON text. If it raises, the ``error`` is stored, the other questions go on, and the next call
-    of this function asks again. ``tasks`` is how many calls may be under way at a time.
+    of this function asks again. A task that is lost is run again, and only its last answers are kept.
 
     Returns the questions with their stored ``answer_json``, so reading the result asks nothing.
     """
@@ -44,11 +58,15 @@ def ask_once(
             outcome = None, ascii(error)
         yield outcome
 
-    # The cost lies in the calls and not in the bytes, so the number of tasks is set here.
-    pending = (
-        questions.join(answered(), list(keys), "anti")
-        .select(*keys, F.struct(*questions.columns).alias("_question"))
-        .repartition(tasks or spark.sparkContext.defaultParallelism, *keys)
-    )
-    store.append(expand_rows(pending, keys, ["_question"], ask, "answer_json string, error string"))
+    for number in range(pace.instalments):
+        instalment = questions
+        if pace.instalments > 1:
+            instalment = questions.where(F.pmod(F.xxhash64(*keys), F.lit(pace.instalments)) == number)
+        # The cost lies in the calls and not in the bytes, so the number of tasks is set here.
+        pending = (
+            instalment.join(answered(), list(keys), "anti")
+            .select(*keys, F.struct(*questions.columns).alias("_question"))
+            .repartition(pace.tasks or spark.sparkContext.defaultParallelism, *keys)
+        )
+        store.append(expand_rows(pending, keys, ["_question"], ask, "answer_json string, error string"))
     return questions.join(answered(), list(keys), "left")

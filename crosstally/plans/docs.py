@@ -9,7 +9,7 @@ from crosstally.functions import markup
 from crosstally.functions.columns import evaluate_once
 from crosstally.functions.json_text import parse_object
 from crosstally.functions.text import clean_prose
-from crosstally.operators.answers import Responder, ask_once
+from crosstally.operators.answers import Pace, Responder, ask_once
 from crosstally.operators.keyed import latest_per_key, union_all
 from crosstally.plans.catalog import DOCUMENTED_LAYERS, changed_models, models_in_diff, served_fields
 from crosstally.session import in_parallel, materialize
@@ -38,13 +38,13 @@ def due_models(changes: DataFrame, builds: DataFrame) -> DataFrame:
     return models.where(F.col("layer").isin(*DOCUMENTED_LAYERS)).join(changed, _MODEL_KEY, "semi")
 
 
-def summarize(models: DataFrame, summariser: Responder, answers_path: str, tasks: int | None = None) -> DataFrame:
+def summarize(models: DataFrame, summariser: Responder, answers_path: str, pace: Pace = Pace()) -> DataFrame:
     """Have each model described once, and clean the answers.
 
     The summariser gets ``build_id``, ``model``, ``layer`` and ``sql_text`` as a dict, and answers a
     ``summary`` and a list of ``key_transformations``. Without a usable answer the summary is null.
     """
-    answers = ask_once(models.select(*_MODEL_KEY, "layer", "sql_text"), _MODEL_KEY, summariser, answers_path, tasks)
+    answers = ask_once(models.select(*_MODEL_KEY, "layer", "sql_text"), _MODEL_KEY, summariser, answers_path, pace)
     answer = parse_object(F.col("answer_json"), "summary string", "key_transformations array<string>")
     phrases = F.filter(F.transform("answer.key_transformations", clean_prose), lambda phrase: phrase != "")
     return answers.select(*_MODEL_KEY, evaluate_once(answer).alias("answer")).select(
@@ -90,7 +90,7 @@ class DocumentationSite:
         unknown = existing.join(self.pages.read(), _PAGE_KEY, "anti").join(parents, "parent_id", "left")
         self.pages.merge(unknown.selectExpr("*", "0 AS publishes", "NULL AS last_run_id"))
 
-    def publish(self, changes: DataFrame, builds: DataFrame, summariser: Responder) -> None:
+    def publish(self, changes: DataFrame, builds: DataFrame, summariser: Responder, pace: Pace = Pace()) -> None:
         """Apply the changes. Those without a readable manifest are listed in ``skipped_changes``.
 
         Every publish counts as a version, but only a page's last one is summarised and rendered.
@@ -104,7 +104,7 @@ class DocumentationSite:
         )
         due = materialize(self._pages_behind(), "due-pages")
         models = parsed.select("build_id", F.inline("models")).join(due, _MODEL_KEY, "semi")
-        summarised = models.join(summarize(models, summariser, f"{self.path}/summaries"), _MODEL_KEY)
+        summarised = models.join(summarize(models, summariser, f"{self.path}/summaries", pace), _MODEL_KEY)
         overviews = parsed.join(due.where("model IS NULL"), "build_id", "semi")
         bodies = _model_bodies(summarised).unionByName(_overview_bodies(overviews))
         parents = (

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from crosstally.operators.answers import Responder
+from crosstally.operators.answers import Pace, Responder
 from crosstally.operators.checks import DEFAULT_SAMPLE_SIZE, TablePair, reconcile
 from crosstally.plans import orders
 from crosstally.plans.reports import CHECK_COLUMNS
@@ -127,7 +127,8 @@ def code_change_check(
 
     writes, decision = [], None
     if flagged:
-        decided = pin(classify_runs(run.stamp(results), change, policies, classifier, f"{triage_path}/answers", 1))
+        answers = f"{triage_path}/answers"
+        decided = pin(classify_runs(run.stamp(results), change, policies, classifier, answers, Pace(tasks=1)))
         writes.append(lambda: DecisionLog(spark, triage_path).record(decided, policies))
         decision = decided.first()
     verdict = {

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.operators.answers import Responder, ask_once
+from crosstally.operators.answers import Pace, Responder, ask_once
 from crosstally.operators.keyed import join_spread, union_all
 from crosstally.plans import verdicts
 from crosstally.plans.evidence import FLAGGED_CHANGE, NO_TABLES, run_evidence, touching_runs
@@ -76,7 +76,7 @@ def classify_runs(
     policies: Policies,
     classifier: Responder,
     answers_path: str,
-    tasks: int | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Ask a classifier about each flagged code-change run that has a policy, and decide the runs.
 
@@ -85,7 +85,7 @@ def classify_runs(
     so no run is asked about twice.
     """
     questions = run_evidence(history, changes).where(policies.of("environment").isNotNull())
-    answered = verdicts.parse_answers(ask_once(questions, ["run_id"], classifier, answers_path, tasks), "answer_json")
+    answered = verdicts.parse_answers(ask_once(questions, ["run_id"], classifier, answers_path, pace), "answer_json")
     return verdicts.decide(answered.withColumn("touched", F.col("touched_tables") != NO_TABLES), policies)
 
 

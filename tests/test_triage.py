@@ -6,8 +6,10 @@ import uuid
 import pytest
 
 from crosstally import responders
+from crosstally.operators.answers import Pace, ask_once
 from crosstally.plans import evidence, triage, verdicts
 from crosstally.sources import schemas
+from crosstally.sources.stored import AppendOnlyTable
 from tests.builders import NOON, POLICIES, Stop, answer, at, bag, diff_of, flagged_change, result, stop, table
 
 TOUCHING, ELSEWHERE = diff_of("prep_sales_orders"), diff_of("landing_vbak")
@@ -147,6 +149,19 @@ def test_a_classifier_is_asked_once_per_run_and_again_only_after_a_failure(tmp_p
     assert sorted(call.stem for call in calls.iterdir()) == ["flaky", "flaky", "garbled", "good"]
 
 
+def test_a_stop_keeps_the_answers_of_finished_instalments(spark, tmp_path, monkeypatch):
+    def ask(reply):
+        return ask_once(spark.range(30), ["id"], lambda _: reply, tmp_path, Pace(tasks=2, instalments=3))
+
+    append = AppendOnlyTable.append
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(AppendOnlyTable, "append", lambda store, rows: stop(append(store, rows)))
+        ask("before")
+    answers = ask("after").collect()
+    assert sorted(row.id for row in answers) == list(range(30))
+    assert {row.answer_json for row in answers} == {"before", "after"}
+
+
 def test_a_hosted_model_sees_the_whole_evidence(tmp_path):
     def complete(prompt):
         seen = all(part in prompt for part in ("[FLAGGED]", "{{ ref('x') }}", "the very end"))
