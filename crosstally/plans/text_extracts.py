@@ -1,6 +1,7 @@
 """Typed tables from CSV files that were taken in line by line.
 
 The input has one row per line, as ``sources.files.read_lines`` gives it. Line 1 of a file is its header.
+A field that spans lines makes those lines faulty; read such an archive with ``sources.csv_files.LOSSLESS``.
 """
 
 from __future__ import annotations

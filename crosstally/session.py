@@ -75,9 +75,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute rows now and keep them in the plan. Only for results whose size a parameter bounds."""
-    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows now and keep them in the plan. Only for results whose size a parameter bounds.
+
+    The session that gets the rows becomes the active one. For a stream's batch, which lives in a private
+    copy of the session, give the application's own as ``spark``.
+    """
+    return (spark or rows.sparkSession).createDataFrame(rows.toArrow(), rows.schema)
 
 
 def one_row(spark: SparkSession, *columns: Column) -> DataFrame:

@@ -35,7 +35,7 @@ def reconcile_on_load(
     so_far = measure_side(arrivals, "target", [pair]).withColumn("micros", F.unix_micros(F.current_timestamp()))
 
     def record(totals: DataFrame, label: str) -> None:
-        totals = pin(totals)
+        totals = pin(totals, history.spark)
         started = datetime(1970, 1, 1) + timedelta(microseconds=totals.first().micros)
         run = Run.of(policy.environment, "data_load", started, f"{path} {label}")
         history.record(run, judge(pair_up([source_totals, totals]), policy.as_column()))

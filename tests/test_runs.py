@@ -1,7 +1,6 @@
 """The end-to-end jobs, called directly and as commands. The changes and answers are made up."""
 
-import json
-from dataclasses import asdict
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +11,7 @@ from crosstally.plans.warehouse import Warehouse
 from crosstally.policy import UnknownEnvironment
 from crosstally.sources import schemas
 from crosstally.sources.history import History
-from tests.builders import DEV, NOON, POLICIES, Stop, answer, bag, diff_of, line, order_source, stop, table
+from tests.builders import NOON, POLICIES, Stop, answer, bag, diff_of, line, order_source, stop, table
 
 
 def test_landing_and_prep_follow_loads_while_serve_waits_for_a_build(spark, tmp_path):
@@ -88,11 +87,11 @@ def test_an_invalid_answer_blocks_and_the_run_is_still_stored(spark, tmp_path):
 
 
 def test_commands_from_load_to_archive(spark, data_root, tmp_path, capsys):
-    (tmp_path / "policy.json").write_text(json.dumps([asdict(DEV)], indent=2))
+    policy = Path(__file__).parent.parent / "examples" / "policy.json"
     (tmp_path / "change.diff").write_text(diff_of("prep_sales_orders"))
     source, history = f"--source {data_root}/sf0.001", f"--history {tmp_path}/history"
     warehouse = f"--warehouse {tmp_path}/warehouse"
-    check = f"{source} {warehouse} {history} --policy {tmp_path}/policy.json"
+    check = f"{source} {warehouse} {history} --policy {policy}"
 
     def run(command):
         return cli.main(command.split(), spark)

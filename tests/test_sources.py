@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from crosstally import cli
 from crosstally.functions.columns import month_of
 from crosstally.operators.checks import TablePair, measure_side
 from crosstally.operators.filters import Lookup, population
 from crosstally.operators.profile import table_schemas
+from crosstally.plans.warehouse import Warehouse
 from crosstally.session import scratch_folder
 from crosstally.sources import schemas
 from crosstally.sources.csv_files import FOR_BI_TOOLS, LOSSLESS
@@ -188,6 +190,14 @@ def test_through_a_catalog_the_database_does_the_counting(spark, database_url, c
     assert bag(measured.drop("table_pair")) == bag([("row_count", 7), ("sum_quantity", 7)])
 
 
+def test_the_load_command_reads_a_database(spark, database_url, tmp_path):
+    (tmp_path / "options").write_text("fetchsize=2\n")
+    command = f"load --source {database_url} --jdbc-options {tmp_path}/options --warehouse {tmp_path}/warehouse"
+    assert cli.main(command.split(), spark) == 0
+    landed = Warehouse(spark, tmp_path / "warehouse")["landing_vbap"]
+    assert bag(landed) == bag(DatabaseTables(spark, database_url)["vbap"])
+
+
 def test_database_table_names_are_checked(spark, database_url):
     database = DatabaseTables(spark, database_url)
     assert table_schemas(spark, database, ["absent", "vbak"]).count() == 4

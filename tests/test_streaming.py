@@ -6,6 +6,7 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from crosstally.plans import orders
 from crosstally.sources import schemas
@@ -26,7 +27,10 @@ class Inbox:
         self.stream = read_arrivals(spark, str(folder), schema)
 
     def deliver(self, *rows):
-        pq.write_table(arrow(self.schema, rows), self.folder / f"{uuid.uuid4().hex}.parquet")
+        """A file enters the inbox only once it is complete."""
+        file = self.folder.parent / f"{uuid.uuid4().hex}.parquet"
+        pq.write_table(arrow(self.schema, rows), file)
+        file.rename(self.folder / file.name)
 
 
 @pytest.fixture
@@ -55,6 +59,7 @@ def test_every_load_is_one_run_and_only_new_rows_are_read(spark, tmp_path, run_w
     inbox.deliver(line(2))
     query = start()
     query.awaitTermination()
+    assert SparkSession.active() is spark
     assert sum(progress.numInputRows for progress in query.recentProgress) == 1
     assert bag(history.read().select("metric", "target_value", "status")) == bag(
         [
@@ -111,6 +116,20 @@ def test_only_a_newer_valid_reply_changes_a_verdict(spark, tmp_path, run_with_a_
     assert bag(live.quarantine.read().select("reply_id", "problem")) == bag([(9, "not_json"), (3, "bad_field")])
 
 
+def test_a_running_job_picks_up_later_files(spark, tmp_path):
+    inbox, watch = Inbox(spark, tmp_path / "in", schemas.HISTORY), OpenIncidents(spark, tmp_path)
+    query = watch.start(inbox.stream, every="200 milliseconds")
+    try:
+        for day, status, open_incidents in [(1, "flag", 1), (2, "pass", 0)]:
+            inbox.deliver(result(f"r{day}", status, run_timestamp=at(days=day)))
+            # The first wait may end with a listing that began just before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert watch.incidents.read().count() == open_incidents
+    finally:
+        query.stop()
+
+
 def test_a_late_pass_shortens_or_closes_an_incident(spark, tmp_path, run_with_a_stop):
     def outcome(metric, day, status, gap=20.0):
         return result(f"r{day}", status, metric=metric, run_timestamp=at(days=day), diff_pct=gap)
