@@ -100,17 +100,14 @@ def range_fingerprints(rows: DataFrame, key: str, width: int, columns: Sequence[
     """
     if width < 1:
         raise ValueError("the range width must be positive")
-    # xxhash64 skips nulls, so it is also told where they are.
-    hashed = rows.select(
-        (F.col(key) - F.pmod(key, F.lit(width))).alias("range_start"),
-        F.xxhash64(*columns, *(F.isnull(name) for name in columns)).alias("hash"),
-    )
-    pieces = [
-        F.sum(F.shiftrightunsigned("hash", shift).bitwiseAND(2**_PIECE_BITS - 1))
-        for shift in range(0, 64, _PIECE_BITS)
-    ]
-    fingerprint = F.concat_ws("-", *(F.hex(total) for total in (F.count("*"), *pieces)))
-    return hashed.groupBy("range_start").agg(F.count("*").alias("rows"), fingerprint.alias("fingerprint"))
+    start = (F.col(key) - F.pmod(key, F.lit(width))).alias("range_start")
+    ranges = rows.select(start, _row_hash(columns)).groupBy("range_start")
+    return ranges.agg(F.count("*").alias("rows"), _sum_of_hashes().alias("fingerprint"))
+
+
+def bag_fingerprint(rows: DataFrame) -> str:
+    """The fingerprint of a whole table's bag of rows."""
+    return rows.select(_row_hash(rows.columns)).agg(_sum_of_hashes()).first()[0]
 
 
 def compare_fingerprints(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -125,3 +122,16 @@ def compare_fingerprints(source: DataFrame, target: DataFrame) -> DataFrame:
         "target_fingerprint",
         "source_fingerprint IS DISTINCT FROM target_fingerprint AS differs",
     )
+
+
+def _row_hash(columns: Sequence[str]) -> Column:
+    # xxhash64 skips nulls, so it is also told where they are.
+    return F.xxhash64(*columns, *(F.isnull(name) for name in columns)).alias("hash")
+
+
+def _sum_of_hashes() -> Column:
+    pieces = [
+        F.sum(F.shiftrightunsigned("hash", shift).bitwiseAND(2**_PIECE_BITS - 1))
+        for shift in range(0, 64, _PIECE_BITS)
+    ]
+    return F.concat_ws("-", *(F.hex(total) for total in (F.count("*"), *pieces)))

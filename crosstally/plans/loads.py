@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -11,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import any_of, literal, month_of
-from crosstally.operators.bags import require_same_bag, side_by_side
+from crosstally.operators.bags import bag_fingerprint, require_same_bag, side_by_side
 from crosstally.operators.keyed import join_spread, latest_per_key, mark_latest, union_all
 from crosstally.operators.row_match import RowMatch, unmatched_rows
 from crosstally.plans.orders import LINE_COLUMNS, LINE_KEY, apply_status_rules
-from crosstally.session import in_parallel, materialize
+from crosstally.session import in_parallel, staged
 from crosstally.sources import schemas
-from crosstally.sources.stored import KeyedTable, VersionedTable
+from crosstally.sources.stored import KeyedTable, VersionedFolder, VersionedTable, id_ranges
 
 # Of several versions of a row the last loaded is current. The values only settle ties.
 LINE_RECENCY = ["loaded_at", "load_id", "net_value", "quantity", "material_id"]
@@ -112,18 +113,26 @@ class CurrentLines:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.table = KeyedTable(spark, f"{path}/current", schemas.LOADED_LINES, LINE_KEY)
-        counted = f"{schemas.LOADED_LINES}, copies bigint"
-        self.keyless = KeyedTable(spark, f"{path}/keyless", counted, _LOADED_LINE_COLUMNS)
+        self.table = KeyedTable(spark, f"{path}/current", schemas.LOADED_LINES, LINE_KEY, id_ranges("order_id"))
+        counted = f"delivery string, {schemas.LOADED_LINES}, copies bigint"
+        self._keyless = KeyedTable(spark, f"{path}/keyless", counted, ["delivery", *_LOADED_LINE_COLUMNS])
 
-    def merge(self, delivery: DataFrame) -> None:
-        """Insert new keys and replace outdated rows. Rows without a key go to ``keyless``, counted."""
-        keyless = delivery.where(f"NOT ({_HAS_KEY})").groupBy(_LOADED_LINE_COLUMNS)
-        in_parallel(
-            self.spark,
-            lambda: self.table.merge_latest(delivery.where(_HAS_KEY), LINE_RECENCY),
-            lambda: self.keyless.merge(keyless.agg(F.count("*").alias("copies"))),
-        )
+    def merge(self, delivery: DataFrame, delivery_id: str | None = None) -> None:
+        """Insert new keys and replace outdated rows. Rows without a key are set aside, once per delivery.
+
+        A delivery is known again by its ``delivery_id``, or without one by its rows.
+        """
+
+        def set_aside() -> None:
+            name = F.lit(delivery_id or bag_fingerprint(delivery)).alias("delivery")
+            keyless = delivery.where(f"NOT ({_HAS_KEY})").groupBy(_LOADED_LINE_COLUMNS)
+            self._keyless.merge(keyless.agg(name, F.count("*").alias("copies")))
+
+        in_parallel(self.spark, lambda: self.table.merge_latest(delivery.where(_HAS_KEY), LINE_RECENCY), set_aside)
+
+    def keyless(self) -> DataFrame:
+        """The rows that were set aside, each with its number of ``copies`` in all deliveries."""
+        return self._keyless.read().groupBy(_LOADED_LINE_COLUMNS).agg(F.sum("copies").alias("copies"))
 
 
 class IncrementalRevenue:
@@ -131,6 +140,9 @@ class IncrementalRevenue:
 
     An order adds to exactly one customer-month, so all measures, distinct orders included, can be
     corrected by taking the order's old contribution out and putting its new one in.
+
+    A delivery changes three tables. What it does to its orders is first committed to a journal in one step, and
+    each table takes a journal entry once. Whatever a stop leaves undone, the next call finishes before its own work.
     """
 
     _GROUP = ["customer_id", "revenue_month"]
@@ -138,44 +150,55 @@ class IncrementalRevenue:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.headers = KeyedTable(spark, f"{path}/headers", schemas.LOADED_HEADERS, ["order_id"])
-        self.lines = KeyedTable(spark, f"{path}/lines", schemas.LOADED_LINES, LINE_KEY)
+        by_order, by_month = id_ranges("order_id"), id_ranges("unix_date(revenue_month)", width=92)
+        self.headers = KeyedTable(spark, f"{path}/headers", schemas.LOADED_HEADERS, ["order_id"], by_order)
+        self.lines = KeyedTable(spark, f"{path}/lines", schemas.LOADED_LINES, LINE_KEY, by_order)
         rollup = f"{schemas.MONTHLY_REVENUE}, valued_items bigint"
-        self.revenue = KeyedTable(spark, f"{path}/revenue", rollup, self._GROUP)
+        self.revenue = KeyedTable(spark, f"{path}/revenue", rollup, self._GROUP, by_month)
+        self.journal = VersionedFolder(spark, f"{path}/journal")
 
     def read(self) -> DataFrame:
         return self.revenue.read().drop("valued_items")
 
-    def apply(self, delivery_id: str, headers: DataFrame, lines: DataFrame) -> None:
-        """Take in a delivery. After a stop, apply it again under the same id before any other."""
-        headers, lines = headers.where("order_id IS NOT NULL"), lines.where(_HAS_KEY)
-        if self.revenue.exists():
-            self._correct(delivery_id, headers, lines)
+    def apply(self, headers: DataFrame, lines: DataFrame) -> None:
+        """Take in a delivery. Rows that came before change nothing, so it may be sent again at any time."""
+        self.catch_up()
+        self.journal.commit(partial(self._enter, headers.where("order_id IS NOT NULL"), lines.where(_HAS_KEY)))
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Bring the tables up to the newest journal entry."""
+        if not self.journal.exists():
+            return
+        entry = self.journal.location()
+        label = entry.rpartition("/")[2]
+        if all(table.labelled(label) for table in (self.revenue, self.headers, self.lines)):
             return
+        headers, lines = (self.spark.read.parquet(f"{entry}/{name}") for name in ("headers", "lines"))
         in_parallel(
             self.spark,
-            lambda: self.headers.merge_latest(headers, HEADER_RECENCY),
-            lambda: self.lines.merge_latest(lines, LINE_RECENCY),
+            lambda: self._correct(self._contributions(_signed(headers), _signed(lines)), label),
+            lambda: self.headers.merge(_changed(headers), label=label),
+            lambda: self.lines.merge(_changed(lines), label=label),
         )
-        current = (table.read().withColumn("sign", F.lit(1)) for table in (self.headers, self.lines))
-        self._store(self._contributions(*current), delivery_id)
 
-    def _correct(self, delivery_id: str, headers: DataFrame, lines: DataFrame) -> None:
-        orders = materialize(headers.select("order_id").union(lines.select("order_id")).distinct(), "orders")
-        header_versions, line_versions = in_parallel(
-            self.spark,
-            lambda: _before_and_after(self.headers, orders, headers, HEADER_RECENCY),
-            lambda: _before_and_after(self.lines, orders, lines, LINE_RECENCY),
-        )
-        # A correction rests on the rows as they were, so it is made before they change, and once per id.
-        corrections = materialize(self._contributions(_signed(header_versions), _signed(line_versions)), "corrections")
-        stored = self.revenue.look_up(corrections.select(self._GROUP))
-        self._store(self._added_up(stored.unionByName(corrections)), delivery_id)
-        in_parallel(
-            self.spark,
-            lambda: self.headers.merge(_changed(header_versions)),
-            lambda: self.lines.merge(_changed(line_versions)),
-        )
+    def _enter(self, headers: DataFrame, lines: DataFrame, entry: str) -> None:
+        with staged(headers.select("order_id").union(lines.select("order_id")).distinct(), "orders") as orders:
+
+            def write(name: str, table: KeyedTable, delivered: DataFrame, recency: Sequence[str]) -> None:
+                _before_and_after(table, orders, delivered, recency).write.parquet(f"{entry}/{name}")
+
+            in_parallel(
+                self.spark,
+                partial(write, "headers", self.headers, headers, HEADER_RECENCY),
+                partial(write, "lines", self.lines, lines, LINE_RECENCY),
+            )
+
+    def _correct(self, differences: DataFrame, label: str) -> None:
+        with staged(differences.where(any_of(F.col(it) != 0 for it in self._MEASURES)), "corrections") as corrections:
+            groups = self._added_up(self.revenue.look_up(corrections.select(self._GROUP)).unionByName(corrections))
+            valued = groups.withColumn("total_net_value", F.expr("IF(valued_items > 0, total_net_value, NULL)"))
+            self.revenue.merge(valued, delete=F.col("item_count") == 0, label=label)
 
     def _contributions(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
         """The measures per group. Headers and lines pair up by ``sign``, and count with it."""
@@ -191,17 +214,13 @@ class IncrementalRevenue:
     def _added_up(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self._GROUP).agg(*(F.sum(name).alias(name) for name in self._MEASURES))
 
-    def _store(self, groups: DataFrame, delivery_id: str) -> None:
-        valued = groups.withColumn("total_net_value", F.expr("IF(valued_items > 0, total_net_value, NULL)"))
-        self.revenue.merge(valued, delete=F.col("item_count") == 0, label=delivery_id)
-
 
 def _before_and_after(table: KeyedTable, orders: DataFrame, delivered: DataFrame, recency: Sequence[str]) -> DataFrame:
     """Per key of the given orders, the values that are current ``before`` and ``after`` a delivery."""
     versions = union_all([table.look_up(orders).withColumn("is_stored", F.lit(True)), delivered])
     values = F.struct(*recency)
     both = F.max(F.when(F.col("is_stored"), values)).alias("before"), F.max(values).alias("after")
-    return materialize(versions.groupBy(table.keys).agg(*both), "versions")
+    return versions.groupBy(table.keys).agg(*both)
 
 
 def _signed(versions: DataFrame) -> DataFrame:

@@ -67,8 +67,9 @@ WHERE load_id IS NULL OR customer_id_differs OR order_date_differs OR status_dif
 def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per order line, after merging two deliveries into a stored table."""
     current = loads.CurrentLines(spark, scratch_folder(spark, "current-lines"))
-    for delivery in loads.deliveries(ParquetTables(spark, data_dir)["loaded_vbap"], _DELIVERY_STARTS):
-        current.merge(delivery)
+    lines = ParquetTables(spark, data_dir)["loaded_vbap"]
+    for number, delivery in enumerate(loads.deliveries(lines, _DELIVERY_STARTS)):
+        current.merge(delivery, f"delivery {number}")
     return current.table.read()
 
 
@@ -83,8 +84,8 @@ def incremental_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame
     tables = ParquetTables(spark, data_dir)
     revenue = loads.IncrementalRevenue(spark, scratch_folder(spark, "revenue"))
     headers, lines = (loads.deliveries(tables[name], _DELIVERY_STARTS) for name in ("loaded_vbak", "loaded_vbap"))
-    for number, delivery in enumerate(zip(headers, lines)):
-        revenue.apply(f"delivery {number}", *delivery)
+    for delivery in zip(headers, lines):
+        revenue.apply(*delivery)
     return revenue.read()
 
 

@@ -45,12 +45,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that the whole cluster shares")
-        shared = tempfile.gettempdir()
-    folder = Folder(spark, shared) / f"crosstally-{purpose}-{uuid.uuid4().hex}"
+    folder = _unused_folder(spark, purpose)
     folder.create_temporary()
     return folder.path
 
@@ -60,9 +55,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     The copy outlives any executor, and its size on disk tells Spark whether it can be broadcast.
     """
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _copy(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that the copies of a long-running job do not pile up."""
+    with _unused_folder(rows.sparkSession, purpose).for_a_while() as folder:
+        yield _copy(rows, folder.path)
 
 
 @contextmanager
@@ -99,3 +99,17 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _unused_folder(spark: SparkSession, purpose: str) -> Folder:
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that the whole cluster shares")
+        shared = tempfile.gettempdir()
+    return Folder(spark, shared) / f"crosstally-{purpose}-{uuid.uuid4().hex}"
+
+
+def _copy(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

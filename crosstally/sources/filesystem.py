@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -42,3 +44,35 @@ class Folder:
             raise FileExistsError(self.path)
         self.create()
         self._system.deleteOnExit(self._location)
+
+    @contextmanager
+    def for_a_while(self) -> Iterator[Folder]:
+        """Make a new folder, and remove it again at the end of the block."""
+        self.create_temporary()
+        try:
+            yield self
+        finally:
+            self._system.delete(self._location, True)
+            self._system.cancelDeleteOnExit(self._location)
+
+    def rename(self, target: Folder) -> None:
+        """Give the folder a name that is not taken yet."""
+        if target.exists() or not self._system.rename(self._location, target._location):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+
+    def write_note(self, name: str, text: str) -> None:
+        """Put a new, small text file into the folder."""
+        stream = self._system.create((self / name)._location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_note(self, name: str) -> str | None:
+        if not (self / name).exists():
+            return None
+        stream = self._system.open((self / name)._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()

@@ -90,11 +90,14 @@ class History:
         stored = self.read(days=days_in(rows) if days is None else days)
         self.append(join_spread(rows, stored.select(RESULT_KEY).distinct(), RESULT_KEY, "anti"))
 
+    def results_of(self, run: Run) -> DataFrame:
+        """The stored rows of one run. Its day and id both reach the scan."""
+        return self.read(days=[run.run_timestamp.date()]).where(F.col("run_id") == run.run_id)
+
     def record(self, run: Run, results: DataFrame) -> DataFrame:
         """Store the results of a run, unless an earlier attempt at it has, and give the run as stored."""
-        day = [run.run_timestamp.date()]
-        self.append_new(run.stamp(results), day)
-        return self.read(days=day).where(F.col("run_id") == run.run_id)
+        self.append(run.stamp(results).join(self.results_of(run), RESULT_KEY, "anti"))
+        return self.results_of(run)
 
     def start_over(self) -> None:
         self.generations.commit(lambda path: Folder(self.spark, path).create())

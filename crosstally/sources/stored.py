@@ -7,9 +7,10 @@ table as it was. Each table expects one writer at a time.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -17,16 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crosstally.functions.columns import literal
 from crosstally.operators.keyed import join_null_safe, latest_per_key, union_all
-from crosstally.session import materialize, no_rows
+from crosstally.session import no_rows, staged
 from crosstally.sources import schemas
 from crosstally.sources.filesystem import Folder
 
-# Commit markers are filed by the hundred and only the last two hundreds are listed, so a table that a
-# stream has written for years opens as fast as a new one.
-_REMEMBERED_COMMITS = 100
+# Commit markers are filed by the hundred, and the versions that still count are among the last two hundreds.
+# Only those are listed, so a table that a stream has written for years opens as fast as a new one.
+_MARKERS_PER_FOLDER = 100
 
 _VERSION_NAME = re.compile(r"\d{9}-(full|changes)-\w+-\w+")
+_RANGE, _LAYOUT_NOTE = "key_range", "_layout.json"
 
 
 class Version(NamedTuple):
@@ -42,6 +45,23 @@ class Version(NamedTuple):
         return "-".join(self)
 
 
+class Layout(NamedTuple):
+    """How a full version is divided: the expression that gives a key's range, and each range's folder."""
+
+    key_range: str | None
+    folders: dict[str, str]
+
+
+def id_ranges(column: str, width: int = 2**20, count: int = 1024) -> str:
+    """Runs of ``width`` ids, dealt round ``count`` ranges. A delivery of recent ids falls into few of them."""
+    return f"pmod(coalesce({column}, 0) DIV {width}, {count})"
+
+
+def hash_ranges(column: str, count: int = 16) -> str:
+    """Ranges for a key whose order says nothing about when it changes."""
+    return f"pmod(xxhash64({column}), {count})"
+
+
 def _digest(label: str | None) -> str:
     return hashlib.sha256(label.encode()).hexdigest()[:16] if label else "0"
 
@@ -58,9 +78,17 @@ class VersionedFolder:
         number = max((int(version.number) for version in self._versions()), default=0) + 1
         version = Version(f"{number:09d}", kind, _digest(label), uuid.uuid4().hex[:8])
         write(self._path(version))
-        (self.folder / "_committed" / f"{number // _REMEMBERED_COMMITS:07d}" / version.name).create()
+        if label:
+            (self.folder / "_labels" / version.label / version.name).create()
+        self._marker(version).create()
         return self._path(version)
 
+    def labelled(self, label: str | None) -> Version | None:
+        """The version that was committed under a label, however long ago."""
+        attempts = (self.folder / "_labels" / _digest(label)).names() if label else []
+        versions = (Version(*name.split("-")) for name in attempts)
+        return next((version for version in versions if self._marker(version).exists()), None)
+
     def exists(self) -> bool:
         return bool(self._versions())
 
@@ -87,6 +115,9 @@ class VersionedFolder:
         start = max((at for at, version in enumerate(versions) if version.kind == "full"), default=0)
         return versions[start:]
 
+    def _marker(self, version: Version) -> Folder:
+        return self.folder / "_committed" / f"{int(version.number) // _MARKERS_PER_FOLDER:07d}" / version.name
+
     def _path(self, version: Version) -> str:
         return (self.folder / version.name).path
 
@@ -110,53 +141,60 @@ class VersionedTable(VersionedFolder):
         return self.spark.read.load(path, "parquet", schema)
 
 
-class KeyedTable(VersionedTable):
+class KeyedTable(VersionedFolder):
     """A table whose rows are inserted, replaced and deleted by key, null keys included.
 
-    A merge writes only the rows that change. Reads lay these change sets over the last full version,
-    and every ``compact_after`` merges they are folded into a new one.
+    A merge writes only the rows that change. Reads lay these change sets over the last full version, and every
+    ``compact_after`` merges they are folded into a new one. With ``key_range``, an expression over the key such
+    as ``id_ranges`` gives, a full version has a folder per range and is sorted by key within its files. Look-ups
+    then open only the ranges that they ask for, and compaction rewrites only those that have changed.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        key_range: str | None = None,
+        compact_after: int = 16,
     ) -> None:
-        if not 0 < compact_after <= _REMEMBERED_COMMITS // 2:
-            raise ValueError(f"compact after 1 to {_REMEMBERED_COMMITS // 2} merges")
-        super().__init__(spark, path, schema)
+        if not 0 < compact_after <= _MARKERS_PER_FOLDER // 2:
+            raise ValueError(f"compact after 1 to {_MARKERS_PER_FOLDER // 2} merges")
+        super().__init__(spark, path)
+        self.schema = schema
         self.columns = schemas.names(schema)
         self.keys = list(keys)
+        self.key_range = key_range
         self.compact_after = compact_after
 
     def read(self) -> DataFrame:
         live = self._live()
         if not live:
             return no_rows(self.spark, self.schema)
-        base = self._load(self._path(live[0]), self.schema)
-        if len(live) == 1:
-            return base
-        changes = union_all(map(self._written, live[1:]))
-        untouched = join_null_safe(base, changes.select(self.keys), self.keys, "anti")
-        return untouched.unionByName(self._resolved(changes, len(live) - 1))
+        return self._overlaid(self._load(self._layout(live[0]).folders.values()), live[1:])
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, which holds some or all of the key columns.
-
-        The table is scanned, but not shuffled if Spark can tell from its files that ``wanted`` is small.
-        """
+        """The current rows that match a row of ``wanted``, which holds the key columns or the leading ones."""
         live = self._live()
         if not live:
             return no_rows(self.spark, self.schema)
-        found = join_null_safe(union_all(map(self._written, live)), wanted.distinct(), wanted.columns, "semi")
-        return self._resolved(found, len(live))
+        layout = self._layout(live[0])
+        ranges, near = self._reach(layout, wanted) if len(layout.folders) > 1 else (layout.folders, F.lit(True))
+        base = self._load(folder for name, folder in layout.folders.items() if name in ranges)
+        stored = union_all([_as_changes(base), *map(self._written, live[1:])]).where(near)
+        return self._resolved(join_null_safe(stored, wanted.distinct(), wanted.columns, "semi"), len(live))
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        self.commit(partial(self._write_full, rows, {}), label=label)
 
-    def merge(self, rows: DataFrame, delete: Column | None = None, label: str | None = None) -> DataFrame:
+    def merge(self, rows: DataFrame, delete: Column | None = None, label: str | None = None) -> None:
         """Upsert ``rows``, one per key; those for which ``delete`` holds remove their key instead.
 
-        Returns what was written, with ``_deleted``. If one of the last hundred commits had this
-        ``label``, nothing is written and that one's rows are returned, which makes a replay harmless.
+        If an earlier merge had this ``label``, nothing is written, which makes a replay harmless.
         """
-        if earlier := self._labelled(label):
-            return self._written(earlier)
+        if self.labelled(label):
+            return
         marked = rows.withColumn("_deleted", F.lit(False) if delete is None else delete.eqNullSafe(True))
         typed = marked.selectExpr(*schemas.casts(self.schema), "_deleted")
         live = self._live()
@@ -165,8 +203,7 @@ class KeyedTable(VersionedTable):
         if live:
             self.commit(typed.write.parquet, "changes", label)
         else:
-            self.commit(typed.where("NOT _deleted").drop("_deleted").write.parquet, "full", label)
-        return self._written(self._versions()[-1])
+            self.replace(typed.where("NOT _deleted").drop("_deleted"), label)
 
     def merge_latest(self, rows: DataFrame, order_by: Sequence[str]) -> None:
         """Keep, per key, the greatest by ``order_by`` of the stored row and the offered ones.
@@ -174,29 +211,82 @@ class KeyedTable(VersionedTable):
         The outcome does not depend on the order of deliveries, nor on a delivery coming twice.
         """
         order = [*order_by, *(name for name in self.columns if name not in {*self.keys, *order_by})]
-        keys = materialize(rows.select(self.keys), "keys") if self.exists() else rows.select(self.keys)
-        stored = self.look_up(keys).withColumn("_stored", F.lit(True))
         offered = rows.select(self.columns).withColumn("_stored", F.lit(False))
-        winners = latest_per_key(stored.unionByName(offered), self.keys, [*order, "_stored"])
-        self.merge(winners.where("NOT _stored"))
+        if not self.exists():
+            self.merge(latest_per_key(offered, self.keys, order))
+            return
+        with staged(rows.select(self.keys), "keys") as keys:
+            stored = self.look_up(keys).withColumn("_stored", F.lit(True))
+            winners = latest_per_key(stored.unionByName(offered), self.keys, [*order, "_stored"])
+            self.merge(winners.where("NOT _stored"))
 
     def compact(self) -> None:
-        self.replace(self.read())
-
-    def _labelled(self, label: str | None) -> Version | None:
-        return next((it for it in self._versions() if it.label == _digest(label)), None) if label else None
+        """Fold the change sets into the ranges that they touch. The other ranges keep their files."""
+        live = self._live()
+        if len(live) < 2:
+            return
+        layout, kept = self._layout(live[0]), {}
+        if self.key_range and layout.key_range == self.key_range:
+            touched, _ = self._reach(layout, union_all(map(self._written, live[1:])))
+            kept = {name: folder for name, folder in layout.folders.items() if name not in touched}
+        base = self._load(folder for name, folder in layout.folders.items() if name not in kept)
+        self.commit(partial(self._write_full, self._overlaid(base, live[1:]), kept))
 
-    def _written(self, version: Version) -> DataFrame:
-        number = f"{int(version.number)} AS _version"
-        if version.kind == "full":
-            return self._load(self._path(version), self.schema).selectExpr("*", "false AS _deleted", number)
-        return self._load(self._path(version), f"{self.schema}, _deleted boolean").selectExpr("*", number)
+    def expired(self) -> list[str]:
+        """Of an old version that still holds a current range, only its other ranges are listed."""
+        current = {(self.folder / it).path for base in self._live()[:1] for it in self._layout(base).folders.values()}
+        holders = {path.rpartition("/")[0] for path in current}
+        old = super().expired()
+        ranges = [f"{path}/{name}" for path in old if path in holders for name in self._ranges_in(path)]
+        return [path for path in old + ranges if path not in holders | current]
+
+    def _write_full(self, rows: DataFrame, kept: dict[str, str], path: str) -> None:
+        if self.key_range is None:
+            rows.write.parquet(path)
+            return
+        ranged = rows.withColumn(_RANGE, F.expr(self.key_range)).hint("rebalance", _RANGE)
+        ranged.sortWithinPartitions(_RANGE, *self.keys).write.parquet(path, partitionBy=_RANGE)
+        written = {name: f"{path.rpartition('/')[2]}/{name}" for name in self._ranges_in(path)}
+        Folder(self.spark, path).write_note(_LAYOUT_NOTE, json.dumps(Layout(self.key_range, kept | written)))
+
+    def _ranges_in(self, path: str) -> list[str]:
+        return [name for name in Folder(self.spark, path).names() if name.startswith(f"{_RANGE}=")]
+
+    def _layout(self, base: Version) -> Layout:
+        note = (self.folder / base.name).read_note(_LAYOUT_NOTE)
+        return Layout(*json.loads(note)) if note else Layout(None, {"": base.name})
+
+    def _reach(self, layout: Layout, rows: DataFrame) -> tuple[set[str], Column]:
+        """The ranges that rows fall into, and bounds on their leading key by which Parquet skips row groups."""
+        leading = F.col(self.keys[0])
+        numbers, low, high = rows.agg(F.collect_set(F.expr(layout.key_range)), F.min(leading), F.max(leading)).first()
+        near = leading.isNull() | leading.between(literal(low), literal(high))
+        return {f"{_RANGE}={number}" for number in numbers}, near
+
+    def _load(self, folders: Iterable[str]) -> DataFrame:
+        paths = [(self.folder / folder).path for folder in folders]
+        return self.spark.read.load(paths, "parquet", self.schema) if paths else no_rows(self.spark, self.schema)
+
+    def _written(self, changes: Version) -> DataFrame:
+        rows = self.spark.read.load(self._path(changes), "parquet", f"{self.schema}, _deleted boolean")
+        return rows.withColumn("_version", F.lit(int(changes.number)))
+
+    def _overlaid(self, base: DataFrame, change_sets: Sequence[Version]) -> DataFrame:
+        if not change_sets:
+            return base
+        changes = union_all(map(self._written, change_sets))
+        untouched = join_null_safe(base, changes.select(self.keys), self.keys, "anti")
+        return untouched.unionByName(self._resolved(changes, len(change_sets)))
 
     def _resolved(self, written: DataFrame, versions: int) -> DataFrame:
         newest = latest_per_key(written, self.keys, ["_version"]) if versions > 1 else written
         return newest.where("NOT _deleted").select(self.columns)
 
 
+def _as_changes(base: DataFrame) -> DataFrame:
+    return base.selectExpr("*", "false AS _deleted", "0 AS _version")
+
+
 class AppendOnlyTable:
     """A plain Parquet folder that only grows. Columns that older files lack read as null."""
 

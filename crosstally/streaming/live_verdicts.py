@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crosstally.operators.keyed import latest_per_key
+from crosstally.operators.keyed import latest_per_key, union_all
 from crosstally.plans import verdicts
 from crosstally.plans.triage import run_environments
 from crosstally.policy import Policies
-from crosstally.session import cached, in_parallel, materialize
+from crosstally.session import in_parallel, materialize, staged
 from crosstally.sources import schemas
+from crosstally.sources.history import History
 from crosstally.sources.stored import KeyedTable
 from crosstally.streaming.batches import for_each_batch
 
@@ -25,10 +26,14 @@ _QUARANTINE = f"{schemas.REPLIES}, problem string"
 
 
 class LiveVerdicts:
-    """Keeps ``current``, each run's newest valid reply after the confidence gate, and ``quarantine``."""
+    """Keeps ``current``, each run's newest valid reply after the confidence gate, and ``quarantine``.
 
-    def __init__(self, history: DataFrame, policies: Policies, path: str) -> None:
-        self.spark = history.sparkSession
+    A ``history`` that is a DataFrame is read once per start. A ``History`` is read anew for every batch, so a
+    job that keeps running knows the runs stored since.
+    """
+
+    def __init__(self, history: DataFrame | History, policies: Policies, path: str) -> None:
+        self.spark = history.spark if isinstance(history, History) else history.sparkSession
         self.history = history
         self.policies = policies
         self.path = path
@@ -36,38 +41,32 @@ class LiveVerdicts:
         self.quarantine = KeyedTable(self.spark, f"{path}/quarantine", _QUARANTINE, ["reply_id"])
 
     def start(self, replies: DataFrame, every: str | None = None) -> StreamingQuery:
-        """A run's valid replies compete in one row of state; each invalid reply has a row to itself.
-
-        The history is read once per start.
-        """
-        parsed = verdicts.parse_answers(replies, "reply_json").selectExpr(
-            "run_id",
-            *verdicts.REPLY_RECENCY,
-            "classification AS raw_classification",
-            "confidence",
-            "problem",
-            "IF(problem IS NULL, NULL, reply_id) AS invalid_id",
-            "IF(problem IS NULL, NULL, reply_json) AS reply_json",
+        """A run's valid replies compete in one row of state. Invalid ones pass by the state."""
+        parsed = verdicts.parse_answers(replies, "reply_json")
+        valid = parsed.where("problem IS NULL").selectExpr(
+            "run_id", *verdicts.REPLY_RECENCY, "classification AS raw_classification", "confidence"
         )
-        newest = latest_per_key(parsed, ["run_id", "invalid_id"], verdicts.REPLY_RECENCY)
-        environments = materialize(run_environments(self.history), "run-environments")
-        return for_each_batch(newest, partial(self._store, environments), self.path, every, "update")
+        invalid = parsed.where("problem IS NOT NULL").select(self.quarantine.columns)
+        both = union_all([latest_per_key(valid, ["run_id"], verdicts.REPLY_RECENCY), invalid])
+        is_fixed = isinstance(self.history, DataFrame)
+        environments = materialize(run_environments(self.history), "run-environments") if is_fixed else None
+        return for_each_batch(both, partial(self._store, environments), self.path, every, "update")
 
-    def _store(self, environments: DataFrame, updated: DataFrame, label: str) -> None:
+    def _store(self, environments: DataFrame | None, updated: DataFrame, label: str) -> None:
         """The rows are whole new values, so storing them again after a replay changes nothing."""
-        # Filling the cache first updates the state just once, and tells Spark how large the batch is.
-        with cached(updated.repartition("run_id")) as rows:
-            rows.count()
+        # Writing the batch out first updates the state just once, and tells Spark how large the batch is.
+        with staged(updated.distinct(), "replies") as rows:
             in_parallel(
                 self.spark,
                 lambda: self.current.merge(self._gated(rows.where("problem IS NULL"), environments)),
                 lambda: self.quarantine.merge(rows.where("problem IS NOT NULL")),
             )
 
-    def _gated(self, valid: DataFrame, environments: DataFrame) -> DataFrame:
+    def _gated(self, valid: DataFrame, environments: DataFrame | None) -> DataFrame:
         threshold = self.policies.of("environment")["confidence_threshold"]
         gated = F.when(verdicts.fails_confidence_gate(threshold), "needs_review").when(
             threshold.isNotNull(), F.col("raw_classification")
         )
-        needed = environments.join(valid, "run_id", "semi")
+        runs = self.history.read() if environments is None else environments
+        needed = run_environments(runs.join(valid, "run_id", "semi"))
         return needed.join(valid, "run_id", "right").withColumn("gated_classification", gated)

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crosstally.operators.keyed import join_spread, union_all
 from crosstally.plans.incidents import ORDER, SERIES
-from crosstally.sources.stored import KeyedTable
+from crosstally.session import cached
+from crosstally.sources.stored import KeyedTable, hash_ranges
 from crosstally.streaming.batches import for_each_batch
 
 _SERIES = "environment string, check_type string, table_pair string, metric string"
@@ -29,7 +30,7 @@ class OpenIncidents:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self.incidents = KeyedTable(spark, f"{path}/incidents", _OPEN, SERIES)
-        self._tails = KeyedTable(spark, f"{path}/tails", _TAILS, [*SERIES, *ORDER])
+        self._tails = KeyedTable(spark, f"{path}/tails", _TAILS, [*SERIES, *ORDER], hash_ranges("table_pair"))
 
     def start(self, results: DataFrame, every: str | None = None) -> StreamingQuery:
         return for_each_batch(scheduled_outcomes(results), self.absorb, self.path, every)
@@ -40,25 +41,27 @@ class OpenIncidents:
         position = F.struct(*ORDER)
         last_passes = known.where("NOT is_flag").groupBy(SERIES).agg(F.max(position).alias("last_pass"))
         distinct = known.groupBy(self._tails.columns).agg(F.expr("count(is_stored) > 0 AS is_stored"))
-        rows = (
+        tails = (
             join_spread(distinct, last_passes, SERIES, "left")
             .withColumn("is_past", (position < F.col("last_pass")).eqNullSafe(True))
             .where("is_stored OR NOT is_past")
         )
-        written = self._tails.merge(rows, delete=F.col("is_past"), label=label)
-        first_open = "min(IF(_deleted, NULL, struct(run_timestamp, run_id)))"
-        incidents = (
-            written.where("is_flag")
-            .groupBy(SERIES)
-            .agg(
-                F.expr(f"{first_open}.run_timestamp AS opened_at"),
-                F.expr(f"{first_open}.run_id AS first_run_id"),
-                F.expr("max(run_timestamp) AS last_flagged_at"),
-                F.expr("count_if(NOT _deleted) AS flagged_runs"),
-                F.expr("max(diff_pct) FILTER (WHERE NOT _deleted) AS peak_diff_pct"),
+        first_open = "min(IF(is_past, NULL, struct(run_timestamp, run_id)))"
+        with cached(tails) as rows:
+            incidents = (
+                rows.where("is_flag")
+                .groupBy(SERIES)
+                .agg(
+                    F.expr(f"{first_open}.run_timestamp AS opened_at"),
+                    F.expr(f"{first_open}.run_id AS first_run_id"),
+                    F.expr("max(run_timestamp) AS last_flagged_at"),
+                    F.expr("count_if(NOT is_past) AS flagged_runs"),
+                    F.expr("max(diff_pct) FILTER (WHERE NOT is_past) AS peak_diff_pct"),
+                )
             )
-        )
-        self.incidents.merge(incidents, delete=F.col("flagged_runs") == 0, label=label)
+            # The tails change last, so that a replay of an unfinished batch finds them as they were.
+            self.incidents.merge(incidents, delete=F.col("flagged_runs") == 0, label=label)
+            self._tails.merge(rows.where("is_past OR NOT is_stored"), delete=F.col("is_past"), label=label)
 
 
 def scheduled_outcomes(results: DataFrame) -> DataFrame:

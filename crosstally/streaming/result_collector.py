@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crosstally.sources.history import History, days_in
+from crosstally.operators.keyed import union_all
+from crosstally.session import staged
+from crosstally.sources.history import RESULT_KEY, History, days_in
 from crosstally.sources.stored import KeyedTable
 from crosstally.streaming.batches import for_each_batch
 
+_DAY = ["environment", "run_date"]
+_COUNTS = ["check_count", "flag_count", "run_count"]
 _DAILY = "environment string, run_date date, check_count bigint, flag_count bigint, run_count bigint, flag_rate double"
 
 
@@ -23,22 +27,33 @@ class ResultCollector:
     def __init__(self, history: History, path: str) -> None:
         self.history = history
         self.path = path
-        self.daily = KeyedTable(history.spark, f"{path}/daily", _DAILY, ["environment", "run_date"])
+        self.daily = KeyedTable(history.spark, f"{path}/daily", _DAILY, _DAY)
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         return for_each_batch(arrivals, self.absorb, self.path, every)
 
     def absorb(self, results: DataFrame, label: str) -> None:
-        days = days_in(results)
-        self.history.append_new(results.distinct(), days)
-        # The days are counted anew from the store, so a batch that is replayed half done comes out right.
-        figures = (
-            self.history.read(days=days)
-            .groupBy("environment", F.to_date("run_timestamp").alias("run_date"))
-            .agg(
-                F.expr("count(*) AS check_count"),
-                F.expr("count_if(status = 'flag') AS flag_count"),
-                F.expr("count(DISTINCT run_id) AS run_count"),
-            )
-        )
-        self.daily.merge(figures.selectExpr("*", "flag_count / check_count AS flag_rate"), label=label)
+        """The figures are added first and once per label. A replay then only appends what is still missing."""
+        if self.history.generations.exists() and not self.daily.exists():
+            self._add(_run_counts(self.history.read()), self.daily.read(), label=None)
+        stored = self.history.read(days=days_in(results)).join(results.select("run_id"), "run_id", "semi")
+        with staged(_dated(stored).select(*RESULT_KEY, *_DAY).distinct(), "known-results") as known:
+            new = results.distinct().join(known, RESULT_KEY, "anti")
+            known_runs = known.selectExpr("run_id", *_DAY, "true AS is_known").distinct()
+            runs = _run_counts(new).join(known_runs, ["run_id", *_DAY], "left")
+            counted = runs.withColumn("run_count", F.isnull("is_known").cast("int"))
+            self._add(counted, self.daily.look_up(_dated(results).select(_DAY)), label)
+            self.history.append(new)
+
+    def _add(self, counts: DataFrame, earlier: DataFrame, label: str | None) -> None:
+        days = union_all([counts, earlier]).groupBy(_DAY).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        self.daily.merge(days.selectExpr("*", "flag_count / check_count AS flag_rate"), label=label)
+
+
+def _dated(results: DataFrame) -> DataFrame:
+    return results.withColumn("run_date", F.to_date("run_timestamp"))
+
+
+def _run_counts(results: DataFrame) -> DataFrame:
+    counts = "count(*) AS check_count", "count_if(status = 'flag') AS flag_count", "1 AS run_count"
+    return _dated(results).groupBy("run_id", *_DAY).agg(*map(F.expr, counts))

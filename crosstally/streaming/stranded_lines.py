@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosstally.operators.keyed import join_spread, union_all
-from crosstally.session import cached
-from crosstally.sources.stored import KeyedTable
+from crosstally.session import staged
+from crosstally.sources.stored import KeyedTable, id_ranges
 from crosstally.streaming.batches import for_each_batch
 
 _SEEN = "order_id bigint, line_at timestamp_ntz, lines bigint, header_at timestamp_ntz"
@@ -28,8 +28,8 @@ class StrandedLines:
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = timedelta(hours=1)) -> None:
         self.path = path
         self.patience = patience
-        self.stranded = KeyedTable(spark, f"{path}/stranded", _STRANDED, ["order_id"])
-        self._seen = KeyedTable(spark, f"{path}/seen", _SEEN, ["order_id", "line_at"])
+        self.stranded = KeyedTable(spark, f"{path}/stranded", _STRANDED, ["order_id"], id_ranges("order_id"))
+        self._seen = KeyedTable(spark, f"{path}/seen", _SEEN, ["order_id", "line_at"], id_ranges("order_id"))
 
     def start(self, headers: DataFrame, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         return for_each_batch(sightings(headers, lines), self.absorb, self.path, every)
@@ -37,24 +37,28 @@ class StrandedLines:
     def absorb(self, batch: DataFrame, label: str) -> None:
         stored = self._seen.look_up(batch.select("order_id")).withColumn("is_stored", F.lit(True))
         known = union_all([stored, batch]).groupBy("order_id", "line_at")
-        totals = "sum(lines) AS lines", "min(header_at) AS header_at", "count(is_stored) > 0 AS is_stored"
-        with cached(known.agg(*map(F.expr, totals))) as seen:
-            headers = seen.where("line_at IS NULL").select("order_id", "header_at")
+        totals = (
+            "sum(lines) AS lines",
+            "min(header_at) AS header_at",
+            "count(is_stored) > 0 AS is_stored",
+            "count(is_stored) < count(*) AS is_delivered",
+        )
+        with staged(known.agg(*map(F.expr, totals)), "sightings") as seen:
+            headers = seen.where("line_at IS NULL")
+            header_times = headers.select("order_id", "header_at")
             lines = (
-                join_spread(seen.where("line_at IS NOT NULL").drop("header_at"), headers, "order_id", "left")
+                join_spread(seen.where("line_at IS NOT NULL").drop("header_at"), header_times, "order_id", "left")
                 .withColumn("in_time", (F.col("header_at") <= F.col("line_at") + self.patience).eqNullSafe(True))
                 .where("is_stored OR NOT in_time")
             )
-            written = self._seen.merge(union_all([headers, lines]), delete=F.col("in_time"), label=label)
-        orders = (
-            written.where("line_at IS NOT NULL")
-            .groupBy("order_id", "header_at")
-            .agg(
-                F.expr("sum(lines) FILTER (WHERE NOT _deleted) AS stranded_rows"),
-                F.expr("min(line_at) FILTER (WHERE NOT _deleted) AS first_line_at"),
+            orders = lines.groupBy("order_id", "header_at").agg(
+                F.expr("sum(lines) FILTER (WHERE NOT in_time) AS stranded_rows"),
+                F.expr("min(line_at) FILTER (WHERE NOT in_time) AS first_line_at"),
             )
-        )
-        self.stranded.merge(orders, delete=F.isnull("stranded_rows"), label=label)
+            # The state changes last, so that a replay of an unfinished batch does not count its lines twice.
+            self.stranded.merge(orders, delete=F.isnull("stranded_rows"), label=label)
+            changed = union_all([headers, lines.drop("header_at")]).where("is_delivered OR in_time")
+            self._seen.merge(changed, delete=F.col("in_time"), label=label)
 
 
 def sightings(headers: DataFrame, lines: DataFrame) -> DataFrame:

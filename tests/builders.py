@@ -144,3 +144,7 @@ class Stop(Exception):
 
 def stop(*args, **kwargs):
     raise Stop
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -27,26 +27,43 @@ def test_current_lines_do_not_depend_on_the_order_of_deliveries(spark, tmp_path,
     for number in order:
         current.merge(lines_of(*deliveries[number]))
     assert bag(current.table.read()) == bag([line(1, value=None, load=2), line(2, value=6, load=1), line(3, load=3)])
-    assert bag(current.keyless.read()) == bag([(*line(None, load=1), 2), (*line(3, None, load=3), 1)])
+    assert bag(current.keyless()) == bag([(*line(None, load=1), 2), (*line(3, None, load=3), 1)])
 
 
-def test_corrections_withdraw_earlier_contributions_also_across_a_stop(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("cut", [0, 1, 3])
+def test_keyless_rows_are_counted_alike_wherever_deliveries_are_cut(spark, tmp_path, cut):
+    rows = [line(None, load=1), line(None, load=1), line(1, load=1), line(None, load=1)]
+    current = loads.CurrentLines(spark, tmp_path)
+    for delivery in (rows[:cut], rows[cut:], rows[:cut]):
+        current.merge(lines_of(*delivery))
+    for delivery_id in ("monday", "tuesday", "monday"):
+        current.merge(lines_of(rows[0]), delivery_id)
+    assert bag(current.keyless()) == bag([(*rows[0], 5)])
+
+
+@pytest.mark.parametrize(
+    "stopped, is_sent_again", [("journal", True), ("revenue", False), ("headers", True), ("lines", False)]
+)
+def test_corrections_withdraw_earlier_contributions_across_any_stop(
+    spark, tmp_path, monkeypatch, stopped, is_sent_again
+):
     revenue = loads.IncrementalRevenue(spark, tmp_path)
     placed = [header(n, customer=name, load=1) for n, name in enumerate(["moved", "cancels", "nulled", "calm"])]
-    revenue.apply("first", headers_of(*placed), lines_of(*(line(n, load=1) for n in range(5))))
+    revenue.apply(headers_of(*placed), lines_of(*(line(n, load=1) for n in range(5))))
     second = (
         headers_of(header(0, customer=None, load=2), header(1, "cancelled", load=2), header(4, customer=None, load=2)),
-        lines_of(line(0, 2, value=1, load=2), line(2, value=None, load=2), line(4, value=99, load=0)),
+        lines_of(line(0, 2, value=1, load=2), line(2, value=None, load=2), line(3, load=1), line(4, value=99, load=0)),
     )
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(revenue.lines, "merge", stop)
-        revenue.apply("second", *second)
-    assert "calm" not in {row.customer_id for row in spark.read.parquet(revenue.revenue.location()).collect()}
-    revenue.apply("second", *second)
-    revenue.apply("second, sent again", *second)
+        patch.setattr(getattr(revenue, stopped), "commit", stop)
+        revenue.apply(*second)
+    if is_sent_again:
+        revenue.apply(*second)
+    revenue.apply(headers_of(), lines_of(line(0, 3, value=100, load=3)))
     assert bag(revenue.read()) == bag(
-        [(None, MARCH, money(21), 2, 3), ("nulled", MARCH, None, 1, 1), ("calm", MARCH, money(10), 1, 1)]
+        [(None, MARCH, money(121), 2, 4), ("nulled", MARCH, None, 1, 1), ("calm", MARCH, money(10), 1, 1)]
     )
+    assert "calm" not in {row.customer_id for row in spark.read.parquet(f"{tmp_path}/revenue/*-changes-*").collect()}
 
 
 def test_every_loaded_line_is_clean_or_quarantined(tmp_path):
