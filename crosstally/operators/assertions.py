@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -87,11 +87,6 @@ def relationship(model: str, column: str, parent: str, parent_column: str) -> As
 
 def run_assertions(assertions: Sequence[Assertion], models: Tables) -> DataFrame:
     """One row per assertion, with its number of ``failures``. A model's row tests share one scan."""
-
-    def outcome(assertion: Assertion, failures: Column) -> Column:
-        names = assertion.model, assertion.test_name, assertion.column_name
-        return F.struct(*map(F.lit, names), failures)
-
     row_tests: dict[str, list[Assertion]] = {}
     tallies = []
     for assertion in assertions:
@@ -99,10 +94,18 @@ def run_assertions(assertions: Sequence[Assertion], models: Tables) -> DataFrame
             row_tests.setdefault(assertion.model, []).append(assertion)
         else:
             found = assertion.violations(models)
-            tallies.append(found.agg(F.array(outcome(assertion, row_count(found))).alias("outcomes")))
+            tallies.append(tally(found, {assertion: row_count(found)}))
     for model, tests in row_tests.items():
         table = models[model]
-        outcomes = [outcome(test, row_count(table, test.breaks())) for test in tests]
-        tallies.append(table.agg(F.array(*outcomes).alias("outcomes")))
-    listed = union_all(tallies).select(F.inline("outcomes")).toDF("model", "test_name", "column_name", "failures")
-    return listed.withColumn("passed", F.col("failures") == 0)
+        tallies.append(tally(table, {test: row_count(table, test.breaks()) for test in tests}))
+    return union_all(tallies)
+
+
+def tally(rows: DataFrame, failures: Mapping[Assertion, Column]) -> DataFrame:
+    """The outcomes of assertions whose failures are aggregates over the same rows."""
+    outcomes = [
+        F.struct(*map(F.lit, (assertion.model, assertion.test_name, assertion.column_name)), F.zeroifnull(count))
+        for assertion, count in failures.items()
+    ]
+    listed = rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return listed.toDF("model", "test_name", "column_name", "failures").withColumn("passed", F.col("failures") == 0)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import all_of
 from crosstally.functions.divergence import divergence_pct, status_of
-from crosstally.operators.filters import Filters, apply_filters, population
+from crosstally.operators.filters import Filters, apply_filters
 from crosstally.operators.keyed import union_all
-from crosstally.operators.measures import measure, row_count
+from crosstally.operators.measures import Metric, measure, row_count, subtotals
 from crosstally.operators.row_match import RowMatch, match_counts
 from crosstally.operators.sampling import pinned_sample
 from crosstally.policy import Policies, Policy, tolerance
@@ -51,32 +52,73 @@ class TablePair:
 
 
 def measure_aggregates(pairs: Sequence[TablePair], sources: Tables, targets: Tables) -> DataFrame:
-    """The counts and sums of both sides of every pair. A side that pairs share is scanned once."""
+    """The counts and sums of both sides of every pair."""
     if len({pair.label for pair in pairs}) != len(pairs):
         raise ValueError("two table pairs have the same label; tell them apart with a note")
-    sides = [
-        measure_side(population(sources, group[0].source, group[0].source_filters), "source", group)
-        for group in _grouped(pairs, lambda pair: (pair.source, pair.source_filters))
-    ] + [
-        measure_side(targets[group[0].target], "target", group)
-        for group in _grouped(pairs, lambda pair: pair.target)
-    ]
-    return pair_up(sides)
+    # Targets that are views of the same tables may offer to measure themselves together.
+    measure_targets = getattr(targets, "measure_together", partial(measure_sides, tables=targets, side="target"))
+    return pair_up([measure_sides(pairs, sources, "source"), measure_targets(pairs)])
+
+
+def measure_sides(pairs: Sequence[TablePair], tables: Tables, side: str) -> DataFrame:
+    """The counts and sums of the 'source' or the 'target' of pairs. A table is read once for all its filters."""
+
+    def filters_of(pair: TablePair) -> Filters:
+        return pair.source_filters if side == "source" else {}
+
+    def measured(group: Sequence[TablePair]) -> DataFrame:
+        filters = [filters_of(alike[0]) for alike in _grouped(group, filters_of)]
+        sums = [("sum", pair.name_on(side, name)) for pair in group for name in pair.sum_columns]
+        totals = subtotals(tables, getattr(group[0], side), filters, sums)
+        figures = [
+            (pair, totals.row_count(filters_of(pair)), partial(totals.measure, filters_of(pair), "sum"))
+            for pair in group
+        ]
+        return side_figures(totals.groups, side, figures)
+
+    return union_all(map(measured, _grouped(pairs, lambda pair: getattr(pair, side))))
 
 
 def measure_side(table: DataFrame, side: str, pairs: Sequence[TablePair]) -> DataFrame:
-    """The counts and sums of a table that is the 'source' or the 'target' of pairs; it may be a stream."""
+    """``measure_sides`` for one whole table, in a single aggregation; it may be a stream."""
+    return side_figures(table, side, [(pair, row_count(table), partial(measure, table, "sum")) for pair in pairs])
+
+
+def side_figures(
+    rows: DataFrame, side: str, figures: Iterable[tuple[TablePair, Column, Callable[[str], Column]]]
+) -> DataFrame:
+    """A row per pair and metric, given each pair with the aggregates over ``rows`` that count it and sum a column."""
     cells = []
-    for pair in pairs:
-        metrics = {"row_count": row_count(table).cast("double")}
-        metrics |= {f"sum_{name}": measure(table, "sum", pair.name_on(side, name)) for name in pair.sum_columns}
-        cells += [F.struct(F.lit(pair.label), F.lit(metric), value) for metric, value in metrics.items()]
-    measured = table.agg(F.array(*cells).alias("cells"))
+    for pair, count, total in figures:
+        metrics = {"row_count": count} | {f"sum_{name}": total(pair.name_on(side, name)) for name in pair.sum_columns}
+        cells += [F.struct(F.lit(pair.label), F.lit(metric), value.cast("double")) for metric, value in metrics.items()]
+    measured = rows.agg(F.array(*cells).alias("cells"))
     return measured.select(F.inline("cells")).toDF("table_pair", "metric", f"{side}_value")
 
 
+def compare_aggregates(
+    sources: Tables, targets: Tables, table: str, filters: Mapping[str, Filters], metrics: Sequence[Metric]
+) -> DataFrame:
+    """Per named filter, the row count and each metric of a table on both sides, and their ``diff_pct``.
+
+    Each side makes its lookups in its own tables. A side that is a database computes its own figures.
+    """
+
+    def measured(side: str, tables: Tables) -> DataFrame:
+        totals, cells = subtotals(tables, table, list(filters.values()), metrics), []
+        for name, declared in filters.items():
+            values = {"row_count": totals.row_count(declared).cast("double")}
+            values |= {"_".join(metric): totals.measure(declared, *metric) for metric in metrics}
+            cells += [F.struct(F.lit(name), F.lit(metric), value) for metric, value in values.items()]
+        listed = totals.groups.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+        return listed.toDF("filter_name", "metric", f"{side}_value")
+
+    both = measured("source", sources).join(measured("target", targets), ["filter_name", "metric"])
+    return both.withColumn("diff_pct", divergence_pct(F.col("source_value"), F.col("target_value")))
+
+
 def pair_up(sides: Iterable[DataFrame]) -> DataFrame:
-    """Results of ``measure_side`` as one row per pair and metric."""
+    """Results of ``measure_sides`` as one row per pair and metric."""
     return (
         union_all(sides)
         .groupBy(F.lit("aggregate").alias("check_type"), "table_pair", "metric")

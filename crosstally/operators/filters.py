@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
@@ -47,9 +48,39 @@ class Lookup:
     unique: bool = False
 
 
+class Comparison(NamedTuple):
+    column: str
+    symbol: str
+    value: object
+
+    def holds(self) -> Column:
+        return COMPARISONS[self.symbol](named(self.column), literal(self.value))
+
+
+def take_apart(filters: Filters) -> tuple[list[Comparison], dict[str, Lookup]]:
+    """A filter's comparisons, and its lookups by column. A faulty condition is refused."""
+    comparisons, lookups = [], {}
+    for column, rule in filters.items():
+        symbol, operand = _parts(rule)
+        if symbol == "in":
+            if not isinstance(operand, Lookup):
+                raise ValueError(f"'in' on {column!r} takes a Lookup, not {type(operand).__name__}")
+            lookups[column] = operand
+        elif symbol not in COMPARISONS:
+            raise ValueError(f"unknown operator {symbol!r} on {column!r}; use one of {', '.join(COMPARISONS)}")
+        elif not isinstance(operand, _VALUE_TYPES):
+            raise ValueError(f"{column!r} must be compared with a plain value, not {type(operand).__name__}")
+        else:
+            comparisons.append(Comparison(column, symbol, operand))
+    return comparisons, lookups
+
+
 def condition(filters: Filters) -> Column:
     """A filter without lookups as one predicate."""
-    return all_of(_compare(column, *_parts(rule)) for column, rule in filters.items())
+    comparisons, lookups = take_apart(filters)
+    if lookups:
+        raise ValueError(f"a lookup cannot be used here, as on {next(iter(lookups))!r}")
+    return all_of(comparison.holds() for comparison in comparisons)
 
 
 def population(tables: Tables, name: str, filters: Filters) -> DataFrame:
@@ -59,29 +90,22 @@ def population(tables: Tables, name: str, filters: Filters) -> DataFrame:
 
 def apply_filters(rows: DataFrame, filters: Filters, tables: Tables) -> DataFrame:
     """Comparisons reach the scan; lookups in ``tables`` become semi-joins."""
-    rules = {column: _parts(rule) for column, rule in filters.items()}
-    lookups = {column: operand for column, (symbol, operand) in rules.items() if symbol == "in"}
-    rows = rows.where(condition({column: rule for column, rule in rules.items() if column not in lookups}))
+    comparisons, lookups = take_apart(filters)
+    rows = rows.where(all_of(comparison.holds() for comparison in comparisons))
     for column, lookup in lookups.items():
-        if not isinstance(lookup, Lookup):
-            raise ValueError(f"'in' on {column!r} takes a Lookup, not {type(lookup).__name__}")
-        values = population(tables, lookup.table, lookup.filters).select(named(lookup.column).alias("_value"))
-        occurs = named(column) == named("_value")
-        rows = join_spread(rows, values if lookup.unique else values.distinct(), occurs, "semi")
+        rows = join_spread(rows, looked_up(lookup, tables, "_value"), named(column) == named("_value"), "semi")
     return rows
 
 
+def looked_up(lookup: Lookup, tables: Tables, name: str) -> DataFrame:
+    """The values of a lookup, each once, in a column of the given name."""
+    values = population(tables, lookup.table, lookup.filters).select(named(lookup.column).alias(name))
+    return values if lookup.unique else values.distinct()
+
+
 def _parts(rule: object) -> tuple[str, object]:
     if not isinstance(rule, tuple):
         return "=", rule
     if len(rule) != 2:
         raise ValueError(f"a condition is (operator, value), not {rule!r}")
     return rule
-
-
-def _compare(column: str, symbol: str, value: object) -> Column:
-    if symbol not in COMPARISONS:
-        raise ValueError(f"unknown operator {symbol!r} on {column!r}; use one of {', '.join(COMPARISONS)}")
-    if not isinstance(value, _VALUE_TYPES):
-        raise ValueError(f"{column!r} must be compared with a plain value, not {type(value).__name__}")
-    return COMPARISONS[symbol](named(column), literal(value))

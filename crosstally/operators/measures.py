@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import named
-from crosstally.operators.filters import Filters, condition
+from crosstally.functions.columns import all_of, named
+from crosstally.operators.filters import Filters, looked_up, take_apart
+from crosstally.sources.files import Tables
 
 AGGREGATES = ("count", "sum", "avg", "min", "max")
 
+# An aggregate and the column that it is taken of.
+Metric = tuple[str, str]
+
 # In a table that has this column, each row stands for that many equal rows. A join whose keys repeat on
 # both sides can so be measured without being multiplied out.
 COPIES = "_copies"
@@ -30,18 +36,60 @@ def measure(table: DataFrame, function: str, column: str, where: Column | None =
     Sums are taken in the column's own type and converted last, so that for money and integers they do
     not depend on how the rows are divided among tasks.
     """
-    if function not in AGGREGATES:
-        raise ValueError(f"unknown aggregate {function!r}; use one of {', '.join(AGGREGATES)}")
     value = named(column) if where is None else F.when(where, named(column))
-    if function == "count":
-        result = row_count(table, value.isNotNull())
-    elif function in ("min", "max"):
-        result = F.min(value) if function == "min" else F.max(value)
-    else:
-        result = F.sum(value * F.col(COPIES) if COPIES in table.columns else value).cast("double")
-        if function == "avg":
-            result = F.try_divide(result, row_count(table, value.isNotNull()))
-    return F.coalesce(result.cast("double"), F.lit(0.0))
+    return _figure(function, lambda part: _part(table, part, value))
+
+
+class Subtotals(NamedTuple):
+    """Groups of a table's rows, from which each of its ``filters`` can be measured.
+
+    ``groups`` has their number of ``rows``, ``passes_<i>`` for each filter and ``part_<j>`` for each of ``parts``.
+    """
+
+    groups: DataFrame
+    filters: Sequence[Filters]
+    parts: Sequence[Metric]
+
+    @classmethod
+    def of(cls, table: DataFrame, filters: Sequence[Filters], parts: Sequence[Metric], tables: Tables) -> Subtotals:
+        """One scan serves all filters. Rows are reduced to the values that are looked up before they are joined."""
+        keys, lookups, passes = {}, {}, {}
+        for number, (comparisons, own_lookups) in enumerate(map(take_apart, filters)):
+            tests = []
+            if comparisons:
+                keys[f"holds_{number}"] = all_of(comparison.holds() for comparison in comparisons)
+                tests.append(F.col(f"holds_{number}"))
+            for column, lookup in own_lookups.items():
+                key = f"key_{len(lookups)}"
+                keys[key], lookups[key] = named(column), lookup
+                tests.append(F.isnotnull(f"found_{key}"))
+            passes[f"passes_{number}"] = all_of(tests)
+        figures = [_part(table, part, named(column)).alias(f"part_{at}") for at, (part, column) in enumerate(parts)]
+        grouped = table.groupBy(*(value.alias(name) for name, value in keys.items()))
+        groups = grouped.agg(row_count(table).alias("rows"), *figures)
+        for key, lookup in lookups.items():
+            groups = groups.join(looked_up(lookup, tables, f"found_{key}"), F.expr(f"{key} = found_{key}"), "left")
+        return cls(groups.withColumns(passes), filters, parts)
+
+    def row_count(self, filters: Filters) -> Column:
+        """An aggregate over ``groups``: the number of rows that pass one of the filters."""
+        return F.expr(f"coalesce(sum(IF(passes_{self.filters.index(filters)}, rows, NULL)), 0)")
+
+    def measure(self, filters: Filters, function: str, column: str) -> Column:
+        """An aggregate over ``groups``: what ``measure`` gives for the rows that pass one of the filters."""
+
+        def combined(part: str) -> Column:
+            value = f"IF(passes_{self.filters.index(filters)}, part_{self.parts.index((part, column))}, NULL)"
+            return F.expr(f"{'sum' if part == 'count' else part}({value})")
+
+        return _figure(function, combined)
+
+
+def subtotals(tables: Tables, name: str, filters: Sequence[Filters], metrics: Iterable[Metric]) -> Subtotals:
+    """The subtotals of a named table. Tables that offer ``subtotals`` themselves, as a database does, are asked."""
+    if hasattr(tables, "subtotals"):
+        return tables.subtotals(name, filters, _parts_of(metrics))
+    return Subtotals.of(tables[name], filters, _parts_of(metrics), tables)
 
 
 def column_aggregates(
@@ -49,17 +97,50 @@ def column_aggregates(
     columns: Sequence[str],
     filters: Mapping[str, Filters],
     functions: Sequence[str] = AGGREGATES,
+    tables: Tables | None = None,
 ) -> DataFrame:
-    """One row per column and named filter, with the row count and each aggregate, all from one scan."""
-    conditions = {name: condition(declared) for name, declared in filters.items()}
+    """One row per column and named filter, with the row count and each aggregate, all from one scan.
+
+    Filters may have lookups in ``tables``.
+    """
+    parts = _parts_of(product(functions, columns))
+    totals = Subtotals.of(table, list(filters.values()), parts, {} if tables is None else tables)
     cells = [
         F.struct(
             F.lit(column).alias("column_name"),
             F.lit(name).alias("filter_name"),
-            row_count(table, where).alias("row_count"),
-            *(measure(table, function, column, where).alias(f"{function}_value") for function in functions),
+            totals.row_count(declared).alias("row_count"),
+            *(totals.measure(declared, function, column).alias(f"{function}_value") for function in functions),
         )
         for column in columns
-        for name, where in conditions.items()
+        for name, declared in filters.items()
     ]
-    return table.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    return totals.groups.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+
+
+def _parts_of(metrics: Iterable[Metric]) -> list[Metric]:
+    """What must be known of each group of rows. A mean does not add up, so it is kept as a sum and a count."""
+    parts = []
+    for function, column in metrics:
+        _require_aggregate(function)
+        parts += [(part, column) for part in (("sum", "count") if function == "avg" else (function,))]
+    return list(dict.fromkeys(parts))
+
+
+def _require_aggregate(function: str) -> None:
+    if function not in AGGREGATES:
+        raise ValueError(f"unknown aggregate {function!r}; use one of {', '.join(AGGREGATES)}")
+
+
+def _part(table: DataFrame, part: str, value: Column) -> Column:
+    if part == "count":
+        return row_count(table, value.isNotNull())
+    if part == "sum":
+        return F.sum(value * F.col(COPIES) if COPIES in table.columns else value)
+    return F.min(value) if part == "min" else F.max(value)
+
+
+def _figure(function: str, part: Callable[[str], Column]) -> Column:
+    _require_aggregate(function)
+    result = F.try_divide(part("sum").cast("double"), part("count")) if function == "avg" else part(function)
+    return F.coalesce(result.cast("double"), F.lit(0.0))

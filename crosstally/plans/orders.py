@@ -7,16 +7,16 @@ and applies the business rules, and serve gives prep the names that the business
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import month_of
 from crosstally.operators import assertions
-from crosstally.operators.checks import TablePair
+from crosstally.operators.checks import TablePair, measure_sides, side_figures
 from crosstally.operators.filters import Lookup
-from crosstally.operators.keyed import join_spread
+from crosstally.operators.keyed import join_spread, union_all
 from crosstally.operators.measures import COPIES
 from crosstally.operators.row_match import RowMatch
 from crosstally.sources import schemas
@@ -51,12 +51,16 @@ PREP = TablePair("vbap", "prep_sales_orders", NOT_CANCELLED, "excl. cancelled",
 SERVE = replace(PREP, target="serve_sales_orders", row_match=SERVED_LINE_MATCH)
 PAIRS = (LANDED_HEADERS, LANDED_LINES, PREP, SERVE)
 
+_UNIQUE_ORDER = assertions.unique("landing_vbak", "order_id")
+_UNIQUE_LINE = assertions.composite_key("landing_vbap", *LINE_KEY)
+_HAS_HEADER = assertions.relationship("landing_vbap", "order_id", "landing_vbak", "order_id")
+
 ASSERTIONS = (
     *(assertions.not_null("landing_vbak", column) for column in HEADER_COLUMNS),
-    assertions.unique("landing_vbak", "order_id"),
+    _UNIQUE_ORDER,
     *(assertions.not_null("landing_vbap", column) for column in LINE_COLUMNS),
-    assertions.composite_key("landing_vbap", *LINE_KEY),
-    assertions.relationship("landing_vbap", "order_id", "landing_vbak", "order_id"),
+    _UNIQUE_LINE,
+    _HAS_HEADER,
     assertions.not_null("prep_sales_orders", "order_id"),
     assertions.forbid("prep_sales_orders", "no_cancelled", {"status": "cancelled"}),
     assertions.not_null("serve_sales_orders", "sales_order_id"),
@@ -74,9 +78,7 @@ def land(rows: DataFrame, schema: str) -> DataFrame:
 
 def apply_status_rules(headers: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
     """Drop the headers whose status is null or excluded, and mark incomplete orders."""
-    status = F.col("status")
-    kept = headers.where(status.isNotNull() & ~status.isin(list(excluded)))
-    return kept.withColumn("is_incomplete", status == "incomplete")
+    return headers.where(_is_kept(excluded)).withColumn("is_incomplete", F.col("status") == "incomplete")
 
 
 def prep_sales_orders(headers: DataFrame, lines: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
@@ -85,17 +87,12 @@ def prep_sales_orders(headers: DataFrame, lines: DataFrame, excluded: Sequence[s
     return join_spread(lines, kept, "order_id").select(*kept.columns, "item_id", *LINE_VALUES)
 
 
-def counted_prep(
-    headers: DataFrame,
-    lines: DataFrame,
-    excluded: Sequence[str] = EXCLUDED_STATUSES,
-    header_columns: Sequence[str] = (),
-) -> DataFrame:
+def counted_prep(headers: DataFrame, lines: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
     """Prep for measuring: a line appears once, and ``COPIES`` tells how many headers it pairs with.
 
     Its size follows the lines, even when a faulty load repeats the header of a large order many times.
     """
-    kept = apply_status_rules(headers, excluded).groupBy("order_id", *header_columns)
+    kept = apply_status_rules(headers, excluded).groupBy("order_id")
     return join_spread(lines.select(LINE_COLUMNS), kept.agg(F.count("*").alias(COPIES)), "order_id")
 
 
@@ -124,20 +121,48 @@ def monthly_revenue(headers: DataFrame, lines: DataFrame, excluded: Sequence[str
     )
 
 
+@dataclass(frozen=True)
+class Layers:
+    """The models that ``PAIRS`` names, by name, over landed headers and lines and a stored serve table."""
+
+    headers: DataFrame
+    lines: DataFrame
+    served: DataFrame
+    excluded: Sequence[str]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name == "prep_sales_orders":
+            return counted_prep(self.headers, self.lines, self.excluded)
+        return {"landing_vbak": self.headers, "landing_vbap": self.lines, "serve_sales_orders": self.served}[name]
+
+    def measure_together(self, pairs: Sequence[TablePair]) -> DataFrame:
+        """The target side of pairs. Landing and prep share one pass that reduces headers and lines to orders."""
+        placed = self.headers.select("order_id", F.lit(1).alias("headers"), _reaches_prep(self.excluded).alias("kept"))
+        per_order = _added_up_by_order(placed, self.lines.selectExpr("order_id", "1 AS lines", "net_value"))
+
+        def landed(column: str) -> Column:
+            return F.zeroifnull(F.sum(column))
+
+        def in_prep(column: str) -> Column:
+            return F.zeroifnull(F.sum(F.col(column) * F.col("kept")))
+
+        known = [
+            (LANDED_HEADERS, landed("headers"), landed),
+            (LANDED_LINES, landed("lines"), landed),
+            (PREP, in_prep("lines"), in_prep),
+        ]
+        sides = []
+        if figures := [entry for entry in known if entry[0] in pairs]:
+            sides.append(side_figures(per_order, "target", figures))
+        if others := [pair for pair in pairs if pair not in (LANDED_HEADERS, LANDED_LINES, PREP)]:
+            sides.append(measure_sides(others, self, "target"))
+        return union_all(sides)
+
+
 def layers_to_check(
-    headers: DataFrame,
-    lines: DataFrame,
-    served: DataFrame,
-    excluded: Sequence[str] = EXCLUDED_STATUSES,
-    header_columns: Sequence[str] = (),
-) -> dict[str, DataFrame]:
-    """The models that ``PAIRS`` names, over loaded tables and a stored serve table."""
-    return {
-        "landing_vbak": land(headers, schemas.HEADERS),
-        "landing_vbap": land(lines, schemas.LINES),
-        "prep_sales_orders": counted_prep(headers, lines, excluded, header_columns),
-        "serve_sales_orders": served,
-    }
+    headers: DataFrame, lines: DataFrame, served: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES
+) -> Layers:
+    return Layers(land(headers, schemas.HEADERS), land(lines, schemas.LINES), served, excluded)
 
 
 def assert_layers(
@@ -147,6 +172,46 @@ def assert_layers(
     revenue: DataFrame,
     excluded: Sequence[str] = EXCLUDED_STATUSES,
 ) -> DataFrame:
-    """The outcome of each of ``ASSERTIONS``."""
-    models = layers_to_check(headers, lines, served, excluded, header_columns=["status"])
-    return assertions.run_assertions(ASSERTIONS, {**models, "serve_monthly_revenue": revenue})
+    """The outcome of each of ``ASSERTIONS``.
+
+    Those on landing and prep share one scan of each loaded table, which counts their failures by order. Prep's
+    are about header columns, so a header that breaks one fails once for each line of its order.
+    """
+    names = {test: f"breaks_{number}" for number, test in enumerate(ASSERTIONS) if test.breaks}
+    models = "landing_vbak", "landing_vbap", "prep_sales_orders"
+    on_headers, on_lines, on_prep = ([test for test in names if test.model == model] for model in models)
+    placed = land(headers, schemas.HEADERS).select(
+        "order_id",
+        F.lit(1).alias("headers"),
+        *(test.breaks().cast("int").alias(names[test]) for test in on_headers),
+        *((test.breaks().cast("int") * _reaches_prep(excluded)).alias(names[test]) for test in on_prep),
+    )
+    line_keys = land(lines, schemas.LINES).groupBy(LINE_KEY).agg(
+        F.expr("count(*) AS lines"),
+        F.expr("int(count(*) > 1) AS repeated_keys"),
+        *(F.count_if(test.breaks()).alias(names[test]) for test in on_lines),
+    )
+    failures = {
+        **{test: F.sum(names[test]) for test in on_headers + on_lines},
+        **{test: F.sum(F.col(names[test]) * F.col("lines")) for test in on_prep},
+        _UNIQUE_ORDER: F.expr("count_if(order_id IS NOT NULL AND headers > 1)"),
+        _UNIQUE_LINE: F.sum("repeated_keys"),
+        _HAS_HEADER: F.expr("sum(lines) FILTER (WHERE order_id IS NOT NULL AND headers IS NULL)"),
+    }
+    by_order = assertions.tally(_added_up_by_order(placed, line_keys.drop("item_id")), failures)
+    stored = {"serve_sales_orders": served, "serve_monthly_revenue": revenue}
+    return by_order.union(assertions.run_assertions([test for test in ASSERTIONS if test not in failures], stored))
+
+
+def _is_kept(excluded: Sequence[str]) -> Column:
+    return F.isnotnull("status") & ~F.col("status").isin(list(excluded))
+
+
+def _reaches_prep(excluded: Sequence[str]) -> Column:
+    """1 for a header that its order's lines pair with in prep, else 0."""
+    return (_is_kept(excluded) & F.isnotnull("order_id")).cast("int")
+
+
+def _added_up_by_order(*tables: DataFrame) -> DataFrame:
+    rows = union_all(tables)
+    return rows.groupBy("order_id").agg(*(F.sum(name).alias(name) for name in rows.columns if name != "order_id"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,7 @@ class Warehouse:
         self.path = path
         self.excluded_statuses = excluded_statuses
         self._loaded_elsewhere = loaded
+        self._has_views = False
         self._stored = {name: VersionedTable(spark, f"{path}/{name}", kinds) for name, kinds in _STORED.items()}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -68,7 +70,9 @@ class Warehouse:
             return table.replace(orders.land(source[name], table.schema))
 
         names = ["vbak", "vbap"]
-        return dict(zip(names, in_parallel(self.spark, *(partial(copy, name) for name in names))))
+        copies = in_parallel(self.spark, *(partial(copy, name) for name in names))
+        self._refresh_views()
+        return dict(zip(names, copies))
 
     def build(self) -> None:
         """Replace both serve tables."""
@@ -80,8 +84,9 @@ class Warehouse:
             partial(self._stored["serve_sales_orders"].replace, served),
             partial(self._stored["serve_monthly_revenue"].replace, revenue),
         )
+        self._refresh_views()
 
-    def layers_to_check(self) -> dict[str, DataFrame]:
+    def layers_to_check(self) -> orders.Layers:
         return orders.layers_to_check(*self._landing(), self["serve_sales_orders"], self.excluded_statuses)
 
     def run_assertions(self) -> DataFrame:
@@ -89,9 +94,15 @@ class Warehouse:
         return orders.assert_layers(*self._landing(), served, revenue, self.excluded_statuses)
 
     def register_views(self) -> None:
-        """Offer the models, as they are now, to Spark SQL under their names."""
-        for name in MODELS:
-            self[name].createOrReplaceTempView(name)
+        """Offer the models to Spark SQL under their names. The views follow this object's loads and builds."""
+        self._has_views = True
+        self._refresh_views()
+
+    def _refresh_views(self) -> None:
+        for name in MODELS if self._has_views else ():
+            # A model that has not been loaded or built yet gets its view once it is.
+            with suppress(FileNotFoundError):
+                self[name].createOrReplaceTempView(name)
 
     def _landing(self) -> tuple[DataFrame, DataFrame]:
         return self["landing_vbak"], self["landing_vbap"]

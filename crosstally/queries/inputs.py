@@ -23,7 +23,7 @@ EXPECTED_LINES = """expected AS (
     FROM vbak JOIN vbap USING (order_id) WHERE status <> 'cancelled')"""
 
 
-def layers_as_found(tables: Tables) -> dict[str, DataFrame]:
+def layers_as_found(tables: Tables) -> orders.Layers:
     """Landing and prep over what the loads delivered, and the serve table of an earlier build."""
     return orders.layers_to_check(tables["loaded_vbak"], tables["loaded_vbap"], tables["serve_snapshot"])
 

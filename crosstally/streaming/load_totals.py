@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crosstally.operators.checks import TablePair, judge, measure_side, pair_up
-from crosstally.operators.filters import population
+from crosstally.operators.checks import TablePair, judge, measure_side, measure_sides, pair_up
 from crosstally.policy import Policy
 from crosstally.session import pin
 from crosstally.sources.files import Tables
@@ -25,12 +24,18 @@ def reconcile_on_load(
     history: History,
     path: str,
     every: str | None = None,
+    refresh_source: bool = False,
 ) -> StreamingQuery:
     """Append one data-load run per batch, comparing all rows so far with the source.
 
-    The running count and sums are the whole state. The source is measured once per start.
+    The running count and sums are the whole state. The source is measured once per start, or with
+    ``refresh_source`` for every batch, which a source that grows while the job runs calls for.
     """
-    source_totals = pin(measure_side(population(source, pair.source, pair.source_filters), "source", [pair]))
+
+    def measure_source() -> DataFrame:
+        return pin(measure_sides([pair], source, "source"))
+
+    fixed_totals = None if refresh_source else measure_source()
     # A batch's timestamp is in the checkpoint, so a replayed batch is the same run and is stored once.
     so_far = measure_side(arrivals, "target", [pair]).withColumn("micros", F.unix_micros(F.current_timestamp()))
 
@@ -38,6 +43,7 @@ def reconcile_on_load(
         totals = pin(totals, history.spark)
         started = datetime(1970, 1, 1) + timedelta(microseconds=totals.first().micros)
         run = Run.of(policy.environment, "data_load", started, f"{path} {label}")
+        source_totals = measure_source() if refresh_source else fixed_totals
         history.record(run, judge(pair_up([source_totals, totals]), policy.as_column()))
 
     return for_each_batch(so_far, record, path, every, "complete")

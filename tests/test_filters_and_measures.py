@@ -100,3 +100,11 @@ def test_profile_breaks_ties_by_text_and_keeps_empty_tables():
     assert bag(column_profile({"full": full, "empty": table("n int")})) == bag(
         [("full", "n", 5, 1, 2, "10", 2), ("full", "note", 5, 5, 0, None, 0), ("empty", "n", 0, 0, 0, None, 0)]
     )
+
+
+def test_aggregates_take_lookups_in_which_repeated_and_null_keys_add_nothing():
+    tables = {"parents": table("k int, kind string", [(1, "a"), (1, "a"), (2, "b"), (None, "a")])}
+    rows = table("k int, v int", [(1, 10), (1, -4), (1, None), (2, 100), (3, 1000), (None, 7)])
+    of_kind_a = {"k": ("in", Lookup("parents", "k", {"kind": "a"}))}
+    found = column_aggregates(rows, ["v"], {"a": of_kind_a, "a, positive": {**of_kind_a, "v": (">", 0)}}, tables=tables)
+    assert bag(found) == bag([("v", "a", 3, 2, 6, 3, -4, 10), ("v", "a, positive", 1, 1, 10, 10, 10, 10)])

@@ -2,11 +2,14 @@
 
 import importlib
 import pkgutil
+import re
+from collections import Counter
 
 import pytest
 
 from crosstally import queries
-from crosstally.queries import warehouse
+from crosstally.queries import assertions, reconciliation, warehouse
+from tests.builders import plan_of, settings
 from tests.comparison import assert_matches_sql
 from tests.dense_tables import write_tables
 
@@ -32,7 +35,7 @@ def tables(request, data_dir, tmp_path_factory):
 def test_query_equals_its_sql(spark, tables, query, sql):
     result = query(spark, tables)
     assert_matches_sql(result, sql, tables)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
 
 
@@ -48,3 +51,20 @@ def test_declared_filter_reaches_the_scan(spark, data_dir, capsys):
     [pushed] = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
     for expected in ("EqualTo(order_status,completed)", "GreaterThan(net_value,100.00)", "LessThan(quantity,40)"):
         assert expected in pushed
+
+
+@pytest.mark.parametrize(
+    "query, scans",
+    [
+        (reconciliation.aggregate_checks, dict(vbak=2, vbap=1, loaded_vbak=1, loaded_vbap=1, serve_snapshot=1)),
+        # One scan of each loaded table serves the assertions, and the other builds the revenue table to test.
+        (assertions.warehouse_test_suite, dict(loaded_vbak=2, loaded_vbap=2, serve_snapshot=1)),
+    ],
+)
+def test_the_checks_after_a_load_share_their_scans(spark, data_dir, query, scans):
+    with settings({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(query(spark, data_dir))
+    assert Counter(re.findall(r"(\w+)\.parquet", plan)) == scans
+    for stage in plan.split("Exchange"):
+        before_scan, scans_lines, _ = stage.partition("vbap.parquet")
+        assert not scans_lines or "Aggregate" in before_scan

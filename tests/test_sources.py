@@ -8,18 +8,27 @@ from pyspark.sql import functions as F
 
 from crosstally import cli
 from crosstally.functions.columns import month_of
-from crosstally.operators.checks import TablePair, measure_side
+from crosstally.operators.checks import TablePair, compare_aggregates, measure_aggregates, measure_side
 from crosstally.operators.filters import Lookup, population
+from crosstally.operators.measures import AGGREGATES
 from crosstally.operators.profile import table_schemas
+from crosstally.plans import orders
 from crosstally.plans.warehouse import Warehouse
-from crosstally.session import scratch_folder
+from crosstally.session import scratch_folder, staged
 from crosstally.sources import schemas
 from crosstally.sources.csv_files import FOR_BI_TOOLS, LOSSLESS
-from crosstally.sources.database import DatabaseTables
+from crosstally.sources.database import DatabaseTables, InexactInDatabase
 from crosstally.sources.files import CatalogTables, read_lines
 from crosstally.sources.history import History, Run
-from crosstally.sources.stored import AppendOnlyTable, KeyedTable, VersionedFolder, VersionedTable
-from tests.builders import NOON, at, bag, header, line, result, settings, table
+from crosstally.sources.stored import (
+    AppendOnlyTable,
+    KeyedTable,
+    VersionedFolder,
+    VersionedTable,
+    hash_ranges,
+    id_ranges,
+)
+from tests.builders import DAY, NOON, Stop, at, bag, header, line, plan_of, result, settings, stop, table
 
 PAIRS = "k int, v string"
 
@@ -44,8 +53,9 @@ def test_versions_keep_their_order_over_many_commits(spark, tmp_path):
     assert [*versions.expired(), versions.location()] == paths
 
 
-def test_merges_follow_a_plain_dict_through_deletes_and_compactions(spark, tmp_path):
-    stored, expected = KeyedTable(spark, tmp_path, PAIRS, ["k"], compact_after=2), {}
+@pytest.mark.parametrize("key_range", [None, id_ranges("k", width=1)])
+def test_merges_follow_a_plain_dict_through_deletes_and_compactions(spark, tmp_path, key_range):
+    stored, expected = KeyedTable(spark, tmp_path, PAIRS, ["k"], key_range, compact_after=2), {}
     steps = [{1: "a", None: "n", 2: "gone"}, {1: "gone", 2: "b"}, {1: "c", None: None}, {None: "gone"}, {3: "d"}, {}]
     for step in steps:
         stored.merge(table(PAIRS, step.items()), delete=F.col("v") == "gone")
@@ -53,16 +63,46 @@ def test_merges_follow_a_plain_dict_through_deletes_and_compactions(spark, tmp_p
         assert bag(stored.read()) == bag(expected.items())
         wanted = [(key, value) for key, value in expected.items() if key in (1, None)]
         assert bag(stored.look_up(table("k int", [(1,), (1,), (None,)]))) == bag(wanted)
-    # Six merges and two compactions, of which the last compaction and the last merge are still needed.
+    # Six merges and two compactions, of which the last compaction and the last merge are still needed. With
+    # ranges, the first compaction keeps two of its three.
     assert len(stored.expired()) == 6
+    assert not [file for file in stored.read().inputFiles() for old in stored.expired() if f"{old}/" in file]
 
 
-def test_a_labelled_merge_happens_once(spark, tmp_path):
+def test_a_merge_of_one_key_opens_and_compacts_only_its_range(spark, tmp_path):
+    stored = KeyedTable(spark, tmp_path, PAIRS, ["k"], id_ranges("k", width=10), compact_after=1)
+    stored.merge(table(PAIRS, [(k, "a") for k in range(40)]))
+    others = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet") if file.parent.name != "key_range=2"}
+    # The damage is made up for this test: opening any of these files would fail.
+    for file in others:
+        file.write_bytes(b"unreadable")
+    for value in "bcd":
+        stored.merge_latest(table(PAIRS, [(25, value)]), ["v"])
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert len(others) == 3 and bag(stored.read()) == bag((k, "d" if k == 25 else "a") for k in range(40))
+
+
+def test_a_table_can_change_its_ranges(spark, tmp_path):
+    for number, key_range in enumerate([None, id_ranges("k", width=2), hash_ranges("k"), None]):
+        stored = KeyedTable(spark, tmp_path, PAIRS, ["k"], key_range)
+        stored.merge_latest(table(PAIRS, [(k, str(number)) for k in range(number, 6)] + [(0, "")]), ["v"])
+        stored.compact()
+    assert bag(stored.read()) == bag(zip(range(6), "012333"))
+
+
+def test_a_labelled_merge_happens_once_however_late_it_is_replayed(spark, tmp_path, monkeypatch):
     stored = KeyedTable(spark, tmp_path, PAIRS, ["k"])
-    stored.merge(table(PAIRS, [(1, "a")]), label="load/1")
-    stored.compact()
-    again = stored.merge(table(PAIRS, [(1, "b")]), label="load/1")
-    assert bag(stored.read()) == bag(again.select("k", "v")) == bag([(1, "a")])
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(stored, "_marker", stop)
+        stored.merge(table(PAIRS, [(1, "never committed")]), label="load/1")
+    stored.merge(table(PAIRS, [(1, "old")]), label="load/1")
+    assert bag(stored.read()) == bag([(1, "old")])
+    for _ in range(250):
+        stored.commit(lambda path: Path(path).mkdir())
+    stored.replace(table(PAIRS, [(1, "new")]))
+    stored.merge(table(PAIRS, [(1, "old")]), label="load/1")
+    assert bag(stored.read()) == bag([(1, "new")])
 
 
 def test_append_new_completes_a_partial_append(spark, tmp_path):
@@ -101,6 +141,22 @@ def test_a_scheduled_run_is_recorded_once(spark, tmp_path):
         Run.of("dev", "manual")
 
 
+def test_recording_a_run_reads_only_that_run(spark, tmp_path, monkeypatch):
+    history, run, plans = History(spark, tmp_path), Run.of("dev", "data_load", NOON), []
+    history.append(table(schemas.HISTORY, [result("other")]))
+    monkeypatch.setattr(history, "append", lambda rows: plans.append(plan_of(rows)))
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        history.record(run, table(schemas.CHECK, [result()]))
+    assert f"EqualTo(run_id,{run.run_id})" in plans[0]
+
+
+def test_a_staged_copy_is_gone_after_its_block(spark):
+    with staged(spark.range(3), "test") as copy:
+        files = [Path(name.removeprefix("file://")) for name in copy.inputFiles()]
+        assert copy.count() == 3 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_old_files_are_read_as_they_are_next_to_new_ones(spark, tmp_path):
     history = History(spark, tmp_path)
     old = table(f"{schemas.RUN}, {schemas.CHECK}", [result("old")]).withColumn("run_month", month_of("run_timestamp"))
@@ -145,6 +201,13 @@ def test_catalog_tables(spark):
     assert bag(listed) == bag([("pairs", 1, "k", "int"), ("pairs", 2, "v", "string")])
 
 
+def test_the_load_command_reads_a_catalog(spark, tmp_path):
+    table(schemas.HEADERS, [header(1)]).createOrReplaceGlobalTempView("vbak")
+    table(schemas.LINES, [line(1)]).createOrReplaceGlobalTempView("vbap")
+    assert cli.main(f"load --source catalog:global_temp --warehouse {tmp_path}".split(), spark) == 0
+    assert bag(Warehouse(spark, tmp_path)["landing_vbap"]) == bag([line(1)])
+
+
 def test_a_cluster_never_gets_a_machine_local_scratch_folder():
     context = SimpleNamespace(master="spark://head:7077", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -190,6 +253,54 @@ def test_through_a_catalog_the_database_does_the_counting(spark, database_url, c
     assert bag(measured.drop("table_pair")) == bag([("row_count", 7), ("sum_quantity", 7)])
 
 
+def _as_copies(database):
+    return {name: table(schemas.BY_TABLE[name], database[name].collect()) for name in ("vbak", "vbap")}
+
+
+def _with_headers(**filters):
+    return {"order_id": ("in", Lookup("vbak", "order_id", filters))}
+
+
+def test_a_database_sends_figures_that_equal_those_of_its_rows(spark, database_url, monkeypatch):
+    database = DatabaseTables(spark, database_url, case_sensitive=True)
+    copies = _as_copies(database)
+    monkeypatch.setattr(DatabaseTables, "__getitem__", stop)
+    with_lines = ("in", Lookup("vbap", "order_id", {"ORDER_ID": (">=", 1.5)}))
+    cases = {
+        "all": ({}, 7),
+        "live": (_with_headers(status=("!=", "cancelled")), 4),
+        "padded": (_with_headers(status="cancelled "), 1),
+        "nested": (_with_headers(order_id=with_lines, order_date=("<=", DAY)), 3),
+        "null": ({"quantity": None}, 0),
+        "wildcard": (_with_headers(status="c%"), 0),
+        # The attack is made up for this test.
+        "attack": (_with_headers(status="x' OR '1' = '1"), 0),
+    }
+    metrics = [("sum", "order_id"), *((function, "net_value") for function in AGGREGATES)]
+    found = compare_aggregates(database, copies, "vbap", {name: case[0] for name, case in cases.items()}, metrics)
+    assert all(row.source_value == row.target_value for row in found.collect())
+    counts = found.where("metric = 'row_count'").select("filter_name", "source_value")
+    assert dict(counts.collect()) == {name: case[1] for name, case in cases.items()}
+
+    served = orders.serve_sales_orders(orders.prep_sales_orders(*copies.values()))
+    checks = measure_aggregates(orders.PAIRS, database, orders.layers_to_check(*copies.values(), served)).collect()
+    assert len(checks) == 7 and all(row.source_value == row.target_value for row in checks)
+
+
+def test_text_that_a_database_may_compare_inexactly_is_compared_by_spark(spark, database_url):
+    database, filters = DatabaseTables(spark, database_url), {"padded": _with_headers(status="cancelled ")}
+    with pytest.warns(InexactInDatabase):
+        found = compare_aggregates(database, _as_copies(database), "vbap", filters, [])
+    assert bag(found) == bag([("padded", "row_count", 1, 1, 0)])
+
+
+@pytest.mark.parametrize("filters, function", [({"quantity": ("like", 1)}, "sum"), ({"x": 1}, "sum"), ({}, "median")])
+def test_a_database_is_never_sent_an_unknown_operator_column_or_aggregate(spark, database_url, filters, function):
+    database = DatabaseTables(spark, database_url)
+    with pytest.raises(ValueError):
+        compare_aggregates(database, database, "vbap", {"faulty": filters}, [(function, "quantity")])
+
+
 def test_the_load_command_reads_a_database(spark, database_url, tmp_path):
     (tmp_path / "options").write_text("fetchsize=2\n")
     command = f"load --source {database_url} --jdbc-options {tmp_path}/options --warehouse {tmp_path}/warehouse"

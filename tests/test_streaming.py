@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,9 +15,9 @@ from crosstally.sources.files import read_arrivals
 from crosstally.sources.history import History
 from crosstally.streaming.live_verdicts import LiveVerdicts
 from crosstally.streaming.load_totals import reconcile_on_load
-from crosstally.streaming.open_incidents import OpenIncidents
+from crosstally.streaming.open_incidents import OpenIncidents, scheduled_outcomes
 from crosstally.streaming.result_collector import ResultCollector
-from crosstally.streaming.stranded_lines import StrandedLines
+from crosstally.streaming.stranded_lines import StrandedLines, sightings
 from tests.builders import DAY, DEV, POLICIES, answer, arrow, at, bag, header, line, result, stop, table
 
 
@@ -33,6 +34,22 @@ class Inbox:
         file.rename(self.folder / file.name)
 
 
+@contextmanager
+def running(query):
+    """Gives a function that waits until the query has worked off all that has been delivered."""
+
+    def catch_up():
+        # The first wait may end with a listing that began just before the delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return query
+
+    try:
+        yield catch_up
+    finally:
+        query.stop()
+
+
 @pytest.fixture
 def run_with_a_stop(monkeypatch):
     """Runs a job until just after it has called a method, and then again to its end."""
@@ -71,19 +88,22 @@ def test_every_load_is_one_run_and_only_new_rows_are_read(spark, tmp_path, run_w
     )
 
 
-def test_each_result_is_stored_once_however_late_it_comes_again(spark, tmp_path, run_with_a_stop):
+@pytest.mark.parametrize("step", ["merge", "append"])
+def test_each_result_is_stored_once_however_late_it_comes_again(spark, tmp_path, run_with_a_stop, step):
     inbox, history = Inbox(spark, tmp_path / "in", schemas.HISTORY), History(spark, tmp_path / "history")
     collector = ResultCollector(history, tmp_path)
     first, much_later = result("a", "flag"), result("z", run_timestamp=at(days=365))
-    inbox.deliver(first, first, much_later)
+    history.append(table(schemas.HISTORY, [much_later]))
+    inbox.deliver(first, first)
     collector.start(inbox.stream).awaitTermination()
     inbox.deliver(first, result("a", metric="sum_net_value"), result("b"), result("b", metric="sum_net_value"))
-    run_with_a_stop(lambda: collector.start(inbox.stream), history, "append")
+    run_with_a_stop(lambda: collector.start(inbox.stream), history if step == "append" else collector.daily, step)
     assert history.read().count() == 5
     assert bag(collector.daily.read()) == bag([("dev", DAY, 4, 1, 2, 0.25), ("dev", at(days=365).date(), 1, 0, 1, 0.0)])
 
 
-def test_a_header_that_is_read_late_clears_the_lines_it_was_in_time_for(spark, tmp_path, run_with_a_stop):
+@pytest.mark.parametrize("stopped", ["stranded", "_seen"])
+def test_a_header_that_is_read_late_clears_the_lines_it_was_in_time_for(spark, tmp_path, run_with_a_stop, stopped):
     headers = Inbox(spark, tmp_path / "headers", schemas.LOADED_HEADERS)
     lines = Inbox(spark, tmp_path / "lines", schemas.LOADED_LINES)
     watch = StrandedLines(spark, tmp_path)
@@ -93,7 +113,7 @@ def test_a_header_that_is_read_late_clears_the_lines_it_was_in_time_for(spark, t
     assert dict(watch.stranded.read().select("order_id", "stranded_rows").collect()) == {1: 1, 2: 1, 3: 2}
     headers.deliver(header(2, load=1), header(3, load=5))
     lines.deliver(line(1, load=0), line(4, load=0), line(5, load=3))
-    run_with_a_stop(lambda: watch.start(headers.stream, lines.stream), watch._seen, "merge")
+    run_with_a_stop(lambda: watch.start(headers.stream, lines.stream), getattr(watch, stopped), "merge")
     assert bag(watch.stranded.read()) == bag(
         [(1, 2, at(), None), (3, 1, at(), at(hours=5)), (5, 1, at(hours=3), at(hours=5))]
     )
@@ -118,19 +138,15 @@ def test_only_a_newer_valid_reply_changes_a_verdict(spark, tmp_path, run_with_a_
 
 def test_a_running_job_picks_up_later_files(spark, tmp_path):
     inbox, watch = Inbox(spark, tmp_path / "in", schemas.HISTORY), OpenIncidents(spark, tmp_path)
-    query = watch.start(inbox.stream, every="200 milliseconds")
-    try:
+    with running(watch.start(inbox.stream, every="200 milliseconds")) as catch_up:
         for day, status, open_incidents in [(1, "flag", 1), (2, "pass", 0)]:
             inbox.deliver(result(f"r{day}", status, run_timestamp=at(days=day)))
-            # The first wait may end with a listing that began just before the delivery.
-            query.processAllAvailable()
-            query.processAllAvailable()
+            catch_up()
             assert watch.incidents.read().count() == open_incidents
-    finally:
-        query.stop()
 
 
-def test_a_late_pass_shortens_or_closes_an_incident(spark, tmp_path, run_with_a_stop):
+@pytest.mark.parametrize("stopped", ["incidents", "_tails"])
+def test_a_late_pass_shortens_or_closes_an_incident(spark, tmp_path, run_with_a_stop, stopped):
     def outcome(metric, day, status, gap=20.0):
         return result(f"r{day}", status, metric=metric, run_timestamp=at(days=day), diff_pct=gap)
 
@@ -142,7 +158,44 @@ def test_a_late_pass_shortens_or_closes_an_incident(spark, tmp_path, run_with_a_
     assert lengths == {"cut": 2, "closed": 1, "grown": 1}
     inbox.deliver(outcome("cut", 2, "pass"), outcome("closed", 2, "skipped"))
     inbox.deliver(outcome("grown", 1, "flag"), outcome("grown", 3, "flag", 70), outcome("grown", 5, "flag"))
-    run_with_a_stop(lambda: watch.start(inbox.stream), watch._tails, "merge")
+    run_with_a_stop(lambda: watch.start(inbox.stream), getattr(watch, stopped), "merge")
     assert bag(watch.incidents.read().select("metric", "first_run_id", "flagged_runs", "peak_diff_pct")) == bag(
         [("cut", "r3", 1, 20.0), ("grown", "r3", 2, 70.0)]
     )
+
+
+def test_one_arrival_writes_one_row_of_state_however_long_its_tail(spark, tmp_path):
+    def flags(numbers):
+        return scheduled_outcomes(table(schemas.HISTORY, [result(f"r{n:04}", "flag") for n in numbers]))
+
+    def lines(hours):
+        return sightings(table(schemas.LOADED_HEADERS), table(schemas.LOADED_LINES, [line(1, load=n) for n in hours]))
+
+    incidents, stranded = OpenIncidents(spark, tmp_path / "incidents"), StrandedLines(spark, tmp_path / "stranded")
+    for label, numbers in {"many": range(1_000), "one": [1_000]}.items():
+        incidents.absorb(flags(numbers), label)
+        stranded.absorb(lines(numbers), label)
+    assert incidents.incidents.read().first().flagged_runs == stranded.stranded.read().first().stranded_rows == 1_001
+    assert [spark.read.parquet(state.location()).count() for state in (incidents._tails, stranded._seen)] == [1, 1]
+
+
+def test_a_running_triage_knows_new_runs_and_keeps_invalid_replies_out_of_its_state(spark, tmp_path):
+    inbox, history = Inbox(spark, tmp_path / "in", schemas.REPLIES), History(spark, tmp_path / "history")
+    live = LiveVerdicts(history, POLICIES, tmp_path)
+    with running(live.start(inbox.stream, every="200 milliseconds")) as catch_up:
+        history.append(table(schemas.HISTORY, [result("new")]))
+        inbox.deliver((0, "new", at(), json.dumps(answer())), *((n, "new", at(), "?") for n in range(1, 9)))
+        progress = catch_up().lastProgress
+    assert (live.current.read().first().environment, live.quarantine.read().count()) == ("dev", 8)
+    assert progress.stateOperators[0].numRowsTotal == 1
+
+
+def test_a_running_reconciliation_can_follow_a_growing_source(spark, tmp_path):
+    inbox, history = Inbox(spark, tmp_path / "in", schemas.LOADED_LINES), History(spark, tmp_path / "history")
+    source, timing = {"vbap": table(schemas.LINES)}, dict(every="200 milliseconds", refresh_source=True)
+    query = reconcile_on_load(inbox.stream, orders.LANDED_LINES, source, DEV, history, tmp_path, **timing)
+    with running(query) as catch_up:
+        source["vbap"] = table(schemas.LINES, [line(1)])
+        inbox.deliver(line(1))
+        catch_up()
+    assert bag(history.read().select("source_value", "status")) == bag([(1, "pass"), (10, "pass")])
