@@ -7,6 +7,7 @@ must not merge.
 from __future__ import annotations
 
 import argparse
+import csv
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
@@ -15,25 +16,28 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstally.operators.answers import Pace
 from crosstally.operators.checks import DEFAULT_SAMPLE_SIZE
-from crosstally.plans import exports, orders, reports, runs, triage
-from crosstally.plans.docs import DocumentationSite
-from crosstally.plans.text_extracts import restore_archives
+from crosstally.plans import docs, exports, orders, reports, runs, triage
 from crosstally.plans.warehouse import Warehouse, load_report
 from crosstally.policy import Policies, UnknownEnvironment
 from crosstally.responders import comment_summariser, keyword_classifier
 from crosstally.session import build_session, pin
 from crosstally.sources import schemas
 from crosstally.sources.database import DatabaseTables
-from crosstally.sources.files import ParquetTables, Tables, read_lines
+from crosstally.sources.files import CatalogTables, ParquetTables, Tables
 from crosstally.sources.history import History
 
 FAILED, REFUSED, BLOCKED = 1, 2, 3
-_SHOWN_ROWS = 200
 
 _OPTIONS = {
-    "source": dict(required=True, help="folder with vbak.parquet and vbap.parquet, or a jdbc: URL"),
+    "source": dict(required=True, help="folder with vbak.parquet and vbap.parquet, jdbc:URL or catalog:NAMESPACE"),
     "jdbc-options": dict(type=Path, help="file of name=value lines for a JDBC source, such as user and password"),
+    "jdbc-text": dict(
+        choices=["unknown", "case-sensitive", "exact"],
+        default="unknown",
+        help="how a JDBC source compares text; unless that is unknown, it computes the filtered totals itself",
+    ),
     "warehouse": dict(required=True, help="folder of the warehouse"),
     "exclude": dict(nargs="*", default=orders.EXCLUDED_STATUSES, help="order statuses that prep leaves out"),
     "history": dict(required=True, help="folder of the history of check results"),
@@ -51,6 +55,9 @@ _OPTIONS = {
     "no-build": dict(action="store_true", help="the changed warehouse is built already"),
     "classifier": dict(type=pkgutil.resolve_name, default=keyword_classifier, help="module:function"),
     "summariser": dict(type=pkgutil.resolve_name, default=comment_summariser, help="module:function"),
+    "parallel-calls": dict(type=int, help="calls that may be under way at a time; by default one per core"),
+    "instalment-seconds": dict(type=float, default=Pace.instalment_seconds, help="how often answers are stored"),
+    "ask-again": dict(action="store_true", help="ask again where the stored answer is invalid"),
     "changes": dict(required=True, help="Parquet table of code changes"),
     "replies": dict(help="Parquet table of classifier replies; without it, --classifier is asked"),
     "builds": dict(required=True, help="Parquet table of model builds"),
@@ -62,11 +69,13 @@ _OPTIONS = {
     "name": dict(required=True, help="module and query, such as diagnostics.reconcile_by_day"),
     "tables": dict(required=True, help="folder with one <name>.parquet per table"),
     "decisions": dict(help="output folder of 'triage', whose verdicts are shown too"),
-    "run-id": dict(help="show the checks of this run"),
+    "run-id": dict(help="only this run"),
+    "save": dict(help="write the rows to this new Parquet folder instead of printing them"),
+    "triage": dict(required=True, help="output folder of 'triage'"),
 }
-_CHECK_OPTIONS = (
-    "source jdbc-options warehouse exclude history policy environment sample-size fail-on-flag scheduled-at"
-)
+_SOURCE_OPTIONS = "source jdbc-options jdbc-text"
+_CHECK_OPTIONS = f"{_SOURCE_OPTIONS} warehouse exclude history policy environment sample-size fail-on-flag scheduled-at"
+_PACE_OPTIONS = "parallel-calls instalment-seconds ask-again"
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
@@ -80,7 +89,7 @@ def _command(name: str, options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("load", "source jdbc-options warehouse")
+@_command("load", f"{_SOURCE_OPTIONS} warehouse")
 def _load(spark: SparkSession, given: argparse.Namespace) -> None:
     """Copy the source tables into the warehouse."""
     _show(load_report(Warehouse(spark, given.warehouse).load(_source(spark, given))))
@@ -130,38 +139,53 @@ def _code_change(spark: SparkSession, given: argparse.Namespace) -> int:
     return _report(outcome)
 
 
-@_command("triage", "history policy changes replies classifier output")
+@_command("triage", f"history policy changes run-id replies classifier {_PACE_OPTIONS} output")
 def _triage(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Decide the flagged code-change runs that have no verdict, and fill the outbox."""
+    """Decide the flagged code-change runs that have no verdict, or one run by its id, and fill the outbox."""
     history, policies = History(spark, given.history).read(), _policies(spark, given)
     changes = spark.read.schema(schemas.CHANGES).parquet(given.changes)
+    if given.run_id:
+        _show(triage.triage_run(given.run_id, history, changes, policies, given.classifier, given.output))
+        return
     if given.replies:
         replies = spark.read.schema(schemas.REPLIES).parquet(given.replies)
         decisions = triage.decide_from_replies(history, changes, replies, policies)
     else:
-        undecided = history.where("final_classification IS NULL")
-        decisions = triage.classify_runs(undecided, changes, policies, given.classifier, f"{given.output}/answers")
+        undecided, answers = history.where("final_classification IS NULL"), f"{given.output}/answers"
+        decisions = triage.classify_runs(undecided, changes, policies, given.classifier, answers, _pace(given))
     log = triage.DecisionLog(spark, given.output)
     log.record(decisions, policies)
     _show(log.decisions.read().groupBy("outcome", "final_classification").count())
 
 
-@_command("docs", "changes builds pages summariser output")
+@_command("docs", f"changes builds pages summariser {_PACE_OPTIONS} output")
 def _docs(spark: SparkSession, given: argparse.Namespace) -> None:
     """Publish the documentation pages that code changes call for."""
-    site = DocumentationSite(spark, given.output)
-    if given.pages:
-        site.adopt(spark.read.schema(schemas.PAGES).parquet(given.pages))
-    changes = spark.read.schema(schemas.CHANGES).parquet(given.changes)
-    site.publish(changes, spark.read.schema(schemas.BUILDS).parquet(given.builds), given.summariser)
+    site, changes = _site(spark, given), spark.read.schema(schemas.CHANGES).parquet(given.changes)
+    site.publish(changes, spark.read.schema(schemas.BUILDS).parquet(given.builds), given.summariser, _pace(given))
     _show(site.status().groupBy("action").count())
+    print(site.unsummarised().count(), "pages are waiting for a summary")
 
 
-@_command("runs", "history decisions run-id")
+@_command("write-ups", "triage history changes builds pages output")
+def _write_ups(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Publish a page for every discrepancy that triage accepted as expected."""
+    site, outbox = _site(spark, given), triage.DecisionLog(spark, given.triage).outbox.read()
+    changes = spark.read.schema(schemas.CHANGES).parquet(given.changes)
+    builds = spark.read.schema(schemas.BUILDS).parquet(given.builds)
+    pages = site.publish_write_ups(docs.write_ups(outbox, History(spark, given.history).read(), changes, builds))
+    print(pages.count(), "write-ups are published;", site.unplaced_write_ups.read().count(), "have no project")
+
+
+@_command("runs", "history decisions run-id save")
 def _runs(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Show the newest runs, or the checks of one."""
+    """Show the newest runs, or all checks of one."""
     history = _results(spark, given)
-    _show(reports.run_detail(history, given.run_id) if given.run_id else reports.recent_runs(history))
+    rows = reports.run_detail(history, given.run_id) if given.run_id else reports.recent_runs(history)
+    if given.save:
+        rows.write.parquet(given.save)
+    else:
+        _show(rows)
 
 
 @_command("dashboard", "history decisions output html")
@@ -188,7 +212,7 @@ def _archive(spark: SparkSession, given: argparse.Namespace) -> None:
 @_command("restore", "archives history output")
 def _restore(spark: SparkSession, given: argparse.Namespace) -> None:
     """Bring archived CSV files back into a history, and quarantine the lines that do not fit."""
-    _, quarantined = restore_archives(read_lines(spark, given.archives), History(spark, given.history), given.output)
+    quarantined = exports.restore(History(spark, given.history), given.archives, given.output)
     _show(quarantined.groupBy("problem").count())
 
 
@@ -202,7 +226,7 @@ def _compact(spark: SparkSession, given: argparse.Namespace) -> None:
 def _query(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run a ready-made query, and store its result as a new Parquet folder."""
     pkgutil.resolve_name(f"crosstally.queries.{given.name}")(spark, given.tables).write.parquet(given.output)
-    _show(spark.read.parquet(given.output))
+    print(spark.read.parquet(given.output).count(), "rows in", given.output)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -216,17 +240,37 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     given = parser.parse_args(arguments)
     try:
         return given.run(spark or build_session(), given) or 0
-    except (UnknownEnvironment, FileExistsError, FileNotFoundError) as refusal:
+    except (UnknownEnvironment, triage.UnknownRun, FileExistsError, FileNotFoundError) as refusal:
         print(f"crosstally: {refusal}", file=sys.stderr)
         return REFUSED
 
 
 def _source(spark: SparkSession, given: argparse.Namespace) -> Tables:
+    if given.source.startswith("catalog:"):
+        return CatalogTables(spark, given.source.removeprefix("catalog:"))
     if not given.source.startswith("jdbc:"):
         return ParquetTables(spark, given.source)
     lines = given.jdbc_options.read_text(encoding="utf-8").splitlines() if given.jdbc_options else []
     options = dict(line.split("=", 1) for line in lines if "=" in line)
-    return DatabaseTables(spark, given.source, {"vbak": "order_id", "vbap": "order_id"}, options=options)
+    return DatabaseTables(
+        spark,
+        given.source,
+        {"vbak": "order_id", "vbap": "order_id"},
+        options=options,
+        compares_text_exactly=given.jdbc_text == "exact",
+        case_sensitive=given.jdbc_text == "case-sensitive",
+    )
+
+
+def _site(spark: SparkSession, given: argparse.Namespace) -> docs.DocumentationSite:
+    site = docs.DocumentationSite(spark, given.output)
+    if given.pages:
+        site.adopt(spark.read.schema(schemas.PAGES).parquet(given.pages))
+    return site
+
+
+def _pace(given: argparse.Namespace) -> Pace:
+    return Pace(given.parallel_calls, given.instalment_seconds, given.ask_again)
 
 
 def _results(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -260,4 +304,7 @@ def _report(outcome: runs.Outcome) -> int:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+    """Print every row, separated by tabs. Only one partition is fetched at a time."""
+    lines = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    lines.writerow(rows.columns)
+    lines.writerows(rows.toLocalIterator())

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import let
 
-_END = "__end_of_document__"
+# No document can know this name, so none can imitate its own end.
+_END = f"end_{uuid.uuid4().hex}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",

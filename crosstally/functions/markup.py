@@ -17,6 +17,12 @@ def element(tag: str, text: Column) -> Column:
     return _wrapped(tag, escape_markup(text))
 
 
+def paragraphs(text: Column) -> Column:
+    """A paragraph for each line that holds more than white space."""
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"(?U)\S"))
+    return F.array_join(F.transform(lines, lambda line: element("p", line)), "")
+
+
 def bullet_list(texts: Column) -> Column:
     items = F.array_join(F.transform(texts, lambda text: element("li", text)), "")
     return F.when(F.size(texts) > 0, _wrapped("ul", items)).otherwise(_NOTHING)

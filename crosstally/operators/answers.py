@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -10,43 +11,58 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.operators.keyed import latest_per_key
 from crosstally.operators.python_rows import expand_rows
-from crosstally.session import materialize
+from crosstally.session import materialize, staged
 from crosstally.sources.stored import AppendOnlyTable
 
 Responder = Callable[[Mapping[str, Any]], Mapping[str, Any] | str]
 
+# An instalment is at most this many times the one before, however fast that went.
+_FASTEST_GROWTH = 16
+
 
 @dataclass(frozen=True)
 class Pace:
     """``tasks`` is how many calls may be under way at a time; by default one per core.
 
-    Answers are stored after each of the ``instalments``, so a stop loses those of one at most.
+    Answers are stored in instalments, so a stop loses those of one at most. The first has about a call per task,
+    and they grow until one takes about ``instalment_seconds``. With ``ask_again``, a stored answer that is of
+    no use counts as none.
     """
 
     tasks: int | None = None
-    instalments: int = 1
+    instalment_seconds: float = 60
+    ask_again: bool = False
 
     def __post_init__(self) -> None:
-        if self.instalments < 1:
-            raise ValueError("there must be at least one instalment")
-
-
-def ask_once(questions: DataFrame, keys: Sequence[str], responder: Responder, path: str, pace: Pace) -> DataFrame:
+        if self.instalment_seconds <= 0 or (self.tasks is not None and self.tasks < 1):
+            raise ValueError("tasks and instalment_seconds must be positive")
+
+
+def ask_once(
+    questions: DataFrame,
+    keys: Sequence[str],
+    responder: Responder,
+    path: str,
+    pace: Pace = Pace(),
+    usable: Callable[[DataFrame], DataFrame] = lambda answers: answers,
+) -> DataFrame:
     """Call ``responder`` on the executors for each question that has no stored answer yet.
 
     ``questions`` has one row per key. The responder gets the row as a dict and answers with a dict or
     with JSON text. If it raises, the ``error`` is stored, the other questions go on, and the next call
     of this function asks again. A task that is lost is run again, and only its last answers are kept.
+    ``usable`` picks the stored answers that ``pace.ask_again`` lets stand.
 
-    Returns the questions with their stored ``answer_json``, so reading the result asks nothing.
+    Returns the questions with their newest stored ``answer_json``, so reading the result asks nothing.
     """
-    spark = questions.sparkSession
+    spark, keys = questions.sparkSession, list(keys)
     questions = materialize(questions, "questions")
-    key_types = ", ".join(f"{name} {kind}" for name, kind in questions.select(*keys).dtypes)
-    store = AppendOnlyTable(spark, path, f"{key_types}, answer_json string, error string", keys)
+    key_types = ", ".join(f"{name} {kind}" for name, kind in questions.select(keys).dtypes)
+    store = AppendOnlyTable(spark, path, f"{key_types}, answer_json string, error string, asked_at timestamp", keys)
 
-    def answered() -> DataFrame:
+    def answers() -> DataFrame:
         return store.read().where("error IS NULL").drop("error")
 
     def ask(question: dict) -> Iterator[tuple]:
@@ -58,15 +74,24 @@ def ask_once(questions: DataFrame, keys: Sequence[str], responder: Responder, pa
             outcome = None, ascii(error)
         yield outcome
 
-    for number in range(pace.instalments):
-        instalment = questions
-        if pace.instalments > 1:
-            instalment = questions.where(F.pmod(F.xxhash64(*keys), F.lit(pace.instalments)) == number)
-        # The cost lies in the calls and not in the bytes, so the number of tasks is set here.
-        pending = (
-            instalment.join(answered(), list(keys), "anti")
-            .select(*keys, F.struct(*questions.columns).alias("_question"))
-            .repartition(pace.tasks or spark.sparkContext.defaultParallelism, *keys)
-        )
-        store.append(expand_rows(pending, keys, ["_question"], ask, "answer_json string, error string"))
-    return questions.join(answered(), list(keys), "left")
+    # The cost lies in the calls and not in the bytes, so the number of tasks is set here.
+    tasks = pace.tasks or spark.sparkContext.defaultParallelism
+    unanswered = questions.join(usable(answers()) if pace.ask_again else answers(), keys, "anti")
+    placed = unanswered.select(*keys, F.struct(*questions.columns).alias("_question"), F.hash(*keys).alias("_place"))
+    with staged(placed.sortWithinPartitions("_place"), "open-questions") as pending:
+        for low, high in _instalments(pending.count(), tasks, pace.instalment_seconds):
+            instalment = pending.where(F.col("_place").between(low, high)).repartition(tasks, *keys)
+            outcomes = expand_rows(instalment, keys, ["_question"], ask, "answer_json string, error string")
+            store.append(outcomes.withColumn("asked_at", F.current_timestamp()))
+    return questions.join(latest_per_key(answers(), keys, ["asked_at"]).drop("asked_at"), keys, "left")
+
+
+def _instalments(questions: int, tasks: int, seconds: float) -> Iterator[tuple[int, int]]:
+    """Ranges that cover the 32-bit hashes. Each is sized by how long the caller took over the one before."""
+    low, end = -(2**31), 2**31
+    width = narrowest = 2**32 * tasks // max(questions, 1) + 1
+    while questions and low < end:
+        started = time.monotonic()
+        yield low, min(low + width, end) - 1
+        growth = seconds / max(time.monotonic() - started, seconds / _FASTEST_GROWTH)
+        low, width = low + width, max(int(width * growth), narrowest)

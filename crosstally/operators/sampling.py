@@ -15,6 +15,8 @@ from crosstally.session import materialize, pin
 # A fixed-size sample is ranked in one task and held in memory. Beyond this size, check every row.
 MAX_SAMPLE_SIZE = 100_000
 _OVERSAMPLING = 20
+# Each band of hashes ends about a tenth above the one before, so it is narrow whatever the share sampled.
+_BANDS_PER_LOG_UNIT = 10
 
 
 def _require_size(size: int) -> None:
@@ -55,26 +57,24 @@ def pinned_sample(
 def stratified_sample(rows: DataFrame, stratum: str, keys: Sequence[str], size: int) -> DataFrame:
     """Exactly ``size`` rows of each stratum, or all of a smaller one, with its ``population_rows``.
 
-    A stratum is cut into slices that are ranked in parallel. Its sample lies within the first ``size``
-    rows of its slices, so only those are ranked again together.
+    They are the rows with the lowest hash of their key. Rows are first counted by band of hashes, which tells the
+    band in which each sample ends. Only the rows up to there, a tenth or so more than wanted, are put in order.
     """
     _require_size(size)
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    drawn = rows.withColumn("_draw", F.xxhash64(*keys)).withColumn("_slice", F.pmod("_draw", F.lit(slices)))
-    in_slice, in_stratum = Window.partitionBy(stratum, "_slice"), Window.partitionBy(stratum)
-    leaders = drawn.withColumns(
-        {
-            "_rank": F.row_number().over(in_slice.orderBy("_draw", *keys)),
-            "_slice_rows": F.count("*").over(in_slice),
-        }
-    ).where(F.col("_rank") <= size)
-    sample = leaders.withColumns(
-        {
-            "_place": F.row_number().over(in_stratum.orderBy("_draw", *keys)),
-            "population_rows": F.sum(F.expr("IF(_rank = 1, _slice_rows, 0)")).over(in_stratum),
-        }
-    ).where(F.col("_place") <= size)
-    return sample.select(*rows.columns, "population_rows")
+    drawn = rows.withColumn("_draw", F.xxhash64(*keys))
+    banded = drawn.withColumn("_band", F.floor(F.log1p(F.col("_draw") + 2.0**63) * _BANDS_PER_LOG_UNIT))
+    in_stratum = Window.partitionBy(stratum)
+    rows_below = F.sum("count").over(in_stratum.orderBy("_band")) - F.col("count")
+    last_bands = (
+        banded.groupBy(stratum, "_band")
+        .count()
+        .withColumn("_is_needed", rows_below < size)
+        .groupBy(stratum)
+        .agg(F.expr("sum(count) AS population_rows"), F.expr("max(_band) FILTER (WHERE _is_needed) AS _last_band"))
+    )
+    near = join_null_safe(banded, materialize(last_bands, "strata"), [stratum]).where("_band <= _last_band")
+    ranked = near.withColumn("_place", F.row_number().over(in_stratum.orderBy("_draw", *keys)))
+    return ranked.where(F.col("_place") <= size).select(*rows.columns, "population_rows")
 
 
 def estimate_mismatch(

@@ -12,11 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crosstally.operators.keyed import join_null_safe
-from crosstally.session import pin
-
-# The keys of this many groups at most are broadcast. Any other group holds a smaller share of the rows
-# than one in this many, and is handled whole, with the same result.
-_MOST_LARGE_GROUPS = 50_000
+from crosstally.operators.measures import COPIES
+from crosstally.session import materialize
 
 # The values in one band of the median search lie within about 0.1% of each other.
 _BANDS_PER_LOG_UNIT = 1024
@@ -38,7 +35,8 @@ class Groups:
         # Text keys tend to begin alike. Sorting goes much faster when a hash tells the groups apart first.
         self._hashed_keys = ["_hash", *keys]
         sizes = counted.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > largest)
-        self._large = pin(sizes.orderBy(F.desc("_rows")).limit(_MOST_LARGE_GROUPS)).drop("_rows")
+        self._large = materialize(sizes.drop("_rows"), "large-groups")
+        self._are_all_ordinary = self._large.isEmpty()
 
     def with_previous(
         self, rows: DataFrame, order_by: Sequence[str], block: Column, value: str, previous: str
@@ -68,6 +66,32 @@ class Groups:
 
         return self._by_size(rows, whole, in_pieces)
 
+    def with_nearest(self, rows: DataFrame, order_by: Sequence[str], block: Column, value: str) -> DataFrame:
+        """Add ``before`` and ``after``: the nearest non-null ``value`` among the group's earlier and later rows.
+
+        ``block`` is as in ``with_previous``.
+        """
+
+        def nearest(part: DataFrame, window: WindowSpec, last: str, first: str) -> DataFrame:
+            before, after = F.expr(f"lag({last}) IGNORE NULLS"), F.expr(f"lead({first}) IGNORE NULLS")
+            return part.withColumns({"before": before.over(window), "after": after.over(window)})
+
+        def whole(part: DataFrame, *scope: str) -> DataFrame:
+            return nearest(part, self._window(*scope).orderBy(*order_by), value, value)
+
+        def in_pieces(part: DataFrame) -> DataFrame:
+            blocks, placed = [*self.keys, "_block"], part.withColumn("_block", block)
+            ranked = F.when(F.isnotnull(value), F.struct(*order_by, F.col(value).alias("_value")))
+            ends = placed.groupBy("_hash", *blocks).agg(
+                F.max(ranked)["_value"].alias("_last"), F.min(ranked)["_value"].alias("_first")
+            )
+            beyond = nearest(ends, self._window().orderBy("_block"), "_last", "_first")
+            around = beyond.select(*blocks, F.struct("before", "after").alias("_beyond"))
+            found = (F.coalesce(side, f"_beyond.{side}").alias(side) for side in ("before", "after"))
+            return join_null_safe(whole(placed, "_block"), around, blocks).select(*rows.columns, *found)
+
+        return self._by_size(rows, whole, in_pieces)
+
     def stretches(
         self, rows: DataFrame, order_by: Sequence[str], block: Column, active: Column, peaks: Mapping[str, str]
     ) -> DataFrame:
@@ -112,6 +136,7 @@ class Groups:
 
         A large group's values are first counted by narrow band, which tells the band that holds the
         median and its rank there. Only the distinct values of that one band are then put in order.
+        A row with ``COPIES`` counts that many times.
         """
         group = self._window()
 
@@ -119,15 +144,16 @@ class Groups:
             return F.sum("count").over(group.orderBy(column).rowsBetween(Window.unboundedPreceding, 0))
 
         def whole(part: DataFrame) -> DataFrame:
-            places = {"_place": F.row_number().over(group.orderBy(value)), "_total": F.count("*").over(group)}
-            return part.withColumns(places).where("_place = (_total + 1) DIV 2").drop(*places)
+            placed = part.withColumns({"_reached": rows_up_to(value), "_total": F.sum("count").over(group)})
+            is_middle = "(_total + 1) DIV 2 BETWEEN _reached - count + 1 AND _reached"
+            return placed.where(is_middle).select(*self.keys, value)
 
         def in_pieces(part: DataFrame) -> DataFrame:
             number = F.col(value).cast("double")
             banded = part.withColumn("_band", F.signum(number) * F.rint(F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT))
             middle_bands = (
                 banded.groupBy(*self._hashed_keys, "_band")
-                .count()
+                .agg(F.sum("count").alias("count"))
                 .withColumns({"_reached": rows_up_to("_band"), "_total": F.sum("count").over(group)})
                 .selectExpr("*", "(_total + 1) DIV 2 - (_reached - count) AS _rank")
                 .where("_rank BETWEEN 1 AND count")
@@ -136,13 +162,14 @@ class Groups:
             return (
                 join_null_safe(banded, middle_bands, ["_band", *self.keys])
                 .groupBy(*self._hashed_keys, "_rank", value)
-                .count()
+                .agg(F.sum("count").alias("count"))
                 .withColumn("_reached", rows_up_to(value))
                 .where("_rank BETWEEN _reached - count + 1 AND _reached")
                 .select(*self.keys, value)
             )
 
-        values = rows.where(F.isnotnull(value)).select(*self.keys, value)
+        count = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+        values = rows.where(F.isnotnull(value)).select(*self.keys, value, count.alias("count"))
         return self._by_size(values, whole, in_pieces).withColumnRenamed(value, "median")
 
     def _window(self, *scope: str) -> WindowSpec:
@@ -152,7 +179,7 @@ class Groups:
         self, rows: DataFrame, whole: Callable[[DataFrame], DataFrame], in_pieces: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         hashed = rows.withColumn("_hash", F.xxhash64(*self.keys))
-        if self._large.isEmpty():
+        if self._are_all_ordinary:
             return whole(hashed).drop("_hash")
-        ordinary, large = (join_null_safe(hashed, F.broadcast(self._large), self.keys, how) for how in ("anti", "semi"))
+        ordinary, large = (join_null_safe(hashed, self._large, self.keys, how) for how in ("anti", "semi"))
         return whole(ordinary).drop("_hash").unionByName(in_pieces(large).drop("_hash"))

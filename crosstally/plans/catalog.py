@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.json_text import is_object
 from crosstally.functions.text import WORD, strip_space
-from crosstally.operators.keyed import latest_per_key
 from crosstally.operators.series import Groups, hour_block
 from crosstally.sources import artifacts
 
@@ -70,11 +69,8 @@ def served_fields(models: Column) -> Column:
 
 def data_dictionary(builds: DataFrame) -> DataFrame:
     """The served fields of each project's newest readable build."""
-    dictionaries = artifacts.read_builds(builds, artifacts.DOCUMENTED, artifacts.OBSERVED).select(
-        "project", "built_at", "build_id", served_fields(F.col("models")).alias("fields")
-    )
-    newest = latest_per_key(dictionaries, ["project"], ["built_at", "build_id"])
-    return newest.select("project", "build_id", F.inline("fields"))
+    newest = artifacts.read_builds(artifacts.newest_readable(builds), artifacts.DOCUMENTED, artifacts.OBSERVED)
+    return newest.select("project", "build_id", F.inline(served_fields(F.col("models"))))
 
 
 def schema_drift(builds: DataFrame) -> DataFrame:

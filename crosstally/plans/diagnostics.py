@@ -12,6 +12,7 @@ from crosstally.functions.columns import month_of
 from crosstally.functions.divergence import divergence_pct, share_pct, status_of
 from crosstally.operators.bags import count_copies, side_by_side, totals_by
 from crosstally.operators.keyed import join_null_safe, join_spread, union_all
+from crosstally.operators.measures import COPIES
 from crosstally.operators.profile import approximate_distinct
 from crosstally.operators.series import Groups
 from crosstally.plans.orders import (
@@ -96,9 +97,10 @@ def by_material(source_lines: DataFrame, loaded_lines: DataFrame) -> DataFrame:
         rows.select("material_id", "net_value", F.lit(side == "source").alias("is_source"))
         for side, rows in sides.items()
     )
+    counted = materialize(amounts.groupBy(amounts.columns).agg(F.count("*").alias(COPIES)), "amounts")
     medians = (
-        Groups(amounts, ["material_id", "is_source"])
-        .lower_median(amounts, "net_value")
+        Groups(counted, ["material_id", "is_source"])
+        .lower_median(counted, "net_value")
         .groupBy("material_id")
         .agg(
             F.expr("max(median) FILTER (WHERE is_source) AS source_median"),

@@ -1,4 +1,4 @@
-"""Documentation pages that follow code changes: one per model, and a data dictionary per project."""
+"""Pages that follow code changes: one per model, a data dictionary per project, and write-ups of accepted gaps."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from crosstally.functions.columns import evaluate_once
 from crosstally.functions.json_text import parse_object
 from crosstally.functions.text import clean_prose
 from crosstally.operators.answers import Pace, Responder, ask_once
-from crosstally.operators.keyed import latest_per_key, union_all
+from crosstally.operators.keyed import join_spread, latest_per_key, union_all
 from crosstally.plans.catalog import DOCUMENTED_LAYERS, changed_models, models_in_diff, served_fields
+from crosstally.plans.reports import run_summary
 from crosstally.session import in_parallel, materialize
 from crosstally.sources import artifacts
 from crosstally.sources.stored import AppendOnlyTable, KeyedTable, VersionedTable
@@ -20,12 +21,14 @@ from crosstally.sources.stored import AppendOnlyTable, KeyedTable, VersionedTabl
 PARENT_TITLE = "Model Documentation"
 OVERVIEW_TITLE = "Serve Layer Overview"
 MODEL_TITLE_PREFIX = "dbt model: "
+WRITE_UPS_TITLE = "Reconciliation Updates"
+WRITE_UP_TITLE = "Reconciliation update - %s - %s UTC - %s"
 
 _PAGE_KEY = ["project", "title"]
 _MODEL_KEY = ["build_id", "model"]
 _PAGES = (
     "project string, title string, page_id bigint, parent_title string, page_version int, body string, "
-    "publishes bigint, last_run_id string"
+    "publishes bigint, last_run_id string, lacks_summary boolean"
 )
 _PUBLISHES = "project string, title string, run_id string, submitted_at timestamp_ntz, build_id bigint, model string"
 _EVERYTHING = (artifacts.LOCATION, artifacts.SQL, artifacts.PARENTS, artifacts.DOCUMENTED, artifacts.OBSERVED)
@@ -33,8 +36,8 @@ _EVERYTHING = (artifacts.LOCATION, artifacts.SQL, artifacts.PARENTS, artifacts.D
 
 def due_models(changes: DataFrame, builds: DataFrame) -> DataFrame:
     """The changed models that get a page, each once per build, with their layer and SQL."""
-    models = artifacts.read_models(builds, artifacts.LOCATION, artifacts.SQL)
-    changed = changed_models(changes).select(_MODEL_KEY).distinct()
+    changed = materialize(changed_models(changes).select(_MODEL_KEY).distinct(), "changed-models")
+    models = artifacts.read_models(artifacts.named_builds(builds, changed), artifacts.LOCATION, artifacts.SQL)
     return models.where(F.col("layer").isin(*DOCUMENTED_LAYERS)).join(changed, _MODEL_KEY, "semi")
 
 
@@ -44,8 +47,13 @@ def summarize(models: DataFrame, summariser: Responder, answers_path: str, pace:
     The summariser gets ``build_id``, ``model``, ``layer`` and ``sql_text`` as a dict, and answers a
     ``summary`` and a list of ``key_transformations``. Without a usable answer the summary is null.
     """
-    answers = ask_once(models.select(*_MODEL_KEY, "layer", "sql_text"), _MODEL_KEY, summariser, answers_path, pace)
     answer = parse_object(F.col("answer_json"), "summary string", "key_transformations array<string>")
+
+    def usable(stored: DataFrame) -> DataFrame:
+        return stored.where(answer["summary"].isNotNull())
+
+    questions = models.select(*_MODEL_KEY, "layer", "sql_text")
+    answers = ask_once(questions, _MODEL_KEY, summariser, answers_path, pace, usable)
     phrases = F.filter(F.transform("answer.key_transformations", clean_prose), lambda phrase: phrase != "")
     return answers.select(*_MODEL_KEY, evaluate_once(answer).alias("answer")).select(
         *_MODEL_KEY,
@@ -70,6 +78,20 @@ def documentation_gaps(pages: DataFrame, builds: DataFrame) -> DataFrame:
     return undocumented.selectExpr(*_PAGE_KEY, "'no_page' AS gap").union(retired.selectExpr("*", "'retired_model'"))
 
 
+def write_ups(outbox: DataFrame, history: DataFrame, changes: DataFrame, builds: DataFrame) -> DataFrame:
+    """A page for each message to the docs channel. ``project`` is that of the run's build, or null if unknown."""
+    messages = outbox.where("channel = 'docs'").select("run_id", "message")
+    runs = run_summary(join_spread(history, messages, "run_id", "semi"))
+    whole_seconds = F.substring(F.col("run_timestamp").cast("string"), 1, 19)
+    title = F.format_string(WRITE_UP_TITLE, "environment", whole_seconds, F.substring("run_id", 1, 8))
+    return (
+        messages.join(runs, "run_id")
+        .join(changes, "run_id", "left")
+        .join(builds, "build_id", "left")
+        .select("run_id", "project", title.alias("title"), markup.paragraphs(F.col("message")).alias("body"))
+    )
+
+
 class DocumentationSite:
     """Versioned pages by project and title.
 
@@ -83,51 +105,86 @@ class DocumentationSite:
         self.pages = KeyedTable(spark, f"{path}/pages", _PAGES, _PAGE_KEY)
         self.ledger = AppendOnlyTable(spark, f"{path}/publishes", _PUBLISHES, [*_PAGE_KEY, "run_id"])
         self.skipped_changes = VersionedTable(spark, f"{path}/skipped_changes", "run_id string, build_id bigint")
+        self.unplaced_write_ups = VersionedTable(spark, f"{path}/unplaced_write_ups", "run_id string, title string")
 
     def adopt(self, existing: DataFrame) -> None:
         """Take over the pages that exist already. Those that the site knows are left alone."""
         parents = existing.selectExpr("page_id AS parent_id", "title AS parent_title")
         unknown = existing.join(self.pages.read(), _PAGE_KEY, "anti").join(parents, "parent_id", "left")
-        self.pages.merge(unknown.selectExpr("*", "0 AS publishes", "NULL AS last_run_id"))
+        self.pages.merge(unknown.selectExpr("*", "0 AS publishes", "NULL AS last_run_id", "false AS lacks_summary"))
 
     def publish(self, changes: DataFrame, builds: DataFrame, summariser: Responder, pace: Pace = Pace()) -> None:
         """Apply the changes. Those without a readable manifest are listed in ``skipped_changes``.
 
-        Every publish counts as a version, but only a page's last one is summarised and rendered.
+        Every publish counts as a version, but only a page's last one is summarised and rendered. A page that gets
+        no summary is published without, and listed by ``unsummarised``. The next call fills it in, as the same version.
         """
-        parsed = materialize(artifacts.read_builds(builds, *_EVERYTHING), "builds")
-        skipped = changes.select("run_id", "build_id").join(parsed, "build_id", "anti")
+        named = artifacts.named_builds(builds, changes)
+        known = materialize(artifacts.read_builds(named, artifacts.LOCATION), "builds")
+        skipped = changes.select("run_id", "build_id").join(known, "build_id", "anti")
         in_parallel(
             self.spark,
             lambda: self.skipped_changes.replace(skipped),
-            lambda: self.ledger.append_new(_publishes(changes, parsed)),
+            lambda: self.ledger.append_new(_publishes(changes, known)),
         )
         due = materialize(self._pages_behind(), "due-pages")
+        parsed = materialize(artifacts.read_builds(artifacts.named_builds(builds, due), *_EVERYTHING), "due-builds")
         models = parsed.select("build_id", F.inline("models")).join(due, _MODEL_KEY, "semi")
         summarised = models.join(summarize(models, summariser, f"{self.path}/summaries", pace), _MODEL_KEY)
         overviews = parsed.join(due.where("model IS NULL"), "build_id", "semi")
-        bodies = _model_bodies(summarised).unionByName(_overview_bodies(overviews))
-        parents = (
-            due.select("project", F.lit(PARENT_TITLE).alias("title"))
-            .distinct()
-            .join(self.pages.read(), _PAGE_KEY, "anti")
-            .selectExpr("*", "1 AS page_version", "0 AS publishes")
+        bodies = union_all([_model_bodies(summarised), _overview_bodies(overviews)])
+        self._upsert(due.join(bodies, ["build_id", "title"]), due, PARENT_TITLE)
+
+    def publish_write_ups(self, drafts: DataFrame) -> DataFrame:
+        """Store ``write_ups``, each once, and give their pages as stored with ``run_id``.
+
+        Those without a project are listed in ``unplaced_write_ups``. Of runs with one title, the greatest id wins.
+        """
+        drafts = materialize(drafts, "write-ups")
+        self.unplaced_write_ups.replace(drafts.where("project IS NULL").select("run_id", "title"))
+        placed = drafts.where("project IS NOT NULL")
+        pages = (
+            latest_per_key(placed, _PAGE_KEY, ["run_id"])
+            .join(self.pages.look_up(placed.select(_PAGE_KEY)).drop("body"), _PAGE_KEY, "left")
+            .where("last_run_id IS NULL OR last_run_id < run_id")
+            .selectExpr(
+                *_PAGE_KEY,
+                "page_id",
+                f"IF(page_version IS NULL, '{WRITE_UPS_TITLE}', parent_title) AS parent_title",
+                "coalesce(page_version, 0) + 1 AS page_version",
+                "body",
+                "coalesce(publishes, 0) + 1 AS publishes",
+                "run_id AS last_run_id",
+            )
         )
-        self.pages.merge(union_all([due.join(bodies, ["build_id", "title"]), parents]))
+        self._upsert(pages, placed, WRITE_UPS_TITLE)
+        stored = placed.drop("body").join(self.pages.read(), _PAGE_KEY)
+        return stored.select("run_id", *_PAGE_KEY, "parent_title", "page_version", "body")
+
+    def unsummarised(self) -> DataFrame:
+        """The model pages that are still waiting for a summary."""
+        return self.pages.read().where("lacks_summary").select(*_PAGE_KEY, "last_run_id")
 
     def status(self) -> DataFrame:
         """Every page, and whether publishing 'created' it, 'updated' it or 'kept' it as it was adopted."""
         action = "CASE WHEN page_id IS NULL THEN 'created' WHEN publishes > 0 THEN 'updated' ELSE 'kept' END AS action"
         return self.pages.read().selectExpr(*_PAGE_KEY, "page_version", action, "last_run_id", "parent_title")
 
+    def _upsert(self, pages: DataFrame, projects: DataFrame, parent_title: str) -> None:
+        """Merge pages, together with the parent page of each project that has none yet."""
+        wanted = projects.select("project", F.lit(parent_title).alias("title")).distinct()
+        missing = wanted.join(self.pages.read(), _PAGE_KEY, "anti")
+        parents = missing.selectExpr("*", "1 AS page_version", "0 AS publishes", "false AS lacks_summary")
+        self.pages.merge(union_all([pages, parents]))
+
     def _pages_behind(self) -> DataFrame:
-        """The pages with ledger entries to catch up on, as they will be but for their body."""
+        """The pages with ledger entries or a summary to catch up on, as they will be but for their body."""
         return (
             self.ledger.read()
             .groupBy(_PAGE_KEY)
             .agg(F.expr("count(*) AS entries"), F.expr("max(struct(submitted_at, run_id, build_id, model)) AS last"))
             .join(self.pages.read(), _PAGE_KEY, "left")
-            .where("entries > coalesce(publishes, 0)")
+            .where("entries > coalesce(publishes, 0) OR lacks_summary")
             .selectExpr(
                 *_PAGE_KEY,
                 "page_id",
@@ -173,7 +230,7 @@ def _model_bodies(models: DataFrame) -> DataFrame:
             ),
         }
     )
-    return models.select("build_id", _title(), body.alias("body"))
+    return models.select("build_id", _title(), body.alias("body"), F.isnull("summary").alias("lacks_summary"))
 
 
 def _overview_bodies(parsed: DataFrame) -> DataFrame:

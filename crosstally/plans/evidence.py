@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.numbers import shortest_decimal, two_decimals
 from crosstally.functions.text import first_filled
-from crosstally.operators.keyed import join_spread
+from crosstally.operators.keyed import gather_in_order, join_spread, spread_work
+from crosstally.sources import schemas
 
 FLAGGED_CHANGE = "trigger_type = 'code_change' AND status = 'flag'"
 
@@ -19,25 +20,34 @@ NO_DESCRIPTION = "(no description provided)"
 # The table name at the start of one side of a pair's label: 'vbap (excl. cancelled)' gives vbap.
 _LEADING_NAME = r"(?U)\A\s*([A-Za-z0-9_]+)"
 
+# Each name costs a pass over the diff, so a run's names are dealt into this many lots that tasks can share.
+_LOTS = 1024
 
-def exceeded_tables(results: DataFrame) -> DataFrame:
-    """Per run, each ``table_name`` in a check that is above its threshold, whatever its stored status."""
-    return (
+
+def touched_tables(results: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per run, each ``table_name`` in a check above its threshold, and whether its diff has ``touched`` it.
+
+    The stored status does not matter, and the name may occur anywhere in the diff. A lot of one name, which is
+    the rule, is searched where it meets the diff. Only larger ones take the diff along to another task.
+    """
+    lots = (
         results.where("diff_pct > threshold")
         .select("run_id", F.explode(F.split("table_pair", " -> ")).alias("side"))
         .select("run_id", F.regexp_extract("side", _LEADING_NAME, 1).alias("table_name"))
         .where("table_name != ''")
-        .distinct()
-    )
-
-
-def touched_tables(results: DataFrame, changes: DataFrame) -> DataFrame:
-    """``exceeded_tables``, and whether the name occurs anywhere in the run's diff."""
-    return (
-        exceeded_tables(results)
+        .groupBy("run_id", F.pmod(F.hash("table_name"), F.lit(_LOTS)).alias("lot"))
+        .agg(F.collect_set("table_name").alias("names"))
         .join(changes, "run_id", "left")
-        .selectExpr("run_id", "table_name", "coalesce(contains(sql_diff, table_name), false) AS touched")
+        .selectExpr(
+            "run_id",
+            "lot",
+            "names",
+            "IF(size(names) = 1, contains(sql_diff, names[0]), NULL) AS found",
+            "IF(size(names) > 1, sql_diff, NULL) AS sql_diff",
+        )
     )
+    searched = "transform(names, name -> struct(name, coalesce(found, contains(sql_diff, name), false)))"
+    return spread_work(lots, "lot").selectExpr("run_id", f"inline({searched}) AS (table_name, touched)")
 
 
 def touching_runs(results: DataFrame, changes: DataFrame) -> DataFrame:
@@ -45,21 +55,23 @@ def touching_runs(results: DataFrame, changes: DataFrame) -> DataFrame:
     return touched_tables(results, changes).where("touched").select("run_id", "touched").distinct()
 
 
-def run_evidence(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per flagged code-change run, what a classifier gets: the results, the touched tables and the change.
+def run_evidence(history: DataFrame, changes: DataFrame, chosen: str = FLAGGED_CHANGE) -> DataFrame:
+    """Per run that has a ``chosen`` row, what a classifier gets: the results, the touched tables and the change.
 
-    Only the rows of flagged runs are formatted, and gathered into the one text per run.
+    Only the rows of those runs are formatted. Copies of a row are counted, and repeated last.
     """
-    flagged = history.where(FLAGGED_CHANGE).select("run_id").distinct()
-    in_order = F.sort_array(F.collect_list(F.struct("check_type", "table_pair", "metric", "line")))
+    runs = history.where(chosen).select("run_id").distinct()
+    in_order = gather_in_order(F.struct("check_type", "table_pair", "metric", "line"), "count")
     results = (
-        join_spread(history, flagged, "run_id", "semi")
+        join_spread(history, runs, "run_id", "semi")
+        .groupBy("run_id", "environment", *schemas.names(schemas.CHECK))
+        .count()
         .withColumn("line", _result_line())
         .groupBy("run_id")
         .agg(
             F.expr("max(environment) AS environment"),
-            F.expr("count(*) AS total_checks"),
-            F.expr("count_if(status = 'flag') AS flagged_checks"),
+            F.expr("sum(count) AS total_checks"),
+            F.expr("sum(IF(status = 'flag', count, 0)) AS flagged_checks"),
             F.array_join(in_order["line"], "\n").alias("results_text"),
         )
     )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import uuid
+from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -13,15 +15,20 @@ from crosstally.functions import markup
 from crosstally.operators.bags import require_same_bag
 from crosstally.operators.keyed import sort_spread
 from crosstally.plans import reports
-from crosstally.session import in_parallel, one_row
+from crosstally.plans.text_extracts import restore_archives
+from crosstally.session import in_parallel, no_rows, one_row
 from crosstally.sources import schemas
 from crosstally.sources.csv_files import FOR_BI_TOOLS, LOSSLESS
+from crosstally.sources.files import read_lines
 from crosstally.sources.filesystem import Folder
 from crosstally.sources.history import RESULT_KEY, TRIGGERS, History
-from crosstally.sources.stored import VersionedFolder, VersionedTable
+from crosstally.sources.stored import VersionedTable
 
 _RUN_FIGURES = ["run_rank", "total_checks", "flagged_checks", "overall_status", "final_classification"]
 
+# The note in an archive which tells that it was written in the lossless dialect and verified.
+_VERIFIED = "_lossless"
+
 _PAGE = """<!doctype html>
 <meta charset="utf-8">
 <title>Reconciliation</title>
@@ -67,16 +74,17 @@ def write_dashboard(history: DataFrame, path: str, runs_per_trigger: int = 20) -
 
 
 def dashboard_page(dashboard: Dashboard) -> str:
-    """The dashboard as one HTML page, with each shown run's distinct checks folded away under it."""
+    """The dashboard as one HTML page, with each shown run's checks folded away under it and their copies counted."""
 
     def listing(*columns: str) -> Column:
         headings = {name: name.replace("_", " ") for name in columns}
-        return markup.table(F.sort_array(F.collect_set(F.struct(*columns))), headings)
+        return markup.table(F.sort_array(F.collect_list(F.struct(*columns))), headings)
 
     totals, latest, checks = dashboard.status_by_environment, dashboard.latest_runs, dashboard.checks
     caption = ["trigger_type", "run_timestamp", "environment", "overall_status", "final_classification", "run_id"]
-    folded = markup.details(F.concat_ws(" | ", *caption), listing(*reports.CHECK_COLUMNS))
-    runs = checks.groupBy(*caption, "run_rank").agg(folded.alias("html"))
+    folded = markup.details(F.concat_ws(" | ", *caption), listing(*reports.CHECK_COLUMNS, "copies"))
+    counted = checks.groupBy(checks.columns).agg(F.count("*").alias("copies"))
+    runs = counted.groupBy(*caption, "run_rank").agg(folded.alias("html"))
     in_order = F.sort_array(F.collect_list(F.struct("trigger_type", "run_rank", "html")))["html"]
     body = markup.sections(
         {
@@ -89,19 +97,31 @@ def dashboard_page(dashboard: Dashboard) -> str:
 
 
 def export_for_bi(history: DataFrame, path: str) -> dict[str, Export]:
-    """Replace the two CSV data sets under ``path``, newest rows first."""
-    spark = history.sparkSession
+    """Publish ``reconciliation_results.csv`` and ``classification_history.csv`` under ``path``, newest rows first.
+
+    Each is a folder of CSV files that holds the newest export and nothing else. Both are written aside first,
+    and then renamed into place, so a failed export leaves the last one there. The folders that they replace
+    are kept under ``_exports``, for your retention rules.
+    """
+    spark, folder = history.sparkSession, Folder(history.sparkSession, path)
+    workshop = folder / "_exports" / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     data_sets = {
         "reconciliation_results": history.withColumnRenamed("table_pair", "table"),
         "classification_history": reports.classification_history(history),
     }
 
-    def export(name: str) -> Export:
-        rows = sort_spread(data_sets[name], F.desc("run_timestamp"), "run_id")
-        folder = VersionedFolder(spark, f"{path}/{name}").commit(partial(FOR_BI_TOOLS.write, rows))
-        return Export(folder, FOR_BI_TOOLS.read(spark, folder, rows.schema))
+    def write(name: str) -> None:
+        FOR_BI_TOOLS.write(sort_spread(data_sets[name], F.desc("run_timestamp"), "run_id"), (workshop / name).path)
+
+    def publish(name: str) -> Export:
+        published = folder / f"{name}.csv"
+        if published.exists():
+            published.rename(workshop / f"replaced_{name}")
+        (workshop / name).rename(published)
+        return Export(published.path, FOR_BI_TOOLS.read(spark, published.path, data_sets[name].schema))
 
-    return dict(zip(data_sets, in_parallel(spark, *(partial(export, name) for name in data_sets))))
+    in_parallel(spark, *(partial(write, name) for name in data_sets))
+    return {name: publish(name) for name in data_sets}
 
 
 def archive_and_reset(history: History, archives: str, label: str) -> DataFrame:
@@ -118,6 +138,25 @@ def archive_and_reset(history: History, archives: str, label: str) -> DataFrame:
     LOSSLESS.write(sort_spread(rows, "run_timestamp", *RESULT_KEY), folder.path)
     archived = LOSSLESS.read(history.spark, folder.path, schemas.HISTORY)
     require_same_bag(rows, archived, f"archive {label}")
+    folder.write_note(_VERIFIED, "")
     history.require_unchanged(rows)
     history.start_over()
     return archived
+
+
+def restore(history: History, archives: str, path: str) -> DataFrame:
+    """Bring an archive, or a folder of them, back into a history. Results that it holds are not added again.
+
+    Those made by ``archive_and_reset`` come back exactly. Other CSV files are read line by line, and the lines
+    that do not fit are stored under ``path`` and returned.
+    """
+    spark, folder = history.spark, Folder(history.spark, archives)
+    inside = [folder / name for name in folder.names() if not name.startswith(("_", "."))]
+    others = []
+    for archive in inside if any((entry / _VERIFIED).exists() for entry in inside) else [folder]:
+        if (archive / _VERIFIED).exists():
+            history.append_new(LOSSLESS.read(spark, archive.path, schemas.HISTORY))
+        else:
+            others.append(archive.path)
+    lines = read_lines(spark, *others) if others else no_rows(spark, schemas.CSV_LINES)
+    return restore_archives(lines, history, path)[1]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.operators.series import Groups, hour_block
+from crosstally.plans.evidence import FLAGGED_CHANGE
 
 SERIES = ["environment", "check_type", "table_pair", "metric"]
 ORDER = ["run_timestamp", "run_id"]
@@ -63,6 +64,44 @@ def check_health(history: DataFrame) -> DataFrame:
     )
 
 
+def inherited_flags(history: DataFrame) -> DataFrame:
+    """Each flag of a code change beside the same check's scheduled results just before and after it.
+
+    Its ``origin`` is 'inherited' if the one before flagged already, 'introduced' if not, or 'no_baseline'. A
+    scheduled run at the same time as the change counts as before it.
+    """
+    is_scheduled = "trigger_type = 'data_load'"
+    results = history.where(f"{is_scheduled} OR {FLAGGED_CHANGE}").selectExpr(
+        *SERIES,
+        *ORDER,
+        "diff_pct",
+        f"NOT {is_scheduled} AS is_change",
+        f"IF({is_scheduled}, struct(run_id, status, diff_pct), NULL) AS scheduled",
+    )
+    order, block = ["run_timestamp", "is_change", "run_id"], hour_block("run_timestamp")
+    origin = """
+        CASE WHEN before IS NULL THEN 'no_baseline'
+             WHEN before.status = 'flag' THEN 'inherited'
+             ELSE 'introduced'
+        END AS origin"""
+    return (
+        Groups(results, SERIES)
+        .with_nearest(results.distinct(), order, block, "scheduled")
+        .where("is_change")
+        .selectExpr(
+            "run_id",
+            *SERIES,
+            "diff_pct",
+            "before.run_id AS baseline_run_id",
+            "before.diff_pct AS baseline_diff_pct",
+            "diff_pct - before.diff_pct AS added_diff_pct",
+            origin,
+            "after.run_id AS next_run_id",
+            "after.status AS next_status",
+        )
+    )
+
+
 def _scheduled(history: DataFrame) -> tuple[Groups, DataFrame]:
     """The series of the data-load runs, and their results, each once."""
     results = history.where("trigger_type = 'data_load'").select(*SERIES, *ORDER, "status", "diff_pct")

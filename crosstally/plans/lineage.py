@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crosstally.operators import graphs
 from crosstally.operators.keyed import join_spread, union_all
 from crosstally.plans.catalog import SERVED_PREFIX, changed_models
+from crosstally.policy import Policies
 from crosstally.session import materialize
 from crosstally.sources import artifacts
 
@@ -94,9 +95,42 @@ def root_causes(history: DataFrame, changes: DataFrame, builds: DataFrame) -> Da
     )
 
 
+def check_coverage(builds: DataFrame, history: DataFrame, policies: Policies) -> DataFrame:
+    """Per current model and environment, whether scheduled checks watch it: 'direct', 'downstream' or 'none'.
+
+    A check watches the model that it has as its target, and through that all that the model is built on.
+    """
+    refs = materialize(_ref_graphs(artifacts.newest_readable(builds)), "graphs")
+    targets = (
+        history.where("trigger_type = 'data_load' AND contains(table_pair, ' -> ')")
+        .groupBy(F.expr("substring_index(table_pair, ' -> ', -1) AS model"), "environment")
+        .agg(F.expr("int(count(DISTINCT metric)) AS metric_count"), F.expr("max(run_timestamp) AS last_checked_at"))
+    )
+    checked = materialize(targets, "checked-models")
+    models = refs.select("project", "build_id", F.explode("names").alias("model"))
+    watched_from_below = (
+        _reach(models.join(checked, "model", "semi"), refs, _UPWARDS)
+        .where("node != model")
+        .join(checked, "model")
+        .groupBy("build_id", F.col("node").alias("model"), "environment")
+        .agg(F.expr("int(count(*)) AS checked_descendants"))
+    )
+    coverage = "CASE WHEN metric_count > 0 THEN 'direct' WHEN checked_descendants > 0 THEN 'downstream' ELSE 'none' END"
+    return (
+        models.withColumn("policy", policies.each())
+        .select(*models.columns, "policy.environment")
+        .join(checked, ["model", "environment"], "left")
+        .join(watched_from_below, [*_MODEL, "environment"], "left")
+        .select(*models.columns, "environment", "metric_count", "last_checked_at", "checked_descendants")
+        .fillna(0, ["metric_count", "checked_descendants"])
+        .withColumn("coverage", F.expr(coverage))
+    )
+
+
 def _ref_graphs(builds: DataFrame) -> DataFrame:
     """Per build, the ``names`` of its models, and its refs as the parallel lists ``children`` and ``parents``."""
     return artifacts.read_builds(builds, artifacts.PARENTS).selectExpr(
+        "project",
         "build_id",
         "models.model AS names",
         "flatten(transform(models, it -> array_repeat(it.model, size(it.refs)))) AS children",

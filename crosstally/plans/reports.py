@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import literal, month_of
 from crosstally.functions.divergence import divergence_pct, status_of
-from crosstally.operators.keyed import first_ranked, sort_spread, union_all
+from crosstally.operators.keyed import first_ranked, gather_in_order, sort_spread, union_all
 from crosstally.policy import Policies, tolerance
 from crosstally.session import one_row
 from crosstally.sources import schemas
@@ -79,15 +79,19 @@ def classification_history(history: DataFrame) -> DataFrame:
 
 
 def newest_runs_per_trigger(runs: DataFrame, count: int) -> DataFrame:
-    """Of run summaries, the newest ``count`` of each trigger with their ``run_rank``.
+    return newest_runs(runs, "trigger_type", count)
 
-    Spark cuts each task's rows to ``count`` per trigger before the shuffle, but only up to a limit. A
-    larger count would send all runs of a trigger to one task, and is refused.
+
+def newest_runs(runs: DataFrame, per: str, count: int) -> DataFrame:
+    """Of run summaries, the newest ``count`` for each value of the column ``per``, with their ``run_rank``.
+
+    Spark cuts each task's rows to ``count`` per value before the shuffle, but only up to a limit. A
+    larger count would send all runs with a value to one task, and is refused.
     """
     most = int(runs.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if count > most:
-        raise ValueError(f"at most {most} runs per trigger can be ranked")
-    newest_first = Window.partitionBy("trigger_type").orderBy(F.desc("run_timestamp"), "run_id")
+        raise ValueError(f"at most {most} runs per {per} can be ranked")
+    newest_first = Window.partitionBy(per).orderBy(F.desc("run_timestamp"), "run_id")
     return runs.withColumn("run_rank", F.row_number().over(newest_first)).where(F.col("run_rank") <= count)
 
 
@@ -141,9 +145,10 @@ def classification_measures(history: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def nest_runs(history: DataFrame) -> DataFrame:
-    """One record per run, with its ``results`` as a list ordered by check."""
-    results = F.sort_array(F.collect_list(F.struct(*CHECK_COLUMNS))).alias("results")
-    return history.groupBy("run_id").agg(*(F.max(name).alias(name) for name in RUN_COLUMNS[1:]), results)
+    """One record per run, with its ``results`` as a list ordered by check. Copies travel as a count."""
+    results = gather_in_order(F.struct(*CHECK_COLUMNS), "count").alias("results")
+    counted = history.groupBy(*RUN_COLUMNS, *CHECK_COLUMNS).count()
+    return counted.groupBy("run_id").agg(*(F.max(name).alias(name) for name in RUN_COLUMNS[1:]), results)
 
 
 def describe_nested(runs: DataFrame) -> DataFrame:

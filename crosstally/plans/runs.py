@@ -10,22 +10,22 @@ from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.operators.answers import Pace, Responder
+from crosstally.operators.answers import Responder
 from crosstally.operators.checks import DEFAULT_SAMPLE_SIZE, TablePair, reconcile
 from crosstally.plans import orders
 from crosstally.plans.reports import CHECK_COLUMNS
-from crosstally.plans.triage import DecisionLog, classify_runs
+from crosstally.plans.triage import SINGLE_RUN, DecisionLog, classify_runs
 from crosstally.plans.verdicts import blocks_merge
 from crosstally.plans.warehouse import Warehouse
 from crosstally.policy import Policies
-from crosstally.session import in_parallel, one_row, pin
+from crosstally.session import one_row, pin
 from crosstally.sources import schemas
 from crosstally.sources.files import Tables
 from crosstally.sources.history import History, Run
-from crosstally.sources.stored import AppendOnlyTable
+from crosstally.sources.stored import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -113,40 +113,47 @@ def code_change_check(
     The classifier is asked only if a check flags. If it gives no valid answer the run is stored without
     a verdict, and blocks. Its answer, the decision, the outbox and a comment for the change are written
     under ``triage_path``; nothing is sent.
+
+    Another attempt with the same ``scheduled_at`` judges the stored results, and asks again if there is no
+    verdict yet. Gate, comment and outbox all follow the stored decision, which ``DecisionLog.laid_over`` shows
+    on the history.
     """
     spark, policy = history.spark, policies[environment]
     diff, description = _text(diff), _text(description)
     run = Run.of(environment, "code_change", scheduled_at, subject=f"{changed.path}|{diff}|{description}")
     this_run = one_row(spark, F.lit(run.run_id).alias("run_id"))
     change = this_run.withColumns({"sql_diff": F.lit(diff), "pr_description": F.lit(description)})
-    if rebuild:
-        changed.load(source)
-        changed.build()
-    results = reconcile(spark, orders.PAIRS, source, changed.layers_to_check(), policy, sample_size)
-    flagged = _count_flags(results)
-
-    writes, decision = [], None
+    results = pin(history.results_of(run).select(CHECK_COLUMNS))
+    if results.isEmpty():
+        if rebuild:
+            changed.load(source)
+            changed.build()
+        results = reconcile(spark, orders.PAIRS, source, changed.layers_to_check(), policy, sample_size)
+
+    flagged, log, decision = _count_flags(results), DecisionLog(spark, triage_path), None
     if flagged:
         answers = f"{triage_path}/answers"
-        decided = pin(classify_runs(run.stamp(results), change, policies, classifier, answers, Pace(tasks=1)))
-        writes.append(lambda: DecisionLog(spark, triage_path).record(decided, policies))
-        decision = decided.first()
-    verdict = {
-        name: F.lit(decision[name] if decision else None).cast(kind)
-        for name, kind in schemas.types(schemas.VERDICT).items()
-    }
+        decided = pin(classify_runs(run.stamp(results), change, policies, classifier, answers, SINGLE_RUN))
+        history.record(run, _with_verdict(results, decided.first()))
+        log.record(decided, policies)
+        decision = log.decisions.read().where(F.col("run_id") == run.run_id).first()
+    else:
+        history.record(run, results)
     comment = _comment(environment, flagged, decision)
-    comments = AppendOnlyTable(spark, f"{triage_path}/comments", "run_id string, comment string", ["run_id"])
-    recorded, *_ = in_parallel(
-        spark,
-        lambda: history.record(run, results.withColumns(verdict)),
-        lambda: comments.append_new(this_run.withColumn("comment", F.lit(comment))),
-        *writes,
-    )
+    change_comments(spark, triage_path).merge(this_run.withColumn("comment", F.lit(comment)))
+
+    gated = _with_verdict(results, decision).withColumn("blocking", blocks_merge(F.lit(flagged > 0)))
+    return Outcome(run, gated, flagged, int(fail_on_flag and flagged > 0), gated.first().blocking, comment)
+
+
+def change_comments(spark: SparkSession, triage_path: str) -> KeyedTable:
+    """The current summary comment for each checked change."""
+    return KeyedTable(spark, f"{triage_path}/comments", "run_id string, comment string", ["run_id"])
+
 
-    flagged = _count_flags(recorded)
-    stored = recorded.select(*CHECK_COLUMNS, *verdict, blocks_merge(F.lit(flagged > 0)).alias("blocking"))
-    return Outcome(run, stored, flagged, int(fail_on_flag and flagged > 0), stored.first().blocking, comment)
+def _with_verdict(results: DataFrame, decision: Row | None) -> DataFrame:
+    types = schemas.types(schemas.VERDICT).items()
+    return results.withColumns({name: F.lit(decision and decision[name]).cast(kind) for name, kind in types})
 
 
 def _count_flags(results: DataFrame) -> int:

@@ -11,9 +11,9 @@ from crosstally.operators.answers import Pace, Responder, ask_once
 from crosstally.operators.keyed import join_spread, union_all
 from crosstally.plans import verdicts
 from crosstally.plans.evidence import FLAGGED_CHANGE, NO_TABLES, run_evidence, touching_runs
-from crosstally.plans.reports import VERDICT_COLUMNS
+from crosstally.plans.reports import VERDICT_COLUMNS, run_summary
 from crosstally.policy import Policies
-from crosstally.session import one_row
+from crosstally.session import materialize, one_row
 from crosstally.sources.stored import AppendOnlyTable, KeyedTable
 
 _DECISIONS = (
@@ -26,6 +26,13 @@ _OUTBOX = (
     "can_publish_docs boolean, can_create_ticket boolean, requires_human_approval boolean"
 )
 
+# Whoever asks about a single run once more wants another try at an invalid answer too.
+SINGLE_RUN = Pace(tasks=1, ask_again=True)
+
+
+class UnknownRun(LookupError):
+    pass
+
 
 class DecisionLog:
     """Stored decisions, and the outbox from which other systems send their messages."""
@@ -57,17 +64,33 @@ def run_environments(history: DataFrame) -> DataFrame:
 
 def decide_from_replies(history: DataFrame, changes: DataFrame, replies: DataFrame, policies: Policies) -> DataFrame:
     """A decision for each flagged code-change run that has none, from its newest valid reply."""
-    answered = (
-        history.groupBy("run_id")
+    answered = _waiting_runs(history, changes).join(verdicts.current_verdicts(replies), "run_id", "left")
+    return verdicts.decide(answered, policies)
+
+
+def verdict_stability(history: DataFrame, changes: DataFrame, replies: DataFrame, policies: Policies) -> DataFrame:
+    """For those of the same runs with several valid replies: how far these disagree, each judged as the verdict.
+
+    A run ``is_unstable`` if its merge depends on which reply is taken.
+    """
+    valid = verdicts.clean_replies(replies).where("problem IS NULL")
+    judged = verdicts.decide(join_spread(valid, _waiting_runs(history, changes), "run_id"), policies)
+    only_overridden = "raw_classification = 'expected' AND override_fired AND NOT gate_fired"
+    return (
+        judged.where("outcome = 'decided'")
+        .groupBy("run_id", "environment")
         .agg(
-            F.expr("max(environment) AS environment"),
-            F.expr(f"bool_or({FLAGGED_CHANGE}) AND count(final_classification) = 0 AS is_waiting"),
+            F.expr("count(*) AS reply_count"),
+            F.expr("size(collect_set(raw_classification)) AS raw_classes"),
+            F.expr("min(confidence) AS min_confidence"),
+            F.expr("max(confidence) AS max_confidence"),
+            F.expr("min(pr_claims_no_impact) != max(pr_claims_no_impact) AS claims_differ"),
+            F.expr("count_if(final_classification != 'expected') AS blocking_replies"),
+            F.expr(f"count_if({only_overridden}) AS override_only_replies"),
         )
-        .where("is_waiting")
-        .join(verdicts.current_verdicts(replies), "run_id", "left")
-        .join(touching_runs(history, changes), "run_id", "left")
+        .where("reply_count > 1")
+        .selectExpr("*", "blocking_replies BETWEEN 1 AND reply_count - 1 AS is_unstable")
     )
-    return verdicts.decide(answered, policies)
 
 
 def classify_runs(
@@ -85,8 +108,36 @@ def classify_runs(
     so no run is asked about twice.
     """
     questions = run_evidence(history, changes).where(policies.of("environment").isNotNull())
-    answered = verdicts.parse_answers(ask_once(questions, ["run_id"], classifier, answers_path, pace), "answer_json")
-    return verdicts.decide(answered.withColumn("touched", F.col("touched_tables") != NO_TABLES), policies)
+    return _classified(questions, policies, classifier, answers_path, pace)
+
+
+def triage_run(
+    run_id: str,
+    history: DataFrame,
+    changes: DataFrame,
+    policies: Policies,
+    classifier: Responder,
+    path: str,
+) -> DataFrame:
+    """Decide one stored run on request, even one that has a verdict, and put its message into the outbox.
+
+    No check is run again and the history stays as it is; the answer, decision and outbox are under ``path``.
+    An unknown id is refused before the classifier is asked. Returns one row: the run with its
+    ``stored_classification`` so far, its decision and the ``channel`` of its message.
+    """
+    is_wanted = F.col("run_id") == run_id
+    results = materialize(history.where(is_wanted), "run")
+    if results.isEmpty():
+        raise UnknownRun(f"the history has no run {run_id!r}")
+    questions = run_evidence(results, changes.where(is_wanted), chosen="true")
+    log = DecisionLog(history.sparkSession, path)
+    log.record(_classified(questions, policies, classifier, f"{path}/answers", SINGLE_RUN), policies)
+    run = run_summary(results).selectExpr(
+        "run_id", "run_timestamp", "final_classification AS stored_classification", "total_checks"
+    )
+    decision, message = (table.read().where(is_wanted) for table in (log.decisions, log.outbox))
+    facts = union_all([run, decision, message.select("run_id", "channel")])
+    return facts.groupBy("run_id").agg(*(F.max(name).alias(name) for name in facts.columns[1:]))
 
 
 def confidence_gate_replay(
@@ -116,3 +167,27 @@ def confidence_gate_replay(
         .select("*", F.inline("candidates"))
         .select("environment", "candidate_pct", "expected_runs", "gated_runs", "gated_today")
     )
+
+
+def _waiting_runs(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The flagged code-change runs without a verdict, with their ``environment`` and ``touched``."""
+    return (
+        history.groupBy("run_id")
+        .agg(
+            F.expr("max(environment) AS environment"),
+            F.expr(f"bool_or({FLAGGED_CHANGE}) AND count(final_classification) = 0 AS is_waiting"),
+        )
+        .where("is_waiting")
+        .join(touching_runs(history, changes), "run_id", "left")
+    )
+
+
+def _classified(
+    evidence: DataFrame, policies: Policies, classifier: Responder, answers_path: str, pace: Pace
+) -> DataFrame:
+    def valid(answers: DataFrame) -> DataFrame:
+        return verdicts.parse_answers(answers, "answer_json").where("problem IS NULL")
+
+    answers = ask_once(evidence, ["run_id"], classifier, answers_path, pace, valid)
+    answered = verdicts.parse_answers(answers, "answer_json")
+    return verdicts.decide(answered.withColumn("touched", F.col("touched_tables") != NO_TABLES), policies)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.plans import catalog, docs
-from crosstally.queries.triage import clean_prose_sql, strip_space_sql
+from crosstally.queries.history import RUN_SUMMARY_SQL
+from crosstally.queries.triage import ROUTE_ACTIONS_SQL, clean_prose_sql, strip_space_sql, triaged
 from crosstally.responders import comment_summariser
 from crosstally.session import scratch_folder
 from crosstally.sources.files import ParquetTables
@@ -103,12 +104,12 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.data_dictionary(_builds(spark, data_dir))
 
 
-_NEWEST_BUILDS = """newest AS (
+NEWEST_BUILDS = """newest AS (
     SELECT project, build_id FROM builds WHERE manifest IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY project ORDER BY built_at DESC, build_id DESC) = 1)"""
 
 DATA_DICTIONARY_SQL = f"""
-WITH {_COLUMNS}, {_NEWEST_BUILDS}
+WITH {_COLUMNS}, {NEWEST_BUILDS}
 SELECT project, build_id, model, ordinal, column_name AS field_name, data_type,
        nullif({strip_space_sql("body ->> 'description'")}, '') AS description
 FROM newest JOIN listed USING (build_id) LEFT JOIN in_manifest USING (build_id, model, column_name)
@@ -204,7 +205,7 @@ def documentation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DOCUMENTATION_GAPS_SQL = f"""
-WITH {MODELS}, {_NEWEST_BUILDS},
+WITH {MODELS}, {NEWEST_BUILDS},
 titled AS (SELECT project, 'dbt model: ' || model AS title, layer FROM models SEMI JOIN newest USING (build_id))
 SELECT project, title, if(page_id IS NULL, 'no_page', 'retired_model') AS gap
 FROM titled FULL JOIN doc_pages USING (project, title)
@@ -240,3 +241,30 @@ UNION ALL
 SELECT DISTINCT project, 'Model Documentation', 1, 'created', NULL, NULL
 FROM published ANTI JOIN (FROM doc_pages WHERE title = 'Model Documentation') USING (project)
 """
+
+
+def reconciliation_updates_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a write-up for every discrepancy that triage accepts as expected, and give those pages."""
+    tables = ParquetTables(spark, data_dir)
+    site = docs.DocumentationSite(spark, scratch_folder(spark, "site"))
+    site.adopt(tables["doc_pages"])
+    context = tables["check_history"], tables["code_changes"], tables["model_builds"]
+    return site.publish_write_ups(docs.write_ups(triaged(spark, data_dir).outbox.read(), *context))
+
+
+RECONCILIATION_UPDATES_PUBLISH_SQL = f"""
+WITH drafts AS (
+    SELECT run_id, project,
+           concat('Reconciliation update - ', environment, ' - ', strftime(run_timestamp, '%Y-%m-%d %H:%M:%S'),
+                  ' UTC - ', run_id[:8]) AS title,
+           message.replace('&', '&amp;').replace('<', '&lt;').replace('>', '&gt;').replace('"', '&quot;')
+                  .replace(chr(39), '&#x27;').string_split(chr(10)) AS lines
+    FROM ({ROUTE_ACTIONS_SQL}) JOIN ({RUN_SUMMARY_SQL}) USING (run_id) JOIN code_changes USING (run_id)
+         JOIN model_builds USING (build_id)
+    WHERE channel = 'docs')
+SELECT run_id, d.project, d.title, if(page.page_id IS NULL, 'Reconciliation Updates', parent.title) AS parent_title,
+       coalesce(page.page_version, 0) + 1 AS page_version,
+       array_to_string(['<p>' || line || '</p>' FOR line IN lines IF {strip_space_sql("line")} <> ''], '') AS body
+FROM drafts d LEFT JOIN doc_pages page USING (project, title)
+     LEFT JOIN doc_pages parent ON parent.page_id = page.parent_id
+"""

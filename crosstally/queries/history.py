@@ -144,6 +144,23 @@ FROM ({CLASSIFICATION_HISTORY_SQL})
 """
 
 
+def bi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the history up to 2026 and then all of it to one folder, and give what its fixed name holds then."""
+    history, folder = _history(spark, data_dir), scratch_folder(spark, "export")
+    for rows in (history.where("run_timestamp < TIMESTAMP_NTZ '2026-01-01'"), history):
+        exported = exports.export_for_bi(rows, folder)
+    return exported["reconciliation_results"].read_back.withColumnRenamed("table", "table_pair")
+
+
+_TEXT_COLUMNS = "run_id environment trigger_type check_type table_pair metric status final_classification".split()
+
+BI_REFRESH_SQL = f"""
+SELECT * REPLACE (date_trunc('second', run_timestamp) AS run_timestamp,
+                  {", ".join(f"nullif({name}, '') AS {name}" for name in _TEXT_COLUMNS)})
+FROM check_history
+"""
+
+
 def check_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag rate and distinct runs by environment and month, with subtotals."""
     grains = {
@@ -260,3 +277,24 @@ SELECT environment, check_type, table_pair, metric, count(*) AS run_count,
        (max(newest)::DATE - last_run_at::DATE)::INTEGER AS days_silent
 FROM compared GROUP BY 1, 2, 3, 4
 """
+
+
+def inherited_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which flags of code changes the scheduled checks showed already, and whether the next one still does."""
+    return incidents.inherited_flags(_history(spark, data_dir))
+
+
+INHERITED_FLAGS_SQL = f"""
+WITH {_SCHEDULED}, flags AS (
+    SELECT c.run_id, environment, check_type, table_pair, metric, c.diff_pct,
+           last(s ORDER BY s.run_timestamp, s.run_id) FILTER (s.run_timestamp <= c.run_timestamp) AS baseline,
+           first(s ORDER BY s.run_timestamp, s.run_id) FILTER (s.run_timestamp > c.run_timestamp) AS follow_up
+    FROM check_history c LEFT JOIN scheduled s USING (environment, check_type, table_pair, metric)
+    WHERE c.trigger_type = 'code_change' AND c.status = 'flag' GROUP BY ALL)
+SELECT * EXCLUDE (baseline, follow_up), baseline.run_id AS baseline_run_id, baseline.diff_pct AS baseline_diff_pct,
+       diff_pct - baseline.diff_pct AS added_diff_pct,
+       CASE WHEN baseline IS NULL THEN 'no_baseline' WHEN baseline.status = 'flag' THEN 'inherited'
+            ELSE 'introduced' END AS origin,
+       follow_up.run_id AS next_run_id, follow_up.status AS next_status
+FROM flags
+"""

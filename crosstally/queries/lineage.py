@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.plans import lineage
-from crosstally.queries.catalog import CHANGED_MODELS_SQL, MODELS
+from crosstally.queries.catalog import CHANGED_MODELS_SQL, MODELS, NEWEST_BUILDS
+from crosstally.queries.inputs import policies
 from crosstally.sources.files import ParquetTables
 
 _EDGES = f"""{MODELS}, mentions AS (
@@ -105,3 +106,25 @@ LEFT JOIN (SELECT run_id, model AS ancestor, true AS is_flagged FROM flagged) US
 LEFT JOIN changed USING (run_id, ancestor)
 GROUP BY 1, 2
 """
+
+
+def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which current models the scheduled checks of each environment watch, directly or through others."""
+    tables = ParquetTables(spark, data_dir)
+    return lineage.check_coverage(tables["model_builds"], tables["check_history"], policies(tables))
+
+
+CHECK_COVERAGE_SQL = f"""
+WITH RECURSIVE {_CLOSURE}, {NEWEST_BUILDS}, checked AS (
+    SELECT string_split(table_pair, ' -> ')[-1] AS model, environment, count(DISTINCT metric) AS metrics,
+           max(run_timestamp) AS last_checked_at
+    FROM check_history WHERE trigger_type = 'data_load' AND table_pair LIKE '% -> %' GROUP BY ALL),
+below AS (
+    SELECT build_id, ancestor AS model, environment, count(*) AS descendants
+    FROM closure c JOIN checked USING (model) WHERE parent_is_model AND ancestor <> c.model GROUP BY 1, 2, 3)
+SELECT project, build_id, model, environment, coalesce(metrics, 0)::INTEGER AS metric_count, last_checked_at,
+       coalesce(descendants, 0)::INTEGER AS checked_descendants,
+       CASE WHEN metrics > 0 THEN 'direct' WHEN descendants > 0 THEN 'downstream' ELSE 'none' END AS coverage
+FROM (SELECT project, build_id, model, environment FROM models SEMI JOIN newest USING (build_id), env_policy)
+LEFT JOIN checked USING (model, environment) LEFT JOIN below USING (build_id, model, environment)
+"""

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crosstally.plans import evidence, triage, verdicts
+from crosstally.operators.keyed import union_all
+from crosstally.plans import evidence, reports, triage, verdicts
 from crosstally.queries.history import RUN_SUMMARY_SQL
 from crosstally.queries.inputs import policies
 from crosstally.responders import keyword_classifier
-from crosstally.session import scratch_folder
+from crosstally.session import no_rows, one_row, scratch_folder
 from crosstally.sources.files import ParquetTables
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
@@ -98,7 +100,8 @@ CURRENT_VERDICTS = f"""{_REPLIES}, verdicts AS (
     QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY received_at DESC, reply_id DESC) = 1)"""
 
 
-def _triaged(spark: SparkSession, data_dir: str) -> triage.DecisionLog:
+def triaged(spark: SparkSession, data_dir: str) -> triage.DecisionLog:
+    """A new log with the decisions that the stored replies give."""
     tables = ParquetTables(spark, data_dir)
     today = policies(tables)
     inputs = tables["check_history"], tables["code_changes"], tables["verdict_replies"]
@@ -109,7 +112,7 @@ def _triaged(spark: SparkSession, data_dir: str) -> triage.DecisionLog:
 
 def triage_stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide every flagged, undecided code-change run from its reply, and give the stored decisions."""
-    return _triaged(spark, data_dir).decisions.read().drop("reasoning")
+    return triaged(spark, data_dir).decisions.read().drop("reasoning")
 
 
 _DECISIONS = f"""{CURRENT_VERDICTS}, waiting AS (
@@ -137,7 +140,7 @@ FROM waiting LEFT JOIN decided USING (run_id)
 
 def route_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide the same runs, and give the outbox: a documentation note, chat message or ticket for each."""
-    return _triaged(spark, data_dir).outbox.read()
+    return triaged(spark, data_dir).outbox.read()
 
 
 ROUTE_ACTIONS_SQL = f"""
@@ -204,6 +207,63 @@ FROM asked
 """
 
 
+_REQUESTED_RUN = (
+    "run_id string, outcome string, environment string, run_timestamp timestamp_ntz, stored_classification string, "
+    "total_checks bigint, raw_classification string, confidence double, pr_claims_no_impact boolean, "
+    "final_classification string, downgraded boolean, channel string"
+)
+
+
+def triage_run_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triage each environment's newest flagged code change by its id, and show how an unknown id is refused."""
+    tables, folder = ParquetTables(spark, data_dir), scratch_folder(spark, "triage")
+    history, changes, today = tables["check_history"], tables["code_changes"], policies(tables)
+    flagged = reports.run_summary(history.join(history.where(evidence.FLAGGED_CHANGE), "run_id", "semi"))
+    newest = reports.newest_runs(flagged.where(today.of("environment").isNotNull()), "environment", 1)
+
+    def requested(run_id: str) -> DataFrame:
+        try:
+            return triage.triage_run(run_id, history, changes, today, keyword_classifier, folder)
+        except triage.UnknownRun:
+            return one_row(spark, F.lit(run_id).alias("run_id"), F.lit("unknown_run").alias("outcome"))
+
+    run_ids = ["no_such_run", *(run_id for (run_id,) in newest.select("run_id").collect())]
+    none_yet = no_rows(spark, _REQUESTED_RUN)
+    return union_all([none_yet, *map(requested, run_ids)]).select(none_yet.columns)
+
+
+TRIAGE_RUN_BY_ID_SQL = f"""
+SELECT run_id, 'decided' AS outcome, environment, run_timestamp, r.final_classification AS stored_classification,
+       total_checks, c.* EXCLUDE (run_id),
+       CASE c.final_classification WHEN 'expected' THEN 'docs' WHEN 'anomaly' THEN 'ticket' ELSE 'chat' END AS channel
+FROM ({RUN_SUMMARY_SQL}) r JOIN ({CLASSIFY_RUNS_SQL}) c USING (run_id)
+QUALIFY row_number() OVER (PARTITION BY environment ORDER BY run_timestamp DESC, run_id) = 1
+UNION ALL BY NAME SELECT 'no_such_run' AS run_id, 'unknown_run' AS outcome
+"""
+
+
+def verdict_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated replies about one undecided run disagree, and whether its merge depends on which is taken."""
+    tables = ParquetTables(spark, data_dir)
+    inputs = tables["check_history"], tables["code_changes"], tables["verdict_replies"]
+    return triage.verdict_stability(*inputs, policies(tables))
+
+
+VERDICT_STABILITY_SQL = f"""
+WITH {_DECISIONS}, each_reply AS (
+    SELECT *, classification = 'expected' AND confidence >= confidence_threshold AS is_trusted,
+           pr_claims_no_impact AND run_id IN (SELECT run_id FROM ({_touched_sql("true")}) WHERE touched) AS is_belied
+    FROM waiting JOIN env_policy USING (environment) JOIN replies USING (run_id) WHERE problem IS NULL)
+SELECT run_id, environment, count(*) AS reply_count, count(DISTINCT classification)::INTEGER AS raw_classes,
+       min(confidence) AS min_confidence, max(confidence) AS max_confidence,
+       count(DISTINCT pr_claims_no_impact) > 1 AS claims_differ,
+       count(*) FILTER (is_belied OR NOT is_trusted) AS blocking_replies,
+       count(*) FILTER (is_belied AND is_trusted) AS override_only_replies,
+       blocking_replies NOT IN (0, reply_count) AS is_unstable
+FROM each_reply GROUP BY run_id, environment HAVING reply_count > 1
+"""
+
+
 def confidence_gate_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many 'expected' verdicts each threshold from 50% to 100% would hold back, per environment."""
     tables = ParquetTables(spark, data_dir)

@@ -1,6 +1,6 @@
 """Reading of the two JSON artifacts that a model build leaves: its manifest and its catalog.
 
-Everything here happens within a build's own row. The texts are large and are never shuffled.
+The texts are large, so they are parsed within a build's own row, and only for the builds that a job needs.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import evaluate_once, let
-from crosstally.functions.json_text import raw_members, typed_members
+from crosstally.functions.json_text import is_object, raw_members, typed_members
 from crosstally.functions.text import first_filled, strip_space
+from crosstally.operators.keyed import latest_per_key
+from crosstally.session import materialize
 
 _CATALOG_ENTRY = "columns map<string, struct<name:string, type:string, index:double>>"
 
@@ -77,6 +79,21 @@ DOCUMENTED = Facet(("columns:map<string, struct<data_type:string, description:st
 OBSERVED = Facet((), _observed)
 
 
+def named_builds(builds: DataFrame, naming: DataFrame) -> DataFrame:
+    """The builds whose ``build_id`` other rows name, so that no further build is parsed.
+
+    The ids are written out first. Their size then tells Spark that it need not shuffle the texts.
+    """
+    return builds.join(materialize(naming.select("build_id").distinct(), "build-ids"), "build_id", "semi")
+
+
+def newest_readable(builds: DataFrame) -> DataFrame:
+    """Each project's newest build among those whose manifest is readable."""
+    checked = builds.withColumn("is_readable", evaluate_once(is_object(F.col("manifest_json"))))
+    readable = checked.where("is_readable").select("project", "built_at", "build_id")
+    return named_builds(builds, latest_per_key(readable, ["project"], ["built_at", "build_id"]))
+
+
 def read_builds(builds: DataFrame, *facets: Facet) -> DataFrame:
     """The builds with a readable manifest, each with its list of ``models``.
 

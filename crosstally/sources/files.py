@@ -57,12 +57,12 @@ class CatalogTables:
         return self.spark.table(self.prefix + name)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files under ``path`` as ``file_name``, ``line_no`` from 1 and ``line_text``.
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The text files under ``paths`` as ``file_name``, ``line_no`` from 1 and ``line_text``.
 
     A large file is read in splits. Each numbers its own lines, and only their counts meet to be added up.
     """
-    text = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+    text = spark.read.text(list(paths), recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crosstally.operators import bags
 from crosstally.operators.keyed import join_spread, latest_per_key, mark_latest
+from crosstally.operators.measures import COPIES
 from crosstally.operators.series import Groups
 from crosstally.queries.diagnostics import key_range_fingerprints
 from crosstally.queries.reconciliation import MULTISET_DIFF_SQL
@@ -102,6 +103,17 @@ def test_results_depend_neither_on_the_blocks_nor_on_which_groups_are_cut_up(lar
     before = [(*p, points[p[1] - 1][3] if p[1] else None) for points in by_name.values() for p in points]
     assert bag(groups.with_previous(rows, ["t"], block, "v", "before")) == bag(before)
 
+    def nearest_active(points):
+        return next((point[1] for point in points if point[2]), None)
+
+    around = [
+        (name, t, nearest_active(points[:t][::-1]), nearest_active(points[t + 1 :]))
+        for name, points in by_name.items()
+        for t in range(150)
+    ]
+    found = groups.with_nearest(rows.withColumn("v", F.expr("IF(active, t, NULL)")), ["t"], block, "v")
+    assert bag(found.select("name", "t", "before", "after")) == bag(around)
+
 
 @pytest.mark.parametrize("largest", [0, 10, 1_000])
 def test_lower_median_equals_sorting_by_hand(largest):
@@ -114,3 +126,5 @@ def test_lower_median_equals_sorting_by_hand(largest):
     with_nulls = table("g int, v decimal(15,2)", rows + [(1, None), (102, None)])
     found = Groups(with_nulls, ["g"], largest).lower_median(with_nulls, "v")
     assert bag(found) == bag((group, sorted(it)[(len(it) - 1) // 2]) for group, it in values.items())
+    counted = with_nulls.groupBy("g", "v").agg(F.count("*").alias(COPIES))
+    assert bag(Groups(counted, ["g"], largest).lower_median(counted, "v")) == bag(found)

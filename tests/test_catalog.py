@@ -1,13 +1,14 @@
 """The manifests, diffs and pages in these tests are made up, the damaged ones too."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from crosstally.plans import catalog, docs
 from crosstally.responders import comment_summariser, hosted_summariser
 from crosstally.sources import schemas
-from tests.builders import NOON, Stop, at, bag, build, diff_of, model, stop, table
+from tests.builders import NOON, Stop, at, bag, build, diff_of, model, result, stop, table
 
 
 def builds_of(*rows):
@@ -136,3 +137,36 @@ def test_pages_count_each_change_once_also_across_a_stop(spark, tmp_path, monkey
         assert shown in bodies["dbt model: serve_a"]
     assert "<td>serve_a</td><td>id</td><td>INT</td><td>R&amp;D</td>" in bodies[docs.OVERVIEW_TITLE]
     assert bodies["Notes"] == "by hand"
+
+
+def test_a_page_that_missed_its_summary_gets_it_later_as_the_same_version(spark, tmp_path):
+    builds = builds_of(build(1, [model("prep_a", raw_code="select 1 -- the rule")]))
+    changes = table(schemas.CHANGES, [("r1", 1, NOON, diff_of("prep_a"))])
+    site = docs.DocumentationSite(spark, tmp_path)
+    site.publish(changes, builds, lambda _: 1 / 0)
+    assert bag(site.unsummarised()) == bag([("shop", "dbt model: prep_a", "r1")])
+    site.publish(changes.limit(0), builds, comment_summariser)
+    page = site.pages.read().where("title = 'dbt model: prep_a'").first()
+    assert page.page_version == 1 and "the rule" in page.body and site.unsummarised().isEmpty()
+
+
+def test_write_ups_are_published_once_under_one_parent(spark, tmp_path):
+    def title(run_id):
+        return f"Reconciliation update - dev - 2026-03-08 02:30:00 UTC - {run_id[:8]}"
+
+    projects = {"new-run-with-a-long-id": 1, "known": 1, "lost": 9, "ticketed": 1}
+    moment, message = datetime(2026, 3, 8, 2, 30, 0, 999_999), " a < b\n\u2003\n\nit's fine"
+    history = table(schemas.HISTORY, [result(run_id, run_timestamp=moment) for run_id in projects])
+    messages = [(run_id, "ticket" if run_id == "ticketed" else "docs", message) for run_id in projects]
+    outbox = table("run_id string, channel string, message string", messages)
+    drafts = docs.write_ups(outbox, history, table(schemas.CHANGES, projects.items()), builds_of((1, "shop", NOON)))
+    site = docs.DocumentationSite(spark, tmp_path)
+    site.adopt(table(schemas.PAGES, [(1, "shop", "Notes", None, 1, "by hand"), (2, "shop", title("known"), 1, 4, "")]))
+    body = "<p> a &lt; b</p><p>it&#x27;s fine</p>"
+    expected = [("new-run-with-a-long-id", docs.WRITE_UPS_TITLE, 1), ("known", "Notes", 5)]
+    for _ in range(2):
+        pages = site.publish_write_ups(drafts)
+        assert bag(pages) == bag((run_id, "shop", title(run_id), *rest, body) for run_id, *rest in expected)
+    parentless = site.status().where("parent_title IS NULL").select("title", "page_version", "action")
+    assert bag(parentless) == bag([("Notes", 1, "kept"), (docs.WRITE_UPS_TITLE, 1, "created")])
+    assert bag(site.unplaced_write_ups.read()) == bag([("lost", title("lost"))])

@@ -1,4 +1,4 @@
-from pathlib import Path
+import csv
 
 import pytest
 
@@ -7,7 +7,6 @@ from crosstally.plans import exports, incidents, reports
 from crosstally.sources import schemas
 from crosstally.sources.csv_files import FOR_BI_TOOLS
 from crosstally.sources.history import COLUMNS, History
-from crosstally.sources.stored import VersionedFolder
 from tests.builders import POLICIES, at, bag, flagged_change, result, table
 
 
@@ -79,6 +78,20 @@ def test_incidents_and_health_follow_run_order_through_ties_and_copies():
     assert bag(health) == bag([(4, 2, 20.0, 0), (1, 0, 0.0, 7)])
 
 
+def test_a_flag_is_inherited_from_the_last_scheduled_run_up_to_its_own_time():
+    scheduled = [result("z", "flag"), result("y"), result("next", run_timestamp=at(days=2))]
+    changes = [flagged_change(f"c{day}", run_timestamp=at(days=day), diff_pct=15.0) for day in (-1, 0, 1, 3)]
+    found = incidents.inherited_flags(history_of(*(scheduled + changes) * 2))
+    assert bag(found.select("run_id", "origin", "baseline_run_id", "added_diff_pct", "next_run_id")) == bag(
+        [
+            ("c-1", "no_baseline", None, None, "y"),
+            ("c0", "inherited", "z", -5.0, "next"),
+            ("c1", "inherited", "z", -5.0, "next"),
+            ("c3", "introduced", "next", 15.0, None),
+        ]
+    )
+
+
 def test_the_dashboard_has_the_checks_of_exactly_its_runs(tmp_path):
     loads = [result(f"load{n}", run_timestamp=at(days=n), metric=metric) for n in range(3) for metric in "ab"]
     history = history_of(*loads, flagged_change("change", table_pair="<x> -> y"), result("x", trigger_type="manual"))
@@ -90,15 +103,28 @@ def test_the_dashboard_has_the_checks_of_exactly_its_runs(tmp_path):
     assert page.count("<details>") == 3 and "&lt;x&gt; -&gt; y" in page and "load0" not in page
 
 
-def test_a_new_export_takes_the_place_of_the_old(spark, tmp_path):
+def test_the_dashboard_page_counts_repeated_checks(tmp_path):
+    page = exports.dashboard_page(exports.write_dashboard(history_of(*[result()] * 3), tmp_path))
+    assert "<th>copies</th>" in page and "<td>pass</td><td>3</td></tr>" in page
+
+
+def test_a_new_export_takes_the_place_of_the_old(tmp_path):
     exports.export_for_bi(history_of(flagged_change("stale")), tmp_path)
     history = history_of(flagged_change("c"), result("c", trigger_type="code_change"), result(run_timestamp=at(days=1)))
     exported = exports.export_for_bi(history, tmp_path)
     runs = exported["classification_history"].read_back
     assert bag(runs.select("run_id", "total_checks", "flagged_checks")) == bag([("c", 2, 1)])
-    current = VersionedFolder(spark, tmp_path / "reconciliation_results").location()
-    heading, newest = min(Path(current).glob("*.csv")).read_text().splitlines()[:2]
-    assert heading == ",".join(COLUMNS).replace("table_pair", "table") and newest.startswith("r1,")
+    with pytest.raises(Exception, match="disk full"):
+        exports.export_for_bi(history.selectExpr("* EXCEPT (metric)", "string(raise_error('disk full'))"), tmp_path)
+
+    def read_by_name(name):
+        files = sorted((tmp_path / name).rglob("*.csv"))
+        return [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
+
+    results = read_by_name("reconciliation_results.csv")
+    assert [row["run_id"] for row in results] == ["r1", "c", "c"]
+    assert list(results[0]) == [name.removesuffix("_pair") for name in COLUMNS]
+    assert [row["run_id"] for row in read_by_name("classification_history.csv")] == ["c"]
 
 
 @pytest.fixture
@@ -121,6 +147,16 @@ def test_the_history_is_emptied_after_a_verified_archive(store, tmp_path):
     assert store.read().count() == 1
 
 
+@pytest.mark.parametrize("restored", ["archives", "archives/q1"])
+def test_an_archive_comes_back_exactly_and_once(store, tmp_path, restored):
+    before = bag(store.read())
+    exports.archive_and_reset(store, tmp_path / "archives", "q1")
+    (tmp_path / "archives" / "foreign.csv").write_text("not,a,history\n1,2,3\n")
+    for _ in range(2):
+        quarantined = exports.restore(store, tmp_path / restored, tmp_path / "lines")
+    assert bag(store.read()) == before and quarantined.count() == (restored == "archives")
+
+
 def test_a_lossy_archive_leaves_the_history_alone(store, tmp_path, monkeypatch):
     monkeypatch.setattr(exports, "LOSSLESS", FOR_BI_TOOLS)
     with pytest.raises(BagsDiffer):

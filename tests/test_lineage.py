@@ -3,7 +3,7 @@ from itertools import product
 
 from crosstally.plans import lineage
 from crosstally.sources import schemas
-from tests.builders import NOON, bag, build, diff_of, flagged_change, model, table
+from tests.builders import NOON, POLICIES, bag, build, diff_of, flagged_change, model, result, table
 
 
 def builds_of(*graphs):
@@ -67,3 +67,20 @@ def test_blast_radius_and_root_causes():
     assert bag(lineage.root_causes(table(schemas.HISTORY, flags * 2), changes, builds).drop("run_id")) == bag(
         [("z", 0, "z", True), ("serve_a", 1, "z", True), ("alone", 0, "alone", False)]
     )
+
+
+def test_a_check_covers_its_target_and_all_that_it_is_built_on():
+    current = [model("base"), model("mid", ["base", "top"]), model("top", ["mid"]), model("aside", ["base"])]
+    results = [result(table_pair="x -> mid -> top", metric=metric) for metric in "aab"]
+    ignored = [result(table_pair="aside"), flagged_change("c", table_pair="x -> aside")]
+    history = table(schemas.HISTORY, results + ignored)
+    found = lineage.check_coverage(builds_of([model("old")], current), history, POLICIES)
+    assert bag(found.where("environment = 'dev'").drop("project", "build_id", "environment")) == bag(
+        [
+            ("top", 2, NOON, 0, "direct"),
+            ("mid", 0, None, 1, "downstream"),
+            ("base", 0, None, 1, "downstream"),
+            ("aside", 0, None, 0, "none"),
+        ]
+    )
+    assert bag(found.where("environment = 'prd'").select("coverage")) == {("none",): 4}

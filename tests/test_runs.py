@@ -11,7 +11,7 @@ from crosstally.plans.warehouse import Warehouse
 from crosstally.policy import UnknownEnvironment
 from crosstally.sources import schemas
 from crosstally.sources.history import History
-from tests.builders import NOON, POLICIES, Stop, answer, bag, diff_of, line, order_source, stop, table
+from tests.builders import NOON, POLICIES, Stop, answer, bag, diff_of, line, order_source, result, stop, table
 
 
 def test_landing_and_prep_follow_loads_while_serve_waits_for_a_build(spark, tmp_path):
@@ -28,6 +28,16 @@ def test_landing_and_prep_follow_loads_while_serve_waits_for_a_build(spark, tmp_
     assert warehouse["serve_monthly_revenue"].groupBy().sum("item_count").first()[0] == 101
 
 
+def test_views_registered_first_follow_every_load_and_build(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.register_views()
+    for order_count in (6, 12):
+        warehouse.load(order_source(order_count))
+        assert spark.table("landing_vbap").count() == 2 * order_count
+        warehouse.build()
+        assert spark.table("serve_sales_orders").count() == 10 * order_count // 6
+
+
 def test_a_restarted_night_doubles_neither_rows_nor_the_run(spark, tmp_path, monkeypatch):
     warehouse, history = Warehouse(spark, tmp_path / "warehouse"), History(spark, tmp_path / "history")
 
@@ -61,7 +71,8 @@ def _check_change(spark, folder, excluded, classifier):
     history = History(spark, folder / "history")
     changed = Warehouse(spark, folder / "warehouse", excluded)
     diff = diff_of("prep_sales_orders")
-    outcome = runs.code_change_check(order_source(), changed, history, POLICIES, "dev", classifier, diff, "", folder)
+    arguments = order_source(), changed, history, POLICIES, "dev", classifier, diff, "", folder
+    outcome = runs.code_change_check(*arguments, scheduled_at=NOON)
     return outcome, bag(history.read().select("trigger_type", "final_classification", "downgraded"))
 
 
@@ -76,7 +87,7 @@ def test_an_explained_change_merges_and_is_documented(spark, tmp_path):
     outcome, stored = _check_change(spark, tmp_path, ["cancelled", "in_process"], lambda _: explained)
     assert (outcome.blocking, outcome.flagged_checks, outcome.exit_code) == (False, 6, 0)
     assert stored == {("code_change", "expected", False): 9}
-    assert spark.read.parquet(f"{tmp_path}/comments").first().comment.endswith("The filter is new.")
+    assert runs.change_comments(spark, tmp_path).read().first().comment.endswith("The filter is new.")
     assert DecisionLog(spark, tmp_path).outbox.read().first().channel == "docs"
 
 
@@ -86,6 +97,26 @@ def test_an_invalid_answer_blocks_and_the_run_is_still_stored(spark, tmp_path):
     assert outcome.blocking and stored == {("code_change", None, None): 9}
 
 
+@pytest.mark.parametrize("failing", [lambda _: 1 / 0, lambda _: "no idea"])
+def test_after_a_retry_gate_comment_and_outbox_agree(spark, tmp_path, failing):
+    attempts = [failing, lambda _: answer("expected"), lambda _: answer("anomaly")]
+    first, second, third = (_check_change(spark, tmp_path, ["cancelled", "in_process"], it)[0] for it in attempts)
+    assert first.blocking and "no valid answer" in first.comment
+    assert not second.blocking and not third.blocking and "`expected`" in second.comment
+    assert bag(runs.change_comments(spark, tmp_path).read()) == bag([(second.run.run_id, third.comment)])
+    log = DecisionLog(spark, tmp_path)
+    assert bag(log.outbox.read().select("channel")) == bag([("docs",)])
+    shown = log.laid_over(History(spark, tmp_path / "history").read())
+    assert bag(shown.select("final_classification")) == {("expected",): 9}
+
+
+def test_a_large_run_comes_out_whole(spark, tmp_path, capsys):
+    History(spark, tmp_path / "history").append(table(schemas.HISTORY, [result(metric=f"m{n}") for n in range(300)]))
+    command = f"runs --history {tmp_path}/history --run-id r1"
+    assert cli.main(command.split(), spark) == cli.main(f"{command} --save {tmp_path}/run".split(), spark) == 0
+    assert capsys.readouterr().out.count("\tr1\t") == spark.read.parquet(f"{tmp_path}/run").count() == 300
+
+
 def test_commands_from_load_to_archive(spark, data_root, tmp_path, capsys):
     policy = Path(__file__).parent.parent / "examples" / "policy.json"
     (tmp_path / "change.diff").write_text(diff_of("prep_sales_orders"))
@@ -130,4 +161,9 @@ def test_commands_for_stored_changes(spark, data_root, tmp_path, capsys):
     assert "no_verdict" not in capsys.readouterr().out
     assert cli.main(f"runs --history {tmp_path}/history --decisions {tmp_path}/triage".split(), spark) == 0
     docs = f"docs {changes} --builds {given('model_builds')} --pages {given('doc_pages')} --output {tmp_path}/site"
-    assert cli.main(docs.split(), spark) == 0 and "created" in capsys.readouterr().out
+    assert cli.main(f"{docs} --parallel-calls 2".split(), spark) == 0 and "created" in capsys.readouterr().out
+    write_ups = docs.replace("docs", f"write-ups --triage {tmp_path}/triage --history {tmp_path}/history", 1)
+    assert cli.main(write_ups.split(), spark) == 0 and "write-ups are published" in capsys.readouterr().out
+    run_id = spark.read.parquet(given("check_history")).first().run_id
+    assert cli.main(f"{triage} --run-id {run_id}".split(), spark) == 0 and run_id in capsys.readouterr().out
+    assert cli.main(f"{triage} --run-id unknown".split(), spark) == cli.REFUSED

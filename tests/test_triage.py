@@ -51,7 +51,8 @@ def test_replies_get_the_first_problem_that_applies():
     good = json.dumps(answer())
     cases = {
         None: [good, answer(confidence=1), answer(reasoning=""), {**answer(), "extra": {"a": []}}],
-        "not_json": [None, "", "Sure!", good[:-1], good + " Hope this helps.", f"[{good}]", good.replace("0.9", "NaN")],
+        "not_json": [None, "", "Sure!", good[:-1], good + " Hope this helps.", f"[{good}]", good.replace("0.9", "NaN")]
+        + [good + ',{"__end_of_document__":true}]} and more'],
         "bad_field": [{}, answer(confidence="0.9"), answer(confidence=True), answer(no_impact="true"), answer(7)]
         + [answer(reasoning=None), answer(reasoning=["a"]), good.replace('"Because."', '{"a": 1, "a": {"b": 2}}')],
         "bad_class": [answer("Expected"), answer("expected ", confidence=7)],
@@ -122,7 +123,7 @@ def test_decisions_are_final_and_each_is_sent_once(spark, tmp_path, monkeypatch)
     )
 
 
-def test_a_classifier_is_asked_once_per_run_and_again_only_after_a_failure(tmp_path):
+def test_a_classifier_is_asked_once_per_run_and_again_only_after_a_failure_or_on_request(tmp_path):
     calls = tmp_path / "calls"
     calls.mkdir()
 
@@ -132,33 +133,35 @@ def test_a_classifier_is_asked_once_per_run_and_again_only_after_a_failure(tmp_p
         (calls / f"{run_id}.{uuid.uuid4().hex}").touch()
         if run_id == "flaky" and is_first_call:
             raise TimeoutError
-        return "no idea \ud800" if run_id == "garbled" else answer()
+        return "no idea \ud800" if run_id == "garbled" and is_first_call else answer()
 
     asked = [flagged_change(run_id) for run_id in ("good", "good", "flaky", "garbled")]
     spared = [result("load", "flag"), result("calm", trigger_type="code_change")]
     spared.append(flagged_change("retired", environment="uat"))
 
-    def outcomes():
+    def outcomes(pace=Pace()):
         history = table(schemas.HISTORY, asked + spared)
-        decided = triage.classify_runs(history, changes_of(), POLICIES, classifier, tmp_path / "answers")
+        decided = triage.classify_runs(history, changes_of(), POLICIES, classifier, tmp_path / "answers", pace)
         assert decided.count() == 3
         return dict(decided.select("run_id", "outcome").collect())
 
     assert outcomes() == {"good": "decided", "flaky": "no_verdict", "garbled": "no_verdict"}
     assert outcomes() == {"good": "decided", "flaky": "decided", "garbled": "no_verdict"}
     assert sorted(call.stem for call in calls.iterdir()) == ["flaky", "flaky", "garbled", "good"]
+    assert outcomes(Pace(ask_again=True)) == outcomes() == dict.fromkeys(["good", "flaky", "garbled"], "decided")
+    assert sorted(call.stem for call in calls.iterdir()) == ["flaky", "flaky", "garbled", "garbled", "good"]
 
 
 def test_a_stop_keeps_the_answers_of_finished_instalments(spark, tmp_path, monkeypatch):
     def ask(reply):
-        return ask_once(spark.range(30), ["id"], lambda _: reply, tmp_path, Pace(tasks=2, instalments=3))
+        return ask_once(spark.range(3_000), ["id"], lambda _: reply, tmp_path)
 
     append = AppendOnlyTable.append
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(AppendOnlyTable, "append", lambda store, rows: stop(append(store, rows)))
         ask("before")
     answers = ask("after").collect()
-    assert sorted(row.id for row in answers) == list(range(30))
+    assert sorted(row.id for row in answers) == list(range(3_000))
     assert {row.answer_json for row in answers} == {"before", "after"}
 
 
@@ -173,6 +176,39 @@ def test_a_hosted_model_sees_the_whole_evidence(tmp_path):
     assert decided.first().final_classification == "expected"
 
 
+def test_one_run_is_triaged_on_request_and_an_unknown_one_refused(spark, tmp_path):
+    def classifier(question):
+        (tmp_path / f"asked.{question['run_id']}").touch()
+        return answer("anomaly")
+
+    decided_before = flagged_change("a", final_classification="expected")
+    history = table(schemas.HISTORY, [decided_before, decided_before, flagged_change("b")])
+    with pytest.raises(triage.UnknownRun):
+        triage.triage_run("A", history, changes_of(), POLICIES, classifier, tmp_path)
+    found = triage.triage_run("a", history, changes_of(), POLICIES, classifier, tmp_path)
+    shown = found.select("stored_classification", "total_checks", "final_classification", "channel")
+    assert bag(shown) == bag([("expected", 2, "anomaly", "ticket")])
+    assert [file.name for file in tmp_path.glob("asked.*")] == ["asked.a"]
+    assert bag(triage.DecisionLog(spark, tmp_path).outbox.read().select("run_id")) == bag([("a",)])
+
+
+def test_a_run_is_unstable_if_only_some_of_its_valid_replies_block():
+    split = [answer(), answer(confidence=0.5), answer(no_impact=True), answer("anomaly", 1), "?"]
+    replies = replies_of(*(("split", it) for it in split), ("calm", answer()), ("calm", answer()), ("lone", answer()))
+    history = table(schemas.HISTORY, map(flagged_change, ["split", "calm", "lone"]))
+    found = triage.verdict_stability(history, changes_of(split=TOUCHING), replies.union(replies), POLICIES)
+    assert bag(found.drop("environment")) == bag(
+        [("split", 4, 2, 0.5, 1.0, True, 3, 1, True), ("calm", 2, 1, 0.9, 0.9, False, 0, 0, False)]
+    )
+
+
+def test_the_names_of_a_huge_run_are_searched_in_several_tasks():
+    history = table(schemas.HISTORY, [flagged_change("a", table_pair=f"t{n}_") for n in range(3_000)])
+    found = evidence.touched_tables(history, changes_of(a=" ".join(f"t{n}_" for n in range(0, 3_000, 3))))
+    assert bag(found) == bag(("a", f"t{n}_", n % 3 == 0) for n in range(3_000))
+    assert found.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
 def test_gate():
     rows = [
         flagged_change("expected", final_classification="expected"),
