@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from crosstally.sources import schemas
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in schemas.BY_TABLE:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
     return connection
 
 
