@@ -51,6 +51,11 @@ def runs(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
 
 
+def first_of_each(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The positions, in order, at which each hash first occurs with its row."""
+    return np.sort(np.unique(hashes + rows.view(np.uint64), return_index=True)[1])
+
+
 def numbers_at_every_byte(data: np.ndarray, width: int) -> np.ndarray:
     """The little-endian number of ``width`` bytes that starts at each byte, with zeros beyond the end."""
     padded = np.concatenate([data, np.zeros(width, np.uint8)])

@@ -5,26 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.tables import store
+from crosstally.llm.tables import Steps
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, steps: Steps) -> DataFrame:
     """``node`` and ``root``, the smallest node it can reach, for every node that is not a root itself.
 
     ``edges`` has two columns of one orderable type. In each pass every node hangs itself under its smallest
     neighbour's smallest neighbour, and its other edges move up with it, so long chains halve. No task gathers
     a node's neighbours, and each pass ends in a stored table.
     """
-    links = store(_downward(edges, *(F.col(name) for name in edges.columns)), "links")
+    links = steps.store(_downward(edges, *(F.col(name) for name in edges.columns)), "links")
     while True:
-        roots = store(links.groupBy("node").agg(F.min("parent").alias("root")), "roots")
+        roots = steps.store(links.groupBy("node").agg(F.min("parent").alias("root")), "roots")
         above = roots.select(F.col("node").alias("parent"), F.col("root").alias("grandparent"))
         seen = links.join(roots, "node").join(above, "parent", "left")
         is_lowest = F.col("parent") == F.col("root")
         if seen.where(~is_lowest | F.col("grandparent").isNotNull()).isEmpty():
             return roots
         near_end = F.when(is_lowest, F.col("node")).otherwise(F.col("root"))
-        links = store(_downward(seen, near_end, F.coalesce("grandparent", "parent")), "links")
+        links = steps.store(_downward(seen, near_end, F.coalesce("grandparent", "parent")), "links")
 
 
 def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:

@@ -21,16 +21,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.llm.arrays import bounds_of, gram_hashes, owners, ranges
-from crosstally.llm.blocks import lists, map_blocks, structs
-from crosstally.llm.tables import DOCUMENT_KEY, keyed_rows, keyed_texts, store, text_column
+from crosstally.llm.blocks import lists, map_blocks
+from crosstally.llm.tables import DOCUMENT_KEY, Steps, keyed_rows, keyed_texts, store, text_column
 from crosstally.llm.words import ALPHANUMERIC, Words
 
 FILTER_CELLS = 1 << 19
 
 WINDOWS = "item_id string, words array<string>, shingles array<long>"
-# A probe is a shingle that starts at word `at`, with the words around it from word `since` on.
-PROBES = "array<struct<shingle: long, at: int, since: int, around: array<string>>>"
-PROBED = f"doc_id long, text_hash long, n_words long, probes {PROBES}"
+# A probe is a shingle that starts at word `at`, with the words around it from word `since` on. Each document also
+# gives one row without a shingle, so that a single pass both counts its words and probes it.
+PROBED = "doc_id long, text_hash long, n_words long, shingle long, at int, since int, around array<string>"
 
 COVERED_WORDS = """aggregate(
     hits,
@@ -67,19 +67,20 @@ def find_contamination(
     texts = keyed_texts(docs)
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_column().alias("text"))
     cut = partial(_item_windows, window_words=window_words, shingle_words=shingle_words)
-    windows = store(map_blocks(items, cut, WINDOWS).distinct(), "windows")
-    width = F.least(F.size("words"), F.lit(shingle_words))
-    widths = windows.agg(F.collect_set(width)).first()[0] or [shingle_words]
-
-    prefixes = _prefixes(windows.withColumn("width", width), texts, widths, min_containment)
-    probe = partial(_probe, widths=widths, wanted=_bit_filter(prefixes), reach=window_words)
-    probed = store(map_blocks(texts, probe, PROBED), "probes")
-    hits = _verified(probed, prefixes).join(windows.select("words", "item_id"), "words")
-    found = hits.groupBy(*DOCUMENT_KEY).agg(F.collect_set("hit").alias("hits"), F.collect_set("item_id").alias("items"))
-    found = store(found.withColumnsRenamed({"doc_id": "hit_id", "text_hash": "hit_hash"}), "hits")
+    with Steps() as steps:
+        windows = steps.store(map_blocks(items, cut, WINDOWS).distinct(), "windows")
+        width = F.least(F.size("words"), F.lit(shingle_words))
+        widths = windows.agg(F.collect_set(width)).first()[0] or [shingle_words]
+        prefixes = _prefixes(windows.withColumn("width", width), texts, widths, min_containment, steps)
+        probe = partial(_probe, widths=widths, wanted=_bit_filter(prefixes), reach=window_words)
+        probed = store(map_blocks(texts, probe, PROBED), "probes")
+        hits = _verified(probed, prefixes).join(windows.select("words", "item_id"), "words")
+        per_document = hits.groupBy(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"))
+        gathered = F.collect_set("hit").alias("hits"), F.collect_set("item_id").alias("items")
+        found = store(per_document.agg(*gathered), "hits")
 
     same_document = F.expr("doc_id <=> hit_id AND text_hash = hit_hash")
-    listed = probed.join(found, same_document, "left").selectExpr(
+    listed = probed.where("shingle IS NULL").join(found, same_document, "left").selectExpr(
         *DOCUMENT_KEY,
         "n_words",
         "coalesce(sort_array(hits), array()) AS hits",
@@ -96,7 +97,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return rows.join(dropped, [rows[name].eqNullSafe(dropped[name]) for name in DOCUMENT_KEY], "anti").select("row.*")
 
 
-def _prefixes(windows: DataFrame, texts: DataFrame, widths: Sequence[int], min_containment: float) -> DataFrame:
+def _prefixes(
+    windows: DataFrame, texts: DataFrame, widths: Sequence[int], min_containment: float, steps: Steps
+) -> DataFrame:
     """The shingles of each distinct window of which a hit must have one: the rarest in the whole corpus."""
     needed = F.ceil(F.size("shingles") * F.lit(min_containment).cast("decimal(7, 6)"))
     shingles = windows.drop("item_id").distinct().select(
@@ -109,17 +112,16 @@ def _prefixes(windows: DataFrame, texts: DataFrame, widths: Sequence[int], min_c
     count = partial(_count, widths=widths, wanted=_bit_filter(windows.select(F.explode("shingles").alias("shingle"))))
     counts = map_blocks(texts, count, "shingle long, count long").groupBy("shingle").agg(F.sum("count").alias("count"))
     by_rarity = Window.partitionBy("words").orderBy(F.asc_nulls_first("count"), "place")
-    counted = shingles.join(store(counts, "rarity"), "shingle", "left")
+    counted = shingles.join(steps.store(counts, "rarity"), "shingle", "left")
     ranked = counted.withColumn("rank", F.row_number().over(by_rarity))
     # A shingle that the corpus lacks takes its place in the prefix, but there is nothing to join it with.
     prefixes = ranked.where("rank <= prefix_length AND count IS NOT NULL")
-    return store(prefixes.select("shingle", "place", "words", "width", "needed"), "prefixes")
+    return steps.store(prefixes.select("shingle", "place", "words", "width", "needed"), "prefixes")
 
 
 def _verified(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The document, ``hit`` and window ``words`` of each joined shingle whose window is contained around it."""
-    probes = probed.select(*DOCUMENT_KEY, "n_words", F.inline("probes"))
-    joined = probes.join(prefixes, "shingle").withColumn("start", F.col("at") - F.col("place"))
+    joined = probed.join(prefixes, "shingle").withColumn("start", F.col("at") - F.col("place"))
     fitting = joined.where("size(words) <= n_words AND start BETWEEN 0 AND n_words - size(words)")
     contained = """size(filter(
         sequence(1, size(words) - width + 1),
@@ -175,16 +177,19 @@ def _count(block: pa.RecordBatch, widths: Sequence[int], wanted: Broadcast) -> d
 def _probe(block: pa.RecordBatch, widths: Sequence[int], wanted: Broadcast, reach: int) -> dict:
     words = Words(block["text"], ALPHANUMERIC)
     at, shingles = _passing(words, widths, wanted.value)
-    order = np.argsort(at)
-    at, shingles = at[order], shingles[order].view(np.int64)
     rows = owners(words.bounds, at)
     base = words.bounds[rows]
     since = np.maximum(at - reach + 1, base)
     lengths = np.minimum(at + reach, words.bounds[rows + 1]) - since
-    around = lists(words.strings(ranges(since, lengths)), bounds_of(lengths))
-    probes = structs(shingle=shingles, at=at - base, since=since - base, around=around)
+    probes = {
+        "shingle": pa.array(shingles.view(np.int64)),
+        "at": pa.array(at - base),
+        "since": pa.array(since - base),
+        "around": lists(words.strings(ranges(since, lengths)), bounds_of(lengths)),
+    }
+    rows = np.append(rows, np.arange(len(block)))
     return {
-        **{name: block[name] for name in DOCUMENT_KEY},
-        "n_words": words.counts,
-        "probes": lists(probes, np.searchsorted(at, words.bounds)),
+        **{name: block[name].take(rows) for name in DOCUMENT_KEY},
+        "n_words": words.counts[rows],
+        **{name: pa.concat_arrays([values, pa.nulls(len(block), values.type)]) for name, values in probes.items()},
     }

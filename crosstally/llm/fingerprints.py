@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.arrays import bounds_of, owners, ranges, runs, span_hashes, window_minima
+from crosstally.llm.arrays import bounds_of, first_of_each, owners, ranges, runs, span_hashes, window_minima
 from crosstally.llm.blocks import block_udf, flat_bytes, map_blocks, pack_hashes, unpack_hashes
 from crosstally.llm.tables import text_column
 
@@ -79,7 +79,7 @@ def digests(texts: pa.Array, rarity: np.ndarray) -> pa.Array:
     starts = _feature_starts(data, bounds, rarity)
     rows = owners(bounds, starts)
     hashes = span_hashes(data, starts, np.minimum(starts + WINDOW_BYTES, bounds[rows + 1]))
-    first_seen = np.sort(np.unique(hashes + rows.view(np.uint64), return_index=True)[1])
+    first_seen = first_of_each(hashes, rows)
     rows, hashes = rows[first_seen], hashes[first_seen]
 
     feature_bounds = np.searchsorted(rows, np.arange(len(bounds)))

@@ -30,6 +30,9 @@ MAX_LANGUAGES = 2000
 BUCKET_BITS, DIMENSIONS = 18, 16
 # One odd multiplier for each subword length in bytes.
 MULTIPLIERS = {2: 0x9E3779B1, 3: 0x85EBCA77, 4: 0xC2B2AE3D}
+# Embeddings are whole multiples of this, so their sum is exact however a text is divided into stretches.
+PRECISION = 2**-16
+STRETCH_BYTES = 1 << 16
 
 # A sampled text is represented by this many runs of consecutive subwords, drawn from all over it.
 EXCERPTS, EXCERPT_SUBWORDS = 16, 16
@@ -51,11 +54,16 @@ class LanguageModel(NamedTuple):
     half_sharp_at: float = 0.0
     min_known_share: float = 0.0
 
-    def log_chances(self, subwords: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each text of a ragged list of subwords, the logarithm of each language's chance."""
-        counts = np.maximum(np.diff(bounds), 1)[:, None]
-        means = np.column_stack([reduce_each(np.add, row.take(subwords), bounds) for row in self.embeddings]) / counts
-        return _log_softmax(means @ self.output * _inverse_temperature(counts, self.sharpness, self.half_sharp_at))
+    def totals(self, subwords: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each text of a ragged list: its number of subwords, that of known ones, and its summed embeddings."""
+        summed = [reduce_each(np.add, row.take(subwords), bounds) for row in (self.known, *self.embeddings)]
+        return np.column_stack([np.diff(bounds), *summed])
+
+    def log_chances(self, totals: np.ndarray) -> np.ndarray:
+        """For each row of ``totals``, the logarithm of each language's chance."""
+        counts = np.maximum(totals[:, :1], 1)
+        scores = (totals[:, 2:] / counts) @ self.output
+        return _log_softmax(scores * _inverse_temperature(counts, self.sharpness, self.half_sharp_at))
 
 
 def fit_language_model(labelled: DataFrame, max_rows: int = 20_000, seed: int = 0) -> LanguageModel:
@@ -74,7 +82,7 @@ def fit_language_model(labelled: DataFrame, max_rows: int = 20_000, seed: int =
     bags = map_blocks(drawn.where(F.col("text").rlike(LETTER)), _bags, "lang string, draw long, bag array<int>")
     sample = bags.distinct().orderBy(F.xxhash64("draw"), "lang").limit(max_rows).toArrow()
     if not len(sample):
-        nothing = np.zeros((1, 1 << BUCKET_BITS), np.float32)
+        nothing = np.zeros((1, 1 << BUCKET_BITS), np.int32)
         return LanguageModel([UNDETERMINED], nothing, np.zeros((1, 1)), nothing[0])
 
     languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
@@ -106,20 +114,22 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     return judged.where("NOT rejected").select("row.*")
 
 
-def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of each text's subwords in text order, as a ragged list."""
-    data, bounds = spaced_bytes(pc.utf8_lower(texts), ALPHABETIC)
-    following = numbers_at_every_byte(data, 4).copy()
-    in_word = np.append(data != SPACE, [False, False])
-    first, second, third = in_word[:-2], in_word[1:-1], in_word[2:]
+def _word_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return spaced_bytes(pc.utf8_lower(texts), ALPHABETIC)
+
+
+def _subwords(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of the subwords that start between each two ``bounds`` of word bytes, as a ragged list."""
+    following = numbers_at_every_byte(data[bounds[0] : bounds[-1] + 3], 4)[: bounds[-1] - bounds[0]].copy()
+    first, second, third = (following.view(np.uint8)[place::4] > SPACE for place in range(3))
     exists = np.column_stack([first | second, second, second & third]).ravel()
     hashes = np.column_stack([(following & (256**length - 1)) * np.uint32(odd) for length, odd in MULTIPLIERS.items()])
     buckets = (hashes.ravel()[exists] >> (32 - BUCKET_BITS)).astype(np.intp)
-    return buckets, bounds_of(reduce_each(np.add, exists, bounds * len(MULTIPLIERS)))
+    return buckets, bounds_of(reduce_each(np.add, exists, (bounds - bounds[0]) * len(MULTIPLIERS)))
 
 
 def _bags(block: pa.RecordBatch) -> dict:
-    subwords, bounds = _subwords(block["text"])
+    subwords, bounds = _subwords(*_word_bytes(block["text"]))
     draws = mix(block["draw"].to_numpy().view(np.uint64)[:, None] + np.arange(EXCERPTS, dtype=np.uint64) * GOLDEN)
     places = (draws >> 2).view(np.int64)[:, :, None] + np.arange(EXCERPT_SUBWORDS)
     bags = subwords[bounds[:-1, None] + places.reshape(len(block), -1) % np.diff(bounds)[:, None]]
@@ -144,16 +154,16 @@ def _train(languages: list[str], bags: np.ndarray, labels: np.ndarray, random: n
 
     # With few languages, fewer dimensions give the same scores, and each dimension costs a pass over the corpus.
     basis, output = np.linalg.qr(output)
-    embeddings = np.zeros((basis.shape[1], 1 << BUCKET_BITS), np.float32)
-    embeddings[:, seen] = (vectors @ basis).T
-    known = np.bincount(seen, minlength=1 << BUCKET_BITS).astype(np.float32)
-    return LanguageModel(languages, embeddings, output, known)
+    embeddings = np.zeros((basis.shape[1], 1 << BUCKET_BITS), np.int32)
+    embeddings[:, seen] = np.round(vectors @ basis / PRECISION).T
+    return LanguageModel(languages, embeddings, output * PRECISION, np.bincount(seen, minlength=1 << BUCKET_BITS) > 0)
 
 
 def _calibrated(model: LanguageModel, bags: np.ndarray, labels: np.ndarray) -> LanguageModel:
     """Choose the temperature under which held-back excerpts of every size get their language with the best odds."""
     counts = np.repeat(BAG_SIZES, len(bags))
-    scores = model.log_chances(np.concatenate([bags[:, :size].ravel() for size in BAG_SIZES]), bounds_of(counts))
+    excerpts = np.concatenate([bags[:, :size].ravel() for size in BAG_SIZES])
+    scores = model.log_chances(model.totals(excerpts, bounds_of(counts)))
     # As in Platt scaling the labels are softened, or a sample without errors would call for endless sharpness.
     doubt = 1 / (len(counts) + 2)
 
@@ -168,11 +178,13 @@ def _calibrated(model: LanguageModel, bags: np.ndarray, labels: np.ndarray) -> L
 
 
 def _predict(texts: pa.Array, model: LanguageModel, min_score: float) -> pa.Array:
-    subwords, bounds = _subwords(texts)
+    data, bounds = _word_bytes(texts)
+    stretches = (np.clip(bounds, start, start + STRETCH_BYTES) for start in range(0, len(data), STRETCH_BYTES))
+    totals = sum(model.totals(*_subwords(data, stretch)) for stretch in stretches)
     has_letter = np.asarray(pc.match_substring_regex(texts, LETTER).fill_null(False))
-    chances = model.log_chances(subwords, bounds)
-    scores = np.exp(chances.max(axis=1)) * has_letter
-    is_foreign = reduce_each(np.add, model.known.take(subwords), bounds) < model.min_known_share * np.diff(bounds)
+    chances = model.log_chances(totals)
+    scores = np.round(np.exp(chances.max(axis=1)), 9) * has_letter
+    is_foreign = totals[:, 1] < model.min_known_share * totals[:, 0]
     choice = np.where(has_letter, chances.argmax(axis=1), len(model.languages))
     return structs(
         lang_pred=pa.array([*model.languages, UNDETERMINED]).take(choice),

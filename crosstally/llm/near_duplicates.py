@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from crosstally.llm.blocks import block_udf, lists, map_blocks, pack_hashes
 from crosstally.llm.components import connected_components
 from crosstally.llm.minhash import LinkRule, ShingleSets, join_tile, linked_pairwise
-from crosstally.llm.tables import DOCUMENT_KEY, keyed_rows, keyed_texts, store
+from crosstally.llm.tables import DOCUMENT_KEY, Steps, keyed_rows, keyed_texts, store
 
 SKETCHES = "doc_id long, text_hash long, n_shingles long, set_digest binary, signature array<long>"
 NODE = "struct<doc_id: long, number: long>"
@@ -59,14 +59,14 @@ def near_duplicate_classes(
     sketch = partial(_sketch, shingle_words=shingle_words, coordinates=coordinates)
     sketches = store(map_blocks(texts, sketch, SKETCHES), "sketches")
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    nodes = _distinct_sets(sketches.where(linkable))
-    candidates = _with_shingles(_prefixes(nodes, rule), texts, shingle_words)
-    members = _compared_with_leaders(candidates, rule)
-    links = members.where("follows").select("node", F.col("leader").alias("partner"))
-    roots = connected_components(links.unionByName(_tile_links(members, candidates, rule, block_bytes)))
-
-    smallest = F.coalesce("root.doc_id", "node.doc_id").alias("smallest")
-    classes = nodes.join(roots, "node", "left").select("set_digest", smallest)
+    with Steps() as steps:
+        nodes = _distinct_sets(sketches.where(linkable), steps)
+        candidates = steps.store(_with_shingles(_prefixes(nodes, rule, steps), texts, shingle_words), "candidates")
+        members = _compared_with_leaders(candidates, rule, steps)
+        links = members.where("follows").select("node", F.col("leader").alias("partner"))
+        roots = connected_components(links.union(_tile_links(members, candidates, rule, block_bytes, steps)), steps)
+        smallest = F.coalesce("root.doc_id", "node.doc_id").alias("smallest")
+        classes = store(nodes.join(roots, "node", "left").select("set_digest", smallest), "classes")
     component = F.when(linkable, F.col("smallest")).otherwise(F.col("doc_id"))
     classified = sketches.join(classes, "set_digest", "left").withColumn("component_id", component)
     return classified.selectExpr(*DOCUMENT_KEY, "n_shingles", "component_id", "component_id <=> doc_id AS kept")
@@ -89,28 +89,29 @@ def _sketch(block: pa.RecordBatch, shingle_words: int, coordinates: int) -> dict
     }
 
 
-def _distinct_sets(sketches: DataFrame) -> DataFrame:
+def _distinct_sets(sketches: DataFrame, steps: Steps) -> DataFrame:
     """One row per set, from its first document. A ``node`` is unique, and sorts by that document's id."""
     first = F.min(F.struct(*DOCUMENT_KEY, "n_shingles", "signature")).alias("first")
     sets = sketches.groupBy("set_digest").agg(first).select("set_digest", "first.*")
-    return store(sets.withColumn("node", F.struct("doc_id", F.monotonically_increasing_id().alias("number"))), "sets")
+    node = F.struct("doc_id", F.monotonically_increasing_id().alias("number"))
+    return steps.store(sets.withColumn("node", node), "sets")
 
 
-def _prefixes(nodes: DataFrame, rule: LinkRule) -> DataFrame:
+def _prefixes(nodes: DataFrame, rule: LinkRule, steps: Steps) -> DataFrame:
     """The nodes that share enough coordinates to have a partner, with the postings in which it must be found.
 
     A posting that no other node has is the rarest of all, so it takes a place in the prefix without being listed.
     """
     values = nodes.select("node.number", F.posexplode("signature").alias("coordinate", "value"))
     postings = values.select("number", F.xxhash64("coordinate", "value").alias("posting"))
-    shared = store(postings.groupBy("posting").count().where("count > 1"), "shared-postings")
+    shared = steps.store(postings.groupBy("posting").count().where("count > 1"), "shared-postings")
     posted = postings.join(shared, "posting").groupBy("number").agg(
         F.sort_array(F.collect_list(F.struct("count", "posting"))).alias("by_rarity"),
         F.sum("count").alias("typicality"),
     )
     length = F.size("by_rarity") - rule.min_matches + 1
     prefix = F.slice("by_rarity.posting", 1, length).alias("prefix")
-    prefixes = store(posted.where(length > 0).select("number", "typicality", prefix), "prefixes")
+    prefixes = steps.store(posted.where(length > 0).select("number", "typicality", prefix), "prefixes")
     return nodes.join(prefixes, F.col("node.number") == F.col("number"))
 
 
@@ -123,22 +124,22 @@ def _with_shingles(prefixes: DataFrame, texts: DataFrame, shingle_words: int) ->
 
     shingles = block_udf(packed, "binary")("text").alias("shingles")
     joined = texts.dropDuplicates(DOCUMENT_KEY).join(prefixes, DOCUMENT_KEY)
-    return store(joined.select("node", "n_shingles", "typicality", "prefix", "signature", shingles), "candidates")
+    return joined.select("node", "n_shingles", "typicality", "prefix", "signature", shingles)
 
 
-def _compared_with_leaders(candidates: DataFrame, rule: LinkRule) -> DataFrame:
+def _compared_with_leaders(candidates: DataFrame, rule: LinkRule, steps: Steps) -> DataFrame:
     """Each ``node`` with each of its leaders, and whether it ``follows`` that ``leader``: is linked with it."""
     posted = candidates.select("node", "typicality", F.explode("prefix").alias("posting"))
     led = posted.groupBy("posting").agg(F.max(F.struct("typicality", "node"))["node"].alias("leader"))
-    members = posted.join(store(led, "leaders"), "posting").where("node != leader").select("node", "leader")
+    members = posted.join(steps.store(led, "leaders"), "posting").where("node != leader").select("node", "leader")
     leaders = candidates.selectExpr("node AS leader", "shingles AS leader_shingles", "signature AS leader_signature")
     pairs = members.distinct().join(candidates, "node").join(leaders, "leader")
     linked = block_udf(partial(linked_pairwise, rule=rule), "boolean")
     follows = linked("shingles", "signature", "leader_shingles", "leader_signature")
-    return store(pairs.select("node", "leader", "n_shingles", follows.alias("follows")), "members")
+    return steps.store(pairs.select("node", "leader", "n_shingles", follows.alias("follows")), "members")
 
 
-def _tile_links(members: DataFrame, candidates: DataFrame, rule: LinkRule, block_bytes: int) -> DataFrame:
+def _tile_links(members: DataFrame, candidates: DataFrame, rule: LinkRule, block_bytes: int, steps: Steps) -> DataFrame:
     """The links of the members that do not follow their leader.
 
     Those loose members fill the first blocks of a neighbourhood and the followers the others. A tile is a loose
@@ -151,7 +152,7 @@ def _tile_links(members: DataFrame, candidates: DataFrame, rule: LinkRule, block
     layouts = members.groupBy("leader").agg(
         F.count("*").alias("members"), loose_blocks.alias("loose_blocks"), follower_blocks.alias("follower_blocks")
     )
-    unsettled = store(layouts.where("members > 1 AND loose_blocks > 0"), "layouts")
+    unsettled = steps.store(layouts.where("members > 1 AND loose_blocks > 0"), "layouts")
     placed = members.join(unsettled, "leader").selectExpr(
         "node",
         "leader",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n FROM split),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place
+                                          ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS run
+    FROM placed),
+judged AS (SELECT *, place + 49 <= n AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeats FROM windows),
+covered AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS goes FROM judged)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for one context."""
     return count_tokens(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json")).select(
@@ -65,6 +81,29 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_LOWER_CASED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_PLAIN_WORDS = rf"regexp_extract_all({_LOWER_CASED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+CONTAMINATION_SQL = f"""
+WITH split AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
+items AS (SELECT item_id::VARCHAR AS item, {_PLAIN_WORDS} AS words, least(len(words), 13) AS width FROM benchmark),
+wanted AS (
+    SELECT item, unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
+    FROM items WHERE width > 0),
+offered AS (
+    SELECT doc_id, width, unnest(starts) AS start, unnest([words[i : i + width - 1] FOR i IN starts]) AS run
+    FROM (SELECT *, range(1, len(words) - width + 2) AS starts FROM split, (SELECT DISTINCT width FROM items))),
+hits AS (
+    SELECT doc_id, count(DISTINCT place) AS places, list(DISTINCT item ORDER BY item) AS found
+    FROM (SELECT doc_id, item, unnest(range(start, start + width)) AS place FROM offered JOIN wanted USING (run))
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_hit, coalesce(len(found), 0) AS n_items,
+       sha256(coalesce(array_to_string(found, ','), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM split LEFT JOIN hits USING (doc_id)
+"""
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, from sources that weigh 5, 2 and 1 in turn, with no document more than twice."""
     return Mix(docs, weights=(5, 2, 1), budget_share=1.5, max_epochs=2)
@@ -80,6 +119,26 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(documents(spark, data_dir), shingle_words=3, similarity=0.85).drop("text_hash")
 
 
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_CASED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i : i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+    FROM split WHERE len(words) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS partner FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT r.doc_id, partner FROM reached r JOIN links ON links.doc_id = other)
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = reached.doc_id) AS n_shingles,
+       min(other) AS component_id, doc_id = component_id AS kept
+FROM reached GROUP BY doc_id
+"""
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the quarter of them that is ``held_out``."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4

@@ -9,7 +9,8 @@
    such window. These few become seeds of full length, which need no extension.
 5. *Merge.* The matches within a document are merged into maximal repeats.
 
-Words are compared by 64-bit hashes.
+A document that repeats itself sends each of its seeds once, and what is found for a window then holds for its
+twins. Words are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -22,9 +23,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.arrays import bounds_of, gram_hashes, owners, ranges, reduce_each, runs, window_minima
+from crosstally.llm.arrays import (
+    bounds_of,
+    first_of_each,
+    gram_hashes,
+    owners,
+    ranges,
+    reduce_each,
+    runs,
+    span_hashes,
+    window_minima,
+)
 from crosstally.llm.blocks import block_udf, flat_bytes, lists, map_blocks, pack_hashes, structs, unpack_hashes
-from crosstally.llm.tables import DOCUMENT_KEY, keyed_rows, keyed_texts, store
+from crosstally.llm.tables import DOCUMENT_KEY, Steps, keyed_rows, keyed_texts, store
 from crosstally.llm.words import UNCHANGED, Words
 
 # An anchor starts at word `at`, and the windows that chose it cover the words from `start` up to `end`.
@@ -49,28 +60,30 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 16)
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must lie between 1 and min_words")
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
-    stretches = _extended(_shared_seeds(texts, min_words, anchor_words), min_words)
-    matched = stretches.where(F.col("unmatched_window").isNull())
-    matches = matched.unionByName(_seeded_again(stretches)).groupBy(*DOCUMENT_KEY)
-    found = matches.agg(F.collect_set(F.struct("start", "end")).alias("matches"))
-
-    removal = block_udf(_cut, REMOVAL)(F.col("row.text").cast("string"), F.col("matches"))
+    with Steps() as steps:
+        seeds = steps.store(_shared_seeds(texts, min_words, anchor_words, steps), "seeds")
+        stretches = steps.store(_extended(seeds, min_words), "stretches")
+        matches = stretches.where(F.col("unmatched_window").isNull()).union(_seeded_again(stretches, steps))
+        per_document = matches.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("matches"))
+        found = store(per_document, "matches")
+
+    removal = block_udf(partial(_cut, min_words=min_words), REMOVAL)(F.col("row.text").cast("string"), "matches")
     added = ["n_words", "n_removed", "repeats", "kept_text"]
-    joined = keyed_rows(docs.drop(*added)).join(store(found, "matches"), DOCUMENT_KEY, "left")
+    joined = keyed_rows(docs.drop(*added)).join(found, DOCUMENT_KEY, "left")
     return joined.select("row.*", *(removal[name].alias(name) for name in added))
 
 
-def _shared_seeds(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
+def _shared_seeds(texts: DataFrame, min_words: int, anchor_words: int, steps: Steps) -> DataFrame:
     """The occurrences of anchors that more than one document holds, each with the words around it."""
     winnow = partial(_winnow, min_words=min_words, anchor_words=anchor_words)
-    anchors = store(map_blocks(texts, winnow, ANCHORS), "anchors")
+    anchors = steps.store(map_blocks(texts, winnow, ANCHORS), "anchors")
     place = F.struct("doc_id", "at", "text_hash")
     extremes = anchors.groupBy("anchor").agg(F.min(place).alias("first"), F.max("doc_id").alias("last_id"))
-    shared = store(extremes.where("first.doc_id < last_id").drop("last_id"), "shared-anchors")
+    shared = steps.store(extremes.where("first.doc_id < last_id").drop("last_id"), "shared-anchors")
     seed = F.struct("anchor", "at", "start", "end", (place == F.col("first")).alias("is_first"))
     wanted = anchors.join(shared, "anchor").groupBy(*DOCUMENT_KEY).agg(F.collect_set(seed).alias("seeds"))
-    seeded = texts.dropDuplicates(DOCUMENT_KEY).join(store(wanted, "wanted"), DOCUMENT_KEY)
-    return store(map_blocks(seeded, _surround, SEEDS), "seeds")
+    seeded = texts.dropDuplicates(DOCUMENT_KEY).join(steps.store(wanted, "wanted"), DOCUMENT_KEY)
+    return map_blocks(seeded, _surround, SEEDS)
 
 
 def _extended(seeds: DataFrame, min_words: int) -> DataFrame:
@@ -78,32 +91,35 @@ def _extended(seeds: DataFrame, min_words: int) -> DataFrame:
         "anchor", "doc_id AS first_id", "at - start AS first_at", "words AS first_words"
     )
     pairs = seeds.where("NOT is_first").join(firsts, "anchor")
-    return store(map_blocks(pairs, partial(_extend, min_words=min_words), STRETCHES, "words"), "stretches")
+    return map_blocks(pairs, partial(_extend, min_words=min_words), STRETCHES, "words")
 
 
-def _seeded_again(stretches: DataFrame) -> DataFrame:
+def _seeded_again(stretches: DataFrame, steps: Steps) -> DataFrame:
     """The windows that differ from their anchor's first occurrence, yet stand in an earlier document."""
     windows = stretches.where(F.col("unmatched_window").isNotNull())
     holders = windows.groupBy("unmatched_window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last"))
-    shared = store(holders.where("first_id < last"), "shared-windows")
+    shared = steps.store(holders.where("first_id < last"), "shared-windows")
     return windows.join(shared, "unmatched_window").where("first_id < doc_id").select(*stretches.columns)
 
 
 def _winnow(block: pa.RecordBatch, min_words: int, anchor_words: int) -> dict:
     words = Words(block["text"], UNCHANGED)
-    grams = gram_hashes(words.hashes(), anchor_words)
+    word_hashes = words.hashes()
+    grams = gram_hashes(word_hashes, anchor_words)
     windows = words.window_starts(min_words)
     chosen = window_minima(grams >> 33, min_words - anchor_words + 1)[windows]
     same_choice = runs(chosen)
-    at = chosen[same_choice[:-1]]
+    at, start, end = chosen[same_choice[:-1]], windows[same_choice[:-1]], windows[same_choice[1:] - 1] + min_words
     rows = owners(words.bounds, at)
+    stretches = span_hashes(word_hashes.view(np.uint8), start * 8, end * 8)
+    rows, at, start, end = np.stack([rows, at, start, end])[:, first_of_each(stretches, rows)]
     base = words.bounds[rows]
     return {
         **{name: block[name].take(rows) for name in DOCUMENT_KEY},
         "anchor": grams[at],
         "at": at - base,
-        "start": windows[same_choice[:-1]] - base,
-        "end": windows[same_choice[1:] - 1] + min_words - base,
+        "start": start - base,
+        "end": end - base,
     }
 
 
@@ -151,9 +167,10 @@ def _extend(block: pa.RecordBatch, min_words: int) -> dict:
     }
 
 
-def _cut(texts: pa.Array, matches: pa.Array) -> pa.Array:
-    words = Words(texts, UNCHANGED)
-    rows, start, end = _maximal_repeats(words, matches)
+def _cut(texts: pa.Array, matches: pa.Array, min_words: int) -> pa.Array:
+    only_matched = pa.array(np.arange(len(texts)), mask=np.asarray(matches.is_null()))
+    words = Words(texts.take(only_matched), UNCHANGED)
+    rows, start, end = _maximal_repeats(words, matches, min_words)
     by_text = np.searchsorted(rows, np.arange(len(texts) + 1))
 
     data, bounds = flat_bytes(texts)
@@ -162,21 +179,20 @@ def _cut(texts: pa.Array, matches: pa.Array) -> pa.Array:
     kept = np.delete(data, ranges(words.starts[start] + shift, cut_lengths))
     kept_bounds = bounds - bounds_of(cut_lengths)[by_text]
     return structs(
-        n_words=words.counts,
+        n_words=Words(texts, UNCHANGED).counts,
         n_removed=reduce_each(np.add, end - start, by_text),
         repeats=lists(structs(start=start - words.bounds[rows], end=end - words.bounds[rows]), by_text),
         kept_text=pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(kept_bounds), pa.py_buffer(kept)),
     )
 
 
-def _maximal_repeats(words: Words, matches: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge the matches of a text that overlap or touch. Gives each repeat's text, first word and end."""
-    rows, flat = pc.list_parent_indices(matches).to_numpy(), matches.flatten()
-    # One unused place after each text keeps the repeats of neighbouring texts apart.
-    spaced = words.bounds + np.arange(len(words.bounds))
-    opened, closed = (
-        np.bincount(spaced[rows] + flat.field(edge).to_numpy(), minlength=spaced[-1]) for edge in ("start", "end")
-    )
-    edges = np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False))
-    rows = owners(spaced, edges[0::2])
-    return rows, edges[0::2] - rows, edges[1::2] - rows
+def _maximal_repeats(words: Words, matches: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge the matched windows and their twins where they overlap or touch. Gives each run's text, start and end."""
+    flat, base = matches.flatten(), words.bounds[pc.list_parent_indices(matches).to_numpy()]
+    start, end = flat.field("start").to_numpy(), flat.field("end").to_numpy()
+    windows, hashes = words.window_starts(min_words), gram_hashes(words.hashes(), min_words)
+    hashes[windows] += owners(words.bounds, windows).view(np.uint64)
+    repeated = windows[np.isin(hashes[windows], hashes[ranges(base + start, end - start - min_words + 1)])]
+    rows = owners(words.bounds, repeated)
+    joined = runs(rows + np.cumsum(np.diff(repeated, prepend=0) > min_words))
+    return rows[joined[:-1]], repeated[joined[:-1]], repeated[joined[1:] - 1] + min_words

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crosstally.session import materialize
+from crosstally.session import materialize, staged
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -45,13 +46,16 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     Besides cutting the lineage, this is what lets Spark split a hot join key: adaptive execution does so only
     where both sides are shuffled for the join itself, which a freshly aggregated side is not.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, purpose)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+
+
+class Steps(ExitStack):
+    """Tables that are needed only on the way to a result. They are removed at the end of the ``with`` block."""
+
+    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
+        with _freeing_shuffles(rows.sparkSession):
+            return self.enter_context(staged(rows, purpose))
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column]) -> DataFrame:
@@ -68,3 +72,13 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], totals: Mappi
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     added = {name: F.col("_before")[name] + F.sum(value).over(so_far) for name, value in totals.items()}
     return ranged.join(offsets, "_range").withColumns(added).drop("_range", "_before")
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crosstally.llm.arrays import gram_hashes, window_minima
 from crosstally.llm.components import connected_components
-from crosstally.llm.tables import SHUFFLE_CLEANUP, running_totals, store
+from crosstally.llm.tables import SHUFFLE_CLEANUP, Steps, running_totals, store
 from crosstally.llm.words import ALPHANUMERIC, UNCHANGED, Words
 from tests.llm import brute_force
 from tests.llm.corpora import table
@@ -46,7 +46,8 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     edges = [*zip(chain, chain[1:]), *((399, leaf) for leaf in range(200, 399)), (500, 500)]
     edges += [(draw.randrange(600, 700), draw.randrange(600, 700)) for _ in range(70)]
     expected = brute_force.smallest_reachable({node for edge in edges for node in edge}, edges)
-    found = connected_components(table(spark, edges, "one long, other long")).collect()
+    with Steps() as steps:
+        found = connected_components(table(spark, edges, "one long, other long"), steps).collect()
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 

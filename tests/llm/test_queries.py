@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from crosstally.llm import queries
 from crosstally.llm.vocabularies import tokenizer_file
+from tests.comparison import assert_matches_sql
 from tests.llm import brute_force
 
 
@@ -41,12 +42,9 @@ def test_span_reports(spark, data_dir, docs, query, patterns):
         assert set(listed) <= set(row.spans.split(",")) and bool(listed) == bool(row.spans)
 
 
-def test_repeated_passages(spark, data_dir, docs):
-    sizes = [len(brute_force.words(text)) for _, text in docs]
-    assert sorted(queries.repeated_passages(spark, data_dir).collect()) == [
-        (doc_id, size, size - len(kept), sha256(" ".join(kept)))
-        for (doc_id, _), size, kept in zip(docs, sizes, brute_force.kept_words(docs, 50))
-    ]
+@pytest.mark.parametrize("name", ["repeated_passages", "contamination", "near_duplicates"])
+def test_query_equals_its_sql(spark, data_dir, name):
+    assert_matches_sql(getattr(queries, name)(spark, data_dir), getattr(queries, f"{name.upper()}_SQL"), data_dir)
 
 
 def test_token_counts(spark, data_dir, docs):
@@ -56,15 +54,6 @@ def test_token_counts(spark, data_dir, docs):
     ]
 
 
-def test_contamination(spark, data_dir, docs):
-    items = rows_of(data_dir, "benchmark", "item_id", "text")
-    expected = brute_force.contamination([text for _, text in docs], items, 13)
-    assert sorted(queries.contamination(spark, data_dir).collect()) == [
-        (doc_id, words, hit, len(found), sha256(",".join(found)), contaminated)
-        for (doc_id, _), (words, hit, found, contaminated) in zip(docs, expected)
-    ]
-
-
 def test_source_mix(spark, data_dir, docs):
     found = sorted(queries.source_mix(spark, data_dir).collect())
     assert [row[:2] for row in found] == [(doc_id, len(brute_force.words(text))) for doc_id, text in docs]
@@ -78,14 +67,6 @@ def test_source_mix(spark, data_dir, docs):
         assert abs(taken[source] - target) <= max(row.size for row in found if row.source == source)
 
 
-def test_near_duplicates(spark, data_dir, docs):
-    smallest = brute_force.classes(docs, 3, 85)
-    assert sorted(queries.near_duplicates(spark, data_dir).collect()) == [
-        (doc_id, len(brute_force.shingles(text, 3)), smallest[doc_id], smallest[doc_id] == doc_id)
-        for doc_id, text in docs
-    ]
-
-
 def test_languages_of_held_out_documents(spark, data_dir):
     labels = dict(rows_of(data_dir, "documents", "doc_id", "lang"))
     held_out = queries.languages(spark, data_dir).where("held_out").collect()

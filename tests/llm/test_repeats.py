@@ -41,5 +41,11 @@ def test_repeats_are_maximal_start_at_the_threshold_and_leave_the_layout(spark):
     assert second["matches"] == second["row"] == second["a.b"] == "theirs"
 
 
+def test_a_long_text_of_one_phrase_sends_few_seeds_and_goes_whole(spark):
+    chant = "over and " * 1_000_000
+    found = remove_repeats(table(spark, [(1, chant), (2, f"start {chant}end"), (3, chant[:225])])).orderBy("doc_id")
+    assert found.select("repeats").collect() == [([],), ([(1, 2_000_001)],), ([(0, 50)],)]
+
+
 def test_empty_table(spark):
     assert remove_repeats(table(spark, [])).collect() == []
