@@ -193,7 +193,8 @@ def _dashboard(spark: SparkSession, given: argparse.Namespace) -> None:
     """Write the dashboard's tables."""
     dashboard = exports.write_dashboard(_results(spark, given), given.output)
     if given.html:
-        given.html.write_text(exports.dashboard_page(dashboard), encoding="utf-8")
+        with given.html.open("w", encoding="utf-8") as page:
+            page.writelines(exports.dashboard_page(dashboard))
 
 
 @_command("export", "history decisions output")

@@ -40,11 +40,6 @@ def table(records: Column, headings: Mapping[str, str]) -> Column:
     return F.when(F.size(records) > 0, _wrapped("table", F.lit(f"<tr>{head}</tr>"), body)).otherwise(_NOTHING)
 
 
-def details(caption: Column, fragment: Column) -> Column:
-    """A fragment that unfolds when its caption is clicked."""
-    return _wrapped("details", element("summary", caption), fragment)
-
-
 def sections(contents: Mapping[str, Column]) -> Column:
     """Fragments, each under its heading."""
     return F.concat(*(F.concat(F.lit(f"<h2>{html.escape(title)}</h2>"), body) for title, body in contents.items()))

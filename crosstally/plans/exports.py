@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import html
 import re
 import uuid
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from crosstally.functions import markup
 from crosstally.operators.bags import require_same_bag
 from crosstally.operators.keyed import sort_spread
 from crosstally.plans import reports
 from crosstally.plans.text_extracts import restore_archives
-from crosstally.session import in_parallel, no_rows, one_row
+from crosstally.session import in_parallel, no_rows
 from crosstally.sources import schemas
 from crosstally.sources.csv_files import FOR_BI_TOOLS, LOSSLESS
 from crosstally.sources.files import read_lines
@@ -29,12 +32,11 @@ _RUN_FIGURES = ["run_rank", "total_checks", "flagged_checks", "overall_status",
 # The note in an archive which tells that it was written in the lossless dialect and verified.
 _VERIFIED = "_lossless"
 
-_PAGE = """<!doctype html>
+_PAGE_START = """<!doctype html>
 <meta charset="utf-8">
 <title>Reconciliation</title>
-<style>body {{ font-family: sans-serif }} td, th {{ padding: 2px 10px; text-align: left }}</style>
+<style>body { font-family: sans-serif } td, th { padding: 2px 10px; text-align: left }</style>
 <h1>Reconciliation</h1>
-{body}
 """
 
 
@@ -73,27 +75,29 @@ def write_dashboard(history: DataFrame, path: str, runs_per_trigger: int = 20) -
     return Dashboard(totals, latest, runs, checks)
 
 
-def dashboard_page(dashboard: Dashboard) -> str:
-    """The dashboard as one HTML page, with each shown run's checks folded away under it and their copies counted."""
+def dashboard_page(dashboard: Dashboard) -> Iterator[str]:
+    """The dashboard as one HTML page, with each shown run's checks folded away under it and their copies counted.
 
-    def listing(*columns: str) -> Column:
-        headings = {name: name.replace("_", " ") for name in columns}
-        return markup.table(F.sort_array(F.collect_list(F.struct(*columns))), headings)
-
-    totals, latest, checks = dashboard.status_by_environment, dashboard.latest_runs, dashboard.checks
+    The page comes piece by piece, so that no run has to fit in memory.
+    """
     caption = ["trigger_type", "run_timestamp", "environment", "overall_status", "final_classification", "run_id"]
-    folded = markup.details(F.concat_ws(" | ", *caption), listing(*reports.CHECK_COLUMNS, "copies"))
-    counted = checks.groupBy(checks.columns).agg(F.count("*").alias("copies"))
-    runs = counted.groupBy(*caption, "run_rank").agg(folded.alias("html"))
-    in_order = F.sort_array(F.collect_list(F.struct("trigger_type", "run_rank", "html")))["html"]
-    body = markup.sections(
-        {
-            "Checks per environment": totals.agg(listing(*totals.columns)).scalar(),
-            "Latest runs": latest.agg(listing(*caption, "total_checks", "flagged_checks")).scalar(),
-            "Recent runs": runs.agg(F.array_join(in_order, "\n")).scalar(),
-        }
-    )
-    return _PAGE.format(body=one_row(checks.sparkSession, body).first()[0])
+    overviews = {
+        "Checks per environment": dashboard.status_by_environment,
+        "Latest runs": dashboard.latest_runs.select(*caption, "total_checks", "flagged_checks"),
+    }
+    yield _PAGE_START
+    for title, rows in overviews.items():
+        yield f"<h2>{title}</h2>\n"
+        yield from _html_table(rows.orderBy(rows.columns).toLocalIterator(), rows.columns)
+
+    yield "<h2>Recent runs</h2>\n"
+    counted = dashboard.checks.groupBy(dashboard.checks.columns).agg(F.count("*").alias("copies"))
+    in_order = counted.orderBy("trigger_type", "run_rank", *reports.CHECK_COLUMNS).toLocalIterator()
+    for run, checks in groupby(in_order, itemgetter(*caption)):
+        summary = html.escape(" | ".join(str(value) for value in run if value is not None))
+        yield f"<details><summary>{summary}</summary>\n"
+        yield from _html_table(checks, [*reports.CHECK_COLUMNS, "copies"])
+        yield "</details>\n"
 
 
 def export_for_bi(history: DataFrame, path: str) -> dict[str, Export]:
@@ -160,3 +164,14 @@ def restore(history: History, archives: str, path: str) -> DataFrame:
             others.append(archive.path)
     lines = read_lines(spark, *others) if others else no_rows(spark, schemas.CSV_LINES)
     return restore_archives(lines, history, path)[1]
+
+
+def _html_table(rows: Iterable[Row], columns: Sequence[str]) -> Iterator[str]:
+    def line(tag: str, values: Iterable[object]) -> str:
+        cells = (f"<{tag}>{'' if value is None else html.escape(str(value))}</{tag}>" for value in values)
+        return f"<tr>{''.join(cells)}</tr>\n"
+
+    yield "<table>\n" + line("th", (name.replace("_", " ") for name in columns))
+    for row in rows:
+        yield line("td", (row[name] for name in columns))
+    yield "</table>\n"

@@ -53,7 +53,7 @@ class Layout(NamedTuple):
 
 
 def id_ranges(column: str, width: int = 2**20, count: int = 1024) -> str:
-    """Runs of ``width`` ids, dealt round ``count`` ranges. A delivery of recent ids falls into few of them."""
+    """Runs of ``width`` ids, dealt to ``count`` ranges in turn. A delivery of recent ids falls into few of them."""
     return f"pmod(coalesce({column}, 0) DIV {width}, {count})"
 
 

@@ -99,12 +99,12 @@ def test_the_dashboard_has_the_checks_of_exactly_its_runs(tmp_path):
     dashboard = exports.write_dashboard(history, tmp_path, runs_per_trigger=2)
     assert bag(dashboard.checks.select("run_id", "run_rank")) == {("load2", 1): 2, ("load1", 2): 2, ("change", 1): 1}
     assert bag(dashboard.latest_runs.select("run_id")) == bag([("load2",), ("change",)])
-    page = exports.dashboard_page(dashboard)
+    page = "".join(exports.dashboard_page(dashboard))
     assert page.count("<details>") == 3 and "&lt;x&gt; -&gt; y" in page and "load0" not in page
 
 
 def test_the_dashboard_page_counts_repeated_checks(tmp_path):
-    page = exports.dashboard_page(exports.write_dashboard(history_of(*[result()] * 3), tmp_path))
+    page = "".join(exports.dashboard_page(exports.write_dashboard(history_of(*[result()] * 3), tmp_path)))
     assert "<th>copies</th>" in page and "<td>pass</td><td>3</td></tr>" in page
 
 
