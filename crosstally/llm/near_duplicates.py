@@ -10,8 +10,9 @@
    confirmed on their full sets. A tile gives only the links that connect something new.
 5. The classes are the connected components of all links.
 
-No list is capped. The price is that step 4 grows with the square of a family whose members are all alike without
-being linked with their leader; its tiles spread over the cluster.
+Shingles that only one node has bound its similarity with any other. This keeps most of a family such as pages
+from one template, alike but not linked, out of step 4. No list is capped, so what remains for that step costs the
+square of its size, in tiles that spread over the cluster.
 """
 
 from __future__ import annotations
@@ -23,12 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.blocks import block_udf, lists, map_blocks, pack_hashes
+from crosstally.llm.blocks import block_udf, lists, map_blocks, pack_hashes, unpack_hashes
 from crosstally.llm.components import connected_components
 from crosstally.llm.minhash import LinkRule, ShingleSets, join_tile, linked_pairwise
 from crosstally.llm.tables import DOCUMENT_KEY, Steps, keyed_rows, keyed_texts, store
 
 SKETCHES = "doc_id long, text_hash long, n_shingles long, set_digest binary, signature array<long>"
+HELD_SHINGLES = "doc_id long, number long, shingle long"
 NODE = "struct<doc_id: long, number: long>"
 NODE_OVERHEAD_BYTES = 4096
 
@@ -127,41 +129,67 @@ def _with_shingles(prefixes: DataFrame, texts: DataFrame, shingle_words: int) ->
     return joined.select("node", "n_shingles", "typicality", "prefix", "signature", shingles)
 
 
+def _private_shingles(candidates: DataFrame) -> DataFrame:
+    """Per ``node``, the number of shingles that are ``private``: no other candidate has them."""
+
+    def listed(block: pa.RecordBatch) -> dict:
+        shingles, bounds = unpack_hashes(block["shingles"])
+        holders = {name: np.repeat(block[name].to_numpy(), np.diff(bounds)) for name in ("doc_id", "number")}
+        return {**holders, "shingle": shingles}
+
+    held = map_blocks(candidates.select("node.*", "shingles"), listed, HELD_SHINGLES, "shingles").groupBy("shingle")
+    holder = F.struct(F.max("doc_id").alias("doc_id"), F.max("number").alias("number")).alias("node")
+    private = held.agg(F.count("*").alias("holders"), holder).where("holders = 1")
+    return private.groupBy("node").agg(F.count("*").alias("private"))
+
+
 def _compared_with_leaders(candidates: DataFrame, rule: LinkRule, steps: Steps) -> DataFrame:
-    """Each ``node`` with each of its leaders, and whether it ``follows`` that ``leader``: is linked with it."""
+    """Each ``node`` with each of its leaders, and whether it ``follows`` that ``leader``: is linked with it.
+
+    A node with too many private shingles for any link is left out. One ``is_weak`` if it has too many for a link
+    with a node like itself, and then no two weak nodes can be linked.
+    """
     posted = candidates.select("node", "typicality", F.explode("prefix").alias("posting"))
     led = posted.groupBy("posting").agg(F.max(F.struct("typicality", "node"))["node"].alias("leader"))
-    members = posted.join(steps.store(led, "leaders"), "posting").where("node != leader").select("node", "leader")
+    members = posted.join(steps.store(led, "leaders"), "posting").where("node != leader")
+    # A node has at most one leader per posting of its prefix.
+    nodes = members.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
+    size, most = F.col("n_shingles"), F.col("n_shingles") - F.zeroifnull("private")
+    hopeful = nodes.join(_private_shingles(candidates), "node", "left").join(candidates, "node")
     leaders = candidates.selectExpr("node AS leader", "shingles AS leader_shingles", "signature AS leader_signature")
-    pairs = members.distinct().join(candidates, "node").join(leaders, "leader")
+    pairs = hopeful.where(rule.reached(most, size, most)).withColumn("leader", F.explode("leaders"))
     linked = block_udf(partial(linked_pairwise, rule=rule), "boolean")
-    follows = linked("shingles", "signature", "leader_shingles", "leader_signature")
-    return steps.store(pairs.select("node", "leader", "n_shingles", follows.alias("follows")), "members")
+    compared = pairs.join(leaders, "leader").select(
+        "node",
+        "leader",
+        "n_shingles",
+        linked("shingles", "signature", "leader_shingles", "leader_signature").alias("follows"),
+        (~rule.reached(most, size, size)).alias("is_weak"),
+    )
+    return steps.store(compared, "members")
 
 
 def _tile_links(members: DataFrame, candidates: DataFrame, rule: LinkRule, block_bytes: int, steps: Steps) -> DataFrame:
-    """The links of the members that do not follow their leader.
+    """The links that the comparison with the leaders has left open.
 
-    Those loose members fill the first blocks of a neighbourhood and the followers the others. A tile is a loose
-    block with itself or a later block, so followers never meet each other.
+    A neighbourhood's members are dealt into blocks by ``kind``, whose two bits say whether they follow and are weak.
+    A tile is two blocks, or one with itself, whose kinds have no bit in common.
     """
+    sorted_out = members.withColumn("kind", F.expr("int(follows) << 1 | int(is_weak)"))
     weight = F.col("n_shingles") * 8 + NODE_OVERHEAD_BYTES
-    loose_blocks, follower_blocks = (
-        F.ceil(F.sum(F.when(part, weight).otherwise(0)) / block_bytes) for part in (~F.col("follows"), F.col("follows"))
-    )
-    layouts = members.groupBy("leader").agg(
-        F.count("*").alias("members"), loose_blocks.alias("loose_blocks"), follower_blocks.alias("follower_blocks")
-    )
-    unsettled = steps.store(layouts.where("members > 1 AND loose_blocks > 0"), "layouts")
-    placed = members.join(unsettled, "leader").selectExpr(
+    blocks = [F.ceil(F.sum(F.when(F.col("kind") == kind, weight).otherwise(0)) / block_bytes) for kind in range(4)]
+    is_open = F.expr("count(*) > 1 AND NOT every(follows) AS is_open")
+    layouts = sorted_out.groupBy("leader").agg(F.array(*blocks).alias("blocks"), is_open).where("is_open")
+    placed = sorted_out.join(steps.store(layouts, "layouts"), "leader").selectExpr(
         "node",
         "leader",
         "follows",
-        "IF(follows, loose_blocks + pmod(hash(node), follower_blocks), pmod(hash(node), loose_blocks)) AS block",
-        "IF(follows, loose_blocks, loose_blocks + follower_blocks) AS blocks_to_meet",
+        "array(kind, pmod(hash(node), blocks[kind])) AS block",
+        """flatten(transform(blocks, (count, other) -> IF(
+               count > 0 AND other & kind = 0, transform(sequence(0, count - 1), place -> array(other, place)), array())
+           )) AS others""",
     )
-    dealt = placed.join(candidates, "node").withColumn("other", F.expr("explode(sequence(0, blocks_to_meet - 1))"))
-    tiles = dealt.selectExpr(
+    tiles = placed.join(candidates, "node").withColumn("other", F.explode("others")).selectExpr(
         "struct(leader.number, least(block, other) AS probes, greatest(block, other) AS targets) AS tile",
         "block <= other AS is_probe",
         "block >= other AS is_target",

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from crosstally.llm import near_duplicates
 from crosstally.llm.minhash import LinkRule, Postings, ShingleSets
 from crosstally.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.llm import brute_force
@@ -19,7 +20,7 @@ def family(size: int, seed: int) -> list[str]:
     while len(members) < size:
         edited = list(draw.choice(members))
         for place in draw.sample(range(len(edited)), draw.randrange(6)):
-            edited[place] = draw.choice(["x", "X", "y"])
+            edited[place] = draw.choice(["x", "X", f"own{len(members)}"])
         members.append(edited)
     return [" ".join(words) for words in members]
 
@@ -35,6 +36,21 @@ def test_classes_equal_those_from_all_pairs(spark, width, percent, block_bytes):
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+def test_a_family_with_edits_at_few_places_loses_no_link(spark):
+    draw, base = random.Random(4), fresh_words(100, 4)
+    edits = [dict.fromkeys(draw.sample(range(0, 100, 12), draw.randrange(1, 6)), f"own{n}") for n in range(250)]
+    rows = [(number, " ".join(own.get(at, word) for at, word in enumerate(base))) for number, own in enumerate(edits)]
+    found = near_duplicate_classes(table(spark, rows), 3, 0.8, block_bytes=100_000).collect()
+    assert {row.doc_id: row.component_id for row in found} == brute_force.classes(rows, 3, 80)
+
+
+@pytest.mark.parametrize(("own_words", "classes"), [(2, 1), (14, 3000)])
+def test_a_large_family_from_one_template_needs_no_tile(spark, monkeypatch, own_words, classes):
+    monkeypatch.setattr(near_duplicates, "join_tile", lambda *_: 1 / 0)
+    rows = [(number, " ".join(fresh_words(100, -1) + fresh_words(own_words, number))) for number in range(3000)]
+    assert near_duplicate_classes(table(spark, rows)).where("kept").count() == classes
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words, long = fresh_words(22, 1), fresh_words(100_000, 2)
     cases = [
