@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crosstally.llm.assignments import Token, parse_assignments
 from crosstally.llm.blocks import block_udf
-from crosstally.llm.spans import SPANS, Shape, Span, redacted, texts_with, with_added
+from crosstally.llm.spans import SPANS, Shape, Span, redact, texts_with, with_added
 from crosstally.llm.tables import text_column
 
 BASE_NAMES = "password|passwd|secret|token|api_?key"
@@ -94,13 +94,16 @@ def redact_secrets(docs: DataFrame, min_score: float = 0.5, length_column: str |
 
     If ``docs`` has the column ``length_column``, the rows that change get their new number of characters there.
     """
-    scanned = find_secrets(docs.select(F.struct("*").alias("row"), "text"), min_score)
-    masked = redacted(text_column(), F.col("secrets"))
-    row = F.col("row").withField("text", masked)
+
+    def changed_texts(texts: pa.Array) -> list[str | None]:
+        found = secret_spans(texts, min_score)
+        return [redact(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)]
+
+    changed = block_udf(changed_texts, "string")(text_column())
+    replaced = {"text": F.coalesce(changed, text_column())}
     if length_column in docs.columns:
-        length = F.when(F.size("secrets") > 0, F.length(masked)).otherwise(F.col("row")[length_column])
-        row = row.withField(length_column, length)
-    return scanned.select(row.alias("row")).select("row.*")
+        replaced[length_column] = F.coalesce(F.length(changed), length_column)
+    return docs.withColumns(replaced)
 
 
 def secret_spans(texts: pa.Array, min_score: float) -> list[list[Span]]:

@@ -6,7 +6,7 @@ reported. The others are what a method adds to them. Spans may overlap.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from crosstally.llm.blocks import block_udf
 
 SPANS = "array<struct<kind: string, start: int, end: int, is_base: boolean, score: double>>"
+MASK = "[REDACTED]"
 
 
 class Span(NamedTuple):
@@ -67,18 +68,21 @@ def span_listing(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
 
-def redacted(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
+def redact(text: str, spans: Iterable[Span], mask: str = MASK) -> str:
     """The text with ``mask`` in place of each run of overlapping spans, which come sorted by start."""
+    pieces, reach = [], 0
+    for span in spans:
+        if span.start >= reach:
+            pieces += (text[reach : span.start], mask)
+        reach = max(reach, span.end)
+    return "".join(pieces) + text[reach:]
 
-    def redact(original: str | None, found: list[dict] | None) -> str | None:
-        if not found:
-            return original
-        pieces, reach = [], 0
-        for span in found:
-            if span["start"] >= reach:
-                pieces += (original[reach : span["start"]], mask)
-            reach = max(reach, span["end"])
-        return "".join(pieces) + original[reach:]
-
-    redact_all = block_udf(lambda texts, found: list(map(redact, texts.to_pylist(), found.to_pylist())), "string")
-    return redact_all(text, spans)
+
+def redacted(text: Column, spans: Column, mask: str = MASK) -> Column:
+    """``redact`` for columns. A null text stays null."""
+
+    def redact_all(texts: pa.Array, found: pa.Array) -> list[str | None]:
+        rows = zip(texts.to_pylist(), found.to_pylist())
+        return [redact(own, (Span(**span) for span in listed), mask) if listed else own for own, listed in rows]
+
+    return block_udf(redact_all, "string")(text, spans)

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from crosstally.session import materialize, staged
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# These hold while a step is stored. Its shuffle files are freed at its end, and Python gets small batches.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 # What identifies a document, so that rows which share an id but not a text stay apart.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
@@ -46,7 +50,7 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     Besides cutting the lineage, this is what lets Spark split a hot join key: adaptive execution does so only
     where both sides are shuffled for the join itself, which a freshly aggregated side is not.
     """
-    with _freeing_shuffles(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         return materialize(rows, purpose)
 
 
@@ -54,7 +58,7 @@ class Steps(ExitStack):
     """Tables that are needed only on the way to a result. They are removed at the end of the ``with`` block."""
 
     def store(self, rows: DataFrame, purpose: str) -> DataFrame:
-        with _freeing_shuffles(rows.sparkSession):
+        with _step_settings(rows.sparkSession):
             return self.enter_context(staged(rows, purpose))
 
 
@@ -75,10 +79,12 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], totals: Mappi
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
+    for name, value in STEP_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

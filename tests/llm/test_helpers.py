@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crosstally.llm.arrays import gram_hashes, window_minima
 from crosstally.llm.components import connected_components
-from crosstally.llm.tables import SHUFFLE_CLEANUP, Steps, running_totals, store
+from crosstally.llm.tables import STEP_SETTINGS, Steps, running_totals, store
 from crosstally.llm.words import ALPHANUMERIC, UNCHANGED, Words
 from tests.llm import brute_force
 from tests.llm.corpora import table
@@ -56,7 +57,15 @@ def test_running_totals_run_through_all_ranges(spark):
     assert sorted(summed.collect()) == [(value, 1000 - value, sum(range(value, 1000))) for value in range(1000)]
 
 
+def test_intermediate_tables_go_and_the_result_stays(spark):
+    with Steps() as steps:
+        on_the_way = steps.store(spark.range(10), "test")
+        files = [Path(name.removeprefix("file://")) for name in on_the_way.inputFiles()]
+        result = store(on_the_way, "test")
+    assert result.count() == 10 and files and not any(file.exists() for file in files)
+
+
 def test_storing_a_step_leaves_the_session_as_it_was(spark):
-    before = spark.conf.get(SHUFFLE_CLEANUP)
+    before = list(map(spark.conf.get, STEP_SETTINGS))
     assert store(spark.range(10).distinct(), "test").count() == 10
-    assert spark.conf.get(SHUFFLE_CLEANUP) == before
+    assert list(map(spark.conf.get, STEP_SETTINGS)) == before
