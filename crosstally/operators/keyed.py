@@ -54,12 +54,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return winners.select(*keys, "_winner.*").select(rows.columns)
 
 
-def gather_in_order(value: Column, copies: str) -> Column:
-    """An aggregate: the sorted list of a group's values, each as many times as its row's ``copies`` says."""
-    counted = F.sort_array(F.collect_list(F.struct(value.alias("value"), F.col(copies).cast("int").alias("copies"))))
-    return F.flatten(F.transform(counted, lambda it: F.array_repeat(it["value"], it["copies"])))
-
-
 def mark_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], mark: str) -> DataFrame:
     """Keep every row, and set ``mark`` on one greatest row per key, even among identical copies.
 

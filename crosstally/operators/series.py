@@ -38,6 +38,25 @@ class Groups:
         self._large = materialize(sizes.drop("_rows"), "large-groups")
         self._are_all_ordinary = self._large.isEmpty()
 
+    def gathered(self, rows: DataFrame, value: Column, name: str, *others: Column) -> DataFrame:
+        """Per group, the aggregates ``others`` and under ``name`` the sorted list of every row's ``value``.
+
+        Equal rows of a large group travel as one with a ``count``, which ``others`` must heed, and are repeated last.
+        """
+
+        def listed(part: DataFrame, values: Column) -> DataFrame:
+            return part.withColumn("_value", value).groupBy(self.keys).agg(*others, values.alias(name))
+
+        def whole(part: DataFrame) -> DataFrame:
+            return listed(part.withColumn("count", F.lit(1)), F.sort_array(F.collect_list("_value")))
+
+        def in_pieces(part: DataFrame) -> DataFrame:
+            counted = "sort_array(collect_list(struct(_value, count)))"
+            repeated = F.expr(f"flatten(transform({counted}, it -> array_repeat(it._value, int(it.count))))")
+            return listed(part.groupBy(part.columns).count(), repeated)
+
+        return self._by_size(rows, whole, in_pieces)
+
     def with_previous(
         self, rows: DataFrame, order_by: Sequence[str], block: Column, value: str, previous: str
     ) -> DataFrame:

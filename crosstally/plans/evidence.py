@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.numbers import shortest_decimal, two_decimals
 from crosstally.functions.text import first_filled
-from crosstally.operators.keyed import gather_in_order, join_spread, spread_work
+from crosstally.operators.keyed import join_spread, spread_work
+from crosstally.operators.series import Groups
 from crosstally.sources import schemas
 
 FLAGGED_CHANGE = "trigger_type = 'code_change' AND status = 'flag'"
@@ -58,23 +59,18 @@ def touching_runs(results: DataFrame, changes: DataFrame) -> DataFrame:
 def run_evidence(history: DataFrame, changes: DataFrame, chosen: str = FLAGGED_CHANGE) -> DataFrame:
     """Per run that has a ``chosen`` row, what a classifier gets: the results, the touched tables and the change.
 
-    Only the rows of those runs are formatted. Copies of a row are counted, and repeated last.
+    Only the rows of those runs are formatted. In a large run, copies of a row are counted, and repeated last.
     """
     runs = history.where(chosen).select("run_id").distinct()
-    in_order = gather_in_order(F.struct("check_type", "table_pair", "metric", "line"), "count")
-    results = (
-        join_spread(history, runs, "run_id", "semi")
-        .groupBy("run_id", "environment", *schemas.names(schemas.CHECK))
-        .count()
-        .withColumn("line", _result_line())
-        .groupBy("run_id")
-        .agg(
-            F.expr("max(environment) AS environment"),
-            F.expr("sum(count) AS total_checks"),
-            F.expr("sum(IF(status = 'flag', count, 0)) AS flagged_checks"),
-            F.array_join(in_order["line"], "\n").alias("results_text"),
-        )
+    rows = join_spread(history, runs, "run_id", "semi").select("run_id", "environment", *schemas.names(schemas.CHECK))
+    figures = (
+        F.expr("max(environment) AS environment"),
+        F.expr("sum(count) AS total_checks"),
+        F.expr("sum(IF(status = 'flag', count, 0)) AS flagged_checks"),
     )
+    line = F.struct("check_type", "table_pair", "metric", _result_line().alias("text"))
+    listed = Groups(history, ["run_id"]).gathered(rows, line, "lines", *figures)
+    results = listed.withColumn("results_text", F.array_join("lines.text", "\n")).drop("lines")
     touched = (
         touched_tables(history.where("trigger_type = 'code_change'"), changes)
         .where("touched")

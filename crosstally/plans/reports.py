@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import literal, month_of
 from crosstally.functions.divergence import divergence_pct, status_of
-from crosstally.operators.keyed import first_ranked, gather_in_order, sort_spread, union_all
+from crosstally.operators.keyed import first_ranked, sort_spread, union_all
+from crosstally.operators.series import Groups
 from crosstally.policy import Policies, tolerance
 from crosstally.session import one_row
 from crosstally.sources import schemas
@@ -145,10 +146,10 @@ def classification_measures(history: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def nest_runs(history: DataFrame) -> DataFrame:
-    """One record per run, with its ``results`` as a list ordered by check. Copies travel as a count."""
-    results = gather_in_order(F.struct(*CHECK_COLUMNS), "count").alias("results")
-    counted = history.groupBy(*RUN_COLUMNS, *CHECK_COLUMNS).count()
-    return counted.groupBy("run_id").agg(*(F.max(name).alias(name) for name in RUN_COLUMNS[1:]), results)
+    """One record per run, with its ``results`` as a list ordered by check. A large run's copies travel as a count."""
+    header = [F.max(name).alias(name) for name in RUN_COLUMNS[1:]]
+    rows = history.select(*RUN_COLUMNS, *CHECK_COLUMNS)
+    return Groups(history, ["run_id"]).gathered(rows, F.struct(*CHECK_COLUMNS), "results", *header)
 
 
 def describe_nested(runs: DataFrame) -> DataFrame:

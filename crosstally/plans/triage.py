@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crosstally.operators.answers import Pace, Responder, ask_once
 from crosstally.operators.keyed import join_spread, union_all
 from crosstally.plans import verdicts
-from crosstally.plans.evidence import FLAGGED_CHANGE, NO_TABLES, run_evidence, touching_runs
+from crosstally.plans.evidence import FLAGGED_CHANGE, NO_TABLES, run_evidence, touched_tables
 from crosstally.plans.reports import VERDICT_COLUMNS, run_summary
 from crosstally.policy import Policies
 from crosstally.session import materialize, one_row
@@ -172,13 +172,14 @@ def confidence_gate_replay(
 def _waiting_runs(history: DataFrame, changes: DataFrame) -> DataFrame:
     """The flagged code-change runs without a verdict, with their ``environment`` and ``touched``."""
     return (
-        history.groupBy("run_id")
+        union_all([history, touched_tables(history, changes).where("touched")])
+        .groupBy("run_id")
         .agg(
             F.expr("max(environment) AS environment"),
+            F.expr("max(touched) AS touched"),
             F.expr(f"bool_or({FLAGGED_CHANGE}) AND count(final_classification) = 0 AS is_waiting"),
         )
         .where("is_waiting")
-        .join(touching_runs(history, changes), "run_id", "left")
     )
 
 

@@ -3,7 +3,7 @@ import csv
 import pytest
 
 from crosstally.operators.bags import BagsDiffer
-from crosstally.plans import exports, incidents, reports
+from crosstally.plans import evidence, exports, incidents, reports
 from crosstally.sources import schemas
 from crosstally.sources.csv_files import FOR_BI_TOOLS
 from crosstally.sources.history import COLUMNS, History
@@ -55,6 +55,16 @@ def test_nested_runs_unnest_to_the_history():
     assert bag(reports.describe_nested(nested).select("run_id", "is_valid")) == bag([("r1", True), ("odd", False)])
 
 
+def test_the_copies_in_a_large_run_are_counted_and_all_come_back():
+    copies = history_of(flagged_change("big", metric="b")).selectExpr("*", "explode(sequence(1, 30000)) AS n").drop("n")
+    history = copies.union(history_of(result("big", metric="a"), flagged_change("small"), flagged_change("small")))
+    listed = dict(reports.nest_runs(history).select("run_id", "results.metric").collect())
+    assert listed == {"big": ["a"] + ["b"] * 30_000, "small": ["row_count"] * 2}
+    found = evidence.run_evidence(history, table(schemas.CHANGES)).collect()
+    counts = [(row.total_checks, row.flagged_checks, row.results_text.count("\n- [FLAGGED]")) for row in found]
+    assert sorted(counts) == [(2, 2, 1), (30_001, 30_000, 30_000)]
+
+
 def test_what_no_policy_covers_never_passes():
     history = history_of(
         result("same"),
