@@ -24,12 +24,11 @@ Weights = Mapping[str | None, float] | Sequence[float]
 class Mix:
     """A training order for ``docs``, which have ``doc_id``, ``source`` and ``text``.
 
-    ``weights`` gives each source's weight by name, with 0 for one it does not name; or it is a list that is dealt
-    round the sources in code point order. They share a budget of ``budget_share`` times the corpus's words. No
+    ``weights`` gives each source's weight by name, with 0 for one it does not name; or it is a list that repeats
+    over the sources in code point order. They share a budget of ``budget_share`` times the corpus's words. No
     document is used more than ``max_epochs`` times, and what a source therefore cannot give is shared among the
-    others by weight. Documents are taken whole, so a source falls short of its target by less than one document,
-    and what all fall short goes to the next documents in line. The same ``seed`` gives the same mix under any
-    partitioning, since ties in finish time go to the source that sorts first.
+    others by weight. Documents are taken whole, so a source misses its target by less than one of its documents.
+    The same ``seed`` gives the same mix under any partitioning; ties in finish time go to the first source.
 
     A null source is a source of its own and sorts last. A null or wordless text has size 0 and is never taken; a
     text of any length is counted whole. Every row is a document, whether its id is null or repeated. An empty
@@ -108,10 +107,16 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
 
 
 def _fair_order(sized: DataFrame, max_epochs: int, seed: int) -> DataFrame:
-    """Every possible use of a document, with its ``position`` by finish time and the words ``served`` up to it."""
+    """Every eligible use of a document, with its ``position`` by finish time and the words ``served`` up to it.
+
+    As in worst-case fair queueing, a use is eligible if it starts before the virtual time at which the budget ends.
+    Otherwise what many small sources fall short could all go to one large source.
+    """
     uses = sized.where("size > 0").withColumn("epoch", F.explode(F.lit(list(range(1, max_epochs + 1)))))
     shuffled = uses.withColumn("draw", F.xxhash64("doc_id", "text_hash", "epoch", F.lit(seed)))
     queued = running_totals(shuffled, ["rank", "epoch", "draw", "doc_id", "row"], {"queued": F.col("size")})
-    finish = ((F.col("queued") - F.col("words_before") * max_epochs) / F.col("target")).alias("finish")
-    timed = queued.where("target > 0").select("row", "doc_id", "source", "text_hash", "size", "epoch", "rank", finish)
+    source_words = F.col("queued") - F.col("words_before") * max_epochs
+    eligible = queued.where(source_words - F.col("size") < F.col("target"))
+    finish = (source_words / F.col("target")).alias("finish")
+    timed = eligible.select("row", "doc_id", "source", "text_hash", "size", "epoch", "rank", finish)
     return running_totals(timed, ["finish", "rank"], {"position": F.lit(1), "served": F.col("size")})

@@ -54,6 +54,14 @@ def test_every_stretch_of_the_stream_has_the_proportions(spark):
     assert served.keys() == {"a", None} and epochs == sorted(epochs) and epochs[-1] == 2
 
 
+def test_what_many_small_sources_fall_short_does_not_pile_up_in_a_large_one(spark):
+    rows = [(n, "word " * 50, f"small {n}") for n in range(200)] + [(n, "word", "large") for n in range(200, 5000)]
+    shares = Mix(table(spark, rows, SCHEMA), [1000] + [1] * 200, budget_share=0.2).shares().collect()
+    large = [row for row in shares if row.source == "large"]
+    assert abs(sum(row.taken for row in large) - large[0].target) < 1
+    assert 0 <= 0.2 * 14_800 - sum(row.taken for row in shares) < 50
+
+
 def test_odd_rows_are_all_taken_when_the_budget_allows(spark):
     rows = [(1, None, "a"), (2, " ", "empty"), (None, "no id", "a"), (3, "x " * 200_000, None)] + [(4, "twin", "b")] * 2
     mix = Mix(with_clashing(table(spark, rows, SCHEMA), "size", "position", "columns", "rank"), [1], 3, 2)
