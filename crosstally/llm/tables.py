@@ -65,7 +65,8 @@ class Steps(ExitStack):
 def running_totals(rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column]) -> DataFrame:
     """Add the named sums over all rows up to and including each, in one global ``order``.
 
-    The rows are range-sorted and each range sums its own. Only one total per range passes through a single task.
+    The rows are range-sorted and each range sums its own. Only one total per range, so at most one per shuffle
+    partition, passes through a single task and is broadcast.
     """
     ranged = store(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -75,7 +76,9 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], totals: Mappi
     )
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     added = {name: F.col("_before")[name] + F.sum(value).over(so_far) for name, value in totals.items()}
-    return ranged.join(offsets, "_range").withColumns(added).drop("_range", "_before")
+    # Hashing would give some tasks several ranges and others none. Each range was written as one file.
+    dealt = ranged.join(F.broadcast(offsets), "_range").repartitionById(len(ranged.inputFiles()), "_range")
+    return dealt.withColumns(added).drop("_range", "_before")
 
 
 @contextmanager
