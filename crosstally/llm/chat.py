@@ -13,16 +13,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
-from crosstally.llm.arrays import ranges
-from crosstally.llm.blocks import block_udf
+from crosstally.llm.arrays import bounds_of, ranges
+from crosstally.llm.blocks import block_udf, broadcast_model, lists, structs
+from crosstally.llm.encoders import Encoder, load_encoder
 from crosstally.llm.tables import running_totals, store
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -39,7 +38,8 @@ def format_conversations(
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. The arrays are ``token_ids``, ``token_starts`` (in code
     points of ``formatted``) and ``loss_mask``, which is true within the texts of ``loss_roles`` and nowhere else.
-    The tokenizer must keep all characters, as byte-level ones do.
+    The tokenizer is a ``.tiktoken`` file of ranks, which is the faster kind, or a ``.json`` file that keeps all
+    characters, as byte-level ones do.
 
     A conversation has one row, unless it is longer than ``part_chars``. Then it ``is_split`` between turns into
     parts of about that length, so that no task has to hold it. In the order of ``part``, these give the same text,
@@ -49,13 +49,7 @@ def format_conversations(
     ``turn`` with nulls last, and ties by role and text. A repeated row is said again. Other columns are ignored,
     and an empty table gives no rows.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    if any("<|" not in token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special):
-        raise ValueError("the tokenizer has special tokens without '<|', which the template cannot escape")
-    tokenizer.add_special_tokens([AddedToken(marker, normalized=False, special=True) for marker in (TURN, TEXT, END)])
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    shared = turns.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = broadcast_model(turns.sparkSession, load_encoder(tokenizer_path, (TURN, TEXT, END)))
 
     said = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
     entries = turns.select("conv_id", F.struct(F.isnull("turn").alias("unnumbered"), "turn", *said).alias("entry"))
@@ -116,15 +110,18 @@ def _in_parts(entries: DataFrame, part_chars: int) -> DataFrame:
     return entries.join(long_ones, is_long, "anti").withColumns(unsplit).unionByName(split)
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array, piece_lengths: pa.Array, learned: pa.Array) -> list[tuple]:
-    encodings = []
-    for text, lengths, is_learned in zip(texts.to_pylist(), piece_lengths.to_pylist(), learned.to_pylist()):
-        encoding = tokenizer.encode(text, add_special_tokens=False)
-        token_starts, token_ends = (np.array(edges, np.int32) for edges in zip(*encoding.offsets))
-        span_starts, span_ends, _ = np.reshape(list(accumulate(lengths)), (-1, 3))[is_learned].T
-        first = np.searchsorted(token_ends, span_starts, "right")
-        beyond = np.searchsorted(token_starts, span_ends, "left")
-        mask = np.zeros(len(encoding), bool)
-        mask[ranges(first, np.maximum(beyond - first, 0))] = True
-        encodings.append((encoding.ids, token_starts, mask))
-    return encodings
+def _encode(encoder: Encoder, texts: pa.Array, piece_lengths: pa.Array, learned: pa.Array) -> pa.Array:
+    """Turns and tokens are both placed within the whole block, so two binary searches serve all its conversations."""
+    tokens = encoder.encode(texts.to_pylist())
+    piece_ends = bounds_of(piece_lengths.flatten().to_numpy())[1:].reshape(-1, 3)
+    span_starts, span_ends, _ = piece_ends[np.asarray(learned.flatten())].T
+    first = np.searchsorted(tokens.ends, span_starts, "right")
+    beyond = np.searchsorted(tokens.starts, span_ends, "left")
+    mask = np.zeros(len(tokens.ids), bool)
+    mask[ranges(first, np.maximum(beyond - first, 0))] = True
+    text_starts = np.repeat(tokens.starts[tokens.bounds[:-1]], np.diff(tokens.bounds))
+    return structs(
+        token_ids=lists(tokens.ids, tokens.bounds),
+        token_starts=lists(tokens.starts - text_starts, tokens.bounds),
+        loss_mask=lists(mask, tokens.bounds),
+    )

@@ -15,12 +15,17 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 PIECES = [*"\\<|> \n😀é", TURN, TEXT, END, "<|endoftext|>", "<\\|", "assistant", "ok"]
 
 
+@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "byte_bpe_50k.tiktoken"])
+def path(request) -> str:
+    return tokenizer_file(request.param)
+
+
 @pytest.fixture(scope="module")
-def path() -> str:
-    return tokenizer_file("byte_bpe_50k.json")
+def tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
 
 
-def test_the_mask_covers_exactly_the_tokens_of_assistant_texts(spark, path):
+def test_the_mask_covers_exactly_the_tokens_of_assistant_texts(spark, path, tokenizer):
     rows = [(1, 2, "assistant", " Fine 😀\n"), (1, 0, "system", "Be brief."), (1, 1, "user", "How are you?")]
     (found,) = format_conversations(table(spark, rows, SCHEMA), path).collect()
     assert found.formatted == (
@@ -28,13 +33,13 @@ def test_the_mask_covers_exactly_the_tokens_of_assistant_texts(spark, path):
         "<|turn|>assistant<|text|> Fine 😀\n<|end|>"
     )
     learned = [token for token, masked in zip(found.token_ids, found.loss_mask, strict=True) if masked]
-    assert learned == Tokenizer.from_file(path).encode(" Fine 😀\n").ids
+    assert learned == tokenizer.encode(" Fine 😀\n").ids
 
 
-def test_texts_full_of_markers_come_back_and_forge_no_token(spark, path):
+def test_texts_full_of_markers_come_back_and_forge_no_token(spark, path, tokenizer):
     said = list(zip(cycle(["user", "assistant", "assistant", f"assistant{TEXT}"]), jumbles(PIECES, 1500, 8)))
     rows = [(number // 5, number, role, text) for number, (role, text) in enumerate(said)]
-    first_special = Tokenizer.from_file(path).token_to_id("<|endoftext|>")
+    first_special = tokenizer.token_to_id("<|endoftext|>")
     found = format_conversations(table(spark, rows, SCHEMA), path).collect()
     assert len(found) == 300
     for row in found:
