@@ -4,6 +4,9 @@ Every window of 64 bytes has an entropy, and a window is the more improbable the
 that entropy. A window that is the most improbable in many overlapping neighbourhoods is a *feature*. That depends
 only on nearby bytes, so an edit leaves the features elsewhere as they were. The features go, in text order, into a
 chain of small Bloom filters. Two digests are compared by how far their filters' bits overlap beyond chance.
+
+A short text has so few such windows that one edit can touch them all. It also gets its most improbable windows of
+8 bytes. Their number falls evenly as texts get longer, so that texts of nearly equal length stay comparable.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from crosstally.llm.tables import text_column
 WINDOW_BYTES = 64
 ENTROPY_LEVELS = 1001
 MIN_POPULARITY = 16
+# The width of a narrow window, the most that a text gets, and the length from which it gets none.
+NARROW_BYTES, NARROW_FEATURES, SHORT_BYTES = 8, 32, 1024
 FILTER_BITS, BITS_PER_FEATURE, FEATURES_PER_FILTER = 2048, 5, 160
 FILTER_CELLS = FILTER_BITS // 64
 
@@ -60,17 +65,17 @@ def likeness(one: Column, other: Column) -> Column:
 def add_fingerprints(docs: DataFrame, rarity: np.ndarray | None = None) -> DataFrame:
     """Add ``fingerprint``, the digest of ``text``. Without ``rarity``, it is fitted on ``docs``.
 
-    Equal texts get equal digests, and ids do not matter. A null or empty text has an empty digest, one shorter
-    than a window is its own only feature, and one of any length is read whole. Of equally rare windows the first
-    wins. An empty table gives no rows. A column ``fingerprint`` is replaced.
+    Equal texts get equal digests, and ids do not matter. A null or empty text has an empty digest, one below
+    8 bytes is its own only feature, and one of any length is read whole. Of equally rare windows the first wins, and
+    of equally popular ones the lowest hash. An empty table gives no rows. A column ``fingerprint`` is replaced.
     """
     return docs.withColumn("fingerprint", fingerprint(text_column(), fit_rarity(docs) if rarity is None else rarity))
 
 
-def entropy_levels(data: np.ndarray) -> np.ndarray:
-    """The entropy of the window that starts at each byte, in thousandths of the most that a window can have."""
-    starts = range(0, len(data) - WINDOW_BYTES + 1, STRETCH_BYTES)
-    stretches = [_rolling_entropy(data[start : start + STRETCH_BYTES + WINDOW_BYTES - 1]) for start in starts]
+def entropy_levels(data: np.ndarray, width: int = WINDOW_BYTES) -> np.ndarray:
+    """The entropy of the ``width`` bytes from each byte on, in thousandths of the most that a full window can have."""
+    starts = range(0, len(data) - width + 1, STRETCH_BYTES)
+    stretches = [_rolling_entropy(data[start : start + STRETCH_BYTES + width - 1], width) for start in starts]
     return np.concatenate([np.zeros(0, np.int16), *stretches])
 
 
@@ -79,8 +84,11 @@ def digests(texts: pa.Array, rarity: np.ndarray) -> pa.Array:
     starts = _feature_starts(data, bounds, rarity)
     rows = owners(bounds, starts)
     hashes = span_hashes(data, starts, np.minimum(starts + WINDOW_BYTES, bounds[rows + 1]))
+    narrow_rows, narrow_hashes = _narrow_features(data, bounds, rarity)
+    rows, hashes = np.append(rows, narrow_rows), np.append(hashes, narrow_hashes)
     first_seen = first_of_each(hashes, rows)
-    rows, hashes = rows[first_seen], hashes[first_seen]
+    by_text = first_seen[np.argsort(rows[first_seen], kind="stable")]
+    rows, hashes = rows[by_text], hashes[by_text]
 
     feature_bounds = np.searchsorted(rows, np.arange(len(bounds)))
     filter_bounds = bounds_of(-(-np.diff(feature_bounds) // FEATURES_PER_FILTER))
@@ -100,47 +108,70 @@ def likenesses(ones: pa.Array, others: pa.Array) -> list[float]:
     return list(map(_likeness, chains(ones), chains(others)))
 
 
-def _rolling_entropy(data: np.ndarray) -> np.ndarray:
+def _rolling_entropy(data: np.ndarray, width: int) -> np.ndarray:
     """As the window slides, only the counts of the byte that leaves and of the one that enters change."""
-    slides = len(data) - WINDOW_BYTES
+    slides = len(data) - width
     leaving_twins, entering_twins = np.zeros((2, slides), np.uint8)
-    for distance in range(1, WINDOW_BYTES):
+    for distance in range(1, width):
         twins = (data[:-distance] == data[distance:]).view(np.uint8)
         leaving_twins += twins[:slides]
-        entering_twins += twins[WINDOW_BYTES - distance :]
+        entering_twins += twins[width - distance :]
     one_more = np.diff(CONCENTRATION)
-    first = CONCENTRATION[np.bincount(data[:WINDOW_BYTES])].sum(keepdims=True, dtype=np.int32)
+    first = CONCENTRATION[np.bincount(data[:width])].sum(keepdims=True, dtype=np.int32)
     changes = np.concatenate([first, one_more.take(entering_twins) - one_more.take(leaving_twins)])
-    spread = CONCENTRATION[-1] - np.cumsum(changes, dtype=np.int32)
+    spread = (CONCENTRATION[width] - np.cumsum(changes, dtype=np.int32)) * WINDOW_BYTES // width
     return (spread * (ENTROPY_LEVELS - 1) // CONCENTRATION[-1]).astype(np.int16)
 
 
-def _crossing(bounds: np.ndarray) -> np.ndarray:
+def _crossing(bounds: np.ndarray, width: int) -> np.ndarray:
     """The bytes from which a window would run past the end of their text."""
-    lengths = np.minimum(np.diff(bounds), WINDOW_BYTES - 1)
+    lengths = np.minimum(np.diff(bounds), width - 1)
     return ranges(bounds[1:] - lengths, lengths)
 
 
 def _level_counts(block: pa.RecordBatch) -> dict:
     data, bounds = flat_bytes(block["text"])
-    levels, crossing = entropy_levels(data), _crossing(bounds)
+    levels, crossing = entropy_levels(data), _crossing(bounds, WINDOW_BYTES)
     counts = np.bincount(np.delete(levels, crossing[crossing < len(levels)]))
     return {"level": np.flatnonzero(counts), "windows": counts[counts > 0]}
 
 
-def _feature_starts(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """A neighbourhood has as many windows as a window has bytes, so none holds whole windows of two texts."""
-    margin, never = WINDOW_BYTES - 1, ENTROPY_LEVELS
+def _winners(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start of each window that is the rarest of some neighbourhood, and its popularity: of how many.
+
+    A neighbourhood has as many windows as a window has bytes, so none holds whole windows of two texts.
+    """
+    margin, never = width - 1, ENTROPY_LEVELS
     ranks = np.full(margin + len(data), never, np.int16)
-    levels = entropy_levels(data)
+    levels = entropy_levels(data, width)
     ranks[margin : margin + len(levels)] = rarity.take(levels)
-    ranks[margin + _crossing(bounds)] = never
-    winners = window_minima(ranks, WINDOW_BYTES)
-    reigns = runs(winners)
-    popular = winners[reigns[:-1][np.diff(reigns) >= MIN_POPULARITY]]
+    ranks[margin + _crossing(bounds, width)] = never
+    rarest = window_minima(ranks, width)
+    reigns = runs(rarest)
+    winners = rarest[reigns[:-1]]
+    is_whole = ranks[winners] < never
+    return winners[is_whole] - margin, np.diff(reigns)[is_whole]
+
+
+def _feature_starts(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    starts, popularity = _winners(data, bounds, rarity, WINDOW_BYTES)
     lengths = np.diff(bounds)
     short_texts = bounds[:-1][(lengths > 0) & (lengths < WINDOW_BYTES)]
-    return np.sort(np.concatenate([popular[ranks[popular] < never] - margin, short_texts]))
+    return np.sort(np.concatenate([starts[popularity >= MIN_POPULARITY], short_texts]))
+
+
+def _narrow_features(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and hashes of each short text's most popular narrow windows, which lie apart and so spread over it."""
+    wanted = -((np.diff(bounds) - SHORT_BYTES) * NARROW_FEATURES // SHORT_BYTES)
+    lengths = np.where(wanted > 0, np.diff(bounds), 0)
+    data, bounds = data[ranges(bounds[:-1], lengths)], bounds_of(lengths)
+    starts, popularity = _winners(data, bounds, rarity, NARROW_BYTES)
+    rows, hashes = owners(bounds, starts), span_hashes(data, starts, starts + NARROW_BYTES)
+    best_first = np.lexsort([hashes, -popularity, rows])
+    distinct = best_first[first_of_each(hashes[best_first], rows[best_first])]
+    rows, hashes = rows[distinct], hashes[distinct]
+    chosen = np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted[rows]
+    return rows[chosen], hashes[chosen]
 
 
 def _likeness(one: np.ndarray, other: np.ndarray) -> float:

@@ -58,6 +58,26 @@ def test_likeness_falls_as_more_is_replaced(length):
     assert compared(text, "shifted " + text) > 0.9
 
 
+def test_narrow_windows_are_measured_on_the_same_scale():
+    levels = entropy_levels(np.frombuffer(b"aaaaaaaabbbbcdefghij", np.uint8), 8)
+    assert (len(levels), levels[0], levels[4], levels[-1]) == (13, 0, 1000 // 6, 3000 // 6)
+
+
+@pytest.mark.parametrize("length", [40, 63, 64, 100, 200, 400])
+def test_a_short_text_is_still_recognised_after_an_edit_anywhere(length):
+    edit = length // 8
+    for seed in range(20):
+        text, other = noise(length, seed), noise(length, seed + 100)
+        assert compared(text, other) == 0
+        for start in (0, length // 2, length - edit):
+            assert compared(text, text[:start] + other[:edit] + text[start + edit :]) > 0
+
+
+def test_likeness_has_no_step_where_texts_stop_being_short():
+    text = noise(1300, 3)
+    assert min(compared(text[:length], text[: length + 10]) for length in range(500, 1290, 10)) > 0.75
+
+
 def test_the_commonest_entropy_ranks_last(spark):
     assert fit_rarity(table(spark, [(1, "a" * 5000), (2, noise(3000, 0)), (3, None)]))[0] == ENTROPY_LEVELS - 1
 
