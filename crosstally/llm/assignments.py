@@ -1,13 +1,16 @@
 """A lexer for what source and configuration files have in common: values assigned to names.
 
 It reads ``name = value`` with ``=``, ``:``, ``:=``, ``=>`` or ``+=``, quoted and subscripted names, type
-annotations, XML elements, and a ``name`` or ``key`` entry followed by a ``value``. A value is a sum of literals and
-names, and a string may mention names as ``$NAME`` or ``{name}``. Anything else, prose included, is passed over.
+annotations, XML elements, a ``name`` or ``key`` entry followed by a ``value``, setters, calls that take a name and
+its value or default, and the password of a URL. A value is a sum of literals and names, with any fallback. A string
+may span lines in triple quotes or as a YAML block, and may mention names as ``$NAME`` or ``{name}``. Anything else,
+prose included, is passed over.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import regex
@@ -15,16 +18,22 @@ import regex
 TOKEN = regex.compile(
     r"""
       <(?P<tag>[\w.-]++)>(?P<element>[^<>\n]++)</(?P=tag)>
+    | (?<!\w)[bfru]{0,2}(?P<quotes>"{3}|'{3})(?P<string>(?s:.*?))(?P=quotes)
+    | [|>](?<=:[ ].)[+-]?\r?\n(?P<indent>[ ]++)(?P<string>[^\n|>]++(?:\n(?P=indent)[^\n|>]++)*+)(?![|>])
     | (?<!\w)[bfru]{0,2}(?|"(?P<string>(?:[^"\\\n]|\\.)*+)"|'(?P<string>(?:[^'\\\n]|\\.)*+)'|`(?P<string>[^`\n]*+)`)
     | (?P<comparison>[=!<>]==?)
     | (?P<assign>:=|=>|\+=|[=:])
     | (?P<word>\$\{\w++\}|[\w$/][\w$./@#%^*~!?-]*+)
-    | (?P<other>\\.|\S|\n)
+    | (?P<other>\|\||\?\?|\\.|\S|\n)
     """,
     regex.VERBOSE,
 )
 MENTION = regex.compile(r"(?|\$?\{(\w++)\}|(?<!\w)\$([A-Za-z_]\w*+))")
+URL_PASSWORD = regex.compile(r"://[^\s:/@]*:([^\s/@]+)@")
+SETTER = regex.compile(r"\b(?:set|with)[_A-Z]\w*+$")
+KEYED_CALL = regex.compile(r"(?i)\b(?:(?:get|put|set)_?(?:env|default|property)?|define|env|fetch)$")
 ENTRY_NAMES = ("name", "key")
+FALLBACKS = ("or", "||", "??")
 
 
 class Token(NamedTuple):
@@ -49,7 +58,8 @@ def parse_assignments(text: str) -> list[Assignment]:
     """The assignments of a text in order. A name stands for the value that was last assigned to it."""
     assignments: list[Assignment] = []
     latest: dict[str, int] = {}
-    for name, operands in _pairs(text, 0):
+    in_urls = (("password", [Token("word", match[1], match.start(1))]) for match in URL_PASSWORD.finditer(text))
+    for name, operands in chain(_pairs(text, 0), in_urls):
         literals, uses = [], []
         for operand in operands:
             if operand.kind == "word" and _variable(operand.text) in latest:
@@ -72,8 +82,13 @@ def _pairs(text: str, offset: int) -> Iterator[tuple[str, list[Token]]]:
     tokens = list(_tokens(text, offset))
     entry_name = None
     for at, token in enumerate(tokens):
-        if token.kind == "string" and "=" in token.text:
-            yield from _pairs(token.text, token.start)
+        if token.kind == "string" and ("=" in token.text or "\n" in token.text):
+            # A label such as "x=" has no value, and must not hide the constant of that name.
+            yield from ((name, operands) for name, operands in _pairs(token.text, token.start) if operands)
+        if token.text == "(" and _is_keyed_call(tokens, at - 1):
+            yield tokens[at + 1].text, _operands(tokens, at + 3)
+        elif token.text == "(" and SETTER.search(tokens[at - 1].text):
+            yield tokens[at - 1].text, _operands(tokens, at + 1)
         if token.kind != "assign" or _is_annotation(tokens, at) or not (target := _target(tokens, at)):
             continue
         operands = _operands(tokens, at + 1)
@@ -110,12 +125,30 @@ def _target(tokens: list[Token], at: int) -> Token | None:
     return target if target.kind in ("word", "string") else None
 
 
+def _is_keyed_call(tokens: list[Token], at: int) -> bool:
+    """Whether a call such as ``put("name", value)`` or ``getenv("name", default)`` starts here."""
+    shape = [token.text if token.kind == "other" else token.kind for token in tokens[at : at + 4]]
+    return shape == ["word", "(", "string", ","] and bool(KEYED_CALL.search(tokens[at].text))
+
+
 def _operands(tokens: list[Token], at: int) -> list[Token]:
-    """The terms of the sum that starts here, up to a call or subscript, whose value is not known."""
+    """The terms and fallbacks of the value that starts here, up to a call or subscript, whose value is not known."""
+    is_bracketed = tokens[at][:2] == ("other", "(")
+    if is_bracketed:
+        at = _continued(tokens, at + 1)
+    if _is_keyed_call(tokens, at):
+        at += 4
     operands = []
     while tokens[at].kind == "string" or (tokens[at].kind == "word" and tokens[at + 1].text not in ("(", "[")):
         operands.append(tokens[at])
-        if tokens[at + 1].text != "+":
+        at = _continued(tokens, at + 1) if is_bracketed else at + 1
+        if tokens[at].text == "+" or (tokens[at].text in FALLBACKS and tokens[at + 1].kind == "string"):
+            at = _continued(tokens, at + 1)
+        elif not (is_bracketed and tokens[at].kind == "string"):
             break
-        at += 2
     return operands
+
+
+def _continued(tokens: list[Token], at: int) -> int:
+    """Step over a line break if a string follows it."""
+    return at + (tokens[at].text == "\n" and tokens[at + 1].kind == "string")

@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.assignments import Token, parse_assignments
+from crosstally.llm.assignments import URL_PASSWORD, Token, parse_assignments
 from crosstally.llm.blocks import block_udf
 from crosstally.llm.spans import SPANS, Shape, Span, redact, texts_with, with_added
 from crosstally.llm.tables import text_column
@@ -40,7 +40,7 @@ SENSITIVITY = {
 }
 # The same for endings that count only as a word of their own.
 WORD_SENSITIVITY = {"pass": 0.8, "auth": 0.7, "key": 0.55, "salt": 0.55}
-SENSITIVE_CLUE = "(?i)" + "|".join([*SENSITIVITY, *WORD_SENSITIVITY])
+SENSITIVE_CLUE = "(?i)" + "|".join([*SENSITIVITY, *WORD_SENSITIVITY, URL_PASSWORD.pattern])
 
 NAME_WORD = regex.compile(r"[A-Z]++(?![a-z])|[A-Z]?[a-z]++")
 PLACEHOLDER = regex.compile(

@@ -29,6 +29,7 @@ def test_base_spans_equal_the_plain_patterns():
         ('a = "made"\nb = a + "-up-9"\nunused = "other-77"\ndbPwd = b', ["made", "-up-9"]),
         ('x = "stale-111"\nx = "fresh-222"\npwd = x', ["fresh-222"]),
         ('x = "fak"\nx += "e-1"\nself.pwd = f"{x}"', ["fak", "e-1"]),
+        ('x = "f4ke#value"\nprint("x=", x, "x: set")\npwd = x', ["f4ke#value"]),
         ("PART=n0t-real\nexport DB_PASS=${PART}", ["n0t-real"]),
         ('{"private_key": "not a real key 42"}', ["not a real key 42"]),
         ("config['credentials'] => 'f4ke#value'", ["f4ke#value"]),
@@ -46,6 +47,36 @@ def test_literals_score_by_the_names_they_reach(text, expected):
     assert added_in(text) == expected
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('private_key = """n0t\na/real+key"""', ["n0t\na/real+key"]),
+        ('"""Connect with\npwd: f4ke#value\n"""', ["f4ke#value"]),
+        ("tls:\n  private_key: |\n    n0t\n    a/real+key\n  port: 443", ["n0t\n    a/real+key"]),
+        ("script: |\n  export DB_PASS=f4ke#value\n  run", ["f4ke#value"]),
+        ('pwd = (\n  "fak"\n  "e-1"\n)\n"other-77"', ["fak", "e-1"]),
+        ('pwd = "fak" +\n  "e-1"\n"other-77"', ["fak", "e-1"]),
+        ('pwd = os.getenv("FROM_OUTSIDE", "f4ke#value")', ["f4ke#value"]),
+        ('pwd = os.environ.get("DB_PWD", "f4ke#value")', ["f4ke#value"]),
+        ('pwd = process.env.X || "f4ke#value"', ["f4ke#value"]),
+        ("define('DB_PASSWORD', 'f4ke#value');", ["f4ke#value"]),
+        ('x = "f4ke#value"; source.setPassword(x);', ["f4ke#value"]),
+        ("postgres://app:f4ke-value@db.invalid:5432/main", ["f4ke-value"]),
+        ('x = "f4ke#value"\nurl = f"redis://:{x}@cache.invalid"', ["f4ke#value"]),
+        ('rows.select("token", "column_1")\ncheck_password("prompt-1")\nsettings_key("theme-1")', []),
+        ("postgres://user:password@db.invalid and https://host.invalid:8080/@someone1", []),
+    ],
+)
+def test_values_over_several_lines_and_in_calls_and_urls(text, expected):
+    assert added_in(text) == expected
+
+
+def test_broken_and_endlessly_nested_syntax_is_passed_over():
+    pieces = [*"()=:+,|\n\"'", '"""', "pwd", " ", "get", "setKey", '"a1"', "||", " or ", "://", "@"]
+    secret_spans(pa.array(jumbles(pieces, 20_000, 10)), 0.5)
+    assert added_in(" key: |\n" * 20_000) == added_in("key = (" * 20_000) == added_in("key://a:" * 20_000) == []
+
+
 def test_values_that_double_with_every_line_do_not_blow_up():
     assert added_in('v = "f4ke"\n' + "v = v + v\n" * 20_000 + "pwd = v") == ["f4ke"]
 
