@@ -42,6 +42,10 @@ class LinkRule:
         """Whether sets with ``common`` shared shingles are similar enough, in whole numbers."""
         return common * self.similarity.denominator >= (one_size + other_size - common) * self.similarity.numerator
 
+    def longest_partner(self, common: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The greatest other size with which ``reached`` can hold."""
+        return common * self.similarity.denominator / self.similarity.numerator + (common - size)
+
 
 class ShingleSets:
     """Sets of shingle hashes, each sorted, as one ragged list."""
@@ -131,20 +135,21 @@ def linked_pairwise(
 def join_tile(tile: pa.Table, rule: LinkRule) -> pa.Table:
     """Links that connect all that the links between a tile's probes and targets connect: fewer than it has rows.
 
-    Rows that are connected already, through their leader or through links found here, are not compared.
+    Rows that are connected already, through their leader or through links found here, are not compared. Nor are
+    rows of which one has too few shareable shingles for their lengths.
     """
     columns = {name: tile[name].combine_chunks() for name in tile.column_names}
     is_probe, is_target, follows = (
         columns[name].to_numpy(zero_copy_only=False) for name in ("is_probe", "is_target", "follows")
     )
-    sets = ShingleSets(*unpack_hashes(columns["shingles"]))
+    sets, shareable = ShingleSets(*unpack_hashes(columns["shingles"])), columns["shareable"].to_numpy()
     postings = Postings(_matrix(columns["signature"], rule))
     group = np.where(follows, -1, np.arange(len(tile)))
     links = []
     for probe in np.flatnonzero(is_probe):
         is_target[probe] = False
-        size = sets.sizes[probe]
-        eligible = is_target & (group != group[probe]) & rule.reached(np.minimum(sets.sizes, size), sets.sizes, size)
+        size, most = sets.sizes[probe], np.minimum(shareable, shareable[probe])
+        eligible = is_target & (group != group[probe]) & rule.reached(most, sets.sizes, size)
         if not eligible.any():
             continue
         # The likeliest partner goes first, since a link with it often makes the others needless.

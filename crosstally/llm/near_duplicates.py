@@ -4,15 +4,16 @@
 2. Each node is posted under every pair of coordinate and value in its signature. Two nodes with enough collisions
    must meet in their prefixes, the few postings of each that are rarest in the corpus, so only those are kept.
 3. Each posting list is led by its most typical node, and the lists with one leader form a neighbourhood. Every
-   member is compared with its leader. This settles a group of near copies, however large, in linear work.
-4. The members that are not linked with the leader are joined with the rest of their neighbourhood, in tiles of
+   member is compared with its leader, and in a crowd also with a few blocks of those that follow the leader. This
+   settles a group of near copies, however large, in linear work.
+4. The members that are still not connected are joined with the rest of their neighbourhood, in tiles of
    bounded size. Collisions are counted by prefix and skip merging, and pairs above the match threshold are
    confirmed on their full sets. A tile gives only the links that connect something new.
 5. The classes are the connected components of all links.
 
-Shingles that only one node has bound its similarity with any other. This keeps most of a family such as pages
-from one template, alike but not linked, out of step 4. No list is capped, so what remains for that step costs the
-square of its size, in tiles that spread over the cluster.
+Shingles that only one node has bound how long a partner of it can be. This keeps most of a family such as pages
+from one template or heavily edited copies, alike but not linked, out of step 4. No list is capped, so what remains
+for that step costs the square of its size, in tiles that spread over the cluster.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.llm.blocks import block_udf, lists, map_blocks, pack_hashes, unpack_hashes
@@ -34,6 +35,12 @@ HELD_SHINGLES = "doc_id long, number long, shingle long"
 NODE = "struct<doc_id: long, number: long>"
 NODE_OVERHEAD_BYTES = 4096
 
+# The bits of a member's kind within a neighbourhood.
+SHORT, WEAK, FOLLOWS = 1, 2, 4
+KINDS = range(8)
+# How many blocks of a crowd's followers are tried first. This changes the cost and never the result.
+TRIAL_BLOCKS = 4
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -65,6 +72,7 @@ def near_duplicate_classes(
         nodes = _distinct_sets(sketches.where(linkable), steps)
         candidates = steps.store(_with_shingles(_prefixes(nodes, rule, steps), texts, shingle_words), "candidates")
         members = _compared_with_leaders(candidates, rule, steps)
+        members = _with_indirect_followers(members, candidates, rule, block_bytes, steps)
         links = members.where("follows").select("node", F.col("leader").alias("partner"))
         roots = connected_components(links.union(_tile_links(members, candidates, rule, block_bytes, steps)), steps)
         smallest = F.coalesce("root.doc_id", "node.doc_id").alias("smallest")
@@ -146,8 +154,8 @@ def _private_shingles(candidates: DataFrame) -> DataFrame:
 def _compared_with_leaders(candidates: DataFrame, rule: LinkRule, steps: Steps) -> DataFrame:
     """Each ``node`` with each of its leaders, and whether it ``follows`` that ``leader``: is linked with it.
 
-    A node with too many private shingles for any link is left out. One ``is_weak`` if it has too many for a link
-    with a node like itself, and then no two weak nodes can be linked.
+    ``shareable`` counts its shingles that are not private. A node with too few for any link is left out. One
+    ``is_weak`` if it could be linked only with a shorter node, so no two weak nodes can be linked.
     """
     posted = candidates.select("node", "typicality", F.explode("prefix").alias("posting"))
     led = posted.groupBy("posting").agg(F.max(F.struct("typicality", "node"))["node"].alias("leader"))
@@ -164,35 +172,94 @@ def _compared_with_leaders(candidates: DataFrame, rule: LinkRule, steps: Steps)
         "leader",
         "n_shingles",
         linked("shingles", "signature", "leader_shingles", "leader_signature").alias("follows"),
+        most.alias("shareable"),
         (~rule.reached(most, size, size)).alias("is_weak"),
     )
     return steps.store(compared, "members")
 
 
+def _with_indirect_followers(
+    members: DataFrame, candidates: DataFrame, rule: LinkRule, block_bytes: int, steps: Steps
+) -> DataFrame:
+    """Let those members of a crowd follow, too, that are linked with one in its first blocks of followers.
+
+    In a crowd, a member with any partner mostly has many. Once one is found, it need not meet the other followers.
+    """
+    follows, is_tried = F.col("follows"), F.expr("NOT (follows OR is_weak)")
+    sizes = members.groupBy("leader").agg(
+        _blocks(follows, block_bytes).alias("following"), _blocks(is_tried, block_bytes).alias("tried")
+    )
+    crowds = sizes.where(f"following > {2 * TRIAL_BLOCKS} AND tried > 0")
+    if crowds.isEmpty():
+        return members
+    place = F.expr("pmod(hash(node), IF(follows, following, tried))")
+    placed = members.join(steps.store(crowds, "crowds"), "leader").withColumn("place", place)
+    chosen = placed.where(is_tried | (follows & (F.col("place") < TRIAL_BLOCKS))).join(candidates, "node")
+    tiles = chosen.withColumn("other", F.expr(f"explode(sequence(0, IF(follows, tried, {TRIAL_BLOCKS}) - 1))"))
+    links = _joined_tiles(tiles, "IF(follows, array(other, place), array(place, other))", "true", "follows", rule)
+    reached = links.selectExpr("node", "partner AS leader", "true AS is_reached").distinct()
+    promoted = members.join(reached, ["node", "leader"], "left")
+    return steps.store(promoted.withColumn("follows", F.coalesce("is_reached", follows)).drop("is_reached"), "members")
+
+
+def _with_kinds(members: DataFrame, rule: LinkRule, steps: Steps) -> DataFrame:
+    """The members of the neighbourhoods in which some do not follow, each with its ``kind``.
+
+    A *stray* is weak and does not follow. A member is *short* if it is not weak and a stray's partner could be so long.
+    """
+    is_weak, follows, size = F.col("is_weak"), F.col("follows"), F.col("n_shingles")
+    reach = F.max(F.when(is_weak & ~follows, rule.longest_partner(F.col("shareable"), size))).alias("stray_reach")
+    is_open = F.expr("count(*) > 1 AND NOT every(follows) AS is_open")
+    opened = steps.store(members.groupBy("leader").agg(reach, is_open).where("is_open"), "open-neighbourhoods")
+    is_short = ~is_weak & (size <= F.zeroifnull("stray_reach"))
+    kind = is_short.cast("int") * SHORT + is_weak.cast("int") * WEAK + follows.cast("int") * FOLLOWS
+    return steps.store(members.join(opened, "leader").select(*members.columns, kind.alias("kind")), "kinds")
+
+
+def _must_meet(one: int, other: int) -> bool:
+    """Whether members of two kinds may have a link that connects something new."""
+    if WEAK in (one, other):
+        return bool((one | other) & SHORT)
+    return not one & other & (WEAK | FOLLOWS)
+
+
 def _tile_links(members: DataFrame, candidates: DataFrame, rule: LinkRule, block_bytes: int, steps: Steps) -> DataFrame:
     """The links that the comparison with the leaders has left open.
 
-    A neighbourhood's members are dealt into blocks by ``kind``, whose two bits say whether they follow and are weak.
-    A tile is two blocks, or one with itself, whose kinds have no bit in common.
+    A neighbourhood's members are dealt into blocks by kind. A tile is two blocks, or one with itself, whose kinds
+    must meet. A neighbourhood that fits into one block is one tile, of the members that must meet any other.
     """
-    sorted_out = members.withColumn("kind", F.expr("int(follows) << 1 | int(is_weak)"))
-    weight = F.col("n_shingles") * 8 + NODE_OVERHEAD_BYTES
-    blocks = [F.ceil(F.sum(F.when(F.col("kind") == kind, weight).otherwise(0)) / block_bytes) for kind in range(4)]
-    is_open = F.expr("count(*) > 1 AND NOT every(follows) AS is_open")
-    layouts = sorted_out.groupBy("leader").agg(F.array(*blocks).alias("blocks"), is_open).where("is_open")
-    placed = sorted_out.join(steps.store(layouts, "layouts"), "leader").selectExpr(
-        "node",
-        "leader",
-        "follows",
+    sorted_out = _with_kinds(members, rule, steps)
+    layouts = sorted_out.groupBy("leader").agg(
+        F.array(*(_blocks(F.col("kind") == kind, block_bytes) for kind in KINDS)).alias("blocks"),
+        (_blocks(F.lit(True), block_bytes) == 1).alias("is_small"),
+    )
+    met = F.lit([[other for other in KINDS if _must_meet(kind, other)] for kind in KINDS])[F.col("kind")]
+    placed = sorted_out.join(steps.store(layouts, "layouts"), "leader").withColumn("met", met).selectExpr(
+        *("node", "leader", "follows", "shareable", "is_small"),
         "array(kind, pmod(hash(node), blocks[kind])) AS block",
-        """flatten(transform(blocks, (count, other) -> IF(
-               count > 0 AND other & kind = 0, transform(sequence(0, count - 1), place -> array(other, place)), array())
-           )) AS others""",
+        "filter(transform(met, other -> struct(other AS kind, blocks[other] AS count)), it -> it.count > 0) AS met",
     )
-    tiles = placed.join(candidates, "node").withColumn("other", F.explode("others")).selectExpr(
-        "struct(leader.number, least(block, other) AS probes, greatest(block, other) AS targets) AS tile",
-        "block <= other AS is_probe",
-        "block >= other AS is_target",
-        *("node", "follows", "signature", "shingles"),
+    others = "flatten(transform(met, it -> transform(sequence(0, it.count - 1), place -> array(it.kind, place))))"
+    needed = placed.where("size(met) > 0").join(candidates, "node")
+    tiles = needed.withColumn("other", F.expr(f"explode(IF(is_small, array(block), {others}))"))
+    tile = "IF(is_small, NULL, sort_array(array(block, other)))"
+    return _joined_tiles(tiles, tile, "block <= other", "block >= other", rule)
+
+
+def _blocks(is_counted: Column, block_bytes: int) -> Column:
+    """How many blocks the members of a group fill for which ``is_counted`` holds."""
+    weight = F.col("n_shingles") * 8 + NODE_OVERHEAD_BYTES
+    return F.ceil(F.sum(F.when(is_counted, weight).otherwise(0)) / block_bytes)
+
+
+def _joined_tiles(rows: DataFrame, tile: str, is_probe: str, is_target: str, rule: LinkRule) -> DataFrame:
+    """The links within each ``tile`` of each neighbourhood. A follower never probes, and stands for its leader."""
+    tiles = rows.selectExpr(
+        f"struct(leader.number, {tile} AS blocks) AS tile",
+        f"{is_probe} AND NOT follows AS is_probe",
+        f"{is_target} AS is_target",
+        "IF(follows, leader, node) AS node",
+        *("follows", "shareable", "signature", "shingles"),
     )
     return tiles.groupBy("tile").applyInArrow(lambda tile: join_tile(tile, rule), f"node {NODE}, partner {NODE}")

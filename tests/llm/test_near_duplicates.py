@@ -51,6 +51,50 @@ def test_a_large_family_from_one_template_needs_no_tile(spark, monkeypatch, own_
     assert near_duplicate_classes(table(spark, rows)).where("kept").count() == classes
 
 
+def test_copies_that_are_edited_too_much_for_any_link_need_no_tile(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "join_tile", lambda *_: 1 / 0)
+    base = fresh_words(100, -1)
+    edits = [(number, 14 if number % 3 == 0 else 1) for number in range(3000)]
+    rows = [(number, " ".join(base[:-own] + fresh_words(own, number))) for number, own in edits]
+    assert near_duplicate_classes(table(spark, rows)).where("kept").count() == 1001
+
+
+@pytest.mark.parametrize("block_bytes", [2 << 20, 50_000])
+def test_a_heavily_edited_copy_still_finds_a_shorter_partner(spark, block_bytes):
+    draw, base = random.Random(5), fresh_words(100, -1)
+    cuts = [(draw.choice([0, 0, 0, 4, 9]), draw.randrange(16)) for _ in range(300)]
+    texts = [base[head : 100 - tail] + fresh_words(head + tail, number) for number, (head, tail) in enumerate(cuts)]
+    rows = list(enumerate(map(" ".join, [*texts, base[:-14], base[9:-8], base[4:-9]])))
+    expected = brute_force.classes(rows, 5, 80)
+    assert 1 < len(set(expected.values())) < len(set(brute_force.classes(rows[:300], 5, 80).values())) - 20
+    found = near_duplicate_classes(table(spark, rows), block_bytes=block_bytes).collect()
+    assert {row.doc_id: row.component_id for row in found} == expected
+
+
+def test_a_crowd_that_is_connected_through_followers_is_settled_by_a_few_blocks(spark, monkeypatch):
+    tile_links, left_open = near_duplicates._tile_links, []
+
+    def counted(members, *rest):
+        left_open.append(members.where("NOT follows").groupBy("leader").count().agg({"count": "max"}).first()[0] or 0)
+        return tile_links(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_tile_links", counted)
+    base = fresh_words(100, -1)
+    texts = [base + fresh_words(1, number) for number in range(500)]
+    texts += [base[:88] + fresh_words(1, number) for number in range(500, 800)]
+    texts += [base[:76] + fresh_words(1, number) for number in range(800, 900)]
+    rows = list(enumerate(map(" ".join, texts)))
+    assert near_duplicate_classes(table(spark, rows), block_bytes=200_000).where("kept").count() == 1
+    assert left_open[0] < 30
+
+
+@pytest.mark.parametrize("similarity", [0.7, 0.8, 0.85, 1.0])
+def test_the_longest_partner_is_exactly_where_the_threshold_ends(similarity):
+    rule = LinkRule.of(similarity, 128, 1e-6)
+    common, size, other = np.indices((120, 120, 120)) + 1
+    assert np.array_equal(rule.reached(common, size, other), other <= rule.longest_partner(common, size))
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words, long = fresh_words(22, 1), fresh_words(100_000, 2)
     cases = [
