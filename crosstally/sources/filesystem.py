@@ -25,6 +25,10 @@ class Folder:
     def _system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, for readers that do not know Spark's default file system."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
