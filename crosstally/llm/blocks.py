@@ -40,7 +40,11 @@ def block_udf(
 
 
 def map_blocks(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping[str, Any]], result: str, sized_by: str = "text"
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Mapping[str, Any]],
+    result: str,
+    sized_by: str = "text",
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Turn each block of rows into any number of new rows, which ``function`` gives as arrays by column name."""
     result_type = DataType.fromDDL(result)
@@ -48,13 +52,16 @@ def map_blocks(
 
     def in_blocks(batches):
         for batch in batches:
-            for block in _blocks(batch[sized_by], BLOCK_BYTES):
-                columns = function(batch[block])
-                yield pa.record_batch([_typed(columns[field.name], field.type) for field in schema], schema=schema)
+            for block in _blocks(batch[sized_by], block_bytes):
+                yield record_batch(function(batch[block]), schema)
 
     return rows.mapInArrow(in_blocks, result_type)
 
 
+def record_batch(columns: Mapping[str, Any], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([_typed(columns[field.name], field.type) for field in schema], schema=schema)
+
+
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     """Send a model of bounded size to each executor once, together with the code of its classes."""
 
@@ -73,6 +80,11 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def strings_of(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A ragged list of UTF-8 bytes as texts."""
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+
+
 def pack_hashes(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A ragged list of 64-bit hashes as binary values, which Spark moves faster than arrays."""
     buffers = [None, pa.py_buffer(bounds * 8), pa.py_buffer(hashes)]

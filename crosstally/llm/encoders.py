@@ -30,12 +30,17 @@ class Tokens(NamedTuple):
     bounds: np.ndarray
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a ``.tiktoken`` file, with their ids."""
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
 class RankEncoder:
     """For a ``.tiktoken`` file. The id after its last rank is left free for an end of text, and markers follow."""
 
     def __init__(self, path: str, markers: Sequence[str]) -> None:
-        lines = map(bytes.split, Path(path).read_bytes().splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        ranks = read_ranks(path)
         special = {marker: number for number, marker in enumerate(markers, max(ranks.values()) + 2)}
         self.encoding = tiktoken.Encoding(Path(path).stem, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         # Per token: how many characters begin in it, and whether it begins in the middle of one.

@@ -5,14 +5,17 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.llm import pii_labelers, secret_scan
+from crosstally.llm.alignment import LinkStatistics, align_tokens
 from crosstally.llm.decontamination import find_contamination
 from crosstally.llm.language import fit_language_model, identify_languages
 from crosstally.llm.mixing import Mix
 from crosstally.llm.near_duplicates import near_duplicate_classes
+from crosstally.llm.ngram_model import fit_ngram_model, score_texts
+from crosstally.llm.periodic_runs import find_periodic_runs
 from crosstally.llm.pii import find_pii
 from crosstally.llm.repeats import remove_repeats
 from crosstally.llm.spans import Shape, span_listing
@@ -39,9 +42,8 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to runs of 50 that an earlier one holds, and a digest of the words left."""
-    single_spaced = F.trim(F.regexp_replace("kept_text", r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
     cut = remove_repeats(documents(spark, data_dir), min_words=50)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", _words_sha256("kept_text").alias("kept_sha256"))
 
 
 REPEATED_PASSAGES_SQL = r"""
@@ -141,12 +143,55 @@ FROM reached GROUP BY doc_id
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the quarter of them that is ``held_out``."""
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
-    docs = documents(spark, data_dir).withColumn("held_out", fold.eqNullSafe(2))
+    docs = documents(spark, data_dir).withColumn("held_out", _fold(4).eqNullSafe(2))
     model = fit_language_model(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a trigram model that has not seen the tenth of them that is ``held_out``."""
+    docs, held_out = documents(spark, data_dir), _fold(10).eqNullSafe(0)
+    model = fit_ngram_model(docs.where(~held_out), order=3)
+    train_tokens = F.lit(model.parameters.train_tokens).cast("long").alias("train_tokens")
+    scores = score_texts(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer line up on each document, and how usual its links are."""
+    sizes = ["n_a", "n_b", "n_groups", "n_links"]
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = align_tokens(documents(spark, data_dir), *files, outputs=[*sizes, "groups", "id_pairs"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    rated = LinkStatistics(aligned.select("doc_id", *sizes, digest, "id_pairs")).documents()
+    return rated.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest one (the first on a tie), and digests of all and of what is left."""
+    found = find_periodic_runs(docs, min_repeats=4, min_words=6)
+    longest = F.expr("get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)")
+    listed = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period AS exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        _words_sha256("collapsed_text").alias("collapsed_sha256"),
+    )
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def _words_sha256(text: str) -> Column:
+    """The digest of a text's words, joined by single spaces. A null text has none."""
+    single_spaced = F.trim(F.regexp_replace(text, r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
+    return F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
+
+
 def _span_report(docs: DataFrame, spans: str, shapes: Sequence[Shape]) -> DataFrame:
     base = F.filter(spans, lambda span: span.is_base)
     counts = {f"n_{shape.kind}": F.size(base) - F.size(F.array_remove(base["kind"], shape.kind)) for shape in shapes}

@@ -16,6 +16,9 @@ STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+# For steps whose rows hold long packed arrays. These shrink well, and few of them fit in a batch.
+PACKED_ROWS = {"spark.sql.parquet.compression.codec": "zstd", "spark.sql.parquet.columnarReaderBatchSize": "256"}
+
 # What identifies a document, so that rows which share an id but not a text stay apart.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
@@ -44,21 +47,21 @@ def with_fields(docs: DataFrame, result: Column, names: Sequence[str]) -> DataFr
     return docs.withColumns({name: result[name] for name in names})
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
+def store(rows: DataFrame, purpose: str, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Write a step's result to shared scratch space, and free the shuffle files that led to it.
 
     Besides cutting the lineage, this is what lets Spark split a hot join key: adaptive execution does so only
     where both sides are shuffled for the join itself, which a freshly aggregated side is not.
     """
-    with _step_settings(rows.sparkSession):
+    with _step_settings(rows.sparkSession, settings):
         return materialize(rows, purpose)
 
 
 class Steps(ExitStack):
     """Tables that are needed only on the way to a result. They are removed at the end of the ``with`` block."""
 
-    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
-        with _step_settings(rows.sparkSession):
+    def store(self, rows: DataFrame, purpose: str, settings: Mapping[str, str] | None = None) -> DataFrame:
+        with _step_settings(rows.sparkSession, settings):
             return self.enter_context(staged(rows, purpose))
 
 
@@ -82,9 +85,10 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], totals: Mappi
 
 
 @contextmanager
-def _step_settings(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
-    for name, value in STEP_SETTINGS.items():
+def _step_settings(spark: SparkSession, more: Mapping[str, str] | None) -> Iterator[None]:
+    settings = {**STEP_SETTINGS, **(more or {})}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from crosstally.llm.arrays import bounds_of, ranges, span_hashes
-from crosstally.llm.blocks import flat_bytes
+from crosstally.llm.blocks import flat_bytes, strings_of
 
 SPACE = ord(" ")
 WHITE_SPACE = string.whitespace.encode()
@@ -41,6 +41,11 @@ class Words:
     def hashes(self) -> np.ndarray:
         return span_hashes(self.data, self.starts, self.ends)
 
+    def codes(self) -> np.ndarray:
+        """A number below that of all words for each word, equal exactly where the words are."""
+        spelled = strings_of(self.data[self.data != SPACE], bounds_of(self.ends - self.starts))
+        return spelled.dictionary_encode().indices.to_numpy()
+
     def window_starts(self, width: int) -> np.ndarray:
         """The words from which ``width`` consecutive words lie within one text."""
         return ranges(self.bounds[:-1], np.maximum(self.counts - width + 1, 0))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
 import string
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -125,3 +127,58 @@ def pattern_spans(text: str | None, patterns: list[tuple]) -> list[tuple[str, in
         if check(match)
     ]
     return sorted(found, key=lambda span: span[1])
+
+
+def periodic_runs(sequence: list, min_repeats: int = 4, min_length: int = 6) -> list[tuple[int, int, int]]:
+    found = {}
+    for period in range(1, len(sequence) // min_repeats + 1):
+        matches = bytes(one == other for one, other in zip(sequence, sequence[period:]))
+        for stretch in re.finditer(rb"\x01+", matches):
+            length = len(stretch[0]) + period
+            if length >= max(min_repeats * period, min_length):
+                found.setdefault((stretch.start(), length), period)
+    return sorted(((*span, period) for span, period in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(sequence: list, runs: list[tuple[int, int, int]]) -> list:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(sequence) if place not in dropped]
+
+
+class NgramModel:
+    """Interpolated absolute discounting over dicts. ``None`` ends a text and is the context of its first word."""
+
+    def __init__(self, texts: list[str | None], order: int) -> None:
+        self.order, self.unigrams, self.counts = order, Counter(), Counter()
+        for text in texts:
+            self.unigrams.update(self.tokens(text))
+            for width in range(2, order + 1):
+                self.counts.update(windows([None, *self.tokens(text)], width))
+        self.total, self.totals, self.followers = self.unigrams.total(), Counter(), Counter()
+        for ngram, count in self.counts.items():
+            self.totals[ngram[:-1]] += count
+            self.followers[ngram[:-1]] += 1
+        self.seen = Counter((len(ngram), count) for ngram, count in self.counts.items())
+
+    @staticmethod
+    def tokens(text: str | None) -> list[str | None]:
+        return [*words((text or "").translate(FOLD)), None]
+
+    def chance(self, ngram: tuple) -> float:
+        if len(ngram) == 1:
+            return (self.unigrams[ngram[0]] + 0.1) / (self.total + 0.1 * (len(self.unigrams) + 1))
+        context, shorter = ngram[:-1], self.chance(ngram[1:])
+        if not self.totals[context]:
+            return shorter
+        once, twice = self.seen[len(ngram), 1] + 1, self.seen[len(ngram), 2] + 1
+        discount = once / (once + 2 * twice)
+        kept = max(self.counts[ngram] - discount, 0)
+        return (kept + discount * self.followers[context] * shorter) / self.totals[context]
+
+    def figures(self, text: str | None) -> tuple[int, int, float, float]:
+        own = self.tokens(text)
+        marked = [None, *own]
+        ngrams = [tuple(marked[max(end - self.order, 0) : end]) for end in range(2, len(marked) + 1)]
+        base_score = sum(math.log10(self.chance((token,))) for token in own)
+        score = sum(math.log10(self.chance(ngram)) for ngram in ngrams)
+        return len(own), sum(token in self.unigrams for token in own), base_score, score
