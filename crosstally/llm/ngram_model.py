@@ -24,12 +24,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.llm.arrays import bounds_of, reduce_each
-from crosstally.llm.blocks import lists, map_blocks
+from crosstally.llm.blocks import map_blocks
 from crosstally.llm.elias_fano import EliasFano, PackedNumbers
 from crosstally.llm.shards import Block, Columns, Shards, pack, unpack, with_answers
 from crosstally.llm.tables import PACKED_ROWS, Steps, store, text_column
@@ -38,15 +39,16 @@ from crosstally.llm.words import LOWER_CASED, Words
 from crosstally.session import scratch_folder
 from crosstally.sources.filesystem import Folder
 
-TEXT_BYTES = 1 << 23
-END_HASH = 0
+TEXT_BYTES, SHARD_KEYS = 1 << 23, 1 << 20
+HASH_BITS, END_HASH = 62, 0
 # The id of an unknown word, and of the places in a window that lie beyond the end of its text.
 NO_WORD = 0
 ADDED_COUNT = 0.1
 # Shares and rests are quantised in equal steps of their logarithm, down to ten to the minus this.
 DECADES = 16
 
-_BLOCK = "lengths binary, words binary, codes binary"
+_DESCRIPTION = "model.arrow"
+_BLOCK = "is_learned boolean, lengths binary, words binary, codes binary"
 
 
 class Parameters(NamedTuple):
@@ -78,7 +80,7 @@ class NgramModel(NamedTuple):
 
 
 def fit_ngram_model(
-    docs: DataFrame, path: str | None = None, order: int = 3, bits: int = 10, shard_keys: int = 1 << 20
+    docs: DataFrame, path: str | None = None, order: int = 3, bits: int = 10, shard_keys: int = SHARD_KEYS
 ) -> NgramModel:
     """Count all n-grams of up to ``order`` tokens in the whole texts of ``docs``, and store the model in a new folder.
 
@@ -89,43 +91,17 @@ def fit_ngram_model(
     A null text counts as an empty one, which is just an end mark, and repeated rows count each time. A model of no
     rows knows no token. Words are told apart by 62-bit hashes.
     """
-    if order < 2 or not 4 <= bits <= 20:
-        raise ValueError("the order is at least 2, and bits are from 4 to 20")
-    spark = docs.sparkSession
-    folder = Folder(spark, path or f"{scratch_folder(spark, 'ngrams')}/model")
-    if folder.exists():
-        raise FileExistsError(folder.path)
-    folder.create()
-    parameters = Parameters(folder.uri(), order, bits)
+    parameters = _new_model(docs.sparkSession, path, order, bits)
     with Steps() as steps:
-        with Steps() as first_steps:
-            hashed = first_steps.store(_hashed_blocks(docs.selectExpr("0 AS doc_id", "text")), "words", PACKED_ROWS)
-            entries, tokens = hashed.agg(*(F.zeroifnull(F.sum(name)) for name in ("entries", "tokens"))).first()
-            words = Shards.balanced(hashed.select("block", "words"), _word_hashes, 1, entries, shard_keys)
-            build = partial(_build_vocabulary, parameters, words.count)
-            sizes = words.add_up(hashed.select("words"), _word_counts, build, "size long")
-            size = first_steps.store(sizes, "vocabulary", PACKED_ROWS).agg(F.sum("size")).first()[0]
-            parameters = parameters._replace(train_tokens=tokens, vocabulary_size=size)
-            blocks = _numbered_blocks(hashed, words, parameters, steps).drop("doc_ids")
-
-        ngrams = Shards.balanced(blocks, lambda block: Tokens(block).windows(order), order, tokens, shard_keys)
-        build = partial(_build_trie, parameters, ngrams.shared_cuts)
-        built = ngrams.add_up(blocks, partial(_ngram_counts, order), build, _NODES)
-        discounts, edges = _completed(steps.store(built, "trie-nodes", PACKED_ROWS), order)
-        parameters = parameters._replace(discounts=discounts)
-        ngrams.each(edges, partial(_smooth, parameters), "shard int").write.format("noop").mode("append").save()
-    write_arrays(parameters.file("cuts", 0), {"words": words.cuts.ravel(), "ngrams": ngrams.cuts.ravel()})
-    folder.write_note("model.json", json.dumps(parameters._asdict()))
-    return NgramModel(parameters, words, ngrams)
+        return _fit(docs.selectExpr("0 AS doc_id", "text"), F.lit(True), parameters, shard_keys, steps)[0]
 
 
 def load_ngram_model(spark: SparkSession, path: str) -> NgramModel:
-    folder = Folder(spark, path)
-    if not (note := folder.read_note("model.json")):
-        raise FileNotFoundError(f"{path} holds no finished model")
-    parameters = Parameters(**json.loads(note) | {"location": folder.uri()})
-    cuts = map_arrays(parameters.file("cuts", 0))
-    words, ngrams = cuts["words"].reshape(1, -1), cuts["ngrams"].reshape(parameters.order, -1)
+    """Open a stored model. Its description is written last, so one that was never finished is not found."""
+    location = Folder(spark, path).uri()
+    stored = map_arrays(f"{location}/{_DESCRIPTION}")
+    parameters = Parameters(**json.loads(stored["parameters"].tobytes()) | {"location": location})
+    words, ngrams = stored["words"].reshape(1, -1), stored["ngrams"].reshape(parameters.order, -1)
     return NgramModel(parameters, Shards(spark, words), Shards(spark, ngrams))
 
 
@@ -137,19 +113,26 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     A null or empty text is one end mark, and a text of any length is read whole. Every row gives one row, also with
     a null or repeated id, and an empty table none. Other columns are ignored. A model of no rows scores 0.
     """
-    parameters = model.parameters
     with Steps() as steps:
         with Steps() as first_steps:
-            hashed = first_steps.store(_hashed_blocks(docs), "words", PACKED_ROWS)
-            blocks = _numbered_blocks(hashed, model.words, parameters, steps)
-        asked = model.ngrams.ask(
-            blocks.drop("doc_ids"),
-            lambda block: Tokens(block).distinct_windows(parameters.order)[0],
-            partial(_look_up_ngrams, parameters),
-        )
-        answers = steps.store(asked, "ngram-answers", PACKED_ROWS)
-        result = f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, n_known long, base_score double, score double"
-        return store(with_answers(blocks, answers, partial(_score, parameters), result), "scores", PACKED_ROWS)
+            hashed = first_steps.store(_hashed_blocks(docs, F.lit(False)), "words", PACKED_ROWS)
+            blocks = _numbered_blocks(hashed, model.words, model.parameters, steps)
+        return _scores(blocks, model, steps)
+
+
+def fit_and_score(
+    docs: DataFrame,
+    learn_from: Column,
+    path: str | None = None,
+    order: int = 3,
+    bits: int = 10,
+    shard_keys: int = SHARD_KEYS,
+) -> tuple[NgramModel, DataFrame]:
+    """``fit_ngram_model`` on the rows where ``learn_from`` is true and ``score_texts`` on all, reading texts once."""
+    parameters = _new_model(docs.sparkSession, path, order, bits)
+    with Steps() as steps:
+        model, blocks = _fit(docs, learn_from, parameters, shard_keys, steps)
+        return model, _scores(blocks, model, steps)
 
 
 class Tokens:
@@ -176,24 +159,82 @@ class Tokens:
         return windows
 
 
-def _hashed_blocks(docs: DataFrame) -> DataFrame:
+def _new_model(spark: SparkSession, path: str | None, order: int, bits: int) -> Parameters:
+    if order < 2 or not 4 <= bits <= 20:
+        raise ValueError("the order is at least 2, and bits are from 4 to 20")
+    folder = Folder(spark, path or f"{scratch_folder(spark, 'ngrams')}/model")
+    if folder.exists():
+        raise FileExistsError(folder.path)
+    folder.create()
+    return Parameters(folder.uri(), order, bits)
+
+
+def _fit(
+    docs: DataFrame, learn_from: Column, parameters: Parameters, shard_keys: int, steps: Steps
+) -> tuple[NgramModel, DataFrame]:
+    """The model, and the numbered blocks of all rows, which last as long as ``steps``."""
+    with Steps() as first_steps:
+        hashed = first_steps.store(_hashed_blocks(docs, learn_from), "words", PACKED_ROWS)
+        learned = hashed.where("is_learned")
+        entries, tokens = learned.agg(*(F.zeroifnull(F.sum(name)) for name in ("entries", "tokens"))).first()
+        words = Shards.even(docs.sparkSession, 1 << HASH_BITS, entries, shard_keys)
+        build = partial(_build_vocabulary, parameters, words.count)
+        sizes = words.add_up(learned.select("words"), _word_counts, build, "size long")
+        size = first_steps.store(sizes.agg(F.sum("size").alias("size")), "vocabulary", PACKED_ROWS).first()[0]
+        parameters = parameters._replace(train_tokens=tokens, vocabulary_size=size)
+        blocks = _numbered_blocks(hashed, words, parameters, steps)
+
+    learned, order = blocks.where("is_learned").drop("doc_ids"), parameters.order
+    ngrams = Shards.balanced(learned, lambda block: Tokens(block).windows(order), order, tokens, shard_keys)
+    build = partial(_build_trie, parameters, ngrams.shared_cuts)
+    built = ngrams.add_up(learned, partial(_ngram_counts, order), build, _NODES)
+    discounts, nodes = _completed(steps.store(built, "trie-nodes", PACKED_ROWS), order)
+    parameters = parameters._replace(discounts=discounts)
+    ngrams.each(nodes, partial(_smooth, parameters), "shard int").write.format("noop").mode("append").save()
+    cuts = {"words": words.cuts.ravel(), "ngrams": ngrams.cuts.ravel()}
+    described = np.frombuffer(json.dumps(parameters._asdict()).encode(), np.uint8)
+    write_arrays(f"{parameters.location}/{_DESCRIPTION}", {"parameters": described, **cuts})
+    return NgramModel(parameters, words, ngrams), blocks
+
+
+def _scores(blocks: DataFrame, model: NgramModel, steps: Steps) -> DataFrame:
+    parameters = model.parameters
+    asked = model.ngrams.ask(
+        blocks.drop("doc_ids"),
+        lambda block: Tokens(block).distinct_windows(parameters.order)[0],
+        partial(_look_up_ngrams, parameters),
+    )
+    answers = steps.store(asked, "ngram-answers", PACKED_ROWS)
+    id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
+    result = f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"
+    return store(with_answers(blocks, answers, partial(_score, parameters), result), "scores", PACKED_ROWS)
+
+
+def _hashed_blocks(docs: DataFrame, learn_from: Column) -> DataFrame:
     """A row per block of texts: its distinct ``words`` as hashes with counts, and its tokens as ``codes`` into them."""
 
     def hashed(texts: pa.RecordBatch) -> Columns:
         words = Words(texts["text"], LOWER_CASED)
-        hashes = np.maximum(words.hashes() >> 2, END_HASH + 1).view(np.int64)
+        hashes = np.maximum(words.hashes() >> 64 - HASH_BITS, END_HASH + 1).view(np.int64)
         distinct, codes = np.unique(np.insert(hashes, words.bounds[1:], END_HASH), return_inverse=True)
         return {
-            "doc_ids": lists(texts["doc_id"], np.array([0, len(texts)])),
-            "lengths": [pack(words.counts + 1)],
-            "words": [pack(np.stack([distinct, np.bincount(codes)]))],
-            "codes": [pack(codes)],
-            "entries": [len(distinct)],
-            "tokens": [len(codes)],
+            "doc_ids": texts["doc_id"].to_pylist(),
+            "is_learned": texts["is_learned"][0].as_py(),
+            "lengths": pack(words.counts + 1),
+            "words": pack(np.stack([distinct, np.bincount(codes)])),
+            "codes": pack(codes),
+            "entries": len(distinct),
+            "tokens": len(codes),
         }
 
-    result = f"doc_ids array<{dict(docs.dtypes)['doc_id']}>, {_BLOCK}, entries long, tokens long"
-    blocks = map_blocks(docs.select("doc_id", text_column().alias("text")), hashed, result, block_bytes=TEXT_BYTES)
+    def learned_apart(texts: pa.RecordBatch) -> Columns:
+        parts = texts.filter(texts["is_learned"]), texts.filter(pc.invert(texts["is_learned"]))
+        blocks = [hashed(part) for part in parts if len(part)]
+        return {name: [block[name] for block in blocks] for name in blocks[0]}
+
+    rows = docs.select("doc_id", text_column().alias("text"), learn_from.eqNullSafe(True).alias("is_learned"))
+    result = f"doc_ids array<{dict(rows.dtypes)['doc_id']}>, {_BLOCK}, entries long, tokens long"
+    blocks = map_blocks(rows, learned_apart, result, block_bytes=TEXT_BYTES)
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
@@ -231,7 +272,7 @@ def _numbered_blocks(hashed: DataFrame, words: Shards, parameters: Parameters, s
     def numbered(block: pa.Table, found: np.ndarray) -> Columns:
         entries, codes = distinct_keys(np.column_stack([found, [NO_WORD, 0]]))
         renumbered = codes.take(unpack(block["codes"][0].as_py()))
-        same = {name: block[name].combine_chunks() for name in ("block", "doc_ids", "lengths")}
+        same = {name: block[name].combine_chunks() for name in ("block", "doc_ids", "is_learned", "lengths")}
         return {**same, "words": [pack(entries)], "codes": [pack(renumbered)]}
 
     answers = words.ask(hashed.select("block", "words"), _word_hashes, partial(_look_up_words, parameters))

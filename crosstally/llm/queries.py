@@ -14,7 +14,7 @@ from crosstally.llm.decontamination import find_contamination
 from crosstally.llm.language import fit_language_model, identify_languages
 from crosstally.llm.mixing import Mix
 from crosstally.llm.near_duplicates import near_duplicate_classes
-from crosstally.llm.ngram_model import fit_ngram_model, score_texts
+from crosstally.llm.ngram_model import fit_and_score
 from crosstally.llm.periodic_runs import find_periodic_runs
 from crosstally.llm.pii import find_pii
 from crosstally.llm.repeats import remove_repeats
@@ -150,11 +150,12 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a trigram model that has not seen the tenth of them that is ``held_out``."""
-    docs, held_out = documents(spark, data_dir), _fold(10).eqNullSafe(0)
-    model = fit_ngram_model(docs.where(~held_out), order=3)
-    train_tokens = F.lit(model.parameters.train_tokens).cast("long").alias("train_tokens")
-    scores = score_texts(docs, model).withColumn("held_out", held_out)
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    held_out = _fold(10).eqNullSafe(0)
+    model, scores = fit_and_score(documents(spark, data_dir), learn_from=~held_out, order=3)
+    added = {"held_out": held_out, "train_tokens": F.lit(model.parameters.train_tokens).cast("long")}
+    return scores.withColumns(added).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
 
 
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:

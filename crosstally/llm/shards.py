@@ -23,6 +23,7 @@ from crosstally.llm.arrays import bounds_of, runs
 from crosstally.llm.blocks import broadcast_model, map_blocks, record_batch
 from crosstally.llm.tables import PACKED_ROWS, Steps
 from crosstally.llm.tries import distinct_keys
+from crosstally.operators.keyed import sort_spread
 
 # This bounds the broadcast of the cuts. Beyond it, shards grow instead.
 MAX_SHARDS = 1 << 22
@@ -68,18 +69,23 @@ class Shards:
         self.spark, self.cuts, self.count = spark, cuts, cuts.shape[1] + 1
         self.shared_cuts = broadcast_model(spark, cuts)
 
+    @classmethod
+    def even(cls, spark: SparkSession, limit: int, total: int, size: int) -> Shards:
+        """Shards of about ``size`` of ``total`` hashes, which lie evenly below ``limit``."""
+        count = _shard_count(spark, total, size)
+        return cls(spark, np.arange(1, count)[None] * (limit // count))
+
     @classmethod
     def balanced(
         cls, blocks: DataFrame, keys_of: Callable[[Block], np.ndarray], depth: int, total: int, size: int
     ) -> Shards:
-        """Shards of about ``size`` of the ``total`` keys, and at least as many as there are shuffle partitions.
+        """Shards of about ``size`` of the ``total`` keys in ``blocks``.
 
         The cuts come from a sample, which decides only how even the shards are. They may fall anywhere, also among
         the keys that share a very common prefix.
         """
         spark = blocks.sparkSession
-        wanted = min(max(total // size, _shuffle_partitions(spark)), MAX_SHARDS)
-        step = total // (wanted * SAMPLES_PER_SHARD) + 1
+        step = total // (_shard_count(spark, total, size) * SAMPLES_PER_SHARD) + 1
 
         def draw(block: Block) -> Columns:
             keys = keys_of(block)
@@ -88,7 +94,7 @@ class Shards:
 
         with Steps() as steps:
             sample = steps.store(map_each(blocks, draw, "key array<long>"), "sampled-keys", PACKED_ROWS)
-            cuts = sample.orderBy("key").where(F.monotonically_increasing_id() % SAMPLES_PER_SHARD == 0).toArrow()
+            cuts = sort_spread(sample, "key").where(F.monotonically_increasing_id() % SAMPLES_PER_SHARD == 0).toArrow()
         numbers = cuts["key"].combine_chunks().flatten().to_numpy()
         return cls(spark, distinct_keys(numbers.reshape(-1, depth).T)[0][:, 1:])
 
@@ -182,5 +188,11 @@ def _parcels(numbers: np.ndarray, bounds: np.ndarray) -> Columns:
     return {"shard": shards, "parcel": [pack(numbers[:, bounds[shard] : bounds[shard + 1]]) for shard in shards]}
 
 
+def _shard_count(spark: SparkSession, total: int, size: int) -> int:
+    """Shards are made smaller, but not tiny, where that gives every core one."""
+    cores = min(spark.sparkContext.defaultParallelism, 16 * total // size)
+    return min(max(total // size, cores, 1), MAX_SHARDS)
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -19,7 +19,7 @@ from crosstally.llm.vocabularies import tokenizer_file
 from tests.llm.corpora import jumbles, table, with_clashing
 
 A, B = "byte_bpe_50k.json", "piece_bpe_32k.model"
-PIECES = [*" \t\n\r\0\x1c\x85\xa0 　é日😀ﬁ.1", " ", " ", "'s", "word", "tion", "<|endoftext|>", "<s>", "<0x41>"]
+PIECES = [*"   \t\n\r\0\x1c\x85\xa0\u2029\u3000é日😀ﬁ.1", "'s", "word", "tion", "<|endoftext|>", "<s>", "<0x41>"]
 ODD = [None, "", " ", "  ", "a ", "a▁b", "▁", "word word", "word word", *jumbles(PIECES, 400, 25)]
 
 

@@ -56,8 +56,8 @@ def test_exactly_four_periods_are_found_wherever_the_blocks_fall():
 
 
 def test_odd_rows_and_runs_that_stop_at_the_end_of_their_text(spark):
-    texts = [None, "", " \n", "a a a", "a a a", "a a a a a", "é é é é é É é", "\ta a\na  a a\ra ", "a\xa0a a a a a"]
-    texts += jumbles(["a ", "b\n", "a b ", "a a a "], 300, 40)
+    texts = [None, "", " \n", "a a a", "a a a", "a a a a a", "é é é é é É é", "\ta a\na  a a\ra "]
+    texts += ["a\xa0a a a a a", *jumbles(["a ", "b\n", "a b ", "a a a "], 300, 40)]
     rows = [*enumerate(texts), (None, texts[7]), (7, texts[7])]
     found = find_periodic_runs(with_clashing(table(spark, rows), "runs", "n_words")).collect()
     assert Counter(row[:2] for row in found) == Counter(rows)
