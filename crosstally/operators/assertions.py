@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import any_of
+from crosstally.functions.columns import any_of, named
 from crosstally.operators.filters import Filters, condition
-from crosstally.operators.keyed import join_spread, union_all
+from crosstally.operators.keyed import join_spread
 from crosstally.operators.measures import row_count
 from crosstally.sources.files import Tables
 
@@ -41,71 +42,124 @@ def repeated_values(table: DataFrame, column: str, variants_of: Sequence[str] =
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-null value no parent row has."""
-    known = parent.select(F.col(parent_column).alias("_parent")).distinct()
-    return join_spread(child.where(F.isnotnull(column)), known, F.col(column) == F.col("_parent"), "anti")
+    known = parent.select(named(parent_column).alias("_parent")).distinct()
+    return join_spread(child.where(named(column).isNotNull()), known, named(column) == F.col("_parent"), "anti")
 
 
 def forbidden_rows(table: DataFrame, forbidden: Filters) -> DataFrame:
     return table.where(condition(forbidden))
 
 
+class UnknownColumn(LookupError):
+    """An assertion names a column that its model lacks."""
+
+
 @dataclass(frozen=True)
-class Assertion:
-    """A named rule for a model: a test of single rows (``breaks``) or of whole tables (``violations``)."""
+class Assertion(ABC):
+    """A named rule for ``columns`` of a model. ``suites.run_assertions`` runs a list of them."""
 
     model: str
     test_name: str
-    column_name: str
-    breaks: Callable[[], Column] | None = None
-    violations: Callable[[Tables], DataFrame] | None = None
+    columns: tuple[str, ...]
+
+    # The column, if any, that tells for how many rows of the model each violation stands.
+    rows_each = None
+
+    @abstractmethod
+    def violations(self, models: Tables) -> DataFrame:
+        """A row for each failure."""
+
+    def _table(self, models: Tables) -> DataFrame:
+        table = models[self.model]
+        resolved(table, self.model, self.columns)
+        return table
+
+
+@dataclass(frozen=True)
+class RowRule(Assertion):
+    """Each row for which ``breaks`` holds fails. The condition reads no other columns than the assertion's."""
+
+    breaks: Callable[[], Column]
+
+    def violations(self, models: Tables) -> DataFrame:
+        return self._table(models).where(self.breaks())
+
+
+@dataclass(frozen=True)
+class Key(Assertion):
+    """Each value that several rows have fails once."""
+
+    nulls_repeat: bool
+    rows_each = "_rows"
+
+    def violations(self, models: Tables) -> DataFrame:
+        table = self._table(models)
+        counted = table if self.nulls_repeat else table.where(named(self.columns[0]).isNotNull())
+        return counted.groupBy(*map(named, self.columns)).agg(row_count(table).alias("_rows")).where("_rows > 1")
+
+
+@dataclass(frozen=True)
+class Relationship(Assertion):
+    """Each row whose non-null value the parent lacks fails."""
+
+    parent: str
+    parent_column: str
+
+    def violations(self, models: Tables) -> DataFrame:
+        return orphans(self._table(models), self.columns[0], models[self.parent], self.parent_column)
+
+
+@dataclass(frozen=True)
+class Query(Assertion):
+    """Each row that ``select`` finds in the models fails."""
+
+    select: Callable[[Tables], DataFrame]
+    rows_each: str | None = None
+
+    def violations(self, models: Tables) -> DataFrame:
+        return self.select(models)
 
 
 def not_null(model: str, column: str) -> Assertion:
-    return Assertion(model, "not_null", column, breaks=lambda: F.isnull(column))
+    return RowRule(model, "not_null", (column,), lambda: named(column).isNull())
+
+
+def accepted_values(model: str, column: str, values: Sequence[object]) -> Assertion:
+    """Nulls pass, as they do in a relationship."""
+    if isinstance(values, str):
+        raise TypeError("the accepted values must be a list")
+    listed = [value for value in values if value is not None]
+    return RowRule(model, "accepted_values", (column,), lambda: named(column).isNotNull() & ~named(column).isin(listed))
 
 
 def forbid(model: str, test_name: str, forbidden: Filters) -> Assertion:
-    return Assertion(model, test_name, ",".join(forbidden), breaks=lambda: condition(forbidden))
+    return RowRule(model, test_name, tuple(forbidden), lambda: condition(forbidden))
 
 
 def unique(model: str, column: str) -> Assertion:
-    return Assertion(model, "unique", column, violations=lambda models: repeated_values(models[model], column))
+    return Key(model, "unique", (column,), nulls_repeat=False)
 
 
-def composite_key(model: str, *keys: str) -> Assertion:
-    return Assertion(
-        model, "composite_key", ",".join(keys), violations=lambda models: repeated_keys(models[model], keys)
-    )
+def composite_key(model: str, first: str, *others: str) -> Assertion:
+    return Key(model, "composite_key", (first, *others), nulls_repeat=True)
 
 
 def relationship(model: str, column: str, parent: str, parent_column: str) -> Assertion:
-    def violations(models: Tables) -> DataFrame:
-        return orphans(models[model], column, models[parent], parent_column)
-
-    return Assertion(model, "relationship", column, violations=violations)
-
-
-def run_assertions(assertions: Sequence[Assertion], models: Tables) -> DataFrame:
-    """One row per assertion, with its number of ``failures``. A model's row tests share one scan."""
-    row_tests: dict[str, list[Assertion]] = {}
-    tallies = []
-    for assertion in assertions:
-        if assertion.breaks:
-            row_tests.setdefault(assertion.model, []).append(assertion)
-        else:
-            found = assertion.violations(models)
-            tallies.append(tally(found, {assertion: row_count(found)}))
-    for model, tests in row_tests.items():
-        table = models[model]
-        tallies.append(tally(table, {test: row_count(table, test.breaks()) for test in tests}))
-    return union_all(tallies)
-
-
-def tally(rows: DataFrame, failures: Mapping[Assertion, Column]) -> DataFrame:
-    """The outcomes of assertions whose failures are aggregates over the same rows."""
-    outcomes = [
-        F.struct(*map(F.lit, (assertion.model, assertion.test_name, assertion.column_name)), F.zeroifnull(count))
-        for assertion, count in failures.items()
-    ]
-    listed = rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
-    return listed.toDF("model", "test_name", "column_name", "failures").withColumn("passed", F.col("failures") == 0)
+    return Relationship(model, "relationship", (column,), parent, parent_column)
+
+
+def offending_values(assertion: Assertion, models: Tables) -> DataFrame:
+    """Each ``offending_value`` as text, with its number of ``offending_rows``. Several columns make a JSON object."""
+    found = assertion.violations(models)
+    values = [named(name) for name in assertion.columns or found.columns]
+    text = values[0].cast("string") if len(values) == 1 else F.to_json(F.struct(values), {"ignoreNullFields": "false"})
+    rows = F.sum(assertion.rows_each) if assertion.rows_each else row_count(found)
+    return found.groupBy(text.alias("offending_value")).agg(rows.alias("offending_rows"))
+
+
+def resolved(table: DataFrame, model: str, columns: Sequence[str]) -> list[str]:
+    """The names as a model spells them, in whatever case they are given."""
+    spellings = {name.lower(): name for name in table.columns}
+    if unknown := [name for name in columns if name.lower() not in spellings]:
+        raise UnknownColumn(f"{model} has no column {', '.join(unknown)}")
+    return [spellings[name.lower()] for name in columns]

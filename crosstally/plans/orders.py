@@ -12,13 +12,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import month_of
+from crosstally.functions.columns import month_of, quoted
 from crosstally.operators import assertions
 from crosstally.operators.checks import TablePair, measure_sides, side_figures
 from crosstally.operators.filters import Lookup
 from crosstally.operators.keyed import join_spread, union_all
 from crosstally.operators.measures import COPIES
 from crosstally.operators.row_match import RowMatch
+from crosstally.operators.suites import Pairing
 from crosstally.sources import schemas
 
 HEADER_COLUMNS = schemas.names(schemas.HEADERS)
@@ -29,6 +30,7 @@ HEADER_VALUES = ["customer_id", "order_date", "status", "is_incomplete"]
 
 # Orders with these statuses are meant never to reach prep or serve.
 EXCLUDED_STATUSES = ("cancelled",)
+_IS_INCOMPLETE = "status = 'incomplete'"
 
 # Source column names, and what the serve layer calls them.
 SERVE_NAMES = {
@@ -51,16 +53,12 @@ PREP = TablePair("vbap", "prep_sales_orders", NOT_CANCELLED, "excl. cancelled",
 SERVE = replace(PREP, target="serve_sales_orders", row_match=SERVED_LINE_MATCH)
 PAIRS = (LANDED_HEADERS, LANDED_LINES, PREP, SERVE)
 
-_UNIQUE_ORDER = assertions.unique("landing_vbak", "order_id")
-_UNIQUE_LINE = assertions.composite_key("landing_vbap", *LINE_KEY)
-_HAS_HEADER = assertions.relationship("landing_vbap", "order_id", "landing_vbak", "order_id")
-
 ASSERTIONS = (
     *(assertions.not_null("landing_vbak", column) for column in HEADER_COLUMNS),
-    _UNIQUE_ORDER,
+    assertions.unique("landing_vbak", "order_id"),
     *(assertions.not_null("landing_vbap", column) for column in LINE_COLUMNS),
-    _UNIQUE_LINE,
-    _HAS_HEADER,
+    assertions.composite_key("landing_vbap", *LINE_KEY),
+    assertions.relationship("landing_vbap", "order_id", "landing_vbak", "order_id"),
     assertions.not_null("prep_sales_orders", "order_id"),
     assertions.forbid("prep_sales_orders", "no_cancelled", {"status": "cancelled"}),
     assertions.not_null("serve_sales_orders", "sales_order_id"),
@@ -78,7 +76,7 @@ def land(rows: DataFrame, schema: str) -> DataFrame:
 
 def apply_status_rules(headers: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
     """Drop the headers whose status is null or excluded, and mark incomplete orders."""
-    return headers.where(_is_kept(excluded)).withColumn("is_incomplete", F.col("status") == "incomplete")
+    return headers.where(_is_kept(excluded)).withColumn("is_incomplete", F.expr(_IS_INCOMPLETE))
 
 
 def prep_sales_orders(headers: DataFrame, lines: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
@@ -87,6 +85,12 @@ def prep_sales_orders(headers: DataFrame, lines: DataFrame, excluded: Sequence[s
     return join_spread(lines, kept, "order_id").select(*kept.columns, "item_id", *LINE_VALUES)
 
 
+def paired_in_place(headers: DataFrame, lines: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
+    """Prep for tables that come straight from their files, so that Spark keeps what it knows of their buckets."""
+    kept = apply_status_rules(headers.select(HEADER_COLUMNS), excluded)
+    return lines.join(kept, "order_id").select(*kept.columns, "item_id", *LINE_VALUES)
+
+
 def counted_prep(headers: DataFrame, lines: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
     """Prep for measuring: a line appears once, and ``COPIES`` tells how many headers it pairs with.
 
@@ -106,18 +110,25 @@ def monthly_revenue(headers: DataFrame, lines: DataFrame, excluded: Sequence[str
     Both sides are reduced to orders before they meet, so the lines are not shuffled one by one and
     counting orders needs no ``DISTINCT``.
     """
+    return revenue_by_month(order_revenue(headers, lines, excluded))
+
+
+def order_revenue(headers: DataFrame, lines: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
+    """Per order, customer and month: the number of its kept ``headers``, and the ``value`` and number of ``lines``."""
     month = month_of("order_date").alias("revenue_month")
     placed = apply_status_rules(headers, excluded).groupBy("order_id", "customer_id", month)
-    sold = lines.groupBy("order_id").agg(F.expr("sum(net_value) AS value"), F.expr("count(*) AS lines"))
-    return (
-        placed.agg(F.expr("count(*) AS headers"))
-        .join(sold, "order_id")
-        .groupBy("customer_id", "revenue_month")
-        .agg(
-            F.expr("CAST(sum(value * headers) AS decimal(25,2)) AS total_net_value"),
-            F.expr("count(*) AS order_count"),
-            F.expr("sum(lines * headers) AS item_count"),
-        )
+    return placed.agg(F.expr("count(*) AS headers")).join(order_totals(lines), "order_id")
+
+
+def order_totals(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("order_id").agg(F.expr("sum(net_value) AS value"), F.expr("count(*) AS lines"))
+
+
+def revenue_by_month(by_order: DataFrame) -> DataFrame:
+    return by_order.groupBy("customer_id", "revenue_month").agg(
+        F.expr("CAST(sum(value * headers) AS decimal(25,2)) AS total_net_value"),
+        F.expr("count(*) AS order_count"),
+        F.expr("sum(lines * headers) AS item_count"),
     )
 
 
@@ -165,42 +176,18 @@ def layers_to_check(
     return Layers(land(headers, schemas.HEADERS), land(lines, schemas.LINES), served, excluded)
 
 
-def assert_layers(
-    headers: DataFrame,
-    lines: DataFrame,
-    served: DataFrame,
-    revenue: DataFrame,
-    excluded: Sequence[str] = EXCLUDED_STATUSES,
-) -> DataFrame:
-    """The outcome of each of ``ASSERTIONS``.
+def pairings(excluded: Sequence[str] = EXCLUDED_STATUSES) -> dict[str, Pairing]:
+    """How prep comes from the landing models, by which assertions on its rows share their scans."""
+    header_side, line_side = ("landing_vbak", ["order_id", *HEADER_VALUES]), ("landing_vbap", LINE_COLUMNS)
+    derived = {"is_incomplete": F.expr(_IS_INCOMPLETE)}
+    return {"prep_sales_orders": Pairing(*header_side, *line_side, "order_id", _is_kept(excluded), derived)}
 
-    Those on landing and prep share one scan of each loaded table, which counts their failures by order. Prep's
-    are about header columns, so a header that breaks one fails once for each line of its order.
-    """
-    names = {test: f"breaks_{number}" for number, test in enumerate(ASSERTIONS) if test.breaks}
-    models = "landing_vbak", "landing_vbap", "prep_sales_orders"
-    on_headers, on_lines, on_prep = ([test for test in names if test.model == model] for model in models)
-    placed = land(headers, schemas.HEADERS).select(
-        "order_id",
-        F.lit(1).alias("headers"),
-        *(test.breaks().cast("int").alias(names[test]) for test in on_headers),
-        *((test.breaks().cast("int") * _reaches_prep(excluded)).alias(names[test]) for test in on_prep),
-    )
-    line_keys = land(lines, schemas.LINES).groupBy(LINE_KEY).agg(
-        F.expr("count(*) AS lines"),
-        F.expr("int(count(*) > 1) AS repeated_keys"),
-        *(F.count_if(test.breaks()).alias(names[test]) for test in on_lines),
-    )
-    failures = {
-        **{test: F.sum(names[test]) for test in on_headers + on_lines},
-        **{test: F.sum(F.col(names[test]) * F.col("lines")) for test in on_prep},
-        _UNIQUE_ORDER: F.expr("count_if(order_id IS NOT NULL AND headers > 1)"),
-        _UNIQUE_LINE: F.sum("repeated_keys"),
-        _HAS_HEADER: F.expr("sum(lines) FILTER (WHERE order_id IS NOT NULL AND headers IS NULL)"),
-    }
-    by_order = assertions.tally(_added_up_by_order(placed, line_keys.drop("item_id")), failures)
-    stored = {"serve_sales_orders": served, "serve_monthly_revenue": revenue}
-    return by_order.union(assertions.run_assertions([test for test in ASSERTIONS if test not in failures], stored))
+
+def prep_view(headers: str, lines: str, excluded: Sequence[str] = EXCLUDED_STATUSES) -> str:
+    """``prep_sales_orders`` as the text of a view over two named tables."""
+    kept = " AND ".join(["status IS NOT NULL", *(f"status != {quoted(status)}" for status in excluded)])
+    columns = ", ".join([*HEADER_COLUMNS, f"{_IS_INCOMPLETE} AS is_incomplete", "item_id", *LINE_VALUES])
+    return f"SELECT {columns} FROM {headers} JOIN {lines} USING (order_id) WHERE {kept}"
 
 
 def _is_kept(excluded: Sequence[str]) -> Column:

@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstally.operators.assertions import Assertion
 from crosstally.operators.keyed import union_all
+from crosstally.operators.suites import run_assertions
 from crosstally.plans import orders
+from crosstally.plans.audit import audit
 from crosstally.session import in_parallel
 from crosstally.sources import schemas
-from crosstally.sources.files import Tables
+from crosstally.sources.bucketed import BucketedTable, Buckets, Parts, matching_parts
+from crosstally.sources.files import CatalogTables, ParquetTables, Tables, parquet_relation
+from crosstally.sources.filesystem import Folder
+from crosstally.sources.namespaces import Namespace
 from crosstally.sources.stored import VersionedTable
 
 MODELS = ("landing_vbak", "landing_vbap", "prep_sales_orders", "serve_sales_orders", "serve_monthly_revenue")
 
-_STORED = {
-    "loaded_vbak": schemas.HEADERS,
-    "loaded_vbap": schemas.LINES,
-    "serve_sales_orders": schemas.SERVED_LINES,
-    "serve_monthly_revenue": schemas.MONTHLY_REVENUE,
-}
+_LOADED = {"vbak": schemas.HEADERS, "vbap": schemas.LINES}
+_SERVED = {"serve_sales_orders": schemas.SERVED_LINES, "serve_monthly_revenue": schemas.MONTHLY_REVENUE}
 
 
 class Warehouse:
@@ -32,6 +35,9 @@ class Warehouse:
     Landing and prep are computed from the loaded tables whenever they are asked for, so they follow
     later loads. The serve tables are stored, and change only on ``build``. If another system does the
     loading, ``loaded`` offers its ``loaded_vbak`` and ``loaded_vbap``.
+
+    With ``buckets``, a load divides both tables by order. That costs one shuffle, and spares one to every later
+    reading of prep, every build and every sum per order, in whichever job.
     """
 
     def __init__(
@@ -40,25 +46,31 @@ class Warehouse:
         path: str,
         excluded_statuses: Sequence[str] = orders.EXCLUDED_STATUSES,
         loaded: Tables | None = None,
+        buckets: Buckets | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.excluded_statuses = excluded_statuses
         self._loaded_elsewhere = loaded
         self._has_views = False
-        self._stored = {name: VersionedTable(spark, f"{path}/{name}", kinds) for name, kinds in _STORED.items()}
+        self._published = Folder(spark, path) / "_published"
+        self._served = {name: VersionedTable(spark, f"{path}/{name}", kinds) for name, kinds in _SERVED.items()}
+        self._loaded = {
+            name: BucketedTable(spark, f"{path}/loaded_{name}", kinds, "order_id", buckets)
+            for name, kinds in _LOADED.items()
+        }
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in MODELS:
             raise KeyError(name)
-        if name.startswith("serve_"):
-            return self._stored[name].read()
+        if name in _SERVED:
+            return self._served[name].read()
         if name == "prep_sales_orders":
-            return orders.prep_sales_orders(*self._landing(), self.excluded_statuses)
-        loaded = name.replace("landing_", "loaded_")
+            return self._prep(self._orders_in_parts())
+        loaded = name.removeprefix("landing_")
         if self._loaded_elsewhere is None:
-            return self._stored[loaded].read()
-        return orders.land(self._loaded_elsewhere[loaded], _STORED[loaded])
+            return self._loaded[loaded].read()
+        return orders.land(self._loaded_elsewhere[f"loaded_{loaded}"], _LOADED[loaded])
 
     def load(self, source: Tables) -> dict[str, DataFrame]:
         """Replace the loaded tables by copies of the source's, and give the copies by source name."""
@@ -66,35 +78,62 @@ class Warehouse:
             raise ValueError("this warehouse is loaded by another system")
 
         def copy(name: str) -> DataFrame:
-            table = self._stored[f"loaded_{name}"]
-            return table.replace(orders.land(source[name], table.schema))
+            return self._loaded[name].replace(orders.land(source[name], _LOADED[name]))
 
-        names = ["vbak", "vbap"]
-        copies = in_parallel(self.spark, *(partial(copy, name) for name in names))
+        copies = in_parallel(self.spark, *(partial(copy, name) for name in _LOADED))
         self._refresh_views()
-        return dict(zip(names, copies))
+        for namespace in self._namespaces():
+            self._publish_loads(namespace)
+        return dict(zip(_LOADED, copies))
 
     def build(self) -> None:
         """Replace both serve tables."""
-        headers, lines = self._landing()
-        served = orders.serve_sales_orders(orders.prep_sales_orders(headers, lines, self.excluded_statuses))
-        revenue = orders.monthly_revenue(headers, lines, self.excluded_statuses)
+        parts = self._orders_in_parts()
+        by_order = union_all(orders.order_revenue(*part, self.excluded_statuses) for part in parts)
         in_parallel(
             self.spark,
-            partial(self._stored["serve_sales_orders"].replace, served),
-            partial(self._stored["serve_monthly_revenue"].replace, revenue),
+            partial(self._served["serve_sales_orders"].replace, orders.serve_sales_orders(self._prep(parts))),
+            partial(self._served["serve_monthly_revenue"].replace, orders.revenue_by_month(by_order)),
         )
         self._refresh_views()
+        for namespace in self._namespaces():
+            self._publish_build(namespace)
 
-    def layers_to_check(self) -> orders.Layers:
-        return orders.layers_to_check(*self._landing(), self["serve_sales_orders"], self.excluded_statuses)
+    def order_totals(self) -> DataFrame:
+        """The ``value`` and the number of ``lines`` of each order that has landed lines."""
+        return union_all(map(orders.order_totals, self._parts("vbap").each()))
 
-    def run_assertions(self) -> DataFrame:
-        served, revenue = self["serve_sales_orders"], self["serve_monthly_revenue"]
-        return orders.assert_layers(*self._landing(), served, revenue, self.excluded_statuses)
+    def layers_to_check(self) -> orders.Layers:
+        headers, lines = self["landing_vbak"], self["landing_vbap"]
+        return orders.layers_to_check(headers, lines, self["serve_sales_orders"], self.excluded_statuses)
+
+    def run_assertions(self, declared: Sequence[Assertion] = orders.ASSERTIONS) -> DataFrame:
+        """The number of failures of each assertion, on any columns of any of the models."""
+        return run_assertions(declared, self, orders.pairings(self.excluded_statuses))
+
+    def audit(self, folder: str | Path) -> DataFrame:
+        """The values that offend the tests which are declared under a folder."""
+        return audit(self.spark, self, folder, orders.pairings(self.excluded_statuses))
+
+    def publish(self, namespace: str) -> None:
+        """Enter the models in a namespace of the catalog: landing and prep as views, serve as tables.
+
+        Every session that shares the catalog then reads them by name. Later loads and builds keep the entries current,
+        whichever job runs them; a session that has read a table sees its rebuild after ``REFRESH TABLE``. The serve
+        tables are built if they never were. If one of the names is someone else's, nothing is entered.
+        """
+        if not isinstance(self._loaded_elsewhere, ParquetTables | CatalogTables | None):
+            raise ValueError("a view can follow only loaded tables that are Parquet folders or in the catalog")
+        target = Namespace(self.spark, namespace, Folder(self.spark, self.path).absolute())
+        target.reserve(MODELS)
+        if not all(table.exists() for table in self._served.values()):
+            self.build()
+        self._publish_loads(target)
+        self._publish_build(target)
+        (self._published / namespace).create()
 
     def register_views(self) -> None:
-        """Offer the models to Spark SQL under their names. The views follow this object's loads and builds."""
+        """Offer the models to this session's SQL under their names. The views follow this object's loads and builds."""
         self._has_views = True
         self._refresh_views()
 
@@ -104,8 +143,38 @@ class Warehouse:
             with suppress(FileNotFoundError):
                 self[name].createOrReplaceTempView(name)
 
-    def _landing(self) -> tuple[DataFrame, DataFrame]:
-        return self["landing_vbak"], self["landing_vbap"]
+    def _namespaces(self) -> Iterator[Namespace]:
+        """Those that the warehouse was published in, as far as this session's catalog has them."""
+        for name in self._published.names():
+            namespace = Namespace(self.spark, name, Folder(self.spark, self.path).absolute())
+            if namespace.exists():
+                namespace.reserve(MODELS)
+                yield namespace
+
+    def _publish_loads(self, namespace: Namespace) -> None:
+        """The views read folders and not tables, so no session keeps an old list of their files."""
+        for name, kinds in _LOADED.items():
+            if self._loaded_elsewhere is None:
+                relations = map(parquet_relation, self._loaded[name].folders())
+            else:
+                relations = [self._loaded_elsewhere.relation(f"loaded_{name}")]
+            selects = (f"SELECT {', '.join(schemas.casts(kinds))} FROM {relation}" for relation in relations)
+            namespace.define_view(f"landing_{name}", " UNION ALL ".join(selects))
+
+    def _publish_build(self, namespace: Namespace) -> None:
+        landing = (f"{namespace.name}.landing_{name}" for name in _LOADED)
+        namespace.define_view("prep_sales_orders", orders.prep_view(*landing, self.excluded_statuses))
+        for name, table in self._served.items():
+            namespace.point_table(name, table.schema, Folder(self.spark, table.location()))
+
+    def _parts(self, loaded: str) -> Parts:
+        return self._loaded[loaded].parts() if self._loaded_elsewhere is None else Parts(self[f"landing_{loaded}"])
+
+    def _orders_in_parts(self) -> list[tuple[DataFrame, DataFrame]]:
+        return matching_parts(self._parts("vbak"), self._parts("vbap"), "order_id")
+
+    def _prep(self, parts: Sequence[tuple[DataFrame, DataFrame]]) -> DataFrame:
+        return union_all(orders.paired_in_place(*part, self.excluded_statuses) for part in parts)
 
 
 def load_report(copies: dict[str, DataFrame]) -> DataFrame:
@@ -121,3 +190,21 @@ def load_report(copies: dict[str, DataFrame]) -> DataFrame:
         )
 
     return union_all(describe(name, copy) for name, copy in copies.items())
+
+
+def published_report(spark: SparkSession, namespace: str) -> DataFrame:
+    """What a session that knows only the namespace finds: each model's ``kind``, its rows and their total amount."""
+
+    def describe(model: str) -> DataFrame:
+        name = f"{namespace}.{model}"
+        spark.catalog.refreshTable(name)
+        rows, is_view = spark.table(name), spark.catalog.getTable(name).tableType == "VIEW"
+        amount = next((column for column in rows.columns if column.endswith("net_value")), "NULL")
+        return rows.agg(
+            F.lit(model).alias("model"),
+            F.lit("view" if is_view else "table").alias("kind"),
+            F.expr("count(*) AS row_count"),
+            F.expr(f"CAST(sum({amount}) AS decimal(25,2)) AS total_net_value"),
+        )
+
+    return union_all(map(describe, MODELS))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.operators import assertions
+from crosstally.operators.suites import run_assertions
 from crosstally.plans import orders
+from crosstally.plans.audit import audit
 from crosstally.queries.inputs import PREP_AS_FOUND
 from crosstally.sources.files import ParquetTables
 
@@ -64,9 +68,7 @@ ASSERT_NO_CANCELLED_SQL = "SELECT * FROM serve_snapshot WHERE order_status = 'ca
 
 def warehouse_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of failures of every declared assertion."""
-    tables = ParquetTables(spark, data_dir)
-    headers, lines = tables["loaded_vbak"], tables["loaded_vbap"]
-    return orders.assert_layers(headers, lines, tables["serve_snapshot"], orders.monthly_revenue(headers, lines))
+    return run_assertions(orders.ASSERTIONS, _models(spark, data_dir), orders.pairings())
 
 
 _REQUIRED = {
@@ -95,3 +97,43 @@ outcomes (model, test_name, column_name, failures) AS (
     UNION ALL SELECT 'serve_sales_orders', 'no_cancelled', 'order_status', count(*) FROM ({ASSERT_NO_CANCELLED_SQL}))
 SELECT *, failures = 0 AS passed FROM outcomes
 """
+
+
+def user_assertion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that offend the tests declared in the folder ``order_tests``, and the tests that cannot run."""
+    declared = Path(__file__).parent / "order_tests"
+    return audit(spark, _models(spark, data_dir), declared, orders.pairings()).drop("reason")
+
+
+USER_ASSERTION_AUDIT_SQL = f"""
+WITH {PREP_AS_FOUND},
+tests (number, test_name) AS (VALUES
+    (1, 'not_null_prep_sales_orders_net_value'), (2, 'not_null_prep_sales_orders_is_incomplete'),
+    (3, 'unique_landing_vbak_order_id'), (4, 'relationships_serve_sales_orders_product_id'),
+    (5, 'relationships_serve_sales_orders_sales_order_id'), (6, 'negative_revenue')),
+offenders (number, offending_value) AS (
+    SELECT 1, NULL::VARCHAR FROM prep WHERE net_value IS NULL
+    UNION ALL SELECT 2, NULL FROM prep WHERE is_incomplete IS NULL
+    UNION ALL SELECT 3, order_id::VARCHAR FROM loaded_vbak SEMI JOIN ({ASSERT_UNIQUE_SQL}) USING (order_id)
+    UNION ALL SELECT 4, product_id FROM serve_snapshot ANTI JOIN loaded_vbap ON product_id = material_id
+              WHERE product_id IS NOT NULL
+    UNION ALL SELECT 5, sales_order_id::VARCHAR FROM serve_snapshot ANTI JOIN prep ON sales_order_id = order_id
+              WHERE sales_order_id IS NOT NULL
+    UNION ALL SELECT 6, customer_id FROM prep GROUP BY customer_id, date_trunc('month', order_date)
+              HAVING sum(net_value) < 0)
+SELECT test_name, offending_value, if(count(o.number) > 0, 'fail', 'pass') AS status, count(o.number) AS offending_rows
+FROM tests t LEFT JOIN offenders o ON t.number = o.number GROUP BY 1, 2
+UNION ALL SELECT 'not_null_prep_sales_orders_no_such_column', NULL, 'error', NULL
+"""
+
+
+def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    tables = ParquetTables(spark, data_dir)
+    headers, lines = tables["loaded_vbak"], tables["loaded_vbap"]
+    return {
+        "landing_vbak": headers,
+        "landing_vbap": lines,
+        "prep_sales_orders": orders.prep_sales_orders(headers, lines),
+        "serve_sales_orders": tables["serve_snapshot"],
+        "serve_monthly_revenue": orders.monthly_revenue(headers, lines),
+    }

@@ -13,6 +13,7 @@ from crosstally.plans import orders
 from crosstally.plans.warehouse import Warehouse, load_report
 from crosstally.queries.inputs import PREP_AS_FOUND
 from crosstally.session import scratch_folder
+from crosstally.sources.bucketed import Buckets
 from crosstally.sources.files import ParquetTables
 
 # The statuses that a warehouse of finished orders leaves out.
@@ -59,6 +60,17 @@ WHERE status NOT IN ('cancelled', 'in_process')
 """
 
 
+def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the source into a warehouse that is bucketed by order, and add up each order's lines where they lie."""
+    buckets = Buckets(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), buckets=buckets)
+    warehouse.load(ParquetTables(spark, data_dir))
+    return warehouse.order_totals().toDF("order_id", "total_net_value", "item_count")
+
+
+ORDER_TOTALS_SQL = "SELECT order_id, sum(net_value) AS total_net_value, count(*) AS item_count FROM vbap GROUP BY 1"
+
+
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, distinct orders and lines of finished orders, per customer and month."""
     tables = ParquetTables(spark, data_dir)

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from crosstally.sources.filesystem import Folder
 
@@ -94,6 +97,13 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return one_row(spark, F.inline(F.from_json(F.lit("[]"), f"array<struct<{schema}>>"))).limit(0)
 
 
+def listed_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows that the application has at hand, as a table whose size the optimizer knows."""
+    layout = StructType.fromDDL(schema)
+    records = [dict(zip(layout.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

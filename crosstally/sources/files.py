@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crosstally.session import materialize
 from crosstally.sources import schemas
+from crosstally.sources.filesystem import Folder
 
 
 class Tables(Protocol):
@@ -40,6 +41,10 @@ class ParquetTables:
                 raise KeyError(name) from error
             raise
 
+    def relation(self, name: str) -> str:
+        """The table as a view's SQL refers to it."""
+        return parquet_relation(Folder(self.spark, self.folder) / f"{name}.parquet")
+
 
 class CatalogTables:
     """The tables and views of one namespace of the Spark catalog.
@@ -56,6 +61,14 @@ class CatalogTables:
             raise KeyError(name)
         return self.spark.table(self.prefix + name)
 
+    def relation(self, name: str) -> str:
+        """The table as a view's SQL refers to it."""
+        return self.prefix + name
+
+
+def parquet_relation(folder: Folder) -> str:
+    return "parquet.`" + folder.absolute().replace("`", "``") + "`"
+
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """The text files under ``paths`` as ``file_name``, ``line_no`` from 1 and ``line_text``.

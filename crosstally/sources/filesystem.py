@@ -25,6 +25,10 @@ class Folder:
     def _system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path as it means the same to every Spark session."""
+        return self._system.makeQualified(self._location).toString()
+
     def uri(self) -> str:
         """The absolute path with its scheme, for readers that do not know Spark's default file system."""
         return self._system.makeQualified(self._location).toUri().toASCIIString()
@@ -38,6 +42,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
 
+    def count(self) -> int:
+        """The number of the folder's entries, without fetching their names."""
+        return len(self._system.listStatus(self._location)) if self.exists() else 0
+
     def create(self) -> None:
         if not self._system.mkdirs(self._location):
             raise OSError(f"cannot create {self.path}")
@@ -64,6 +72,26 @@ class Folder:
         if target.exists() or not self._system.rename(self._location, target._location):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+    def claim(self, target: Folder) -> bool:
+        """Rename the folder unless that name is taken. Of several processes that try at once, exactly one succeeds.
+
+        The folder's own name must be unique and start with an underscore. The file system must rename a folder in one
+        step, as local ones and HDFS do.
+        """
+        name = self.path.rpartition("/")[2]
+        proof = f"{name}.claim"
+        if target.exists():
+            return False
+        if not (self / proof).exists():
+            self.write_note(proof, "")
+        self._system.rename(self._location, target._location)
+        # Hadoop puts the folder inside a target that has appeared in the meantime.
+        if (target / name).exists():
+            (target / name).rename(self)
+        if not target.exists():
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+        return (target / proof).exists()
+
     def write_note(self, name: str, text: str) -> None:
         """Put a new, small text file into the folder."""
         stream = self._system.create((self / name)._location, False)

@@ -148,3 +148,21 @@ def stop(*args, **kwargs):
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans hand on, after skipping row groups, while a query is computed."""
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        query = rows.select("*")
+        query.collect()
+        leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
+def damage(files) -> None:
+    """Made-up damage, to show that files are not opened: reading one would fail."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_bytes(b"unreadable")

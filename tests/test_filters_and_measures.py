@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from crosstally.operators import assertions
+from crosstally.operators import assertions, suites
 from crosstally.operators.filters import Lookup, population
 from crosstally.operators.measures import COPIES, column_aggregates, measure
 from crosstally.operators.profile import column_profile
@@ -77,7 +77,7 @@ def test_every_assertion_runs_although_others_fail(tables):
         assertions.relationship("items", "id", "links", "item"),
         assertions.forbid("items", "no_b", {"tag": "b"}),
     ]
-    assert bag(assertions.run_assertions(declared, tables)) == bag(
+    assert bag(suites.run_assertions(declared, tables)) == bag(
         [
             ("items", "not_null", "id", 1, False),
             ("owners", "not_null", "id", 0, True),
