@@ -25,7 +25,7 @@ from crosstally.session import one_row, pin
 from crosstally.sources import schemas
 from crosstally.sources.files import Tables
 from crosstally.sources.history import History, Run
-from crosstally.sources.stored import KeyedTable
+from crosstally.sources.stored import KeyedTable, hash_ranges
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,7 @@ def code_change_check(
         decided = pin(classify_runs(run.stamp(results), change, policies, classifier, answers, SINGLE_RUN))
         history.record(run, _with_verdict(results, decided.first()))
         log.record(decided, policies)
-        decision = log.decisions.read().where(F.col("run_id") == run.run_id).first()
+        decision = log.decision_of(run.run_id).first()
     else:
         history.record(run, results)
     comment = _comment(environment, flagged, decision)
@@ -148,7 +148,8 @@ def code_change_check(
 
 def change_comments(spark: SparkSession, triage_path: str) -> KeyedTable:
     """The current summary comment for each checked change."""
-    return KeyedTable(spark, f"{triage_path}/comments", "run_id string, comment string", ["run_id"])
+    path = f"{triage_path}/comments"
+    return KeyedTable(spark, path, "run_id string, comment string", ["run_id"], hash_ranges("run_id"))
 
 
 def _with_verdict(results: DataFrame, decision: Row | None) -> DataFrame:

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.operators.answers import Pace, Responder, ask_once
-from crosstally.operators.keyed import join_spread, union_all
+from crosstally.operators.keyed import join_spread, latest_per_key, union_all
 from crosstally.plans import verdicts
 from crosstally.plans.evidence import FLAGGED_CHANGE, NO_TABLES, run_evidence, touched_tables
 from crosstally.plans.reports import VERDICT_COLUMNS, run_summary
 from crosstally.policy import Policies
-from crosstally.session import materialize, one_row
-from crosstally.sources.stored import AppendOnlyTable, KeyedTable
+from crosstally.session import materialize, one_row, pin, staged
+from crosstally.sources import schemas
+from crosstally.sources.filesystem import Folder
+from crosstally.sources.history import History
+from crosstally.sources.stored import AppendOnlyTable, KeyedTable, hash_ranges
 
 _DECISIONS = (
     "run_id string, environment string, outcome string, raw_classification string, confidence double, "
@@ -23,7 +28,7 @@ _DECISIONS = (
 )
 _OUTBOX = (
     "run_id string, final_classification string, channel string, message string, ticket_summary string, "
-    "can_publish_docs boolean, can_create_ticket boolean, requires_human_approval boolean"
+    "can_publish_docs boolean, can_create_ticket boolean, requires_human_approval boolean, revision int"
 )
 
 # Whoever asks about a single run once more wants another try at an invalid answer too.
@@ -35,20 +40,45 @@ class UnknownRun(LookupError):
 
 
 class DecisionLog:
-    """Stored decisions, and the outbox from which other systems send their messages."""
+    """Each run's current decision, and the outbox from which other systems send their messages.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.decisions = KeyedTable(spark, f"{path}/decisions", _DECISIONS, ["run_id"])
-        self.outbox = AppendOnlyTable(spark, f"{path}/outbox", _OUTBOX, ["run_id"], partition_by=["channel"])
+    Decisions lie in ``ranges`` by run id, and the outbox follows the feed of what each merge changed. So deciding one
+    run reads one range, and routes one decision, however many are stored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ranges: int = 16) -> None:
+        self.spark = spark
+        by_run = ["run_id"], hash_ranges("run_id", ranges)
+        self.decisions = KeyedTable(spark, f"{path}/decisions", f"{_DECISIONS}, revision int", *by_run)
+        self.outbox = AppendOnlyTable(spark, f"{path}/outbox", _OUTBOX, ["run_id", "revision"], ["channel"])
+        self._routed = Folder(spark, f"{path}/routed")
 
-    def record(self, decisions: DataFrame, policies: Policies) -> None:
-        """Store decisions and queue their messages. A run that was decided before stays as it is.
+    def record(self, decisions: DataFrame, policies: Policies, revise: bool = False) -> None:
+        """Store decisions and queue their messages. A rerun completes what a stop left undone, and adds nothing else.
 
-        The outbox is filled from the stored decisions, so a rerun completes what a stop left undone.
+        A run that was decided before stays as it is. With ``revise``, a different decision becomes its next
+        ``revision`` instead, with a message of its own.
         """
-        settled = self.decisions.read().where("outcome = 'decided'")
-        self.decisions.merge(decisions.join(settled, "run_id", "anti"))
-        self.outbox.append_new(verdicts.route(self.decisions.read(), policies))
+        offered = decisions.selectExpr(*schemas.casts(_DECISIONS))
+        if not self.decisions.exists():
+            self.decisions.merge(offered.selectExpr("*", "int(outcome = 'decided') AS revision"))
+        else:
+            with staged(offered, "decisions") as rows:
+                stored = self.decisions.look_up(rows.select("run_id"))
+                earlier = stored.select("run_id", "revision", F.struct(*rows.columns).alias("earlier"))
+                may_change = f"earlier.outcome IS DISTINCT FROM 'decided' OR {revise} AND outcome = 'decided'"
+                is_same = F.struct(*rows.columns).eqNullSafe(F.col("earlier"))
+                changed = rows.join(earlier, "run_id", "left").where(may_change).where(~is_same)
+                revision = F.expr("coalesce(revision, 0) + int(outcome = 'decided')")
+                self.decisions.merge(changed.withColumn("revision", revision))
+        self._route(policies)
+
+    def decision_of(self, run_id: str) -> DataFrame:
+        return self.decisions.look_up(one_row(self.spark, F.lit(run_id).alias("run_id")))
+
+    def current_messages(self) -> DataFrame:
+        """The outbox without the messages that a later revision has overtaken."""
+        return latest_per_key(self.outbox.read(), ["run_id"], ["revision"])
 
     def laid_over(self, history: DataFrame) -> DataFrame:
         """The history with these decisions filled in on runs that were stored without a verdict."""
@@ -57,6 +87,16 @@ class DecisionLog:
         filled = {name: F.coalesce(name, f"later.{name}") for name in VERDICT_COLUMNS}
         return join_spread(history, later, "run_id", "left").withColumns(filled).drop("later")
 
+    def _route(self, policies: Policies) -> None:
+        """Each write of decisions is noted before and after it is routed. Only a stop in between calls for a search."""
+        unrouted = takewhile(lambda write: not (self._routed / write.number / "done").exists(), self.decisions.writes())
+        for write in reversed(list(unrouted)):
+            progress = self._routed / write.number
+            queue = self.outbox.append_new if progress.exists() else self.outbox.append
+            progress.create()
+            queue(verdicts.route(self.decisions.changed_by(write), policies, "revision"))
+            (progress / "done").create()
+
 
 def run_environments(history: DataFrame) -> DataFrame:
     return history.groupBy("run_id").agg(F.max("environment").alias("environment"))
@@ -113,30 +153,34 @@ def classify_runs(
 
 def triage_run(
     run_id: str,
-    history: DataFrame,
+    history: DataFrame | History,
     changes: DataFrame,
     policies: Policies,
     classifier: Responder,
     path: str,
+    request: str | None = None,
 ) -> DataFrame:
-    """Decide one stored run on request, even one that has a verdict, and put its message into the outbox.
+    """Ask about one stored run, even one that was decided before, and put its message into the outbox.
+
+    A decision that differs from the logged one becomes its next revision; an equal one adds nothing, and an invalid
+    answer leaves it standing. Calls with the same ``request`` share one valid answer, which makes a restart safe.
 
     No check is run again and the history stays as it is; the answer, decision and outbox are under ``path``.
     An unknown id is refused before the classifier is asked. Returns one row: the run with its
-    ``stored_classification`` so far, its decision and the ``channel`` of its message.
+    ``stored_classification`` so far, what this call decided and the ``channel`` of its message.
     """
     is_wanted = F.col("run_id") == run_id
-    results = materialize(history.where(is_wanted), "run")
+    results = materialize(history.run(run_id) if isinstance(history, History) else history.where(is_wanted), "run")
     if results.isEmpty():
         raise UnknownRun(f"the history has no run {run_id!r}")
     questions = run_evidence(results, changes.where(is_wanted), chosen="true")
-    log = DecisionLog(history.sparkSession, path)
-    log.record(_classified(questions, policies, classifier, f"{path}/answers", SINGLE_RUN), policies)
+    answers = f"{path}/requests/{uuid.uuid5(uuid.NAMESPACE_URL, request) if request else uuid.uuid4()}"
+    decision = pin(_classified(questions, policies, classifier, answers, SINGLE_RUN).select(schemas.names(_DECISIONS)))
+    DecisionLog(results.sparkSession, path).record(decision, policies, revise=True)
     run = run_summary(results).selectExpr(
         "run_id", "run_timestamp", "final_classification AS stored_classification", "total_checks"
     )
-    decision, message = (table.read().where(is_wanted) for table in (log.decisions, log.outbox))
-    facts = union_all([run, decision, message.select("run_id", "channel")])
+    facts = union_all([run, decision, verdicts.route(decision, policies).select("run_id", "channel")])
     return facts.groupBy("run_id").agg(*(F.max(name).alias(name) for name in facts.columns[1:]))
 
 

@@ -115,7 +115,7 @@ def decide(answered: DataFrame, policies: Policies) -> DataFrame:
     )
 
 
-def route(decisions: DataFrame, policies: Policies) -> DataFrame:
+def route(decisions: DataFrame, policies: Policies, *kept: str) -> DataFrame:
     """One message per decided run. The permissions go along for the sender; they suppress nothing."""
 
     def for_class(choices: list[str]) -> Column:
@@ -140,6 +140,7 @@ def route(decisions: DataFrame, policies: Policies) -> DataFrame:
             "policy.can_publish_docs",
             "policy.can_create_ticket",
             "policy.requires_human_approval",
+            *kept,
         )
     )
 

@@ -249,7 +249,7 @@ def reconciliation_updates_publish(spark: SparkSession, data_dir: str) -> DataFr
     site = docs.DocumentationSite(spark, scratch_folder(spark, "site"))
     site.adopt(tables["doc_pages"])
     context = tables["check_history"], tables["code_changes"], tables["model_builds"]
-    return site.publish_write_ups(docs.write_ups(triaged(spark, data_dir).outbox.read(), *context))
+    return site.publish_write_ups(docs.write_ups(triaged(spark, data_dir).current_messages(), *context))
 
 
 RECONCILIATION_UPDATES_PUBLISH_SQL = f"""

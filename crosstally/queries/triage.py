@@ -112,7 +112,7 @@ def triaged(spark: SparkSession, data_dir: str) -> triage.DecisionLog:
 
 def triage_stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide every flagged, undecided code-change run from its reply, and give the stored decisions."""
-    return triaged(spark, data_dir).decisions.read().drop("reasoning")
+    return triaged(spark, data_dir).decisions.read().drop("reasoning", "revision")
 
 
 _DECISIONS = f"""{CURRENT_VERDICTS}, waiting AS (
@@ -140,7 +140,7 @@ FROM waiting LEFT JOIN decided USING (run_id)
 
 def route_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide the same runs, and give the outbox: a documentation note, chat message or ticket for each."""
-    return triaged(spark, data_dir).outbox.read()
+    return triaged(spark, data_dir).outbox.read().drop("revision")
 
 
 ROUTE_ACTIONS_SQL = f"""

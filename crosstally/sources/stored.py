@@ -10,8 +10,9 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,7 @@ from crosstally.sources.filesystem import Folder
 # Only those are listed, so a table that a stream has written for years opens as fast as a new one.
 _MARKERS_PER_FOLDER = 100
 
-_VERSION_NAME = re.compile(r"\d{9}-(full|changes)-\w+-\w+")
+_VERSION_NAME = re.compile(r"\d{9}-(full|changes|compacted)-\w+-\w+")
 _RANGE, _LAYOUT_NOTE = "key_range", "_layout.json"
 
 
@@ -80,6 +81,11 @@ class VersionedFolder:
         write(self._path(version))
         if label:
             (self.folder / "_labels" / version.label / version.name).create()
+        return self.confirm(version.name)
+
+    def confirm(self, name: str) -> str:
+        """Make a written subfolder count, and give its path. Any process may do so, and more than once."""
+        version = Version(*name.split("-"))
         self._marker(version).create()
         return self._path(version)
 
@@ -112,7 +118,7 @@ class VersionedFolder:
     def _live(self) -> list[Version]:
         """The newest full version and the change sets on top of it."""
         versions = self._versions()
-        start = max((at for at, version in enumerate(versions) if version.kind == "full"), default=0)
+        start = max((at for at, version in enumerate(versions) if version.kind != "changes"), default=0)
         return versions[start:]
 
     def _marker(self, version: Version) -> Folder:
@@ -185,6 +191,27 @@ class KeyedTable(VersionedFolder):
         stored = union_all([_as_changes(base), *map(self._written, live[1:])]).where(near)
         return self._resolved(join_null_safe(stored, wanted.distinct(), wanted.columns, "semi"), len(live))
 
+    def writes(self) -> Iterator[Version]:
+        """The merges and replacements, newest first. Older ones are listed only when they are reached."""
+        markers = self.folder / "_committed"
+        for hundred in reversed(markers.names()):
+            versions = (Version(*name.split("-")) for name in reversed((markers / hundred).names()))
+            yield from (version for version in versions if version.kind != "compacted")
+
+    def changed_by(self, write: Version) -> DataFrame:
+        """The rows that one write stored, with its ``_version`` and whether their key is ``_deleted``."""
+        if write.kind == "changes":
+            return self._written(write)
+        return _as_changes(self._load(self._layout(write).folders.values()), int(write.number))
+
+    def feed(self, after: int = 0) -> DataFrame:
+        """What was written since the ``_version`` that a consumer saw last. No other row is read.
+
+        A replacement shows as all its rows. Keep expired folders until every consumer has passed them.
+        """
+        unseen = takewhile(lambda write: int(write.number) > after, self.writes())
+        return union_all([_as_changes(no_rows(self.spark, self.schema)), *map(self.changed_by, unseen)])
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         self.commit(partial(self._write_full, rows, {}), label=label)
 
@@ -230,7 +257,7 @@ class KeyedTable(VersionedFolder):
             touched, _ = self._reach(layout, union_all(map(self._written, live[1:])))
             kept = {name: folder for name, folder in layout.folders.items() if name not in touched}
         base = self._load(folder for name, folder in layout.folders.items() if name not in kept)
-        self.commit(partial(self._write_full, self._overlaid(base, live[1:]), kept))
+        self.commit(partial(self._write_full, self._overlaid(base, live[1:]), kept), "compacted")
 
     def expired(self) -> list[str]:
         """Of an old version that still holds a current range, only its other ranges are listed."""
@@ -283,8 +310,8 @@ class KeyedTable(VersionedFolder):
         return newest.where("NOT _deleted").select(self.columns)
 
 
-def _as_changes(base: DataFrame) -> DataFrame:
-    return base.selectExpr("*", "false AS _deleted", "0 AS _version")
+def _as_changes(base: DataFrame, version: int = 0) -> DataFrame:
+    return base.selectExpr("*", "false AS _deleted", f"{version} AS _version")
 
 
 class AppendOnlyTable:
