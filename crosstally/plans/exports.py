@@ -138,13 +138,12 @@ def archive_and_reset(history: History, archives: str, label: str) -> DataFrame:
     folder = Folder(history.spark, archives) / label
     if folder.exists():
         raise FileExistsError(f"archive {folder.path} exists already")
-    rows = history.read()
+    seen, rows = history.position(), history.read()
     LOSSLESS.write(sort_spread(rows, "run_timestamp", *RESULT_KEY), folder.path)
     archived = LOSSLESS.read(history.spark, folder.path, schemas.HISTORY)
     require_same_bag(rows, archived, f"archive {label}")
     folder.write_note(_VERIFIED, "")
-    history.require_unchanged(rows)
-    history.start_over()
+    history.start_over(seen)
     return archived
 
 

@@ -3,24 +3,45 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import literal, month_of, without_zone
 from crosstally.operators.keyed import join_spread
-from crosstally.session import no_rows
+from crosstally.session import no_rows, one_row
 from crosstally.sources import schemas
 from crosstally.sources.filesystem import Folder
-from crosstally.sources.stored import AppendOnlyTable, VersionedFolder
+from crosstally.sources.stored import AppendOnlyTable, KeyedTable, VersionedFolder, hash_ranges
 
 TRIGGERS = ("data_load", "code_change")
 RESULT_KEY = ["run_id", "check_type", "table_pair", "metric"]
 COLUMNS = schemas.names(schemas.HISTORY)
 
+_STORED = f"{schemas.HISTORY}, run_month date"
+# Writers that find no history all open the same first generation.
+_FIRST_GENERATION = "000000001-full-0-first"
+_APPENDS, _INDEX, _SUCCESSOR = "_log/appends", "_index", "_successor"
+_RUN_FILTERS = {"parquet.bloom.filter.enabled#run_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+# Up to this many wanted ids are handed to the scan, where the Bloom filters can test them.
+_LISTED_RUNS = 1_000
+
+
+class HistoryConflict(RuntimeError):
+    """Another job changed the history first. Nothing of the refused write is stored, and it can be tried again."""
+
+
+class Position(NamedTuple):
+    """Where the history ended when a job looked: the folder of its generation, and that one's number of appends."""
+
+    generation: str
+    appends: int
+
 
 @dataclass(frozen=True)
 class Run:
@@ -49,6 +70,10 @@ class Run:
 class History:
     """Check results in Parquet, partitioned by month and sorted by time within each file.
 
+    Any number of jobs may write at once. Each fills a folder of its own, and then claims the next append number by
+    renaming it. So readers see an append whole or not at all, and a writer that dies holds nothing up. A writer that
+    finds its number taken takes the next, unless the append that got there first has results of one of its own runs.
+
     Files written before the verdict columns existed stay as they are and read with null verdicts.
     Emptying or compacting the store opens a new generation, and leaves the files of the old one in place.
     """
@@ -60,14 +85,25 @@ class History:
     def location(self) -> str:
         """The folder of the live generation, which is opened if there is none yet."""
         if not self.generations.exists():
-            self.start_over()
+            (self.generations.folder / _FIRST_GENERATION).create()
+            self.generations.confirm(_FIRST_GENERATION)
         return self.generations.location()
 
+    def position(self) -> Position:
+        """Take it before reading the rows on which a write depends, and hand it to that write."""
+        generation = self.location()
+        end = Position(generation, (Folder(self.spark, generation) / _APPENDS).count())
+        if successor := self._entry(end).read_note(_SUCCESSOR):
+            self.generations.confirm(successor)
+            return self.position()
+        return end
+
     def read(self, since: datetime | None = None, days: Collection[date] | None = None) -> DataFrame:
         """The stored rows. With ``since`` or ``days``, the other months are not even opened."""
         if not self.generations.exists():
             return no_rows(self.spark, schemas.HISTORY)
-        rows = self._table(self.location()).read()
+        generation = self.generations.location()
+        rows = self._rows(generation).union(self._rows(f"{generation}/{_APPENDS}"))
         if since is not None:
             start = literal(since)
             rows = rows.where((F.col("run_month") >= month_of(start)) & (F.col("run_timestamp") >= start))
@@ -78,17 +114,42 @@ class History:
             rows = rows.where(F.col("run_timestamp") >= first).where(_among("date(run_timestamp)", days))
         return rows.select(COLUMNS)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as they come. They may leave out the verdict columns."""
-        self._write(rows, self.location())
+    def run(self, run_id: str) -> DataFrame:
+        """The stored rows of the run with an id, of whatever time; none if it is unknown."""
+        return self._holding(one_row(self.spark, F.lit(run_id).alias("run_id"))).where(F.col("run_id") == run_id)
+
+    def runs(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the runs whose ``run_id`` another table has."""
+        ids = wanted.select("run_id").distinct()
+        listed = [run_id for (run_id,) in ids.limit(_LISTED_RUNS + 1).collect()]
+        if len(listed) > _LISTED_RUNS:
+            return join_spread(self._holding(ids), ids, "run_id", "semi")
+        return self._holding(ids).where(F.col("run_id").isin(listed))
+
+    def append(self, rows: DataFrame, seen: Position | None = None) -> None:
+        """Add rows as they come, all or none. They may leave out the verdict columns.
+
+        Raises ``HistoryConflict`` if another job has stored results of one of these runs since ``seen``, or else since
+        this call began.
+        """
+        generation, appends = seen or self.position()
+        with self._own_folder() as own:
+            self._write(rows, own.path)
+            while _months(own) and not self._claim(own, wanted := Position(generation, appends + 1)):
+                taken, appends = self._entry(wanted), appends + 1
+                if successor := taken.read_note(_SUCCESSOR):
+                    generation, appends = self.generations.confirm(successor), 0
+                elif _months(own) & _months(taken):
+                    self._require_other_runs(own, taken)
 
     def append_new(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Add the results that are not stored yet. ``days`` are those of ``rows``, if known.
 
         Copies of a result share their run's time, so only these days are searched.
         """
+        seen = self.position()
         stored = self.read(days=days_in(rows) if days is None else days)
-        self.append(join_spread(rows, stored.select(RESULT_KEY).distinct(), RESULT_KEY, "anti"))
+        self.append(join_spread(rows, stored.select(RESULT_KEY).distinct(), RESULT_KEY, "anti"), seen)
 
     def results_of(self, run: Run) -> DataFrame:
         """The stored rows of one run. Its day and id both reach the scan."""
@@ -96,37 +157,78 @@ class History:
 
     def record(self, run: Run, results: DataFrame) -> DataFrame:
         """Store the results of a run, unless an earlier attempt at it has, and give the run as stored."""
-        self.append(run.stamp(results).join(self.results_of(run), RESULT_KEY, "anti"))
+        seen = self.position()
+        self.append(run.stamp(results).join(self.results_of(run), RESULT_KEY, "anti"), seen)
         return self.results_of(run)
 
-    def start_over(self) -> None:
-        self.generations.commit(lambda path: Folder(self.spark, path).create())
+    def start_over(self, seen: Position | None = None) -> None:
+        """Empty the store. Raises ``HistoryConflict`` if results were added since ``seen``."""
+        self._open_generation(lambda path: Folder(self.spark, path).create(), seen or self.position())
 
     def compact(self) -> None:
-        """Rewrite the store in large files. Every run adds a small one, and reading slows as they pile up."""
-        rows = self.read()
+        """Rewrite the store in large files, with an index of the files that hold each run.
+
+        Every run adds a small file, and reading slows as they pile up. If one is added meanwhile, this is refused.
+        """
+        seen, rows = self.position(), self.read()
 
         def rewrite(path: str) -> None:
             self._write(rows, path)
-            self.require_unchanged(rows)
+            written = self.spark.read.load(path, "parquet", _STORED)
+            files = written.selectExpr("run_id", "substring_index(_metadata.file_path, '/', -2) AS file")
+            self._index(path, ranges=min(len(written.inputFiles()) // 16 + 1, 1024)).replace(files.distinct())
+
+        self._open_generation(rewrite, seen)
+
+    def _open_generation(self, fill: Callable[[str], None], seen: Position) -> None:
+        """The old generation's last entry names the new one. Whoever meets it completes the switch, and follows."""
+
+        def fill_and_close(path: str) -> None:
+            fill(path)
+            with self._own_folder() as closing:
+                closing.write_note(_SUCCESSOR, path.rpartition("/")[2])
+                if not self._claim(closing, Position(seen.generation, seen.appends + 1)):
+                    raise HistoryConflict("results were added or rewritten in the meantime; the history stays as it is")
+
+        self.generations.commit(fill_and_close)
 
-        self.generations.commit(rewrite)
+    def _holding(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the files that may hold the wanted runs: those that the index names, and all later appends."""
+        if not self.generations.exists() or not (index := self._index(generation := self.location())).exists():
+            return self.read()
+        files = [f"{generation}/{name}" for (name,) in index.look_up(wanted).select("file").distinct().collect()]
+        appended = self._rows(f"{generation}/{_APPENDS}").select(COLUMNS)
+        return appended.union(self.spark.read.load(files, "parquet", schemas.HISTORY)) if files else appended
 
-    def require_unchanged(self, rows: DataFrame) -> None:
-        """Raise if results were stored after ``rows`` was read, since a new generation would lack them."""
-        if set(self.read().inputFiles()) != set(rows.inputFiles()):
-            raise RuntimeError("results were added in the meantime; the history stays as it is")
+    def _require_other_runs(self, own: Folder, taken: Folder) -> None:
+        own_runs, their_runs = (self._rows(folder.path).select("run_id").distinct() for folder in (own, taken))
+        if shared := own_runs.join(their_runs, "run_id").first():
+            raise HistoryConflict(f"another job stored run {shared.run_id} in the meantime, in {taken.path}")
+
+    def _own_folder(self) -> AbstractContextManager[Folder]:
+        return (self.generations.folder / "_unfinished" / f"_{uuid.uuid4().hex}").for_a_while()
+
+    def _claim(self, own: Folder, position: Position) -> bool:
+        (Folder(self.spark, position.generation) / _APPENDS).create()
+        return own.claim(self._entry(position))
+
+    def _entry(self, position: Position) -> Folder:
+        return Folder(self.spark, position.generation) / _APPENDS / f"append={position.appends:09d}"
 
     def _write(self, rows: DataFrame, path: str) -> None:
         verdict = schemas.types(schemas.VERDICT)
         absent = {name: F.lit(None).cast(kind) for name, kind in verdict.items() if name not in rows.columns}
-        dated = rows.withColumns({**absent, "run_month": month_of("run_timestamp")})
+        dated = rows.withColumns(absent).select(*COLUMNS, month_of("run_timestamp").alias("run_month"))
         # Rebalancing gives a quiet month one file and spreads a busy month over many tasks.
         arranged = dated.hint("rebalance", "run_month").sortWithinPartitions("run_month", "run_timestamp")
-        self._table(path).append(arranged)
+        arranged.write.options(**_RUN_FILTERS).parquet(path, "append", "run_month")
 
-    def _table(self, path: str) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, path, f"{schemas.HISTORY}, run_month date", RESULT_KEY, ["run_month"])
+    def _rows(self, path: str) -> DataFrame:
+        return AppendOnlyTable(self.spark, path, _STORED, RESULT_KEY).read()
+
+    def _index(self, generation: str, ranges: int = 1) -> KeyedTable:
+        path, key = f"{generation}/{_INDEX}", ["run_id", "file"]
+        return KeyedTable(self.spark, path, "run_id string, file string", key, hash_ranges("run_id", ranges))
 
 
 def days_in(results: DataFrame) -> list[date]:
@@ -134,6 +236,10 @@ def days_in(results: DataFrame) -> list[date]:
     return [day for (day,) in results.select(F.to_date("run_timestamp")).distinct().collect()]
 
 
+def _months(append: Folder) -> set[str]:
+    return {name for name in append.names() if name.startswith("run_month=")}
+
+
 def _among(expression: str, days: Collection[date]) -> str:
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
     return f"{expression} IN ({listed})" if days else "false"

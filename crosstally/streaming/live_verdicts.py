@@ -15,7 +15,7 @@ from crosstally.policy import Policies
 from crosstally.session import in_parallel, materialize, staged
 from crosstally.sources import schemas
 from crosstally.sources.history import History
-from crosstally.sources.stored import KeyedTable
+from crosstally.sources.stored import KeyedTable, hash_ranges, id_ranges
 from crosstally.streaming.batches import for_each_batch
 
 _CURRENT = (
@@ -28,7 +28,7 @@ _QUARANTINE = f"{schemas.REPLIES}, problem string"
 class LiveVerdicts:
     """Keeps ``current``, each run's newest valid reply after the confidence gate, and ``quarantine``.
 
-    A ``history`` that is a DataFrame is read once per start. A ``History`` is read anew for every batch, so a
+    A ``history`` that is a DataFrame is read once per start. In a ``History`` each batch looks up its own runs, so a
     job that keeps running knows the runs stored since.
     """
 
@@ -37,8 +37,8 @@ class LiveVerdicts:
         self.history = history
         self.policies = policies
         self.path = path
-        self.current = KeyedTable(self.spark, f"{path}/current", _CURRENT, ["run_id"])
-        self.quarantine = KeyedTable(self.spark, f"{path}/quarantine", _QUARANTINE, ["reply_id"])
+        self.current = KeyedTable(self.spark, f"{path}/current", _CURRENT, ["run_id"], hash_ranges("run_id"))
+        self.quarantine = KeyedTable(self.spark, f"{path}/quarantine", _QUARANTINE, ["reply_id"], id_ranges("reply_id"))
 
     def start(self, replies: DataFrame, every: str | None = None) -> StreamingQuery:
         """A run's valid replies compete in one row of state. Invalid ones pass by the state."""
@@ -67,6 +67,5 @@ class LiveVerdicts:
         gated = F.when(verdicts.fails_confidence_gate(threshold), "needs_review").when(
             threshold.isNotNull(), F.col("raw_classification")
         )
-        runs = self.history.read() if environments is None else environments
-        needed = run_environments(runs.join(valid, "run_id", "semi"))
-        return needed.join(valid, "run_id", "right").withColumn("gated_classification", gated)
+        runs = self.history.runs(valid) if environments is None else environments.join(valid, "run_id", "semi")
+        return run_environments(runs).join(valid, "run_id", "right").withColumn("gated_classification", gated)

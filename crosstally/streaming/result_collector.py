@@ -36,6 +36,7 @@ class ResultCollector:
         """The figures are added first and once per label. A replay then only appends what is still missing."""
         if self.history.generations.exists() and not self.daily.exists():
             self._add(_run_counts(self.history.read()), self.daily.read(), label=None)
+        seen = self.history.position()
         stored = self.history.read(days=days_in(results)).join(results.select("run_id"), "run_id", "semi")
         with staged(_dated(stored).select(*RESULT_KEY, *_DAY).distinct(), "known-results") as known:
             new = results.distinct().join(known, RESULT_KEY, "anti")
@@ -43,7 +44,7 @@ class ResultCollector:
             runs = _run_counts(new).join(known_runs, ["run_id", *_DAY], "left")
             counted = runs.withColumn("run_count", F.isnull("is_known").cast("int"))
             self._add(counted, self.daily.look_up(_dated(results).select(_DAY)), label)
-            self.history.append(new)
+            self.history.append(new, seen)
 
     def _add(self, counts: DataFrame, earlier: DataFrame, label: str | None) -> None:
         days = union_all([counts, earlier]).groupBy(_DAY).agg(*(F.sum(name).alias(name) for name in _COUNTS))

@@ -144,7 +144,7 @@ def test_a_scheduled_run_is_recorded_once(spark, tmp_path):
 def test_recording_a_run_reads_only_that_run(spark, tmp_path, monkeypatch):
     history, run, plans = History(spark, tmp_path), Run.of("dev", "data_load", NOON), []
     history.append(table(schemas.HISTORY, [result("other")]))
-    monkeypatch.setattr(history, "append", lambda rows: plans.append(plan_of(rows)))
+    monkeypatch.setattr(history, "append", lambda rows, seen: plans.append(plan_of(rows)))
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
         history.record(run, table(schemas.CHECK, [result()]))
     assert f"EqualTo(run_id,{run.run_id})" in plans[0]
@@ -171,7 +171,7 @@ def test_reading_since_a_time_skips_earlier_months(spark, tmp_path):
     history = History(spark, tmp_path)
     history.append(table(schemas.HISTORY, [result("a"), result("b", run_timestamp=at(days=90))]))
     # The damage is made up for this test: opening the file would fail.
-    next(Path(history.location(), "run_month=2026-03-01").glob("*.parquet")).write_bytes(b"unreadable")
+    next(Path(history.location()).rglob("run_month=2026-03-01/*.parquet")).write_bytes(b"unreadable")
     assert bag(history.read(since=at(days=60)).select("run_id")) == bag([("b",)])
 
 
