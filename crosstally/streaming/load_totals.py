@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crosstally.operators.checks import TablePair, judge, measure_side, measure_sides, pair_up
+from crosstally.operators.checks import TablePair, judge, measure_side, measure_sides, pair_up, side_figures
+from crosstally.operators.keyed import union_all
 from crosstally.policy import Policy
 from crosstally.session import pin
 from crosstally.sources.files import Tables
 from crosstally.sources.history import History, Run
 from crosstally.streaming.batches import for_each_batch
 
+# What a loader writes when it has delivered all of a load.
+COMPLETIONS = "load_id bigint, row_count bigint"
+
 
 def reconcile_on_load(
     arrivals: DataFrame,
@@ -25,11 +29,16 @@ def reconcile_on_load(
     path: str,
     every: str | None = None,
     refresh_source: bool = False,
+    completions: DataFrame | None = None,
 ) -> StreamingQuery:
     """Append one data-load run per batch, comparing all rows so far with the source.
 
     The running count and sums are the whole state. The source is measured once per start, or with
     ``refresh_source`` for every batch, which a source that grows while the job runs calls for.
+
+    Half a load would flag. With ``completions``, a stream of ``COMPLETIONS`` markers, only the rows of complete loads
+    count, by their ``load_id``. A load is complete once its marker has come and, if that has a ``row_count``, as many
+    rows, in either order. A batch that adds nothing to the complete loads records no run. The state is a row per load.
     """
 
     def measure_source() -> DataFrame:
@@ -37,13 +46,37 @@ def reconcile_on_load(
 
     fixed_totals = None if refresh_source else measure_source()
     # A batch's timestamp is in the checkpoint, so a replayed batch is the same run and is stored once.
-    so_far = measure_side(arrivals, "target", [pair]).withColumn("micros", F.unix_micros(F.current_timestamp()))
+    now = F.unix_micros(F.current_timestamp())
 
-    def record(totals: DataFrame, label: str) -> None:
-        totals = pin(totals, history.spark)
-        started = datetime(1970, 1, 1) + timedelta(microseconds=totals.first().micros)
-        run = Run.of(policy.environment, "data_load", started, f"{path} {label}")
+    def record(state: DataFrame, label: str) -> None:
+        state = pin(state, history.spark)
+        if (micros := state.agg(F.max("micros")).first()[0]) is None:
+            return
+        run = Run.of(policy.environment, "data_load", datetime(1970, 1, 1) + timedelta(microseconds=micros), path)
+        totals = state if completions is None else _added_up(state, pair)
         source_totals = measure_source() if refresh_source else fixed_totals
         history.record(run, judge(pair_up([source_totals, totals]), policy.as_column()))
 
+    if completions is None:
+        so_far = measure_side(arrivals, "target", [pair]).withColumn("micros", now)
+    else:
+        so_far = _complete_loads(arrivals, completions, pair, now)
     return for_each_batch(so_far, record, path, every, "complete")
+
+
+def _complete_loads(arrivals: DataFrame, completions: DataFrame, pair: TablePair, now: Column) -> DataFrame:
+    """The totals of each complete load, and in ``micros`` the time of the last batch that added to it."""
+    summed = [pair.name_on("target", name) for name in pair.sum_columns]
+    rows = arrivals.select("load_id", F.lit(1).alias("_rows"), *summed)
+    markers = completions.selectExpr("load_id", "coalesce(row_count, 0) AS _announced")
+    totals = [F.sum(name).alias(name) for name in ("_rows", *summed)]
+    loads = union_all([rows, markers]).withColumn("micros", now).groupBy("load_id")
+    state = loads.agg(*totals, F.max("_announced").alias("_announced"), F.max("micros").alias("micros"))
+    return state.where("coalesce(_rows, 0) >= _announced")
+
+
+def _added_up(loads: DataFrame, pair: TablePair) -> DataFrame:
+    def total(column: str) -> Column:
+        return F.zeroifnull(F.sum(column))
+
+    return side_figures(loads, "target", [(pair, total("_rows"), total)])

@@ -14,7 +14,7 @@ from crosstally.sources import schemas
 from crosstally.sources.files import read_arrivals
 from crosstally.sources.history import History
 from crosstally.streaming.live_verdicts import LiveVerdicts
-from crosstally.streaming.load_totals import reconcile_on_load
+from crosstally.streaming.load_totals import COMPLETIONS, reconcile_on_load
 from crosstally.streaming.open_incidents import OpenIncidents, scheduled_outcomes
 from crosstally.streaming.result_collector import ResultCollector
 from crosstally.streaming.stranded_lines import StrandedLines, sightings
@@ -199,3 +199,26 @@ def test_a_running_reconciliation_can_follow_a_growing_source(spark, tmp_path):
         inbox.deliver(line(1))
         catch_up()
     assert bag(history.read().select("source_value", "status")) == bag([(1, "pass"), (10, "pass")])
+
+
+def test_with_completion_markers_half_a_load_records_no_run(spark, tmp_path, run_with_a_stop):
+    lines, markers = Inbox(spark, tmp_path / "in", schemas.LOADED_LINES), Inbox(spark, tmp_path / "done", COMPLETIONS)
+    source, history = {"vbap": table(schemas.LINES, [line(1), line(2)])}, History(spark, tmp_path / "history")
+
+    def start():
+        arguments = lines.stream, orders.LANDED_LINES, source, DEV, history, str(tmp_path)
+        return reconcile_on_load(*arguments, completions=markers.stream)
+
+    def recorded():
+        start().awaitTermination()
+        return [(row.target_value, row.status) for row in history.read().orderBy("run_timestamp", "metric").collect()]
+
+    lines.deliver(line(1, load=1))
+    markers.deliver((1, 2))
+    assert recorded() == []
+    lines.deliver(line(2, load=1), line(3, load=2))
+    run_with_a_stop(start, history, "record")
+    lines.deliver(line(4, load=2))
+    assert recorded() == [(2, "pass"), (20, "pass")]
+    markers.deliver((2, None))
+    assert recorded() == [(2, "pass"), (20, "pass"), (4, "flag"), (40, "flag")]
