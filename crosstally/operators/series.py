@@ -7,6 +7,7 @@ large ones are cut into pieces, worked on in parallel, and settled from a row or
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,6 +39,36 @@ class Groups:
         self._large = materialize(sizes.drop("_rows"), "large-groups")
         self._are_all_ordinary = self._large.isEmpty()
 
+    def divided_by(self, *keys: str) -> Groups:
+        """Finer groups, without counting again: those within a large group are taken to be large."""
+        finer = copy(self)
+        finer.keys, finer._hashed_keys = [*self.keys, *keys], [*self._hashed_keys, *keys]
+        return finer
+
+    def with_running_count(
+        self, rows: DataFrame, order_by: Sequence[Column | str], block: Column, name: str, where: Column | None = None
+    ) -> DataFrame:
+        """Add ``name``: how many of the group's rows up to this one there are, or satisfy ``where``.
+
+        ``block`` is as in ``with_previous``.
+        """
+        count = F.count("*") if where is None else F.count_if(where)
+
+        def so_far(*scope: str) -> Column:
+            return count.over(self._window(*scope).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0))
+
+        def whole(part: DataFrame) -> DataFrame:
+            return part.withColumn(name, so_far())
+
+        def in_pieces(part: DataFrame) -> DataFrame:
+            placed, piece = part.withColumn("_block", block), [*self._hashed_keys, "_block"]
+            earlier = F.sum("_rows").over(self._window().orderBy("_block")) - F.col("_rows")
+            offsets = placed.groupBy(piece).agg(count.alias("_rows")).select(*piece, earlier.alias("_earlier"))
+            counted = (so_far("_block") + F.col("_earlier")).alias(name)
+            return join_null_safe(placed, offsets, piece).select(*rows.columns, counted)
+
+        return self._by_size(rows, whole, in_pieces)
+
     def gathered(self, rows: DataFrame, value: Column, name: str, *others: Column) -> DataFrame:
         """Per group, the aggregates ``others`` and under ``name`` the sorted list of every row's ``value``.
 
@@ -200,5 +231,5 @@ class Groups:
         hashed = rows.withColumn("_hash", F.xxhash64(*self.keys))
         if self._are_all_ordinary:
             return whole(hashed).drop("_hash")
-        ordinary, large = (join_null_safe(hashed, self._large, self.keys, how) for how in ("anti", "semi"))
+        ordinary, large = (join_null_safe(hashed, self._large, self._large.columns, how) for how in ("anti", "semi"))
         return whole(ordinary).drop("_hash").unionByName(in_pieces(large).drop("_hash"))

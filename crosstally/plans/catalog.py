@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.json_text import is_object
 from crosstally.functions.text import WORD, strip_space
 from crosstally.operators.series import Groups, hour_block
 from crosstally.sources import artifacts
@@ -24,15 +23,7 @@ def catalog_models(builds: DataFrame) -> DataFrame:
 
 def unreadable_artifacts(builds: DataFrame, names: tuple[str, ...] = ("manifest", "catalog")) -> DataFrame:
     """The artifacts that the other jobs pass over, and why."""
-    faults = [
-        F.struct(
-            F.lit(name).alias("artifact"),
-            F.when(F.isnull(f"{name}_json"), "missing")
-            .when(~is_object(F.col(f"{name}_json")), "unreadable")
-            .alias("problem"),
-        )
-        for name in names
-    ]
+    faults = [F.struct(F.lit(it).alias("artifact"), artifacts.problem(builds, it).alias("problem")) for it in names]
     return builds.select("build_id", "project", F.inline(F.array(*faults))).where("problem IS NOT NULL")
 
 

@@ -1,12 +1,14 @@
-"""Dependencies between the models of each build."""
+"""Dependencies between the models of each build, and their definitions over time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.plans import lineage
+from crosstally.plans.model_store import ModelStore
 from crosstally.queries.catalog import CHANGED_MODELS_SQL, MODELS, NEWEST_BUILDS
 from crosstally.queries.inputs import policies
+from crosstally.session import scratch_folder
 from crosstally.sources.files import ParquetTables
 
 _EDGES = f"""{MODELS}, mentions AS (
@@ -128,3 +130,36 @@ SELECT project, build_id, model, environment, coalesce(metrics, 0)::INTEGER AS m
 FROM (SELECT project, build_id, model, environment FROM models SEMI JOIN newest USING (build_id), env_policy)
 LEFT JOIN checked USING (model, environment) LEFT JOIN below USING (build_id, model, environment)
 """
+
+
+def model_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each definition of each model was in force, from a store to which the builds of two months come late."""
+    builds, store = ParquetTables(spark, data_dir)["model_builds"], ModelStore(spark, scratch_folder(spark, "models"))
+    early, recent = "built_at < TIMESTAMP_NTZ '2026-03-01'", "built_at >= TIMESTAMP_NTZ '2026-05-01'"
+    for delivery in early, recent, f"NOT ({early} OR {recent})":
+        store.deliver(builds.where(delivery))
+    return store.versions.read()
+
+
+MODEL_VERSION_HISTORY_SQL = f"""
+WITH {_EDGES},
+ordered AS (
+    SELECT build_id, project, built_at, row_number() OVER (PARTITION BY project ORDER BY built_at, build_id) AS turn
+    FROM builds WHERE manifest IS NOT NULL),
+parents AS (
+    SELECT build_id, model, list([parent_kind, parent] ORDER BY parent_kind, parent) AS parents
+    FROM edges GROUP BY ALL),
+defined AS (
+    SELECT o.*, model, relative_path, coalesce(node ->> 'raw_code', '') AS code, parents,
+           turn - row_number() OVER (PARTITION BY o.project, model, relative_path, code, parents ORDER BY turn) AS gaps
+    FROM ordered o JOIN models USING (build_id) LEFT JOIN parents USING (build_id, model)),
+stretches AS (
+    SELECT project, model, relative_path, arg_min(build_id, turn) AS first_build_id, min(built_at) AS valid_from,
+           count(*) AS build_count, max(turn) AS last_turn
+    FROM defined GROUP BY project, model, relative_path, code, parents, gaps)
+SELECT s.project, s.model, row_number() OVER (PARTITION BY s.project, s.model ORDER BY last_turn)::INT AS version_no,
+       s.relative_path, first_build_id, valid_from, build_count, o.built_at AS valid_to,
+       CASE WHEN m.model IS NOT NULL THEN 'changed' WHEN o.build_id IS NOT NULL THEN 'removed' END AS ended_by
+FROM stretches s LEFT JOIN ordered o ON o.project = s.project AND o.turn = last_turn + 1
+LEFT JOIN models m ON m.build_id = o.build_id AND m.model = s.model
+"""

@@ -1,11 +1,12 @@
 """Reading of the two JSON artifacts that a model build leaves: its manifest and its catalog.
 
 The texts are large, so they are parsed within a build's own row, and only for the builds that a job needs.
+Every function here also takes builds that ``parse_builds`` has read before, and then parses nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +19,15 @@ from crosstally.operators.keyed import latest_per_key
 from crosstally.session import materialize
 
 _CATALOG_ENTRY = "columns map<string, struct<name:string, type:string, index:double>>"
+_ARTIFACT_COLUMNS = ("manifest_json", "catalog_json", "manifest_problem", "catalog_problem", "models")
 
 
 class Facet(NamedTuple):
-    """A part of a model's description: the node fields that it needs, and what it makes of a node and its id."""
+    """A part of a model's description: the node fields that it needs, and the ``names`` that it makes of a node."""
 
     fields: tuple[str, ...]
     read: Callable[[Column, Column], dict[str, Column]]
+    names: tuple[str, ...]
 
 
 def _location(node: Column, node_id: Column) -> dict[str, Column]:
@@ -41,6 +44,10 @@ def _sql(node: Column, node_id: Column) -> dict[str, Column]:
     return {"sql_text": first_filled(node["compiled_code"], node["raw_code"], otherwise="")}
 
 
+def _raw_code(node: Column, node_id: Column) -> dict[str, Column]:
+    return {"raw_code": F.coalesce(node["raw_code"], F.lit(""))}
+
+
 def _parents(node: Column, node_id: Column) -> dict[str, Column]:
     def ref_name(ref: Column) -> Column:
         """A ref is an object with a name or, in older manifests, a list that starts with it."""
@@ -72,11 +79,27 @@ def _observed(node: Column, node_id: Column) -> dict[str, Column]:
     return {"observed": let(F.try_element_at("catalog", node_id), in_order)}
 
 
-LOCATION = Facet(("path:string", "schema:string"), _location)
-SQL = Facet(("compiled_code:string", "raw_code:string"), _sql)
-PARENTS = Facet(("sources:array<array<string>>", "refs:array<variant>"), _parents)
-DOCUMENTED = Facet(("columns:map<string, struct<data_type:string, description:string>>",), _documented)
-OBSERVED = Facet((), _observed)
+LOCATION = Facet(("path:string", "schema:string"), _location, ("node_id", "relative_path", "layer", "schema_name"))
+SQL = Facet(("compiled_code:string", "raw_code:string"), _sql, ("sql_text",))
+RAW_CODE = Facet(("raw_code:string",), _raw_code, ("raw_code",))
+PARENTS = Facet(("sources:array<array<string>>", "refs:array<variant>"), _parents, ("sources", "refs"))
+DOCUMENTED = Facet(("columns:map<string, struct<data_type:string, description:string>>",), _documented, ("documented",))
+OBSERVED = Facet((), _observed, ("observed",))
+
+
+def parse_builds(builds: DataFrame) -> DataFrame:
+    """Every build with all facets of its ``models`` in place of its artifacts, and the ``problem`` of each artifact."""
+    parsed = _with_models(builds, (LOCATION, SQL, RAW_CODE, PARENTS, DOCUMENTED, OBSERVED))
+    results = {"manifest": "models", "catalog": "catalog"}
+    problems = {f"{name}_problem": _problem(name, F.isnotnull(result)) for name, result in results.items()}
+    return parsed.withColumns(problems).drop("manifest_json", "catalog_json", "catalog")
+
+
+def problem(builds: DataFrame, artifact: str) -> Column:
+    """Whether the 'manifest' or 'catalog' of a build is 'missing' or 'unreadable'; null if it is sound."""
+    if _are_parsed(builds):
+        return F.col(f"{artifact}_problem")
+    return _problem(artifact, is_object(F.col(f"{artifact}_json")))
 
 
 def named_builds(builds: DataFrame, naming: DataFrame) -> DataFrame:
@@ -89,7 +112,7 @@ def named_builds(builds: DataFrame, naming: DataFrame) -> DataFrame:
 
 def newest_readable(builds: DataFrame) -> DataFrame:
     """Each project's newest build among those whose manifest is readable."""
-    checked = builds.withColumn("is_readable", evaluate_once(is_object(F.col("manifest_json"))))
+    checked = builds.withColumn("is_readable", evaluate_once(problem(builds, "manifest").isNull()))
     readable = checked.where("is_readable").select("project", "built_at", "build_id")
     return named_builds(builds, latest_per_key(readable, ["project"], ["built_at", "build_id"]))
 
@@ -100,12 +123,24 @@ def read_builds(builds: DataFrame, *facets: Facet) -> DataFrame:
     A model has its name in ``model`` and the fields of the given facets; the rest of the manifest is
     skipped. Only ``OBSERVED`` reads the catalog; with it, ``has_catalog`` tells if that is readable.
     """
-    fields = ["resource_type:string", "name:string", *(field for facet in facets for field in facet.fields)]
+    kept = [name for name in builds.columns if name not in _ARTIFACT_COLUMNS]
+    if _are_parsed(builds):
+        names = ["model", *(name for facet in facets for name in facet.names)]
+        readable, has_catalog = builds.where("manifest_problem IS NULL"), F.isnull("catalog_problem")
+        models = F.arrays_zip(*(F.col("models")[name].alias(name) for name in names))
+    else:
+        readable, has_catalog = _with_models(builds, facets).where("models IS NOT NULL"), F.isnotnull("catalog")
+        models = F.col("models")
+    if OBSERVED in facets:
+        kept.append(has_catalog.alias("has_catalog"))
+    return readable.select(*kept, models.alias("models"))
+
+
+def _with_models(builds: DataFrame, facets: Sequence[Facet]) -> DataFrame:
+    fields = dict.fromkeys(["resource_type:string", "name:string", *(it for facet in facets for it in facet.fields)])
     nodes = typed_members(F.col("manifest_json"), "nodes", f"struct<{', '.join(fields)}>")
-    kept = [name for name in builds.columns if name not in ("manifest_json", "catalog_json")]
     if OBSERVED in facets:
         builds = builds.withColumn("catalog", evaluate_once(raw_members(F.col("catalog_json"), "nodes")))
-        kept.append(F.isnotnull("catalog").alias("has_catalog"))
 
     def is_model(entry: Column) -> Column:
         return (entry["value"]["resource_type"] == "model") & (entry["value"]["name"] != "")
@@ -118,7 +153,7 @@ def read_builds(builds: DataFrame, *facets: Facet) -> DataFrame:
         return F.struct(*(value.alias(name) for name, value in described.items()))
 
     models = let(F.transform(F.filter(nodes, is_model), describe), _last_of_each_name)
-    return builds.select(*kept, evaluate_once(models).alias("models")).where("models IS NOT NULL")
+    return builds.withColumn("models", evaluate_once(models))
 
 
 def read_models(builds: DataFrame, *facets: Facet) -> DataFrame:
@@ -139,6 +174,14 @@ def known_columns(observed: Column, documented: Column) -> Column:
     return F.coalesce(observed, F.transform(F.map_entries(documented), declared), F.array())
 
 
+def _are_parsed(builds: DataFrame) -> bool:
+    return "manifest_problem" in builds.columns
+
+
+def _problem(artifact: str, is_readable: Column) -> Column:
+    return F.when(F.isnull(f"{artifact}_json"), "missing").when(~is_readable, "unreadable")
+
+
 def _column(name: Column, data_type: Column) -> Column:
     return F.struct(name.alias("column_name"), data_type.alias("data_type")).alias("column")
 
