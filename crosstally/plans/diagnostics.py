@@ -14,6 +14,7 @@ from crosstally.operators.bags import count_copies, side_by_side, totals_by
 from crosstally.operators.keyed import join_null_safe, join_spread, union_all
 from crosstally.operators.measures import COPIES
 from crosstally.operators.profile import approximate_distinct
+from crosstally.operators.segments import broadest_segments
 from crosstally.operators.series import Groups
 from crosstally.plans.orders import (
     LINE_COLUMNS,
@@ -255,3 +256,28 @@ def _expected_orders(source: Tables, layers: Tables) -> DataFrame:
     landed = apply_status_rules(layers["landing_vbak"]).groupBy("order_id").count()
     expected = apply_status_rules(source["vbak"]).join(landed, "order_id", "left")
     return expected.selectExpr("order_id", "true AS is_expected", "coalesce(count, 0) AS headers")
+
+
+def missing_segments(expected: DataFrame, served: DataFrame, min_rows: int = 20, min_share: float = 0.5) -> DataFrame:
+    """The broadest combinations of status, month, day, customer and material in which serve has lost lines.
+
+    A line is missing if no served row has its key. A combination is listed if at least ``min_rows`` of its lines are
+    missing, and at least ``min_share`` of them, unless that already holds under fewer of its conditions.
+    """
+    present = served.selectExpr("sales_order_id AS order_id", "line_item_number AS item_id", "true AS is_served")
+    lines = expected.join(present.distinct(), ["order_id", "item_id"], "left")
+    attributes = ["status", "order_month", "order_date", "customer_id", "material_id"]
+    return broadest_segments(
+        lines.withColumn("order_month", F.trunc("order_date", "month")),
+        attributes,
+        F.isnull("is_served"),
+        F.col("net_value"),
+        min_rows,
+        min_share,
+        implies={"order_date": "order_month"},
+    ).selectExpr(
+        *attributes,
+        "rows AS expected_rows",
+        "marked_rows AS missing_rows",
+        "CAST(marked_amount AS decimal(25,2)) AS missing_value",
+    )

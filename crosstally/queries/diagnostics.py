@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosstally.operators import bags, profile, row_match
+from crosstally.operators import bags, discovery, profile, row_match
 from crosstally.plans import diagnostics, orders
 from crosstally.queries.inputs import (
     EXPECTED_LINES,
@@ -211,3 +211,34 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
     for table, columns in _PROFILED.items()
     for column in columns
 )
+
+
+def missing_line_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain a row-count flag: the broadest segments of which serve lacks 20 lines or more, and at least half."""
+    tables = ParquetTables(spark, data_dir)
+    return diagnostics.missing_segments(expected_lines(tables), tables["serve_snapshot"], min_rows=20, min_share=0.5)
+
+
+_ATTRIBUTES = ("status", "order_month", "order_date", "customer_id", "material_id")
+
+MISSING_LINE_SEGMENTS_SQL = f"""
+WITH {EXPECTED_LINES},
+lines AS (
+    SELECT *, date_trunc('month', order_date)::DATE AS order_month,
+           NOT EXISTS (FROM serve_snapshot WHERE sales_order_id = order_id AND line_item_number = item_id) AS is_missing
+    FROM expected),
+segments AS (
+    SELECT {", ".join(_ATTRIBUTES)}, count(*) AS expected_rows, count(*) FILTER (is_missing) AS missing_rows,
+           sum(net_value) FILTER (is_missing) AS missing_value
+    FROM lines GROUP BY CUBE (status, customer_id, material_id), ROLLUP (order_month, order_date)
+    HAVING grouping({", ".join(_ATTRIBUTES)}) < 31 AND missing_rows >= 20 AND 2 * missing_rows >= expected_rows)
+SELECT s.* FROM segments s JOIN segments wider
+ON {" AND ".join(f"(wider.{name} IS NULL OR wider.{name} = s.{name})" for name in _ATTRIBUTES)}
+GROUP BY ALL HAVING count(*) = 1
+"""
+
+
+def discover_keys_and_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys, references and renamed columns of the source and served tables that 99% of their rows bear out."""
+    tables = ParquetTables(spark, data_dir)
+    return discovery.keys_and_links(spark, {name: tables[name] for name in ("vbak", "vbap", "serve_snapshot")}, 0.99)
