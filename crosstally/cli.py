@@ -19,16 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstally.operators.answers import Pace
 from crosstally.operators.checks import DEFAULT_SAMPLE_SIZE
 from crosstally.plans import docs, exports, orders, reports, runs, triage
+from crosstally.plans.model_store import ModelStore
 from crosstally.plans.warehouse import Warehouse, load_report
 from crosstally.policy import Policies, UnknownEnvironment
 from crosstally.responders import comment_summariser, keyword_classifier
 from crosstally.session import build_session, pin
 from crosstally.sources import schemas
+from crosstally.sources.bucketed import Buckets
 from crosstally.sources.database import DatabaseTables
 from crosstally.sources.files import CatalogTables, ParquetTables, Tables
-from crosstally.sources.history import History
+from crosstally.sources.history import History, HistoryConflict
+from crosstally.sources.namespaces import NameTaken
 
 FAILED, REFUSED, BLOCKED = 1, 2, 3
+_REFUSALS = (UnknownEnvironment, triage.UnknownRun, HistoryConflict, NameTaken, FileExistsError, FileNotFoundError)
 
 _OPTIONS = {
     "source": dict(required=True, help="folder with vbak.parquet and vbap.parquet, jdbc:URL or catalog:NAMESPACE"),
@@ -39,6 +43,9 @@ _OPTIONS = {
         help="how a JDBC source compares text; unless that is unknown, it computes the filtered totals itself",
     ),
     "warehouse": dict(required=True, help="folder of the warehouse"),
+    "buckets": dict(type=lambda text: Buckets(int(text)), help="divide the loaded tables by order into this many"),
+    "tests": dict(required=True, type=Path, help="folder of schema files and SQL files that declare tests"),
+    "namespace": dict(required=True, help="namespace of the Spark catalog"),
     "exclude": dict(nargs="*", default=orders.EXCLUDED_STATUSES, help="order statuses that prep leaves out"),
     "history": dict(required=True, help="folder of the history of check results"),
     "policy": dict(required=True, help="Parquet table or .json file with one policy per environment"),
@@ -61,6 +68,7 @@ _OPTIONS = {
     "changes": dict(required=True, help="Parquet table of code changes"),
     "replies": dict(help="Parquet table of classifier replies; without it, --classifier is asked"),
     "builds": dict(required=True, help="Parquet table of model builds"),
+    "model-store": dict(help="folder in which builds are kept parsed, so that only new ones are read"),
     "pages": dict(help="Parquet table of pages that exist already"),
     "output": dict(required=True, help="folder for what the job writes"),
     "html": dict(type=Path, help="also write the dashboard as this HTML file"),
@@ -70,6 +78,7 @@ _OPTIONS = {
     "tables": dict(required=True, help="folder with one <name>.parquet per table"),
     "decisions": dict(help="output folder of 'triage', whose verdicts are shown too"),
     "run-id": dict(help="only this run"),
+    "request": dict(help="a name for this request about --run-id; repeat it to restart without asking again"),
     "save": dict(help="write the rows to this new Parquet folder instead of printing them"),
     "triage": dict(required=True, help="output folder of 'triage'"),
 }
@@ -89,10 +98,10 @@ def _command(name: str, options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("load", f"{_SOURCE_OPTIONS} warehouse")
+@_command("load", f"{_SOURCE_OPTIONS} warehouse buckets")
 def _load(spark: SparkSession, given: argparse.Namespace) -> None:
     """Copy the source tables into the warehouse."""
-    _show(load_report(Warehouse(spark, given.warehouse).load(_source(spark, given))))
+    _show(load_report(Warehouse(spark, given.warehouse, buckets=given.buckets).load(_source(spark, given))))
 
 
 @_command("build", "warehouse exclude")
@@ -109,6 +118,20 @@ def _assert(spark: SparkSession, given: argparse.Namespace) -> int:
     return 0 if outcomes.where("NOT passed").isEmpty() else FAILED
 
 
+@_command("audit", "warehouse exclude tests save")
+def _audit(spark: SparkSession, given: argparse.Namespace) -> int:
+    """Run your own declared tests on the warehouse, and list the offending values."""
+    findings = Warehouse(spark, given.warehouse, given.exclude).audit(given.tests)
+    _show_or_save(findings, given)
+    return 0 if findings.where("status IN ('fail', 'error')").isEmpty() else FAILED
+
+
+@_command("publish", "warehouse exclude namespace")
+def _publish(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Enter the five models in the catalog, for other sessions to query by name."""
+    Warehouse(spark, given.warehouse, given.exclude).publish(given.namespace)
+
+
 @_command("data-load", _CHECK_OPTIONS)
 def _data_load(spark: SparkSession, given: argparse.Namespace) -> int:
     """Reconcile the warehouse as it is, and record the run."""
@@ -116,10 +139,10 @@ def _data_load(spark: SparkSession, given: argparse.Namespace) -> int:
     return _report(runs.data_load_check(targets=targets, subject=given.warehouse, **_check_arguments(spark, given)))
 
 
-@_command("nightly", _CHECK_OPTIONS)
+@_command("nightly", f"{_CHECK_OPTIONS} buckets")
 def _nightly(spark: SparkSession, given: argparse.Namespace) -> int:
     """Load, build and reconcile the warehouse, and record the run."""
-    warehouse = Warehouse(spark, given.warehouse, given.exclude)
+    warehouse = Warehouse(spark, given.warehouse, given.exclude, buckets=given.buckets)
     return _report(runs.nightly_load_and_check(warehouse=warehouse, **_check_arguments(spark, given)))
 
 
@@ -139,14 +162,15 @@ def _code_change(spark: SparkSession, given: argparse.Namespace) -> int:
     return _report(outcome)
 
 
-@_command("triage", f"history policy changes run-id replies classifier {_PACE_OPTIONS} output")
+@_command("triage", f"history policy changes run-id request replies classifier {_PACE_OPTIONS} output")
 def _triage(spark: SparkSession, given: argparse.Namespace) -> None:
     """Decide the flagged code-change runs that have no verdict, or one run by its id, and fill the outbox."""
-    history, policies = History(spark, given.history).read(), _policies(spark, given)
+    store, policies = History(spark, given.history), _policies(spark, given)
     changes = spark.read.schema(schemas.CHANGES).parquet(given.changes)
     if given.run_id:
-        _show(triage.triage_run(given.run_id, history, changes, policies, given.classifier, given.output))
+        _show(triage.triage_run(given.run_id, store, changes, policies, given.classifier, given.output, given.request))
         return
+    history = store.read()
     if given.replies:
         replies = spark.read.schema(schemas.REPLIES).parquet(given.replies)
         decisions = triage.decide_from_replies(history, changes, replies, policies)
@@ -158,11 +182,24 @@ def _triage(spark: SparkSession, given: argparse.Namespace) -> None:
     _show(log.decisions.read().groupBy("outcome", "final_classification").count())
 
 
-@_command("docs", f"changes builds pages summariser {_PACE_OPTIONS} output")
+@_command("models", "builds output")
+def _models(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Add new builds to a store of parsed models, and revise the models' versions."""
+    store = ModelStore(spark, given.output)
+    store.deliver(spark.read.schema(schemas.BUILDS).parquet(given.builds))
+    print(store.versions.read().count(), "versions are stored;", store.unreadable().count(), "builds are unreadable")
+
+
+@_command("docs", f"changes builds model-store pages summariser {_PACE_OPTIONS} output")
 def _docs(spark: SparkSession, given: argparse.Namespace) -> None:
     """Publish the documentation pages that code changes call for."""
     site, changes = _site(spark, given), spark.read.schema(schemas.CHANGES).parquet(given.changes)
-    site.publish(changes, spark.read.schema(schemas.BUILDS).parquet(given.builds), given.summariser, _pace(given))
+    builds = spark.read.schema(schemas.BUILDS).parquet(given.builds)
+    if given.model_store:
+        store = ModelStore(spark, given.model_store)
+        store.deliver(builds)
+        builds = store.builds()
+    site.publish(changes, builds, given.summariser, _pace(given))
     _show(site.status().groupBy("action").count())
     print(site.unsummarised().count(), "pages are waiting for a summary")
 
@@ -170,7 +207,7 @@ def _docs(spark: SparkSession, given: argparse.Namespace) -> None:
 @_command("write-ups", "triage history changes builds pages output")
 def _write_ups(spark: SparkSession, given: argparse.Namespace) -> None:
     """Publish a page for every discrepancy that triage accepted as expected."""
-    site, outbox = _site(spark, given), triage.DecisionLog(spark, given.triage).outbox.read()
+    site, outbox = _site(spark, given), triage.DecisionLog(spark, given.triage).current_messages()
     changes = spark.read.schema(schemas.CHANGES).parquet(given.changes)
     builds = spark.read.schema(schemas.BUILDS).parquet(given.builds)
     pages = site.publish_write_ups(docs.write_ups(outbox, History(spark, given.history).read(), changes, builds))
@@ -180,12 +217,8 @@ def _write_ups(spark: SparkSession, given: argparse.Namespace) -> None:
 @_command("runs", "history decisions run-id save")
 def _runs(spark: SparkSession, given: argparse.Namespace) -> None:
     """Show the newest runs, or all checks of one."""
-    history = _results(spark, given)
-    rows = reports.run_detail(history, given.run_id) if given.run_id else reports.recent_runs(history)
-    if given.save:
-        rows.write.parquet(given.save)
-    else:
-        _show(rows)
+    history = _results(spark, given, given.run_id)
+    _show_or_save(reports.run_detail(history, given.run_id) if given.run_id else reports.recent_runs(history), given)
 
 
 @_command("dashboard", "history decisions output html")
@@ -241,7 +274,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     given = parser.parse_args(arguments)
     try:
         return given.run(spark or build_session(), given) or 0
-    except (UnknownEnvironment, triage.UnknownRun, FileExistsError, FileNotFoundError) as refusal:
+    except _REFUSALS as refusal:
         print(f"crosstally: {refusal}", file=sys.stderr)
         return REFUSED
 
@@ -274,8 +307,9 @@ def _pace(given: argparse.Namespace) -> Pace:
     return Pace(given.parallel_calls, given.instalment_seconds, given.ask_again)
 
 
-def _results(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    stored = History(spark, given.history).read()
+def _results(spark: SparkSession, given: argparse.Namespace, run_id: str | None = None) -> DataFrame:
+    history = History(spark, given.history)
+    stored = history.run(run_id) if run_id else history.read()
     return triage.DecisionLog(spark, given.decisions).laid_over(stored) if given.decisions else stored
 
 
@@ -304,6 +338,13 @@ def _report(outcome: runs.Outcome) -> int:
     return BLOCKED if outcome.blocking else outcome.exit_code
 
 
+def _show_or_save(rows: DataFrame, given: argparse.Namespace) -> None:
+    if given.save:
+        rows.write.parquet(given.save)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     """Print every row, separated by tabs. Only one partition is fetched at a time."""
     lines = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
