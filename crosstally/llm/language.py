@@ -1,26 +1,27 @@
 """Language identification with averaged subword embeddings and a linear softmax, after Joulin et al. (2017).
 
 A text is the mean of the embeddings of its subwords: the hashed runs of two to four bytes within its lower-cased
-words and their edges. The model is trained by stochastic gradient descent on a bounded sample. A held-back part of
-the sample calibrates it twice. It sets a temperature that depends on the text's length, so that a score is about
-the chance of being right even for a few words. And it shows what share of a text's subwords is normally known from
-training, which exposes text in a language that the model has never seen.
+words and their edges. The model is trained by stochastic gradient descent, in epochs over a bounded sample of whole
+texts. A held-back part of the sample calibrates it twice. It sets a temperature that depends on the text's length, so
+that a score is about the chance of being right even for a few words. And it shows what share of a text's subwords is
+normally known from training, which exposes text in a language that the model has never seen.
 """
 
 from __future__ import annotations
 
-from itertools import product
+from collections.abc import Iterator
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.llm.arrays import GOLDEN, bounds_of, mix, numbers_at_every_byte, reduce_each
-from crosstally.llm.blocks import block_udf, broadcast_model, lists, map_blocks, structs
-from crosstally.llm.tables import text_column, with_fields
+from crosstally.llm.arrays import bounds_of, numbers_at_every_byte, ranges, reduce_each
+from crosstally.llm.blocks import block_udf, broadcast_model, structs
+from crosstally.llm.tables import Steps, text_column, with_fields
 from crosstally.llm.words import ALPHABETIC, SPACE, spaced_bytes
 
 UNDETERMINED = "und"
@@ -34,10 +35,11 @@ MULTIPLIERS = {2: 0x9E3779B1, 3: 0x85EBCA77, 4: 0xC2B2AE3D}
 PRECISION = 2**-16
 STRETCH_BYTES = 1 << 16
 
-# A sampled text is represented by this many runs of consecutive subwords, drawn from all over it.
-EXCERPTS, EXCERPT_SUBWORDS = 16, 16
-BAG_SIZES = [EXCERPT_SUBWORDS << doubling for doubling in range(EXCERPTS.bit_length())]
-STEPS, BATCH_ROWS, LEARNING_RATE = 1500, 32, 0.5
+# Beside each whole text, training and calibration see a few words from anywhere in it, to learn about short texts.
+EXCERPT_BYTES = (8, 16, 32)
+# A small sample gets more epochs, towards this many steps.
+FEWEST_EPOCHS, MOST_EPOCHS, WANTED_STEPS = 5, 40, 16_000
+LEARNING_RATE, OUTPUT_RATE = 0.5, 1 / 64
 HELD_BACK_EVERY = 5
 
 PREDICTION = "lang_pred string, score double, rejected boolean"
@@ -66,32 +68,24 @@ class LanguageModel(NamedTuple):
         return _log_softmax(scores * _inverse_temperature(counts, self.sharpness, self.half_sharp_at))
 
 
-def fit_language_model(labelled: DataFrame, max_rows: int = 20_000, seed: int = 0) -> LanguageModel:
-    """Train on at most ``max_rows`` distinct texts of ``labelled``, shared evenly among the values of ``lang``.
+def fit_language_model(labelled: DataFrame, max_rows: int = 4_000, seed: int = 0) -> LanguageModel:
+    """Train on at most ``max_rows`` distinct whole texts of ``labelled``, shared evenly among the values of ``lang``.
 
-    Texts are chosen by their hash, so the model depends on neither ids nor partitioning. Rows without a language
-    or a letter are left out. If none remains, the model's only language is ``und``.
+    A language with no more distinct texts than its share gives all of them, however often any is repeated. Of the
+    others, texts are chosen by their hash, so the model depends on neither ids nor partitioning. Rows without a
+    language or a letter are left out. If none remains, the model's only language is ``und``.
     """
-    rows = labelled.dropna(subset="lang").select(F.col("lang").cast("string"), text_column().alias("text"))
-    sizes = dict(rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    shares = [max_rows / len(sizes) / size for size in sizes.values()]
-    share = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), F.lit(shares))[F.col("lang")]
-    drawn = rows.withColumn("draw", F.xxhash64("text")).where(F.col("draw") / 2.0**64 + 0.5 <= share)
-    bags = map_blocks(drawn.where(F.col("text").rlike(LETTER)), _bags, "lang string, draw long, bag array<int>")
-    sample = bags.distinct().orderBy(F.xxhash64("draw"), "lang").limit(max_rows).toArrow()
+    sample = _sample(labelled, max_rows)
     if not len(sample):
         nothing = np.zeros((1, 1 << BUCKET_BITS), np.int32)
         return LanguageModel([UNDETERMINED], nothing, np.zeros((1, 1)), nothing[0])
 
     languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
-    bags = sample["bag"].combine_chunks().flatten().to_numpy().reshape(len(labels), -1)
-    held_back = np.zeros(len(labels), bool)
+    texts, held_back, random = sample["text"].combine_chunks(), np.zeros(len(labels), bool), np.random.default_rng(seed)
     for label in range(len(languages)):
         held_back[np.flatnonzero(labels == label)[HELD_BACK_EVERY - 1 :: HELD_BACK_EVERY]] = True
-    model = _train(languages.tolist(), bags[~held_back], labels[~held_back], np.random.default_rng(seed))
-    return _calibrated(model, bags[held_back], labels[held_back]) if held_back.any() else model
+    model = _train(languages.tolist(), texts.filter(~held_back), labels[~held_back], random)
+    return _calibrated(model, texts.filter(held_back), labels[held_back], random) if held_back.any() else model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:
@@ -128,59 +122,103 @@ def _subwords(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return buckets, bounds_of(reduce_each(np.add, exists, (bounds - bounds[0]) * len(MULTIPLIERS)))
 
 
-def _bags(block: pa.RecordBatch) -> dict:
-    subwords, bounds = _subwords(*_word_bytes(block["text"]))
-    draws = mix(block["draw"].to_numpy().view(np.uint64)[:, None] + np.arange(EXCERPTS, dtype=np.uint64) * GOLDEN)
-    places = (draws >> 2).view(np.int64)[:, :, None] + np.arange(EXCERPT_SUBWORDS)
-    bags = subwords[bounds[:-1, None] + places.reshape(len(block), -1) % np.diff(bounds)[:, None]]
-    bag = lists(bags.ravel(), np.arange(len(block) + 1) * bags.shape[1])
-    return {"lang": block["lang"], "draw": block["draw"], "bag": bag}
-
-
-def _train(languages: list[str], bags: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> LanguageModel:
-    """Each step sees a random part of each bag, so the model learns to judge short texts as well as long ones."""
-    seen, bags = np.unique(bags, return_inverse=True)
-    vectors = np.zeros((len(seen), DIMENSIONS))
-    output = random.normal(size=(DIMENSIONS, len(languages)))
-    for rate in np.linspace(LEARNING_RATE, 0, STEPS, endpoint=False):
-        rows, size = random.integers(len(bags), size=BATCH_ROWS), random.choice(BAG_SIZES[:3])
-        start = random.integers(bags.shape[1] - size + 1)
-        subwords = bags[rows, start : start + size]
-        means = vectors[subwords].mean(axis=1)
-        errors = np.exp(_log_softmax(means @ output))
-        errors[np.arange(BATCH_ROWS), labels[rows]] -= 1
-        np.subtract.at(vectors, subwords, (rate / size * errors @ output.T)[:, None])
-        output -= rate / BATCH_ROWS * means.T @ errors
+def _sample(labelled: DataFrame, max_rows: int) -> pa.Table:
+    """The ``lang`` and ``text`` of the chosen rows. They are chosen by hashes alone, so no other text is shuffled."""
+    texts = labelled.dropna(subset="lang").select(F.col("lang").cast("string"), text_column().alias("text"))
+    rows = texts.where(F.col("text").rlike(LETTER)).withColumn("draw", F.xxhash64("text"))
+    with Steps() as steps:
+        draws = steps.store(rows.select("lang", "draw").distinct(), "labelled-texts")
+        sizes = dict(draws.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+        if len(sizes) > min(MAX_LANGUAGES, max_rows):
+            raise ValueError(f"lang has more than {min(MAX_LANGUAGES, max_rows)} values")
+        quota = max_rows // max(len(sizes), 1)
+        # Only the lowest hashes are ranked: so many more than the quota that it is all but sure to be filled.
+        shares = F.lit([(2 * quota + 50) / size for size in sizes.values()])
+        share = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), shares)[F.col("lang")]
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+        chosen = draws.where(F.col("draw") / 2.0**64 + 0.5 <= share).withColumn("rank", rank).where(f"rank <= {quota}")
+        found = rows.join(F.broadcast(chosen), ["lang", "draw"], "semi").distinct()
+        return found.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+
+
+def _stretches(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The subwords of all texts, a bounded stretch of bytes at a time."""
+    for start in range(bounds[0], bounds[-1], STRETCH_BYTES):
+        yield _subwords(data, np.clip(bounds, start, start + STRETCH_BYTES))
+
+
+def _bag(data: np.ndarray, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct subwords of one whole text, and the share that each has of all."""
+    subwords, counts = np.zeros(0, np.int32), np.zeros(0)
+    for more, _ in _stretches(data, np.array([start, end])):
+        subwords, places = np.unique(np.append(subwords, more.astype(np.int32)), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, np.ones(len(more))))
+    return subwords, (counts / counts.sum()).astype(np.float32)
+
+
+def _excerpts(data: np.ndarray, bounds: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """The subwords of a few bytes from a random place in each text, as a ragged list."""
+    lengths = np.minimum(random.choice(EXCERPT_BYTES, len(bounds) - 1), np.diff(bounds))
+    # The last subwords of an excerpt end up to three bytes after it.
+    pieces = np.column_stack([lengths, np.full(len(lengths), max(MULTIPLIERS) - 1)])
+    places = ranges(random.integers(bounds[:-1], bounds[1:] - lengths + 1), pieces.sum(axis=1))
+    subwords, own = _subwords(data.take(places, mode="clip"), bounds_of(pieces.ravel()))
+    return subwords[ranges(own[:-1:2], np.diff(own)[::2])], bounds_of(np.diff(own)[::2])
+
+
+def _train(languages: list[str], texts: pa.Array, labels: np.ndarray, random: np.random.Generator) -> LanguageModel:
+    """An epoch takes every text once, in random order: first all its subwords, then those of an excerpt."""
+    data, bounds = _word_bytes(texts)
+    bags = [_bag(data, start, end) for start, end in pairwise(bounds)]
+    vectors, known = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32), np.zeros(1 << BUCKET_BITS, bool)
+    output = random.normal(size=(DIMENSIONS, len(languages))).astype(np.float32)
+
+    def step(subwords: np.ndarray, shares: np.ndarray, label: int, rate: float) -> None:
+        own = vectors.take(subwords, axis=0)
+        mean = shares @ own
+        errors = np.exp(_log_softmax((mean @ output)[None]))[0]
+        errors[label] -= 1
+        vectors[subwords], known[subwords] = own - np.outer(shares, rate * LEARNING_RATE * (output @ errors)), True
+        output[:] -= np.outer(mean, rate * OUTPUT_RATE * errors)
+
+    epochs = min(max(WANTED_STEPS // len(bags), FEWEST_EPOCHS), MOST_EPOCHS)
+    for rates in np.linspace(1, 0, epochs * len(bags), endpoint=False).reshape(epochs, -1).tolist():
+        excerpts, edges = _excerpts(data, bounds, random)
+        for row, rate in zip(random.permutation(len(bags)), rates):
+            step(*bags[row], labels[row], rate)
+            subwords, counts = np.unique(excerpts[edges[row] : edges[row + 1]], return_counts=True)
+            step(subwords, counts / max(counts.sum(), 1), labels[row], rate)
 
     # With few languages, fewer dimensions give the same scores, and each dimension costs a pass over the corpus.
-    basis, output = np.linalg.qr(output)
+    basis, reduced = np.linalg.qr(output.astype(float))
     embeddings = np.zeros((basis.shape[1], 1 << BUCKET_BITS), np.int32)
-    embeddings[:, seen] = np.round(vectors @ basis / PRECISION).T
-    return LanguageModel(languages, embeddings, output * PRECISION, np.bincount(seen, minlength=1 << BUCKET_BITS) > 0)
+    embeddings[:, known] = np.round(vectors[known] @ basis / PRECISION).T
+    return LanguageModel(languages, embeddings, reduced * PRECISION, known)
 
 
-def _calibrated(model: LanguageModel, bags: np.ndarray, labels: np.ndarray) -> LanguageModel:
-    """Choose the temperature under which held-back excerpts of every size get their language with the best odds."""
-    counts = np.repeat(BAG_SIZES, len(bags))
-    excerpts = np.concatenate([bags[:, :size].ravel() for size in BAG_SIZES])
-    scores = model.log_chances(model.totals(excerpts, bounds_of(counts)))
+def _calibrated(
+    model: LanguageModel, texts: pa.Array, labels: np.ndarray, random: np.random.Generator
+) -> LanguageModel:
+    """Choose the temperature under which held-back texts and their excerpts get their language with the best odds."""
+    data, bounds = _word_bytes(texts)
+    whole = sum(model.totals(*stretch) for stretch in _stretches(data, bounds))
+    totals = np.concatenate([whole, *(model.totals(*_excerpts(data, bounds, random)) for _ in EXCERPT_BYTES)])
+    counts, scores = np.maximum(totals[:, 0], 1), model.log_chances(totals)
     # As in Platt scaling the labels are softened, or a sample without errors would call for endless sharpness.
     doubt = 1 / (len(counts) + 2)
 
     def loss(temperature: tuple[float, float]) -> float:
         chances = _log_softmax(scores * _inverse_temperature(counts[:, None], *temperature))
-        right = chances[np.arange(len(counts)), np.tile(labels, len(BAG_SIZES))]
+        right = chances[np.arange(len(counts)), np.resize(labels, len(counts))]
         return -((1 - doubt) * right.mean() + doubt * chances.mean())
 
     sharpness, half_sharp_at = min(product(np.geomspace(0.25, 16, 13), [0, 4, 16, 64, 256]), key=loss)
-    usual_share = np.quantile(model.known[bags].mean(axis=1), 0.01)
+    usual_share = np.quantile(whole[:, 1] / whole[:, 0], 0.01)
     return model._replace(sharpness=sharpness, half_sharp_at=half_sharp_at, min_known_share=usual_share / 2)
 
 
 def _predict(texts: pa.Array, model: LanguageModel, min_score: float) -> pa.Array:
-    data, bounds = _word_bytes(texts)
-    stretches = (np.clip(bounds, start, start + STRETCH_BYTES) for start in range(0, len(data), STRETCH_BYTES))
-    totals = sum(model.totals(*_subwords(data, stretch)) for stretch in stretches)
+    totals = sum(model.totals(*stretch) for stretch in _stretches(*_word_bytes(texts)))
     has_letter = np.asarray(pc.match_substring_regex(texts, LETTER).fill_null(False))
     chances = model.log_chances(totals)
     scores = np.round(np.exp(chances.max(axis=1)), 9) * has_letter

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
 
-from crosstally.llm.language import drop_unidentified, fit_language_model, identify_languages
+from crosstally.llm.language import BUCKET_BITS, MULTIPLIERS, drop_unidentified, fit_language_model, identify_languages
 from tests.llm.corpora import table, with_clashing
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -63,3 +64,32 @@ def test_without_labelled_rows_nothing_is_named_and_only_letterless_texts_are_re
     found = identify_languages(table(spark, [(1, "words"), (2, "42")], partitions=1), blank).collect()
     assert [(row.lang_pred, row.rejected) for row in found] == [("und", False), ("und", True)]
     assert identify_languages(table(spark, []), blank).collect() == []
+
+
+def test_a_rare_language_is_learned_beside_masses_of_copies_and_nulls(spark):
+    rows = sentences(400, 20, 5)
+    masses = spark.range(300_000).selectExpr("id", "IF(id % 2 = 0, 'eauon quélle', NULL)", "'cc'")
+    learned = fit_language_model(table(spark, rows, SCHEMA).union(masses), max_rows=600)
+    rare = [row for row in rows if row[2] == "cc"]
+    found = identify_languages(table(spark, rare, SCHEMA), learned).collect()
+    assert len(rare) < 50 and all(row.lang_pred == "cc" and not row.rejected for row in found)
+
+
+def subwords(text: str) -> list[int]:
+    marked = [f" {word} ".encode() for word in re.findall(r"[^\W\d_]+", text.lower())]
+    runs = (word[at : at + length] for word in marked for length in MULTIPLIERS for at in range(len(word) - length + 1))
+    return [int.from_bytes(run, "little") * MULTIPLIERS[len(run)] % 2**32 >> 32 - BUCKET_BITS for run in runs]
+
+
+def test_training_reads_every_subword_of_a_very_long_text(spark):
+    text = "kari " * 50_000 + "schung " + "tomu " * 50_000
+    learned = fit_language_model(table(spark, [(1, text, "aa")], SCHEMA))
+    assert set(np.flatnonzero(learned.known)) == set(subwords("kari schung tomu"))
+
+
+def test_a_prediction_is_the_softmax_of_the_mean_embedding(spark, model):
+    for row in identify_languages(table(spark, sentences(100, 2, 6), SCHEMA), model).collect():
+        own = subwords(row.text)
+        scores = model.embeddings[:, own].mean(axis=1) @ model.output
+        odds = np.exp(scores * model.sharpness * len(own) / (len(own) + model.half_sharp_at))
+        assert (row.lang_pred, row.score) == (model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum()))
