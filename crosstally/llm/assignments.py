@@ -1,16 +1,17 @@
 """A lexer for what source and configuration files have in common: values assigned to names.
 
-It reads ``name = value`` with ``=``, ``:``, ``:=``, ``=>`` or ``+=``, quoted and subscripted names, type
-annotations, XML elements, a ``name`` or ``key`` entry followed by a ``value``, setters, calls that take a name and
-its value or default, and the password of a URL. A value is a sum of literals and names, with any fallback. A string
-may span lines in triple quotes or as a YAML block, and may mention names as ``$NAME`` or ``{name}``. Anything else,
-prose included, is passed over.
+It reads ``name = value`` with ``=``, ``:``, ``:=``, ``=>`` or ``+=``, quoted, subscripted and typed names, several
+names with as many values, ``ENV name value``, XML elements, a ``name`` or ``key`` entry followed by a ``value``,
+setters, calls that take a name and its value or default, and the password of a URL. A value is a sum of literals and
+names, with any fallback; one without quotes that is not code runs to the next white space. A string may span lines in
+triple quotes or as a YAML block, and may mention names as ``$NAME`` or ``{name}``. Anything else, prose included, is
+passed over.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count, islice
 from typing import NamedTuple
 
 import regex
@@ -21,6 +22,8 @@ TOKEN = regex.compile(
     | (?<!\w)[bfru]{0,2}(?P<quotes>"{3}|'{3})(?P<string>(?s:.*?))(?P=quotes)
     | [|>](?<=:[ ].)[+-]?\r?\n(?P<indent>[ ]++)(?P<string>[^\n|>]++(?:\n(?P=indent)[^\n|>]++)*+)(?![|>])
     | (?<!\w)[bfru]{0,2}(?|"(?P<string>(?:[^"\\\n]|\\.)*+)"|'(?P<string>(?:[^'\\\n]|\\.)*+)'|`(?P<string>[^`\n]*+)`)
+    | (?<=\w[ ]\w+[ ])(?P<prose>(?:\w++[.,;!?]?[ ]){1,1000})(?=(?:\w++[.,;!?]?[ ]){4})
+    | (?:ENV|setenv)[ ]++(?P<variable>\w++)[ ]++(?!=)
     | (?P<comparison>[=!<>]==?)
     | (?P<assign>:=|=>|\+=|[=:])
     | (?P<word>\$\{\w++\}|[\w$/][\w$./@#%^*~!?-]*+)
@@ -28,12 +31,18 @@ TOKEN = regex.compile(
     """,
     regex.VERBOSE,
 )
+# What follows an assignment up to white space, a quote or the next assignment, after any scheme of an HTTP header.
+UNQUOTED = regex.compile(r"""[ \t]*+(?:(?:Bearer|Basic|Token) ++)?((?:(?![;&,]\w++=)[^\s"'`])*+)""")
+CODE = regex.compile(r"^[(\[{<|>]|[,;()\[\]{}]$|[)\]]\.|\|\||\?\?|^[\w.]++(?:\+[\w.]++)++$")
 MENTION = regex.compile(r"(?|\$?\{(\w++)\}|(?<!\w)\$([A-Za-z_]\w*+))")
 URL_PASSWORD = regex.compile(r"://[^\s:/@]*:([^\s/@]+)@")
 SETTER = regex.compile(r"\b(?:set|with)[_A-Z]\w*+$")
 KEYED_CALL = regex.compile(r"(?i)\b(?:(?:get|put|set)_?(?:env|default|property)?|define|env|fetch)$")
 ENTRY_NAMES = ("name", "key")
 FALLBACKS = ("or", "||", "??")
+DECLARATIONS = ("var", "const")
+# No rule looks further back than this many tokens.
+LOOK_BACK = 256
 
 
 class Token(NamedTuple):
@@ -46,6 +55,30 @@ class Token(NamedTuple):
         return self.start + len(self.text)
 
 
+LINE_BREAK = Token("other", "\n", 0)
+
+
+class Tokens:
+    """The tokens of a text by number, of which only the last few are held. Beyond either end lie line breaks."""
+
+    def __init__(self, source: Iterator[Token]) -> None:
+        self._source, self._held, self._first = source, [], 0
+
+    def __getitem__(self, at: int) -> Token:
+        place = at - self._first
+        if place >= len(self._held):
+            self._held += islice(self._source, place + LOOK_BACK - len(self._held))
+        return self._held[place] if 0 <= place < len(self._held) else LINE_BREAK
+
+    def __iter__(self) -> Iterator[Token]:
+        for at in count():
+            if at - self._first == 2 * LOOK_BACK:
+                self._held, self._first = self._held[LOOK_BACK:], self._first + LOOK_BACK
+            if (token := self[at]) is LINE_BREAK:
+                return
+            yield token
+
+
 class Assignment(NamedTuple):
     """A name with the literals in its value, and the earlier assignments whose values it uses, by number."""
 
@@ -77,20 +110,25 @@ def _variable(name: str) -> str:
     return name.strip("${}").removeprefix("self.").removeprefix("this.")
 
 
-def _pairs(text: str, offset: int) -> Iterator[tuple[str, list[Token]]]:
-    """Each target name with the operands of its value, also within strings such as connection strings."""
-    tokens = list(_tokens(text, offset))
+def _pairs(text: str, offset: int, is_unquoted: bool = False) -> Iterator[tuple[str, list[Token]]]:
+    """Each target name with the operands of its value, also within values such as connection strings."""
+    tokens = Tokens(_tokens(text, offset, is_unquoted))
     entry_name = None
     for at, token in enumerate(tokens):
-        if token.kind == "string" and ("=" in token.text or "\n" in token.text):
-            # A label such as "x=" has no value, and must not hide the constant of that name.
-            yield from ((name, operands) for name, operands in _pairs(token.text, token.start) if operands)
+        if token.kind in ("string", "word") and ("=" in token.text or "\n" in token.text or ": " in token.text):
+            # A label such as "x=" or "x: set" must not hide the constant of that name.
+            inner = _pairs(token.text, token.start, token.kind == "word")
+            is_label = "=" not in token.text and "\n" not in token.text
+            yield from ((f"'{name}" if is_label else name, operands) for name, operands in inner if operands)
         if token.text == "(" and _is_keyed_call(tokens, at - 1):
             yield tokens[at + 1].text, _operands(tokens, at + 3)
         elif token.text == "(" and SETTER.search(tokens[at - 1].text):
             yield tokens[at - 1].text, _operands(tokens, at + 1)
         if token.kind != "assign" or _is_annotation(tokens, at) or not (target := _target(tokens, at)):
             continue
+        if several := _parallel_pairs(tokens, at):
+            yield from several
+            continue
         operands = _operands(tokens, at + 1)
         if token.text == "+=":
             operands.insert(0, Token("word", f"${{{_variable(target.text)}}}", target.start))
@@ -98,40 +136,62 @@ def _pairs(text: str, offset: int) -> Iterator[tuple[str, list[Token]]]:
         entry_name = operands[0].text if operands and target.text in ENTRY_NAMES else None
 
 
-def _tokens(text: str, offset: int) -> Iterator[Token]:
-    """The tokens, between line breaks that spare the parser from checking for either end."""
-    margin = [Token("other", "\n", offset)] * 3
-    yield from margin
-    for match in TOKEN.finditer(text):
-        if match["element"]:
+def _tokens(text: str, offset: int, is_unquoted: bool) -> Iterator[Token]:
+    position, code_until = 0, len(text) if is_unquoted else 0
+    while match := TOKEN.search(text, position):
+        kind, position = match.lastgroup, match.end()
+        if kind == "element":
             yield Token("word", match["tag"], offset + match.start("tag"))
             yield Token("assign", "=", offset + match.end("tag"))
-            yield Token("string", match["element"], offset + match.start("element"))
+            yield Token("string", match[kind], offset + match.start(kind))
+        elif kind == "variable":
+            yield Token("word", match[kind], offset + match.start(kind))
+            yield Token("assign", "=", offset + match.end(kind))
         else:
-            yield Token(match.lastgroup, match[match.lastgroup], offset + match.start(match.lastgroup))
-    yield from margin
+            yield Token(kind, match[kind], offset + match.start(kind))
+        if kind in ("assign", "variable") and position >= code_until:
+            value = UNQUOTED.match(text, position)
+            position, code_until = value.span(1)
+            if value[1] and not (CODE.search(value[1]) or text.startswith(tuple("\"'`"), code_until)):
+                yield Token("word", value[1], offset + position)
+                position = code_until
 
 
-def _is_annotation(tokens: list[Token], at: int) -> bool:
+def _is_annotation(tokens: Tokens, at: int) -> bool:
     """Whether this is the colon of ``name: type = value``. The padding that ends a base64 value is no such ``=``."""
-    colon, type_name, equals, value = tokens[at : at + 4]
-    return (colon.text, type_name.kind, equals.text) == (":", "word", "=") and value.kind in ("word", "string")
+    colon, type_name, equals, value = (tokens[at + step] for step in range(4))
+    is_type = type_name.kind == "word" and not type_name.text.startswith("/")
+    return (colon.text, equals.text) == (":", "=") and is_type and value.kind in ("word", "string")
 
 
-def _target(tokens: list[Token], at: int) -> Token | None:
+def _target(tokens: Tokens, at: int) -> Token | None:
     if _is_annotation(tokens, at - 2):
         at -= 2
+    elif tokens[at - 3].text in DECLARATIONS and tokens[at - 2].kind == "word":
+        at -= 1
     target = tokens[at - 2] if tokens[at - 1].text == "]" else tokens[at - 1]
     return target if target.kind in ("word", "string") else None
 
 
-def _is_keyed_call(tokens: list[Token], at: int) -> bool:
+def _parallel_pairs(tokens: Tokens, at: int) -> list[tuple[str, list[Token]]]:
+    """The names and values of ``a, b = x, y``; none if the assignment is of another form."""
+    names, values = [tokens[at - 1]], [tokens[at + 1]]
+    while tokens[at - 2 * len(names)].text == "," == tokens[at + 2 * len(names)].text:
+        values.append(tokens[at + 2 * len(names) + 1])
+        names.insert(0, tokens[at - 2 * len(names) - 1])
+    is_plain = all(token.kind in ("word", "string") for token in names + values)
+    is_whole = len(names) > 1 and tokens[at + 2 * len(names)].text in ("\n", ";", "#")
+    return [(name.text, [value]) for name, value in zip(names, values)] if is_plain and is_whole else []
+
+
+def _is_keyed_call(tokens: Tokens, at: int) -> bool:
     """Whether a call such as ``put("name", value)`` or ``getenv("name", default)`` starts here."""
-    shape = [token.text if token.kind == "other" else token.kind for token in tokens[at : at + 4]]
+    following = (tokens[at + step] for step in range(4))
+    shape = [token.text if token.kind == "other" else token.kind for token in following]
     return shape == ["word", "(", "string", ","] and bool(KEYED_CALL.search(tokens[at].text))
 
 
-def _operands(tokens: list[Token], at: int) -> list[Token]:
+def _operands(tokens: Tokens, at: int) -> list[Token]:
     """The terms and fallbacks of the value that starts here, up to a call or subscript, whose value is not known."""
     is_bracketed = tokens[at][:2] == ("other", "(")
     if is_bracketed:
@@ -149,6 +209,6 @@ def _operands(tokens: list[Token], at: int) -> list[Token]:
     return operands
 
 
-def _continued(tokens: list[Token], at: int) -> int:
+def _continued(tokens: Tokens, at: int) -> int:
     """Step over a line break if a string follows it."""
     return at + (tokens[at].text == "\n" and tokens[at + 1].kind == "string")

@@ -39,8 +39,8 @@ SENSITIVITY = {
     **dict.fromkeys(["authorization", "credential", "credentials", "pwd", "token"], 0.9),
 }
 # The same for endings that count only as a word of their own.
-WORD_SENSITIVITY = {"pass": 0.8, "auth": 0.7, "key": 0.55, "salt": 0.55}
-SENSITIVE_CLUE = "(?i)" + "|".join([*SENSITIVITY, *WORD_SENSITIVITY, URL_PASSWORD.pattern])
+WORD_SENSITIVITY = {"pass": 0.9, "auth": 0.7, "key": 0.55, "salt": 0.55}
+SENSITIVE_CLUE = f"(?i:{'|'.join([*SENSITIVITY, URL_PASSWORD.pattern])})|(?i:{'|'.join(WORD_SENSITIVITY)})(?:[^a-z]|$)"
 
 NAME_WORD = regex.compile(r"[A-Z]++(?![a-z])|[A-Z]?[a-z]++")
 PLACEHOLDER = regex.compile(

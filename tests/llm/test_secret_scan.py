@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 
@@ -71,6 +73,34 @@ def test_values_over_several_lines_and_in_calls_and_urls(text, expected):
     assert added_in(text) == expected
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("db.password=n0treal&f4ke;x9\nnext=1", ["n0treal&f4ke;x9"]),
+        ("password: f(4)ke-v4lue-long", ["f(4)ke-v4lue-long"]),
+        ('var password string = "f4ke#value"', ["f4ke#value"]),
+        ('user, password = "bob-1234", "f4ke#value"', ["f4ke#value"]),
+        ("ENV DB_PASSWORD f4ke#value", ["f4ke#value"]),
+        ("Authorization: Bearer n0t.a-real.t0ken", ["n0t.a-real.t0ken"]),
+        ('curl -H "Authorization: Basic bm90OnJlYWw5OQ==" host.invalid', ["bm90OnJlYWw5OQ=="]),
+        ("DB_PASS=madeup2abc", ["madeup2abc"]),
+        ("url=https://host.invalid/?pwd=f4ke#value&page=2", ["f4ke#value"]),
+        ('a="fak"\nb="e-1"\npwd=a+b\nconnect(pwd=read_pwd2(),port=5432)\npwd=settings[2].value', ["fak", "e-1"]),
+        ("Some words of prose come before it, and then pwd = f4ke#value with more words after it too.", ["f4ke#value"]),
+    ],
+)
+def test_unquoted_values_and_declarations_give_the_whole_secret(text, expected):
+    assert added_in(text) == expected
+
+
+def test_a_long_text_is_lexed_in_little_memory():
+    text = 'x = "f4ke#value"\n' + "one two three - four (five) " * 5_000 + "word " * 200_000 + "\npwd = x"
+    tracemalloc.start()
+    found, (_, peak) = added_in(text), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == ["f4ke#value"] and peak < 3 * len(text)
+
+
 def test_broken_and_endlessly_nested_syntax_is_passed_over():
     pieces = [*"()=:+,|\n\"'", '"""', "pwd", " ", "get", "setKey", '"a1"', "||", " or ", "://", "@"]
     secret_spans(pa.array(jumbles(pieces, 20_000, 10)), 0.5)
