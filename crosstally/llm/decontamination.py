@@ -68,16 +68,13 @@ def find_contamination(
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_column().alias("text"))
     cut = partial(_item_windows, window_words=window_words, shingle_words=shingle_words)
     with Steps() as steps:
-        windows = steps.store(map_blocks(items, cut, WINDOWS).distinct(), "windows")
+        windows = steps.store(_with_item_sets(map_blocks(items, cut, WINDOWS)), "windows")
         width = F.least(F.size("words"), F.lit(shingle_words))
         widths = windows.agg(F.collect_set(width)).first()[0] or [shingle_words]
         prefixes = _prefixes(windows.withColumn("width", width), texts, widths, min_containment, steps)
         probe = partial(_probe, widths=widths, wanted=_bit_filter(prefixes), reach=window_words)
         probed = store(map_blocks(texts, probe, PROBED), "probes")
-        hits = _verified(probed, prefixes).join(windows.select("words", "item_id"), "words")
-        per_document = hits.groupBy(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"))
-        gathered = F.collect_set("hit").alias("hits"), F.collect_set("item_id").alias("items")
-        found = store(per_document.agg(*gathered), "hits")
+        found = store(_by_document(_verified(probed, prefixes), windows, steps), "hits")
 
     same_document = F.expr("doc_id <=> hit_id AND text_hash = hit_hash")
     listed = probed.where("shingle IS NULL").join(found, same_document, "left").selectExpr(
@@ -97,13 +94,35 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return rows.join(dropped, [rows[name].eqNullSafe(dropped[name]) for name in DOCUMENT_KEY], "anti").select("row.*")
 
 
+def _with_item_sets(windows: DataFrame) -> DataFrame:
+    """Each distinct window with its ``items``, and an ``item_set`` that is equal where those are."""
+    distinct = windows.groupBy("words", "shingles").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    return distinct.withColumn("item_set", F.unhex(F.sha2(F.to_json("items"), 256)))
+
+
+def _by_document(hits: DataFrame, windows: DataFrame, steps: Steps) -> DataFrame:
+    """The ``hits`` and ``items`` of each document that has any.
+
+    Many items may share an instruction, and so all its windows. Hits are reduced to distinct sets of items first, and
+    only those are spelled out.
+    """
+    per_document = hits.groupBy(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"))
+    gathered = F.collect_set("hit").alias("hits"), F.collect_set("item_set").alias("item_sets")
+    reduced = steps.store(per_document.agg(*gathered), "hit-sets")
+    members = windows.dropDuplicates(["item_set"]).select("item_set", F.explode("items").alias("item_id"))
+    items = reduced.select("hit_id", "hit_hash", F.explode("item_sets").alias("item_set")).join(members, "item_set")
+    both = reduced.unionByName(items, allowMissingColumns=True).groupBy("hit_id", "hit_hash")
+    return both.agg(F.first("hits", ignorenulls=True).alias("hits"), F.collect_set("item_id").alias("items"))
+
+
 def _prefixes(
     windows: DataFrame, texts: DataFrame, widths: Sequence[int], min_containment: float, steps: Steps
 ) -> DataFrame:
     """The shingles of each distinct window of which a hit must have one: the rarest in the whole corpus."""
     needed = F.ceil(F.size("shingles") * F.lit(min_containment).cast("decimal(7, 6)"))
-    shingles = windows.drop("item_id").distinct().select(
+    shingles = windows.select(
         "words",
+        "item_set",
         "width",
         needed.alias("needed"),
         (F.size("shingles") - needed + 1).alias("prefix_length"),
@@ -116,18 +135,18 @@ def _prefixes(
     ranked = counted.withColumn("rank", F.row_number().over(by_rarity))
     # A shingle that the corpus lacks takes its place in the prefix, but there is nothing to join it with.
     prefixes = ranked.where("rank <= prefix_length AND count IS NOT NULL")
-    return steps.store(prefixes.select("shingle", "place", "words", "width", "needed"), "prefixes")
+    return steps.store(prefixes.select("shingle", "place", "words", "item_set", "width", "needed"), "prefixes")
 
 
 def _verified(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The document, ``hit`` and window ``words`` of each joined shingle whose window is contained around it."""
+    """The document, ``hit`` and ``item_set`` of each joined shingle whose window is contained around it."""
     joined = probed.join(prefixes, "shingle").withColumn("start", F.col("at") - F.col("place"))
     fitting = joined.where("size(words) <= n_words AND start BETWEEN 0 AND n_words - size(words)")
     contained = """size(filter(
         sequence(1, size(words) - width + 1),
         i -> slice(words, i, width) = slice(around, greatest(start - since, 0) + i, width)))"""
     return fitting.where(f"{contained} >= needed").selectExpr(
-        *DOCUMENT_KEY, "words", "struct(start, start + size(words) AS end) AS hit"
+        *DOCUMENT_KEY, "item_set", "struct(start, start + size(words) AS end) AS hit"
     )
 
 

@@ -51,3 +51,10 @@ def test_dropping_judges_each_row_and_keeps_its_columns(spark):
 def test_empty_tables(spark):
     assert_as_brute_force(spark, [], [(1, "an item")], 13)
     assert_as_brute_force(spark, [(1, "a text")], [], 13)
+
+
+def test_items_that_share_an_instruction(spark):
+    shared = " ".join(fresh_words(30, 1))
+    items = [(number, f"{shared} question{number}") for number in range(40)]
+    rows = [(number, f"own{number} {shared} question{number}") for number in range(0, 80, 2)]
+    assert_as_brute_force(spark, rows, items, 13)
