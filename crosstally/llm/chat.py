@@ -95,7 +95,7 @@ def _pieces(entry: Column) -> Column:
 
 
 def _in_parts(entries: DataFrame, part_chars: int) -> DataFrame:
-    """Add ``part`` and ``is_split``. The long conversations are laid end to end and cut every ``part_chars``."""
+    """Add ``part`` and ``is_split``. A long conversation is cut every ``part_chars`` from its own start."""
     chars = (F.length("entry.role") + F.length("entry.text") + len(TURN + TEXT + END)).cast("long")
     sizes = entries.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(chars).alias("chars"))
     long_ones = store(sizes.where(F.col("chars") > part_chars).select("long_id"), "long-conversations")
@@ -105,8 +105,11 @@ def _in_parts(entries: DataFrame, part_chars: int) -> DataFrame:
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     # The number only spreads equal turns over ranges; which of them comes first cannot matter.
     numbered = entries.join(long_ones, is_long, "semi").withColumn("copy", F.monotonically_increasing_id())
-    placed = running_totals(store(numbered, "turns"), ["conv_id", "entry", "copy"], {"end": chars})
-    split = placed.selectExpr("conv_id", "entry", f"(end - 1) DIV {part_chars} AS part", "true AS is_split")
+    placed = store(running_totals(store(numbered, "turns"), ["conv_id", "entry", "copy"], {"end": chars}), "placed")
+    starts = placed.groupBy(F.col("conv_id").alias("long_id")).agg(F.min(F.col("end") - chars).alias("start"))
+    split = placed.join(store(starts, "starts"), is_long).selectExpr(
+        "conv_id", "entry", f"(end - start - 1) DIV {part_chars} AS part", "true AS is_split"
+    )
     return entries.join(long_ones, is_long, "anti").withColumns(unsplit).unionByName(split)
 
 

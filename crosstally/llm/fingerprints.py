@@ -1,17 +1,18 @@
 """Similarity digests made of a text's statistically improbable features, after Roussev (2010).
 
-Every window of 64 bytes has an entropy, and a window is the more improbable the fewer windows of the corpus have
+Every window of a few bytes has an entropy, and a window is the more improbable the fewer windows of the corpus have
 that entropy. A window that is the most improbable in many overlapping neighbourhoods is a *feature*. That depends
 only on nearby bytes, so an edit leaves the features elsewhere as they were. The features go, in text order, into a
 chain of small Bloom filters. Two digests are compared by how far their filters' bits overlap beyond chance.
 
-A short text has so few such windows that one edit can touch them all. It also gets its most improbable windows of
-8 bytes. Their number falls evenly as texts get longer, so that texts of nearly equal length stay comparable.
+One rule serves texts of every length. A narrow window recognises even a sentence after an edit, and a wide one gives
+smaller digests: about a quarter of the text at 10 bytes, and a twentieth at 64.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,73 +23,78 @@ from crosstally.llm.arrays import bounds_of, first_of_each, owners, ranges, runs
 from crosstally.llm.blocks import block_udf, flat_bytes, map_blocks, pack_hashes, unpack_hashes
 from crosstally.llm.tables import text_column
 
-WINDOW_BYTES = 64
+WINDOW_BYTES, WIDEST_WINDOW = 10, 64
 ENTROPY_LEVELS = 1001
-MIN_POPULARITY = 16
-# The width of a narrow window, the most that a text gets, and the length from which it gets none.
-NARROW_BYTES, NARROW_FEATURES, SHORT_BYTES = 8, 32, 1024
 FILTER_BITS, BITS_PER_FEATURE, FEATURES_PER_FILTER = 2048, 5, 160
 FILTER_CELLS = FILTER_BITS // 64
 
 # count * log2(count) in fixed point, so that a rolling sum is exact and equal windows have equal entropy.
-CONCENTRATION = np.round([0, *(count * np.log2(count) * 4096 for count in range(1, WINDOW_BYTES + 1))]).astype(np.int32)
+CONCENTRATION = np.round([0, *(it * np.log2(it) * 4096 for it in range(1, WIDEST_WINDOW + 1))]).astype(np.int32)
 STRETCH_BYTES = 1 << 16
 # Filters overlap by chance, the more so as each meets many. Overlap up to this share of the possible counts as none.
 NOISE = 0.3
 
 
-def fit_rarity(docs: DataFrame) -> np.ndarray:
-    """The rank of each entropy level, from the one that the fewest windows of all texts in ``docs`` have.
+class Rarity(NamedTuple):
+    """The rank of each entropy level among windows of one width, from the rarest.
 
-    Only digests that were made with the same ranks can be compared, so keep them with a stored digest.
+    Only digests that were made with the same can be compared, so keep it with a stored digest.
     """
-    counted = map_blocks(docs.select(text_column().alias("text")), _level_counts, "level int, windows long")
+
+    width: int
+    ranks: np.ndarray
+
+
+def fit_rarity(docs: DataFrame, window_bytes: int = WINDOW_BYTES) -> Rarity:
+    """Rank the entropy levels by how many windows of all texts in ``docs`` have them."""
+    if not 4 <= window_bytes <= WIDEST_WINDOW:
+        raise ValueError(f"a window has 4 to {WIDEST_WINDOW} bytes")
+    count = partial(_level_counts, width=window_bytes)
+    counted = map_blocks(docs.select(text_column().alias("text")), count, "level int, windows long")
     totals = counted.groupBy("level").agg(F.sum("windows").alias("windows")).toArrow()
     windows = np.zeros(ENTROPY_LEVELS, np.int64)
     windows[totals["level"].to_numpy()] = totals["windows"].to_numpy()
-    return np.argsort(np.argsort(windows, kind="stable")).astype(np.int16)
+    return Rarity(window_bytes, np.argsort(np.argsort(windows, kind="stable")).astype(np.int16))
 
 
-def fingerprint(text: Column, rarity: np.ndarray) -> Column:
-    """The binary digest of a text, about a twentieth of its size and 256 bytes at least."""
+def fingerprint(text: Column, rarity: Rarity) -> Column:
+    """The binary digest of a text: a chain of filters of 256 bytes each."""
     return block_udf(partial(digests, rarity=rarity), "binary")(text)
 
 
 def likeness(one: Column, other: Column) -> Column:
     """From 0 for the digests of unrelated texts to 1 for equal ones. Two empty digests are equal.
 
-    Each filter of either digest scores by its best match in the other, and counts by the bits it has set.
+    Each filter of either digest scores by its best match in the other, and counts by the bits it has set. The work
+    is the product of the two chains' lengths.
     """
     return block_udf(likenesses, "double")(one, other)
 
 
-def add_fingerprints(docs: DataFrame, rarity: np.ndarray | None = None) -> DataFrame:
+def add_fingerprints(docs: DataFrame, rarity: Rarity | None = None) -> DataFrame:
     """Add ``fingerprint``, the digest of ``text``. Without ``rarity``, it is fitted on ``docs``.
 
-    Equal texts get equal digests, and ids do not matter. A null or empty text has an empty digest, one below
-    8 bytes is its own only feature, and one of any length is read whole. Of equally rare windows the first wins, and
-    of equally popular ones the lowest hash. An empty table gives no rows. A column ``fingerprint`` is replaced.
+    Equal texts get equal digests, and ids do not matter. A null or empty text has an empty digest, one shorter than a
+    window is its own only feature, and one of any length is read whole. Of equally rare windows the first wins. An
+    empty table gives no rows. A column ``fingerprint`` is replaced.
     """
     return docs.withColumn("fingerprint", fingerprint(text_column(), fit_rarity(docs) if rarity is None else rarity))
 
 
-def entropy_levels(data: np.ndarray, width: int = WINDOW_BYTES) -> np.ndarray:
-    """The entropy of the ``width`` bytes from each byte on, in thousandths of the most that a full window can have."""
+def entropy_levels(data: np.ndarray, width: int) -> np.ndarray:
+    """The entropy of the ``width`` bytes from each byte on, in thousandths of the most that they can have."""
     starts = range(0, len(data) - width + 1, STRETCH_BYTES)
     stretches = [_rolling_entropy(data[start : start + STRETCH_BYTES + width - 1], width) for start in starts]
     return np.concatenate([np.zeros(0, np.int16), *stretches])
 
 
-def digests(texts: pa.Array, rarity: np.ndarray) -> pa.Array:
+def digests(texts: pa.Array, rarity: Rarity) -> pa.Array:
     data, bounds = flat_bytes(texts)
     starts = _feature_starts(data, bounds, rarity)
     rows = owners(bounds, starts)
-    hashes = span_hashes(data, starts, np.minimum(starts + WINDOW_BYTES, bounds[rows + 1]))
-    narrow_rows, narrow_hashes = _narrow_features(data, bounds, rarity)
-    rows, hashes = np.append(rows, narrow_rows), np.append(hashes, narrow_hashes)
+    hashes = span_hashes(data, starts, np.minimum(starts + rarity.width, bounds[rows + 1]))
     first_seen = first_of_each(hashes, rows)
-    by_text = first_seen[np.argsort(rows[first_seen], kind="stable")]
-    rows, hashes = rows[by_text], hashes[by_text]
+    rows, hashes = rows[first_seen], hashes[first_seen]
 
     feature_bounds = np.searchsorted(rows, np.arange(len(bounds)))
     filter_bounds = bounds_of(-(-np.diff(feature_bounds) // FEATURES_PER_FILTER))
@@ -119,8 +125,8 @@ def _rolling_entropy(data: np.ndarray, width: int) -> np.ndarray:
     one_more = np.diff(CONCENTRATION)
     first = CONCENTRATION[np.bincount(data[:width])].sum(keepdims=True, dtype=np.int32)
     changes = np.concatenate([first, one_more.take(entering_twins) - one_more.take(leaving_twins)])
-    spread = (CONCENTRATION[width] - np.cumsum(changes, dtype=np.int32)) * WINDOW_BYTES // width
-    return (spread * (ENTROPY_LEVELS - 1) // CONCENTRATION[-1]).astype(np.int16)
+    spread = CONCENTRATION[width] - np.cumsum(changes, dtype=np.int32)
+    return (spread * (ENTROPY_LEVELS - 1) // CONCENTRATION[width]).astype(np.int16)
 
 
 def _crossing(bounds: np.ndarray, width: int) -> np.ndarray:
@@ -129,49 +135,28 @@ def _crossing(bounds: np.ndarray, width: int) -> np.ndarray:
     return ranges(bounds[1:] - lengths, lengths)
 
 
-def _level_counts(block: pa.RecordBatch) -> dict:
+def _level_counts(block: pa.RecordBatch, width: int) -> dict:
     data, bounds = flat_bytes(block["text"])
-    levels, crossing = entropy_levels(data), _crossing(bounds, WINDOW_BYTES)
+    levels, crossing = entropy_levels(data, width), _crossing(bounds, width)
     counts = np.bincount(np.delete(levels, crossing[crossing < len(levels)]))
     return {"level": np.flatnonzero(counts), "windows": counts[counts > 0]}
 
 
-def _winners(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The start of each window that is the rarest of some neighbourhood, and its popularity: of how many.
+def _feature_starts(data: np.ndarray, bounds: np.ndarray, rarity: Rarity) -> np.ndarray:
+    """The windows that are the rarest in a quarter of their neighbourhoods, and the texts shorter than a window.
 
     A neighbourhood has as many windows as a window has bytes, so none holds whole windows of two texts.
     """
-    margin, never = width - 1, ENTROPY_LEVELS
+    width, margin, never = rarity.width, rarity.width - 1, ENTROPY_LEVELS
     ranks = np.full(margin + len(data), never, np.int16)
     levels = entropy_levels(data, width)
-    ranks[margin : margin + len(levels)] = rarity.take(levels)
+    ranks[margin : margin + len(levels)] = rarity.ranks.take(levels)
     ranks[margin + _crossing(bounds, width)] = never
     rarest = window_minima(ranks, width)
     reigns = runs(rarest)
-    winners = rarest[reigns[:-1]]
-    is_whole = ranks[winners] < never
-    return winners[is_whole] - margin, np.diff(reigns)[is_whole]
-
-
-def _feature_starts(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    starts, popularity = _winners(data, bounds, rarity, WINDOW_BYTES)
-    lengths = np.diff(bounds)
-    short_texts = bounds[:-1][(lengths > 0) & (lengths < WINDOW_BYTES)]
-    return np.sort(np.concatenate([starts[popularity >= MIN_POPULARITY], short_texts]))
-
-
-def _narrow_features(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and hashes of each short text's most popular narrow windows, which lie apart and so spread over it."""
-    wanted = -((np.diff(bounds) - SHORT_BYTES) * NARROW_FEATURES // SHORT_BYTES)
-    lengths = np.where(wanted > 0, np.diff(bounds), 0)
-    data, bounds = data[ranges(bounds[:-1], lengths)], bounds_of(lengths)
-    starts, popularity = _winners(data, bounds, rarity, NARROW_BYTES)
-    rows, hashes = owners(bounds, starts), span_hashes(data, starts, starts + NARROW_BYTES)
-    best_first = np.lexsort([hashes, -popularity, rows])
-    distinct = best_first[first_of_each(hashes[best_first], rows[best_first])]
-    rows, hashes = rows[distinct], hashes[distinct]
-    chosen = np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted[rows]
-    return rows[chosen], hashes[chosen]
+    winners, lengths = rarest[reigns[:-1]], np.diff(bounds)
+    popular = winners[(ranks[winners] < never) & (np.diff(reigns) >= width // 4)]
+    return np.sort(np.concatenate([popular - margin, bounds[:-1][(lengths > 0) & (lengths < width)]]))
 
 
 def _likeness(one: np.ndarray, other: np.ndarray) -> float:

@@ -1,4 +1,4 @@
-"""The corpus operators with fixed parameters, as functions of ``(spark, data_dir)`` that give a row per document."""
+"""The corpus operators with fixed parameters. Each gives a row per document, of a folder's table or of a given one."""
 
 from __future__ import annotations
 
@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from crosstally.llm import pii_labelers, secret_scan
 from crosstally.llm.alignment import LinkStatistics, align_tokens
+from crosstally.llm.chat import format_conversations
+from crosstally.llm.chat_digests import read_back
 from crosstally.llm.decontamination import find_contamination
+from crosstally.llm.fingerprints import Rarity, fingerprint, likeness
 from crosstally.llm.language import fit_language_model, identify_languages
 from crosstally.llm.mixing import Mix
 from crosstally.llm.near_duplicates import near_duplicate_classes
@@ -148,6 +151,25 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def edit_report(docs: DataFrame, rarity: Rarity) -> DataFrame:
+    """How near each ``text`` is by fingerprint to its ``edited_text`` and, for contrast, to its ``next_text``."""
+    versions = {f"{version}fingerprint": F.col(f"{version}text") for version in ("", "edited_", "next_")}
+    return docs.withColumns({name: fingerprint(text, rarity) for name, text in versions.items()}).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        F.hex("fingerprint").alias("fingerprint"),
+        F.hex("edited_fingerprint").alias("edited_fingerprint"),
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+def chat_report(turns: DataFrame) -> DataFrame:
+    """Counts and digests of each conversation's turns and masked text, taken from the formatted output alone."""
+    return read_back(format_conversations(turns, tokenizer_file("byte_bpe_50k.tiktoken")))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a trigram model that has not seen the tenth of them that is ``held_out``."""
     held_out = _fold(10).eqNullSafe(0)

@@ -2,8 +2,8 @@
 
 Texts are cut into chunks of equal length, wherever that falls. Each chunk is read on its own into a *state map*,
 which gives for any state in which the chunk is entered the state in which it is left and the tokens emitted.
-Composing maps is associative, so a prefix scan gives the count up to every chunk in logarithmically many steps,
-and one long text is as parallel as many short ones.
+Composing maps is associative, so a prefix scan gives the count up to every chunk in logarithmically many steps. The
+chunks of one text are read side by side within its task, as far as they hold white space.
 
 A map needs no entry per state, because white space leads from all states to one. It is its *head*, the characters
 up to the first space or line break, which are read once the entry state is known; and the count and exit state of

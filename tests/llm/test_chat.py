@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from itertools import cycle
 
 import pytest
 from tokenizers import Tokenizer
 
 from crosstally.llm.chat import END, TEXT, TURN, format_conversations, masked_text, read_turns
+from crosstally.llm.chat_digests import read_back
 from crosstally.llm.vocabularies import tokenizer_file
 from tests.llm.corpora import jumbles, table, with_clashing
 
@@ -72,3 +74,17 @@ def test_odd_rows(spark, path):
     assert masked_text(first.formatted, first.token_starts, first.loss_mask) == long
     assert read_turns(unnamed.formatted) == [("assistant", "")] and not any(unnamed.loss_mask)
     assert format_conversations(table(spark, [], SCHEMA), path).collect() == []
+
+
+def test_a_conversation_is_cut_and_read_back_alike_whatever_stands_beside_it(spark):
+    said = [("assistant" if number % 2 else "user", f"text {number} {END}") for number in range(100)]
+    rows = [(conv_id, number, *turn) for conv_id in (1, 2, None) for number, turn in enumerate(said)]
+    turns = table(spark, [*rows, (3, 0, *said[1])], SCHEMA)
+    parts = format_conversations(turns, tokenizer_file("byte_bpe_50k.tiktoken"), part_chars=1000)
+    assert {row["count"] for row in parts.where("is_split").groupBy("part", "formatted").count().collect()} == {3}
+    for row in read_back(parts).collect():
+        own = said[1:2] if row.conv_id == 3 else said
+        loss = "".join(text for role, text in own if role == "assistant")
+        listed = "".join(f"{role}\n{text}\n" for role, text in own)
+        digests = (hashlib.sha256(content.encode()).hexdigest() for content in (listed, loss))
+        assert (row.n_turns, row.loss_chars, row.turns_sha256, row.loss_sha256) == (len(own), len(loss), *digests)

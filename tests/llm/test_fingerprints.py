@@ -4,15 +4,19 @@ import math
 import random
 import string
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from crosstally.llm.arrays import span_hashes
 from crosstally.llm.fingerprints import (
     ENTROPY_LEVELS,
     STRETCH_BYTES,
+    WINDOW_BYTES,
+    Rarity,
     add_fingerprints,
     digests,
     entropy_levels,
@@ -20,9 +24,11 @@ from crosstally.llm.fingerprints import (
     likeness,
     likenesses,
 )
+from crosstally.llm.neighbours import with_next
+from crosstally.llm.queries import edit_report
 from tests.llm.corpora import table, with_clashing
 
-RARITY = np.arange(ENTROPY_LEVELS, dtype=np.int16)
+RARITY = Rarity(WINDOW_BYTES, np.arange(ENTROPY_LEVELS, dtype=np.int16))
 
 
 def noise(length: int, seed: int) -> str:
@@ -35,7 +41,7 @@ def compared(one: str, other: str) -> float:
 
 def test_rolling_entropy_equals_that_of_each_window():
     data = (noise(STRETCH_BYTES - 2500, 0) + "a" * 100 + string.printable + noise(500, 1)).encode()
-    levels = entropy_levels(np.frombuffer(data, np.uint8))
+    levels = entropy_levels(np.frombuffer(data, np.uint8), 64)
     assert (len(levels), levels.min(), levels.max()) == (len(data) - 63, 0, 1000)
     for start in range(len(levels) - 1500, len(levels)):
         bits = -sum(count / 64 * math.log2(count / 64) for count in Counter(data[start : start + 64]).values())
@@ -58,9 +64,44 @@ def test_likeness_falls_as_more_is_replaced(length):
     assert compared(text, "shifted " + text) > 0.9
 
 
-def test_narrow_windows_are_measured_on_the_same_scale():
-    levels = entropy_levels(np.frombuffer(b"aaaaaaaabbbbcdefghij", np.uint8), 8)
-    assert (len(levels), levels[0], levels[4], levels[-1]) == (13, 0, 1000 // 6, 3000 // 6)
+def plain_filters(text: str, rarity: Rarity) -> list[set[int]]:
+    """The set bits of each filter, by a vote in every neighbourhood."""
+    data, width = np.frombuffer(text.encode(), np.uint8), rarity.width
+    ranks = [rarity.ranks[entropy_levels(data[at : at + width], width)[0]] for at in range(len(data) - width + 1)]
+    neighbourhoods = (range(max(first, 0), min(first + width, len(ranks))) for first in range(1 - width, len(ranks)))
+    votes = Counter(min(windows, key=ranks.__getitem__) for windows in neighbourhoods if windows)
+    features = [data[at : at + width] for at in sorted(votes) if votes[at] >= width // 4] if ranks else [data]
+    hashes = dict.fromkeys(int(span_hashes(it, np.array([0]), np.array([len(it)]))[0]) for it in features)
+    return [{value >> 11 * number & 2047 for value in some for number in range(5)} for some in batched(hashes, 160)]
+
+
+def plain_likeness(one: list[set[int]], other: list[set[int]]) -> float:
+    def overlap(a: set[int], b: set[int]) -> float:
+        chance = len(a) * len(b) / 2048
+        floor = chance + 0.3 * (min(len(a), len(b)) - chance)
+        return max((len(a & b) - floor) / (math.sqrt(len(a) * len(b)) - floor), 0)
+
+    scores = (len(a) * max(overlap(a, b) for b in others) for own, others in ((one, other), (other, one)) for a in own)
+    return sum(scores) / sum(map(len, one + other))
+
+
+@pytest.mark.parametrize("width", [WINDOW_BYTES, 64])
+def test_digests_and_likeness_equal_brute_force_at_every_length(width):
+    rarity = Rarity(width, np.random.default_rng(0).permutation(ENTROPY_LEVELS).astype(np.int16))
+    texts = [noise(5000, 1)[:length] for length in (3, 10, 64, 300, 1023, 1025, 5000)]
+    found, expected = digests(pa.array(texts), rarity), [plain_filters(text, rarity) for text in texts]
+    for digest, filters in zip(found.to_pylist(), expected):
+        bits = np.unpackbits(np.frombuffer(digest, np.uint8)).reshape(-1, 2048)
+        assert [set(np.flatnonzero(own)) for own in bits] == filters
+    assert likenesses(found[:-1], found[1:]) == pytest.approx(list(map(plain_likeness, expected, expected[1:])))
+
+
+def test_each_text_is_held_against_its_edit_and_its_successor(spark):
+    texts = [noise(500, seed) for seed in range(3)]
+    docs = with_next(with_clashing(table(spark, list(zip([None, 7, 2, 7], [*texts, texts[1]]))), "place", "range"))
+    found = edit_report(docs.withColumn("edited_text", F.left("text", F.lit(400))), RARITY).collect()
+    assert Counter((row.doc_id, row.near_next) for row in found) == Counter([(2, 0), (7, 1), (7, 0), (None, 0)])
+    assert all(0.7 < row.near_edited < 1 for row in found)
 
 
 @pytest.mark.parametrize("length", [40, 63, 64, 100, 200, 400])
@@ -73,13 +114,14 @@ def test_a_short_text_is_still_recognised_after_an_edit_anywhere(length):
             assert compared(text, text[:start] + other[:edit] + text[start + edit :]) > 0
 
 
-def test_likeness_has_no_step_where_texts_stop_being_short():
+def test_likeness_has_no_step_at_any_length():
     text = noise(1300, 3)
     assert min(compared(text[:length], text[: length + 10]) for length in range(500, 1290, 10)) > 0.75
 
 
 def test_the_commonest_entropy_ranks_last(spark):
-    assert fit_rarity(table(spark, [(1, "a" * 5000), (2, noise(3000, 0)), (3, None)]))[0] == ENTROPY_LEVELS - 1
+    rarity = fit_rarity(table(spark, [(1, "a" * 5000), (2, noise(3000, 0)), (3, None)]))
+    assert rarity.ranks[0] == ENTROPY_LEVELS - 1
 
 
 def test_odd_rows(spark):

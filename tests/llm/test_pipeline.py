@@ -28,8 +28,8 @@ def test_each_stage_acts_on_what_it_should_and_on_nothing_else(spark, folder):
     texts |= {60: f"{prose(60)} {prose(1000, 20)}", 70: f"{prose(70)} token=made-up-1"}
     rows = [(doc_id, text, "aa" if doc_id < 40 else None, None, len(text or "")) for doc_id, text in texts.items()]
     docs = with_clashing(table(spark, [*rows, rows[0]], SCHEMA), "rejected", "kept", "secrets", "size")
-    columns, remaining = docs.dtypes, set(texts)
-    for (_, stage), dropped in zip(corpus_pipeline.STAGES, [{40, 41, 42, 43}, {50, 51}, {60}, set()]):
+    raw, columns, remaining = docs, docs.dtypes, set(texts)
+    for (_, stage), dropped in zip(corpus_pipeline.STAGES[:-1], [{40, 41, 42, 43}, {50, 51}, {60}, set()], strict=True):
         docs = stage(spark, docs, folder).cache()
         remaining -= dropped
         assert docs.dtypes == columns and {row.doc_id for row in docs.collect()} == remaining
@@ -37,6 +37,8 @@ def test_each_stage_acts_on_what_it_should_and_on_nothing_else(spark, folder):
     expected = [(doc_id, texts[doc_id], len(texts[doc_id])) for doc_id in sorted(remaining)]
     assert sorted(docs.select("doc_id", "text", "n_chars").collect()) == expected
     spark.catalog.clearCache()
+    mixed = corpus_pipeline.mix_sources(spark, raw, folder).collect()
+    assert {(row.doc_id, row.size) for row in mixed} == {(doc_id, "theirs") for doc_id in texts.keys() - {40, 41}}
 
 
 def test_the_run_gives_a_numbered_stream_of_distinct_texts(spark, data_root):
