@@ -2,7 +2,8 @@
 
 Each stage takes all that the one before it kept. All but the last return the columns they were given. Null and
 empty texts go in the first stage; later stages that are given one keep it, until the mix has no word to take from
-it. An empty table passes through every stage.
+it. An empty table passes through every stage, and a very long text is read whole by each. Repeated rows become one in
+the second stage. Extra columns pass through whatever their names, but the mix replaces ``epoch`` and ``position``.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from crosstally.llm.language import drop_unidentified, fit_language_model
 from crosstally.llm.near_duplicates import drop_near_duplicates
 from crosstally.llm.queries import documents, standard_mix
 from crosstally.llm.secret_scan import redact_secrets
-from crosstally.llm.tables import store
+from crosstally.llm.tables import Steps, store
 from crosstally.sources.files import ParquetTables
 
 
@@ -53,8 +54,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``. Each result is written as Parquet to shared scratch space."""
-    docs = documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the documents in ``sf_dir``.
+
+    Each result is written as Parquet to shared scratch space, and freed once the next one is written.
+    """
+    docs, (*earlier, (last_name, last_stage)) = documents(spark, sf_dir), STAGES
+    with Steps() as held:
+        for name, stage in earlier:
+            with Steps() as written:
+                docs = written.store(stage(spark, docs, sf_dir), name)
+                held.close()
+                held.push(written.pop_all())
+        return store(last_stage(spark, docs, sf_dir), last_name)
