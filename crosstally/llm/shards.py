@@ -2,7 +2,7 @@
 
 The rows of ``blocks`` each stand for many keys, such as the n-grams of some megabytes of text. A block sorts its
 distinct keys and sends each range one packed *parcel*. So a very common key travels once per block, and Spark moves
-few, compressed rows.
+few, compressed rows. The more shards there are, the smaller the parcels; at worst, each key is a plain row.
 """
 
 from __future__ import annotations
@@ -13,14 +13,15 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from crosstally.llm.arrays import bounds_of, runs
-from crosstally.llm.blocks import broadcast_model, map_blocks, record_batch
+from crosstally.llm.arrays import bounds_of, ranges, runs
+from crosstally.llm.blocks import broadcast_model, map_blocks, pack_hashes, record_batch, unpack_hashes
 from crosstally.llm.tables import PACKED_ROWS, Steps
 from crosstally.llm.tries import distinct_keys
 from crosstally.operators.keyed import sort_spread
@@ -28,9 +29,13 @@ from crosstally.operators.keyed import sort_spread
 # This bounds the broadcast of the cuts. Beyond it, shards grow instead.
 MAX_SHARDS = 1 << 22
 SAMPLES_PER_SHARD = 64
+# Smaller parcels are left as they are, which takes no Python step for each.
+COMPRESSED_FROM_KEYS = 64
 # The packed bytes of questions that are answered together.
 QUESTION_BYTES = 1 << 18
 
+_PARCELS = "shard int, size int, parcel binary"
+
 Block = Mapping[str, Any]
 Columns = Mapping[str, Any]
 
@@ -113,13 +118,12 @@ class Shards:
             return _parcels(np.vstack([keys, counts]), _bounds(keys, cuts.value))
 
         def receive(shard: int, parcels: pa.Table) -> Columns:
-            numbers = np.hstack([unpack(parcel.as_py()) for parcel in parcels["parcel"]])
+            numbers = _opened(parcels).reshape(depth + 1, -1)
             keys, places = distinct_keys(numbers[:depth])
             return build(shard, keys, np.bincount(places, numbers[depth]).astype(np.int64))
 
-        nothing = F.lit(pack(np.zeros((depth + 1, 0))))
-        every_shard = self.spark.range(self.count).select(F.col("id").cast("int"), nothing)
-        return self.each(map_each(blocks, send, "shard int, parcel binary").union(every_shard), receive, result)
+        every_shard = self.spark.range(self.count).selectExpr("int(id)", "0", "X''")
+        return self.each(map_each(blocks, send, _PARCELS).union(every_shard), receive, result)
 
     def each(self, rows: DataFrame, function: Callable[[int, pa.Table], Columns], result: str) -> DataFrame:
         """Call ``function`` with the rows of each ``shard``. Shards are dealt evenly, however small those rows are."""
@@ -149,14 +153,13 @@ class Shards:
             return {"block": np.full(len(parcels["shard"]), block["block"]), **parcels}
 
         def answer(parcels: pa.RecordBatch) -> Columns:
-            shards, answers = parcels["shard"].to_numpy(), []
+            shards, sizes, answers = parcels["shard"].to_numpy(), parcels["size"].to_numpy(), []
             for first, last in pairwise(runs(shards).tolist()):
-                questions = [unpack(parcel) for parcel in parcels["parcel"][first:last].to_pylist()]
-                found = look_up(int(shards[first]), np.hstack(questions))
-                answers += map(pack, np.hsplit(found, bounds_of([keys.shape[1] for keys in questions])[1:-1]))
-            return {"block": parcels["block"], "shard": shards, "parcel": answers}
+                found = look_up(int(shards[first]), _opened(pa.table(parcels[first:last])))
+                answers.append(_wrapped(found, bounds_of(sizes[first:last])))
+            return {"block": parcels["block"], "shard": shards, "size": sizes, "parcel": pa.concat_arrays(answers)}
 
-        columns = "block long, shard int, parcel binary"
+        columns = f"block long, {_PARCELS}"
         asked = map_each(blocks, send, columns).hint("rebalance", "shard").sortWithinPartitions("shard")
         return map_blocks(asked, answer, columns, "parcel", QUESTION_BYTES)
 
@@ -168,8 +171,7 @@ def with_answers(
     schema = to_arrow_schema(DataType.fromDDL(result))
 
     def call(block, parcels):
-        found = np.hstack([unpack(parcel.as_py()) for parcel in parcels.sort_by("shard")["parcel"]])
-        return pa.table(record_batch(function(block, found), schema))
+        return pa.table(record_batch(function(block, _opened(parcels.sort_by("shard"))), schema))
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(call, result)
 
@@ -185,7 +187,32 @@ def _bounds(keys: np.ndarray, cuts: np.ndarray) -> np.ndarray:
 
 def _parcels(numbers: np.ndarray, bounds: np.ndarray) -> Columns:
     shards = np.flatnonzero(np.diff(bounds))
-    return {"shard": shards, "parcel": [pack(numbers[:, bounds[shard] : bounds[shard + 1]]) for shard in shards]}
+    sizes = np.diff(bounds)[shards]
+    return {"shard": shards, "size": sizes, "parcel": _wrapped(numbers, bounds_of(sizes))}
+
+
+def _wrapped(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A parcel of the columns between each two bounds."""
+    is_large = np.diff(bounds) >= COMPRESSED_FROM_KEYS
+    sizes = np.diff(bounds) * ~is_large
+    small = numbers.take(ranges(bounds[:-1], sizes), axis=1).astype(np.int64)
+    plain = pack_hashes(small.ravel("F"), bounds_of(sizes) * len(numbers))
+    compressed = [pack(numbers[:, bounds[at] : bounds[at + 1]]) for at in np.flatnonzero(is_large)]
+    return pc.replace_with_mask(plain, is_large, pa.array(compressed, plain.type))
+
+
+def _opened(parcels: pa.Table) -> np.ndarray:
+    """The columns in all the parcels, side by side."""
+    sizes, contents = parcels["size"].to_numpy(), parcels["parcel"].combine_chunks()
+    is_large, bounds = sizes >= COMPRESSED_FROM_KEYS, bounds_of(sizes)
+    places = ranges(bounds[:-1][~is_large], sizes[~is_large])
+    plain, compressed = unpack_hashes(contents.filter(~is_large))[0], contents.filter(is_large).to_pylist()
+    rows = compressed[0][0] if compressed else len(plain) // max(len(places), 1)
+    numbers = np.zeros((rows, bounds[-1]), np.int64)
+    numbers[:, places] = plain.reshape(len(places), rows).T
+    for at, packed in zip(np.flatnonzero(is_large), compressed):
+        numbers[:, bounds[at] : bounds[at + 1]] = unpack(packed)
+    return numbers
 
 
 def _shard_count(spark: SparkSession, total: int, size: int) -> int:
