@@ -3,8 +3,8 @@
 A *link* joins an A token and a B token whose bytes overlap. Where both end at the same byte there is a *cut*, and the
 tokens between two cuts are a *group*. The two lists of token ends are merged in lockstep: one state vector holds the A
 and B pointers of all texts of a block. Each step emits a link, and perhaps a cut, for every text and advances the
-pointers; finished texts are compacted away. A long text enters as several lanes, divided where it has a cut anyway,
-so the number of steps does not follow the longest text.
+pointers; finished texts are compacted away. A long text enters as several lanes, each with pointers of its own, so
+the number of steps does not follow the longest text.
 """
 
 from __future__ import annotations
@@ -183,10 +183,11 @@ class LinkStatistics:
 
 def merge_in_lockstep(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The A token, the B token and the cut flag of every link, in text order."""
-    a_lanes, b_lanes = _lanes(a, b)
+    lanes = np.union1d(a.bounds, np.arange(0, len(a.ids), LANE_TOKENS))
+    opposite = np.searchsorted(b.ends, np.append(0, a.ends)[lanes[:-1]], "right")
     # Every step advances a pointer, so the sum of the two is a place that no other link has.
     linked_a, cuts = np.full(len(a.ids) + len(b.ids), -1, np.int32), np.zeros(len(a.ids) + len(b.ids), bool)
-    state = np.stack([a_lanes[:-1], b_lanes[:-1], a_lanes[1:]])
+    state = np.stack([lanes[:-1], opposite, lanes[1:]])
     while state.size:
         at_a, at_b, stop = state
         lead, place = a.ends[at_a] - b.ends[at_b], at_a + at_b
@@ -200,14 +201,6 @@ def merge_in_lockstep(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray, np.ndar
     return from_a, places - from_a, cuts[places]
 
 
-def _lanes(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray]:
-    """The bounds of the lanes on both sides: those of the texts, and cuts that fall on every so many A tokens."""
-    wanted = np.union1d(a.bounds, np.arange(0, len(a.ids), LANE_TOKENS))[1:]
-    opposite = np.searchsorted(b.ends, a.ends[wanted - 1])
-    is_cut = b.ends[opposite] == a.ends[wanted - 1]
-    return np.append(0, wanted[is_cut]), np.append(0, opposite[is_cut] + 1)
-
-
 def _count_pairs(block: pa.RecordBatch) -> dict:
     counted = pc.value_counts(unpack_hashes(block["id_pairs"])[0].view(np.int64))
     return {"pair": counted.field("values"), "links": counted.field("counts")}

@@ -63,7 +63,7 @@ def aligned(docs, outputs):
 
 def test_odd_rows_and_long_texts_with_and_without_spaces(spark):
     long = ["".join(jumbles(pieces, 200, 1000)) for pieces in (PIECES, [*"日本語のテキスト。"])]
-    rows = [*enumerate([*ODD, *long]), (None, "no id"), (4, "a ")]
+    rows = [*enumerate([*ODD, *long, f"x{' ' * 5000}y"]), (None, "no id"), (4, "a ")]
     outputs = [name for name in OUTPUTS if name != "id_pairs"]
     found = aligned(with_clashing(table(spark, rows), "links", "n_a"), outputs).toArrow().to_pylist()
     assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
