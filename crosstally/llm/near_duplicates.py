@@ -11,9 +11,9 @@
    confirmed on their full sets. A tile gives only the links that connect something new.
 5. The classes are the connected components of all links.
 
-Shingles that only one node has bound how long a partner of it can be. This keeps most of a family such as pages
-from one template or heavily edited copies, alike but not linked, out of step 4. No list is capped, so what remains
-for that step costs the square of its size, in tiles that spread over the cluster.
+Shingles that only one node has bound how long a partner of it can be. This keeps a family of alike but
+unlinked texts out of step 4 if each has words of its own, though not if they fill a template with shared values. No
+list is capped, so what remains for that step costs the square of its size, in tiles that spread over the cluster.
 """
 
 from __future__ import annotations
