@@ -242,6 +242,30 @@ UNION ALL BY NAME SELECT 'no_such_run' AS run_id, 'unknown_run' AS outcome
 """
 
 
+def decision_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbox after the runs that their replies sent to review, or left open, are put to the keyword classifier."""
+    tables, log = ParquetTables(spark, data_dir), triaged(spark, data_dir)
+    unsettled = log.decisions.read().where("coalesce(final_classification, 'needs_review') = 'needs_review'")
+    history, today = tables["check_history"].join(unsettled, "run_id", "semi"), policies(tables)
+    answers = f"{scratch_folder(spark, 'revisions')}/answers"
+    second_opinions = triage.classify_runs(history, tables["code_changes"], today, keyword_classifier, answers)
+    log.record(second_opinions, today, revise=True)
+    return log.outbox.read().select("run_id", "revision", "final_classification", "channel")
+
+
+DECISION_REVISIONS_SQL = f"""
+WITH earlier AS ({TRIAGE_STORED_RUNS_SQL}),
+sent AS (
+    SELECT run_id, 1 AS revision, final_classification FROM earlier WHERE outcome = 'decided'
+    UNION ALL
+    SELECT run_id, if(outcome = 'decided', 2, 1), later.final_classification
+    FROM earlier JOIN ({CLASSIFY_RUNS_SQL}) later USING (run_id)
+    WHERE coalesce(earlier.final_classification, 'needs_review') = 'needs_review')
+SELECT *, CASE final_classification WHEN 'expected' THEN 'docs' WHEN 'anomaly' THEN 'ticket' ELSE 'chat' END AS channel
+FROM sent
+"""
+
+
 def verdict_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far repeated replies about one undecided run disagree, and whether its merge depends on which is taken."""
     tables = ParquetTables(spark, data_dir)
