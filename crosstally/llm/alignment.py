@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.llm.arrays import bounds_of, reduce_each
+from crosstally.llm.arrays import reduce_each
 from crosstally.llm.blocks import (
     block_udf,
     broadcast_model,
