@@ -1,5 +1,7 @@
 """Several writers on one history, and finding a run in it by its id alone."""
 
+import multiprocessing
+import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -7,7 +9,7 @@ from itertools import count
 
 import pytest
 
-from crosstally.session import in_parallel
+from crosstally.session import build_session, in_parallel
 from crosstally.sources import schemas
 from crosstally.sources.filesystem import Folder
 from crosstally.sources.history import History, HistoryConflict, Run
@@ -42,6 +44,41 @@ def test_jobs_that_start_together_on_a_new_history_are_all_stored(spark, tmp_pat
     assert stored_ids(History(spark, tmp_path)) == sorted([run.run_id for run in runs] * 2)
 
 
+def write_and_die(path, name, together, refusals):
+    """An application of its own, which appends in step with another and is killed before its last claim."""
+    spark = build_session("local[1]", {"spark.sql.shuffle.partitions": "1"})
+    history = History(spark, path)
+    for run_id in (f"{name}1", "shared", f"{name}2"):
+        seen = history.position()
+        together.wait(120)
+        try:
+            history.append(runs_of(run_id), seen)
+        except HistoryConflict:
+            refusals.put(run_id)
+
+    def die(*_):
+        spark.sparkContext._gateway.proc.kill()
+        os._exit(9)
+
+    history._claim = die
+    history.append(runs_of(f"{name}3"))
+
+
+def test_two_processes_store_every_run_once_and_their_death_blocks_no_one(spark, tmp_path):
+    context = multiprocessing.get_context("spawn")
+    together, refusals = context.Barrier(2), context.SimpleQueue()
+    jobs = [context.Process(target=write_and_die, args=(tmp_path, it, together, refusals), daemon=True) for it in "ab"]
+    for job in jobs:
+        job.start()
+    for job in jobs:
+        job.join(180)
+    assert [job.exitcode for job in jobs] == [9, 9] and len(list(tmp_path.glob("_unfinished/*/*/*.parquet"))) == 2
+    assert not refusals.empty() and refusals.get() == "shared" and refusals.empty()
+    history = History(spark, tmp_path)
+    history.append(runs_of("later"))
+    assert stored_ids(history) == ["a1", "a2", "b1", "b2", "later", "shared"]
+
+
 def test_the_second_writer_of_a_run_is_refused_whole_and_its_retry_doubles_nothing(spark, tmp_path):
     first, second = History(spark, tmp_path), History(spark, tmp_path)
     seen = second.position()
