@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate
 
 import pytest
+import xxhash
 
 from crosstally.llm.mixing import Mix
 from tests.llm import brute_force
@@ -20,6 +22,36 @@ def corpus() -> list[tuple]:
     return [(number, "word\n" * draw.randrange(20), source) for number, source in enumerate(sources)]
 
 
+def shuffle_key(doc_id: int, text: str, epoch: int) -> int:
+    """Spark's ``xxhash64`` of id, text hash, epoch and seed 0. It starts from 42, and each value seeds the next."""
+    state = 42
+    for value, width in [(doc_id, 8), (xxhash.xxh64_intdigest(text.encode(), 42), 8), (epoch, 4), (0, 4)]:
+        state = xxhash.xxh64_intdigest(value.to_bytes(width, "little"), state)
+    return int.from_bytes(state.to_bytes(8), signed=True)
+
+
+def test_the_stream_equals_that_of_plain_queues(spark):
+    rows, weights = corpus(), {"B": 5, "a": 2, "\uffff": 1, "😀": 5, None: 2}
+    sizes = Counter(source for _, text, source in rows for _ in text.split())
+    budget = Fraction(3, 2) * sizes.total()
+    targets, uses = brute_force.targets(sizes, weights, budget, 2), []
+    for rank, source in enumerate(weights):
+        own = [(doc_id, text) for doc_id, text, name in rows if name == source and text]
+        queue = sorted((epoch, shuffle_key(*document, epoch), *document) for document in own for epoch in (1, 2))
+        queued = 0
+        for epoch, _, doc_id, text in queue:
+            if queued < targets[source]:
+                queued += len(text.split())
+                uses.append((Fraction(queued) / targets[source], rank, doc_id, epoch, len(text.split())))
+    uses.sort()
+    expected = [use[2:] for use, served in zip(uses, accumulate(use[-1] for use in uses)) if served <= budget]
+
+    mix = Mix(table(spark, rows, SCHEMA), (5, 2, 1), 1.5, 2)
+    assert mix.documents().orderBy("position").select("doc_id", "epoch").collect() == [use[:2] for use in expected]
+    taken = Counter(doc_id for doc_id, _, size in expected for _ in range(size))
+    assert dict(mix.shares().where("taken > 0").select("doc_id", "taken").collect()) == taken
+
+
 def test_sources_come_near_targets_that_reshare_what_a_small_one_lacks(spark):
     rows = corpus()
     shares = Mix(table(spark, rows, SCHEMA), (5, 2, 1), 1.5, 2).shares()
