@@ -6,6 +6,7 @@ import hashlib
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -15,6 +16,9 @@ from crosstally.llm.arrays import bounds_of, gram_hashes, mix, ranges, reduce_ea
 from crosstally.llm.blocks import unpack_hashes
 from crosstally.llm.words import LOWER_CASED, Words
 
+# Up to this many sets are compared with another shingle by shingle. This changes the cost and never the result.
+FEW_ROWS = 16
+
 
 @dataclass(frozen=True)
 class LinkRule:
@@ -84,12 +88,46 @@ class ShingleSets:
         factors = mix(np.arange(1, coordinates + 1, dtype=np.uint64)) | 1
         return np.column_stack([reduce_each(np.minimum, self.hashes * factor, self.bounds) for factor in factors])
 
-    def common(self, rows: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """How many shingles each of the sets ``rows`` shares with the sorted, non-empty set ``other``."""
-        hashes = self.hashes[ranges(self.bounds[rows], self.sizes[rows])]
+    def common(self, rows: np.ndarray, probe: int) -> np.ndarray:
+        """How many shingles each of the sets ``rows`` shares with the non-empty set ``probe``."""
+        if len(rows) > FEW_ROWS:
+            return (self.sizes[rows] + self.sizes[probe] - self._deviations.distances(probe)[rows]) // 2
+        hashes, other = self.hashes[ranges(self.bounds[rows], self.sizes[rows])], self[probe]
         found = other.take(np.searchsorted(other, hashes), mode="clip") == hashes
         return reduce_each(np.add, found, bounds_of(self.sizes[rows]))
 
+    @cached_property
+    def _deviations(self) -> Deviations:
+        return Deviations(self)
+
+
+class Deviations:
+    """Sets, indexed by where they differ from their template: the shingles that most of them have.
+
+    Two sets differ exactly where one deviates and the other does not. So comparing one set with all the others costs
+    nothing for the template, however long it is.
+    """
+
+    def __init__(self, sets: ShingleSets) -> None:
+        count = len(sets.sizes)
+        _, shingles, holders = np.unique(sets.hashes, return_inverse=True, return_counts=True)
+        rows, template = np.repeat(np.arange(count), sets.sizes), np.flatnonzero(2 * holders > count)
+        is_usual = 2 * holders[shingles] > count
+        lacks = np.ones((count, len(template)), bool)
+        lacks[rows[is_usual], np.searchsorted(template, shingles[is_usual])] = False
+        lacking, lacked = np.nonzero(lacks)
+        rows, shingles = np.append(rows[~is_usual], lacking), np.append(shingles[~is_usual], template[lacked])
+        self.of_row = ShingleSets(shingles[np.lexsort((shingles, rows))], bounds_of(np.bincount(rows, minlength=count)))
+        self.rows = rows[np.argsort(shingles)]
+        self.lengths = np.bincount(shingles, minlength=len(holders))
+        self.starts = bounds_of(self.lengths)
+
+    def distances(self, probe: int) -> np.ndarray:
+        """For each set, the number of shingles that either it or the set ``probe`` has, but not both."""
+        own, sizes = self.of_row[probe], self.of_row.sizes
+        shared = np.bincount(self.rows[ranges(self.starts[own], self.lengths[own])], minlength=len(sizes))
+        return sizes + len(own) - 2 * shared
+
 
 class Postings:
     """The inverted index of a block of signatures: the rows under each pair of coordinate and value."""
@@ -155,7 +193,7 @@ def join_tile(tile: pa.Table, rule: LinkRule) -> pa.Table:
         # The likeliest partner goes first, since a link with it often makes the others needless.
         for rows in np.split(postings.colliding(probe, eligible, rule.min_matches), [1]):
             rows = rows[group[rows] != group[probe]]
-            for partner in rows[rule.reached(sets.common(rows, sets[probe]), sets.sizes[rows], size)]:
+            for partner in rows[rule.reached(sets.common(rows, probe), sets.sizes[rows], size)]:
                 if group[partner] != group[probe]:
                     group[group == group[probe]] = group[partner]
                     links.append((probe, partner))

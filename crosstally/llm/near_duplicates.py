@@ -12,8 +12,9 @@
 5. The classes are the connected components of all links.
 
 Shingles that only one node has bound how long a partner of it can be. This keeps a family of alike but
-unlinked texts out of step 4 if each has words of its own, though not if they fill a template with shared values. No
-list is capped, so what remains for that step costs the square of its size, in tiles that spread over the cluster.
+unlinked texts out of step 4 if each has words of its own. Texts that fill a template with shared values do reach it,
+and lie in many neighbourhoods at once. They meet only in the largest, and are compared by how they deviate from the
+template. No list is capped, so such a family still costs the square of its size, in tiles that spread over the cluster.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.llm.blocks import block_udf, lists, map_blocks, pack_hashes, unpack_hashes
@@ -36,8 +37,8 @@ NODE = "struct<doc_id: long, number: long>"
 NODE_OVERHEAD_BYTES = 4096
 
 # The bits of a member's kind within a neighbourhood.
-SHORT, WEAK, FOLLOWS = 1, 2, 4
-KINDS = range(8)
+SHORT, WEAK, FOLLOWS, COVERED = 1, 2, 4, 8
+KINDS = range(16)
 # How many blocks of a crowd's followers are tried first. This changes the cost and never the result.
 TRIAL_BLOCKS = 4
 
@@ -206,19 +207,30 @@ def _with_kinds(members: DataFrame, rule: LinkRule, steps: Steps) -> DataFrame:
     """The members of the neighbourhoods in which some do not follow, each with its ``kind``.
 
     A *stray* is weak and does not follow. A member is *short* if it is not weak and a stray's partner could be so long.
+    The *cover* of a neighbourhood is the largest one in which any of its members lies. If that is another one, those
+    who lie in both are *covered*: they meet each other there.
     """
     is_weak, follows, size = F.col("is_weak"), F.col("follows"), F.col("n_shingles")
     reach = F.max(F.when(is_weak & ~follows, rule.longest_partner(F.col("shareable"), size))).alias("stray_reach")
     is_open = F.expr("count(*) > 1 AND NOT every(follows) AS is_open")
-    opened = steps.store(members.groupBy("leader").agg(reach, is_open).where("is_open"), "open-neighbourhoods")
+    rank = F.expr("struct(count(*) AS members, leader.number) AS rank")
+    opened = steps.store(members.groupBy("leader").agg(reach, is_open, rank).where("is_open"), "open-neighbourhoods")
+    ranked = steps.store(members.join(opened, "leader"), "ranked-members")
+    # A node has at most one leader per posting of its prefix.
+    homed = ranked.withColumn("home", F.max("rank").over(Window.partitionBy("node")))
+    covers = steps.store(homed.groupBy("leader").agg(F.max("home").alias("cover")), "covers")
+    is_covered = F.expr("home = cover AND rank != cover")
     is_short = ~is_weak & (size <= F.zeroifnull("stray_reach"))
-    kind = is_short.cast("int") * SHORT + is_weak.cast("int") * WEAK + follows.cast("int") * FOLLOWS
-    return steps.store(members.join(opened, "leader").select(*members.columns, kind.alias("kind")), "kinds")
+    bits = {SHORT: is_short, WEAK: is_weak, FOLLOWS: follows, COVERED: is_covered}
+    kind = sum(holds.cast("int") * bit for bit, holds in bits.items())
+    return steps.store(homed.join(covers, "leader").select(*members.columns, kind.alias("kind")), "kinds")
 
 
 def _must_meet(one: int, other: int) -> bool:
     """Whether members of two kinds may have a link that connects something new."""
-    if WEAK in (one, other):
+    if one & other & COVERED:
+        return False
+    if WEAK in (one & ~COVERED, other & ~COVERED):
         return bool((one | other) & SHORT)
     return not one & other & (WEAK | FOLLOWS)
 
