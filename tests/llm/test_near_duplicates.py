@@ -44,6 +44,33 @@ def test_a_family_with_edits_at_few_places_loses_no_link(spark):
     assert {row.doc_id: row.component_id for row in found} == brute_force.classes(rows, 3, 80)
 
 
+def test_a_template_with_shared_values_is_joined_once_and_loses_no_link(spark, monkeypatch):
+    joined_tiles, sent = near_duplicates._joined_tiles, []
+
+    def counted(rows, *rest):
+        sent.append(rows.count())
+        return joined_tiles(rows, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_joined_tiles", counted)
+    values = np.random.default_rng(0).integers(30, size=(2000, 10))
+    words = np.tile(np.array(fresh_words(200, 6), object), (len(values), 1))
+    words[:, 10::20] = values.astype(str)
+    # Each slot that differs takes three of the 198 shingles, so five equal slots reach the threshold.
+    links = np.argwhere((values[:, None] == values).sum(axis=2) >= 5).tolist()
+    expected = brute_force.smallest_reachable(set(range(len(values))), links)
+    found = near_duplicate_classes(table(spark, list(enumerate(map(" ".join, words)))), 3, 0.85).collect()
+    assert {row.doc_id: row.component_id for row in found} == expected and len(set(expected.values())) < 1990
+    assert sum(sent) < 10 * len(values)
+
+
+def test_overlaps_from_deviations_equal_those_of_plain_sets():
+    texts = [*family(60, 1), *family(15, 2), "one", ""]
+    plain, sets = [set(text.lower().split()) for text in texts], ShingleSets.of(pa.array(texts), 1)
+    for probe in range(len(texts) - 1):
+        assert sets.common(np.arange(len(texts)), probe).tolist() == [len(own & plain[probe]) for own in plain]
+    assert ShingleSets.of(pa.array(["all alike"] * 20), 1).common(np.arange(20), 0).tolist() == [2] * 20
+
+
 @pytest.mark.parametrize(("own_words", "classes"), [(2, 1), (14, 3000)])
 def test_a_large_family_from_one_template_needs_no_tile(spark, monkeypatch, own_words, classes):
     monkeypatch.setattr(near_duplicates, "join_tile", lambda *_: 1 / 0)
