@@ -3,11 +3,15 @@
 Texts are cut into chunks of equal length, wherever that falls. Each chunk is read on its own into a *state map*,
 which gives for any state in which the chunk is entered the state in which it is left and the tokens emitted.
 Composing maps is associative, so a prefix scan gives the count up to every chunk in logarithmically many steps. The
-chunks of one text are read side by side within its task, as far as they hold white space.
+chunks of one text are read side by side within its task.
 
-A map needs no entry per state, because white space leads from all states to one. It is its *head*, the characters
-up to the first space or line break, which are read once the entry state is known; and the count and exit state of
-the rest, which do not depend on it.
+A map needs no entry per state, because white space leads from all states to one. It is its *head*, the symbols
+up to the first white space, which are read once the entry state is known; and the count and exit state of the rest,
+which do not depend on it.
+
+Within a word the machine soon forgets where it began. So a chunk without white space is mapped from the state that a
+short run-up gives, and read again if the chunk before it ends in another. Only where the states keep apart, as in a
+long repetition of one character, do the chunks stay all head, and are read one after the other.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ STATE_MAP = np.dtype([(name, np.int64) for name in ("head_start", "head_end", "c
 UNKNOWN = -1
 CHUNKS_PER_SCAN = 1 << 13
 BLOCK_BYTES = 1 << 21
+# The symbols from which an entry state is guessed, and how often a chunk is read at most. Neither changes a count.
+RUN_UP, READINGS = 24, 3
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 128) -> DataFrame:
@@ -51,8 +57,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 128) -
 def token_totals(machine: Transducer, texts: list[str | None], chunk_chars: int) -> np.ndarray:
     """The number of tokens of each text."""
     special = re.compile("|".join(map(re.escape, sorted(machine.special_tokens, key=len, reverse=True))) or "(?!)")
-    inputs = [SPECIAL.join(map(_composed, special.split(text or ""))) + " " for text in texts]
-    symbols = np.frombuffer("".join(inputs).encode("utf-32-le", "surrogatepass"), np.int32)
+    normal = (SPECIAL.join(map(_composed, special.split(text or ""))) + " " for text in texts)
+    inputs = [text.translate(machine.alphabet) for text in normal]
+    symbols = np.frombuffer("".join(inputs).encode("utf-16-le"), np.uint16)
     lengths = np.array([len(text) for text in inputs], np.int64)
     chunk_counts = -(-lengths // chunk_chars)
     cuts = np.append(ranges(bounds_of(lengths)[:-1], chunk_counts, chunk_chars), len(symbols))
@@ -60,8 +67,9 @@ def token_totals(machine: Transducer, texts: list[str | None], chunk_chars: int)
     emitted, state = np.zeros(len(cuts), np.int64), START
     for first in range(0, len(cuts) - 1, CHUNKS_PER_SCAN):
         part = slice(first, first + CHUNKS_PER_SCAN + 1)
-        entry = np.array([(0, 0, emitted[first], machine.trim(state))], STATE_MAP)
-        scanned = _scan(machine, symbols, np.concatenate([entry, _state_maps(machine, symbols, cuts[part])]))
+        state = machine.trim(state)
+        entry = np.array([(0, 0, emitted[first], state)], STATE_MAP)
+        scanned = _scan(machine, symbols, np.concatenate([entry, state_maps(machine, symbols, cuts[part], state)]))
         emitted[part], state = scanned["count"], scanned["exit"][-1]
     return np.diff(emitted[bounds_of(chunk_counts)])
 
@@ -70,15 +78,36 @@ def _composed(text: str) -> str:
     return text if unicodedata.is_normalized("NFC", text) else normalizers.NFC().normalize_str(text)
 
 
-def _state_maps(machine: Transducer, symbols: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+def state_maps(machine: Transducer, symbols: np.ndarray, cuts: np.ndarray, entry: int) -> np.ndarray:
+    """The map of each chunk between ``cuts``, of which the first is entered in the state ``entry``."""
     starts, ends = cuts[:-1], cuts[1:]
-    stretch = symbols[cuts[0] : cuts[-1]]
-    gaps = np.append(np.flatnonzero((stretch == ord(" ")) | (stretch == ord("\n"))) + cuts[0], cuts[-1])
+    gaps = np.append(np.flatnonzero(symbols[cuts[0] : cuts[-1]] == ord(" ")) + cuts[0], cuts[-1])
     first_gap = gaps[np.searchsorted(gaps, starts)]
     maps = np.zeros(len(starts), STATE_MAP)
     maps["head_start"], maps["head_end"] = starts, np.minimum(first_gap + 1, ends)
     maps["exit"], maps["count"] = machine.run(np.full(len(maps), START), symbols, maps["head_end"], ends)
-    maps["exit"][first_gap >= ends] = UNKNOWN
+    gapless = np.flatnonzero(first_gap >= ends)
+    maps[gapless] = _gapless_maps(machine, symbols, maps[gapless], gapless, np.append(entry, maps["exit"]))
+    return maps
+
+
+def _gapless_maps(
+    machine: Transducer, symbols: np.ndarray, maps: np.ndarray, chunks: np.ndarray, entries: np.ndarray
+) -> np.ndarray:
+    """Settle ``maps``, which are all head. ``chunks`` are their places in ``entries``, the states at all cuts."""
+    starts, ends = maps["head_start"], maps["head_end"]
+    guesses, _ = machine.run(np.full(len(maps), START), symbols, np.maximum(starts - RUN_UP, 0), starts)
+    counts, is_wrong = np.zeros(len(maps), np.int64), np.ones(len(maps), bool)
+    for _ in range(READINGS):
+        again = np.flatnonzero(is_wrong)
+        entries[chunks[again] + 1], counts[again] = machine.run(guesses[again], symbols, starts[again], ends[again])
+        is_wrong, guesses = guesses != entries[chunks], entries[chunks]
+    # A guess is proven if it and all guesses since the last white space agree with the chunks before them.
+    first_of_word = np.maximum.accumulate(np.where(np.diff(chunks, prepend=-2) > 1, chunks, -1))
+    is_proven = np.maximum.accumulate(np.where(is_wrong, chunks, -1)) < first_of_word
+    maps["head_end"] = np.where(is_proven, starts, ends)
+    maps["count"] = np.where(is_proven, counts, 0)
+    maps["exit"] = np.where(is_proven, entries[chunks + 1], UNKNOWN)
     return maps
 
 

@@ -1,11 +1,12 @@
-"""A byte-pair tokenizer compiled into a deterministic transducer that reads characters and emits token counts.
+"""A byte-pair tokenizer compiled into a deterministic transducer that reads bytes and emits token counts.
 
 The machine is the product of two. One splits lower-cased text into pieces: contractions, runs of letters, single
 digits and runs of other marks. The other follows the merges within a piece. It rests on the fact that a sequence
 of tokens is the encoding of its text exactly when each neighbouring pair is. Its state is therefore the places
 where the last token may have begun, each with the token before it and the tokens counted up to there. Tokens have
 a greatest length, so there are finitely many states, though far too many to list. Each transition is compiled
-when it is first taken.
+when it is first taken. Reading bytes keeps the alphabet small, so even a script of many characters soon meets only
+compiled transitions.
 """
 
 from __future__ import annotations
@@ -36,14 +37,44 @@ CLASS_PATTERNS = {GAP: r"\s", LETTER: r"\p{L}", DIGIT: r"\p{N}"}
 
 # Stands for a whole special token in the input. It is a lone surrogate, which no UTF-8 text holds.
 SPECIAL = "\ud800"
+# The symbols that the machine reads: ASCII as it is, then the 128 other bytes once for each kind of character that
+# they can be part of, and last the special token.
+BYTE_KINDS = (LETTER, DIGIT, MARK)
+SPECIAL_SYMBOL = 128 * (len(BYTE_KINDS) + 1)
 # Marks a token that ends its piece. The byte-level alphabet has no space.
 PIECE_END = " "
 
 START = 0
-CODE_POINT_BITS, COUNT_BITS, CACHE_BITS = 21, 16, 21
+SYMBOL_BITS, COUNT_BITS, CACHE_BITS = 10, 16, 21
 FEWEST_LANES = 48
 
 
+class Alphabet(dict):
+    """A table for ``str.translate`` that spells each character's lower case in symbols, and white space as a space.
+
+    It is filled as characters are met, from the tokenizer library's own Unicode tables.
+    """
+
+    def __init__(self) -> None:
+        super().__init__({ord(SPECIAL): chr(SPECIAL_SYMBOL)})
+        # Per symbol: how the vocabulary writes its byte, its kind, and whether it is the first of its character.
+        self.meanings: dict[int, tuple[str, str, bool]] = {SPECIAL_SYMBOL: (" ", GAP, True)}
+
+    def __missing__(self, code_point: int) -> str:
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        symbols = ""
+        for lower in normalizers.Lowercase().normalize_str(chr(code_point)):
+            kind = _kind(lower)
+            character = " " if kind == GAP else lower
+            written = as_bytes.pre_tokenize_str(character)[0][0]
+            for place, byte in enumerate(character.encode()):
+                symbol = byte if byte < 128 else byte + 128 * BYTE_KINDS.index(kind)
+                self.meanings[symbol] = (written[place], kind, place == 0)
+                symbols += chr(symbol)
+        self[code_point] = symbols
+        return symbols
+
+
 class Merges:
     """The machine within a piece. Its state is a flat tuple of (text since, token before, tokens before) triples."""
 
@@ -111,7 +142,7 @@ class Transducer:
         self.special_tokens = [token["content"] for token in parsed["added_tokens"]]
         self.merges = Merges(parsed["model"])
         self.max_states = max_states
-        self.characters: dict[str, list[tuple[str, str, str]]] = {}
+        self.alphabet = Alphabet()
         self._reset()
 
     def run(
@@ -124,7 +155,7 @@ class Transducer:
         lengths = ends - at
         for step in range(lengths[FEWEST_LANES] if len(order) > FEWEST_LANES else 0):
             lanes = slice(np.count_nonzero(lengths > step))
-            moves = self._moves((states[lanes] << CODE_POINT_BITS) | symbols[at[lanes]])
+            moves = self._moves((states[lanes] << SYMBOL_BITS) | symbols[at[lanes]])
             states[lanes] = moves >> COUNT_BITS
             counts[lanes] += moves & ((1 << COUNT_BITS) - 1)
             at[lanes] += 1
@@ -157,7 +188,7 @@ class Transducer:
     def _walk(self, state: int, symbols: list[int]) -> tuple[int, int]:
         total = 0
         for symbol in symbols:
-            state, emitted = divmod(self._move(state << CODE_POINT_BITS | symbol), 1 << COUNT_BITS)
+            state, emitted = divmod(self._move(state << SYMBOL_BITS | symbol), 1 << COUNT_BITS)
             total += emitted
         return state, total
 
@@ -174,23 +205,19 @@ class Transducer:
         return found["move"]
 
     def _move(self, key: int) -> int:
-        """The next state and emitted count, packed into one number, for a state and code point packed likewise."""
+        """The next state and emitted count, packed into one number, for a state and symbol packed likewise."""
         move = self.transitions.get(key)
         if move is None:
-            number, code_point = divmod(key, 1 << CODE_POINT_BITS)
-            state, character = self.states[number], chr(code_point)
-            total = int(character == SPECIAL)
-            for described in self._lower_cased(" " if total else character):
-                state, emitted = self._read(state, *described)
-                total += emitted
-            move = self.transitions[key] = self._number(state) << COUNT_BITS | total
+            number, symbol = divmod(key, 1 << SYMBOL_BITS)
+            state, emitted = self._read(self.states[number], *self.alphabet.meanings[symbol])
+            move = self.transitions[key] = self._number(state) << COUNT_BITS | (emitted + (symbol == SPECIAL_SYMBOL))
         return move
 
-    def _read(self, state: tuple, character: str, kind: str, spelling: str) -> tuple[tuple, int]:
+    def _read(self, state: tuple, byte: str, kind: str, opens_character: bool) -> tuple[tuple, int]:
         """A state is the kind of the open piece and its merge state, or the held beginning of a contraction."""
         mode, piece, total = state[0], state[1:], 0
         if mode in CONTRACTION_STARTS:
-            held = mode + character
+            held = mode + byte
             if held in CONTRACTION_STARTS:
                 return (held,), 0
             if held in CONTRACTIONS:
@@ -200,15 +227,13 @@ class Transducer:
             else:
                 mode, (piece, total) = LETTER, self._push((), mode[1:])
                 total += self._whole_piece("'")
-        if kind != mode or kind == GAP:
+        if kind != mode or kind == GAP or (kind == DIGIT and opens_character):
             piece, total = (), total + self.merges.finish(piece)
             if kind == GAP:
                 return (GAP,), total
-            if kind == DIGIT:
-                return (GAP,), total + self._whole_piece(spelling)
-            if character == "'":
-                return (character,), total
-        piece, emitted = self._push(piece, spelling)
+            if byte == "'":
+                return (byte,), total
+        piece, emitted = self.merges.push(piece, byte)
         return (kind, *piece), total + emitted
 
     def _push(self, piece: tuple, spelling: str) -> tuple[tuple, int]:
@@ -222,16 +247,6 @@ class Transducer:
         piece, emitted = self._push((), spelling)
         return emitted + self.merges.finish(piece)
 
-    def _lower_cased(self, character: str) -> list[tuple[str, str, str]]:
-        """Each character of the lower case with its kind and bytes, by the tokenizer library's own Unicode tables."""
-        if character not in self.characters:
-            as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-            self.characters[character] = [
-                (lower, _kind(lower), as_bytes.pre_tokenize_str(lower)[0][0])
-                for lower in normalizers.Lowercase().normalize_str(character)
-            ]
-        return self.characters[character]
-
 
 def _kind(character: str) -> str:
     for kind, pattern in CLASS_PATTERNS.items():

@@ -1,18 +1,21 @@
 from __future__ import annotations
 
 import random
+import string
 import sys
 from pathlib import Path
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from crosstally.llm.token_counts import count_tokens, token_totals
-from crosstally.llm.transducer import Transducer
+from crosstally.llm.token_counts import UNKNOWN, count_tokens, state_maps, token_totals
+from crosstally.llm.transducer import START, Transducer
 from crosstally.llm.vocabularies import tokenizer_file
 from tests.llm.corpora import jumbles, table, with_clashing
 
 PIECES = [*"'srelvtmd aA1½!İΣé中😀\n\xa0\x1c\x85\0", "é", "'re", "'LL", "aaaa", "the", "ing", "</w>", "<|endoftext|>"]
+CHINESE = "".join(map(chr, range(0x4E00, 0x9FA6)))
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +51,22 @@ def test_counts_of_characters_from_all_of_unicode(machine, path):
     assert token_totals(machine, texts, 128).tolist() == library_counts(path, texts)
 
 
+@pytest.mark.parametrize("characters", [CHINESE, string.ascii_letters, "٣३7½!。"], ids=["chinese", "letters", "digits"])
+def test_every_chunk_of_a_text_without_white_space_gets_a_map(machine, path, characters):
+    text = "".join(random.Random(0).choices(characters, k=50_000))
+    symbols = np.array([ord(symbol) for symbol in text.translate(machine.alphabet)])
+    maps = state_maps(machine, symbols, np.arange(0, len(symbols), 128), START)
+    assert (maps["exit"] != UNKNOWN).all() and (maps["head_start"] == maps["head_end"]).all()
+    assert token_totals(machine, [text], 128).tolist() == library_counts(path, [text])
+
+
+@pytest.mark.parametrize("chunk_chars", [7, 31, 128])
+def test_wrong_guesses_within_repetitions_are_repaired(machine, path, chunk_chars):
+    repetitions = [unit * count for unit in ("a", "ha", "=", "中", "😀") for count in (1, 29, 70, 333)]
+    texts = jumbles([*repetitions, "the", " "], 150, 8)
+    assert token_totals(machine, texts, chunk_chars).tolist() == library_counts(path, texts)
+
+
 def test_forgetting_states_in_the_middle_of_a_word_changes_nothing(path):
     forgetful = Transducer(Path(path).read_text(encoding="utf-8"), max_states=50)
     texts = jumbles(list("abcdefgh"), 3, 20_000)
