@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.tables import running_totals, store, text_column
+from crosstally.llm.tables import running_totals, store, text_column, without_repeats
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -63,7 +63,7 @@ class Mix:
         """
         key = ["doc_id", "source", "text_hash"]
         rows = self.docs.drop("epoch", "position").select(*_identity(), F.struct("*").alias("columns"))
-        distinct = rows.dropDuplicates(key).alias("known")
+        distinct = without_repeats(rows, self.sizes.select(key)).alias("known")
         same = [F.col(f"known.{name}").eqNullSafe(F.col(f"taken.{name}")) for name in key]
         return self.schedule.alias("taken").join(distinct, same).select("columns.*", "epoch", "position")
 

@@ -28,7 +28,7 @@ def text_column() -> Column:
 
 
 def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
-    """The document key and ``text`` of each row."""
+    """The document key and ``text`` of each row. Ids must be whole numbers, or texts of such."""
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64(text_column()).alias("text_hash"),
@@ -65,6 +65,23 @@ class Steps(ExitStack):
             return self.enter_context(staged(rows, purpose))
 
 
+def without_repeats(rows: DataFrame, keys: DataFrame, max_listed: int = 1 << 19) -> DataFrame:
+    """One of ``rows`` for each key. ``keys`` is a narrow table of their key columns, with a row for each of them.
+
+    Only the rows of repeated keys are shuffled. They are told by a broadcast of up to ``max_listed`` hashes, and
+    with more than that, all rows are shuffled. A null in a key equals a null.
+    """
+    digest = F.xxhash64(*keys.columns)
+    repeated = store(keys.groupBy(digest.alias("_repeated")).count().where("count > 1").drop("count"), "repeated-keys")
+    listed = repeated.count()
+    if not listed:
+        return rows
+    if listed > max_listed:
+        return rows.dropDuplicates(keys.columns)
+    once, often = (rows.join(F.broadcast(repeated), digest == F.col("_repeated"), how) for how in ("anti", "semi"))
+    return once.union(often.dropDuplicates(keys.columns))
+
+
 def running_totals(rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column]) -> DataFrame:
     """Add the named sums over all rows up to and including each, in one global ``order``.
 

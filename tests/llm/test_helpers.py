@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crosstally.llm.arrays import gram_hashes, window_minima
 from crosstally.llm.components import connected_components
-from crosstally.llm.tables import STEP_SETTINGS, Steps, running_totals, store
+from crosstally.llm.tables import STEP_SETTINGS, Steps, running_totals, store, without_repeats
 from crosstally.llm.words import ALPHANUMERIC, UNCHANGED, Words
 from tests.llm import brute_force
 from tests.llm.corpora import table
@@ -57,6 +57,15 @@ def test_running_totals_run_through_all_ranges(spark):
     assert sorted(summed.collect()) == [(value, 1000 - value, sum(range(value, 1000))) for value in range(1000)]
 
 
+def test_repeats_go_by_either_way_and_rows_without_any_are_not_shuffled(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (None, "a"), (2, None), (None, None)]
+    docs, distinct = table(spark, rows), table(spark, list(set(rows)))
+    for max_listed in (1, 2):
+        kept = without_repeats(docs, docs, max_listed).collect()
+        assert sorted(map(tuple, kept), key=str) == sorted(set(rows), key=str)
+    assert without_repeats(distinct, distinct) is distinct
+
+
 def test_intermediate_tables_go_and_the_result_stays(spark):
     with Steps() as steps:
         on_the_way = steps.store(spark.range(10), "test")
