@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from crosstally.llm.blocks import block_udf, lists, map_blocks, pack_hashes, unpack_hashes
 from crosstally.llm.components import connected_components
 from crosstally.llm.minhash import LinkRule, ShingleSets, join_tile, linked_pairwise
-from crosstally.llm.tables import DOCUMENT_KEY, Steps, keyed_rows, keyed_texts, store, without_repeats
+from crosstally.llm.tables import DOCUMENT_KEY, Steps, keyed_rows, keyed_texts, store
 
 SKETCHES = "doc_id long, text_hash long, n_shingles long, set_digest binary, signature array<long>"
 HELD_SHINGLES = "doc_id long, number long, shingle long"
@@ -71,8 +71,7 @@ def near_duplicate_classes(
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     with Steps() as steps:
         nodes = _distinct_sets(sketches.where(linkable), steps)
-        prefixes, distinct = _prefixes(nodes, rule, steps), without_repeats(texts, sketches.select(DOCUMENT_KEY))
-        candidates = steps.store(_with_shingles(prefixes, distinct, shingle_words, steps), "candidates")
+        candidates = steps.store(_with_shingles(_prefixes(nodes, rule, steps), texts, shingle_words), "candidates")
         members = _compared_with_leaders(candidates, rule, steps)
         members = _with_indirect_followers(members, candidates, rule, block_bytes, steps)
         links = members.where("follows").select("node", F.col("leader").alias("partner"))
@@ -86,10 +85,8 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The document with the smallest id of each class, with all its columns. Of repeated rows, one stays."""
-    classes = store(near_duplicate_classes(docs, shingle_words, similarity).select(*DOCUMENT_KEY, "kept"), "classes")
-    dropped = store(classes.where("NOT kept").select(DOCUMENT_KEY), "duplicates")
-    distinct = without_repeats(keyed_rows(docs), classes.select(DOCUMENT_KEY))
-    return distinct.join(dropped, DOCUMENT_KEY, "left_anti").select("row.*")
+    dropped = store(near_duplicate_classes(docs, shingle_words, similarity).where("NOT kept"), "duplicates")
+    return keyed_rows(docs).dropDuplicates(DOCUMENT_KEY).join(dropped, DOCUMENT_KEY, "left_anti").select("row.*")
 
 
 def _sketch(block: pa.RecordBatch, shingle_words: int, coordinates: int) -> dict:
@@ -129,7 +126,7 @@ def _prefixes(nodes: DataFrame, rule: LinkRule, steps: Steps) -> DataFrame:
     return nodes.join(prefixes, F.col("node.number") == F.col("number"))
 
 
-def _with_shingles(prefixes: DataFrame, texts: DataFrame, shingle_words: int, steps: Steps) -> DataFrame:
+def _with_shingles(prefixes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """Make the full sets again for the candidates alone, which costs less than storing those of all documents."""
 
     def packed(block: pa.Array) -> pa.Array:
@@ -137,9 +134,8 @@ def _with_shingles(prefixes: DataFrame, texts: DataFrame, shingle_words: int, st
         return pack_hashes(sets.hashes, sets.bounds)
 
     shingles = block_udf(packed, "binary")("text").alias("shingles")
-    # Where Spark finds the bare keys small enough to broadcast, no other text leaves its scan.
-    wanted = steps.store(prefixes.select(DOCUMENT_KEY), "candidate-keys")
-    joined = texts.join(wanted, DOCUMENT_KEY, "semi").join(prefixes, DOCUMENT_KEY)
+    # The candidates grow with the corpus, so the join must shuffle the texts. Dropping repeats shares that shuffle.
+    joined = texts.dropDuplicates(DOCUMENT_KEY).join(prefixes, DOCUMENT_KEY)
     return joined.select("node", "n_shingles", "typicality", "prefix", "signature", shingles)
 
 
