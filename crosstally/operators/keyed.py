@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from crosstally.functions.columns import all_of
+from crosstally.functions.columns import all_of, named
 
 # More partitions than any job has, so that coalescing to this many moves no row.
 _ALL_PARTITIONS = 1_000_000
@@ -27,6 +29,25 @@ def spread_work(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def keep_spread(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of an aggregate by ``keys``, finished by one task for each shuffle partition.
+
+    Keys and counts compress to a few bytes, so adaptive execution would merge millions of groups into the hash table
+    of one task. It cannot if they must line up with rows that have a stated number of partitions. So they are grouped
+    once more, in place, with one such spare row. Unlike ``spread_work``, this shrinks a hot key before the shuffle.
+    """
+    kinds = [field.dataType for field in groups.select(*map(named, keys)).schema]
+    # Spark normalises keys of these types in every aggregate, and would shuffle them again.
+    if not keys or any(re.search(r"\b(float|double|map)\b", kind.simpleString()) for kind in kinds):
+        return groups
+    # The optimizer would drop a partitioning by literal nulls.
+    nulls = [F.get(F.array().cast(ArrayType(kind)), F.expr("int(id)")).alias(key) for key, kind in zip(keys, kinds)]
+    spare = spread_work(groups.sparkSession.range(0, 1, 1, 1).select(nulls), *map(named, keys))
+    both = union_all([groups.withColumn("_is_group", F.lit(True)), spare])
+    regrouped = both.groupBy(*map(named, groups.columns)).agg(F.max("_is_group").alias("_is_group"))
+    return regrouped.where("_is_group").drop("_is_group")
+
+
 def join_spread(rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join rows that may have a hot key to an aggregate by that key, such that Spark can split the key.
 

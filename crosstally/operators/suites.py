@@ -2,7 +2,7 @@
 
 The shared pass follows from the list. Each model is grouped once, by all the keys that its assertions need, and its
 row rules are counted along the way. Only the groups of columns that must *meet* those of another model, as a child
-meets its parent, are shuffled a second time. Nothing is joined, so a hot key is one row per task.
+meets its parent, are shuffled a second time. No models are joined, so a hot key is one row per task.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import named
 from crosstally.operators.assertions import Assertion, Key, Relationship, RowRule, resolved
-from crosstally.operators.keyed import union_all
+from crosstally.operators.keyed import keep_spread, union_all
 from crosstally.operators.measures import row_count
 from crosstally.session import no_rows
 from crosstally.sources.files import Tables
@@ -103,7 +103,8 @@ class _SharedPass:
         if not self._meetings:
             return rows
         values = [f"_value_{number}" for number in range(len(self._meetings))]
-        return rows.groupBy(values).agg(*(F.expr(f"sum({it.name}) AS {it.name}") for it in self._counters))
+        met = rows.groupBy(values).agg(*(F.expr(f"sum({it.name}) AS {it.name}") for it in self._counters))
+        return keep_spread(met, values)
 
     def _failures_in_pairs(self, rule: RowRule) -> Column | None:
         if not (pairing := self.pairings.get(rule.model)):
@@ -147,9 +148,9 @@ class _SharedPass:
         counts = [row_count(table, counter.where).alias(counter.name) for counter in counters]
         if len(sets) > 1:
             grouped = table.groupingSets([[*map(named, own)] for own in sets], *map(named, columns))
-            groups = grouped.agg(*counts, F.grouping_id().alias("_set"))
+            groups = keep_spread(grouped.agg(*counts, F.grouping_id().alias("_set")), [*columns, "_set"])
         else:
-            groups = table.groupBy(*map(named, columns)).agg(*counts, F.lit(0).alias("_set"))
+            groups = keep_spread(table.groupBy(*map(named, columns)).agg(*counts, F.lit(0).alias("_set")), columns)
 
         def holds(grouping: _Grouping) -> str:
             return f"_set = {sum(1 << at for at, name in enumerate(columns[::-1]) if name not in hosts[grouping])}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -160,6 +161,22 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
 
 
+@contextmanager
+def stage_sizes(partitions: int):
+    """A list that, after the block, has the number of tasks of each stage that ran with so many shuffle partitions."""
+    context, group, sizes = SparkSession.active().sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with settings({"spark.sql.shuffle.partitions": str(partitions)}):
+            yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    sizes += [stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage]
+
+
 def damage(files) -> None:
     """Made-up damage, to show that files are not opened: reading one would fail."""
     files = list(files)
