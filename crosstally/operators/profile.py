@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import named
-from crosstally.operators.keyed import union_all
+from crosstally.operators.keyed import keep_spread, union_all
 from crosstally.sources.files import Tables
 
 _SCHEMA_LISTING = pa.schema(
@@ -39,7 +39,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     for slot, (name, column) in enumerate(slots):
         values = tables[name].select(F.lit(slot).alias("slot"), named(column).alias("value"))
         by_type.setdefault(dict(tables[name].dtypes)[column], []).append(values)
-    counted = [union_all(columns).groupBy("slot", "value").count() for columns in by_type.values()]
+    counted = map(_value_counts, by_type.values())
     frequencies = union_all(it.selectExpr("slot", "string(value) AS value", "count AS rows") for it in counted)
     # These keep the columns of an empty table in the result.
     blanks = frequencies.sparkSession.range(0, len(slots), 1, 1).selectExpr("int(id) AS slot", "0L AS rows")
@@ -60,6 +60,12 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _value_counts(columns: Sequence[DataFrame]) -> DataFrame:
+    # The slot of a lone column is a constant, by which Spark does not partition.
+    keys = ["slot", "value"] if len(columns) > 1 else ["value"]
+    return keep_spread(union_all(columns).groupBy("slot", "value").count(), keys)
+
+
 def approximate_distinct(
     rows: DataFrame, period: str, counted: Mapping[str, str], precision: int = 14
 ) -> DataFrame:

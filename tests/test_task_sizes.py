@@ -4,8 +4,9 @@ import pytest
 
 from crosstally.operators.assertions import composite_key, relationship, unique
 from crosstally.operators.keyed import keep_spread
+from crosstally.operators.profile import column_profile
 from crosstally.operators.suites import run_assertions
-from tests.builders import stage_sizes
+from tests.builders import bag, stage_sizes
 
 PARTITIONS = 13
 
@@ -36,3 +37,13 @@ def test_assertions_count_keys_and_parents_in_all_partitions(models, more, failu
     with stage_sizes(PARTITIONS) as sizes:
         assert [row.failures for row in run_assertions(declared + more, models).collect()] == failures
     assert spread_stages(sizes) == 2 and max(sizes) == len(models) * PARTITIONS
+
+
+def test_a_profile_counts_the_values_of_each_type_in_all_partitions(models):
+    lines = models["lines"].selectExpr("*", "string(nullif(item_id, 0)) AS note")
+    with stage_sizes(PARTITIONS) as sizes:
+        profile = bag(column_profile({"lines": lines}).drop("table_name"))
+    assert profile == bag(
+        [("order_id", 300, 0, 100, "0", 3), ("item_id", 300, 0, 2, "0", 150), ("note", 300, 150, 1, "1", 150)]
+    )
+    assert max(sizes) >= 2 * PARTITIONS
