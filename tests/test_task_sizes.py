@@ -6,6 +6,7 @@ from crosstally.operators.assertions import composite_key, relationship, unique
 from crosstally.operators.keyed import keep_spread
 from crosstally.operators.profile import column_profile
 from crosstally.operators.suites import run_assertions
+from crosstally.plans.audit import audit
 from tests.builders import bag, stage_sizes
 
 PARTITIONS = 13
@@ -47,3 +48,13 @@ def test_a_profile_counts_the_values_of_each_type_in_all_partitions(models):
         [("order_id", 300, 0, 100, "0", 3), ("item_id", 300, 0, 2, "0", 150), ("note", 300, 150, 1, "1", 150)]
     )
     assert max(sizes) >= 2 * PARTITIONS
+
+
+def test_an_audit_counts_failures_in_all_partitions(spark, models, tmp_path):
+    parent = "{relationships: {to: ref('headers'), field: order_id}}"
+    schema = f"models: [{{name: lines, columns: [{{name: order_id, tests: [{parent}]}}]}}]"
+    (tmp_path / "schema.yml").write_text(schema)
+    with stage_sizes(PARTITIONS) as sizes:
+        found = bag(audit(spark, models, tmp_path).select("offending_value", "status", "offending_rows"))
+    assert found == bag((str(order), "fail", 3) for order in range(90, 100))
+    assert spread_stages(sizes) == 2
