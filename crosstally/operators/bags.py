@@ -1,7 +1,8 @@
 """Comparison of tables as bags of rows.
 
 The sides are stacked and aggregated rather than joined. That takes one shuffle for any number of
-sides, treats null as a value, and shrinks a heavily repeated row or key before it is shuffled.
+sides, treats null as a value, and shrinks a heavily repeated row or key before it is shuffled. A caller
+that knows which ones may be heavily repeated says so by ``crowded``, which saves memory on the others.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.operators.keyed import union_all
+from crosstally.operators.keyed import aggregate_by, union_all
 
 # A row's 64-bit hash is summed in three pieces of this many bits, which leaves room for 2**41 rows.
 _PIECE_BITS = 22
@@ -32,17 +33,19 @@ def _membership(sides: Mapping[str, DataFrame]) -> dict[str, Column]:
     return {side: F.expr(f"_side = {position}") for position, side in enumerate(sides)}
 
 
-def count_copies(sides: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
+def count_copies(sides: Mapping[str, DataFrame], columns: Sequence[str], crowded: Column | None = None) -> DataFrame:
     """Each distinct row, with ``<side>_rows``: how often it occurs on that side."""
     counts = [F.count_if(member).alias(f"{side}_rows") for side, member in _membership(sides).items()]
-    return stack(sides, columns).groupBy(*columns).agg(*counts)
+    return aggregate_by(stack(sides, columns), columns, counts, crowded)
 
 
-def bag_difference(source: DataFrame, target: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def bag_difference(
+    source: DataFrame, target: DataFrame, columns: Sequence[str] | None = None, crowded: Column | None = None
+) -> DataFrame:
     """The rows that the target holds too seldom (``missing_copies``) or too often (``extra_copies``)."""
     columns = columns or source.columns
     return (
-        count_copies({"source": source, "target": target}, columns)
+        count_copies({"source": source, "target": target}, columns, crowded)
         .where("source_rows != target_rows")
         .select(
             *columns,
@@ -52,21 +55,23 @@ def bag_difference(source: DataFrame, target: DataFrame, columns: Sequence[str]
     )
 
 
-def require_same_bag(source: DataFrame, target: DataFrame, what: str) -> None:
-    totals = bag_difference(source, target).agg(F.sum("missing_copies"), F.sum("extra_copies"))
+def require_same_bag(source: DataFrame, target: DataFrame, what: str, crowded: Column | None = None) -> None:
+    totals = bag_difference(source, target, crowded=crowded).agg(F.sum("missing_copies"), F.sum("extra_copies"))
     missing, extra = totals.first()
     if missing or extra:
         raise BagsDiffer(f"{what} has {missing} missing and {extra} extra rows")
 
 
-def side_by_side(sides: Mapping[str, DataFrame], keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def side_by_side(
+    sides: Mapping[str, DataFrame], keys: Sequence[str], values: Sequence[str], crowded: Column | None = None
+) -> DataFrame:
     """Each key, with ``<side>_rows`` and, in the struct ``<side>``, its values if it has just one row."""
     cells = []
     for side, member in _membership(sides).items():
         rows = F.count_if(member)
         any_row = F.first(F.when(member, F.struct(*values)), ignorenulls=True)
         cells += [rows.alias(f"{side}_rows"), F.when(rows == 1, any_row).alias(side)]
-    return stack(sides, [*keys, *values]).groupBy(*keys).agg(*cells)
+    return aggregate_by(stack(sides, [*keys, *values]), keys, cells, crowded)
 
 
 def totals_by(

@@ -15,6 +15,9 @@ from crosstally.functions.columns import all_of, named
 # More partitions than any job has, so that coalescing to this many moves no row.
 _ALL_PARTITIONS = 1_000_000
 
+# A hash bucket is crowded if it has this many times the mean number of rows, and more than the least number.
+_BUCKETS, _CROWDED_FACTOR, _LEAST_CROWD = 2**14, 8, 1_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name; a column that a frame lacks is null there."""
@@ -48,6 +51,28 @@ def keep_spread(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     return regrouped.where("_is_group").drop("_is_group")
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for the keys with a large share of the rows, and for the few that hash like them.
+
+    It reads the keys now, and counts them in a fixed number of buckets.
+    """
+    bucket = F.pmod(F.xxhash64(*map(named, keys)), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    usual = max(_LEAST_CROWD, _CROWDED_FACTOR * sum(sizes.values()) / _BUCKETS)
+    crowded = [number for number, size in sizes.items() if size > usual]
+    return bucket.isin(crowded) if crowded else F.lit(False)
+
+
+def aggregate_by(rows: DataFrame, keys: Sequence[str], cells: Sequence[Column], crowded: Column | None) -> DataFrame:
+    """The aggregates ``cells`` per key. Given ``crowded``, a condition on the key, only those rows are shrunk first.
+
+    Where most keys have a row or two, aggregating before the shuffle saves nothing and holds all of a task's rows in
+    memory. Such rows go straight to the shuffle instead. The result is the same under any condition that is never null.
+    """
+    parts = [rows] if crowded is None else [spread_work(rows.where(~crowded), *keys), rows.where(crowded)]
+    return union_all(part.groupBy(*keys).agg(*cells) for part in parts)
+
+
 def join_spread(rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join rows that may have a hot key to an aggregate by that key, such that Spark can split the key.
 

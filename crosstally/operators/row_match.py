@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import named
 from crosstally.functions.divergence import share_pct
-from crosstally.operators.bags import count_copies, side_by_side
+from crosstally.operators.bags import count_copies, side_by_side, stack
+from crosstally.operators.keyed import crowded_keys
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,8 @@ def unmatched_rows(source: DataFrame, target: DataFrame, match: RowMatch) -> Dat
 def column_mismatch_rates(source: DataFrame, target: DataFrame, match: RowMatch) -> DataFrame:
     """Per compared column, how often the target lost or changed it, over keys with one row on each side."""
     sides = {"source": source, "target": match.candidates(target)}
-    pairs = side_by_side(sides, match.keys, match.compared).where("source_rows = 1 AND target_rows = 1")
+    crowded = crowded_keys(stack(sides, match.keys), match.keys)
+    pairs = side_by_side(sides, match.keys, match.compared, crowded).where("source_rows = 1 AND target_rows = 1")
 
     def tally(name: str) -> Column:
         ours, theirs = F.col("source")[name], F.col("target")[name]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import any_of, literal, month_of
 from crosstally.operators.bags import bag_fingerprint, require_same_bag, side_by_side
-from crosstally.operators.keyed import join_spread, latest_per_key, mark_latest, union_all
+from crosstally.operators.keyed import crowded_keys, join_spread, latest_per_key, mark_latest, union_all
 from crosstally.operators.row_match import RowMatch, unmatched_rows
 from crosstally.plans.orders import LINE_COLUMNS, LINE_KEY, apply_status_rules
 from crosstally.session import in_parallel, staged
@@ -245,12 +245,14 @@ def repair(table: KeyedTable, right: DataFrame, log_path: str) -> DataFrame:
              WHEN found_rows > 1 THEN 'deduplicate'
              WHEN found IS DISTINCT FROM wanted THEN 'update'
         END AS action"""
+    found = table.read()
     work = (
-        side_by_side({"wanted": right, "found": table.read()}, table.keys, values)
+        side_by_side({"wanted": right, "found": found}, table.keys, values, crowded_keys(found, table.keys))
         .selectExpr(*table.keys, action, "found_rows AS rows_before", "wanted")
         .where("action IS NOT NULL")
     )
     log = VersionedTable(table.spark, log_path).replace(work)
     table.merge(log.select(*table.keys, "wanted.*", "action"), delete=F.col("action") == "delete")
-    require_same_bag(right, table.read(), "the repaired table")
+    # Both sides have one row per key by now.
+    require_same_bag(right, table.read(), "the repaired table", crowded=F.lit(False))
     return log.drop("wanted")

@@ -3,10 +3,13 @@
 import pytest
 
 from crosstally.operators.assertions import composite_key, relationship, unique
-from crosstally.operators.keyed import keep_spread
+from crosstally.operators.keyed import crowded_keys, keep_spread
 from crosstally.operators.profile import column_profile
+from crosstally.operators.row_match import RowMatch, column_mismatch_rates
 from crosstally.operators.suites import run_assertions
 from crosstally.plans.audit import audit
+from crosstally.plans.loads import repair
+from crosstally.sources.stored import KeyedTable
 from tests.builders import bag, stage_sizes
 
 PARTITIONS = 13
@@ -58,3 +61,29 @@ def test_an_audit_counts_failures_in_all_partitions(spark, models, tmp_path):
         found = bag(audit(spark, models, tmp_path).select("offending_value", "status", "offending_rows"))
     assert found == bag((str(order), "fail", 3) for order in range(90, 100))
     assert spread_stages(sizes) == 2
+
+
+@pytest.mark.parametrize("copies", [2, 5_000])
+def test_a_repair_compares_and_verifies_in_all_partitions(spark, tmp_path, copies):
+    right = spark.range(0, 100, 1, 1).selectExpr("id AS k", "id AS v")
+    repeated = spark.range(0, 2 * copies, 1, 1).selectExpr("nullif(id % 2, 0) AS k", "id AS v")
+    stored = KeyedTable(spark, tmp_path / "table", "k bigint, v bigint", ["k"])
+    stored.replace(right.where("k > 1").selectExpr("k", "nullif(v, 2) AS v").union(repeated))
+    with stage_sizes(PARTITIONS) as sizes:
+        log = repair(stored, right, tmp_path / "log")
+    assert bag(log) == bag([(0, "insert", 0), (1, "deduplicate", copies), (2, "update", 1), (None, "delete", copies)])
+    assert bag(stored.read()) == bag(right)
+    assert spread_stages(sizes) == 2
+
+
+def test_mismatch_rates_pair_rows_in_all_partitions(spark):
+    source = spark.range(0, 100, 1, 2).selectExpr("id AS k", "id AS v")
+    target = spark.range(0, 5_000, 1, 2).selectExpr("least(id, 50) AS k", "nullif(id, 7) AS v")
+    with stage_sizes(PARTITIONS) as sizes:
+        assert bag(column_mismatch_rates(source, target, RowMatch(["k"], ["v"]))) == bag([("v", 50, 1, 0, 2.0)])
+    assert spread_stages(sizes) == 1
+
+
+def test_only_heavily_repeated_keys_are_crowded(spark):
+    rows = spark.range(0, 5_100, 1, 2).selectExpr("IF(id < 5000, nullif(id % 2, 0), id) AS k")
+    assert bag(rows.where(crowded_keys(rows, ["k"])).distinct()) == bag([(None,), (1,)])
