@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
 
 from crosstally.functions.columns import any_of, named
 from crosstally.operators.filters import Filters, condition
-from crosstally.operators.keyed import join_spread
-from crosstally.operators.measures import row_count
+from crosstally.operators.keyed import join_spread, keep_spread, union_all
+from crosstally.operators.measures import COPIES, row_count
 from crosstally.sources.files import Tables
 
 
@@ -46,6 +49,21 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
     return join_spread(child.where(named(column).isNotNull()), known, named(column) == F.col("_parent"), "anti")
 
 
+def orphan_counts(child: DataFrame, column: str, parents: Sequence[DataFrame]) -> DataFrame:
+    """The child's non-null values that any of the one-column ``parents`` lacks, with their rows as ``COPIES``.
+
+    The values meet in groups and not in a join, so a frequent one is one row per task and no parent is broadcast.
+    """
+    copies = F.col(COPIES) if COPIES in child.columns else F.lit(1)
+    marks = [f"_in_{number}" for number in range(len(parents))]
+    known = [parent.toDF("_value").withColumn(mark, F.lit(True)) for parent, mark in zip(parents, marks)]
+    values = union_all([child.select(named(column).alias("_value"), copies.alias(COPIES)), *known])
+    lacking = any_of(F.max(mark).isNull() for mark in marks).alias("_lacking")
+    groups = values.where("_value IS NOT NULL").groupBy("_value").agg(F.sum(COPIES).alias(COPIES), lacking)
+    orphaned = groups.where(f"_lacking AND {COPIES} IS NOT NULL").drop("_lacking")
+    return keep_spread(orphaned, ["_value"]).toDF(column, COPIES)
+
+
 def forbidden_rows(table: DataFrame, forbidden: Filters) -> DataFrame:
     return table.where(condition(forbidden))
 
@@ -54,6 +72,31 @@ class UnknownColumn(LookupError):
     """An assertion names a column that its model lacks."""
 
 
+@dataclass(frozen=True)
+class Pairing:
+    """Says that a model pairs the ``kept`` rows of the model ``left`` with the rows of ``right`` of equal ``key``.
+
+    A rule about the columns of one side then fails once for each partner of a row that breaks it, and the pairs need
+    not be made. ``derived`` gives those of ``left_columns`` that ``left`` itself lacks.
+    """
+
+    left: str
+    left_columns: Sequence[str]
+    right: str
+    right_columns: Sequence[str]
+    key: str
+    kept: Column
+    derived: Mapping[str, Column]
+
+
+class Side(NamedTuple):
+    """The values of a ``column`` among the ``kept`` rows of a ``model``."""
+
+    model: str
+    column: str
+    kept: Column
+
+
 @dataclass(frozen=True)
 class Assertion(ABC):
     """A named rule for ``columns`` of a model. ``suites.run_assertions`` runs a list of them."""
@@ -69,6 +112,10 @@ class Assertion(ABC):
     def violations(self, models: Tables) -> DataFrame:
         """A row for each failure."""
 
+    def counted_violations(self, models: Tables, pairings: Mapping[str, Pairing]) -> DataFrame:
+        """The violations for counting: those of one value may come as just that value and its ``COPIES``."""
+        return self.violations(models)
+
     def _table(self, models: Tables) -> DataFrame:
         table = models[self.model]
         resolved(table, self.model, self.columns)
@@ -108,6 +155,20 @@ class Relationship(Assertion):
     def violations(self, models: Tables) -> DataFrame:
         return orphans(self._table(models), self.columns[0], models[self.parent], self.parent_column)
 
+    def counted_violations(self, models: Tables, pairings: Mapping[str, Pairing]) -> DataFrame:
+        child, column = self._table(models), self.columns[0]
+        parents = [models[side.model].where(side.kept).select(named(side.column)) for side in self.parents(pairings)]
+        if _equal_means_same([values.schema[0] for values in (child.select(named(column)), *parents)]):
+            return orphan_counts(child, column, parents)
+        return self.violations(models)
+
+    def parents(self, pairings: Mapping[str, Pairing]) -> list[Side]:
+        """Everywhere that a value must occur. A pairing has a key if both its sides do, so no pairs are made."""
+        pairing = pairings.get(self.parent)
+        if pairing and pairing.key.lower() == self.parent_column.lower():
+            return [Side(pairing.left, pairing.key, pairing.kept), Side(pairing.right, pairing.key, F.lit(True))]
+        return [Side(self.parent, self.parent_column, F.lit(True))]
+
 
 @dataclass(frozen=True)
 class Query(Assertion):
@@ -148,9 +209,9 @@ def relationship(model: str, column: str, parent: str, parent_column: str) -> As
     return Relationship(model, "relationship", (column,), parent, parent_column)
 
 
-def offending_values(assertion: Assertion, models: Tables) -> DataFrame:
+def offending_values(assertion: Assertion, models: Tables, pairings: Mapping[str, Pairing] | None = None) -> DataFrame:
     """Each ``offending_value`` as text, with its number of ``offending_rows``. Several columns make a JSON object."""
-    found = assertion.violations(models)
+    found = assertion.counted_violations(models, pairings or {})
     values = [named(name) for name in assertion.columns or found.columns]
     text = values[0].cast("string") if len(values) == 1 else F.to_json(F.struct(values), {"ignoreNullFields": "false"})
     rows = F.sum(assertion.rows_each) if assertion.rows_each else row_count(found)
@@ -163,3 +224,11 @@ def resolved(table: DataFrame, model: str, columns: Sequence[str]) -> list[str]:
     if unknown := [name for name in columns if name.lower() not in spellings]:
         raise UnknownColumn(f"{model} has no column {', '.join(unknown)}")
     return [spellings[name.lower()] for name in columns]
+
+
+def _equal_means_same(columns: Sequence[StructField]) -> bool:
+    """Whether equal values of these columns read the same, unlike 0.0 and -0.0, or text in two cases or paddings."""
+    if all(isinstance(column.dataType, IntegralType) for column in columns):
+        return True
+    kinds = {it.metadata.get("__CHAR_VARCHAR_TYPE_STRING", it.dataType.simpleString()) for it in columns}
+    return len(kinds) == 1 and not re.search(r"\b(float|double|map|collate)\b", *kinds)

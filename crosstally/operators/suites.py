@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import named
-from crosstally.operators.assertions import Assertion, Key, Relationship, RowRule, resolved
+from crosstally.operators.assertions import Assertion, Key, Pairing, Relationship, RowRule, Side, resolved
 from crosstally.operators.keyed import keep_spread, union_all
 from crosstally.operators.measures import row_count
 from crosstally.session import no_rows
@@ -25,23 +24,6 @@ from crosstally.sources.files import Tables
 OUTCOMES = "model string, test_name string, column_name string, failures bigint, passed boolean"
 
 
-@dataclass(frozen=True)
-class Pairing:
-    """Says that a model pairs the ``kept`` rows of the model ``left`` with the rows of ``right`` of equal ``key``.
-
-    A rule about the columns of one side then fails once for each partner of a row that breaks it, and the pairs need
-    not be made. ``derived`` gives those of ``left_columns`` that ``left`` itself lacks.
-    """
-
-    left: str
-    left_columns: Sequence[str]
-    right: str
-    right_columns: Sequence[str]
-    key: str
-    kept: Column
-    derived: Mapping[str, Column]
-
-
 def run_assertions(
     assertions: Sequence[Assertion], models: Tables, pairings: Mapping[str, Pairing] | None = None
 ) -> DataFrame:
@@ -50,7 +32,7 @@ def run_assertions(
     for assertion in assertions:
         failures = shared.failures(assertion)
         if failures is None:
-            found = assertion.violations(models)
+            found = assertion.counted_violations(models, shared.pairings)
             tallies.append(_tally(found, [(assertion, row_count(found))]))
         else:
             counted.append((assertion, failures))
@@ -93,9 +75,8 @@ class _SharedPass:
             case Key():
                 counts = None if assertion.nulls_repeat else named(columns[0]).isNotNull()
                 return F.sum(self._count(self._grouping(model, *columns), counts, repeats=True))
-            case Relationship() if ends := self._meet(model, columns[0], assertion.parent, assertion.parent_column):
-                children, parents = (self._count(end, named(*end.columns).isNotNull()) for end in ends)
-                return F.expr(f"sum({children}) FILTER (WHERE coalesce({parents}, 0) = 0)")
+            case Relationship():
+                return self._orphans(assertion)
         return None
 
     def groups(self) -> DataFrame:
@@ -106,11 +87,20 @@ class _SharedPass:
         met = rows.groupBy(values).agg(*(F.expr(f"sum({it.name}) AS {it.name}") for it in self._counters))
         return keep_spread(met, values)
 
+    def _orphans(self, test: Relationship) -> Column | None:
+        sides = [Side(test.model, test.columns[0], F.lit(True)), *test.parents(self.pairings)]
+        if not (ends := self._meet(*((side.model, side.column) for side in sides))):
+            return None
+        counts = [self._count(end, side.kept & named(*end.columns).isNotNull()) for end, side in zip(ends, sides)]
+        lacking = " OR ".join(f"coalesce({parents}, 0) = 0" for parents in counts[1:])
+        return F.expr(f"sum({counts[0]}) FILTER (WHERE {lacking})")
+
     def _failures_in_pairs(self, rule: RowRule) -> Column | None:
         if not (pairing := self.pairings.get(rule.model)):
             return None
         on_left, on_right = (set(rule.columns) <= set(own) for own in (pairing.left_columns, pairing.right_columns))
-        if not ((on_left or on_right) and (ends := self._meet(pairing.left, pairing.key, pairing.right, pairing.key))):
+        keys = (pairing.left, pairing.key), (pairing.right, pairing.key)
+        if not ((on_left or on_right) and (ends := self._meet(*keys))):
             return None
         self._derived[pairing.left] |= pairing.derived
         pairs = pairing.kept & named(pairing.key).isNotNull()
@@ -130,9 +120,9 @@ class _SharedPass:
         self._counters.append(_Counter(f"_count_{len(self._counters)}", grouping, where, repeats))
         return self._counters[-1].name
 
-    def _meet(self, model: str, column: str, other_model: str, other_column: str) -> tuple[_Grouping, ...]:
-        """Have the equal values of two columns end up in one group. Columns of different types cannot."""
-        ends = self._grouping(model, column), self._grouping(other_model, other_column)
+    def _meet(self, *columns: tuple[str, str]) -> tuple[_Grouping, ...]:
+        """Have the equal values of these models' columns end up in one group. Columns of different types cannot."""
+        ends = tuple(self._grouping(model, column) for model, column in columns)
         if len({self._table(end.model).schema[min(end.columns)].dataType for end in ends}) > 1:
             return ()
         joined = set(ends).union(*(meeting for meeting in self._meetings if not meeting.isdisjoint(ends)))

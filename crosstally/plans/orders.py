@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import month_of, quoted
 from crosstally.operators import assertions
+from crosstally.operators.assertions import Pairing
 from crosstally.operators.checks import TablePair, measure_sides, side_figures
 from crosstally.operators.filters import Lookup
-from crosstally.operators.keyed import join_spread, union_all
+from crosstally.operators.keyed import join_spread, spread_work, union_all
 from crosstally.operators.measures import COPIES
 from crosstally.operators.row_match import RowMatch
-from crosstally.operators.suites import Pairing
 from crosstally.sources import schemas
 
 HEADER_COLUMNS = schemas.names(schemas.HEADERS)
@@ -110,14 +110,23 @@ def monthly_revenue(headers: DataFrame, lines: DataFrame, excluded: Sequence[str
     Both sides are reduced to orders before they meet, so the lines are not shuffled one by one and
     counting orders needs no ``DISTINCT``.
     """
-    return revenue_by_month(order_revenue(headers, lines, excluded))
+    return revenue_by_month(order_revenue(headers, lines, excluded, spread=True))
 
 
-def order_revenue(headers: DataFrame, lines: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
-    """Per order, customer and month: the number of its kept ``headers``, and the ``value`` and number of ``lines``."""
+def order_revenue(
+    headers: DataFrame, lines: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES, spread: bool = False
+) -> DataFrame:
+    """Per order, customer and month: the number of its kept ``headers``, and the ``value`` and number of ``lines``.
+
+    Orders compress to a few bytes, so adaptive execution would sum and sort millions of them in one task. ``spread``
+    keeps a task for each shuffle partition. Tables in buckets need no shuffle, and are better off without it.
+    """
     month = month_of("order_date").alias("revenue_month")
     placed = apply_status_rules(headers, excluded).groupBy("order_id", "customer_id", month)
-    return placed.agg(F.expr("count(*) AS headers")).join(order_totals(lines), "order_id")
+    counted = placed.agg(F.expr("count(*) AS headers"))
+    if spread:
+        counted = spread_work(counted, "order_id").hint("merge")
+    return counted.join(order_totals(lines), "order_id")
 
 
 def order_totals(lines: DataFrame) -> DataFrame:

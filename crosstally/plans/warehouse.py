@@ -89,7 +89,8 @@ class Warehouse:
     def build(self) -> None:
         """Replace both serve tables."""
         parts = self._orders_in_parts()
-        by_order = union_all(orders.order_revenue(*part, self.excluded_statuses) for part in parts)
+        spread = self._loaded_elsewhere is not None or not self._loaded["vbap"].is_bucketed()
+        by_order = union_all(orders.order_revenue(*part, self.excluded_statuses, spread) for part in parts)
         in_parallel(
             self.spark,
             partial(self._served["serve_sales_orders"].replace, orders.serve_sales_orders(self._prep(parts))),

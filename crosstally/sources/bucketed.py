@@ -54,6 +54,10 @@ class BucketedTable(VersionedTable):
         self.commit(partial(self._write, rows))
         return self.read()
 
+    def is_bucketed(self) -> bool:
+        """Whether the current version was written in buckets, by this job or another."""
+        return bool(Folder(self.spark, self.location()).read_note(_NOTE))
+
     def folders(self) -> list[Folder]:
         """The folders of plain Parquet files that together hold the current rows."""
         version = Folder(self.spark, self.location())

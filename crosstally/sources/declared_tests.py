@@ -148,7 +148,7 @@ def _within(assertion: Assertion, scope: str) -> Assertion:
     narrowed = replace(assertion, model=f"{assertion.model} where {scope}")
 
     def violations(models: Tables) -> DataFrame:
-        return narrowed.violations(ChainMap({narrowed.model: models[assertion.model].where(scope)}, models))
+        return narrowed.counted_violations(ChainMap({narrowed.model: models[assertion.model].where(scope)}, models), {})
 
     return Query(assertion.model, assertion.test_name, assertion.columns, violations, assertion.rows_each)
 

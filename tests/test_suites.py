@@ -14,6 +14,7 @@ from crosstally.operators.assertions import accepted_values, composite_key, forb
 from crosstally.operators.keyed import union_all
 from crosstally.operators.measures import COPIES
 from crosstally.operators.suites import run_assertions
+from crosstally.plans import orders
 from crosstally.plans.audit import audit
 from crosstally.plans.warehouse import Warehouse
 from crosstally.sources import schemas
@@ -76,6 +77,49 @@ def test_a_long_list_reads_each_table_once_and_joins_nothing(warehouse):
     assert Counter(re.findall(r"FileScan|Join", plan)) == {"FileScan": 3}
 
 
+@pytest.mark.parametrize(
+    "test",
+    [
+        relationship(LINES, "order_id", PREP, "order_id"),
+        relationship(HEADERS, "Order_Id", PREP, "ORDER_ID"),
+        relationship(LINES, "item_id", PREP, "order_id"),
+        relationship(LINES, "quantity", PREP, "order_id"),
+        relationship(LINES, "material_id", SERVE, "product_id"),
+    ],
+)
+def test_orphans_are_counted_and_listed_without_a_join_even_if_the_parent_is_one(warehouse, test):
+    expected = bag(test.violations(warehouse).groupBy(F.col(*test.columns).cast("string")).count())
+    counted = warehouse.run_assertions([test])
+    assert "Join" not in plan_of(counted) and counted.first().failures == sum(rows for _, rows in expected) > 0
+    listed = assertions.offending_values(test, warehouse, orders.pairings())
+    assert "Join" not in plan_of(listed) and bag(listed) == expected
+
+
+def test_an_audit_makes_no_pairs_to_find_the_keys_of_a_parent(spark, tmp_path):
+    headers = table(schemas.HEADERS, [header(1), header(1), header(2), header(3, "cancelled"), header(None)])
+    lines = table(schemas.LINES, [line(1), line(1), line(3), line(4), line(None)])
+    prep = orders.prep_sales_orders(headers, lines).where("assert_true(order_id < 0) IS NULL")
+    refunds = table("id bigint", [(1,), (2,), (2,), (3,), (4,), (5,), (None,)])
+    tests = f"[relationships: {{to: {PREP}, field: order_id}}]"
+    declare(tmp_path, schema_yml=f"models: [{{name: refunds, columns: [{{name: id, tests: {tests}}}]}}]")
+    found = audit(spark, {HEADERS: headers, LINES: lines, PREP: prep, "refunds": refunds}, tmp_path, orders.pairings())
+    assert bag(found.select("offending_value", "offending_rows")) == bag([("2", 2), ("3", 1), ("4", 1), ("5", 1)])
+
+
+@pytest.mark.parametrize(
+    "children, parent, expected",
+    [
+        ("0D, double('-0.0'), 1D", "1D", ["0.0", "-0.0"]),
+        ("1, 2", "1.0", ["2"]),
+        ("'a' COLLATE UTF8_LCASE, 'A', 'b'", "'B' COLLATE UTF8_LCASE", ["a", "A"]),
+    ],
+)
+def test_orphans_keep_their_own_spelling(spark, children, parent, expected):
+    models = {"m": spark.sql(f"SELECT explode(array({children})) AS v"), "known": spark.sql(f"SELECT {parent} AS v")}
+    listed = assertions.offending_values(relationship("m", "v", "known", "v"), models)
+    assert bag(listed) == bag((value, 1) for value in expected)
+
+
 def test_an_empty_list_and_a_column_that_the_model_lacks(warehouse):
     assert warehouse.run_assertions([]).collect() == []
     with pytest.raises(assertions.UnknownColumn, match="landing_vbak has no column is_incomplete"):

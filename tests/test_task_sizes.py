@@ -9,8 +9,11 @@ from crosstally.operators.row_match import RowMatch, column_mismatch_rates
 from crosstally.operators.suites import run_assertions
 from crosstally.plans.audit import audit
 from crosstally.plans.loads import repair
+from crosstally.plans.orders import monthly_revenue
+from crosstally.plans.warehouse import Warehouse
+from crosstally.sources.bucketed import Buckets
 from crosstally.sources.stored import KeyedTable
-from tests.builders import bag, stage_sizes
+from tests.builders import bag, order_source, stage_sizes
 
 PARTITIONS = 13
 
@@ -60,7 +63,34 @@ def test_an_audit_counts_failures_in_all_partitions(spark, models, tmp_path):
     with stage_sizes(PARTITIONS) as sizes:
         found = bag(audit(spark, models, tmp_path).select("offending_value", "status", "offending_rows"))
     assert found == bag((str(order), "fail", 3) for order in range(90, 100))
-    assert spread_stages(sizes) == 2
+    assert spread_stages(sizes) == 3
+
+
+def test_an_audit_lists_the_orphans_within_a_scope_in_all_partitions(spark, models, tmp_path):
+    parent = "{relationships: {to: ref('headers'), field: order_id, where: item_id = 0 AND order_id < 92}}"
+    schema = f"models: [{{name: lines, columns: [{{name: order_id, tests: [{parent}]}}]}}]"
+    (tmp_path / "schema.yml").write_text(schema)
+    with stage_sizes(PARTITIONS) as sizes:
+        found = bag(audit(spark, models, tmp_path).select("offending_value", "offending_rows"))
+    assert found == bag([("90", 2), ("91", 1)])
+    assert spread_stages(sizes) == 1
+
+
+def test_monthly_revenue_sums_its_orders_in_all_partitions():
+    with stage_sizes(PARTITIONS) as sizes:
+        months = monthly_revenue(*order_source().values()).collect()
+    assert sum(row.order_count for row in months) == 50 and sum(row.item_count for row in months) == 100
+    assert spread_stages(sizes) == 1
+
+
+@pytest.mark.parametrize("buckets, stages", [(None, 1), (Buckets(4), 0)])
+def test_a_build_sums_its_orders_in_all_partitions_unless_they_are_in_buckets(spark, tmp_path, buckets, stages):
+    Warehouse(spark, tmp_path, buckets=buckets).load(order_source())
+    warehouse = Warehouse(spark, tmp_path)
+    with stage_sizes(PARTITIONS) as sizes:
+        warehouse.build()
+    assert sum(row.order_count for row in warehouse["serve_monthly_revenue"].collect()) == 50
+    assert spread_stages(sizes) == stages
 
 
 @pytest.mark.parametrize("copies", [2, 5_000])
